@@ -13,9 +13,8 @@ from loadbay.operators.ordering import with_fresh_ids
 
 NUMBER = "carton_number"
 
-# print_count and stat_code of a new label document; both are 0 for a new trailer report.
-NEW_PRINTS = 1
-NEW_STATUS = 2
+# What a new label document starts with; both are 0 for a new trailer report.
+NEW_LABEL = {"print_count": 1, "stat_code": 2}
 
 # How events add up per carton number. Each aggregate also combines its own results, so that a
 # stream can fold a new batch into what it has.
@@ -90,8 +89,10 @@ def create_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) ->
             "IF(doc_action = 'update', doc_id, NULL) AS doc_id",
             "ship_via",
             "label_url AS doc_url",
-            f"decode(doc_action, 'update', print_count, 'insert', {NEW_PRINTS}) AS print_count",
-            f"decode(doc_action, 'update', stat_code, 'insert', {NEW_STATUS}) AS stat_code",
+            *(
+                f"CASE doc_action WHEN 'update' THEN {name} WHEN 'insert' THEN {new} END AS {name}"
+                for name, new in NEW_LABEL.items()
+            ),
             "tracking_nbr",
             "IF(tracking_nbr IS NULL, 0, coalesce(count, 0)) AS cartons_updated",
         )
@@ -151,8 +152,7 @@ def label_changes(
         "ship_via",
         f"'{codes.LABEL_DOC}' AS doc_type",
         "label_url AS doc_url",
-        f"IF(is_new, {NEW_PRINTS}, print_count) AS print_count",
-        f"IF(is_new, {NEW_STATUS}, stat_code) AS stat_code",
+        *(f"IF(is_new, {new}, {name}) AS {name}" for name, new in NEW_LABEL.items()),
         f"IF(is_new, {instant(as_of)}, created_dttm) AS created_dttm",
         f"{instant(as_of)} AS last_updated_dttm",
         "false AS gone",

@@ -102,7 +102,8 @@ def risk_examples(
     )
     labels = history.selectExpr(
         SHIPMENT,
-        f"decode(shipment_status, {codes.ORDER_MISMATCH}, 1, {codes.VERIFIED}, 0) AS mismatch",
+        f"""CASE shipment_status WHEN {codes.ORDER_MISMATCH} THEN 1
+                                 WHEN {codes.VERIFIED} THEN 0 END AS mismatch""",
     )
     return (
         shipments.where(f"shipment_status = {codes.CLOSED}")
