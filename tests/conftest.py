@@ -42,6 +42,12 @@ def sample(spark, data_dir) -> Export:
     return Export(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(spark, data_dir) -> Export:
+    """Ten times as much, which is enough to judge estimates by."""
+    return Export(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> Export:
     """A few hundred rows full of nulls, copies, ties, broken text and values on a boundary."""
