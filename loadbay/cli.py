@@ -35,7 +35,9 @@ def parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("export_dir", help="folder of the exported Parquet tables")
-        command.add_argument("--store-dir", help="folder for stored tables; without it, a trial run")
+        command.add_argument(
+            "--store-dir", help="folder for stored tables; without it, a trial run"
+        )
         command.add_argument("--output", help="new folder for the result as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -41,14 +41,14 @@ VOID_DOC = 99
 OWN_RULE_SITES = ("GE", "GW")
 DEFAULT_SITE = "AV"
 
-# Carrier codes.
+# Carrier codes: the parcel carrier, and the warehouse's own name for traffic handed over to it.
 PARCEL_CARRIER = "UPS"
-INTEGRATED_CARRIER = "ITGL"
+HOUSE_CARRIER = "ITGL"
 
 # Ship vias that cross a border and need customs papers.
 INTERNATIONAL_VIAS = ("UTST", "UTSA", "UCEX", "UCST")
 
-# The warehouse's integrated ship vias and the parcel carrier's name for each.
+# The house carrier's ship vias and the parcel carrier's name for each.
 CARRIER_VIA_OF = {
     "IUE1": "UE1D",
     "IUE2": "UE2D",
@@ -61,7 +61,7 @@ CARRIER_VIA_OF = {
     "IUAG": "UAGD",
 }
 
-# Ship vias of the integrated carrier whose trailers are invoiced through the carrier service.
+# Ship vias of the house carrier whose trailers are invoiced through the carrier service.
 INVOICED_VIAS = ("IUE1", "IUE2", "UE2D", "IUEG", "IUW1", "IUW2", "IUWG", "IUA1", "IUA2", "IUAG")
 
 # Alternates that send any carrier's trailer through the carrier service.

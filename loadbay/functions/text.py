@@ -1,6 +1,6 @@
 """SQL expressions for testing and composing text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from string import Formatter
 
 from loadbay import codes
@@ -18,6 +18,16 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(quoted, choices))})"
 
 
+def translated(value: str, table: Mapping[str | int, str | int], otherwise: str = "NULL") -> str:
+    """What the table gives for the value, or the expression `otherwise` if it has no such entry."""
+
+    def literal(constant: str | int) -> str:
+        return quoted(constant) if isinstance(constant, str) else str(constant)
+
+    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in table.items())
+    return f"CASE {value} {cases} ELSE {otherwise} END"
+
+
 def is_decimal(value: str) -> str:
     """Whether the value, without outer spaces, is a number with optional sign, point, exponent."""
     return f"{value} RLIKE {quoted(DECIMAL_PATTERN)}"

@@ -13,6 +13,7 @@ first child of that name, whatever its namespace; a step written "**Name" looks
 
 import sys
 from collections.abc import Callable, Mapping
+from operator import methodcaller
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring
 
@@ -76,32 +77,36 @@ def _parse(text: str | None) -> Element:
     return top
 
 
-def _descend(node: Element, steps: list[str]) -> Element | None:
-    for step in steps:
-        node = node.find(step)
-        if node is None:
-            break
-    return node
+def _finder(steps: list[str]) -> Callable[[Element], Element | None]:
+    def descend(node: Element) -> Element | None:
+        for step in steps:
+            node = node.find(step)
+            if node is None:
+                break
+        return node
+
+    return methodcaller("find", *steps) if len(steps) == 1 else descend
 
 
 def _reader(field: str | First | Each) -> Callable[[Element], object]:
     path = field if isinstance(field, str) else field.path
     steps = [step.replace("**", ".//") for step in path.split("/")]
+    find, find_parent = _finder(steps), _finder(steps[:-1])
     readers = [] if isinstance(field, str) else [_reader(part) for part in field.layout.values()]
 
     def text(node: Element) -> str | None:
-        found = _descend(node, steps)
+        found = find(node)
         if found is None:
             return None
         content = "".join(found.itertext()) if len(found) else found.text or ""
         return content.strip(WHITE_SPACE) or None
 
     def first(node: Element) -> tuple | None:
-        found = _descend(node, steps)
+        found = find(node)
         return None if found is None else tuple([reader(found) for reader in readers])
 
     def each(node: Element) -> list[tuple]:
-        parent = _descend(node, steps[:-1])
+        parent = find_parent(node)
         children = [] if parent is None else parent.findall(steps[-1])
         return [tuple([reader(child) for reader in readers]) for child in children]
 

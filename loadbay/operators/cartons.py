@@ -10,6 +10,9 @@ from loadbay.operators.joins import join_dimension
 # A carton, as opposed to a pallet, on its way out.
 OUTBOUND = "(lpn_type = 1 AND inbound_outbound_indicator = 'O')"
 
+# An outbound carton that has left.
+SHIPPED = f"({OUTBOUND} AND lpn_facility_status = {codes.SHIPPED})"
+
 # A carton or pallet that is on its trailer or has left with it.
 ON_BOARD = (
     "(inbound_outbound_indicator = 'O' "

@@ -88,6 +88,24 @@ def with_carton(
     return lookup(rows, known, ["carton_number"], row_id)
 
 
+def with_subject(commands: DataFrame, cartons: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each command as a queue takes it: what it is about, and whether that is known."""
+    about = commands.selectExpr(
+        "feed_id",
+        "command_type",
+        "command_value",
+        f"IF({one_of('command_type', codes.SHIPMENT_COMMANDS)}, 'shipment', 'carton') AS subject",
+        f"IF(command_type = '{codes.PRINT}', printer, NULL) AS printer",
+    )
+    known = (
+        cartons.selectExpr("'carton' AS subject", "tc_lpn_id AS command_value", "true AS is_known")
+        .distinct()
+        .union(shipments.selectExpr("'shipment'", "tc_shipment_id", "true"))
+    )
+    marked = lookup(about, known, ["subject", "command_value"], ["feed_id"])
+    return marked.fillna({"is_known": False})
+
+
 def route_print_files(feed: DataFrame) -> DataFrame:
     """Each print file once, with the command for it if its head names a carton, else `content`."""
     header = r"substring_index(substring_index(payload, '\n', 1), '\r', 1)"

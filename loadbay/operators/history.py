@@ -15,21 +15,31 @@ from pyspark.sql import DataFrame
 
 from loadbay import codes
 from loadbay.codes import CANCELLED, CLOSED, OPEN, VERIFIED
+from loadbay.functions.text import translated
 from loadbay.functions.times import instant
 from loadbay.operators import shipments as facts
-from loadbay.operators.joins import prefilter
+from loadbay.operators.joins import is_small, prefilter
 from loadbay.operators.shipments import HEADER, SHIPMENT
 from loadbay.sources.schemas import SHIPMENT_HISTORY
+from loadbay.sources.scratch import materialize
 
 TOTALS = ("cartons", "weight", "quantity", "nominal_qty")
 CLOSE_DATES = ("close_date_first", "close_date_last")
 _IDENTITY = ("shipment_id", "shipment_status")
 _ROUTING = ("business_partner_id", "route_alias_id")
+_CARTON_INPUTS = (
+    "lpn_id",
+    SHIPMENT,
+    "lpn_type",
+    "inbound_outbound_indicator",
+    "lpn_facility_status",
+    "shipped_dttm",
+)
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The tables that a worksheet is made from."""
+    """The tables that history rows are made from and checked against."""
 
     history: DataFrame
     shipments: DataFrame
@@ -39,14 +49,20 @@ class Sources:
     bom: DataFrame
     scans: DataFrame
     setup: DataFrame
+    notices: DataFrame
 
     def only(self, wanted: DataFrame) -> "Sources":
         """The same tables, cut down to the shipments that `wanted` names."""
+        cartons, lines = self.cartons, self.lines
+        if is_small(wanted) and not is_small(lines):
+            cartons = materialize(prefilter(cartons.select(*_CARTON_INPUTS), wanted, SHIPMENT))
+            lines = prefilter(lines, cartons, "lpn_id")
         return replace(
             self,
             history=self.history.join(wanted, SHIPMENT, "left_semi"),
             shipments=self.shipments.join(wanted, SHIPMENT, "left_semi"),
-            cartons=prefilter(self.cartons, wanted, SHIPMENT),
+            cartons=cartons,
+            lines=lines,
             invoice_records=prefilter(self.invoice_records, wanted, SHIPMENT),
         )
 
@@ -195,8 +211,8 @@ STRICT_VERDICT = f"IF({FAILS_CARTON_CHECK}, {codes.CARTON_MISMATCH}, {ORDER_VERD
 
 def status_update(status: str) -> dict[str, str]:
     """Assignments that set a status after invoicing together with its letter."""
-    letters = ", ".join(f"{code}, '{text}'" for code, text in codes.VERIFICATION_LETTERS.items())
-    return {"shipment_status": status, "invoice_verified": f"map({letters})[{status}]"}
+    letter = translated(status, codes.VERIFICATION_LETTERS)
+    return {"shipment_status": status, "invoice_verified": letter}
 
 
 CARTON_CHECK = Step(AWAITS_CARTON_CHECK, [status_update(CARTON_VERDICT)])
@@ -230,10 +246,13 @@ def checked_by_pass(sheet: DataFrame) -> DataFrame:
     )
 
 
-def export_events(
-    sheet: DataFrame, closed: str = REBUILD_REASONS["closed"], invoiced: str = INVOICED_BY_PASS
-) -> DataFrame:
-    """The events for rows that meet the two conditions, by default those of a whole pass."""
+def events_of_pass(sheet: DataFrame) -> DataFrame:
+    """The export events that a pass over the worksheet raises."""
+    return export_events(sheet, closed=REBUILD_REASONS["closed"], invoiced=INVOICED_BY_PASS)
+
+
+def export_events(sheet: DataFrame, closed: str = "false", invoiced: str = "false") -> DataFrame:
+    """A closed and then an invoiced event for each row that meets the respective condition."""
     raised = f"array_compact(array(IF({closed}, 'closed', NULL), IF({invoiced}, 'invoiced', NULL)))"
     return sheet.selectExpr(SHIPMENT, "as_of", f"posexplode({raised})").selectExpr(
         SHIPMENT, "col AS event_type", "pos + 1 AS seq_no", "as_of AS event_time"
@@ -274,6 +293,26 @@ def maintain(sheet: DataFrame, strict: bool = False) -> DataFrame:
     return sheet
 
 
+def settle(sheet: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Make passes until one changes nothing; return the worksheet and the rows that each changed.
+
+    The added column `passes` counts those that changed the row.
+    """
+    row = f"struct({', '.join(SHIPMENT_HISTORY.columns)})"
+    sheet, changes = sheet.selectExpr("*", "0 AS passes"), []
+    while not changes or changes[-1] > 0:
+        passed = materialize(
+            maintain(sheet.selectExpr("*", f"{row} AS before")).selectExpr(
+                "* EXCEPT (before, passes)",
+                f"NOT (before <=> {row}) AS changed",
+                "passes + int(changed) AS passes",
+            )
+        )
+        changes.append(passed.where("changed").count())
+        sheet = passed.drop("changed")
+    return sheet, changes
+
+
 # Auditing
 
 _IN_BOTH = "shipment_id IS NOT NULL AND live_shipment_id IS NOT NULL"

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.sources.scratch import materialize
+
 # The most stored bytes that a table may have if it is to be sent to every executor.
 BROADCAST_BYTES = "spark.loadbay.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 2**20
@@ -15,7 +17,7 @@ DEFAULT_BROADCAST_BYTES = 8 * 2**20
 HOT_KEY_ROWS = "spark.loadbay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# Only the largest keys are split; any other holds under a thousandth of the rows and joins as usual.
+# Only so many keys are split; any other holds under a thousandth of the rows and joins as usual.
 MOST_HOT_KEYS = 1000
 
 # Rows that a key at the threshold contributes to the probe, and about the least that a row weighs.
@@ -66,12 +68,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share costly rows among the cores when their files are too small for the scan to do so."""
-    if rows.isStreaming:
-        return rows
+    """Share costly rows among the cores when their files are too few and small for the scan to."""
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * BYTES_PER_SCAN_TASK else rows
+    if tasks > 1 and size < cores * BYTES_PER_SCAN_TASK and len(rows.inputFiles()) < tasks:
+        return rows.repartition(tasks)
+    return rows
+
+
+def cheap_to_probe(rows: DataFrame) -> DataFrame:
+    """Write costly rows out if there are enough of them to be searched for hot keys."""
+    return materialize(rows) if _may_have_hot_keys(rows) else rows
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -80,9 +87,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     The counts come from a random probe. They decide only where rows are processed, never which,
     so a key that is misjudged costs time and changes no result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < threshold * STORED_BYTES_PER_ROW:
+    if not _may_have_hot_keys(rows):
         return None
+    threshold = _hot_key_rows(rows)
     fraction = min(1.0, PROBED_ROWS_PER_HOT_KEY / threshold)
     fingerprint = F.xxhash64(*keys)
     largest = dict(
@@ -122,3 +129,11 @@ def lookup(
     salted = rows.withColumn("salt", F.pmod(F.hash(*row_id), slices))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _may_have_hot_keys(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= _hot_key_rows(rows) * STORED_BYTES_PER_ROW

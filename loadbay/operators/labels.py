@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from loadbay import codes
-from loadbay.functions.text import fill, one_of, quoted
+from loadbay.functions.text import fill, one_of, translated
 from loadbay.operators.cartons import ON_BOARD, OUTBOUND
 from loadbay.operators.grouping import first_by, last_by, summarise
-from loadbay.operators.joins import join_dimension, lookup
+from loadbay.operators.joins import cheap_to_probe, join_dimension, lookup
 from loadbay.operators.setup import routes
 from loadbay.operators.ship_via import choose_vias
 
@@ -60,10 +60,8 @@ FOLLOW_UPS = {"create": codes.CREATE, "upgrade": codes.UPGRADE, "get_label": cod
 # The error code printed when an action brings no label.
 FAILURE_CODES = {"upgrade": 1, "lookup_error": 2, "create": 4, "get_label": 5}
 
-ERROR_TEXT = "CASE ship_via {} ELSE {} END".format(
-    " ".join(f"WHEN '{via}' THEN {quoted(text)}" for via, text in ERROR_TEXTS.items()),
-    fill(OTHER_VIA_TEXT),
-)
+MUST_WAIT = one_of("label_action", FOLLOW_UPS)
+ERROR_TEXT = translated("ship_via", ERROR_TEXTS, otherwise=fill(OTHER_VIA_TEXT))
 
 _LABEL_FIELDS = {
     "number": "label.number",
@@ -169,7 +167,7 @@ def label_actions(
     by_via = " ".join(
         f"WHEN {one_of('ship_via', vias)} THEN '{action}'" for action, vias in VIA_ACTIONS.items()
     )
-    return lookup(prints, numbers, ["carton_number"], ["feed_id"]).selectExpr(
+    return lookup(cheap_to_probe(prints), numbers, ["carton_number"], ["feed_id"]).selectExpr(
         *prints.columns,
         "coalesce(chosen_via, 'ERRR') AS ship_via",
         f"""CASE {by_via}
@@ -182,6 +180,15 @@ def label_actions(
     )
 
 
+def follow_up_commands(actions: DataFrame) -> DataFrame:
+    """The command, under a file_name of its own, for each of `label_actions` that must wait."""
+    kind = translated("label_action", FOLLOW_UPS)
+    return actions.where(MUST_WAIT).selectExpr(
+        fill("{carton_number}_{feed_id}") + " AS file_name",
+        fill("{kind}|{carton_number}|{printer}|", kind=kind) + " AS command",
+    )
+
+
 def with_error_label(
     actions: DataFrame, cartons: DataFrame, facilities: DataFrame, setup: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from loadbay import codes
 from loadbay.functions import xml_writer as xml
 from loadbay.functions.text import digits_as_number
-from loadbay.operators.grouping import summarise
+from loadbay.operators.cartons import SHIPPED
+from loadbay.operators.grouping import last_by, summarise
 from loadbay.operators.joins import lookup, prefilter
 from loadbay.operators.ordering import count_up, with_rank
 from loadbay.operators.shipments import CARRIER, SHIPMENT, carton_counts
@@ -107,6 +108,31 @@ def reconcile(trailers: DataFrame, load_responses: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_manifests(manifests: DataFrame, cartons: DataFrame) -> DataFrame:
+    """Set each trailer's latest `manifest_totals` against the cartons that it really took."""
+    latest = last_by(
+        manifests.where(f"{SHIPMENT} IS NOT NULL"),
+        [SHIPMENT],
+        "struct(created_dttm, req_resp_id)",
+        ["req_resp_id", "manifested_cartons", "manifested_weight"],
+    )
+    shipped = summarise(
+        cartons.where(SHIPPED),
+        [SHIPMENT],
+        "count(*) AS shipped_cartons",
+        "sum(IF(weight > 0, weight, estimated_weight)) AS shipped_weight",
+    )
+    return (
+        latest.join(shipped, SHIPMENT, "left")
+        .fillna({"shipped_cartons": 0})
+        .selectExpr(
+            "*",
+            "manifested_cartons - shipped_cartons AS carton_gap",
+            "manifested_weight - shipped_weight AS weight_gap",
+        )
+    )
+
+
 def invoice_states(
     reconciled: DataFrame, manifests: DataFrame, new_reports: DataFrame, docs: DataFrame
 ) -> DataFrame:

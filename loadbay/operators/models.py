@@ -21,7 +21,7 @@ from loadbay.operators.shipments import CARRIER, SHIPMENT
 # How often the weight model is fitted, each time trusting the last fit's outliers less.
 WEIGHT_FITS = 2
 
-# The share of a carton's weight by which the scale is expected to scatter, and the least, in pounds.
+# The share of a carton's weight by which the scale may scatter, and the least scatter in pounds.
 RELATIVE_SCATTER = 0.05
 LEAST_SCATTER = 0.1
 

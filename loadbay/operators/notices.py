@@ -11,9 +11,10 @@ from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.functions.text import one_of
 from loadbay.functions.xml_reader import Each, with_xml_fields
 from loadbay.operators.cartons import ON_BOARD
-from loadbay.operators.grouping import summarise
+from loadbay.operators.grouping import first_by, summarise
 from loadbay.operators.joins import is_small, lookup, spread
 from loadbay.operators.shipments import SHIPMENT
+from loadbay.sources.scratch import materialize
 
 IS_NOTICE = one_of("msg_type", (CARTON_NOTICE, ORDER_NOTICE))
 
@@ -31,41 +32,44 @@ SUMS = ("lpn_notices", "asn_cartons", "lpn_qty", "po_notices", "po_qty")
 _QUANTITY = r"r'^-?[0-9]{1,5}\z'"
 
 _ASN = "tXML/Message/ASN"
-_CARTON_LINE = {"item": "ItemName", "qty": "LPNDetailQuantity/ShippedAsnQuantity"}
-_CARTON = {"number": "LPNID", "details": Each("LPNDetail", _CARTON_LINE)}
-_ORDER_LINE = {"number": "PurchaseOrderID", "qty": "Quantity/ShippedQty"}
 _HEAD = {"shipment": "ShipmentID"}
-_BODY = {**_HEAD, "cartons": Each("LPN", _CARTON), "orders": Each("ASNDetail", _ORDER_LINE)}
+_CARTON_LINE = {"qty": "LPNDetailQuantity/ShippedAsnQuantity"}
+_ORDER_LINE = {"qty": "Quantity/ShippedQty"}
 
 _LINES = f"""flatten(transform(asns, asn -> IF(
     msg_type = '{CARTON_NOTICE}',
-    flatten(transform(asn.cartons, carton -> transform(carton.details, line -> named_struct(
-        'shipment', asn.shipment, 'carton', carton.number, 'item', line.item,
-        'purchase_order', string(NULL), 'qty', line.qty)))),
-    transform(asn.orders, line -> named_struct(
-        'shipment', asn.shipment, 'carton', string(NULL), 'item', string(NULL),
-        'purchase_order', line.number, 'qty', line.qty)))))"""
+    flatten(transform(asn.cartons, carton -> transform(carton.details, detail ->
+        named_struct('shipment', asn.shipment, 'carton', carton.number, 'detail', detail)))),
+    transform(asn.details, detail ->
+        named_struct('shipment', asn.shipment, 'carton', string(NULL), 'detail', detail)))))"""
+
+_TOTAL_QUANTITY = "aggregate(lines.detail.qty, 0L, (n, q) -> n + coalesce(try_cast(q AS INT), 0))"
 
 # An unreadable carton-level notice is marked, so that it is not tried again.
 _REFERENCE = f"""CASE WHEN NOT {NEEDS_REFERENCE} THEN reference_id
                       WHEN size(asns) > 0 THEN get(asns, 0).shipment
                       WHEN msg_type = '{CARTON_NOTICE}' THEN 'ERROR' END"""
 
-_STATUS = f"""CASE WHEN NOT well_formed THEN 'malformed'
-                   WHEN size(lines) = 0 THEN 'no_lines'
-                   WHEN exists(lines.qty, qty -> qty NOT RLIKE {_QUANTITY}) THEN 'bad_quantity'
-                   WHEN size(array_distinct(lines.shipment)) > 1 THEN 'several_shipments'
-                   ELSE 'ok' END"""
+_STATUS = f"""CASE
+    WHEN NOT well_formed THEN 'malformed'
+    WHEN size(lines) = 0 THEN 'no_lines'
+    WHEN exists(lines.detail.qty, qty -> qty NOT RLIKE {_QUANTITY}) THEN 'bad_quantity'
+    WHEN size(array_distinct(lines.shipment)) > 1 THEN 'several_shipments'
+    ELSE 'ok' END"""
 
 
-def read_notices(messages: DataFrame) -> DataFrame:
+def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
     """Each notice with its `lines`, filled reference and status; copies remain.
 
-    `raw_text` is the body of a notice that is not usable, and null for the others.
+    Only `with_names` does a line name its item or order, which no total needs. `raw_text` is the
+    body of a notice that is not usable, and null for the others.
     """
+    item, order = ({"name": "ItemName"}, {"name": "PurchaseOrderID"}) if with_names else ({}, {})
+    carton = {"number": "LPNID", "details": Each("LPNDetail", _CARTON_LINE | item)}
+    body = {"cartons": Each("LPN", carton), "details": Each("ASNDetail", _ORDER_LINE | order)}
     notices = spread(messages.where(IS_NOTICE))
     return (
-        with_xml_fields(notices, "xml_body", {"asns": Each(_ASN, _BODY)})
+        with_xml_fields(notices, "xml_body", {"asns": Each(_ASN, _HEAD | body)})
         .selectExpr("*", f"explode(array({_LINES})) AS lines")
         .selectExpr(
             "message_id",
@@ -81,7 +85,6 @@ def read_notices(messages: DataFrame) -> DataFrame:
 
 def message_totals(messages: DataFrame, *more_columns: str) -> DataFrame:
     """One row per notice with its status and, if usable, its cartons and quantity."""
-    quantity = "aggregate(lines.qty, 0L, (total, qty) -> total + coalesce(CAST(qty AS INT), 0))"
     cartons = "CAST(size(array_compact(array_distinct(lines.carton))) AS BIGINT)"
     return (
         read_notices(messages)
@@ -92,7 +95,7 @@ def message_totals(messages: DataFrame, *more_columns: str) -> DataFrame:
             "created_dttm",
             "status",
             f"IF(status = 'ok' AND msg_type = '{CARTON_NOTICE}', {cartons}, NULL) AS cartons",
-            f"IF(status = 'ok', {quantity}, NULL) AS quantity",
+            f"IF(status = 'ok', {_TOTAL_QUANTITY}, NULL) AS quantity",
             *more_columns,
         )
         .distinct()
@@ -100,16 +103,16 @@ def message_totals(messages: DataFrame, *more_columns: str) -> DataFrame:
 
 
 def flatten_lines(notices: DataFrame) -> DataFrame:
-    """One row per line of notices from `read_notices`, numbered in document order."""
+    """One row per line of notices that were read with names, numbered in document order."""
     return notices.selectExpr("*", "posexplode(lines) AS (place, line)").selectExpr(
         "message_id",
         "place + 1 AS seq_no",
         "msg_type",
         f"line.shipment AS {SHIPMENT}",
         "line.carton AS carton_number",
-        "line.item AS item_name",
-        "line.purchase_order AS order_number",
-        f"IF(line.qty RLIKE {_QUANTITY}, try_cast(line.qty AS INT), NULL) AS shipped_qty",
+        f"IF(msg_type = '{CARTON_NOTICE}', line.detail.name, NULL) AS item_name",
+        f"IF(msg_type = '{ORDER_NOTICE}', line.detail.name, NULL) AS order_number",
+        f"try_cast(regexp_substr(line.detail.qty, {_QUANTITY}) AS INT) AS shipped_qty",
     )
 
 
@@ -173,6 +176,31 @@ def with_sums(rows: DataFrame, sums: DataFrame) -> DataFrame:
     return rows.join(sums, SHIPMENT, "left").fillna(dict.fromkeys(SUMS, 0))
 
 
+def resent_notices(messages: DataFrame) -> DataFrame:
+    """The usable notices that repeat, line for line, an earlier one for the same shipment."""
+    same = ["reference_id", "msg_type", "content"]
+    notices = materialize(
+        read_notices(messages, with_names=True)
+        .where("status = 'ok' AND reference_id IS NOT NULL")
+        .selectExpr(
+            "message_id",
+            "reference_id",
+            "msg_type",
+            "unhex(sha2(to_json(lines), 256)) AS content",
+            "created_dttm",
+            f"{_TOTAL_QUANTITY} AS quantity",
+        )
+        .distinct()
+    )
+    sent = "struct(created_dttm IS NULL, created_dttm, message_id)"
+    originals = first_by(notices, same, sent, ["message_id AS original_id"], "count(*) AS sendings")
+    return (
+        lookup(notices, originals.where("sendings > 1"), same, ["message_id"], "inner")
+        .where("message_id != original_id")
+        .select("message_id", "original_id", "msg_type", "reference_id", "created_dttm", "quantity")
+    )
+
+
 def carton_discrepancies(
     invoiced: DataFrame, cartons: DataFrame, lines: DataFrame, notices: DataFrame
 ) -> DataFrame:
@@ -188,7 +216,7 @@ def carton_discrepancies(
         .where("carton IS NOT NULL")
         .withColumnRenamed("carton", "carton_number"),
         keys,
-        "sum(coalesce(try_cast(qty AS INT), 0)) AS asn_qty",
+        "sum(coalesce(try_cast(detail.qty AS INT), 0)) AS asn_qty",
     )
     aboard = cartons.where(ON_BOARD).selectExpr("lpn_id", SHIPMENT, "tc_lpn_id AS carton_number")
     aboard = lookup(aboard, invoiced.select(SHIPMENT), [SHIPMENT], ["lpn_id"], "left_semi")

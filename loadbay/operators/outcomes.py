@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from loadbay.functions.text import one_of
-from loadbay.operators.labels import FAILURE_CODES, FOLLOW_UPS
+from loadbay.functions.text import translated
+from loadbay.operators.labels import FAILURE_CODES, MUST_WAIT
 from loadbay.operators.ordering import first_at_or_after
 
 # How long the carrier may take over one request.
@@ -46,13 +46,13 @@ def settle_prints(actions: DataFrame, responses: DataFrame) -> DataFrame:
     upgraded = upgrade_outcomes(waiting.where("label_action = 'upgrade'"), responses)
     requested = waiting.where("label_action IN ('create', 'get_label')")
     answered = _with_next(requested, "started_at", _creates(responses), "answer")
-    failure = ", ".join(f"'{action}', {code}" for action, code in FAILURE_CODES.items())
+    failure = translated("label_action", FAILURE_CODES)
     followed_up = (
         upgraded.select(*waiting.columns, "label_url")
         .union(answered.select(*waiting.columns, "answer.label_url"))
-        .selectExpr("*", f"IF(label_url IS NULL, map({failure})[label_action], NULL) AS error_code")
+        .selectExpr("*", f"IF(label_url IS NULL, {failure}, NULL) AS error_code")
     )
-    return actions.where(f"NOT {one_of('label_action', FOLLOW_UPS)}").unionByName(followed_up)
+    return actions.where(f"NOT {MUST_WAIT}").unionByName(followed_up)
 
 
 def _creates(responses: DataFrame) -> DataFrame:

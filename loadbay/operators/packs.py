@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loadbay import codes
-from loadbay.operators.cartons import OUTBOUND
+from loadbay.operators.cartons import SHIPPED
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import join_dimension, lookup
 from loadbay.sources.scratch import materialize
@@ -54,10 +53,9 @@ def unfinished_packs(paths: DataFrame) -> DataFrame:
 
 def shipped_base_items(cartons: DataFrame, lines: DataFrame, paths: DataFrame) -> DataFrame:
     """Per base item in shipped cartons: its units, their cartons and its deepest nesting."""
-    shipped = cartons.where(f"{OUTBOUND} AND lpn_facility_status = {codes.SHIPPED}")
     rows = lookup(
         lines.where("item_id IS NOT NULL"),
-        shipped.select("lpn_id"),
+        cartons.where(SHIPPED).select("lpn_id"),
         ["lpn_id"],
         ["lpn_detail_id"],
         "left_semi",

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import day_text, seconds_between
 from loadbay.operators.commands import with_carton
 from loadbay.operators.grouping import summarise
+from loadbay.operators.joins import cheap_to_probe, lookup
 from loadbay.operators.ordering import with_neighbours
 from loadbay.operators.shipments import CLOSE_SCAN, SHIPMENT, trailer_scans
-from loadbay.sources.scratch import materialize
 
 # A sketch of 2**15 buckets has a standard error of 0.6 percent.
 SKETCH_PRECISION = 15
 
-# The sliding window over which a printer's load is watched, in minutes.
-LOAD_WINDOW = 15
-LOAD_SLIDE = 5
+# The sliding window over which a printer's load is watched.
+LOAD_WINDOW = "15 minutes"
+LOAD_SLIDE = "5 minutes"
 
 # The longest pause within a printer's burst of work.
 SESSION_GAP = "5 minutes"
@@ -59,14 +59,17 @@ def late_prints(
     prints: DataFrame, cartons: DataFrame, shipments: DataFrame, scans: DataFrame
 ) -> DataFrame:
     """The prints that came after a close of the carton's trailer, with the closes on each side."""
-    placed = with_carton(prints.where("command_time IS NOT NULL"), ["feed_id"], cartons, SHIPMENT)
+    timed = cheap_to_probe(prints.where("command_time IS NOT NULL"))
+    placed = with_carton(timed, ["feed_id"], cartons, SHIPMENT)
     print_rows = placed.where(f"{SHIPMENT} IS NOT NULL").selectExpr(
         SHIPMENT, "command_time AS moment", "false AS is_close", "feed_id AS id", "carton_number"
     )
     close_rows = trailer_scans(scans, shipments, CLOSE_SCAN).selectExpr(
         SHIPMENT, "mod_date_time AS moment", "true AS is_close", "0L AS id", "moment AS close_time"
     )
-    timeline = materialize(print_rows.unionByName(close_rows.distinct(), allowMissingColumns=True))
+    timeline = cheap_to_probe(
+        print_rows.unionByName(close_rows.distinct(), allowMissingColumns=True)
+    )
     return (
         with_neighbours(timeline, [SHIPMENT], ["moment", "is_close", "id"], "close_time")
         .where("NOT is_close AND previous IS NOT NULL")
@@ -81,17 +84,20 @@ def late_prints(
     )
 
 
-def sliding_load(prints: DataFrame) -> DataFrame:
-    """Prints and different cartons per printer in every sliding window that has any."""
-    window = F.window("command_time", f"{LOAD_WINDOW} minutes", f"{LOAD_SLIDE} minutes")
-    windowed = prints.withColumn("window", window).selectExpr(
-        "printer", "window.start AS window_start", "window.end AS window_end", "carton_number"
-    )
+def sliding_load(prints: DataFrame, touched_by: DataFrame | None = None) -> DataFrame:
+    """Prints and different cartons per printer and sliding window, or those holding some prints."""
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        windowed = rows.withColumn("window", F.window("command_time", LOAD_WINDOW, LOAD_SLIDE))
+        return windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+
+    keys = ["printer", "window_start", "window_end"]
+    counted = in_windows(prints)
+    if touched_by is not None:
+        touched = in_windows(touched_by).select(*keys).distinct()
+        counted = lookup(counted, touched, keys, ["feed_id"], "left_semi")
     return summarise(
-        windowed,
-        ["printer", "window_start", "window_end"],
-        "count(*) AS prints",
-        "count(DISTINCT carton_number) AS distinct_cartons",
+        counted, keys, "count(*) AS prints", "count(DISTINCT carton_number) AS distinct_cartons"
     )
 
 

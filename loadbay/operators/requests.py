@@ -75,7 +75,9 @@ def envelope(context: str, namespaces: Namespaces) -> Column:
 
 def packed(cartons: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
     """Add units, declared_value and `is_packed`; only a carton that has lines can be requested."""
-    totals = packing_totals(lines).selectExpr("lpn_id", "units", "declared_value", "true AS is_packed")
+    totals = packing_totals(lines).selectExpr(
+        "lpn_id", "units", "declared_value", "true AS is_packed"
+    )
     return cartons.join(totals, "lpn_id", how)
 
 

@@ -7,7 +7,7 @@ the message on the first row of each response whose outcome is not 'ok'.
 from pyspark.sql import DataFrame
 
 from loadbay import codes
-from loadbay.functions.text import digits_as_number, one_of
+from loadbay.functions.text import digits_as_number, is_decimal, one_of
 from loadbay.functions.xml_reader import Each, First, Layout, with_xml_fields
 from loadbay.operators.joins import spread
 
@@ -111,17 +111,23 @@ def load_responses(messages: DataFrame) -> DataFrame:
     return _trailer_results(read, "doc.info").distinct()
 
 
+def manifest_totals(messages: DataFrame) -> DataFrame:
+    """One row per successful manifest response, with the cartons and pounds that it accepts."""
+    read = _read_manifests(messages, {"units": "TotalShipUnitCount", "weight": "TotalWeight"})
+    totals = _trailer_results(
+        read,
+        "doc",
+        f"{digits_as_number('doc.units', 9)} AS manifested_cartons",
+        f"IF({is_decimal('doc.weight')}, try_cast(doc.weight AS DECIMAL(23, 4)), NULL) "
+        "AS manifested_weight",
+    )
+    return totals.where("outcome = 'ok'").drop("raw_text").distinct()
+
+
 def manifest_responses(messages: DataFrame) -> DataFrame:
     """One row per report of a successful manifest response, and one for any other response."""
-    layout = {
-        "error": _ERROR,
-        "number": "TotalErrorCount",
-        "trailer": "TrailerNumber",
-        "reports": Each("REPORT", {"type": "Type", "url": "ReportURL"}),
-    }
-    read = _read(
-        messages, codes.MANIFEST_CONTEXT, "ManifestTrailer", "MANIFEST_RESULTS_DOC", layout
-    )
+    report = {"type": "Type", "url": "ReportURL"}
+    read = _read_manifests(messages, {"reports": Each("REPORT", report)})
     reports = f"IF(size(doc.reports) > 0, doc.reports, array({_NO_REPORT}))"
     return (
         _trailer_results(read, "doc", f"IF(outcome = 'ok', {reports}, NULL) AS reports")
@@ -155,6 +161,13 @@ def _read(
     return with_xml_fields(spread(responses), "message", {"doc": First(path, layout)})
 
 
+def _read_manifests(messages: DataFrame, details: Layout) -> DataFrame:
+    layout = {"error": _ERROR, "number": "TotalErrorCount", "trailer": "TrailerNumber", **details}
+    return _read(
+        messages, codes.MANIFEST_CONTEXT, "ManifestTrailer", "MANIFEST_RESULTS_DOC", layout
+    )
+
+
 def _trailer_results(read: DataFrame, success: str, *more_columns: str) -> DataFrame:
     """Outcome, trailer and result code from the error, or from the `success` part, of `doc`."""
     number = digits_as_number(f"IF(failed, doc.error.number, {success}.number)", 9)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loadbay import codes
-from loadbay.functions.text import site_code
+from loadbay.functions.text import site_code, translated
 from loadbay.operators.cartons import INTERNATIONAL, carton_of_any_number
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import join_dimension
@@ -18,9 +18,7 @@ _SETTLED_BY_CARTON = f"""CASE WHEN lpn_id IS NULL THEN 'ERRR'
     WHEN lpn_facility_status > {codes.HIGHEST_LABELLED} THEN 'ERRR'
     WHEN {INTERNATIONAL} THEN ship_via END"""
 
-_RULE_RESULT = "CASE rule.code_value {} ELSE coalesce(rule.code_value, 'DFLT') END".format(
-    " ".join(f"WHEN '{ours}' THEN '{theirs}'" for ours, theirs in codes.CARRIER_VIA_OF.items())
-)
+_RULE_RESULT = translated("rule.code_value", codes.CARRIER_VIA_OF, otherwise="rule.code_value")
 
 
 def with_chosen_via(cartons: DataFrame, setup: DataFrame) -> DataFrame:
@@ -46,7 +44,7 @@ def with_chosen_via(cartons: DataFrame, setup: DataFrame) -> DataFrame:
         .selectExpr(
             *cartons.columns,
             "site",
-            f"coalesce(settled, {_RULE_RESULT}) AS chosen_via",
+            f"coalesce(settled, {_RULE_RESULT}, 'DFLT') AS chosen_via",
             "rule.setup_id AS rule_id",
             "by_carton IS NULL AND ship_via IS NOT NULL AND is_parcel IS NULL AS unknown_via",
             "(rule.candidates > 1) IS TRUE AS ambiguous_rule",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loadbay import codes
-from loadbay.operators.cartons import ON_BOARD, OUTBOUND, contents
+from loadbay.operators.cartons import ON_BOARD, OUTBOUND, SHIPPED, contents
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import join_dimension, lookup
 from loadbay.operators.setup import code_rows, routes
@@ -88,7 +88,7 @@ def close_dates(scans: DataFrame, shipments: DataFrame) -> DataFrame:
 def departures(cartons: DataFrame) -> DataFrame:
     """Per shipment with shipped outbound cartons: how many, and when the first one left."""
     return summarise(
-        cartons.where(f"{OUTBOUND} AND lpn_facility_status = {codes.SHIPPED}"),
+        cartons.where(SHIPPED),
         [SHIPMENT],
         "count(*) AS shipped_cartons",
         "min(shipped_dttm) AS first_shipped",
@@ -115,7 +115,7 @@ def carton_counts(shipments: DataFrame, cartons: DataFrame) -> DataFrame:
     tiers = summarise(
         cartons.where(f"{SHIPMENT} IS NOT NULL"),
         [SHIPMENT],
-        f"count_if({OUTBOUND} AND lpn_facility_status = {codes.SHIPPED}) AS shipped",
+        f"count_if({SHIPPED}) AS shipped",
         f"count_if({OUTBOUND} AND lpn_facility_status = {codes.LOADED}) AS loaded",
         f"count_if({OUTBOUND}) AS assigned",
     )

@@ -27,7 +27,7 @@ def unreported_trailers(
     if invoiced_since is not None:
         invoiced = invoiced.where(f"invoice_date >= {instant(invoiced_since)}")
     parcel = join_dimension(invoiced, rerouted, "ship_via").where(
-        f"rerouted OR (carrier = '{codes.INTEGRATED_CARRIER}' "
+        f"rerouted OR (carrier = '{codes.HOUSE_CARRIER}' "
         f"AND {one_of('ship_via', codes.INVOICED_VIAS)})"
     )
     reported = docs.where(f"doc_type = '{codes.REPORT_DOC}'").selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loadbay.functions.times import millis_between
 from loadbay.functions.xml_reader import with_xml_fields
 from loadbay.operators.grouping import summarise
-from loadbay.operators.joins import join_dimension
+from loadbay.operators.joins import cheap_to_probe, join_dimension, lookup
 from loadbay.operators.ordering import first_at_or_after, with_neighbours
 from loadbay.operators.responses import HAS_ERROR, OPERATION
 from loadbay.operators.setup import code_rows
@@ -42,7 +42,9 @@ def exchanges(messages: DataFrame) -> DataFrame:
 
 def pair_adjacent(traffic: DataFrame) -> DataFrame:
     """Each request of `exchanges` with the message after it in its session, if that answers it."""
-    rows = traffic.selectExpr("*", "struct(req_resp_id, is_request, created_dttm, is_error) AS own")
+    rows = cheap_to_probe(traffic).selectExpr(
+        "*", "struct(req_resp_id, is_request, created_dttm, is_error) AS own"
+    )
     in_sessions = with_neighbours(
         rows.where("session_id IS NOT NULL"), SESSION, ["created_dttm", "req_resp_id"], "own"
     )
@@ -54,20 +56,27 @@ def pair_adjacent(traffic: DataFrame) -> DataFrame:
     )
 
 
-def pair_within(traffic: DataFrame, seconds: int) -> DataFrame:
-    """Each request of `exchanges` with its session's first response within so many seconds."""
+def pair_within(traffic: DataFrame, interval: str) -> DataFrame:
+    """Each request of `exchanges` with its session's first response within a SQL interval."""
     paired = first_at_or_after(
         traffic.where("is_request"),
         "created_dttm",
         traffic.where("NOT is_request").select(*SESSION, "created_dttm", "req_resp_id"),
         ["created_dttm", "req_resp_id"],
         keys=SESSION,
-        within=f"INTERVAL {seconds} SECONDS",
+        within=interval,
         name="answer",
     )
     return paired.selectExpr(*_PAIR_COLUMNS, "answer IS NULL AS timed_out")
 
 
+def in_sessions_of(traffic: DataFrame, some: DataFrame) -> DataFrame:
+    """`some` of the traffic, together with all that shares a session with it."""
+    sessions = some.select(*SESSION).distinct()
+    sharing = lookup(traffic, sessions, SESSION, ["req_resp_id"], "left_semi")
+    return sharing.unionByName(some.where("session_id IS NULL"))
+
+
 def latency_percentiles(pairs: DataFrame) -> DataFrame:
     """Per operation and day, the answered requests and estimates of their median and tail waits."""
     answered = pairs.where("response_id IS NOT NULL").selectExpr(

@@ -83,13 +83,14 @@ def heavy_items(lines: DataFrame, bom: DataFrame) -> DataFrame:
         f"approx_top_k_accumulate(item_id, {SKETCH_ITEMS}) AS sketch",
         "count(*) AS line_count",
     )
+    # Spark cannot combine no sketches at all, which an aggregate without a key would ask it to.
     merged = summarise(
-        sketches,
-        [],
+        sketches.withColumn("merger", F.lit(0)),
+        ["merger"],
         f"approx_top_k_combine(sketch, {SKETCH_ITEMS}) AS sketch",
         "sum(line_count) AS line_count",
     )
-    # The cut lies further below the share than the sketch can err, and admits fewer items than this.
+    # The cut lies further below the share than the sketch can err, and admits fewer items.
     candidates = f"approx_top_k_estimate(sketch, {round(2 / HEAVY_SHARE)})"
     heavy = (
         merged.selectExpr("line_count", f"inline({candidates})")

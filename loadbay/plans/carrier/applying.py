@@ -10,6 +10,7 @@ from loadbay.operators import documents
 from loadbay.operators.ordering import highest, with_fresh_ids
 from loadbay.operators.responses import carton_responses, manifest_responses
 from loadbay.plans.carrier.replies import read_responses
+from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems, quarantine
 from loadbay.sources.schemas import CARRIER_MESSAGES, CARTONS, LABEL_DOCS, Table
 from loadbay.sources.scratch import materialize
@@ -22,7 +23,10 @@ APPLIED_RESPONSES = Table("applied_responses", ("req_resp_id",), "req_resp_id bi
 
 # Each report is numbered here before it becomes a document, so a stop in between doubles nothing.
 TRAILER_REPORTS = Table(
-    "trailer_reports", ("req_resp_id", "seq_no"), f"req_resp_id bigint, seq_no int, {LABEL_DOCS.ddl}"
+    "trailer_reports", (
+        "req_resp_id",
+        "seq_no",
+    ), f"req_resp_id bigint, seq_no int, {LABEL_DOCS.ddl}"
 )
 
 Effects = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -91,14 +95,17 @@ def apply_manifest_responses(
     warehouse = Warehouse(spark, export_dir, store_dir)
     manifests = read_responses(warehouse, manifest_responses)
     reports = documents.trailer_reports(manifests, warehouse.shipments)
-    strays = reports.where("NOT is_known AND seq_no = 1")
-    list_errors(
-        warehouse,
-        "apply_manifest_responses",
-        problems(strays, "response", "req_resp_id", "'unknown_shipment'"),
-    )
     known = reports.where("is_known").drop("is_known")
-    store_reports(warehouse, known, as_of)
+    strays = problems(
+        reports.where(
+            "NOT is_known AND seq_no = 1"
+        ), "response", "req_resp_id", "'unknown_shipment'"
+    )
+    together(
+        spark,
+        lambda: store_reports(warehouse, known, as_of),
+        lambda: list_errors(warehouse, "apply_manifest_responses", strays),
+    )
     return known
 
 
@@ -124,14 +131,21 @@ def _apply(
 ) -> DataFrame:
     """Write what the responses change, and return their `effects` on the tables as they were."""
     docs, cartons = warehouse.docs, warehouse.cartons
-    responses = materialize(responses)
-    messages = responses.where("seq_no = 1")
-    quarantine(warehouse, CARRIER_MESSAGES, messages.where("outcome != 'ok'"), "outcome")
-
-    standings = materialize(documents.standing(documents.event_totals(responses)))
-    changes = documents.label_changes(standings, docs, as_of, _last_doc_id(warehouse))
-    warehouse.stored(LABEL_DOCS).merge(changes, label, delete_when="gone")
-    warehouse.stored(CARTONS).merge(documents.tracking_changes(standings, cartons), label)
+    spark = warehouse.spark
+    parsed, last_id = together(
+        spark, lambda: materialize(responses), lambda: _last_doc_id(warehouse)
+    )
+    messages = parsed.where("seq_no = 1")
+    failed = messages.where("outcome != 'ok'")
+    standings = materialize(documents.standing(documents.event_totals(parsed)))
+    new_docs = documents.label_changes(standings, docs, as_of, last_id)
+    new_cartons = documents.tracking_changes(standings, cartons)
+    together(
+        spark,
+        lambda: warehouse.stored(LABEL_DOCS).merge(new_docs, label, delete_when="gone"),
+        lambda: warehouse.stored(CARTONS).merge(new_cartons, label),
+        lambda: quarantine(warehouse, CARRIER_MESSAGES, failed, "outcome"),
+    )
     warehouse.stored(APPLIED_RESPONSES).add_new(messages)
     return effects(standings, docs, cartons)
 

@@ -72,7 +72,9 @@ def session_id_assign(
     table = warehouse.stored(ASSIGNED_SESSIONS)
     requests = (
         warehouse.messages.where("msg_type = 'REQUEST'")
-        .selectExpr("req_resp_id", "session_id AS given_session_id", "session_id IS NULL AS assigned")
+        .selectExpr(
+            "req_resp_id", "session_id AS given_session_id", "session_id IS NULL AS assigned"
+        )
         .distinct()
     )
     lacking = requests.where("assigned")

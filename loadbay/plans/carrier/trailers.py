@@ -12,11 +12,12 @@ from loadbay.operators import loads
 from loadbay.operators.commands import accepted, commanded_shipments
 from loadbay.operators.documents import trailer_reports
 from loadbay.operators.requests import Namespaces, manifest_requests
-from loadbay.operators.responses import load_responses, manifest_responses
+from loadbay.operators.responses import load_responses, manifest_responses, manifest_totals
 from loadbay.operators.setup import load_part_size
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.plans.carrier.applying import store_reports
 from loadbay.plans.carrier.messaging import send
+from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
@@ -39,7 +40,9 @@ def load_trailer_job(
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     trailers = materialize(_expected(warehouse, commanded_shipments(warehouse.feed, LOAD_COMMANDS)))
-    refused = problems(trailers.where("parts = 0"), "shipment", SHIPMENT, "'count_code ' || expected")
+    refused = problems(
+        trailers.where("parts = 0"), "shipment", SHIPMENT, "'count_code ' || expected"
+    )
     list_errors(warehouse, "load_trailer_job", refused)
     return _send_loads(warehouse, trailers, as_of, namespaces)
 
@@ -67,6 +70,17 @@ def load_reconciliation(
     return loads.reconcile(trailers, load_responses(warehouse.messages))
 
 
+def manifest_reconciliation(
+    spark: SparkSession, export_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Compare the cartons and pounds on each trailer's latest manifest with those that left.
+
+    The carrier bills by its manifest. An unweighed carton counts with its estimated weight.
+    """
+    warehouse = Warehouse(spark, export_dir, store_dir)
+    return loads.reconcile_manifests(manifest_totals(warehouse.messages), warehouse.cartons)
+
+
 def trailer_invoice_job(
     spark: SparkSession,
     export_dir: str,
@@ -89,16 +103,24 @@ def trailer_invoice_job(
         commands = commands.where(F.col("command_value").isin(list(shipments)))
     commands = materialize(commands)
     named = commands.selectExpr(f"command_value AS {SHIPMENT}").distinct()
-    trailers = materialize(loads.reconcile(_expected(warehouse, named), load_responses(messages)))
-    _send_loads(warehouse, trailers, as_of, namespaces)
-    _send_manifests(warehouse, commands, as_of, namespaces)
-
-    manifests = materialize(manifest_responses(messages).drop("raw_text"))
+    trailers, manifests = together(
+        spark,
+        lambda: materialize(loads.reconcile(_expected(warehouse, named), load_responses(messages))),
+        lambda: materialize(manifest_responses(messages).drop("raw_text")),
+    )
     own_shipments = warehouse.shipments.join(trailers, SHIPMENT, "left_semi")
     reports = trailer_reports(manifests, own_shipments).where("is_known")
-    store_reports(warehouse, reports, as_of)
 
-    states = materialize(loads.invoice_states(trailers, manifests, reports, docs))
+    def load_then_manifest() -> None:
+        _send_loads(warehouse, trailers, as_of, namespaces)
+        _send_manifests(warehouse, commands, as_of, namespaces)
+
+    states, *_ = together(
+        spark,
+        lambda: materialize(loads.invoice_states(trailers, manifests, reports, docs)),
+        lambda: store_reports(warehouse, reports, as_of),
+        load_then_manifest,
+    )
     list_errors(
         warehouse,
         "trailer_invoice_job",

@@ -5,7 +5,8 @@ WITH judged AS (
                 WHEN lpn_facility_status = 90 THEN 'SHPD'
                 WHEN lpn_facility_status > 51 THEN 'ERRR'
                 WHEN is_international OR 'UPS' = (
-                    SELECT carrier_code FROM setup_rows WHERE code_type = 'VIA' AND code_id = ship_via
+                    SELECT carrier_code FROM setup_rows
+                    WHERE code_type = 'VIA' AND code_id = ship_via
                     ORDER BY setup_id LIMIT 1) THEN ship_via END AS settled
     FROM first_outbound_cartons
 ), ruled AS (

@@ -8,8 +8,8 @@ SELECT lpn_detail_id, bom_id, lpn_id,
         ORDER BY setup_id LIMIT 1) AS origin_number,
        ceil(tariff.primary_conv::DECIMAL(38, 6) * size_value)::BIGINT AS primary_qty,
        nullif(tariff.primary_uom, '') AS primary_uom,
-       ceil(coalesce(tariff.secondary_conv, tariff.primary_conv)::DECIMAL(38, 6) * size_value)::BIGINT
-           AS secondary_qty,
+       ceil(coalesce(tariff.secondary_conv, tariff.primary_conv)::DECIMAL(38, 6)
+            * size_value)::BIGINT AS secondary_qty,
        coalesce(nullif(tariff.secondary_uom, ''), primary_uom) AS secondary_uom,
        (unit_weight_dtl::DECIMAL(38, 4) * size_value * quantity_dtl * 0.0625)::DECIMAL(38, 8)
            AS weight_lb,

@@ -3,15 +3,18 @@ WITH own AS (
     SELECT facility_alias_id AS store, nullif(COLUMNS('name|address|city|state|code'), '')
     FROM facilities
 ), record AS (
-    SELECT nullif(COLUMNS(*), '') FROM (SELECT facility_alias_id AS store, store_record.* FROM facilities)
+    SELECT nullif(COLUMNS(*), '')
+    FROM (SELECT facility_alias_id AS store, store_record.* FROM facilities)
 ), plain AS (
     SELECT store, store AS code,
            coalesce(r.ship_contact, 'STORE ' || store) AS company,
            coalesce(r.facility_name, f.facility_name) AS individual,
            coalesce(f.facility_name, 'STORE ' || store) AS return_company,
            concat(contact_first_name, ' ', contact_surname) AS contact,
-           coalesce(r.address_1, f.address_1) AS street, coalesce(r.address_2, f.address_2) AS line_1,
-           coalesce(r.address_3, f.address_3) AS line_2, coalesce(r.city, f.city) AS town,
+           coalesce(r.address_1, f.address_1) AS street,
+           coalesce(r.address_2, f.address_2) AS line_1,
+           coalesce(r.address_3, f.address_3) AS line_2,
+           coalesce(r.city, f.city) AS town,
            coalesce(r.state_prov, f.state_prov) AS state,
            coalesce(r.postal_code, f.postal_code) AS zip,
            if(coalesce(r.country_code, f.country_code) = 'CA', 'CANADA', 'UNITED STATES') AS country

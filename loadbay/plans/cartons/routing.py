@@ -24,12 +24,12 @@ def carton_ship_via(
     rule has a rival, are listed as errors.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
+    flaws = ("unknown_via", "ambiguous_rule")
     choices = materialize(
         ship_via.choose_vias(warehouse.cartons, warehouse.setup).selectExpr(
-            "tc_lpn_id", "site", "chosen_via AS ship_via", "rule_id", "unknown_via", "ambiguous_rule"
+            "tc_lpn_id", "site", "chosen_via AS ship_via", "rule_id", *flaws
         )
     )
-    flaws = ("unknown_via", "ambiguous_rule")
     list_errors(
         warehouse,
         "carton_ship_via",

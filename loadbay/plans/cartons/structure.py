@@ -36,6 +36,6 @@ def tracking_conflict_groups(
 def approx_heavy_items(
     spark: SparkSession, export_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Estimate which items fill a thousandth of all lines, and say if their records are complete."""
+    """Estimate which items fill a thousandth of all lines, and say if their data is complete."""
     warehouse = Warehouse(spark, export_dir, store_dir)
     return volumes.heavy_items(warehouse.lines, warehouse.bom)

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay import codes
 from loadbay.functions.text import folder_name
 from loadbay.operators import commands
+from loadbay.plans.together import together
 from loadbay.sources import text_files
 from loadbay.sources.folders import Folder
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import COMMAND_FEED, Table
 from loadbay.sources.scratch import materialize
-from loadbay.sources.stored import StoredTable
 from loadbay.sources.warehouse import Warehouse
 
 COMMANDS = Table(
@@ -19,6 +19,7 @@ COMMANDS = Table(
     """feed_id bigint, command_time timestamp_ntz, command_type string, command_value string,
     printer string, received_dttm timestamp_ntz, command_day date""",
     partition_by="command_day",
+    many_partitions=True,
 )
 
 SPOOL_COMMANDS = Table("spool_commands", ("feed_id",), "feed_id bigint, log_line string")
@@ -28,6 +29,7 @@ PASSTHROUGH_FILES = Table(
     ("feed_id",),
     "feed_id bigint, source_name string, content binary, queue string",
     partition_by="queue",
+    many_partitions=True,
 )
 
 # The store's folder of text files with the log lines of spooled commands.
@@ -49,11 +51,15 @@ def command_log_ingest(
     warehouse = Warehouse(spark, export_dir, store_dir)
     feed = warehouse.feed
     if logs_dir is not None:
-        feed = feed.unionByName(text_files.log_lines(spark, logs_dir))
+        feed = feed.unionByName(text_files.as_feed(text_files.log_texts(spark.read, logs_dir)))
     lines = materialize(commands.parse_lines(feed).distinct())
-    quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status")
     day = "CAST(coalesce(command_time, received_dttm) AS DATE) AS command_day"
-    warehouse.stored(COMMANDS).add_new(lines.where("status = 'ok'").selectExpr("*", day))
+    dated = lines.where("status = 'ok'").selectExpr("*", day)
+    together(
+        spark,
+        lambda: warehouse.stored(COMMANDS).add_new(dated),
+        lambda: quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status"),
+    )
     return lines.drop("received_dttm", "raw_text")
 
 
@@ -74,13 +80,14 @@ def spool_file_routing(
     if spool_dir is not None:
         feed = feed.unionByName(text_files.print_files(spark, spool_dir))
     files = materialize(commands.route_print_files(feed))
-    passed = files.where("route = 'passthrough'")
-    warehouse.stored(PASSTHROUGH_FILES).add_new(
-        passed.selectExpr("*", f"{folder_name('source_name')} AS queue")
+    queued = files.where("route = 'passthrough'").selectExpr(
+        "*", f"{folder_name('source_name')} AS queue"
+    )
+    together(
+        spark,
+        lambda: warehouse.stored(PASSTHROUGH_FILES).add_new(queued),
+        lambda: _extend_text_log(warehouse, files.where("route = 'command'")),
     )
-    spooled = warehouse.stored(SPOOL_COMMANDS)
-    spooled.add_new(files.where("route = 'command'"))
-    _extend_text_log(spooled, Folder(spark, f"{warehouse.store_dir}/{COMMAND_LOG}"))
     return files.drop("source_name", "content")
 
 
@@ -95,8 +102,11 @@ def carton_list_split(
     return found.select(*pieces.columns, "lpn_id")
 
 
-def _extend_text_log(spooled: StoredTable, log: Folder) -> None:
-    """Give each stored batch of commands its folder of text, also one that a stopped run owes."""
+def _extend_text_log(warehouse: Warehouse, routed: DataFrame) -> None:
+    """Store the new commands and write their text, and any text that a stop left owing."""
+    spooled = warehouse.stored(SPOOL_COMMANDS)
+    spooled.add_new(routed)
+    log = Folder(warehouse.spark, f"{warehouse.store_dir}/{COMMAND_LOG}")
     written = set(log.names())
     for commit in spooled.commits():
         if commit.name not in written:

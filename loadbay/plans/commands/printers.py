@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import codes
-from loadbay.functions.text import fill, folder_name, one_of
+from loadbay.functions.text import folder_name
 from loadbay.operators import labels, printing
 from loadbay.operators.commands import accepted, print_commands
+from loadbay.operators.joins import cheap_to_probe
 from loadbay.operators.outcomes import STARTED_AT, settle_prints
 from loadbay.operators.responses import carton_responses
 from loadbay.plans.pending import queue_commands
+from loadbay.plans.together import together
 from loadbay.sources.schemas import Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
@@ -19,6 +21,7 @@ PRINT_ORDERS = Table(
     """feed_id bigint, printer string, carton_number string, label_action string,
     label_url string, label_text string, queue string""",
     partition_by="queue",
+    many_partitions=True,
 )
 
 
@@ -37,17 +40,14 @@ def print_label_job(
 
     orders = warehouse.stored(PRINT_ORDERS)
     unserved = orders.unseen(actions)
-    must_wait = one_of("label_action", labels.FOLLOW_UPS)
-    types = ", ".join(f"'{action}', '{name}'" for action, name in labels.FOLLOW_UPS.items())
-    command = fill("{kind}|{carton_number}|{printer}|", kind=f"map({types})[label_action]")
-    queue_commands(
-        warehouse,
-        unserved.where(must_wait).selectExpr(
-            f"{fill('{carton_number}_{feed_id}')} AS file_name", f"{command} AS command"
-        ),
+    ready = unserved.where(f"NOT {labels.MUST_WAIT}").selectExpr(
+        "*", f"{folder_name('printer')} AS queue"
+    )
+    together(
+        spark,
+        lambda: orders.append(labels.with_error_label(ready, cartons, warehouse.facilities, setup)),
+        lambda: queue_commands(warehouse, labels.follow_up_commands(unserved)),
     )
-    ready = unserved.where(f"NOT {must_wait}").selectExpr("*", f"{folder_name('printer')} AS queue")
-    orders.append(labels.with_error_label(ready, cartons, warehouse.facilities, setup))
     return actions
 
 
@@ -62,9 +62,12 @@ def print_outcomes(spark: SparkSession, export_dir: str, store_dir: str | None =
     prints = accepted(
         warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", STARTED_AT
     )
-    actions = materialize(labels.label_actions(prints, cartons, setup, warehouse.docs))
-    responses = materialize(carton_responses(warehouse.messages).drop("raw_text"))
-    settled = materialize(settle_prints(actions, responses).drop("started_at"))
+    actions, responses = together(
+        spark,
+        lambda: materialize(labels.label_actions(prints, cartons, setup, warehouse.docs)),
+        lambda: materialize(carton_responses(warehouse.messages).drop("raw_text")),
+    )
+    settled = cheap_to_probe(settle_prints(actions, responses).drop("started_at"))
     return labels.with_error_label(settled, cartons, warehouse.facilities, setup)
 
 

@@ -13,6 +13,7 @@ from loadbay.operators.notices import with_sums
 from loadbay.operators.shipments import SHIPMENT, invoice_records
 from loadbay.plans.notices.checks import notice_sums
 from loadbay.plans.notices.intake import store_references
+from loadbay.plans.together import together
 from loadbay.sources.schemas import SHIPMENT_HISTORY, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
@@ -65,22 +66,9 @@ def history_catch_up(
     many rows each pass changed. The source tables are read and joined only once.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    row = f"struct({', '.join(SHIPMENT_HISTORY.columns)})"
     with warehouse.lock(HISTORY_LOCK):
-        sheet = prepare_pass(warehouse, history_sources(warehouse), as_of)
-        store_references(warehouse, warehouse.notices)
-        sheet = sheet.selectExpr("*", "0 AS passes", "false AS changed")
-        changes = []
-        while not changes or changes[-1] > 0:
-            passed = history.maintain(sheet.selectExpr("* EXCEPT (changed)", f"{row} AS before"))
-            sheet = materialize(
-                passed.selectExpr(
-                    "* EXCEPT (before, passes)",
-                    f"NOT (before <=> {row}) AS changed",
-                    "passes + int(changed) AS passes",
-                )
-            )
-            changes.append(sheet.where("changed").count())
+        sheet = _prepare_with_references(warehouse, history_sources(warehouse), as_of)
+        sheet, changes = history.settle(sheet)
         report = spark.range(1).select(F.posexplode(F.lit(changes)))
         warehouse.stored(CATCH_UP_PASSES).add_new(
             report.selectExpr(
@@ -102,7 +90,7 @@ def history_export_events(
     warehouse = Warehouse(spark, export_dir, store_dir)
     sheet = history.with_clock(history.paired(warehouse.history, warehouse.shipments), as_of)
     sheet = history.with_invoice_flag(sheet, invoice_records(warehouse.cartons))
-    events = materialize(history.export_events(sheet))
+    events = materialize(history.events_of_pass(sheet))
     with warehouse.lock(HISTORY_LOCK):
         queue_events(warehouse, events)
     return events
@@ -125,6 +113,7 @@ def history_sources(
         bom=warehouse.bom,
         scans=warehouse.scans,
         setup=warehouse.setup,
+        notices=warehouse.notices,
     )
     if shipments is None:
         return sources
@@ -146,8 +135,7 @@ def run_pass(
     with warehouse.lock(HISTORY_LOCK):
         if (earlier := table.labelled(label)) is not None:
             return earlier
-        sheet = prepare_pass(warehouse, history_sources(warehouse, shipments), as_of)
-        store_references(warehouse, warehouse.notices)
+        sheet = _prepare_with_references(warehouse, history_sources(warehouse, shipments), as_of)
         write = table.replace if shipments is None else table.merge
         return write(history.maintain(sheet, strict), label)
 
@@ -158,11 +146,26 @@ def prepare_pass(warehouse: Warehouse, sources: history.Sources, as_of: datetime
     Both writes can be repeated and come before the history changes, so a stop loses neither.
     """
     sheet = materialize(history.worksheet(sources, as_of))
-    queue_events(warehouse, history.export_events(sheet))
-    sums = notice_sums(warehouse, "history_maintenance_pass", history.checked_by_pass(sheet))
+    due = history.checked_by_pass(sheet)
+    sums, _ = together(
+        warehouse.spark,
+        lambda: notice_sums(warehouse, "history_maintenance_pass", due, sources.notices),
+        lambda: queue_events(warehouse, history.events_of_pass(sheet)),
+    )
     return with_sums(sheet, sums)
 
 
 def queue_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Hand events to the downstream export, each at most once."""
     warehouse.stored(EXPORT_EVENTS).add_new(events)
+
+
+def _prepare_with_references(
+    warehouse: Warehouse, sources: history.Sources, as_of: datetime
+) -> DataFrame:
+    sheet, _ = together(
+        warehouse.spark,
+        lambda: prepare_pass(warehouse, sources, as_of),
+        lambda: store_references(warehouse, sources.notices),
+    )
+    return sheet

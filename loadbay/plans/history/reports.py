@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import history, notices, shipments, volumes
+from loadbay.operators.joins import cheap_to_probe
 from loadbay.operators.shipments import HEADER, SHIPMENT
-from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 
@@ -44,7 +44,7 @@ def shipment_invoice_date(
 def invoiced_carton_count(
     spark: SparkSession, export_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Count each shipment's shipped cartons; -8 is no shipment, -6 only loaded, -5 only assigned."""
+    """Count each shipment's shipped cartons; -8 is unknown, -6 only loaded, -5 only assigned."""
     warehouse = Warehouse(spark, export_dir, store_dir)
     return shipments.carton_counts(warehouse.shipments, warehouse.cartons)
 
@@ -92,7 +92,7 @@ def history_verify_strict(
     warehouse = Warehouse(spark, export_dir, store_dir)
     step = history.verify(strict=True)
     due = history.paired(warehouse.history, warehouse.shipments).where(step.selects)
-    totals = materialize(notices.message_totals(notices.possibly_about(warehouse.notices, due)))
+    totals = cheap_to_probe(notices.message_totals(notices.possibly_about(warehouse.notices, due)))
     summed = notices.with_sums(due, notices.sum_notices(notices.with_invoice_date(totals, due)))
     masked = f"{history.FAILS_CARTON_CHECK} AND {history.ORDERS_AGREE} AS masked"
     checked = step.alone(summed.selectExpr("*", masked))

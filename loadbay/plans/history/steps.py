@@ -17,6 +17,7 @@ from loadbay.operators.notices import with_sums
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.plans.history.maintenance import HISTORY_LOCK, history_sources, queue_events
 from loadbay.plans.notices.checks import notice_sums
+from loadbay.plans.together import together
 from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
@@ -69,7 +70,7 @@ def history_status_rebuild(
     with _locked_worksheet(warehouse, as_of, shipments) as sheet:
         explained = sheet.selectExpr("*", f"{history.REBUILD_REASON} AS reason")
         rebuilt = materialize(history.history_columns(step.alone(explained), "reason", "as_of"))
-        queue_events(warehouse, history.export_events(rebuilt, "reason = 'closed'", "false"))
+        queue_events(warehouse, history.export_events(rebuilt, closed="reason = 'closed'"))
         warehouse.stored(SHIPMENT_HISTORY).merge(rebuilt)
     return rebuilt.drop("as_of")
 
@@ -96,10 +97,13 @@ def history_mark_invoiced(
         if invoice_date is not None:
             sheet = sheet.withColumn("first_shipped", F.expr(instant(invoice_date)))
         due = materialize(sheet.where(step.selects))
-        queue_events(warehouse, history.export_events(due, "false", "true"))
         dates = due.selectExpr(SHIPMENT, "first_shipped AS invoice_date")
-        summed = with_sums(due, notice_sums(warehouse, "history_mark_invoiced", dates))
-        return warehouse.stored(SHIPMENT_HISTORY).merge(step.alone(summed))
+        sums, _ = together(
+            spark,
+            lambda: notice_sums(warehouse, "history_mark_invoiced", dates, warehouse.notices),
+            lambda: queue_events(warehouse, history.export_events(due, invoiced="true")),
+        )
+        return warehouse.stored(SHIPMENT_HISTORY).merge(step.alone(with_sums(due, sums)))
 
 
 def history_verify_invoiced(
@@ -119,7 +123,8 @@ def history_verify_invoiced(
         due = history.paired(warehouse.history, warehouse.shipments).where(step.selects)
         if shipments is not None:
             due = due.where(F.col(SHIPMENT).isin(list(shipments)))
-        found = with_sums(due, notice_sums(warehouse, "history_verify_invoiced", due)).selectExpr(
+        sums = notice_sums(warehouse, "history_verify_invoiced", due, warehouse.notices)
+        found = with_sums(due, sums).selectExpr(
             "*",
             "shipment_status AS old_status",
             f"IF({history.AWAITS_CARTON_CHECK}, {history.CARTONS_AGREE}, NULL) AS carton_check",

@@ -1,5 +1,6 @@
 -- Invoiced parcel shipments without a trailer report.
-SELECT tc_shipment_id, ship_via, invoice_date, 'LoadAndInvoice|' || tc_shipment_id || '|0|' AS command
+SELECT tc_shipment_id, ship_via, invoice_date,
+       'LoadAndInvoice|' || tc_shipment_id || '|0|' AS command
 FROM shipment_history
 WHERE shipment_status >= 81 AND invoice_date IS NOT NULL AND ship_via <> ''
   AND NOT EXISTS (FROM label_docs WHERE doc_type = '3' AND object_id = tc_shipment_id)

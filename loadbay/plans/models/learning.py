@@ -71,7 +71,11 @@ def asn_mismatch_risk_model(
     warehouse = Warehouse(spark, export_dir, store_dir)
     examples = materialize(
         models.risk_examples(
-            warehouse.shipments, warehouse.history, warehouse.cartons, warehouse.lines, holdout_start
+            warehouse.shipments,
+            warehouse.history,
+            warehouse.cartons,
+            warehouse.lines,
+            holdout_start,
         )
     )
     run, model = _train_and_save(warehouse, "mismatch_risk", examples, models.fit_risk)

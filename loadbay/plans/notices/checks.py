@@ -1,32 +1,25 @@
 """Jobs that compare what the history says was shipped with what the notices announced."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
-from loadbay.functions.text import one_of
 from loadbay.operators import history, notices
+from loadbay.operators.joins import cheap_to_probe
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 
-def notice_sums(
-    warehouse: Warehouse,
-    job: str,
-    due: DataFrame,
-    types: Sequence[str] = (CARTON_NOTICE, ORDER_NOTICE),
-) -> DataFrame:
+def notice_sums(warehouse: Warehouse, job: str, due: DataFrame, messages: DataFrame) -> DataFrame:
     """Sum the notices of the shipments that are `due` a check, since each one's invoice_date.
 
     What keeps a check from being fair is listed under the job's errors: a missing invoice date,
     and an unusable notice that belongs to one of these shipments or cannot say where it belongs.
     """
     dates = materialize(due.select(SHIPMENT, "invoice_date"))
-    messages = notices.possibly_about(warehouse.notices.where(one_of("msg_type", types)), dates)
-    totals = notices.with_invoice_date(materialize(notices.message_totals(messages)), dates)
+    read = materialize(notices.message_totals(notices.possibly_about(messages, dates)))
+    totals = notices.with_invoice_date(read, dates)
     unusable = totals.where(
         f"status != 'ok' AND ({SHIPMENT} IS NOT NULL OR coalesce(reference_id, 'ERROR') = 'ERROR')"
     )
@@ -62,7 +55,11 @@ def asn_po_check(spark: SparkSession, export_dir: str, store_dir: str | None = N
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     return _check(warehouse, "asn_po_check", history.ORDER_CHECK, ORDER_NOTICE).selectExpr(
-        SHIPMENT, "po_notices AS notices", "po_qty AS asn_qty", "shipment_status", "invoice_verified"
+        SHIPMENT,
+        "po_notices AS notices",
+        "po_qty AS asn_qty",
+        "shipment_status",
+        "invoice_verified",
     )
 
 
@@ -73,10 +70,21 @@ def asn_carton_discrepancies(
     warehouse = Warehouse(spark, export_dir, store_dir)
     invoiced = warehouse.history.where("invoice_date IS NOT NULL")
     read = notices.read_notices(warehouse.notices.where(f"msg_type = '{CARTON_NOTICE}'"))
-    usable = materialize(read.where("status = 'ok'").drop("raw_text").distinct())
+    usable = cheap_to_probe(read.where("status = 'ok'").drop("raw_text").distinct())
     return notices.carton_discrepancies(invoiced, warehouse.cartons, warehouse.lines, usable)
 
 
+def asn_resend_audit(
+    spark: SparkSession, export_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Find notices that were sent again under a new id, each with the one that it repeats.
+
+    The checks count them again, so they explain mismatches that no recount on the dock can.
+    """
+    return notices.resent_notices(Warehouse(spark, export_dir, store_dir).notices)
+
+
 def _check(warehouse: Warehouse, job: str, step: history.Step, notice_type: str) -> DataFrame:
     due = warehouse.history.where(step.selects)
-    return step.alone(notices.with_sums(due, notice_sums(warehouse, job, due, [notice_type])))
+    messages = warehouse.notices.where(f"msg_type = '{notice_type}'")
+    return step.alone(notices.with_sums(due, notice_sums(warehouse, job, due, messages)))

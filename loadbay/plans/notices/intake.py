@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators import notices
+from loadbay.plans.together import together
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import ASN_MESSAGES, Table
 from loadbay.sources.scratch import materialize
@@ -56,10 +57,13 @@ def asn_lines(spark: SparkSession, export_dir: str, store_dir: str | None = None
     Returns that table. Ill-formed bodies go to quarantine and give no lines.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    read = materialize(notices.read_notices(warehouse.notices).distinct())
-    quarantine(warehouse, ASN_MESSAGES, read.where("status = 'malformed'"), "status")
+    read = materialize(notices.read_notices(warehouse.notices, with_names=True).distinct())
     table = warehouse.stored(NOTICE_LINES)
-    table.add_new(notices.flatten_lines(read))
+    together(
+        spark,
+        lambda: table.add_new(notices.flatten_lines(read)),
+        lambda: quarantine(warehouse, ASN_MESSAGES, read.where("status = 'malformed'"), "status"),
+    )
     return table.read()
 
 

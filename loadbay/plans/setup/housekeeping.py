@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import export_checks
 from loadbay.operators.ordering import highest, with_fresh_ids
 from loadbay.operators.setup import new_store_rows
+from loadbay.plans.together import together
 from loadbay.sources.schemas import EXPORT_TABLES, SETUP_CODES, Table
 from loadbay.sources.warehouse import Warehouse, blanks_as_null
 
@@ -46,11 +48,13 @@ def warehouse_export_ingest(
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     tables = [EXPORT_TABLES[name] for name in dict.fromkeys((*CHECKED_TABLES, *also))]
-    for table in tables:
-        warehouse.check_schema(table)
-    for table in tables:
+
+    def load(table: Table) -> None:
         warehouse.stored(table).replace(blanks_as_null(warehouse.exported(table), table.schema))
 
+    together(spark, *(partial(warehouse.check_schema, table) for table in tables))
+    together(spark, *(partial(load, table) for table in tables))
+
     cartons, lines, history = warehouse.cartons, warehouse.lines, warehouse.history
     shipments = warehouse.shipments
     failures = warehouse.stored(INGEST_ERRORS).replace(

@@ -13,6 +13,8 @@ class Table:
 
     `verbatim` names text columns in which empty text is not turned into null on reading, because
     they are never empty or only compared with fixed codes. Filters on them reach the Parquet scan.
+    With `many_partitions`, rows are gathered by `partition_by` before a write, since otherwise
+    every task would leave a tiny file in every partition.
     """
 
     name: str
@@ -20,6 +22,7 @@ class Table:
     ddl: str
     verbatim: tuple[str, ...] = ()
     partition_by: str | None = None
+    many_partitions: bool = False
 
     @cached_property
     def schema(self) -> StructType:

@@ -129,10 +129,9 @@ class StoredTable:
 
         number = int(earlier[-1].name.split("-")[0]) + 1 if earlier else 1
         folder = self._folder.new_name(f"{DATA_PREFIX}{number:09d}-{kind}-{label}")
-        if column := self._table.partition_by:
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(self._folder / folder)
-        else:
-            rows.write.parquet(self._folder / folder)
+        if self._table.many_partitions:
+            rows = rows.hint("rebalance", self._table.partition_by)
+        rows.write.parquet(self._folder / folder, partitionBy=self._table.partition_by)
 
         commit = Commit(folder.removeprefix(DATA_PREFIX), kind, label)
         if earlier and kind != "full" and self._scan([commit]).isEmpty():

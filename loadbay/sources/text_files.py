@@ -1,6 +1,7 @@
 """Folders of text logs and print files, read as rows of the command feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loadbay.operators.grouping import summarise
 from loadbay.operators.ordering import count_up
@@ -8,15 +9,18 @@ from loadbay.operators.ordering import count_up
 _MODIFIED = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_dttm"
 
 
-def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the logs in a folder.
-
-    A line's feed_id is a hash of its log's name, its text and which repeat of that text it is. It
-    therefore stays the same when the log grows or is read in different splits.
-    """
-    lines = spark.read.text(folder).selectExpr(
+def log_texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of the logs in a folder, with its log's name and time, at once or as a stream."""
+    return reader.text(folder).selectExpr(
         "_metadata.file_name AS source_name", _MODIFIED, "value AS payload"
     )
+
+
+def as_feed(lines: DataFrame) -> DataFrame:
+    """Give `log_texts` a feed_id: a hash of the log's name, the text and its repeat number.
+
+    It therefore stays the same when the log grows or is read in different splits.
+    """
     texts = summarise(lines, lines.columns, "count(*) AS repeats")
     return count_up(texts, "repeat", "repeats").selectExpr(
         "xxhash64(source_name, payload, repeat) AS feed_id", "'LINE' AS channel", *lines.columns

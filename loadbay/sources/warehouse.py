@@ -1,9 +1,11 @@
 """One warehouse's data: a read-only export, and a store for everything that jobs write."""
 
+import threading
 from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from loadbay.sources import schemas
@@ -36,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.export_dir = str(export_dir).rstrip("/")
         self._store_dir = store_dir and str(store_dir).rstrip("/")
+        self._choosing_store = threading.Lock()
 
     shipments = _current(schemas.SHIPMENTS)
     history = _current(schemas.SHIPMENT_HISTORY)
@@ -53,7 +56,8 @@ class Warehouse:
     @property
     def store_dir(self) -> str:
         """The folder that jobs write to."""
-        self._store_dir = self._store_dir or scratch_path(self.spark, "store")
+        with self._choosing_store:
+            self._store_dir = self._store_dir or scratch_path(self.spark, "store")
         return self._store_dir
 
     def read(self, table: Table) -> DataFrame:
@@ -76,11 +80,9 @@ class Warehouse:
 
     def arriving(self, table: Table) -> DataFrame:
         """The exported table as a stream that picks up each new file once."""
-        reader = self.spark.readStream.schema(table.ddl)
         # The braces make the path a pattern, which a file stream accepts for a lone file too.
         path = self._export_path("{" + table.name + "}")
-        most_files = self.spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH))
-        rows = reader.option("maxFilesPerTrigger", most_files).parquet(path)
+        rows = stream_reader(self.spark).schema(table.ddl).parquet(path)
         return blanks_as_null(rows, table.schema, table.verbatim)
 
     def check_schema(self, table: Table) -> None:
@@ -97,6 +99,12 @@ class Warehouse:
         return f"{self.export_dir}/{name}.parquet"
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes a bounded number of them at a time."""
+    most_files = spark.conf.get(FILES_PER_BATCH, str(DEFAULT_FILES_PER_BATCH))
+    return spark.readStream.option("maxFilesPerTrigger", most_files)
+
+
 def blanks_as_null(
     rows: DataFrame, schema: StructType, verbatim: tuple[str, ...] = ()
 ) -> DataFrame:

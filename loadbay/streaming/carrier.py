@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import documents, traffic
 from loadbay.operators.responses import carton_responses
+from loadbay.plans.together import together
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import CARRIER_MESSAGES, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 from loadbay.streaming.runner import first_deliveries, fold_into, run_stream, time_span
 
-ANSWER_SECONDS = 60
+ANSWER_TIME = "INTERVAL 60 SECONDS"
 
 SEEN_EXCHANGES = Table(
     "seen_exchanges",
@@ -58,7 +59,7 @@ def request_response_join_stream(
     """Match each request with its first response within a minute, and list those that have none.
 
     A stream-stream join would pair every request of a busy session with every response, and drop
-    late rows. Instead the requests in each batch's stretch of time are matched anew, so a late
+    late rows. Instead the sessions in each batch are matched anew around its times, so a late
     response takes its request off the unanswered list again.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
@@ -67,15 +68,18 @@ def request_response_join_stream(
 
     def rematch(batch: DataFrame, label: str) -> None:
         new = first_deliveries(seen, traffic.exchanges(batch), label)
-        if span := time_span(new, "created_dttm"):
-            first, last = span
-            reach = f"INTERVAL {ANSWER_SECONDS} SECONDS"
-            around = seen.read().where(f"created_dttm BETWEEN {first} - {reach} AND {last} + {reach}")
-            pairs = traffic.pair_within(around, ANSWER_SECONDS).where(f"requested_at <= {last}")
-            pairs = matches.merge(pairs, label)
-            answered = unanswered.matching(pairs.where("NOT timed_out"))
-            changes = pairs.where("timed_out").unionByName(answered, allowMissingColumns=True)
-            unanswered.merge(changes, label, delete_when="timed_out IS NULL")
+        if matches.is_new():
+            pairs = traffic.pair_within(new, ANSWER_TIME)
+        elif span := time_span(new, "created_dttm"):
+            around = seen.read().where(span.widened("created_dttm", ANSWER_TIME))
+            pairs = traffic.pair_within(traffic.in_sessions_of(around, new), ANSWER_TIME)
+            pairs = pairs.where(f"requested_at <= {span.last}")
+        else:
+            return
+        pairs = matches.merge(pairs, label)
+        answered = unanswered.matching(pairs.where("NOT timed_out"))
+        changes = pairs.where("timed_out").unionByName(answered, allowMissingColumns=True)
+        unanswered.merge(changes, label, delete_when="timed_out IS NULL")
 
     run_stream(warehouse, "request_response", warehouse.arriving(CARRIER_MESSAGES), rematch, every)
     return matches.read().drop("requested_at")
@@ -93,8 +97,12 @@ def label_state_stream(
 
     def update(batch: DataFrame, label: str) -> None:
         read = materialize(carton_responses(batch))
-        quarantine(warehouse, CARRIER_MESSAGES, read.where("outcome = 'unreadable'"), "outcome")
-        new = seen.add_new(read.where("outcome = 'ok'"), label)
+        unreadable = read.where("outcome = 'unreadable'")
+        new, _ = together(
+            spark,
+            lambda: seen.add_new(read.where("outcome = 'ok'"), label),
+            lambda: quarantine(warehouse, CARRIER_MESSAGES, unreadable, "outcome"),
+        )
         fold_into(standings, documents.event_totals(new), documents.EVENT_TOTALS, label)
 
     stream = warehouse.arriving(CARRIER_MESSAGES).where("msg_type = 'RESPONSE'")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import codes
-from loadbay.functions.text import one_of
 from loadbay.functions.times import minute_of
 from loadbay.operators import printing
-from loadbay.operators.commands import lines_of_type, parse_lines, print_commands
+from loadbay.operators.commands import lines_of_type, parse_lines, print_commands, with_subject
 from loadbay.operators.grouping import summarise
-from loadbay.operators.joins import lookup
+from loadbay.plans.together import together
+from loadbay.sources import text_files
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import COMMAND_FEED, Table
 from loadbay.sources.scratch import materialize
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import Warehouse, stream_reader
 from loadbay.streaming.runner import first_deliveries, run_stream, time_span
 
 COMMAND_QUEUES = Table(
@@ -64,31 +64,36 @@ PRINTER_SESSIONS = Table(
 
 
 def command_dispatch_stream(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    every: str | None = None,
+    logs_dir: str | None = None,
 ) -> DataFrame:
     """Hand each command once to the queue of its type, marked by whether its subject is known.
 
-    Short and unknown lines go to quarantine.
+    Follows the command feed, or instead the finished text logs that appear in `logs_dir`. Short and
+    unknown lines go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     queues = warehouse.stored(COMMAND_QUEUES)
 
     def dispatch(batch: DataFrame, label: str) -> None:
-        lines = materialize(batch.distinct())
-        quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status")
-        about_shipment = one_of("command_type", codes.SHIPMENT_COMMANDS)
-        commands = queues.unseen(lines.where("status = 'ok'")).selectExpr(
-            "feed_id",
-            "command_type",
-            "command_value",
-            f"IF({about_shipment}, 'shipment', 'carton') AS subject",
-            f"IF(command_type = '{codes.PRINT}', printer, NULL) AS printer",
+        feed = batch if logs_dir is None else text_files.as_feed(batch)
+        lines = materialize(parse_lines(feed).drop("command_time", "received_dttm").distinct())
+        new = queues.unseen(lines.where("status = 'ok'"))
+        together(
+            spark,
+            lambda: queues.append(with_subject(new, warehouse.cartons, warehouse.shipments), label),
+            lambda: quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status"),
         )
-        marked = lookup(commands, _subjects(warehouse), ["subject", "command_value"], ["feed_id"])
-        queues.append(marked.fillna({"is_known": False}), label)
 
-    stream = parse_lines(warehouse.arriving(COMMAND_FEED)).drop("command_time", "received_dttm")
-    run_stream(warehouse, "command_dispatch", stream, dispatch, every)
+    if logs_dir is None:
+        run_stream(warehouse, "feed_dispatch", warehouse.arriving(COMMAND_FEED), dispatch, every)
+    else:
+        logs = text_files.log_texts(stream_reader(spark), logs_dir)
+        run_stream(warehouse, "log_dispatch", logs, dispatch, every)
     return queues.read()
 
 
@@ -151,13 +156,12 @@ def printer_load_stream(
     seen, load = warehouse.stored(SEEN_PRINTS), warehouse.stored(PRINTER_LOAD)
 
     def recount(batch: DataFrame, label: str) -> None:
-        prints = print_commands(batch).where("command_time IS NOT NULL")
-        if span := time_span(first_deliveries(seen, prints, label), "command_time"):
-            first, last = span
-            reach = f"INTERVAL {printing.LOAD_WINDOW} MINUTES"
-            around = seen.read().where(f"command_time BETWEEN {first} - {reach} AND {last} + {reach}")
-            touched = f"window_end > {first} AND window_start <= {last}"
-            load.merge(printing.sliding_load(around).where(touched), label)
+        new = first_deliveries(seen, print_commands(batch).where("command_time IS NOT NULL"), label)
+        if load.is_new():
+            load.merge(printing.sliding_load(new), label)
+        elif span := time_span(new, "command_time"):
+            nearby = span.widened("command_time", f"INTERVAL {printing.LOAD_WINDOW}")
+            load.merge(printing.sliding_load(seen.read().where(nearby), touched_by=new), label)
 
     run_stream(warehouse, "printer_load", warehouse.arriving(COMMAND_FEED), recount, every)
     return load.read()
@@ -200,9 +204,3 @@ def _per_minute(commands: DataFrame, key: str, lateness: str | None) -> DataFram
         timed = timed.withWatermark("event_time", lateness)
     once = timed.dropDuplicates(["feed_id", "event_time"])
     return once.groupBy(F.window("event_time", "1 minute"), "command_time", key).count()
-
-
-def _subjects(warehouse: Warehouse) -> DataFrame:
-    cartons = warehouse.cartons.selectExpr("'carton' AS subject", "tc_lpn_id AS command_value")
-    shipments = warehouse.shipments.selectExpr("'shipment'", "tc_shipment_id")
-    return cartons.distinct().union(shipments).selectExpr("*", "true AS is_known")

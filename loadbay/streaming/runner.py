@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,17 @@ STATE_SETTINGS = {
 }
 
 
+class TimeSpan(NamedTuple):
+    """An earliest and a latest time, as SQL literals."""
+
+    first: str
+    last: str
+
+    def widened(self, time: str, interval: str) -> str:
+        """SQL for whether a time lies within the interval of this span."""
+        return f"{time} BETWEEN {self.first} - {interval} AND {self.last} + {interval}"
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,
@@ -59,10 +71,10 @@ def first_deliveries(ledger: StoredTable, rows: DataFrame, label: str) -> DataFr
     return ledger.add_new(rows if ledger.is_new() else materialize(rows), label)
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[str, str] | None:
-    """The earliest and latest time among the rows as SQL literals, or None if there is no row."""
+def time_span(rows: DataFrame, time: str) -> TimeSpan | None:
+    """The stretch of time that the rows cover, or None if there is no row."""
     first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
-    return None if first is None else (instant(first), instant(last))
+    return None if first is None else TimeSpan(instant(first), instant(last))
 
 
 def fold_into(table: StoredTable, partials: DataFrame, totals: Sequence[str], label: str) -> None:

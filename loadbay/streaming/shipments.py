@@ -11,6 +11,7 @@ from loadbay.operators.grouping import summarise
 from loadbay.operators.shipments import CLOSE_SCAN, LOAD_SCAN, SHIPMENT, TRAILER_SCAN, trailer_scans
 from loadbay.plans.history.maintenance import HISTORY_LOCK, history_sources, prepare_pass
 from loadbay.plans.pending import queue_commands
+from loadbay.plans.together import together
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import ASN_MESSAGES, DOCK_SCANS, SHIPMENT_HISTORY, SHIPMENTS, Table
 from loadbay.sources.scratch import materialize
@@ -114,9 +115,8 @@ def trailer_activity_stream(
     seen, board = warehouse.stored(SEEN_SCANS), warehouse.stored(DOCK_BOARD)
 
     def update(batch: DataFrame, label: str) -> None:
-        scans = trailer_scans(batch, warehouse.shipments, f"{LOAD_SCAN} OR {CLOSE_SCAN}").selectExpr(
-            "scan_id", SHIPMENT, f"{CLOSE_SCAN} AS is_close", "mod_date_time"
-        )
+        scans = trailer_scans(batch, warehouse.shipments, f"{LOAD_SCAN} OR {CLOSE_SCAN}")
+        scans = scans.selectExpr("scan_id", SHIPMENT, f"{CLOSE_SCAN} AS is_close", "mod_date_time")
         entries = first_deliveries(seen, scans.distinct(), label).selectExpr(
             SHIPMENT,
             "IF(is_close, 0L, 1L) AS load_scans",
@@ -145,8 +145,11 @@ def asn_verify_stream(
 
     def update(batch: DataFrame, label: str) -> None:
         read = materialize(notices.message_totals(batch, "raw_text"))
-        quarantine(warehouse, ASN_MESSAGES, read.where("status != 'ok'"), "status")
-        new = seen.add_new(read.where("status = 'ok'"), label)
+        new, _ = together(
+            spark,
+            lambda: seen.add_new(read.where("status = 'ok'"), label),
+            lambda: quarantine(warehouse, ASN_MESSAGES, read.where("status != 'ok'"), "status"),
+        )
         dated = notices.with_invoice_date(new, warehouse.history.where(history.UNVERIFIED))
         fold_into(totals, notices.sum_notices(dated), add_up, label)
 

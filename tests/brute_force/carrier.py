@@ -215,5 +215,5 @@ def print_outcomes(export):
             f"^XA^CF0,60,90^FO100,100^FB600,8,1,^FD{message}^FS"
             f"^FO0020,0820^GB778,003,3,B^FS{blocks.get(number, '')}^XZ"
         )
-        failure = {"error_code": None, "label_text": None} if url else {"error_code": code, "label_text": label}
-        yield {**row, "label_url": url, **failure}
+        code, label = (None, None) if url else (code, label)
+        yield {**row, "label_url": url, "error_code": code, "label_text": label}

@@ -9,7 +9,9 @@ def grouped(rows, key):
 
 
 def outbound(export):
-    return [c for c in export.rows("cartons") if (c.lpn_type, c.inbound_outbound_indicator) == (1, "O")]
+    return [
+        c for c in export.rows("cartons") if (c.lpn_type, c.inbound_outbound_indicator) == (1, "O")
+    ]
 
 
 def pallet_root_resolution(export):
@@ -35,7 +37,9 @@ def pallet_root_resolution(export):
 
 
 def pack_explosion(export):
-    links = grouped((b for b in export.rows("item_bom") if b.item_id_hdr != b.item_id_dtl), "item_id_hdr")
+    links = grouped(
+        (b for b in export.rows("item_bom") if b.item_id_hdr != b.item_id_dtl), "item_id_hdr"
+    )
 
     def ends(item, factor, above):
         if item in above:

@@ -52,7 +52,8 @@ def _check(export, row):
     """Verify the row in place, and return the findings of the two checks."""
     agree = cartons_agree(export, row) if row.shipment_status in (81, 82) else None
     ordered = 0 if agree is False else counting(export, row, BY_ORDER)[2]
-    row.shipment_status, row.invoice_verified = (85, "Y") if ordered == row.nominal_qty else (84, "O")
+    verdict = (85, "Y") if ordered == row.nominal_qty else (84, "O")
+    row.shipment_status, row.invoice_verified = verdict
     return agree, ordered
 
 

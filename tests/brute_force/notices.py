@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 from functools import cache
 
 from tests.brute_force.cartons import grouped
@@ -177,3 +178,14 @@ def asn_carton_discrepancies(export):
                     "asn_qty": theirs,
                     "issue": absent if None in (ours, theirs) else "quantity",
                 }
+
+
+def asn_resend_audit(export):
+    messages = {m.message_id: m for m in export.rows("asn_messages")}
+    usable = [n for n in asn_message_totals(export) if n["status"] == "ok" and n["reference_id"]]
+    shown = ("message_id", "msg_type", "reference_id", "created_dttm", "quantity")
+    originals = {}
+    for n in sorted(usable, key=lambda n: (n["created_dttm"] or datetime.max, n["message_id"])):
+        content = (n["reference_id"], n["msg_type"], *_raw_lines(messages[n["message_id"]]))
+        if originals.setdefault(content, n["message_id"]) != n["message_id"]:
+            yield {"original_id": originals[content], **{column: n[column] for column in shown}}

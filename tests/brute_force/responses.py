@@ -1,12 +1,15 @@
 from collections import Counter, defaultdict
+from decimal import Decimal
 
+from tests.brute_force.cartons import grouped, outbound
 from tests.brute_force.trees import children, first, parse, text, whole_number
 from tests.support.documents import RESULT_DOCUMENTS
 
 
 def _operation(m):
-    misfiled = m.message_context == "MANIFEST TRAILER" and "LoadShipUnitsResponse" in (m.message or "")
-    return "LOAD SHIP UNITS" if misfiled else m.message_context
+    if m.message_context == "MANIFEST TRAILER" and "LoadShipUnitsResponse" in (m.message or ""):
+        return "LOAD SHIP UNITS"
+    return m.message_context
 
 
 def _documents(export, context, name):
@@ -76,6 +79,32 @@ def parse_manifest_response(export):
             yield {**common, **result, "seq_no": seq_no, "report_type": kind, "report_url": url}
 
 
+def manifest_reconciliation(export):
+    latest = {}
+    manifests = _documents(export, "MANIFEST TRAILER", "ManifestTrailer")
+    for common, failed, doc in sorted(manifests, key=lambda found: found[0]["created_dttm"]):
+        result = _trailer_result(doc, failed, doc, "TotalErrorCount")
+        if result["outcome"] == "ok" and result["tc_shipment_id"]:
+            latest[result["tc_shipment_id"]] = common["req_resp_id"], doc
+    left = grouped((c for c in outbound(export) if c.lpn_facility_status == 90), "tc_shipment_id")
+    for shipment, (number, doc) in latest.items():
+        cartons = whole_number(text(doc, "TotalShipUnitCount"), r"\d{1,9}")
+        stated = text(doc, "TotalWeight") or ""
+        pounds = Decimal(stated) if stated[:1].isdigit() else None
+        weights = [c.weight if (c.weight or 0) > 0 else c.estimated_weight for c in left[shipment]]
+        weighed = [weight for weight in weights if weight is not None]
+        yield {
+            "tc_shipment_id": shipment,
+            "req_resp_id": number,
+            "manifested_cartons": cartons,
+            "manifested_weight": pounds,
+            "shipped_cartons": len(weights),
+            "shipped_weight": sum(weighed) if weighed else None,
+            "carton_gap": None if cartons is None else cartons - len(weights),
+            "weight_gap": pounds - sum(weighed) if weighed and pounds is not None else None,
+        }
+
+
 def carrier_error_summary(export):
     days = defaultdict(list)
     for m in export.rows("carrier_messages"):

@@ -111,7 +111,9 @@ def _shipments(draw: _Draws) -> list[dict]:
             "d_facility_id": draw.loose(1, 2, 3),
             "lane_name": draw.loose("P1", "P2", "lane"),
             "static_route_id": draw.loose(*range(1, 120)),
-            "created_dttm": draw.loose(_DOCK_TIME, draw.dock_time(), _DOCK_TIME - timedelta(days=1)),
+            "created_dttm": draw.loose(
+                _DOCK_TIME, draw.dock_time(), _DOCK_TIME - timedelta(days=1)
+            ),
         }
         for n, shipment in enumerate(SHIPMENTS)
         if n % 14 != 13
@@ -183,7 +185,9 @@ def _history(draw: _Draws, loads: dict[str, list[tuple]]) -> list[dict]:
         {
             "tc_shipment_id": shipment,
             "shipment_id": 1000 + n,
-            "shipment_status": 81 if n == 0 else draw.loose(20, 60, 60, 80, *range(80, 86), 85, 120),
+            "shipment_status": 81 if n == 0 else draw.loose(
+                20, 60, 60, 80, *range(80, 86), 85, 120
+            ),
             "bol": draw.loose("B0", "B0", "B1"),
             "trailer_number": draw.loose("T0"),
             "carrier": draw.loose("ITGL", "OLD"),
@@ -207,13 +211,16 @@ def _history(draw: _Draws, loads: dict[str, list[tuple]]) -> list[dict]:
 
 
 def _scans(draw: _Draws) -> list[dict]:
-    kinds = [("001", "RF Load Trailer"), ("003", "RF Close Trailer")] * 4 + [("003", "RF Load Trailer")]
+    kinds = [("001", "RF Load Trailer"), ("003", "RF Close Trailer")] * 4
+    kinds.append(("003", "RF Load Trailer"))
     return [
         {
             "tran_type": draw.loose(*["800"] * 9, "500"),
             "tran_code": code,
             "menu_optn_name": draw.loose(name),
-            "ref_field_1": draw.loose(*[draw.shipment()] * 60, " 12 ", "1e3", ".5", "3.", " ", "1\n"),
+            "ref_field_1": draw.loose(
+                *[draw.shipment()] * 60, " 12 ", "1e3", ".5", "3.", " ", "1\n"
+            ),
             "whse": draw.loose(*["ADC"] * 9, "XDC"),
             "mod_date_time": draw.loose(draw.dock_time()),
         }
@@ -238,7 +245,11 @@ def _notices(draw: _Draws, loads: dict[str, list[tuple]]) -> list[dict]:
         names = draw.some(lambda: draw.loose(BUSY_SHIPMENT, BUSY_SHIPMENT, "other"), 2)
         by_carton = [doc.carton_asn(name, draw.some(carton, 2)) for name in names]
         by_order = [doc.order_asn(name, draw.some(quantity, 2)) for name in names]
-        bodies += [(shipment, codes.CARTON_NOTICE, by_carton), (shipment, codes.ORDER_NOTICE, by_order)]
+        bodies += [
+            (shipment, codes.CARTON_NOTICE, by_carton),
+            (shipment, codes.ORDER_NOTICE, by_order),
+        ]
+    bodies += draw.choices(bodies, k=60)
     return [
         {
             "msg_type": draw.one(*[kind] * 30, codes.ORDER_NOTICE, "ShipConfirm", "", None),
@@ -253,13 +264,16 @@ def _notices(draw: _Draws, loads: dict[str, list[tuple]]) -> list[dict]:
 
 
 def _docs(draw: _Draws) -> list[dict]:
-    objects = [("1", draw.number()) for _ in range(350)] + [("3", draw.shipment()) for _ in range(30)]
+    objects = [("1", draw.number()) for _ in range(350)]
+    objects += [("3", draw.shipment()) for _ in range(30)]
     return [
         {
             "object_id": draw.loose(name),
             "ship_via": draw.loose("UEGD"),
             "doc_type": draw.loose(*[kind] * 9, "2"),
-            "doc_url": draw.loose(f"http://labels.test/{n}", f"http://labels.test/{n}", "0", "none"),
+            "doc_url": draw.loose(
+                f"http://labels.test/{n}", f"http://labels.test/{n}", "0", "none"
+            ),
             "print_count": draw.loose(1, 3),
             "stat_code": draw.loose(0, 2, 98, 99),
             "created_dttm": draw.dock_time(),
@@ -277,7 +291,8 @@ def _feed(draw: _Draws) -> list[dict]:
             value = ",".join([value, *draw.some(lambda: draw.one(draw.number(), value, ""), 5), ""])
         value = draw.one(*[value] * 20, value[:-1], "9" * 19, "no<such>")
         command = f"{kind}|{value}|{draw.one('Q1', 'Q1', 'Q2', 'Q3', 'a/b é', 'Q' * 300)}|"
-        stamp = f"{draw.dock_time() + timedelta(minutes=draw.one(0, 0, 0, draw.randrange(400))):%Y%m%d_%H%M}"
+        delay = timedelta(minutes=draw.one(0, 0, 0, draw.randrange(400)))
+        stamp = f"{draw.dock_time() + delay:%Y%m%d_%H%M}"
         return draw.one(
             *[f"{stamp} : {command}"] * 20,
             f"{stamp} : |{command.replace('|', '||')}more : text",
@@ -285,7 +300,9 @@ def _feed(draw: _Draws) -> list[dict]:
             f"{draw.one('', '20240631_1200', '20240630_2400', ' ' + stamp, stamp[1:])} : {command}",
             f"20240310_0230 : {command}",
             command,
-            draw.one(None, "", " : ", f"{stamp} : {kind}|{value}||", f"{stamp} : {kind}|\n{value}|Q|"),
+            draw.one(
+                None, "", " : ", f"{stamp} : {kind}|{value}||", f"{stamp} : {kind}|\n{value}|Q|"
+            ),
         )
 
     def print_file():
@@ -293,7 +310,8 @@ def _feed(draw: _Draws) -> list[dict]:
         head = draw.one(*[head] * 4, "\n" + head, head.lower(), "^FX|PPK_Label_2x4|\r%s")
         return draw.loose(head % draw.number() + "\n^XA^FD<é>^XZ")
 
-    payloads = [("LINE", line()) for _ in range(1300)] + [("SPOOL", print_file()) for _ in range(60)]
+    payloads = [("LINE", line()) for _ in range(1300)]
+    payloads += [("SPOOL", print_file()) for _ in range(60)]
     return [
         {
             "channel": channel,
@@ -317,20 +335,30 @@ def _messages(draw: _Draws) -> list[dict]:
 
     def error():
         return doc.tag(
-            "ERROR", Number=count(), Description="a &lt; b", CartonNumber=number(), TrailerNumber=trailer()
+            "ERROR",
+            Number=count(),
+            Description="a &lt; b",
+            CartonNumber=number(),
+            TrailerNumber=trailer(),
         )
 
     def unit():
         url = draw.loose(*[f"http://labels.test/?n={draw.randrange(999)}&amp;f=z"] * 5, "later")
-        made = doc.created_unit(number(), draw.loose("0", "N1", "N2"), url, draw.loose("UEGD", "UE1D"))
+        made = doc.created_unit(
+            number(), draw.loose("0", "N1", "N2"), url, draw.loose("UEGD", "UE1D")
+        )
         return draw.one(*[made] * 9, doc.tag("SHIP_UNIT_SHIP_INFO_ROW", draw.one(error(), "")))
 
     def create():
         return codes.CREATE_CONTEXT, doc.response("CreateShipUnits", unit(), *draw.some(unit, 2))
 
     def cancel():
-        row = draw.one(*[doc.cancelled_unit(number())] * 3, doc.tag("SHIP_UNIT_RESULT_ROW", error()))
-        return codes.CANCEL_CONTEXT, doc.response("CancelShipUnits", row, doc.cancelled_unit("second"))
+        row = draw.one(
+            *[doc.cancelled_unit(number())] * 3, doc.tag("SHIP_UNIT_RESULT_ROW", error())
+        )
+        return codes.CANCEL_CONTEXT, doc.response(
+            "CancelShipUnits", row, doc.cancelled_unit("second")
+        )
 
     def load():
         info = doc.tag("TRAILER_INFO", TrailerNumber=trailer(), TotalUnitCount=count())
@@ -338,9 +366,20 @@ def _messages(draw: _Draws) -> list[dict]:
         return context, doc.response("LoadShipUnits", draw.one(info, info, error()))
 
     def manifest():
-        reports = draw.some(lambda: doc.tag("REPORT", Type="T", ReportURL=draw.loose("http://r")), 2)
-        done = doc.response("ManifestTrailer", *reports, TrailerNumber=trailer(), TotalErrorCount=count())
-        return codes.MANIFEST_CONTEXT, draw.one(done, done, doc.response("ManifestTrailer", error()))
+        reports = draw.some(
+            lambda: doc.tag("REPORT", Type="T", ReportURL=draw.loose("http://r")), 2
+        )
+        done = doc.response(
+            "ManifestTrailer",
+            *reports,
+            TrailerNumber=trailer(),
+            TotalErrorCount=count(),
+            TotalShipUnitCount=count(),
+            TotalWeight=draw.loose("4", "12.5", "heavy"),
+        )
+        return codes.MANIFEST_CONTEXT, draw.one(
+            done, done, doc.response("ManifestTrailer", error())
+        )
 
     return [
         {
@@ -351,7 +390,9 @@ def _messages(draw: _Draws) -> list[dict]:
             "message": draw.roughened(xml),
             "created_dttm": draw.dock_time() - timedelta(days=draw.one(*[0] * 12, 1, 6, 7)),
         }
-        for context, xml in (draw.one(create, create, cancel, load, manifest)() for _ in range(1300))
+        for context, xml in (
+            draw.one(create, create, cancel, load, manifest)() for _ in range(1300)
+        )
     ]
 
 

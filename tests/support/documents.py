@@ -22,14 +22,18 @@ def carton_asn(shipment, cartons: list[tuple]) -> str:
     """`cartons` holds each carton's number and the quantities of its lines."""
 
     def detail(quantity):
-        return tag("LPNDetail", tag("LPNDetailQuantity", ShippedAsnQuantity=quantity), ItemName="K1")
+        return tag(
+            "LPNDetail", tag("LPNDetailQuantity", ShippedAsnQuantity=quantity), ItemName="K1"
+        )
 
     listed = (tag("LPN", *map(detail, quantities), LPNID=number) for number, quantities in cartons)
     return tag("ASN", *listed, ShipmentID=shipment)
 
 
 def order_asn(shipment, quantities: list) -> str:
-    lines = (tag("ASNDetail", tag("Quantity", ShippedQty=q), PurchaseOrderID="P1") for q in quantities)
+    lines = (
+        tag("ASNDetail", tag("Quantity", ShippedQty=q), PurchaseOrderID="P1") for q in quantities
+    )
     return tag("ASN", *lines, ShipmentID=shipment)
 
 
@@ -41,7 +45,9 @@ def response(operation: str, *children: str, **fields) -> str:
 
 def created_unit(number, tracking=None, url=None, via="UEGD") -> str:
     label = tag("LABEL", LabelURL=url)
-    info = tag("SHIP_UNIT_SHIP_INFO", label, CartonNumber=number, ShipVia=via, TrackingNumber=tracking)
+    info = tag(
+        "SHIP_UNIT_SHIP_INFO", label, CartonNumber=number, ShipVia=via, TrackingNumber=tracking
+    )
     return tag("SHIP_UNIT_SHIP_INFO_ROW", info)
 
 

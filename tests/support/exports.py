@@ -37,7 +37,9 @@ class Export(os.PathLike):
     def rows(self, name: str) -> list[SimpleNamespace]:
         """A table's rows by id, without the copies."""
         key = EXPORT_TABLES[name].key[0]
-        by_id = {row[key]: row for row in pq.read_table(self.folder / f"{name}.parquet").to_pylist()}
+        by_id = {
+            row[key]: row for row in pq.read_table(self.folder / f"{name}.parquet").to_pylist()
+        }
         return [
             SimpleNamespace(**{column: None if v == "" else v for column, v in by_id[i].items()})
             for i in sorted(by_id)

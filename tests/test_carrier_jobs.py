@@ -31,7 +31,13 @@ def message(number, context, text=None, kind="RESPONSE", **more):
 
 def save_flags(*flags):
     return [
-        {"setup_id": n, "code_type": "MSG_SAVE", "code_id": context, "qualifier": kind, "code_value": flag}
+        {
+            "setup_id": n,
+            "code_type": "MSG_SAVE",
+            "code_id": context,
+            "qualifier": kind,
+            "code_value": flag,
+        }
         for n, (context, kind, flag) in enumerate(flags)
     ]
 
@@ -68,7 +74,10 @@ def test_a_broken_log_fails_no_job_and_is_caught_up_later(spark, export, store,
 def test_rejected_creates_are_listed_and_an_unflagged_request_is_not_logged(spark, export, store):
     export.add(
         command_feed=commands(*(f"CreateShipUnit|{name}|0|" for name in ("full", "empty", "gone"))),
-        cartons=[{"lpn_id": 1, "tc_lpn_id": "full", **OUTBOUND}, {"lpn_id": 2, "tc_lpn_id": "empty", **OUTBOUND}],
+        cartons=[
+            {"lpn_id": 1, "tc_lpn_id": "full", **OUTBOUND},
+            {"lpn_id": 2, "tc_lpn_id": "empty", **OUTBOUND},
+        ],
         carton_lines=[{"lpn_detail_id": 1, "lpn_id": 1}],
     )
     ship_units.create_ship_unit_job(spark, export, store)
@@ -80,13 +89,17 @@ def test_rejected_creates_are_listed_and_an_unflagged_request_is_not_logged(spar
 
 def test_an_explicit_ship_via_replaces_the_chosen_one(spark, awkward):
     built = payloads.create_request_with_via(spark, awkward, ship_via="X&1")
-    assert {ElementTree.fromstring(text).findtext("*/ShipVia") for text in values(built, "payload")} == {"X&1"}
+    assert {
+        ElementTree.fromstring(text).findtext("*/ShipVia") for text in values(built, "payload")
+    } == {"X&1"}
 
 
 def test_the_log_keeps_flagged_messages_once_and_gives_fresh_groups(spark, export, store):
     create, cancel = codes.CREATE_CONTEXT, codes.CANCEL_CONTEXT
     export.add(
-        setup_codes=save_flags((create, "RESPONSE", "Y"), (cancel, "RESPONSE", "y"), (cancel, "RESPONSE", "Y")),
+        setup_codes=save_flags(
+            (create, "RESPONSE", "Y"), (cancel, "RESPONSE", "y"), (cancel, "RESPONSE", "Y")
+        ),
         carrier_messages=[
             *[message(1, create, "text")] * 2,
             message(2, create, "", msg_group_id=7),
@@ -98,7 +111,11 @@ def test_the_log_keeps_flagged_messages_once_and_gives_fresh_groups(spark, expor
     export.add(carrier_messages=[message(5, create)])
     log = messaging.message_log_append(spark, export, store)
     assert values(log)[:2] == first
-    assert values(log, "req_resp_id", "message", "new_group") == [(1, "text", True), (2, None, False), (5, None, True)]
+    assert values(log, "req_resp_id", "message", "new_group") == [
+        (1, "text", True),
+        (2, None, False),
+        (5, None, True),
+    ]
     kept, *fresh = values(log, "msg_group_id")
     assert kept == 7 and 900 < fresh[0] < fresh[1]
 
@@ -129,14 +146,19 @@ def test_unreadable_responses_are_quarantined_with_their_text(spark, awkward, st
 def test_creates_and_cancels_reach_the_tables_once(spark, export, store):
     units = [doc.created_unit(n, f"T{n}", f"http://new/{n}") for n in ("A", "B")]
     export.add(
-        cartons=[{"lpn_id": n, "tc_lpn_id": c, "tracking_nbr": "old", **OUTBOUND} for n, c in enumerate("ABC")],
+        cartons=[
+            {"lpn_id": n, "tc_lpn_id": c, "tracking_nbr": "old", **OUTBOUND}
+            for n, c in enumerate("ABC")
+        ],
         label_docs=[
             {"doc_id": n, "object_id": "A", "doc_type": kind, "doc_url": "old"}
             for n, kind in enumerate("113", 1)
         ],
         carrier_messages=[
             message(1, codes.CREATE_CONTEXT, doc.response("CreateShipUnits", *units)),
-            message(2, codes.CANCEL_CONTEXT, doc.response("CancelShipUnits", doc.cancelled_unit("A"))),
+            message(
+                2, codes.CANCEL_CONTEXT, doc.response("CancelShipUnits", doc.cancelled_unit("A"))
+            ),
             message(3, codes.CANCEL_CONTEXT, "GATEWAY ERROR"),
         ],
     )
@@ -177,13 +199,17 @@ def test_a_replay_that_stops_between_the_tables_ends_with_both_in_step(spark, aw
 def trailer(export):
     """A trailer of 101 shipped cartons with a manifest report, and a report for an unknown one."""
     shipped = {**OUTBOUND, "tc_shipment_id": "SH1", "tc_company_id": 1, "lpn_facility_status": 90}
-    manifests = [doc.response("ManifestTrailer", TrailerNumber=n, TotalErrorCount=0) for n in ("SH1", "SH9")]
+    manifests = [
+        doc.response("ManifestTrailer", TrailerNumber=n, TotalErrorCount=0) for n in ("SH1", "SH9")
+    ]
     return export.add(
         shipments=[{"tc_shipment_id": "SH1", "shipment_id": 1}],
         cartons=[{"lpn_id": n, "tc_lpn_id": f"{n:03}", **shipped} for n in range(101)],
         label_docs=[{"doc_id": 50}],
         command_feed=commands("LoadAndInvoice|SH1|0|", "LoadAndInvoice|SH2|0|"),
-        carrier_messages=[message(n, codes.MANIFEST_CONTEXT, text) for n, text in enumerate(manifests)],
+        carrier_messages=[
+            message(n, codes.MANIFEST_CONTEXT, text) for n, text in enumerate(manifests)
+        ],
     )
 
 
@@ -192,9 +218,13 @@ def test_reports_are_stored_once_even_after_a_stop(spark, trailer, store):
         applying.apply_manifest_responses(spark, trailer, store)
     for _ in range(2):
         applying.apply_manifest_responses(spark, trailer, store)
-    old, new = values(stored(spark, trailer, store, LABEL_DOCS), "doc_id", "object_id", "created_dttm")
+    old, new = values(
+        stored(spark, trailer, store, LABEL_DOCS), "doc_id", "object_id", "created_dttm"
+    )
     assert old[0] == 50 and new[1:] == ("SH1", AS_OF)
-    assert values(stored(spark, trailer, store, ERRORS), "subject_id", "reason") == [("1", "unknown_shipment")]
+    assert values(stored(spark, trailer, store, ERRORS), "subject_id", "reason") == [
+        ("1", "unknown_shipment")
+    ]
 
 
 def test_invoicing_a_trailer_loads_before_it_manifests_and_shares_the_outbox(spark, trailer, store):

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from loadbay.operators.volumes import heavy_items
 from loadbay.plans.carrier.replies import approx_response_latency
 from loadbay.plans.cartons.structure import approx_heavy_items
 from loadbay.plans.commands.printers import approx_printed_cartons
+from loadbay.sources.schemas import ITEM_BOM
 from tests.brute_force.cartons import grouped
 from tests.support.results import values
 
@@ -18,17 +20,36 @@ def tables(request):
 
 
 def test_heavy_items_are_all_found_and_closely_counted(spark, tables):
-    counts = Counter(line.item_id for line in tables.rows("carton_lines") if line.item_id is not None)
+    counts = Counter(
+        line.item_id for line in tables.rows("carton_lines") if line.item_id is not None
+    )
     slack = 0.0005 * counts.total()
     components = grouped(tables.rows("item_bom"), "item_id_hdr")
     found = values(approx_heavy_items(spark, tables))
-    assert {item for item, lines in counts.items() if lines >= 2 * slack} <= {row[0] for row in found}
+    assert {
+        item for item, lines in counts.items() if lines >= 2 * slack
+    } <= {row[0] for row in found}
     for item, estimate, complete in found:
         assert counts[item] >= slack >= abs(estimate - counts[item])
         records = [(b.quantity_dtl, b.unit_weight_dtl, b.tariff) for b in components[item]]
         assert complete == (bool(records) and all(None not in record for record in records))
 
 
+def test_heavy_items_of_no_lines_or_of_mostly_empty_tasks(spark, export, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    assert values(approx_heavy_items(spark, export)) == []
+    export.add(carton_lines=[{"lpn_detail_id": 1, "lpn_id": 1, "item_id": 5}])
+    assert values(approx_heavy_items(spark, export)) == [(5, 1, False)]
+
+
+def test_heavy_items_stand_out_of_more_items_than_the_sketch_holds(spark):
+    lines = spark.range(1_000_000).selectExpr(
+        "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2500 = 1 THEN -2 ELSE id END AS item_id"
+    )
+    ((item, estimate, _),) = values(heavy_items(lines, ITEM_BOM.empty(spark)))
+    assert item == -1 and abs(estimate - 1000) <= 500
+
+
 def test_printed_cartons_are_within_five_percent(spark, tables):
     printed = defaultdict(list)
     for c in tables.by_sql("accepted_commands"):

@@ -18,15 +18,19 @@ def evaluated(spark, sql, *listed):
 
 def test_helpers_can_be_called_from_sql(spark):
     register_sql_helpers(spark)
-    assert set(evaluated(spark, "is_number(text)", None, "", " 12 ", "1e3", "+7", ".5", "3.")) == {1}
-    assert set(evaluated(spark, "is_number(text)", "12a", "1,200", "NaN", " ", ".", "1\n", "٣")) == {0}
+    numbers = (None, "", " 12 ", "1e3", "+7", ".5", "3.")
+    others = ("12a", "1,200", "NaN", " ", ".", "1\n", "٣")
+    assert set(evaluated(spark, "is_number(text)", *numbers)) == {1}
+    assert set(evaluated(spark, "is_number(text)", *others)) == {0}
     assert evaluated(spark, "site_code(text)", "GW", "ge", None) == ["GW", "AV", "AV"]
     assert evaluated(spark, "xml_escape(text)", "&lt;'\"", "") == ["&amp;lt;&apos;&quot;", None]
 
 
 def test_only_exact_stamps_are_times_whatever_the_zone(spark):
     # The test session's zone has no half past two on this day.
-    assert evaluated(spark, times.from_log_stamp("text"), "20240310_0230") == [datetime(2024, 3, 10, 2, 30)]
+    assert evaluated(spark, times.from_log_stamp("text"), "20240310_0230") == [
+        datetime(2024, 3, 10, 2, 30)
+    ]
     wrong = ("20230229_1200", "20240630_2400", "2024063_1200", "20240630_1200 ", "00000101_0000")
     assert set(evaluated(spark, times.from_log_stamp("text"), *wrong)) == {None}
     there_and_back = times.log_stamp(times.from_log_stamp("text"))
@@ -50,7 +54,8 @@ def test_decimals_are_written_in_full_without_ansi_mode(spark, configure):
 def test_reading_is_strict_about_form_and_case_and_blind_to_namespaces(spark):
     cases = {
         "<A><B><C> 1 </C><C>2</C></B><B/></A>": (True, ["1", None]),
-        '<x:A xmlns:x="u"><x:B><C k="v">a<!-- b --><![CDATA[<]]>&#99;</C></x:B></x:A>': (True, ["a<c"]),
+        '<x:A xmlns:x="u"><x:B><C k="v">1</C></x:B></x:A>': (True, ["1"]),
+        "<A><B><C>a<!-- b --><![CDATA[<]]>&#99;</C></B></A>": (True, ["a<c"]),
         "<A><b><C>1</C></b></A>": (True, []),
         "<Z><B><C>1</C></B></Z>": (True, []),
         "<A><B><C>1</C></B></A>junk": (False, []),
@@ -60,4 +65,5 @@ def test_reading_is_strict_about_form_and_case_and_blind_to_namespaces(spark):
         None: (False, []),
     }
     read = with_xml_fields(texts(spark, *cases), "text", {"b": Each("A/B", {"c": "C"})})
-    assert {row[0]: tuple(row[1:]) for row in read.select("text", "well_formed", "b.c").collect()} == cases
+    found = read.select("text", "well_formed", "b.c").collect()
+    assert {row[0]: tuple(row[1:]) for row in found} == cases

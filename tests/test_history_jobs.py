@@ -31,7 +31,7 @@ def history_row(shipment, status, **more):
 
 @pytest.fixture
 def miscounted(export):
-    """A closed shipment of five units whose order notice agrees while its carton notice does not."""
+    """A closed shipment of five units whose order notice agrees but not its carton notice."""
     sent = {"reference_id": "S1", "created_dttm": AS_OF}
     shipped = {"lpn_type": 1, "inbound_outbound_indicator": "O", "lpn_facility_status": 90}
     on_s1 = {"tc_shipment_id": "S1", "outpt_shipment_id": "S1", "shipped_dttm": LEFT_AT}
@@ -78,7 +78,9 @@ def test_a_pass_for_some_shipments_changes_only_theirs(spark, awkward, store):
     maintenance.history_maintenance_pass(spark, awkward, store, shipments=chosen)
     passed = expected_rows("history_maintenance_pass", awkward)
     expected = [row for row in passed if row["tc_shipment_id"] in chosen]
-    expected += [vars(r) for r in awkward.rows("shipment_history") if r.tc_shipment_id not in chosen]
+    expected += [
+        vars(r) for r in awkward.rows("shipment_history") if r.tc_shipment_id not in chosen
+    ]
     assert_same_rows(stored(spark, awkward, store, SHIPMENT_HISTORY), expected)
 
 

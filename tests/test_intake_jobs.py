@@ -30,7 +30,10 @@ def test_text_logs_are_loaded_by_day_and_only_their_new_lines_again(spark, expor
     log.write_text(log.read_text() + line + "20240603_0900 : Printer|8|Q1|\n")
     intake.command_log_ingest(spark, export, store, logs_dir=str(log.parent))
     assert values(stored(spark, export, store, intake.COMMANDS), "command_value") == [*"7778"]
-    assert partitions(store, intake.COMMANDS) == {"command_day=2024-06-01", "command_day=2024-06-03"}
+    assert partitions(store, intake.COMMANDS) == {
+        "command_day=2024-06-01",
+        "command_day=2024-06-03",
+    }
     assert values(stored(spark, export, store, QUARANTINE), "reason", "raw_text") == [
         ("short", " : "),
         ("unknown", "20240602_0900 : Reboot|7|Q1|"),
@@ -54,12 +57,18 @@ def test_print_files_become_log_lines_or_pass_through_byte_for_byte(spark, expor
 def test_each_print_command_is_ordered_or_followed_up_once(spark, awkward, store):
     for _ in range(2):
         printers.print_label_job(spark, awkward, store)
-    types = {"create": "CreateShipUnit", "upgrade": "UpgradeShipUnit", "get_label": "GetShipUnitLabel"}
+    types = {
+        "create": "CreateShipUnit",
+        "upgrade": "UpgradeShipUnit",
+        "get_label": "GetShipUnitLabel",
+    }
     outcomes = expected_rows("print_outcomes", awkward)
     shown = ("feed_id", "printer", "label_url", "label_text")
     orders = [{c: row[c] for c in shown} for row in outcomes if row["label_action"] not in types]
     assert_same_rows(stored(spark, awkward, store, printers.PRINT_ORDERS).select(*shown), orders)
-    assert partitions(store, printers.PRINT_ORDERS) == {f"queue={q}" for q in ("Q1", "Q2", "Q3", "other")}
+    assert partitions(store, printers.PRINT_ORDERS) == {
+        f"queue={q}" for q in ("Q1", "Q2", "Q3", "other")
+    }
     assert values(stored(spark, awkward, store, PENDING_COMMANDS), "command") == sorted(
         f"{types[row['label_action']]}|{row['carton_number']}|{row['printer']}|"
         for row in outcomes
@@ -70,7 +79,9 @@ def test_each_print_command_is_ordered_or_followed_up_once(spark, awkward, store
 def test_references_are_filled_once_and_can_be_limited_to_some_notices(spark, awkward, store):
     expected = expected_rows("asn_reference_backfill", awkward)
     one = next(row for row in expected if row["outcome"] == "filled")
-    assert records(asn_reference_backfill(spark, awkward, store, message_ids=[one["message_id"]])) == [one]
+    assert records(
+        asn_reference_backfill(spark, awkward, store, message_ids=[one["message_id"]])
+    ) == [one]
     for _ in range(2):
         asn_reference_backfill(spark, awkward, store)
     assert len(Warehouse(spark, awkward, store).stored(ASN_MESSAGES).commits()) == 2
@@ -115,7 +126,12 @@ def test_stores_are_set_up_once_and_only_under_a_fix_id(spark, export, store):
     housekeeping.new_store_setup(spark, export, store, fix_id=6)
     assert records(housekeeping.new_store_setup(spark, export, store, fix_id=7)) == []
     audit = stored(spark, export, store, housekeeping.SETUP_AUDIT)
-    assert values(audit, "fix_id", "code_value") == [(5, "80002"), (5, "Store 0002"), (6, "80001"), (6, "Store 0001")]
+    assert values(audit, "fix_id", "code_value") == [
+        (5, "80002"),
+        (5, "Store 0002"),
+        (6, "80001"),
+        (6, "Store 0001"),
+    ]
     ids = values(stored(spark, export, store, SETUP_CODES), "setup_id")
     assert ids[0] == 70 and len(set(ids)) == len(ids) == 5
 
@@ -128,7 +144,9 @@ def test_unknown_ship_vias_and_rival_rules_are_listed(spark, export, store):
             {"lpn_id": 1, "tc_lpn_id": "A", **outbound},
             {"lpn_id": 2, "tc_lpn_id": "B", "ship_via": "ZZ99", **outbound},
         ],
-        setup_codes=[{"setup_id": n, "code_value": v, **rule} for n, v in enumerate(["IUE1", "IUE2"])],
+        setup_codes=[
+            {"setup_id": n, "code_value": v, **rule} for n, v in enumerate(["IUE1", "IUE2"])
+        ],
     )
     chosen = routing.carton_ship_via(spark, export, store)
     assert values(chosen, "tc_lpn_id", "ship_via") == [("A", "UE1D"), ("B", "DFLT")]
@@ -138,7 +156,11 @@ def test_unknown_ship_vias_and_rival_rules_are_listed(spark, export, store):
 
 def test_a_cancel_sweep_takes_named_cartons_only_if_they_are_tracked(spark, export, store):
     numbers = [("A", "T1"), ("A", "T2"), ("B", "")]
-    export.add(cartons=[{"lpn_id": n, "tc_lpn_id": c, "tracking_nbr": t} for n, (c, t) in enumerate(numbers)])
+    export.add(
+        cartons=[
+            {"lpn_id": n, "tc_lpn_id": c, "tracking_nbr": t} for n, (c, t) in enumerate(numbers)
+        ]
+    )
     for _ in range(2):
         routing.ltl_cancel_sweep(spark, export, store, also=["A", "B"])
     queued = values(stored(spark, export, store, PENDING_COMMANDS))

@@ -11,6 +11,7 @@ import pytest
 from loadbay.plans.models import learning
 from loadbay.plans.models.learning import DEFAULT_HOLDOUT_START as HOLDOUT
 from loadbay.plans.models.learning import MODEL_QUALITY
+from tests.brute_force.cartons import outbound
 from tests.support.results import records, stored, values
 
 
@@ -32,17 +33,23 @@ def test_predicted_weights_beat_the_estimates(spark, large, store):
     baseline = float(median(abs(estimates[r["lpn_id"]] - r["actual_weight"]) for r in tested))
     assert error <= 0.8 * baseline
     quality = reported(spark, large, store)
-    assert [quality["model_value"], quality["baseline_value"]] == pytest.approx([error, baseline], rel=0.01)
+    assert [quality["model_value"], quality["baseline_value"]] == pytest.approx(
+        [error, baseline], rel=0.01
+    )
     assert os.listdir(f"{store}/{learning.MODELS}") == [quality["run"]]
 
 
 def test_weights_of_test_cartons_change_no_prediction(spark, sample, export):
     tables = copied(sample, "cartons", "carton_lines", "item_bom")
     for carton in tables["cartons"]:
-        if carton["weight"] and carton["last_updated_dttm"] and carton["last_updated_dttm"] >= HOLDOUT:
+        if carton["weight"] and carton[
+            "last_updated_dttm"
+        ] and carton["last_updated_dttm"] >= HOLDOUT:
             carton["weight"] += Decimal(50)
     before, after = (learning.carton_weight_model(spark, e) for e in (sample, export.add(**tables)))
-    assert values(after, "lpn_id", "predicted_weight") == values(before, "lpn_id", "predicted_weight")
+    assert values(after, "lpn_id", "predicted_weight") == values(
+        before, "lpn_id", "predicted_weight"
+    )
 
 
 def test_risks_rank_mismatches_first(spark, large, store):
@@ -52,21 +59,56 @@ def test_risks_rank_mismatches_first(spark, large, store):
         sorted(r["risk"] for r in scored if (r["data_split"], r["mismatch"]) == ("test", label))
         for label in (0, 1)
     )
-    area = mean((bisect_left(good, risk) + bisect_right(good, risk)) / 2 for risk in bad) / len(good)
+    outranked = [(bisect_left(good, risk) + bisect_right(good, risk)) / 2 for risk in bad]
+    area = mean(outranked) / len(good)
     assert area >= 0.65
     assert reported(spark, large, store)["model_value"] == pytest.approx(area, abs=0.001)
 
 
 def test_labels_of_test_shipments_change_no_risk(spark, sample, export):
     tables = copied(sample, "shipments", "shipment_history", "cartons", "carton_lines")
-    recent = {s.tc_shipment_id for s in sample.rows("shipments") if s.created_dttm and s.created_dttm >= HOLDOUT}
+    recent = {
+        s.tc_shipment_id
+        for s in sample.rows("shipments")
+        if s.created_dttm and s.created_dttm >= HOLDOUT
+    }
     for row in tables["shipment_history"]:
         if row["tc_shipment_id"] in recent:
             row["shipment_status"] = {84: 85, 85: 84}.get(row["shipment_status"])
-    before, after = (learning.asn_mismatch_risk_model(spark, e) for e in (sample, export.add(**tables)))
+    before, after = (
+        learning.asn_mismatch_risk_model(spark, e) for e in (sample, export.add(**tables))
+    )
     assert values(after, "tc_shipment_id", "risk") == values(before, "tc_shipment_id", "risk")
 
 
+def split(label, time, unlabelled):
+    return unlabelled if label is None else "test" if time and time >= HOLDOUT else "train"
+
+
+def test_every_awkward_carton_gets_its_split_and_a_weight(spark, awkward):
+    packed = {line.lpn_id for line in awkward.rows("carton_lines")}
+    expected = [
+        (c.lpn_id, split(c.weight or None, c.last_updated_dttm, "unweighed"), c.weight or None)
+        for c in outbound(awkward)
+        if c.lpn_id in packed
+    ]
+    scored = values(learning.carton_weight_model(spark, awkward))
+    assert [row[:3] for row in scored] == expected
+    assert all(0 <= row[3] < float("inf") for row in scored)
+
+
+def test_every_awkward_shipment_gets_its_split_and_a_risk(spark, awkward):
+    statuses = {h.tc_shipment_id: h.shipment_status for h in awkward.rows("shipment_history")}
+    closed = [s for s in awkward.rows("shipments") if s.shipment_status == 80]
+    labels = [{84: 1, 85: 0}.get(statuses.get(s.tc_shipment_id)) for s in closed]
+    scored = values(learning.asn_mismatch_risk_model(spark, awkward))
+    assert [row[:3] for row in scored] == [
+        (s.tc_shipment_id, split(label, s.created_dttm, "open"), label)
+        for s, label in zip(closed, labels)
+    ]
+    assert all(0 <= row[3] <= 1 for row in scored)
+
+
 @pytest.mark.parametrize(("status", "risk"), [(84, 1.0), (85, 0.0), (60, 0.5)])
 def test_risk_with_next_to_nothing_to_learn_from(spark, export, status, risk):
     export.add(
@@ -78,7 +120,9 @@ def test_risk_with_next_to_nothing_to_learn_from(spark, export, status, risk):
 
 def test_weight_from_a_single_carton_of_unknown_items(spark, export):
     carton = {"lpn_id": 1, "tc_lpn_id": "A", "lpn_type": 1, "inbound_outbound_indicator": "O"}
-    export.add(cartons=[{**carton, "weight": Decimal(3)}], carton_lines=[{"lpn_detail_id": 1, "lpn_id": 1}])
+    export.add(
+        cartons=[{**carton, "weight": Decimal(3)}], carton_lines=[{"lpn_detail_id": 1, "lpn_id": 1}]
+    )
     assert values(learning.carton_weight_model(spark, export), "predicted_weight") == [3.0]
 
 
@@ -88,12 +132,17 @@ def test_the_forecast_beats_the_hourly_mean(spark, large, store):
         for c in large.by_sql("accepted_commands")
         if c["command_type"] == "Printer" and c["command_time"]
     ]
-    actual, earlier = Counter(prints), Counter((p, time.hour) for p, time in prints if time < HOLDOUT)
+    actual = Counter(prints)
+    earlier = Counter((p, time.hour) for p, time in prints if time < HOLDOUT)
     forecast = values(learning.print_volume_forecast(spark, large, store))
     assert len(forecast) == 168 * len({printer for printer, _ in earlier})
-    assert all(seen == actual[printer, hour] and guess >= 0 for printer, hour, seen, guess in forecast)
+    assert all(
+        seen == actual[printer, hour] and guess >= 0 for printer, hour, seen, guess in forecast
+    )
     error = sum((guess - seen) ** 2 for _, _, seen, guess in forecast)
-    baseline = sum((earlier[printer, time.hour] / 23 - seen) ** 2 for printer, time, seen, _ in forecast)
+    baseline = sum(
+        (earlier[printer, time.hour] / 23 - seen) ** 2 for printer, time, seen, _ in forecast
+    )
     assert error <= baseline
     quality = reported(spark, large, store)
     assert [quality["model_value"], quality["baseline_value"]] == pytest.approx([error, baseline])
@@ -102,6 +151,10 @@ def test_the_forecast_beats_the_hourly_mean(spark, large, store):
 def test_later_commands_change_no_forecast(spark, sample, export):
     commands = sample.by_sql("accepted_commands")
     later = {c["feed_id"] for c in commands if c["command_time"] and c["command_time"] >= HOLDOUT}
-    export.add(command_feed=[vars(row) for row in sample.rows("command_feed") if row.feed_id not in later])
-    before, after = (learning.print_volume_forecast(spark, e).drop("actual_prints") for e in (sample, export))
+    export.add(
+        command_feed=[vars(row) for row in sample.rows("command_feed") if row.feed_id not in later]
+    )
+    before, after = (
+        learning.print_volume_forecast(spark, e).drop("actual_prints") for e in (sample, export)
+    )
     assert values(after) == values(before)

@@ -1,11 +1,13 @@
 """Every job with one right answer gives it, on ordinary rows and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadbay.catalog import jobs
 from loadbay.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.expected import EXACT_JOBS, expected_rows
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, records
 
 # Between them these reach every way in which a hot key is split.
 SPLITTING_JOBS = [
@@ -20,16 +22,29 @@ SPLITTING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_rows(spark, awkward, name):
-    expected = expected_rows(name, awkward)
-    assert expected
-    assert_same_rows(jobs()[name](spark, awkward), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, awkward, sample):
+    """The outcome of each selected case. So little data is mostly waiting, so they run together."""
+    exports = {"awkward": awkward, "sample": sample}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["rows"])
+        for item in request.session.items
+        if item.function is test_result
+    ]
 
+    def run(name, rows):
+        return records(jobs()[name](spark, exports[rows]))
 
+    with ThreadPoolExecutor(6) as threads:
+        return {case: threads.submit(run, *case) for case in cases}
+
+
+@pytest.mark.parametrize("rows", ["awkward", "sample"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_ordinary_rows(spark, sample, name):
-    assert_same_rows(jobs()[name](spark, sample), expected_rows(name, sample))
+def test_result(request, results, name, rows):
+    expected = expected_rows(name, request.getfixturevalue(rows))
+    assert expected
+    assert_same_rows(results[name, rows].result(), expected)
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)

@@ -40,7 +40,11 @@ STREAMS = {
 # Per stream: a table that it writes on the side, and which rows of which job belong there.
 SIDE_TABLES = {
     "asn_verify_stream": (QUARANTINE, "asn_message_totals", lambda row: row["status"] != "ok"),
-    "command_dispatch_stream": (QUARANTINE, "command_log_ingest", lambda row: row["status"] != "ok"),
+    "command_dispatch_stream": (
+        QUARANTINE,
+        "command_log_ingest",
+        lambda row: row["status"] != "ok",
+    ),
     "history_state_stream": (EXPORT_EVENTS, "history_export_events", bool),
     "invoice_sweep_stream": (PENDING_COMMANDS, "invoice_sweep_stream", bool),
     "request_response_join_stream": (
@@ -69,7 +73,9 @@ def test_cuts_and_a_stop_change_nothing(spark, tmp_path, store, name):
     assert_same_rows(found, expected)
     if name in SIDE_TABLES:
         table, job, belongs = SIDE_TABLES[name]
-        assert stored(spark, export, store, table).count() == sum(map(belongs, expected_rows(job, export)))
+        assert stored(spark, export, store, table).count() == sum(
+            map(belongs, expected_rows(job, export))
+        )
 
 
 def prints(*stamps):
@@ -103,6 +109,15 @@ def test_a_backlog_is_worked_off_in_batches(spark, export, store, configure):
     assert queued.count() == len(queued.inputFiles()) == 2
 
 
+def test_the_dispatcher_can_follow_text_logs(spark, export, store, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    for name in ("monday.log", "tuesday.log"):
+        (logs / name).write_text("Printer|7|Q1|\nPrinter|7|Q1|\nnoise\n")
+        queued = commands.command_dispatch_stream(spark, export, store, logs_dir=str(logs))
+    assert values(queued, "command_value", "is_known") == [("7", False)] * 4
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, export):
     before = spark.conf.getAll
     commands.command_rate_stream(spark, export)

@@ -13,7 +13,11 @@ SHIPPED = {"lpn_type": 1, "inbound_outbound_indicator": "O", "lpn_facility_statu
 
 def test_long_chains_of_pallets_end_break_or_loop(spark, export):
     ends = {"whole": None, "broken": "nowhere", "ring": f"ring{DEPTH // 2}"}
-    links = [(f"{name}{n}", f"{name}{n - 1}" if n else end) for name, end in ends.items() for n in range(DEPTH)]
+    links = [
+        (f"{name}{n}", f"{name}{n - 1}" if n else end)
+        for name, end in ends.items()
+        for n in range(DEPTH)
+    ]
     export.add(
         cartons=[
             {"lpn_id": n, "tc_lpn_id": number, "tc_parent_lpn_id": parent}
@@ -28,7 +32,12 @@ def test_a_long_chain_of_shared_numbers_is_one_group(spark, export):
     ids = random.Random(3).sample(range(1000), DEPTH)
     export.add(
         cartons=[
-            {"lpn_id": lpn_id, "tc_lpn_id": str(n // 2), "tracking_nbr": f"T{(n + 1) // 2}", **SHIPPED}
+            {
+                "lpn_id": lpn_id,
+                "tc_lpn_id": str(n // 2),
+                "tracking_nbr": f"T{(n + 1) // 2}",
+                **SHIPPED,
+            }
             for n, lpn_id in enumerate(ids)
         ]
     )
@@ -37,14 +46,20 @@ def test_a_long_chain_of_shared_numbers_is_one_group(spark, export):
 
 
 def test_deep_packs_unfold_beside_a_loop_whose_factors_overflow(spark, export, store):
-    links = [(n + 1, n, 2 if n < 5 else 1) for n in range(DEPTH)] + [(-1, -2, 1000), (-2, -1, 1000), (-3, -1, 1)]
+    links = [(n + 1, n, 2 if n < 5 else 1) for n in range(DEPTH)] + [
+        (-1, -2, 1000),
+        (-2, -1, 1000),
+        (-3, -1, 1),
+    ]
     export.add(
         item_bom=[
             {"bom_id": n, "item_id_hdr": pack, "item_id_dtl": part, "quantity_dtl": quantity}
             for n, (pack, part, quantity) in enumerate([*links, (-1, 0, 1)])
         ],
         cartons=[{"lpn_id": 1, "tc_lpn_id": "A", **SHIPPED}],
-        carton_lines=[{"lpn_detail_id": i, "lpn_id": 1, "item_id": i, "size_value": 3} for i in (DEPTH, -3)],
+        carton_lines=[
+            {"lpn_detail_id": i, "lpn_id": 1, "item_id": i, "size_value": 3} for i in (DEPTH, -3)
+        ],
     )
     assert values(structure.pack_explosion(spark, export, store)) == [(0, 3 * 2**5, 1, DEPTH)]
     assert values(stored(spark, export, store, ERRORS), "subject_id") == ["-1", "-2", "-3"]
