@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WHITE_SPACE = " \t\r\n"
 
+# Results go back to Arrow in small portions, so that few Python objects are alive at a time.
+DOCUMENTS_AT_ONCE = 128
+
 Layout = Mapping[str, "str | First | Each"]
 
 
@@ -46,30 +49,33 @@ class Each(NamedTuple):
     layout: Layout
 
 
-def with_xml_fields(rows: DataFrame, document: str, layout: Layout) -> DataFrame:
+def with_xml_fields(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
     """Add the layout's fields and `well_formed`; a broken document reads as an empty one."""
     schema = _struct_type(layout).add("well_formed", BooleanType())
     arrow_type = to_arrow_type(schema)
     readers = [_reader(field) for field in layout.values()]
 
-    def read(text: str | None) -> tuple:
-        top = _parse(text)
+    def read(document: pa.StringScalar) -> tuple:
+        top = _parse(document)
         return (*[reader(top) for reader in readers], len(top) == 1)
 
     @F.arrow_udf(schema)
-    def xml_fields(texts: pa.Array) -> pa.Array:
-        return pa.array([read(text.as_py()) for text in texts], arrow_type)
+    def xml_fields(documents: pa.Array) -> pa.Array:
+        starts = range(0, max(len(documents), 1), DOCUMENTS_AT_ONCE)
+        portions = (documents.slice(start, DOCUMENTS_AT_ONCE) for start in starts)
+        return pa.concat_arrays([pa.array(list(map(read, some)), arrow_type) for some in portions])
 
     # Behind a generator, filters on the fields cannot be pushed into a second call of the parser.
-    return rows.select("*", F.inline(F.array(xml_fields(F.expr(document)))))
+    return rows.select("*", F.inline(F.array(xml_fields(column))))
 
 
-def _parse(text: str | None) -> Element:
+def _parse(document: pa.StringScalar) -> Element:
     """A node whose only child is the document's root, or that is childless if it is ill-formed."""
     top = Element("")
     try:
-        top.append(fromstring(text or ""))
-    except ParseError:
+        text = document.as_py() or ""
+        top.append(fromstring(text))
+    except (ParseError, UnicodeDecodeError):
         return top
     if "xmlns" in text:
         for node in top.iter():

@@ -1,11 +1,13 @@
 """Kinds of cartons, the carton that a reused number stands for, and what a carton holds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadbay import codes
 from loadbay.functions.text import one_of
 from loadbay.operators.grouping import first_by, summarise
-from loadbay.operators.joins import join_dimension
+from loadbay.operators.joins import among, join_dimension, listed
 
 # A carton, as opposed to a pallet, on its way out.
 OUTBOUND = "(lpn_type = 1 AND inbound_outbound_indicator = 'O')"
@@ -27,9 +29,26 @@ def carton_of_number(cartons: DataFrame, *columns: str) -> DataFrame:
     return first_by(cartons.where(OUTBOUND), ["tc_lpn_id"], "lpn_id", ["lpn_id", *columns])
 
 
-def carton_of_any_number(cartons: DataFrame, *columns: str) -> DataFrame:
-    """Like `carton_of_number`, plus a row of nulls for each number with no outbound carton."""
-    return first_by(cartons, ["tc_lpn_id"], f"IF({OUTBOUND}, lpn_id, NULL)", ["lpn_id", *columns])
+def carton_of_any_number(
+    cartons: DataFrame, *columns: str, aggregates: Sequence[str] = ()
+) -> DataFrame:
+    """Like `carton_of_number`, plus a row of nulls for each number with no outbound carton.
+
+    `aggregates` are taken over all rows of the number, in the same shuffle.
+    """
+    outbound_first = f"IF({OUTBOUND}, lpn_id, NULL)"
+    return first_by(cartons, ["tc_lpn_id"], outbound_first, ["lpn_id", *columns], *aggregates)
+
+
+def only_numbers(cartons: DataFrame, numbers: Sequence[str] | None) -> DataFrame:
+    """The cartons with these numbers, if any are given, plus an empty row for every such number.
+
+    The empty row makes sure that a number without a carton is answered as well.
+    """
+    if numbers is None:
+        return cartons
+    asked = listed(cartons.sparkSession, "tc_lpn_id", numbers)
+    return among(cartons, "tc_lpn_id", numbers).unionByName(asked, allowMissingColumns=True)
 
 
 def contents(lines: DataFrame, bom: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ class Sources:
             invoice_records=prefilter(self.invoice_records, wanted, SHIPMENT),
         )
 
+    def due_for(self, step: "Step", as_of: datetime) -> "Sources":
+        """Tables that do for a step. If the lines are many, only its own shipments' are left."""
+        if is_small(self.lines):
+            return self
+        sheet = with_clock(paired(self.history, self.shipments), as_of)
+        due = with_invoice_flag(sheet, self.invoice_records).where(step.selects)
+        return self.only(materialize(due.select(SHIPMENT)))
+
 
 def paired(history: DataFrame, shipments: DataFrame, *more_live: str) -> DataFrame:
     """The start of a worksheet: one row per shipment in either table, with live status and header.

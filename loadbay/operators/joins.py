@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.sources.scratch import materialize
@@ -60,6 +60,16 @@ def join_dimension(
     return rows.join(F.broadcast(dimension) if is_small(dimension) else dimension, keys, how)
 
 
+def listed(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
+    """A caller's list of keys as a one-column frame whose small size Spark knows."""
+    return spark.range(1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias(name))
+
+
+def among(rows: DataFrame, column: str, wanted: Sequence | None) -> DataFrame:
+    """The rows whose column is in a caller's list, or all rows if there is no list."""
+    return rows if wanted is None else rows.where(F.col(column).isin(list(wanted)))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop early the rows that a later join with `wanted` would drop, if that needs no shuffle."""
     if not is_small(wanted):
@@ -122,7 +132,9 @@ def lookup(
     Adaptive execution would not do this: it splits no join whose other side is an aggregate.
     If the rows are costly to compute, `keyed_like` names cheaper ones to look for hot keys in.
     """
-    hot = find_hot_keys(rows if keyed_like is None else keyed_like, keys)
+    probed = rows if keyed_like is None else keyed_like
+    at_risk = _may_have_hot_keys(probed) and not _broadcast_by_spark(table)
+    hot = find_hot_keys(probed, keys) if at_risk else None
     if hot is None:
         return rows.join(table, list(keys), how)
     slices = F.when(hot.test, hot.slices).otherwise(1)
@@ -137,3 +149,9 @@ def _hot_key_rows(rows: DataFrame) -> int:
 
 def _may_have_hot_keys(rows: DataFrame) -> bool:
     return input_bytes(rows) >= _hot_key_rows(rows) * STORED_BYTES_PER_ROW
+
+
+def _broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether the planner will broadcast the table of its own accord and shuffle no row."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

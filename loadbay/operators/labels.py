@@ -1,14 +1,15 @@
 """Printer markup for carton and error labels, and the choice of what to print for a command."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.text import fill, one_of, translated
-from loadbay.operators.cartons import ON_BOARD, OUTBOUND
+from loadbay.operators.cartons import ON_BOARD, OUTBOUND, carton_of_any_number
 from loadbay.operators.grouping import first_by, last_by, summarise
 from loadbay.operators.joins import cheap_to_probe, join_dimension, lookup
 from loadbay.operators.setup import routes
-from loadbay.operators.ship_via import choose_vias
+from loadbay.operators.ship_via import RULE_INPUTS, with_chosen_via
 
 # The markup of a carton label, piece by piece, with the field that a piece needs to be printed.
 # Each %s takes a position.
@@ -113,25 +114,27 @@ def error_markup(text: str) -> str:
     return fill(ERROR_FRAME, text=text, block=label_markup())
 
 
-def label_of_number(cartons: DataFrame, facilities: DataFrame, setup: DataFrame) -> DataFrame:
-    """For each carton number, the `label` of the first row of any kind that has one."""
-    labelled = with_label(cartons, facilities, setup).where("label IS NOT NULL")
-    return first_by(labelled, ["tc_lpn_id"], "lpn_id", ["label"])
-
-
-def error_labels(cartons: DataFrame, facilities: DataFrame, setup: DataFrame) -> DataFrame:
-    """The error label of every carton number that can get no shipping label."""
-    return (
-        choose_vias(cartons, setup)
-        .selectExpr("tc_lpn_id", "chosen_via AS ship_via")
-        .where(one_of("ship_via", UNLABELLED_VIAS))
-        .join(label_of_number(cartons, facilities, setup), "tc_lpn_id", "left")
-        .selectExpr(
-            "tc_lpn_id",
-            "ship_via",
-            f"{ERROR_TEXT} AS error_text",
-            f"{error_markup('error_text')} AS label_text",
-        )
+def judged_numbers(
+    cartons: DataFrame, facilities: DataFrame, setup: DataFrame, *columns: str
+) -> DataFrame:
+    """Each carton number `with_chosen_via`, and the `label` of its first row that has one."""
+    first_label = "min_by(label, IF(label IS NULL, NULL, lpn_id)) AS label"
+    labelled = with_label(cartons, facilities, setup)
+    numbers = carton_of_any_number(labelled, *RULE_INPUTS, *columns, aggregates=[first_label])
+    return with_chosen_via(numbers, setup)
+
+
+def error_labels(numbers: DataFrame, message: str | None = None) -> DataFrame:
+    """The error label of each of `judged_numbers` that can get no shipping label.
+
+    With a `message`, every number gets a label that says it.
+    """
+    rows = numbers.selectExpr("tc_lpn_id", "chosen_via AS ship_via", "label")
+    if message is None:
+        rows = rows.where(one_of("ship_via", UNLABELLED_VIAS))
+    text = F.expr(ERROR_TEXT) if message is None else F.lit(message)
+    return rows.withColumn("error_text", text).selectExpr(
+        "* EXCEPT (label)", f"{error_markup('error_text')} AS label_text"
     )
 
 
@@ -158,11 +161,12 @@ def with_label_value(numbers: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def label_actions(
-    prints: DataFrame, cartons: DataFrame, setup: DataFrame, docs: DataFrame
+    prints: DataFrame, cartons: DataFrame, docs: DataFrame, facilities: DataFrame, setup: DataFrame
 ) -> DataFrame:
     """Add to print commands the label to print or the carrier request that must come first."""
-    numbers = with_label_value(choose_vias(cartons, setup, "tracking_nbr"), docs).selectExpr(
-        "tc_lpn_id AS carton_number", "chosen_via", "label_value"
+    judged = judged_numbers(cartons, facilities, setup, "tracking_nbr")
+    numbers = with_label_value(judged, docs).selectExpr(
+        "tc_lpn_id AS carton_number", "chosen_via", "label_value", "label"
     )
     by_via = " ".join(
         f"WHEN {one_of('ship_via', vias)} THEN '{action}'" for action, vias in VIA_ACTIONS.items()
@@ -177,6 +181,7 @@ def label_actions(
                  ELSE 'get_label' END AS label_action""",
         "IF(label_action = 'fetch', label_value, NULL) AS label_url",
         f"IF(label_action = 'lookup_error', {FAILURE_CODES['lookup_error']}, NULL) AS error_code",
+        "label",
     )
 
 
@@ -189,16 +194,11 @@ def follow_up_commands(actions: DataFrame) -> DataFrame:
     )
 
 
-def with_error_label(
-    actions: DataFrame, cartons: DataFrame, facilities: DataFrame, setup: DataFrame
-) -> DataFrame:
-    """Add label_text to `label_actions` that ended without a label_url: the label that says why."""
-    labels = label_of_number(cartons, facilities, setup).selectExpr(
-        "tc_lpn_id AS carton_number", "label"
-    )
+def with_error_label(actions: DataFrame) -> DataFrame:
+    """Turn the `label` of `label_actions` that ended without a label_url into one that says why."""
     text = f"IF(error_code IS NULL, {ERROR_TEXT}, {fill(PRINT_FAILURE_TEXT)})"
-    return lookup(actions, labels, ["carton_number"], ["feed_id"]).selectExpr(
-        *actions.columns, f"IF(label_url IS NULL, {error_markup(text)}, NULL) AS label_text"
+    return actions.selectExpr(
+        "* EXCEPT (label)", f"IF(label_url IS NULL, {error_markup(text)}, NULL) AS label_text"
     )
 
 

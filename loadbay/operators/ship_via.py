@@ -52,9 +52,9 @@ def with_chosen_via(cartons: DataFrame, setup: DataFrame) -> DataFrame:
     )
 
 
-def choose_vias(cartons: DataFrame, setup: DataFrame, *more_columns: str) -> DataFrame:
+def choose_vias(cartons: DataFrame, setup: DataFrame) -> DataFrame:
     """`with_chosen_via` for every carton number, judged by its first outbound carton."""
-    return with_chosen_via(carton_of_any_number(cartons, *RULE_INPUTS, *more_columns), setup)
+    return with_chosen_via(carton_of_any_number(cartons, *RULE_INPUTS), setup)
 
 
 def rule_usage(choices: DataFrame, setup: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import loads
 from loadbay.operators.commands import accepted, commanded_shipments
 from loadbay.operators.documents import trailer_reports
+from loadbay.operators.joins import among
 from loadbay.operators.requests import Namespaces, manifest_requests
 from loadbay.operators.responses import load_responses, manifest_responses, manifest_totals
 from loadbay.operators.setup import load_part_size
@@ -99,9 +99,7 @@ def trailer_invoice_job(
     warehouse = Warehouse(spark, export_dir, store_dir)
     docs, messages = warehouse.docs, warehouse.messages
     commands = accepted(warehouse.feed, [codes.LOAD_AND_INVOICE], "command_type", "command_value")
-    if shipments is not None:
-        commands = commands.where(F.col("command_value").isin(list(shipments)))
-    commands = materialize(commands)
+    commands = materialize(among(commands, "command_value", shipments))
     named = commands.selectExpr(f"command_value AS {SHIPMENT}").distinct()
     trailers, manifests = together(
         spark,

@@ -1,19 +1,28 @@
 """Carton labels: where the current one is, what it says, and who lacks one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import labels
-from loadbay.operators.cartons import carton_of_any_number
+from loadbay.operators.cartons import carton_of_any_number, only_numbers
 from loadbay.sources.warehouse import Warehouse
 
 
 def carton_label_url(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    numbers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Give each carton number its label's address, else its tracking number, else itself."""
+    """Give each carton number its label's address, else its tracking number, else itself.
+
+    `numbers` limits the answer to those; one that has neither label nor outbound carton gets '0'.
+    """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    numbers = carton_of_any_number(warehouse.cartons, "tracking_nbr")
-    return labels.with_label_value(numbers, warehouse.docs).drop("lpn_id", "tracking_nbr")
+    cartons = carton_of_any_number(only_numbers(warehouse.cartons, numbers), "tracking_nbr")
+    return labels.with_label_value(cartons, warehouse.docs).drop("lpn_id", "tracking_nbr")
 
 
 def carton_label_text(
@@ -30,11 +39,21 @@ def carton_label_text(
 
 
 def error_label_text(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    numbers: Sequence[str] | None = None,
+    message: str | None = None,
 ) -> DataFrame:
-    """Compose the label that tells the packer why a carton gets no shipping label."""
+    """Compose the label that tells the packer why a carton gets no shipping label.
+
+    `numbers` limits the answer to those. With a `message`, each of them gets a label that says it.
+    """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return labels.error_labels(warehouse.cartons, warehouse.facilities, warehouse.setup)
+    cartons = only_numbers(warehouse.cartons, numbers)
+    judged = labels.judged_numbers(cartons, warehouse.facilities, warehouse.setup)
+    return labels.error_labels(judged, message)
 
 
 def label_coverage_audit(

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import loads, ship_via, sweeps
+from loadbay.operators.cartons import only_numbers
+from loadbay.operators.joins import among
 from loadbay.operators.setup import load_part_size
 from loadbay.plans.pending import queue_commands
 from loadbay.sources.problems import list_errors, problems
@@ -16,17 +17,22 @@ from loadbay.sources.warehouse import Warehouse
 
 
 def carton_ship_via(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    numbers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Choose the ship via for every carton number by status, carrier, store rule and alternate.
 
     LOAD, SHPD, ERRR and DFLT say why there is none. Numbers whose own ship via is unknown, or whose
-    rule has a rival, are listed as errors.
+    rule has a rival, are listed as errors. `numbers` limits the answer to those, known or not.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
+    cartons = only_numbers(warehouse.cartons, numbers)
     flaws = ("unknown_via", "ambiguous_rule")
     choices = materialize(
-        ship_via.choose_vias(warehouse.cartons, warehouse.setup).selectExpr(
+        ship_via.choose_vias(cartons, warehouse.setup).selectExpr(
             "tc_lpn_id", "site", "chosen_via AS ship_via", "rule_id", *flaws
         )
     )
@@ -73,8 +79,7 @@ def ltl_cancel_sweep(
     shown = ("lpn_id", "tc_lpn_id", "ship_via", "tracking_nbr")
     found = sweeps.parcels_on_freight(cartons, as_of - timedelta(days=days)).select(*shown)
     if also:
-        named = cartons.where(F.col("tc_lpn_id").isin(list(also)))
-        found = found.union(named.select(*shown)).distinct()
+        found = found.union(among(cartons, "tc_lpn_id", also).select(*shown)).distinct()
     commands = materialize(sweeps.cancel_commands(found, instant(as_of)))
     queue_commands(warehouse, commands)
     return commands

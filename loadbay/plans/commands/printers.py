@@ -6,7 +6,6 @@ from loadbay import codes
 from loadbay.functions.text import folder_name
 from loadbay.operators import labels, printing
 from loadbay.operators.commands import accepted, print_commands
-from loadbay.operators.joins import cheap_to_probe
 from loadbay.operators.outcomes import STARTED_AT, settle_prints
 from loadbay.operators.responses import carton_responses
 from loadbay.plans.pending import queue_commands
@@ -34,21 +33,19 @@ def print_label_job(
     Any other queues a create, upgrade or get-label command and is served by a later run.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    cartons, setup = warehouse.cartons, warehouse.setup
-    prints = accepted(warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer")
-    actions = materialize(labels.label_actions(prints, cartons, setup, warehouse.docs))
-
+    actions = _decide(warehouse)
     orders = warehouse.stored(PRINT_ORDERS)
-    unserved = orders.unseen(actions)
-    ready = unserved.where(f"NOT {labels.MUST_WAIT}").selectExpr(
-        "*", f"{folder_name('printer')} AS queue"
-    )
-    together(
-        spark,
-        lambda: orders.append(labels.with_error_label(ready, cartons, warehouse.facilities, setup)),
-        lambda: queue_commands(warehouse, labels.follow_up_commands(unserved)),
-    )
-    return actions
+    with warehouse.lock("printing"):
+        unserved = orders.unseen(actions)
+        ready = unserved.where(f"NOT {labels.MUST_WAIT}").selectExpr(
+            "*", f"{folder_name('printer')} AS queue"
+        )
+        together(
+            spark,
+            lambda: orders.append(labels.with_error_label(ready)),
+            lambda: queue_commands(warehouse, labels.follow_up_commands(unserved)),
+        )
+    return actions.drop("label")
 
 
 def print_outcomes(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -58,17 +55,12 @@ def print_outcomes(spark: SparkSession, export_dir: str, store_dir: str | None =
     minutes prints error code 1 for an upgrade, 4 for a create and 5 for a get-label request.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    cartons, setup = warehouse.cartons, warehouse.setup
-    prints = accepted(
-        warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", STARTED_AT
-    )
     actions, responses = together(
         spark,
-        lambda: materialize(labels.label_actions(prints, cartons, setup, warehouse.docs)),
+        lambda: _decide(warehouse, STARTED_AT),
         lambda: materialize(carton_responses(warehouse.messages).drop("raw_text")),
     )
-    settled = cheap_to_probe(settle_prints(actions, responses).drop("started_at"))
-    return labels.with_error_label(settled, cartons, warehouse.facilities, setup)
+    return labels.with_error_label(settle_prints(actions, responses)).drop("started_at")
 
 
 def top_reprinted_cartons(
@@ -94,3 +86,14 @@ def late_print_audit(
     return printing.late_prints(
         print_commands(warehouse.feed), warehouse.cartons, warehouse.shipments, warehouse.scans
     )
+
+
+def _decide(warehouse: Warehouse, *more_columns: str) -> DataFrame:
+    prints = accepted(
+        warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", *more_columns
+    )
+    return materialize(
+        labels.label_actions(
+            prints, warehouse.cartons, warehouse.docs, warehouse.facilities, warehouse.setup
+        )
+    )

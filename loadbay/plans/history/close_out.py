@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import loads, sweeps
-from loadbay.operators.joins import prefilter
+from loadbay.operators.joins import among, prefilter
 from loadbay.operators.setup import load_part_size
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.plans.history.maintenance import run_pass
@@ -70,8 +69,7 @@ def _sweep(
     found = sweeps.unreported_trailers(history, warehouse.docs, warehouse.setup, since)
     found = found.select(*_SHOWN)
     if also:
-        named = history.where(F.col(SHIPMENT).isin(list(also)))
-        found = found.union(named.select(*_SHOWN)).distinct()
+        found = found.union(among(history, SHIPMENT, also).select(*_SHOWN)).distinct()
     commands = materialize(sweeps.invoice_commands(found, instant(as_of)))
     queue_commands(warehouse, commands)
     return commands

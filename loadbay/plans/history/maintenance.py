@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import history
+from loadbay.operators.joins import listed
 from loadbay.operators.notices import with_sums
 from loadbay.operators.shipments import SHIPMENT, invoice_records
 from loadbay.plans.notices.checks import notice_sums
@@ -117,8 +118,7 @@ def history_sources(
     )
     if shipments is None:
         return sources
-    named = F.explode(F.lit(list(shipments)).cast("array<string>")).alias(SHIPMENT)
-    return sources.only(warehouse.spark.range(1).select(named))
+    return sources.only(listed(warehouse.spark, SHIPMENT, shipments))
 
 
 def run_pass(

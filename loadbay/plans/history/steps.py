@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import history
+from loadbay.operators.joins import among
 from loadbay.operators.notices import with_sums
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.plans.history.maintenance import HISTORY_LOCK, history_sources, queue_events
@@ -47,7 +48,7 @@ def history_insert_new(
 ) -> DataFrame:
     """Add a history row for each shipment that has none, whatever its status."""
     warehouse = Warehouse(spark, export_dir, store_dir)
-    with _locked_worksheet(warehouse, as_of, shipments) as sheet:
+    with _locked_worksheet(warehouse, history.INSERT_NEW, as_of, shipments) as sheet:
         return warehouse.stored(SHIPMENT_HISTORY).merge(history.INSERT_NEW.alone(sheet))
 
 
@@ -67,7 +68,7 @@ def history_status_rebuild(
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     step = history.rebuild(reasons)
-    with _locked_worksheet(warehouse, as_of, shipments) as sheet:
+    with _locked_worksheet(warehouse, step, as_of, shipments) as sheet:
         explained = sheet.selectExpr("*", f"{history.REBUILD_REASON} AS reason")
         rebuilt = materialize(history.history_columns(step.alone(explained), "reason", "as_of"))
         queue_events(warehouse, history.export_events(rebuilt, closed="reason = 'closed'"))
@@ -93,7 +94,7 @@ def history_mark_invoiced(
         raise ValueError("an explicit invoice_date needs the shipments that it is meant for")
     warehouse = Warehouse(spark, export_dir, store_dir)
     step = history.mark_invoiced()
-    with _locked_worksheet(warehouse, as_of, shipments) as sheet:
+    with _locked_worksheet(warehouse, step, as_of, shipments) as sheet:
         if invoice_date is not None:
             sheet = sheet.withColumn("first_shipped", F.expr(instant(invoice_date)))
         due = materialize(sheet.where(step.selects))
@@ -120,9 +121,8 @@ def history_verify_invoiced(
     warehouse = Warehouse(spark, export_dir, store_dir)
     step = history.verify()
     with warehouse.lock(HISTORY_LOCK):
-        due = history.paired(warehouse.history, warehouse.shipments).where(step.selects)
-        if shipments is not None:
-            due = due.where(F.col(SHIPMENT).isin(list(shipments)))
+        rows = among(warehouse.history, SHIPMENT, shipments)
+        due = history.paired(rows, warehouse.shipments).where(step.selects)
         sums = notice_sums(warehouse, "history_verify_invoiced", due, warehouse.notices)
         found = with_sums(due, sums).selectExpr(
             "*",
@@ -146,13 +146,14 @@ def history_final_refresh(
 ) -> DataFrame:
     """Refresh header, totals and close dates of lately verified shipments, only in hour 01."""
     warehouse = Warehouse(spark, export_dir, store_dir)
-    with _locked_worksheet(warehouse, as_of, shipments) as sheet:
+    with _locked_worksheet(warehouse, history.FINAL_REFRESH, as_of, shipments) as sheet:
         return warehouse.stored(SHIPMENT_HISTORY).merge(history.FINAL_REFRESH.alone(sheet))
 
 
 @contextmanager
 def _locked_worksheet(
-    warehouse: Warehouse, as_of: datetime, shipments: Sequence[str] | None
+    warehouse: Warehouse, step: history.Step, as_of: datetime, shipments: Sequence[str] | None
 ) -> Iterator[DataFrame]:
     with warehouse.lock(HISTORY_LOCK):
-        yield history.worksheet(history_sources(warehouse, shipments), as_of)
+        sources = history_sources(warehouse, shipments).due_for(step, as_of)
+        yield history.worksheet(sources, as_of)

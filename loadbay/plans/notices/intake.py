@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.operators import notices
+from loadbay.operators.joins import among
 from loadbay.plans.together import together
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import ASN_MESSAGES, Table
@@ -34,9 +34,7 @@ def asn_reference_backfill(
     'filled', 'no_id' or 'error'. Unreadable bodies go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    messages = warehouse.notices
-    if message_ids is not None:
-        messages = messages.where(F.col("message_id").isin(list(message_ids)))
+    messages = among(warehouse.notices, "message_id", message_ids)
     kept = notices.kept_references(messages)
     return kept.unionByName(store_references(warehouse, messages).select(kept.columns))
 

@@ -12,6 +12,8 @@ from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import export_checks
 from loadbay.operators.ordering import highest, with_fresh_ids
 from loadbay.operators.setup import new_store_rows
+from loadbay.plans.carrier.applying import DOCUMENTS_LOCK
+from loadbay.plans.history.maintenance import HISTORY_LOCK
 from loadbay.plans.together import together
 from loadbay.sources.schemas import EXPORT_TABLES, SETUP_CODES, Table
 from loadbay.sources.warehouse import Warehouse, blanks_as_null
@@ -53,7 +55,8 @@ def warehouse_export_ingest(
         warehouse.stored(table).replace(blanks_as_null(warehouse.exported(table), table.schema))
 
     together(spark, *(partial(warehouse.check_schema, table) for table in tables))
-    together(spark, *(partial(load, table) for table in tables))
+    with warehouse.lock(HISTORY_LOCK), warehouse.lock(DOCUMENTS_LOCK):
+        together(spark, *(partial(load, table) for table in tables))
 
     cartons, lines, history = warehouse.cartons, warehouse.lines, warehouse.history
     shipments = warehouse.shipments

@@ -58,7 +58,9 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.store_dir}/_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(spark, STATE_SETTINGS):
+    # Every partition of state costs a commit per batch, so more of them than cores is waste.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, STATE_SETTINGS | one_per_core if stateful else {}):
         query = writer.start()
     try:
         query.awaitTermination()

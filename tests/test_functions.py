@@ -67,3 +67,9 @@ def test_reading_is_strict_about_form_and_case_and_blind_to_namespaces(spark):
     read = with_xml_fields(texts(spark, *cases), "text", {"b": Each("A/B", {"c": "C"})})
     found = read.select("text", "well_formed", "b.c").collect()
     assert {row[0]: tuple(row[1:]) for row in found} == cases
+
+
+def test_bytes_that_are_not_text_are_ill_formed(spark):
+    # The byte FF is put there on purpose; it occurs in no UTF-8 text.
+    rows = spark.sql("SELECT '<A>' || CAST(X'FF' AS STRING) || '</A>' AS text")
+    assert values(with_xml_fields(rows, "text", {"a": "A"}), "well_formed") == [False]

@@ -3,6 +3,7 @@ from datetime import timedelta
 import pytest
 
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
+from loadbay.operators.joins import BROADCAST_BYTES, input_bytes
 from loadbay.plans.history import close_out, maintenance, reports, steps
 from loadbay.plans.history.maintenance import CATCH_UP_PASSES, EXPORT_EVENTS, HISTORY_LOCK
 from loadbay.plans.pending import PENDING_COMMANDS
@@ -84,6 +85,12 @@ def test_a_pass_for_some_shipments_changes_only_theirs(spark, awkward, store):
     assert_same_rows(stored(spark, awkward, store, SHIPMENT_HISTORY), expected)
 
 
+def test_a_step_cuts_many_lines_down_to_those_of_its_shipments(spark, sample, configure):
+    configure(BROADCAST_BYTES, input_bytes(Warehouse(spark, sample).lines) - 1)
+    marked = steps.history_mark_invoiced(spark, sample)
+    assert_same_rows(marked, expected_rows("history_mark_invoiced", sample))
+
+
 def test_the_steps_run_one_by_one_add_up_to_a_pass(spark, awkward, store):
     steps.history_insert_new(spark, awkward, store)
     assert records(steps.history_insert_new(spark, awkward, store)) == []

@@ -9,11 +9,12 @@ from loadbay.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.expected import EXACT_JOBS, expected_rows
 from tests.support.results import assert_same_rows, records
 
-# Between them these reach every way in which a hot key is split.
+# Between them these reach every way in which a hot key is split or a large table is cut down.
 SPLITTING_JOBS = [
     "asn_carton_discrepancies",
     "create_request_multi",
     "customs_items",
+    "history_status_rebuild",
     "late_print_audit",
     "load_part_numbers",
     "request_response_pairing",
