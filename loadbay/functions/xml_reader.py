@@ -1,6 +1,6 @@
 """Pull declared fields out of a column of XML documents.
 
-This is the library's only Python function on executors. Spark's `from_xml` accepts any root
+This is the only place where Python handles single rows. Spark's `from_xml` accepts any root
 element, ignores whatever follows it and matches names without regard to case, and `xpath` fails
 the job on the first broken document. Whether a notice counts depends on exactly those things, so
 the standard library's parser reads Arrow batches instead. It only extracts text: every rule about

@@ -18,8 +18,9 @@ from loadbay.codes import CANCELLED, CLOSED, OPEN, VERIFIED
 from loadbay.functions.text import translated
 from loadbay.functions.times import instant
 from loadbay.operators import shipments as facts
-from loadbay.operators.joins import is_small, prefilter
+from loadbay.operators.joins import prefilter
 from loadbay.operators.shipments import HEADER, SHIPMENT
+from loadbay.operators.sizing import is_small
 from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.scratch import materialize
 

@@ -1,56 +1,12 @@
 """Joins that check a side's size before broadcasting it, and that split keys with too many rows."""
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.sources.scratch import materialize
-
-# The most stored bytes that a table may have if it is to be sent to every executor.
-BROADCAST_BYTES = "spark.loadbay.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 2**20
-
-# A key with fewer rows than this is never worth splitting.
-HOT_KEY_ROWS = "spark.loadbay.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
-
-# Only so many keys are split; any other holds under a thousandth of the rows and joins as usual.
-MOST_HOT_KEYS = 1000
-
-# Rows that a key at the threshold contributes to the probe, and about the least that a row weighs.
-PROBED_ROWS_PER_HOT_KEY = 200
-STORED_BYTES_PER_ROW = 16
-
-# Stored bytes that keep a task busy when its rows are costly, and from which scans split well.
-BYTES_PER_BUSY_TASK = 2**18
-BYTES_PER_SCAN_TASK = 2**23
-
-
-class HotKeys(NamedTuple):
-    """Which rows belong to an oversized key, and into how many slices such a key should go."""
-
-    test: Column
-    slices: int
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything the rows are computed from; enormous if that is unknown."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether rows that do not outnumber their inputs are few enough to broadcast."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))
-    return input_bytes(rows) <= int(limit)
+from loadbay.operators.hot_keys import find_hot_keys, may_have_hot_keys
+from loadbay.operators.sizing import is_broadcast_by_spark, is_small
 
 
 def join_dimension(
@@ -77,47 +33,6 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share costly rows among the cores when their files are too few and small for the scan to."""
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    if tasks > 1 and size < cores * BYTES_PER_SCAN_TASK and len(rows.inputFiles()) < tasks:
-        return rows.repartition(tasks)
-    return rows
-
-
-def cheap_to_probe(rows: DataFrame) -> DataFrame:
-    """Write costly rows out if there are enough of them to be searched for hot keys."""
-    return materialize(rows) if _may_have_hot_keys(rows) else rows
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that alone outweigh an average shuffle partition, or None if there is none.
-
-    The counts come from a random probe. They decide only where rows are processed, never which,
-    so a key that is misjudged costs time and changes no result.
-    """
-    if not _may_have_hot_keys(rows):
-        return None
-    threshold = _hot_key_rows(rows)
-    fraction = min(1.0, PROBED_ROWS_PER_HOT_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
-    largest = dict(
-        rows.select(fingerprint.alias("key"))
-        .sample(fraction, seed=1)
-        .rollup("key")
-        .count()
-        .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"), "key")
-        .take(MOST_HOT_KEYS + 1)
-    )
-    fair_share = largest.pop(None, 0) / shuffle_partitions(rows)
-    hot = {key: count for key, count in largest.items() if count > fair_share}
-    if not hot:
-        return None
-    return HotKeys(fingerprint.isin(list(hot)), math.ceil(4 * max(hot.values()) / fair_share))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -133,7 +48,7 @@ def lookup(
     If the rows are costly to compute, `keyed_like` names cheaper ones to look for hot keys in.
     """
     probed = rows if keyed_like is None else keyed_like
-    at_risk = _may_have_hot_keys(probed) and not _broadcast_by_spark(table)
+    at_risk = may_have_hot_keys(probed) and not is_broadcast_by_spark(table)
     hot = find_hot_keys(probed, keys) if at_risk else None
     if hot is None:
         return rows.join(table, list(keys), how)
@@ -141,17 +56,3 @@ def lookup(
     salted = rows.withColumn("salt", F.pmod(F.hash(*row_id), slices))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
-
-
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _may_have_hot_keys(rows: DataFrame) -> bool:
-    return input_bytes(rows) >= _hot_key_rows(rows) * STORED_BYTES_PER_ROW
-
-
-def _broadcast_by_spark(table: DataFrame) -> bool:
-    """Whether the planner will broadcast the table of its own accord and shuffle no row."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

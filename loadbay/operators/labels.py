@@ -7,7 +7,8 @@ from loadbay import codes
 from loadbay.functions.text import fill, one_of, translated
 from loadbay.operators.cartons import ON_BOARD, OUTBOUND, carton_of_any_number
 from loadbay.operators.grouping import first_by, last_by, summarise
-from loadbay.operators.joins import cheap_to_probe, join_dimension, lookup
+from loadbay.operators.hot_keys import cheap_to_probe
+from loadbay.operators.joins import join_dimension, lookup
 from loadbay.operators.setup import routes
 from loadbay.operators.ship_via import RULE_INPUTS, with_chosen_via
 

@@ -12,8 +12,9 @@ from loadbay.functions.text import one_of
 from loadbay.functions.xml_reader import Each, with_xml_fields
 from loadbay.operators.cartons import ON_BOARD
 from loadbay.operators.grouping import first_by, summarise
-from loadbay.operators.joins import is_small, lookup, spread
+from loadbay.operators.joins import lookup
 from loadbay.operators.shipments import SHIPMENT
+from loadbay.operators.sizing import is_small, spread
 from loadbay.sources.scratch import materialize
 
 IS_NOTICE = one_of("msg_type", (CARTON_NOTICE, ORDER_NOTICE))

@@ -10,7 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import find_hot_keys, lookup, shuffle_partitions
+from loadbay.operators.hot_keys import find_hot_keys
+from loadbay.operators.joins import lookup
+from loadbay.operators.sizing import shuffle_partitions
 from loadbay.sources.scratch import materialize
 
 NUMBERS_PER_TASK = 100_000

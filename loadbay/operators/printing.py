@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import day_text, seconds_between
 from loadbay.operators.commands import with_carton
 from loadbay.operators.grouping import summarise
-from loadbay.operators.joins import cheap_to_probe, lookup
+from loadbay.operators.hot_keys import cheap_to_probe
+from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import with_neighbours
 from loadbay.operators.shipments import CLOSE_SCAN, SHIPMENT, trailer_scans
 
@@ -65,11 +66,9 @@ def late_prints(
         SHIPMENT, "command_time AS moment", "false AS is_close", "feed_id AS id", "carton_number"
     )
     close_rows = trailer_scans(scans, shipments, CLOSE_SCAN).selectExpr(
-        SHIPMENT, "mod_date_time AS moment", "true AS is_close", "0L AS id", "moment AS close_time"
-    )
-    timeline = cheap_to_probe(
-        print_rows.unionByName(close_rows.distinct(), allowMissingColumns=True)
+        SHIPMENT, "mod_date_time AS moment", "is_close", "scan_id AS id", "moment AS close_time"
     )
+    timeline = cheap_to_probe(print_rows.unionByName(close_rows, allowMissingColumns=True))
     return (
         with_neighbours(timeline, [SHIPMENT], ["moment", "is_close", "id"], "close_time")
         .where("NOT is_close AND previous IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from loadbay import codes
 from loadbay.functions.text import digits_as_number, is_decimal, one_of
 from loadbay.functions.xml_reader import Each, First, Layout, with_xml_fields
-from loadbay.operators.joins import spread
+from loadbay.operators.sizing import spread
 
 # The service flags a failure only by this word, wherever in the message it stands.
 HAS_ERROR = "(contains(message, 'ERROR') IS TRUE)"

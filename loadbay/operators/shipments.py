@@ -67,10 +67,12 @@ def with_partner_route(shipments: DataFrame, setup: DataFrame) -> DataFrame:
 
 
 def trailer_scans(scans: DataFrame, shipments: DataFrame, kind: str) -> DataFrame:
-    """Dock scans of a kind that name a shipment and came after it was created; copies remain."""
-    named = scans.where(f"{TRAILER_SCAN} AND ({kind})").withColumnRenamed("ref_field_1", SHIPMENT)
+    """Once each, the dock scans of a kind that name a shipment and came after it was created."""
+    named = scans.where(f"{TRAILER_SCAN} AND ({kind})").selectExpr(
+        "scan_id", f"ref_field_1 AS {SHIPMENT}", f"{CLOSE_SCAN} AS is_close", "mod_date_time"
+    )
     created = shipments.select(SHIPMENT, "created_dttm")
-    matched = lookup(named, created, [SHIPMENT], ["scan_id"], "inner")
+    matched = lookup(named.distinct(), created, [SHIPMENT], ["scan_id"], "inner", keyed_like=named)
     return matched.where("mod_date_time > created_dttm")
 
 
@@ -81,7 +83,7 @@ def close_dates(scans: DataFrame, shipments: DataFrame) -> DataFrame:
         [SHIPMENT],
         "min(mod_date_time) AS close_date_first",
         "max(mod_date_time) AS close_date_last",
-        "count(DISTINCT scan_id) AS close_scans",
+        "count(*) AS close_scans",
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from loadbay.functions.times import millis_between
 from loadbay.functions.xml_reader import with_xml_fields
 from loadbay.operators.grouping import summarise
-from loadbay.operators.joins import cheap_to_probe, join_dimension, lookup
+from loadbay.operators.hot_keys import cheap_to_probe
+from loadbay.operators.joins import join_dimension, lookup
 from loadbay.operators.ordering import first_at_or_after, with_neighbours
 from loadbay.operators.responses import HAS_ERROR, OPERATION
 from loadbay.operators.setup import code_rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import history, notices, shipments, volumes
-from loadbay.operators.joins import cheap_to_probe
+from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.shipments import HEADER, SHIPMENT
 from loadbay.sources.warehouse import Warehouse
 

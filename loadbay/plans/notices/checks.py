@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.operators import history, notices
-from loadbay.operators.joins import cheap_to_probe
+from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.scratch import materialize

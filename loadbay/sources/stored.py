@@ -58,7 +58,7 @@ class StoredTable:
         return [Commit(name, *name.split("-")[1:3]) for name in names]
 
     def is_new(self) -> bool:
-        """Whether the table has never held a row."""
+        """Whether the table started out empty and has never been written to."""
         return self._seed is None and not self.commits()
 
     def read(self) -> DataFrame:

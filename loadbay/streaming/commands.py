@@ -14,7 +14,7 @@ from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import COMMAND_FEED, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse, stream_reader
-from loadbay.streaming.runner import first_deliveries, run_stream, time_span
+from loadbay.streaming.runner import first_deliveries, run_stream, time_span, without_nearby_copies
 
 COMMAND_QUEUES = Table(
     "command_queues",
@@ -197,8 +197,10 @@ def printer_sessions_stream(
 
 def _per_minute(commands: DataFrame, key: str, lateness: str | None) -> DataFrame:
     """A running count of a stream's distinct commands per key and command_time, a whole minute."""
-    timed = commands.where("command_time IS NOT NULL").selectExpr(
-        "feed_id", key, "command_time", "CAST(command_time AS TIMESTAMP_LTZ) AS event_time"
+    timed = (
+        without_nearby_copies(commands.select("feed_id", key, "command_time"))
+        .where("command_time IS NOT NULL")
+        .selectExpr("*", "CAST(command_time AS TIMESTAMP_LTZ) AS event_time")
     )
     if lateness is not None:
         timed = timed.withWatermark("event_time", lateness)

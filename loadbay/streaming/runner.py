@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import instant
@@ -68,6 +69,21 @@ def run_stream(
         query.stop()
 
 
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Reduce the equal rows of each Arrow batch to one, without a shuffle.
+
+    A streaming `dropDuplicates` has no such first step, and would send every copy to one task.
+    """
+    columns = stream.columns
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(reduce_batches, stream.schema)
+
+
 def first_deliveries(ledger: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     """Record and return those of a batch's distinct rows that no earlier batch has brought."""
     return ledger.add_new(rows if ledger.is_new() else materialize(rows), label)

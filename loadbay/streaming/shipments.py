@@ -116,8 +116,7 @@ def trailer_activity_stream(
 
     def update(batch: DataFrame, label: str) -> None:
         scans = trailer_scans(batch, warehouse.shipments, f"{LOAD_SCAN} OR {CLOSE_SCAN}")
-        scans = scans.selectExpr("scan_id", SHIPMENT, f"{CLOSE_SCAN} AS is_close", "mod_date_time")
-        entries = first_deliveries(seen, scans.distinct(), label).selectExpr(
+        entries = first_deliveries(seen, scans, label).selectExpr(
             SHIPMENT,
             "IF(is_close, 0L, 1L) AS load_scans",
             "IF(is_close, 1L, 0L) AS close_scans",

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.exports import Export
+from tests.support.stops import stoppable_writes
 
 pytest.register_assert_rewrite("tests.support.results")
 
@@ -38,7 +39,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with stoppable_writes():
+        yield session
     session.stop()
 
 

@@ -1,21 +1,13 @@
 """Reading and comparing what jobs return and store."""
 
 from collections import Counter
-from contextlib import contextmanager
-from unittest.mock import patch
 
-import pytest
 from pyspark.sql import DataFrame
 
-from loadbay.sources.folders import Folder
 from loadbay.sources.schemas import Table
 from loadbay.sources.warehouse import Warehouse
 
 
-class Stopped(Exception):
-    """Stands for a job that is killed half way."""
-
-
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -38,19 +30,5 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     assert [dict(row) for row in surplus[:3]] == [dict(row) for row in missing[:3]] == []
 
 
-@contextmanager
-def stopped_before_committing(table: Table):
-    """Expect the block to die with the table's next files written but not yet marked as done."""
-    touch = Folder.touch
-
-    def touch_or_stop(folder: Folder, name: str) -> None:
-        if folder.path.endswith(f"/{table.name}"):
-            raise Stopped("Stopped")
-        touch(folder, name)
-
-    with patch.object(Folder, "touch", touch_or_stop), pytest.raises(Exception, match="Stopped"):
-        yield
-
-
 def _bag(rows: list[dict]) -> Counter:
     return Counter(tuple(sorted(row.items())) for row in rows)

@@ -12,7 +12,8 @@ from loadbay.sources.problems import ERRORS, QUARANTINE
 from loadbay.sources.schemas import CARTONS, LABEL_DOCS
 from tests.expected import expected_rows
 from tests.support import documents as doc
-from tests.support.results import records, stopped_before_committing, stored, values
+from tests.support.results import records, stored, values
+from tests.support.stops import stopped_before_committing
 
 OUTBOUND = {"lpn_type": 1, "inbound_outbound_indicator": "O"}
 
@@ -181,7 +182,7 @@ def test_creates_and_cancels_reach_the_tables_once(spark, export, store):
 
 
 def test_a_replay_that_stops_between_the_tables_ends_with_both_in_step(spark, awkward, store):
-    with stopped_before_committing(CARTONS):
+    with stopped_before_committing(store, CARTONS):
         applying.label_state_replay(spark, awkward, store)
     applying.label_state_replay(spark, awkward, store)
     urls = defaultdict(list)
@@ -214,7 +215,7 @@ def trailer(export):
 
 
 def test_reports_are_stored_once_even_after_a_stop(spark, trailer, store):
-    with stopped_before_committing(LABEL_DOCS):
+    with stopped_before_committing(store, LABEL_DOCS):
         applying.apply_manifest_responses(spark, trailer, store)
     for _ in range(2):
         applying.apply_manifest_responses(spark, trailer, store)

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
-from loadbay.operators.joins import BROADCAST_BYTES, input_bytes
+from loadbay.operators.sizing import BROADCAST_BYTES, input_bytes
 from loadbay.plans.history import close_out, maintenance, reports, steps
 from loadbay.plans.history.maintenance import CATCH_UP_PASSES, EXPORT_EVENTS, HISTORY_LOCK
 from loadbay.plans.pending import PENDING_COMMANDS
@@ -14,13 +14,8 @@ from loadbay.sources.warehouse import Warehouse
 from tests.expected import expected_rows
 from tests.support.awkward import SHIPMENTS
 from tests.support.documents import carton_asn, notice, order_asn
-from tests.support.results import (
-    assert_same_rows,
-    records,
-    stopped_before_committing,
-    stored,
-    values,
-)
+from tests.support.results import assert_same_rows, records, stored, values
+from tests.support.stops import stopped_before_committing
 
 LEFT_AT = AS_OF - timedelta(hours=1)
 
@@ -53,7 +48,7 @@ def miscounted(export):
 
 
 def test_a_pass_that_stops_is_finished_by_a_rerun(spark, awkward, store):
-    with stopped_before_committing(SHIPMENT_HISTORY):
+    with stopped_before_committing(store, SHIPMENT_HISTORY):
         maintenance.history_maintenance_pass(spark, awkward, store)
     untouched = [vars(row) for row in awkward.rows("shipment_history")]
     assert_same_rows(stored(spark, awkward, store, SHIPMENT_HISTORY), untouched)
@@ -168,7 +163,7 @@ def test_a_sweep_takes_named_closed_shipments_too_and_queues_each_once(spark, ex
 
 
 def test_the_night_goes_on_after_a_stop_without_a_second_pass(spark, awkward, store):
-    with stopped_before_committing(PENDING_COMMANDS):
+    with stopped_before_committing(store, PENDING_COMMANDS):
         close_out.nightly_close_out(spark, awkward, store)
     expected = expected_rows("nightly_close_out", awkward)
     assert_same_rows(close_out.nightly_close_out(spark, awkward, store), expected)

@@ -5,6 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadbay.operators import joins, ordering
+from loadbay.operators.hot_keys import HOT_KEY_ROWS, find_hot_keys
+from loadbay.operators.sizing import BROADCAST_BYTES
 from tests.support.results import assert_same_rows, records, values
 
 ROWS = 3000
@@ -13,7 +15,7 @@ ROWS = 3000
 @pytest.fixture
 def rows(spark, configure):
     """A third of the rows have key 0 and a fifth key 1; `place` ties, and few rows have a mark."""
-    configure(joins.HOT_KEY_ROWS, 100)
+    configure(HOT_KEY_ROWS, 100)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     return spark.range(ROWS).selectExpr(
@@ -25,8 +27,8 @@ def rows(spark, configure):
 
 
 def test_hot_keys_are_found_and_even_keys_are_left_alone(rows):
-    assert set(values(rows.where(joins.find_hot_keys(rows, ["key"]).test), "key")) == {0, 1}
-    assert joins.find_hot_keys(rows, ["id"]) is None
+    assert set(values(rows.where(find_hot_keys(rows, ["key"]).test), "key")) == {0, 1}
+    assert find_hot_keys(rows, ["id"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -75,6 +77,6 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, rows, configure,
     dimension = spark.range(499).toDF("key")
     joins.join_dimension(rows, dimension, "key").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
-    configure(joins.BROADCAST_BYTES, 100)
+    configure(BROADCAST_BYTES, 100)
     joins.join_dimension(rows, dimension, "key").explain()
     assert "Broadcast" not in capsys.readouterr().out

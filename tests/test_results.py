@@ -1,12 +1,12 @@
 """Every job with one right answer gives it, on ordinary rows and on awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from loadbay.catalog import jobs
-from loadbay.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
+from loadbay.operators.hot_keys import HOT_KEY_ROWS
+from loadbay.operators.sizing import BROADCAST_BYTES
 from tests.expected import EXACT_JOBS, expected_rows
+from tests.support.cases import run_selected_cases
 from tests.support.results import assert_same_rows, records
 
 # Between them these reach every way in which a hot key is split or a large table is cut down.
@@ -25,19 +25,10 @@ SPLITTING_JOBS = [
 
 @pytest.fixture(scope="module")
 def results(request, spark, awkward, sample):
-    """The outcome of each selected case. So little data is mostly waiting, so they run together."""
     exports = {"awkward": awkward, "sample": sample}
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["rows"])
-        for item in request.session.items
-        if item.function is test_result
-    ]
-
-    def run(name, rows):
-        return records(jobs()[name](spark, exports[rows]))
-
-    with ThreadPoolExecutor(6) as threads:
-        return {case: threads.submit(run, *case) for case in cases}
+    return run_selected_cases(
+        request, test_result, lambda name, rows: records(jobs()[name](spark, exports[rows]))
+    )
 
 
 @pytest.mark.parametrize("rows", ["awkward", "sample"])
@@ -45,16 +36,24 @@ def results(request, spark, awkward, sample):
 def test_result(request, results, name, rows):
     expected = expected_rows(name, request.getfixturevalue(rows))
     assert expected
-    assert_same_rows(results[name, rows].result(), expected)
+    assert_same_rows(results[request.node].result(), expected)
+
+
+@pytest.fixture(scope="module")
+def results_as_if_large(request, spark, awkward):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, 2)
+    session.conf.set(BROADCAST_BYTES, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    return run_selected_cases(
+        request, test_plan_for_large_tables, lambda name: records(jobs()[name](session, awkward))
+    )
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
-def test_plans_for_large_tables_give_the_same_rows(spark, awkward, configure, name):
-    configure(HOT_KEY_ROWS, 2)
-    configure(BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.shuffle.partitions", 32)
-    assert_same_rows(jobs()[name](spark, awkward), expected_rows(name, awkward))
+def test_plan_for_large_tables(request, results_as_if_large, awkward, name):
+    assert_same_rows(results_as_if_large[request.node].result(), expected_rows(name, awkward))
 
 
 def test_only_estimates_and_fresh_numbers_lack_an_exact_check():

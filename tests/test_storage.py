@@ -9,7 +9,8 @@ from loadbay.sources.folders import Folder
 from loadbay.sources.schemas import Table
 from loadbay.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from loadbay.sources.stored import StoredTable
-from tests.support.results import stopped_before_committing, values
+from tests.support.results import values
+from tests.support.stops import stopped_before_committing
 
 NOTES = Table("notes", ("id",), "id bigint, text string")
 
@@ -47,8 +48,8 @@ def test_a_labelled_write_happens_once(table, rows):
     assert values(table.read()) == [(1, "first"), (2, "b")]
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(table, rows):
-    with stopped_before_committing(NOTES):
+def test_a_stopped_write_leaves_the_table_as_it_was(table, rows, tmp_path):
+    with stopped_before_committing(tmp_path, NOTES):
         table.replace(rows("(9, 'z')"), "run")
     assert values(table.read()) == [(1, "a"), (2, "b")]
     assert table.labelled("run") is None

@@ -11,16 +11,13 @@ from loadbay.sources.problems import QUARANTINE
 from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.warehouse import FILES_PER_BATCH
 from loadbay.streaming import carrier, commands, shipments
+from loadbay.streaming.runner import without_nearby_copies
 from tests.expected import expected_rows
 from tests.support.awkward import awkward_tables
+from tests.support.cases import run_selected_cases
 from tests.support.exports import Export
-from tests.support.results import (
-    assert_same_rows,
-    records,
-    stopped_before_committing,
-    stored,
-    values,
-)
+from tests.support.results import assert_same_rows, records, stored, values
+from tests.support.stops import stopped_before_committing
 
 # Per stream: the table that it follows, and the last table that a batch writes.
 STREAMS = {
@@ -55,19 +52,34 @@ SIDE_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_cuts_and_a_stop_change_nothing(spark, tmp_path, store, name):
+def interrupted_run(spark, folder, name):
+    """Feed a stream half its rows, then the rest, and stop it once in the middle of that batch."""
     followed, written_last = STREAMS[name]
     tables = awkward_tables(seed=11)
     arrivals = tables.pop(followed)
-    export = Export(tmp_path / "export").add(**tables, **{followed: arrivals[::2]})
-    stream = jobs()[name]
+    export = Export(folder / "export").add(**tables, **{followed: arrivals[::2]})
+    stream, store = jobs()[name], str(folder / "store")
     stream(spark, export, store)
     export.add(**{followed: arrivals[1::2]})
-    with stopped_before_committing(written_last):
+    with stopped_before_committing(store, written_last):
         stream(spark, export, store)
-    found, expected = records(stream(spark, export, store)), expected_rows(name, export)
+    return export, store, records(stream(spark, export, store))
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return run_selected_cases(
+        request,
+        test_cuts_and_a_stop_change_nothing,
+        lambda name: interrupted_run(spark, folder / name, name),
+    )
+
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_cuts_and_a_stop_change_nothing(spark, request, interrupted_runs, name):
+    export, store, found = interrupted_runs[request.node].result()
+    expected = expected_rows(name, export)
     if name == "command_dedup_stream":
         found, expected = ([{**row, "feed_id": 0} for row in rows] for rows in (found, expected))
     assert_same_rows(found, expected)
@@ -93,6 +105,12 @@ def test_a_late_print_joins_two_sessions(spark, export, store):
     assert values(commands.printer_sessions_stream(spark, export, store), "prints") == [1, 3]
 
 
+def test_copies_are_reduced_before_they_reach_the_state(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS feed_id")
+    thinned = values(without_nearby_copies(rows))
+    assert set(thinned) == set(values(rows)) and thinned.count(None) < 10
+
+
 def test_a_lateness_gives_up_on_older_commands(spark, export, store):
     export.add(command_feed=prints("20240610_0900"))
     commands.command_rate_stream(spark, export, store, lateness="2 days")
