@@ -21,6 +21,9 @@ MARKER_PREFIX = "_done-"
 # After this many merges the table is written out in full again, to keep reading cheap.
 MERGES_PER_FULL_COPY = 32
 
+# A partition's rows are gathered in so many lanes; Spark splits further any that is still large.
+LANES_PER_PARTITION = 8
+
 
 class Commit(NamedTuple):
     """One finished write: its unique name, what it did, and the label that its job gave it."""
@@ -130,7 +133,8 @@ class StoredTable:
         number = int(earlier[-1].name.split("-")[0]) + 1 if earlier else 1
         folder = self._folder.new_name(f"{DATA_PREFIX}{number:09d}-{kind}-{label}")
         if self._table.many_partitions:
-            rows = rows.hint("rebalance", self._table.partition_by)
+            laned = rows.withColumn("lane", F.pmod(F.hash(*self.key), F.lit(LANES_PER_PARTITION)))
+            rows = laned.hint("rebalance", self._table.partition_by, "lane").drop("lane")
         rows.write.parquet(self._folder / folder, partitionBy=self._table.partition_by)
 
         commit = Commit(folder.removeprefix(DATA_PREFIX), kind, label)

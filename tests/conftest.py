@@ -57,7 +57,7 @@ def sample(spark, data_dir) -> Export:
 
 @pytest.fixture(scope="session")
 def large(spark, data_dir) -> Export:
-    """Ten times as much, which is enough to judge estimates by."""
+    """Ten times as much, which is enough to measure estimates by."""
     return Export(data_dir / "sf0.1")
 
 
