@@ -26,6 +26,14 @@ def among(rows: DataFrame, column: str, wanted: Sequence | None) -> DataFrame:
     return rows if wanted is None else rows.where(F.col(column).isin(list(wanted)))
 
 
+def asked_for(rows: DataFrame, column: str, wanted: Sequence[str] | None) -> DataFrame:
+    """`among`, plus an empty row per listed key, so that one without rows is answered as well."""
+    if wanted is None:
+        return rows
+    asked = listed(rows.sparkSession, column, wanted)
+    return among(rows, column, wanted).unionByName(asked, allowMissingColumns=True)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop early the rows that a later join with `wanted` would drop, if that needs no shuffle."""
     if not is_small(wanted):

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import labels
-from loadbay.operators.cartons import carton_of_any_number, only_numbers
+from loadbay.operators.cartons import carton_of_any_number
+from loadbay.operators.joins import asked_for
 from loadbay.sources.warehouse import Warehouse
 
 
@@ -21,8 +22,9 @@ def carton_label_url(
     `numbers` limits the answer to those; one that has neither label nor outbound carton gets '0'.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    cartons = carton_of_any_number(only_numbers(warehouse.cartons, numbers), "tracking_nbr")
-    return labels.with_label_value(cartons, warehouse.docs).drop("lpn_id", "tracking_nbr")
+    cartons = asked_for(warehouse.cartons, "tc_lpn_id", numbers)
+    tracked = carton_of_any_number(cartons, "tracking_nbr")
+    return labels.with_label_value(tracked, warehouse.docs).drop("lpn_id", "tracking_nbr")
 
 
 def carton_label_text(
@@ -51,7 +53,7 @@ def error_label_text(
     `numbers` limits the answer to those. With a `message`, each of them gets a label that says it.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    cartons = only_numbers(warehouse.cartons, numbers)
+    cartons = asked_for(warehouse.cartons, "tc_lpn_id", numbers)
     judged = labels.judged_numbers(cartons, warehouse.facilities, warehouse.setup)
     return labels.error_labels(judged, message)
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import loads, ship_via, sweeps
-from loadbay.operators.cartons import only_numbers
-from loadbay.operators.joins import among
+from loadbay.operators.joins import among, asked_for
 from loadbay.operators.setup import load_part_size
 from loadbay.plans.pending import queue_commands
 from loadbay.sources.problems import list_errors, problems
@@ -29,7 +28,7 @@ def carton_ship_via(
     rule has a rival, are listed as errors. `numbers` limits the answer to those, known or not.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    cartons = only_numbers(warehouse.cartons, numbers)
+    cartons = asked_for(warehouse.cartons, "tc_lpn_id", numbers)
     flaws = ("unknown_via", "ambiguous_rule")
     choices = materialize(
         ship_via.choose_vias(cartons, warehouse.setup).selectExpr(
@@ -54,11 +53,20 @@ def ship_via_rule_usage(
 
 
 def load_part_numbers(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    part_size: int | None = None,
 ) -> DataFrame:
-    """Number each shipment's loaded cartons into parts of the size that the control row sets."""
+    """Number each shipment's loaded cartons into parts that fit one carrier request.
+
+    The setup's control row says how many that is, unless a `part_size` is given.
+    """
+    if part_size is not None and part_size < 1:
+        raise ValueError(f"a part holds at least one carton, not {part_size}")
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return loads.number_parts(warehouse.cartons, load_part_size(warehouse.setup))
+    return loads.number_parts(warehouse.cartons, part_size or load_part_size(warehouse.setup))
 
 
 def ltl_cancel_sweep(

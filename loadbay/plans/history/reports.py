@@ -1,5 +1,6 @@
 """Reports on shipments and on how well their history rows still describe them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import history, notices, shipments, volumes
 from loadbay.operators.hot_keys import cheap_to_probe
+from loadbay.operators.joins import among, asked_for
 from loadbay.operators.shipments import HEADER, SHIPMENT
 from loadbay.sources.warehouse import Warehouse
 
@@ -42,11 +44,19 @@ def shipment_invoice_date(
 
 
 def invoiced_carton_count(
-    spark: SparkSession, export_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    numbers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Count each shipment's shipped cartons; -8 is unknown, -6 only loaded, -5 only assigned."""
+    """Count each shipment's shipped cartons; -8 is unknown, -6 only loaded, -5 only assigned.
+
+    `numbers` limits the answer to those shipments, known or not.
+    """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return shipments.carton_counts(warehouse.shipments, warehouse.cartons)
+    cartons = asked_for(warehouse.cartons, SHIPMENT, numbers)
+    return shipments.carton_counts(among(warehouse.shipments, SHIPMENT, numbers), cartons)
 
 
 def history_header_refresh(

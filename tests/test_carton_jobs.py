@@ -46,3 +46,15 @@ def test_a_cancel_sweep_takes_named_cartons_only_if_they_are_tracked(spark, expo
         routing.ltl_cancel_sweep(spark, export, store, also=["A", "B"])
     queued = values(stored(spark, export, store, PENDING_COMMANDS))
     assert queued == [("A_202407010130", "CancelShipUnit|A|0|")]
+
+
+def test_equal_numbers_share_a_rank_and_a_part_of_a_given_size(spark, export):
+    loaded = {"tc_company_id": 1, "inbound_outbound_indicator": "O", "lpn_facility_status": 50}
+    export.add(
+        cartons=[
+            {"lpn_id": n, "tc_lpn_id": number, "tc_shipment_id": "S1", **loaded}
+            for n, number in enumerate("ABBCD")
+        ]
+    )
+    parts = values(routing.load_part_numbers(spark, export, part_size=2), "carton_rank", "part_num")
+    assert parts == [(1, 1), (2, 1), (2, 1), (4, 2), (5, 3)]

@@ -6,6 +6,7 @@ from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
 from loadbay.operators.sizing import BROADCAST_BYTES, input_bytes
 from loadbay.plans.history import close_out, maintenance, reports, steps
 from loadbay.plans.history.maintenance import CATCH_UP_PASSES, EXPORT_EVENTS, HISTORY_LOCK
+from loadbay.plans.notices import checks
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.locks import LockBusy
 from loadbay.sources.problems import ERRORS
@@ -132,6 +133,27 @@ def test_verifying_lists_unusable_notices_and_missing_dates(spark, miscounted, s
     assert errors == [("3", "malformed"), ("S1", "no_invoice_date")]
 
 
+def test_a_single_check_lists_only_the_errors_of_its_own_notices(spark, miscounted, store):
+    miscounted.add(shipment_history=[history_row("S1", 81), history_row("S2", 83)])
+    checks.asn_lpn_check(spark, miscounted, store)
+    checks.asn_po_check(spark, miscounted, store)
+    errors = values(stored(spark, miscounted, store, ERRORS), "job", "subject_id")
+    assert errors == [("asn_lpn_check", "S1"), ("asn_po_check", "S2")]
+
+
+def test_events_are_queued_once_however_often_they_are_asked_for(spark, miscounted, store):
+    miscounted.add(shipment_history=[history_row("S1", 60)])
+    for _ in range(2):
+        maintenance.history_export_events(spark, miscounted, store)
+    queued = values(stored(spark, miscounted, store, EXPORT_EVENTS), "seq_no", "event_type")
+    assert queued == [(1, "closed"), (2, "invoiced")]
+
+
+def test_named_shipments_are_counted_whether_or_not_they_exist(spark, miscounted):
+    counted = reports.invoiced_carton_count(spark, miscounted, numbers=["S1", "S9"])
+    assert values(counted) == [("S1", 1), ("S9", -8)]
+
+
 def test_a_full_build_drops_the_rows_of_purged_shipments(spark, miscounted, store):
     miscounted.add(shipment_history=[history_row("purged", 85)])
     steps.history_full_row(spark, miscounted, store)

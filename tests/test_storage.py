@@ -86,6 +86,14 @@ def test_a_lock_refuses_a_second_job_until_it_is_released(spark, tmp_path):
         pass
 
 
+def test_a_long_job_keeps_its_lock_beyond_the_lease(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(locks, "LEASE_SECONDS", 4)
+    with locks.exclusive(Folder(spark, tmp_path)):
+        time.sleep(5)
+        with pytest.raises(locks.LockBusy), locks.exclusive(Folder(spark, tmp_path)):
+            pass
+
+
 def test_the_lock_of_a_dead_job_lapses(spark, tmp_path):
     (tmp_path / "claim-dead").touch()
     long_ago = time.time() - 2 * locks.LEASE_SECONDS

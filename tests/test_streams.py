@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from loadbay.catalog import jobs
+from loadbay.codes import CANCEL_CONTEXT
 from loadbay.plans.history.maintenance import EXPORT_EVENTS
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.problems import QUARANTINE
@@ -15,6 +16,7 @@ from loadbay.streaming.runner import without_nearby_copies
 from tests.expected import expected_rows
 from tests.support.awkward import awkward_tables
 from tests.support.cases import run_selected_cases
+from tests.support.documents import cancelled_unit, response
 from tests.support.exports import Export
 from tests.support.results import assert_same_rows, records, stored, values
 from tests.support.stops import stopped_before_committing
@@ -136,6 +138,19 @@ def test_the_dispatcher_can_follow_text_logs(spark, export, store, tmp_path):
     assert values(queued, "command_value", "is_known") == [("7", False)] * 4
 
 
+def test_an_unreadable_response_is_quarantined_and_stops_nothing(spark, export, store):
+    reply = {"message_context": CANCEL_CONTEXT, "msg_type": "RESPONSE"}
+    texts = ["Service resting", response("CancelShipUnits", cancelled_unit("A"))]
+    export.add(
+        carrier_messages=[
+            {"req_resp_id": n, "message": text, "created_dttm": datetime(2024, 6, 1), **reply}
+            for n, text in enumerate(texts)
+        ]
+    )
+    assert values(carrier.label_state_stream(spark, export, store), "label_state") == ["cancelled"]
+    assert values(stored(spark, export, store, QUARANTINE), "raw_text") == ["Service resting"]
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, export):
     before = spark.conf.getAll
     commands.command_rate_stream(spark, export)
