@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loadbay.operators.cartons import OUTBOUND
+from loadbay.operators.graphs import connected_components
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import lookup
 from loadbay.sources.scratch import materialize
@@ -45,38 +46,3 @@ def conflict_groups(cartons: DataFrame) -> DataFrame:
     return lookup(grouped, extents, ["group_id"], ["lpn_id"]).select(
         "lpn_id", "group_id", "group_size", "group_shipments"
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For distinct edges with `high` above `low`: each `node` and its component's lowest, `root`.
-
-    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in number, and
-    a chain takes steps in proportion to the logarithm of its length.
-    """
-    while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS root")
-
-
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return summarise(edges, ["high"], "min(low) AS lowest").withColumnRenamed("high", name)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours over to its lowest neighbour."""
-    handed = lookup(edges, _lowest_neighbours(edges, "low"), ["low"], ["high"])
-    return handed.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's other lower neighbours over to its lowest neighbour."""
-    handed = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], ["low"])
-    return handed.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node is either a root or hangs from one by its only edge."""
-    ends = edges.selectExpr("posexplode(array(low, high)) AS (hangs, node)")
-    nodes = summarise(ends, ["node"], "max(hangs) AS hangs", "count(*) AS degree")
-    return nodes.where("hangs = 1 AND degree > 1").isEmpty()
