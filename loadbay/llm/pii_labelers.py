@@ -102,6 +102,8 @@ def _is_key(value: Column) -> Column:
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_NUMBER = r"[(\d](?:\d{11,}+|(?:[ ()./-]{0,2}+(?!\d{12})\d){6,}+)"
+_ASSIGNED = r"""(?<==[ "']{0,2})[\w+/.-]{6,}+"""
 _SECRET = r"(?<![\w-])(?=[\w-]{12})(?=A[KS]IA|[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]++"
 _NAME = r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++)++"
 
@@ -110,8 +112,9 @@ KINDS = (
     Kind("ip", r"\d(?<!\d\d)\d*+(?:\.\d++){3}", _is_ip, certain=True),
     Kind("card", r"\d(?:[ -]?\d)++", _is_card, certain=True),
     Kind("phone", r"\+\d[ ().\d-]+\d", _is_phone, certain=True, needs="+"),
-    Kind("number", r"[(\d](?:[ ()./-]{0,2}+\d){6,}+", _is_personal_number),
+    Kind("number", _NUMBER, _is_personal_number),
     Kind("secret", _SECRET, _is_key),
+    Kind("secret", _ASSIGNED, lambda _: F.lit(False), needs="="),
     Kind("name", _NAME, lambda _: F.lit(False)),
 )
 
@@ -126,7 +129,8 @@ def _value(kind: str, pattern: str) -> Callable[[Column], Column]:
 
 def _announced(words: str) -> str:
     """One of the words, then at most a short word and some punctuation."""
-    return rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?:\W+(?:is|at|no|number))?[ .:=#\"']{{0,5}}\z"
+    gap = r"(?:\W+(?:is|at|no|number))?[^\p{L}\d\n,;]{0,12}"
+    return rf"(?iu)(?<!\p{{L}}){_any_of(words)}{gap}\z"
 
 
 def _after_cue(kind: str) -> Callable[[Column], Column]:

@@ -56,6 +56,7 @@ def planted(seed):
     cases = [
         ('token = "{}"', "7a" + some(38, "0123456789abcdef")),
         ("password={}", "b7" + some(16, "0123456789abcdef")),
+        ("pwd={}", some(8, "abcdefg")),
         ("uses {} daily", "AKIA" + some(16, "ABCDEFGHJKLMNPQRSTUVWXYZ234567")),
         ("call {} now", f"({some(3)}) 555-{some(4)}"),
         ("has {} on file", f"000-{some(2)}-{some(4)}"),
@@ -89,7 +90,8 @@ def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus):
 
 def test_certain_spans_in_odd_and_random_rows(documents):
     dice = random.Random(1)
-    pieces = [*"a.@-+ (é😀\n09", "1.2", "255", "256", "007", "x@y.z", "4111 1111 1111 1111", "+49 30"]
+    pieces = [*"a.@-+ (é😀\n09", "1.2", "255", "256", "007", "x@y.z", "+49 30"]
+    pieces.append("4111 1111 1111 1111")
     rows = [*ODD_ROWS, (-1, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 1.2.3.999.1 +12345678+12345678")]
     rows += [(n, "".join(dice.choices(pieces, k=40))) for n in range(800)]
     expected = Counter((doc_id, frozenset(certain_spans(text))) for doc_id, text in rows)
