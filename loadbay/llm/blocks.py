@@ -1,20 +1,10 @@
-"""Working on documents a block at a time, and shuffling arrays as parcels instead of as rows.
-
-A row per word or per suffix would cost many times the text itself. So a task cuts its documents
-into blocks of bounded size, and each block sends each shard one compressed parcel of arrays.
-"""
+"""Working on the rows of a task a block at a time, so that its memory has a bound."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,10 +13,6 @@ BLOCK_BYTES = 4 * 2**20
 # What a row weighs besides its text; it bounds the rows in a block of empty texts.
 ROW_BYTES = 64
 
-_EXCHANGE = "shard int, block long, sent int, parcel binary"
-_EXCHANGE_TYPES = {"shard": pa.int32(), "block": pa.int64(), "sent": pa.int32()}
-_EXCHANGE_SCHEMA = pa.schema(_EXCHANGE_TYPES | {"parcel": pa.binary()})
-
 
 def blocks(
     batches: Iterable[pa.RecordBatch],
@@ -63,94 +49,3 @@ def with_columns(block: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.
     """The block's columns other than `text`, followed by the given ones."""
     kept = {name: block[name] for name in block.schema.names if name != "text"}
     return pa.record_batch(kept | columns)
-
-
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, in order, with the ascending positions where it does."""
-    if len(shards):
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        for positions in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            yield int(shards[positions[0]]), positions
-
-
-def wrap(*arrays: np.ndarray) -> bytes:
-    """Compress arrays into a parcel, each byte of their numbers in a stream of its own."""
-    stream = zstandard.ZstdCompressor(level=3).compressobj(sum(a.nbytes + 8 for a in arrays))
-    parts = [stream.compress(np.array([len(array) for array in arrays], np.int64).tobytes())]
-    for array in arrays:
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts.append(stream.compress(plane.tobytes()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def unwrap(parcel: bytes, *dtypes: type) -> list[np.ndarray]:
-    """The arrays of a parcel, which have the given types."""
-    data = np.frombuffer(zstandard.decompress(parcel), np.uint8)
-    arrays, start = [], 8 * len(dtypes)
-    for dtype, length in zip(map(np.dtype, dtypes), data[:start].view(np.int64).tolist()):
-        planes = data[start : start + length * dtype.itemsize].reshape(dtype.itemsize, length)
-        arrays.append(np.ascontiguousarray(planes.T).reshape(-1).view(dtype))
-        start += planes.size
-    return arrays
-
-
-def consult_shards(
-    rows: DataFrame,
-    ask: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, dict[int, bytes]]],
-    open_shard: Callable[[bytes | None], Callable[[bytes], bytes]],
-    finish: Callable[[pa.RecordBatch, list[bytes]], Iterable[pa.RecordBatch]],
-    schema: str,
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """Join blocks of documents with sharded knowledge, by a shuffle there and a shuffle back.
-
-    `ask` turns a block into a note to itself and a question for each of some shards. `open_shard`
-    gets a shard's `parcel` in `stored`, if any, and returns the function that answers questions.
-    `finish` makes the result rows from the note and the answers, which come in shard order. A
-    shard sees its questions one by one, so it needs memory only for what it chooses to keep.
-    """
-
-    def send(batches: Batches) -> Batches:
-        for number, block in enumerate(blocks(batches)):
-            note, questions = ask(block)
-            letter = _serialized(note)
-            name = xxhash.xxh64_intdigest(letter, TaskContext.get().partitionId() << 32 | number)
-            name, home = name >> 1, -1 - name % 2**30
-            asked = [(shard, name, None, question) for shard, question in questions.items()]
-            yield to_batch([(home, name, len(asked), letter), *asked], _EXCHANGE_SCHEMA)
-
-    def reply(batches: Batches) -> Batches:
-        for shard, arrivals in groupby(records(batches), itemgetter(0)):
-            answer = None
-            for _, block, sent, parcel in arrivals:
-                if block is None:
-                    answer = open_shard(parcel)
-                    continue
-                if sent is None:
-                    answer = answer or open_shard(None)
-                    parcel = answer(parcel)
-                yield to_batch([(shard, block, sent, parcel)], _EXCHANGE_SCHEMA)
-
-    def receive(batches: Batches) -> Batches:
-        for _, arrivals in groupby(records(batches), itemgetter(1)):
-            (_, _, sent, letter), *answers = arrivals
-            if sent != len(answers):
-                raise RuntimeError("a retry read other rows; write the input to a table first")
-            note = pa.ipc.open_stream(letter).read_next_batch()
-            yield from finish(note, [parcel for *_, parcel in answers])
-
-    asked = rows.mapInArrow(send, _EXCHANGE)
-    if stored is not None:
-        asked = asked.unionByName(stored, allowMissingColumns=True)
-    at_shards = asked.repartition("shard").sortWithinPartitions("shard", "block")
-    answered = at_shards.mapInArrow(reply, _EXCHANGE)
-    at_blocks = answered.repartition("block").sortWithinPartitions("block", "shard")
-    return at_blocks.mapInArrow(receive, schema)
-
-
-def _serialized(note: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, note.schema) as writer:
-        writer.write_batch(note)
-    return sink.getvalue().to_pybytes()

@@ -8,7 +8,7 @@ the chunks and those of the whole text are certain to agree.
 """
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -18,16 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import (
-    Batches,
-    blocks,
-    by_shard,
-    consult_shards,
-    unwrap,
-    with_columns,
-    wrap,
-)
+from loadbay.llm.blocks import Batches, blocks, with_columns
 from loadbay.llm.corpus import shard_count, share, text_bytes, texts
+from loadbay.llm.exchange import Exchange, consult_shards
 from loadbay.llm.tokenizer import ByteLevelBpe
 
 CHUNK_BYTES = 1024
@@ -52,9 +45,12 @@ def encode_documents(
     are ignored, and no rows give no rows.
     """
     rows, tokenizer = texts(documents), share(documents, ByteLevelBpe(tokenizer_path))
+    shards = shard_count(rows, text_bytes(rows), SHARD_BYTES)
     return consult_shards(
         rows,
-        partial(_send_chunks, chunk_bytes, shard_count(rows, text_bytes(rows), SHARD_BYTES)),
+        Exchange(shards, block="int64", place="int32", chunk="binary"),
+        Exchange(shards, block="int64", answered="int8", place="int32", ids="binary"),
+        partial(_distinct_chunks, chunk_bytes, shards),
         lambda _: _chunk_encoder(tokenizer.value),
         lambda note, answers: _assemble(tokenizer.value, decode_again, note, answers),
         "doc_id long, ids array<int>" + (", text string" if decode_again else ""),
@@ -122,53 +118,42 @@ def repair_joins(tokenizer: ByteLevelBpe, chunks: list[np.ndarray]) -> np.ndarra
     return np.concatenate([*parts, ids[done:]])
 
 
-def _send_chunks(
+def _distinct_chunks(
     chunk_bytes: int, shards: int, block: pa.RecordBatch
-) -> tuple[pa.RecordBatch, dict[int, bytes]]:
-    """A block's distinct chunks by shard, and for each text its chunks' places in the answers."""
-    chunked = [content_chunks(text, chunk_bytes) for text in block["text"].to_pylist()]
-    distinct = list(dict.fromkeys(chunk for chunks in chunked for chunk in chunks))
-    place, questions = {}, {}
-    for shard, members in by_shard(np.array([zlib.crc32(chunk) % shards for chunk in distinct])):
-        chunks = [distinct[member] for member in members.tolist()]
-        place.update(zip(chunks, range(len(place), len(place) + len(chunks))))
-        questions[shard] = _wrap_strings(chunks)
-    places = [[place[chunk] for chunk in chunks] for chunks in chunked]
-    return with_columns(block, places=pa.array(places, pa.list_(pa.int32()))), questions
-
-
-def _chunk_encoder(tokenizer: ByteLevelBpe) -> Callable[[bytes], bytes]:
+) -> tuple[pa.RecordBatch, dict]:
+    """For each text the places of its chunks among the block's distinct ones, and those chunks."""
+    place: dict[bytes, int] = {}
+    places = [
+        [place.setdefault(chunk, len(place)) for chunk in content_chunks(text, chunk_bytes)]
+        for text in block["text"].to_pylist()
+    ]
+    note = with_columns(block, places=pa.array(places, pa.list_(pa.int32())))
+    homes = [zlib.crc32(chunk) % shards for chunk in place]
+    return note, {"shard": homes, "place": list(place.values()), "chunk": list(place)}
+
+
+def _chunk_encoder(tokenizer: ByteLevelBpe) -> Callable[[pa.RecordBatch], dict]:
     """Answer a shard's questions, encoding each chunk only when its bytes are first seen."""
     known: dict[bytes, bytes] = {}
 
-    def answer(question: bytes) -> bytes:
-        chunks = _unwrap_strings(question)
+    def answer(asked: pa.RecordBatch) -> dict:
+        chunks = asked["chunk"].to_pylist()
         known.update((c, tokenizer.encode(c).tobytes()) for c in chunks if c not in known)
-        return _wrap_strings([known[chunk] for chunk in chunks])
+        address = {"block": asked["block"], "place": asked["place"]}
+        return address | {"answered": [1] * len(chunks), "ids": [known[c] for c in chunks]}
 
     return answer
 
 
 def _assemble(
-    tokenizer: ByteLevelBpe, decode_again: bool, note: pa.RecordBatch, answers: list[bytes]
-) -> Iterator[pa.RecordBatch]:
-    chunks = [np.frombuffer(ids, tokenizer.id_type) for a in answers for ids in _unwrap_strings(a)]
+    tokenizer: ByteLevelBpe, decode_again: bool, note: pa.RecordBatch, answers: pa.RecordBatch
+) -> pa.RecordBatch:
+    chunks = dict(zip(answers["place"].to_pylist(), answers["ids"].to_pylist()))
     encoded = [
-        repair_joins(tokenizer, [chunks[place] for place in places])
+        repair_joins(tokenizer, [np.frombuffer(chunks[at], tokenizer.id_type) for at in places])
         for places in note["places"].to_pylist()
     ]
     offsets = np.cumsum([0, *map(len, encoded)])
     ids = pa.ListArray.from_arrays(offsets, np.concatenate(encoded).astype(np.int32))
     decoded = {"text": tokenizer.decode(ids)} if decode_again else {}
-    yield with_columns(note.select(["doc_id"]), ids=ids, **decoded)
-
-
-def _wrap_strings(strings: list[bytes]) -> bytes:
-    sizes = np.array([len(string) for string in strings], np.uint32)
-    return wrap(sizes, np.frombuffer(b"".join(strings), np.uint8))
-
-
-def _unwrap_strings(parcel: bytes) -> list[bytes]:
-    sizes, data = unwrap(parcel, np.uint32, np.uint8)
-    joined = data.tobytes()
-    return [joined[start:end] for start, end in pairwise([0, *sizes.cumsum().tolist()])]
+    return with_columns(note.select(["doc_id"]), ids=ids, **decoded)

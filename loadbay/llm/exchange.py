@@ -1,0 +1,208 @@
+"""Shuffling small items, such as bigrams or suffixes, as compressed parcels instead of as rows.
+
+A Spark row per item would cost many times the text itself. So each block of documents sends one
+parcel of columns to each destination. To keep parcels full however many shards there are, a block
+has a bounded number of destinations; beyond that, parcels go to groups of shards, where a further
+shuffle merges them and divides them again. Three such hops reach sixteen million shards.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.llm.blocks import Batches, blocks, records, to_batch
+
+FAN_OUT = 256
+
+# A parcel holds items, or else it is a letter that reaches its shard unopened: what the shard has
+# stored, or a block's note to itself.
+PARCELS = "shard long, kind int, parcel binary"
+STORED, NOTE, ITEMS = range(3)
+
+_PARCEL_SCHEMA = pa.schema({"shard": "int64", "kind": "int32", "parcel": "binary"})
+_MERGED_BYTES = 8 * 2**20
+
+# What a shard does with its number, its letters as (kind, parcel), and its items.
+Handler = Callable[[int, list[tuple[int, bytes]], Batches], Iterable[pa.RecordBatch]]
+
+
+class Exchange:
+    """The way of items with the given Arrow `columns` to so many shards."""
+
+    def __init__(self, shards: int, **columns: str):
+        self.shards = shards
+        self.schema = pa.schema({"shard": "int32"} | columns)
+        hops = max(math.ceil(math.log(shards, FAN_OUT)), 1)
+        self._group_sizes = [math.ceil(shards ** (1 / hops)) ** hop for hop in range(hops)][::-1]
+
+    def send(self, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
+        """Items, with the `shard` of each, as rows of `PARCELS`."""
+        return self._divided(pa.record_batch(columns, self.schema), self._group_sizes[0])
+
+    def deliver(self, parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
+        """Bring what was sent to its shards. Each gets its items in batches of bounded size."""
+        for size, finer in pairwise(self._group_sizes):
+            at_relays = parcels.repartition("shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
+            ordered = at_relays.sortWithinPartitions("shard", "kind")
+            parcels = ordered.mapInArrow(partial(self._each_shard, self._relay(finer)), PARCELS)
+        at_shards = parcels.repartition("shard").sortWithinPartitions("shard", "kind")
+        return at_shards.mapInArrow(partial(self._each_shard, handle), schema)
+
+    def wrap(self, items: pa.RecordBatch) -> bytes:
+        """Items as a parcel."""
+        return compress(items)
+
+    def unwrap(self, parcel: bytes) -> pa.RecordBatch:
+        """The items of a parcel."""
+        return decompress(parcel, self.schema)
+
+    def _relay(self, group_size: int) -> Handler:
+        def relay(shard: int, letters: list[tuple[int, bytes]], arrivals: Batches) -> Batches:
+            yield from (letter(shard, kind, parcel) for kind, parcel in letters)
+            yield from (self._divided(items, group_size) for items in arrivals)
+
+        return relay
+
+    def _divided(self, items: pa.RecordBatch, group_size: int) -> pa.RecordBatch:
+        groups = split_by(items, items["shard"].to_numpy() // group_size)
+        return to_batch([(group, ITEMS, self.wrap(own)) for group, own in groups], _PARCEL_SCHEMA)
+
+    def _each_shard(self, handle: Handler, batches: Batches) -> Batches:
+        for shard, arrivals in groupby(records(batches), itemgetter(0)):
+            letters, parcels = [], ()
+            for kind, of_kind in groupby(arrivals, itemgetter(1)):
+                if kind == ITEMS:
+                    parcels = map(itemgetter(2), of_kind)
+                    break
+                letters += [(kind, parcel) for *_, parcel in of_kind]
+            yield from handle(shard, letters, self._merged(parcels))
+
+    def _merged(self, parcels: Iterable[bytes]) -> Batches:
+        held, size = [], 0
+        for parcel in parcels:
+            held.append(self.unwrap(parcel))
+            if (size := size + held[-1].get_total_buffer_size()) > _MERGED_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+
+def consult_shards(
+    rows: DataFrame,
+    there: Exchange,
+    back: Exchange,
+    ask: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, dict]],
+    open_shard: Callable[[bytes | None], Callable[[pa.RecordBatch], dict]],
+    finish: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Join blocks of documents with sharded knowledge, by an exchange there and one back.
+
+    `ask` turns a block into a note to itself and the columns of its questions, to which its name
+    is added as `block`. `open_shard` gets a shard's parcel in `stored`, if any, and returns what
+    turns questions into the columns of answers; each names its `block` and how many questions it
+    has `answered`. `finish` makes a block's result rows from its note and its answers.
+    """
+
+    def send(batches: Batches) -> Batches:
+        for number, block in enumerate(blocks(batches)):
+            note, questions = ask(block)
+            name = _block_name(block, number)
+            asked = len(questions["shard"])
+            yield letter(name % back.shards, NOTE, _write_note(note, name, asked))
+            yield there.send(**questions, block=np.full(asked, name))
+
+    def reply(shard: int, letters: list[tuple[int, bytes]], arrivals: Batches) -> Batches:
+        yield from (letter(shard, NOTE, parcel) for kind, parcel in letters if kind == NOTE)
+        for answers in map(open_shard(dict(letters).get(STORED)), arrivals):
+            yield back.send(**answers, shard=np.asarray(answers["block"]) % back.shards)
+
+    def receive(_: int, letters: list[tuple[int, bytes]], arrivals: Batches) -> Batches:
+        answers = pa.concat_batches([to_batch([], back.schema), *arrivals])
+        for note, name, asked in (_read_note(parcel) for _, parcel in letters):
+            own = answers.filter(pc.equal(answers["block"], name))
+            if own["answered"].to_numpy().sum() != asked:
+                raise RuntimeError("a retry read other rows; write the input to a table first")
+            yield finish(note, own)
+
+    sent = rows.mapInArrow(send, PARCELS)
+    replies = there.deliver(sent if stored is None else sent.union(stored), reply, PARCELS)
+    return back.deliver(replies, receive, schema)
+
+
+def letter(shard: int, kind: int, parcel: bytes) -> pa.RecordBatch:
+    """One row of `PARCELS`."""
+    return to_batch([(shard, kind, parcel)], _PARCEL_SCHEMA)
+
+
+def split_by(items: pa.RecordBatch, groups: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each group that occurs, with its items in their order."""
+    if len(groups):
+        order = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
+        items, groups = items.take(order), groups[order]
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(groups)) + 1, len(groups)]):
+            yield int(groups[start]), items[start:end]
+
+
+def compress(items: pa.RecordBatch) -> bytes:
+    """Integer and binary columns without nulls, each byte of the numbers in a stream of its own."""
+    streams = [np.int64(len(items)).tobytes()]
+    for column in items.columns:
+        is_binary = pa.types.is_binary(column.type)
+        numbers = (pc.binary_length(column) if is_binary else column).to_numpy()
+        streams += [plane.tobytes() for plane in numbers[:, None].view(np.uint8).T]
+        streams += [b"".join(column.to_pylist())] if is_binary else []
+    packer = zstandard.ZstdCompressor(level=3).compressobj(sum(map(len, streams)))
+    packed = [packer.compress(s) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for s in streams]
+    return b"".join([*packed, packer.flush()])
+
+
+def decompress(parcel: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    """What `compress` was given."""
+    data = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+    length, start, columns = int(data[:8].view(np.int64)[0]), 8, []
+    for kind in schema.types:
+        width = 4 if pa.types.is_binary(kind) else kind.byte_width
+        planes = data[start : start + length * width].reshape(width, length)
+        numbers, start = planes.T.flatten().view(f"i{width}"), start + planes.size
+        if pa.types.is_binary(kind):
+            offsets = np.append(0, numbers).cumsum(dtype=np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[start:][: offsets[-1]])]
+            columns.append(pa.Array.from_buffers(kind, length, buffers))
+            start += int(offsets[-1])
+        else:
+            columns.append(pa.Array.from_buffers(kind, length, [None, pa.py_buffer(numbers)]))
+    return pa.record_batch(columns, schema)
+
+
+def _block_name(block: pa.RecordBatch, number: int) -> int:
+    """A name that a retry gives again exactly if it has the same texts in the same place."""
+    digest = xxhash.xxh3_64(seed=TaskContext.get().partitionId() << 32 | number)
+    for text in block["text"]:
+        digest.update(text.as_buffer())
+    return digest.intdigest() >> 1
+
+
+def _write_note(note: pa.RecordBatch, name: int, asked: int) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, note.schema) as writer:
+        writer.write_batch(note, custom_metadata={"name": str(name), "asked": str(asked)})
+    return sink.getvalue().to_pybytes()
+
+
+def _read_note(parcel: bytes) -> tuple[pa.RecordBatch, int, int]:
+    note, about = pa.ipc.open_stream(parcel).read_next_batch_with_custom_metadata()
+    return note, int(about[b"name"]), int(about[b"asked"])

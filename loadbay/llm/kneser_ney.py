@@ -9,11 +9,9 @@ Only what has a fixed bound goes to every executor: the statistics per word, and
 bigrams, which would otherwise crowd their shards. All other bigrams are looked up where they lie.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +19,12 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from loadbay.llm.blocks import (
-    BLOCK_BYTES,
-    Batches,
-    blocks,
-    by_shard,
-    consult_shards,
-    records,
-    to_batch,
-    unwrap,
-    with_columns,
-    wrap,
-)
+from loadbay.llm.blocks import BLOCK_BYTES, Batches, blocks, records, with_columns
 from loadbay.llm.corpus import checkpoint, shard_count, share, text_bytes
+from loadbay.llm.exchange import PARCELS, STORED, Exchange, consult_shards, letter
+from loadbay.llm.hash_arrays import WORD_BITS, HashArrays, look_up
 from loadbay.llm.words import MEASURES, Words, count_spelled, measure, split_words
 
-WORD_BITS = 21
 VOCABULARY = 2**WORD_BITS
 COMMON_BIGRAMS = 2**19
 SHARD_BYTES = 16 * 2**20
@@ -50,19 +38,15 @@ PARTS_PER_BIT = 256
 # The word before a text's first and after its last.
 _EDGE = 0
 _TEXT_BITS = 63 - 2 * WORD_BITS
-_ENTRIES_AT_ONCE = 2**20
-_SHARDS = "shard int, parcel binary"
-_SHARD_SCHEMA = pa.schema({"shard": "int32", "parcel": "binary"})
 
+# A word's row tells how often it is followed by any word; by how many words once, twice, three
+# times, four times and more often; and how many different words it follows.
+_WORD_COLUMNS = ("total", "once", "twice", "thrice", "four_times", "more_often", "contexts")
+_WORD_SHARDS = 64
 
-class Smoothing:
-    """What turns a bigram's count into its probability: at most a row per word of the vocabulary.
-
-    A word's row tells how often it is followed by any word; by how many words once, twice, three
-    times, four times and more often; and how many different words it follows.
-    """
 
-    COLUMNS = 7
+class Smoothing:
+    """What turns a bigram's count into its probability: a row per word, and common bigrams."""
 
     def __init__(self, word_parcels: list[bytes], common_parcels: list[bytes]):
         self._word_parcels, self._common_parcels = word_parcels, common_parcels
@@ -76,7 +60,8 @@ class Smoothing:
     @cached_property
     def common(self) -> list[np.ndarray]:
         """The sorted keys of the commonest bigrams, and their counts."""
-        return _summed([_unwrap_table(parcel, 1) for parcel in self._common_parcels], 1)
+        arrays = HashArrays(1, "count")
+        return arrays.summed(map(arrays.unwrap, self._common_parcels))
 
     def probability(self, keys: np.ndarray, counts: np.ndarray, leave_out: bool) -> np.ndarray:
         """P(second word | first word), if `leave_out` as if each bigram were seen once less."""
@@ -93,7 +78,7 @@ class Smoothing:
         return np.rint(-PARTS_PER_BIT * np.log2(self.probability(keys, counts, leave_out)))
 
     def _word_rows(self) -> Iterator[list[np.ndarray]]:
-        return (_unwrap_table(parcel, self.COLUMNS) for parcel in self._word_parcels)
+        return map(HashArrays(1, *_WORD_COLUMNS).read, self._word_parcels)
 
     @cached_property
     def _by_word(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -119,30 +104,28 @@ def train(
 ) -> KneserNey:
     """Count the model on a binary `text` column. Both sizes change the plan, never a score."""
     shards = shard_count(rows, text_bytes(rows), shard_bytes)
+    pairs = HashArrays(shards, "count")
+    singles = HashArrays(min(shards, _WORD_SHARDS), *_WORD_COLUMNS)
 
     def count_bigrams(batches: Batches) -> Batches:
         for block in blocks(batches, 2 * BLOCK_BYTES):
             keys, _ = _bigrams(split_words(block["text"]))
-            yield _dealt(shards, *np.unique(keys, return_counts=True))
+            yield pairs.send(**pairs.items(*np.unique(keys, return_counts=True)))
 
     def count_neighbours(batches: Batches) -> Batches:
-        for _, parcel in records(batches):
-            yield _dealt(min(shards, 64), *_word_table(*_unwrap_table(parcel, 1)))
-
-    def commonest(batches: Batches) -> Batches:
-        for shard, parcel in records(batches):
-            keys, counts = _unwrap_table(parcel, 1)
-            if share := len(range(shard, common_bigrams, shards)):
-                top = np.sort(np.argsort(-counts, kind="stable")[:share])
-                yield to_batch([(shard, _wrap_table(keys[top], counts[top]))], _SHARD_SCHEMA)
-
-    bigrams = checkpoint(_sum_by_key(rows.select("text").mapInArrow(count_bigrams, _SHARDS), 1))
-    words = checkpoint(
-        _sum_by_key(bigrams.mapInArrow(count_neighbours, _SHARDS), Smoothing.COLUMNS)
-    )
+        for *_, parcel in records(batches):
+            yield singles.send(**singles.items(*_word_table(*pairs.read(parcel))))
+
+    def commonest(shard: int, counts: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(counts > 1)
+        by_count = places[np.argsort(-counts[places], kind="stable")]
+        return np.sort(by_count[: len(range(shard, common_bigrams, shards))])
+
+    bigrams = checkpoint(pairs.sum_by_key(rows.select("text").mapInArrow(count_bigrams, PARCELS)))
+    words = checkpoint(singles.sum_by_key(bigrams.mapInArrow(count_neighbours, PARCELS)))
     smoothing = Smoothing(
         [bytes(row.parcel) for row in words.collect()],
-        [bytes(row.parcel) for row in bigrams.mapInArrow(commonest, _SHARDS).collect()],
+        [bytes(row.parcel) for row in _chosen(bigrams, commonest).collect()],
     )
     return KneserNey(bigrams, shards, share(rows, smoothing))
 
@@ -155,39 +138,36 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
     `leave_out`, which judges each bigram without the occurrence at hand, lest noise vouch for
     itself.
     """
-    shards, shared = model.shards, model.smoothing
+    shared, there = model.smoothing, HashArrays(model.shards, "owner", "block")
+    back = Exchange(model.shards, block="int64", owner="int32", answered="int32", parts="int64")
 
-    def ask(block: pa.RecordBatch) -> tuple[pa.RecordBatch, dict[int, bytes]]:
+    def ask(block: pa.RecordBatch) -> tuple[pa.RecordBatch, dict]:
         words = split_words(block["text"])
         keys, owners = _bigrams(words)
         uses = np.sort(keys << _TEXT_BITS | owners)
         keys, owners = uses >> _TEXT_BITS, uses & 2**_TEXT_BITS - 1
-        counts = _look_up(*shared.value.common, keys)
+        counts = look_up(*shared.value.common, keys)
         here = counts > 0
         parts = shared.value.surprisal(keys[here], counts[here], leave_out)
         known = np.bincount(owners[here], parts, len(block)).astype(np.int64)
-        questions = dict(records([_dealt(shards, keys[~here], owners[~here])]))
         measures = measure(block["text"], words)
-        return with_columns(block, **measures, parts=known, spelled=count_spelled(words)), questions
+        note = with_columns(block, **measures, parts=known, spelled=count_spelled(words))
+        return note, there.items(keys[~here], owners[~here])
 
-    def answer(table: list[np.ndarray], question: bytes) -> bytes:
-        keys, owners = _unwrap_table(question, 1)
-        sums = np.bincount(owners, shared.value.surprisal(keys, _look_up(*table, keys), leave_out))
-        return _wrap_table(np.flatnonzero(sums), sums[sums != 0].astype(np.int64))
+    def open_shard(parcel: bytes | None) -> Callable[[pa.RecordBatch], dict]:
+        arrays = HashArrays(1, "count")
+        table = arrays.read(parcel) if parcel else arrays.summed([])
+        return partial(_surprisal_by_text, shared.value, table, leave_out)
 
-    def open_shard(parcel: bytes | None) -> Callable[[bytes], bytes]:
-        return partial(answer, _unwrap_table(parcel, 1) if parcel else _summed([], 1))
-
-    def finish(note: pa.RecordBatch, answers: list[bytes]) -> Batches:
-        parts = note["parts"].to_numpy().copy()
-        for owners, sums in (_unwrap_table(parcel, 1) for parcel in answers):
-            parts[owners] += sums
-        bits = parts / PARTS_PER_BIT / (note["spelled"].to_numpy() + 1)
-        yield with_columns(note.drop_columns(["parts", "spelled"]), bits_per_word=bits)
+    def finish(note: pa.RecordBatch, answers: pa.RecordBatch) -> pa.RecordBatch:
+        looked_up = np.bincount(answers["owner"].to_numpy(), answers["parts"].to_numpy(), len(note))
+        bits = (note["parts"].to_numpy() + looked_up) / PARTS_PER_BIT
+        per_word = bits / (note["spelled"].to_numpy() + 1)
+        return with_columns(note.drop_columns(["parts", "spelled"]), bits_per_word=per_word)
 
     columns = [rows.drop("text").schema.toDDL(), *(f"{name} long" for name in MEASURES)]
     schema = ", ".join([*columns, "bits_per_word double"])
-    return consult_shards(rows, ask, open_shard, finish, schema, model.bigrams)
+    return consult_shards(rows, there, back, ask, open_shard, finish, schema, model.bigrams)
 
 
 def word_hash(word: bytes) -> int:
@@ -203,6 +183,36 @@ def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return chain[:-1] << WORD_BITS | chain[1:], owners
 
 
+def _surprisal_by_text(
+    smoothing: Smoothing, table: list[np.ndarray], leave_out: bool, uses: pa.RecordBatch
+) -> dict:
+    """What some uses of a shard's bigrams add to the surprisal of each text."""
+    keys, names = uses["key"].to_numpy(), uses["block"].dictionary_encode()
+    parts = smoothing.surprisal(keys, look_up(*table, keys), leave_out)
+    texts = names.indices.to_numpy().astype(np.int64) << _TEXT_BITS | uses["owner"].to_numpy()
+    texts = pa.array(texts).dictionary_encode()
+    distinct, text_of = texts.dictionary.to_numpy(), texts.indices.to_numpy()
+    return {
+        "block": names.dictionary.to_numpy()[distinct >> _TEXT_BITS],
+        "owner": distinct & 2**_TEXT_BITS - 1,
+        "answered": np.bincount(text_of),
+        "parts": np.bincount(text_of, parts).astype(np.int64),
+    }
+
+
+def _chosen(bigrams: DataFrame, choose: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+    """Of each shard, the bigrams at the places that `choose` gives for its number and counts."""
+
+    def select(batches: Batches) -> Batches:
+        arrays = HashArrays(1, "count")
+        for shard, _, parcel in records(batches):
+            items = arrays.unwrap(parcel)
+            if len(places := choose(shard, items["count"].to_numpy())):
+                yield letter(shard, STORED, arrays.wrap(items.take(places)))
+
+    return bigrams.mapInArrow(select, PARCELS)
+
+
 def _word_table(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """What some bigrams add to the rows of their words in `Smoothing`."""
     first, second = keys >> WORD_BITS, keys & VOCABULARY - 1
@@ -232,55 +242,3 @@ def _interpolated(count, total, reserve, discounts, left_out, lower) -> np.ndarr
     discount = discounts[np.minimum(rest, 3)]
     reserve = reserve - discounts[np.minimum(count, 3)] + discount
     return np.where(total > 0, (rest - discount + reserve * lower) / np.maximum(total, 1), lower)
-
-
-def _sum_by_key(parcels: DataFrame, columns: int) -> DataFrame:
-    """Merge each shard's tables into one, a bounded number of new entries at a time."""
-
-    def merge(batches: Batches) -> Batches:
-        for shard, arrivals in groupby(records(batches), itemgetter(0)):
-            tables, waiting = [], 0
-            for _, parcel in arrivals:
-                tables.append(_unwrap_table(parcel, columns))
-                if (waiting := waiting + len(tables[-1][0]) * columns) > _ENTRIES_AT_ONCE:
-                    tables, waiting = [_summed(tables, columns)], 0
-            yield to_batch([(shard, _wrap_table(*_summed(tables, columns)))], _SHARD_SCHEMA)
-
-    return parcels.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, _SHARDS)
-
-
-def _summed(tables: Iterable[list[np.ndarray]], columns: int) -> list[np.ndarray]:
-    keys, *values = map(np.concatenate, zip([np.zeros(0, np.int64)] * (columns + 1), *tables))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return [keys[order[firsts]], *(np.add.reduceat(value[order], firsts) for value in values)]
-
-
-def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The count of each wanted key by binary search; zero for those that are missing."""
-    if not len(keys):
-        return np.zeros_like(wanted)
-    places = np.searchsorted(keys, wanted) % len(keys)
-    return np.where(keys[places] == wanted, counts[places], 0)
-
-
-def _dealt(shards: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A sorted table as one parcel for each shard that some of its keys belong to."""
-    mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    parts = by_shard(mixed * np.uint64(shards) >> np.uint64(32))
-    parcels = [(shard, _wrap_table(keys[at], *(c[at] for c in columns))) for shard, at in parts]
-    return to_batch(parcels, _SHARD_SCHEMA)
-
-
-def _wrap_table(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    """Sorted keys as steps: to the next first word, and under the same one to the next second."""
-    first, second = np.diff(keys >> WORD_BITS, prepend=0), keys & VOCABULARY - 1
-    second = np.where(first > 0, second, np.diff(second, prepend=0))
-    return wrap(first.astype(np.int32), second.astype(np.int32), *columns)
-
-
-def _unwrap_table(parcel: bytes, columns: int) -> list[np.ndarray]:
-    first, second, *values = unwrap(parcel, np.int32, np.int32, *[np.int64] * columns)
-    reached = second.cumsum()
-    restarts = np.maximum.accumulate(np.where(first > 0, reached - second, 0))
-    return [first.cumsum() << WORD_BITS | reached - restarts, *values]

@@ -13,22 +13,21 @@ on both sides of a boundary is thereby known to repeat. No task ever holds a hot
 import math
 import zlib
 from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import merge_spans, splice
-from loadbay.llm.blocks import Batches, blocks, records, to_batch, unwrap, wrap
+from loadbay.llm.blocks import Batches, blocks, records, to_batch
 from loadbay.llm.corpus import checkpoint, row_key, shard_count, share, text_bytes, texts
+from loadbay.llm.exchange import PARCELS, Exchange
 from loadbay.llm.suffix_sort import anchor_runs, repeated_parts, widest_stride
 
 MIN_REPEAT_BYTES = 400
@@ -42,11 +41,12 @@ SAMPLES_PER_RANGE = 32
 _OVERFLOW = 3
 _FINER_STRIDES = (32, 1)
 
-# A stretch of a document: repeated if it has no text, still to be judged if it has.
-_STRETCH = "id long, content long, start long, end long, text binary"
-_STRETCH_TYPES = dict.fromkeys(("id", "content", "start", "end"), "int64") | {"text": "binary"}
-_STRETCH_SCHEMA = pa.schema(_STRETCH_TYPES)
-_DEALT_SCHEMA = pa.schema({"bucket": "int64", "parcel": "binary"} | _STRETCH_TYPES)
+# A stretch of a document is known to repeat if it has no text, and still to be judged if it has.
+# It is sorted in this sweep if it has an anchor.
+_STRETCH = "id long, content long, start int, end int, text binary"
+_STRETCH_TYPES = {"id": "int64", "content": "int64", "start": "int32", "end": "int32"}
+_STRETCH_TYPES |= {"text": "binary"}
+_NO_ANCHOR = -1
 
 
 @dataclass(frozen=True)
@@ -94,19 +94,18 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     rows = texts(documents, row_key())
-    waiting = rows.selectExpr("row_key.*", "0L AS start", "bigint(length(text)) AS end", "text")
+    waiting = rows.selectExpr("row_key.*", "0 AS start", "length(text) AS end", "text")
     widest, size, repeats = widest_stride(min_bytes), text_bytes(rows), []
     for stride in (widest, *(finer for finer in _FINER_STRIDES if finer < widest)):
         judged = checkpoint(_run_sweep(waiting, size, _Sweep(min_bytes, stride, bucket_bytes)))
-        repeats.append(judged.where("text IS NULL"))
-        waiting = judged.where("text IS NOT NULL")
+        repeats.append(judged.where("length(text) = 0"))
+        waiting = judged.where("length(text) > 0")
         if not (size := waiting.agg(F.sum(F.col("end") - F.col("start"))).first()[0]):
             break
     spans = checkpoint(
         reduce(DataFrame.union, repeats)
         .groupBy(F.struct("id", "content").alias("row_key"))
-        .agg(F.expr("sort_array(collect_set(struct(int(start), int(end)))) AS spans"))
-        .select("row_key", F.col("spans").cast("array<struct<start: int, end: int>>"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
         .select("row_key", merge_spans(F.col("spans")).alias("removed"))
     )
     removed = F.coalesce("removed", F.array())
@@ -119,10 +118,10 @@ def remove_repeats(
 
 
 def _run_sweep(stretches: DataFrame, size: int, sweep: _Sweep) -> DataFrame:
-    shared = share(stretches, _with_splitters(stretches, size, sweep))
-    dealt = stretches.mapInArrow(partial(_deal, shared), f"bucket long, parcel binary, {_STRETCH}")
-    in_buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    return in_buckets.mapInArrow(partial(_judge, sweep), _STRETCH)
+    planned = _with_splitters(stretches, size, sweep)
+    exchange = Exchange(planned.buckets, **_STRETCH_TYPES, anchor="int32")
+    dealt = stretches.mapInArrow(partial(_deal, share(stretches, planned), exchange), PARCELS)
+    return exchange.deliver(dealt, lambda _, __, arrivals: _judge(sweep, arrivals), _STRETCH)
 
 
 def _with_splitters(stretches: DataFrame, size: int, sweep: _Sweep) -> _Sweep:
@@ -152,21 +151,19 @@ def _with_splitters(stretches: DataFrame, size: int, sweep: _Sweep) -> _Sweep:
     )
 
 
-def _deal(shared: Broadcast, batches: Batches) -> Batches:
+def _deal(shared: Broadcast, exchange: Exchange, batches: Batches) -> Batches:
     """Send each block's distinct fragments to their buckets; its own copies need no sorting."""
     sweep: _Sweep = shared.value
     for block in blocks(batches, BUCKET_BYTES // sweep.growth):
-        distinct, aside = _distinct_fragments(sweep, block)
-        by_bucket = defaultdict(list)
-        for fragment, (*key, start, anchor) in distinct.items():
+        (distinct, aside), items = _distinct_fragments(sweep, block), []
+        for fragment, (*place, anchor) in distinct.items():
             if (lead := sweep.lead(fragment, anchor)) in sweep.straddling:
-                unjudged = fragment if sweep.stride > 1 else None
-                aside.append((*key, start, start + len(fragment), unjudged))
+                aside.append((*place, fragment if sweep.stride > 1 else b""))
             else:
-                by_bucket[sweep.bucket(lead)].append((*key, start, len(fragment), anchor, fragment))
-        parcels = [(bucket, _wrap(entries), *[None] * 5) for bucket, entries in by_bucket.items()]
-        passing = [(sum(row[:3]) % sweep.buckets, None, *row) for row in aside]
-        yield to_batch(parcels + passing, _DEALT_SCHEMA)
+                items.append((sweep.bucket(lead), *place, fragment, anchor))
+        items += [(sum(stretch[:3]) % sweep.buckets, *stretch, _NO_ANCHOR) for stretch in aside]
+        if items:
+            yield exchange.send(**dict(zip(exchange.schema.names, zip(*items))))
 
 
 def _distinct_fragments(
@@ -181,12 +178,9 @@ def _distinct_fragments(
                 copied.add(fragment)
                 _extend(repeated, offset + start, offset + end)
             else:
-                firsts[fragment] = (*key, offset + start, anchor - start)
-        stretches.extend((*key, start, end, None) for start, end in repeated)
-    for fragment in copied:
-        *key, start, _ = firsts[fragment]
-        stretches.append((*key, start, start + len(fragment), None))
-    return firsts, stretches
+                firsts[fragment] = (*key, offset + start, offset + end, anchor - start)
+        stretches.extend((*key, start, end, b"") for start, end in repeated)
+    return firsts, stretches + [(*firsts[fragment][:-1], b"") for fragment in sorted(copied)]
 
 
 def _extend(spans: list[list[int]], start: int, end: int) -> None:
@@ -196,37 +190,27 @@ def _extend(spans: list[list[int]], start: int, end: int) -> None:
         spans.append([start, end])
 
 
-def _judge(sweep: _Sweep, batches: Batches) -> Batches:
-    """Sort each bucket into repeated stretches, and pass on what needs no sorting here."""
-    for _, arrivals in groupby(records(batches), itemgetter(0)):
-        held, passing, size, overflows = [], [], 0, False
-        for _, parcel, *stretch in arrivals:
-            if parcel is None:
-                passing.append(tuple(stretch))
-            else:
-                held.append(unwrap(parcel, *[np.int64] * 5, np.uint8))
-                size += len(held[-1][-1])
-                overflows = size > _OVERFLOW * sweep.bucket_bytes and sweep.stride > 1
-            while overflows and held:
-                passing.extend(_as_stretches(*held.pop()))
-            if len(passing) > 4096:
-                yield to_batch(passing, _STRETCH_SCHEMA)
-                passing = []
-        yield to_batch(passing, _STRETCH_SCHEMA)
-        if held:
-            ids, contents, offsets, sizes, anchors, data = map(np.concatenate, zip(*held))
-            held.clear()
-            hits, starts, ends = repeated_parts(data, sizes, anchors, sweep.length, sweep.stride)
-            found = [ids[hits], contents[hits], offsets[hits] + starts, offsets[hits] + ends]
-            yield pa.record_batch([*found, pa.nulls(len(hits), pa.binary())], _STRETCH_SCHEMA)
-
-
-def _wrap(entries: list[tuple]) -> bytes:
-    *numbers, fragments = zip(*entries)
-    return wrap(*np.array(numbers, np.int64), np.frombuffer(b"".join(fragments), np.uint8))
-
-
-def _as_stretches(ids, contents, offsets, sizes, _, data) -> Iterator[tuple]:
-    fragments = (part.tobytes() for part in np.split(data, sizes.cumsum()[:-1]))
-    ends = offsets + sizes
-    return zip(ids.tolist(), contents.tolist(), offsets.tolist(), ends.tolist(), fragments)
+def _judge(sweep: _Sweep, arrivals: Batches) -> Batches:
+    """Sort a bucket into repeated stretches, and pass on what is not to be sorted here."""
+    held, size = [], 0
+    for items in arrivals:
+        sortable = items["anchor"].to_numpy() != _NO_ANCHOR
+        passing = [items.filter(~sortable)]
+        held.append(items.filter(sortable))
+        size += held[-1].nbytes
+        if size > _OVERFLOW * sweep.bucket_bytes and sweep.stride > 1:
+            passing, held = passing + held, []
+        yield from (some.select(list(_STRETCH_TYPES)) for some in passing)
+    if any(map(len, held)):
+        bucket = pa.concat_batches(held)
+        held.clear()
+        yield _repeats_within(sweep, bucket)
+
+
+def _repeats_within(sweep: _Sweep, bucket: pa.RecordBatch) -> pa.RecordBatch:
+    data = np.frombuffer(b"".join(bucket["text"].to_pylist()), np.uint8)
+    sizes, anchors = pc.binary_length(bucket["text"]).to_numpy(), bucket["anchor"].to_numpy()
+    hits, starts, ends = repeated_parts(data, sizes, anchors, sweep.length, sweep.stride)
+    ids, contents, offsets = (bucket[name].to_numpy()[hits] for name in ("id", "content", "start"))
+    columns = [ids, contents, offsets + starts, offsets + ends, [b""] * len(hits)]
+    return pa.record_batch(columns, pa.schema(_STRETCH_TYPES))

@@ -43,7 +43,8 @@ def as_table(rows: Iterable[tuple]) -> pa.Table:
 def prose(seed: int, words: int, vocabulary: int = 400) -> str:
     """Invented words, a few of them much more common than the rest."""
     syllables = "ba de fi go ku la me ni po ru sa té vi wo zu ça ön ir el um".split()
-    known = [syllables[n % 20] + syllables[n // 20 % 20] + "x" * (n // 400) for n in range(vocabulary)]
+    stems = [first + second for second in syllables for first in syllables]
+    known = [stems[n % 400] + "x" * (n // 400) for n in range(vocabulary)]
     weights = [1 / rank for rank in range(1, vocabulary + 1)]
     return " ".join(random.Random(seed).choices(known, weights, k=words))
 

@@ -44,8 +44,8 @@ def test_sample_corpus_matches_the_library(spark, corpus_dir, corpus, library):
     assert bag(bpe_round_trip(spark, corpus_dir)) == expected
 
 
-def test_odd_and_long_rows_round_trip(documents, library):
-    rows = [*ODD_ROWS, (1, prose(1, 100_000)), (2, "漢字かな" * 3000), (3, "".join(TRICKY) * 50)]
+def test_odd_and_long_rows_round_trip(documents, library, relayed):
+    rows = [*ODD_ROWS, (1, prose(1, 300_000)), (2, "漢字かな" * 3000), (3, "".join(TRICKY) * 50)]
     rows += [(4, " " * 50_000), (5, prose(2, 9000).replace(" ", ""))]
     encoded = encode_documents(documents(rows), chunk_bytes=32)
     expected = Counter((doc_id, tuple(ids_of(library, text))) for doc_id, text in rows)

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents):
     assert texts == {row[0]: row[1] for row in clean} | {None: prose(73, 300) + " [EMAIL]"}
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").groupBy("doc_id").sum("n_tokens")
     tokenizer = ByteLevelBpe()
-    assert dict(packed.collect()) == {n: len(tokenizer.encode(t.encode())) for n, t in texts.items()}
+    tokens = {doc_id: len(tokenizer.encode(text.encode())) for doc_id, text in texts.items()}
+    assert dict(packed.collect()) == tokens
 
 
 def test_sample_corpus_loses_its_copies_and_little_else(spark, corpus_dir, corpus):

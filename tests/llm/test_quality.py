@@ -80,7 +80,7 @@ def test_odd_and_long_rows(documents):
 
 @pytest.mark.parametrize(("shard_bytes", "common_bigrams"), [(2**24, 2**19), (3000, 20)])
 def test_scores_follow_the_textbook_however_the_model_is_laid_out(
-    documents, shard_bytes, common_bigrams
+    documents, relayed, shard_bytes, common_bigrams
 ):
     rows = [(n, prose(n, 60)) for n in range(50)] + [(50, None)]
     strangers = [(0, prose(99, 40)), (1, "never seen before")]

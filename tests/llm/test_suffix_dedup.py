@@ -33,7 +33,7 @@ def assert_exact(documents, rows, length, **options):
     assert shown == Counter(brute_force(rows, length))
 
 
-def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus):
+def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus, relayed):
     expected = Counter(
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
         for (doc_id, spans, kept), (_, text, _) in zip(brute_force(corpus, 400), corpus)
