@@ -25,7 +25,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts whose fingerprints are linked within two bits."""
+    """Keep one row, with the smallest id, of texts whose fingerprints link within two bits."""
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
