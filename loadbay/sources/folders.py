@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_hadoop(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,7 +24,23 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # Joined on the Java side, since a call per entry would dominate a long listing.
+        entries = self._files.listStatus(self._root)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\n").splitlines())
+
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """Every file at any depth: its path below the folder, its size and its time in ms."""
+        waiting = [("", self._root)]
+        while waiting:
+            above, folder = waiting.pop()
+            for entry in self._files.listStatus(folder):
+                path = above + entry.getPath().getName()
+                if entry.isDirectory():
+                    waiting.append((f"{path}/", entry.getPath()))
+                else:
+                    yield path, entry.getLen(), entry.getModificationTime()
 
     def modification_times(self) -> dict[str, float]:
         """When each entry last changed, in seconds on the file system's own clock."""

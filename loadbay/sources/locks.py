@@ -24,10 +24,12 @@ def exclusive(folder: Folder, wait_seconds: float = 0) -> Iterator[None]:
     one sees the other. That needs no atomic operation and so holds on object stores too.
     """
     deadline = time.monotonic() + wait_seconds
+    pause = 0.05
     while (claim := _try_claim(folder)) is None:
         if time.monotonic() >= deadline:
             raise LockBusy(f"another job holds {folder.path}")
-        time.sleep(random.uniform(0.5, 2))
+        time.sleep(random.uniform(pause, 2 * pause))
+        pause = min(1.5 * pause, 1)
 
     finished = threading.Event()
 

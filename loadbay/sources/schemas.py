@@ -14,7 +14,8 @@ class Table:
     `verbatim` names text columns in which empty text is not turned into null on reading, because
     they are never empty or only compared with fixed codes. Filters on them reach the Parquet scan.
     With `many_partitions`, rows are gathered by `partition_by` before a write, since otherwise
-    every task would leave a tiny file in every partition.
+    every task would leave a tiny file in every partition. A table that is `dated_by` a time, which
+    must be the same whenever a key comes again, is partitioned by that time's day instead.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     verbatim: tuple[str, ...] = ()
     partition_by: str | None = None
     many_partitions: bool = False
+    dated_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -125,6 +127,12 @@ CARRIER_MESSAGES = Table(
     verbatim=("message_context", "msg_type"),
 )
 
+LABEL_RESPONSES = Table(
+    "label_responses",
+    ("req_resp_id",),
+    "req_resp_id bigint, message string, created_dttm timestamp_ntz",
+)
+
 FACILITIES = Table(
     "facilities",
     ("facility_alias_id",),
@@ -169,6 +177,7 @@ EXPORT_TABLES = {
         LABEL_DOCS,
         COMMAND_FEED,
         CARRIER_MESSAGES,
+        LABEL_RESPONSES,
         FACILITIES,
         ITEM_BOM,
         SETUP_CODES,

@@ -54,7 +54,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
-    return context.getCheckpointDir()
+    # In local mode there is one process, so its own temporary folder is shared.
+    return tempfile.gettempdir()

@@ -2,9 +2,11 @@
 
 Every write goes to a new folder and counts only once its marker file exists, so a job that stops
 half way leaves the table as it was. A merge writes just the changed rows; readers lay them over
-the last full copy. Nothing that was committed is ever rewritten or removed.
+the last full copy, or over the live export if there is none. Nothing that was committed is ever
+rewritten or removed.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,14 +14,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.times import instant
 from loadbay.sources.folders import Folder
 from loadbay.sources.schemas import Table
 
 DATA_PREFIX = "commit="
 MARKER_PREFIX = "_done-"
 
-# After this many merges the table is written out in full again, to keep reading cheap.
-MERGES_PER_FULL_COPY = 32
+# So many writes are bundled into one, and so many bundles into a larger one, to keep reading cheap.
+COMMITS_PER_BUNDLE = 32
+BUNDLE_PREFIX = "since_"
+
+# Rows that touch more days than this are compared with the whole of a dated table.
+MOST_PRUNED_DAYS = 400
 
 # A partition's rows are gathered in so many lanes; Spark splits further any that is still large.
 LANES_PER_PARTITION = 8
@@ -32,6 +39,22 @@ class Commit(NamedTuple):
     kind: str
     label: str
 
+    @property
+    def number(self) -> int:
+        """Its place among the table's writes."""
+        return int(self.name.split("-")[0])
+
+    @property
+    def first_number(self) -> int:
+        """The earliest write that it stands for: itself, unless it is a bundle."""
+        bundled = self.label.startswith(BUNDLE_PREFIX)
+        return int(self.label.split("_")[1]) if bundled else self.number
+
+    @property
+    def tier(self) -> int:
+        """0 for a plain write, 1 for a bundle of those, and so on."""
+        return int(math.log(self.number - self.first_number + 1, COMMITS_PER_BUNDLE))
+
 
 class StoredTable:
     """A keyed table in `path` that starts out empty, or as the rows that `seed` returns.
@@ -66,18 +89,27 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        full, later = self._since_full_copy()
-        parts = [self.rows_of(full)] if full else [self._seed()] if self._seed else []
-        last_merge = max((i for i, c in enumerate(later, 1) if c.kind == "merge"), default=0)
-        if last_merge:
-            changes = self._latest_changes(later[:last_merge])
-            parts = [part.join(changes, self.key, "left_anti") for part in parts]
-            parts.append(changes.where("deleted IS NOT TRUE").drop("deleted", "commit"))
-        if later[last_merge:]:
-            parts.append(self.rows_of(*later[last_merge:]))
-        if not parts:
-            return self._table.empty(self._spark)
-        return reduce(DataFrame.unionByName, parts).selectExpr(*self._table.columns)
+        return self._read("true")
+
+    def around(self, rows: DataFrame, margin: str = "INTERVAL 0 SECONDS") -> DataFrame:
+        """At least all of a dated table within a `margin`, of under a day, of the rows' times.
+
+        Each day that the rows touch is bounded by itself, so a late row adds only its own moment.
+        """
+        time = self._table.dated_by
+        moments = rows.selectExpr(f"explode(array({time} - {margin}, {time} + {margin})) AS at")
+        days = moments.groupBy(F.expr("CAST(at AS DATE)")).agg(F.min("at"), F.max("at"))
+        spans = days.take(MOST_PRUNED_DAYS + 1)
+        if len(spans) > MOST_PRUNED_DAYS:
+            return self.read()
+        wanted = [
+            f"(day = DATE '{day}' AND {time} BETWEEN {instant(first)} - 2 * {margin} "
+            f"AND {instant(last)} + 2 * {margin})"
+            if day
+            else "day IS NULL"
+            for day, first, last in spans
+        ]
+        return self._read(" OR ".join(wanted) or "false")
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given writes stored."""
@@ -113,14 +145,47 @@ class StoredTable:
         """Insert or overwrite the rows, one per key; delete the keys of those in `delete_when`."""
         changes = self._table.conform(rows, f"({delete_when}) AS deleted")
         written = self._commit("merge", changes, label)
-        _, later = self._since_full_copy()
-        if sum(commit.kind == "merge" for commit in later) >= MERGES_PER_FULL_COPY:
-            self.compact()
+        self.tidy()
         return written
 
+    def tidy(self) -> None:
+        """Bundle the latest writes if enough have piled up; only a table's one writer may."""
+        _, later = self._since_full_copy()
+        latest = later[-COMMITS_PER_BUNDLE:]
+        if len(latest) == COMMITS_PER_BUNDLE and latest[0].tier <= latest[-1].tier:
+            self._bundle(latest)
+            self.tidy()
+
     def compact(self) -> None:
-        """Write the table out in full, so that readers need none of the earlier folders."""
-        self.replace(self.read())
+        """Bring all writes into one. Changes to an exported table stay laid over the export."""
+        full, later = self._since_full_copy()
+        if full or not self._seed:
+            self.replace(self.read())
+        elif len(later) > 1:
+            self._bundle(later)
+
+    def _bundle(self, commits: list[Commit]) -> None:
+        label = f"{BUNDLE_PREFIX}{commits[0].first_number}_{commits[-1].number}"
+        if all(commit.kind == "append" for commit in commits):
+            self._commit("append", self.rows_of(*commits), label)
+        else:
+            changes = self._latest_changes(self._scan(commits))
+            self._commit("merge", changes.select(*self._table.columns, "deleted"), label)
+
+    def _read(self, wanted: str) -> DataFrame:
+        full, later = self._since_full_copy()
+        parts = [self._scan([full]).where(wanted)] if full else [self._seed()] if self._seed else []
+        last_merge = max((i for i, c in enumerate(later, 1) if c.kind == "merge"), default=0)
+        if last_merge:
+            changes = self._scan(later[:last_merge]).where(wanted)
+            changes = self._latest_changes(changes) if last_merge > 1 else changes
+            parts = [part.join(changes, self.key, "left_anti") for part in parts]
+            parts.append(changes.where("deleted IS NOT TRUE"))
+        if later[last_merge:]:
+            parts.append(self._scan(later[last_merge:]).where(wanted))
+        if not parts:
+            return self._table.empty(self._spark)
+        return reduce(DataFrame.union, (part.selectExpr(*self._table.columns) for part in parts))
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         if label and not label.isidentifier():
@@ -130,12 +195,15 @@ class StoredTable:
             if label and commit.label == label:
                 return self.rows_of(commit)
 
-        number = int(earlier[-1].name.split("-")[0]) + 1 if earlier else 1
+        number = earlier[-1].number + 1 if earlier else 1
         folder = self._folder.new_name(f"{DATA_PREFIX}{number:09d}-{kind}-{label}")
-        if self._table.many_partitions:
+        partition = "day" if self._table.dated_by else self._table.partition_by
+        if self._table.dated_by:
+            rows = rows.withColumn("day", F.col(self._table.dated_by).cast("date"))
+        if self._table.many_partitions or self._table.dated_by:
             laned = rows.withColumn("lane", F.pmod(F.hash(*self.key), F.lit(LANES_PER_PARTITION)))
-            rows = laned.hint("rebalance", self._table.partition_by, "lane").drop("lane")
-        rows.write.parquet(self._folder / folder, partitionBy=self._table.partition_by)
+            rows = laned.hint("rebalance", partition, "lane").drop("lane")
+        rows.write.parquet(self._folder / folder, partitionBy=partition)
 
         commit = Commit(folder.removeprefix(DATA_PREFIX), kind, label)
         if earlier and kind != "full" and self._scan([commit]).isEmpty():
@@ -145,25 +213,32 @@ class StoredTable:
         return self.rows_of(commit)
 
     def _since_full_copy(self) -> tuple[Commit | None, list[Commit]]:
-        commits = self.commits()
-        start = max((i for i, c in enumerate(commits, 1) if c.kind == "full"), default=0)
-        return (commits[start - 1] if start else None), commits[start:]
-
-    def _latest_changes(self, commits: list[Commit]) -> DataFrame:
-        changes = self._scan(commits)
-        if len(commits) == 1:
-            return changes
+        """The last full copy, and the later writes that no bundle has taken over."""
+        full, later = None, []
+        for commit in self.commits():
+            if commit.kind == "full":
+                full, later = commit, []
+            elif commit.first_number < commit.number:
+                later = [*(kept for kept in later if kept.number < commit.first_number), commit]
+            else:
+                later.append(commit)
+        return full, later
+
+    def _latest_changes(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return changes.withColumn("age", age).where("age = 1").drop("age")
 
     def _near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the key range of `rows`; Parquet statistics skip the other files."""
+        """The stored rows of the times, or else in the key range, of `rows`; no others are read."""
+        if self._table.dated_by:
+            return self.around(rows)
         leading = F.col(self.key[0])
         bounds = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
         kind = self._table.schema[self.key[0]].dataType
         return self.read().where(leading.between(*(F.lit(bound).cast(kind) for bound in bounds)))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._table.ddl}, deleted boolean, commit string")
+        day = ", day date" if self._table.dated_by else ""
+        reader = self._spark.read.schema(f"{self._table.ddl}, deleted boolean, commit string{day}")
         folders = [self._folder / (DATA_PREFIX + commit.name) for commit in commits]
         return reader.option("basePath", self._folder.path).parquet(*folders)

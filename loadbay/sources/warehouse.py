@@ -49,6 +49,7 @@ class Warehouse:
     docs = _current(schemas.LABEL_DOCS)
     feed = _current(schemas.COMMAND_FEED)
     messages = _current(schemas.CARRIER_MESSAGES)
+    label_answers = _current(schemas.LABEL_RESPONSES)
     facilities = _current(schemas.FACILITIES)
     bom = _current(schemas.ITEM_BOM)
     setup = _current(schemas.SETUP_CODES)

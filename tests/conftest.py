@@ -36,6 +36,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any time that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

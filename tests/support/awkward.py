@@ -41,6 +41,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "facilities": _facilities(draw),
         "item_bom": draw.numbered("bom_id", _bom(draw)),
         "setup_codes": draw.numbered("setup_id", _setup(draw)),
+        "label_responses": draw.as_log("req_resp_id", _label_answers(draw)),
     }
 
 
@@ -396,6 +397,11 @@ def _messages(draw: _Draws) -> list[dict]:
     ]
 
 
+def _label_answers(draw: _Draws) -> list[dict]:
+    creates = [m for m in _messages(draw) if m["message_context"] == codes.CREATE_CONTEXT]
+    return [{"message": m["message"], "created_dttm": m["created_dttm"]} for m in creates[:120]]
+
+
 def _facilities(draw: _Draws) -> list[dict]:
     def address(pick):
         texts = ("facility_name", "address_1", "address_2", "address_3", "city", "state_prov")

@@ -30,7 +30,9 @@ class Export(os.PathLike):
             if name in tables or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
                 rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(table.schema))
-                pq.write_table(rows, folder / f"part-{len(os.listdir(folder))}.parquet")
+                # A running stream must not see the file before it is whole.
+                pq.write_table(rows, folder / "_draft")
+                (folder / "_draft").rename(folder / f"part-{len(os.listdir(folder))}.parquet")
         return self
 
     @cache
@@ -48,11 +50,19 @@ class Export(os.PathLike):
     @cache
     def by_sql(self, name: str) -> list[dict]:
         """The result of one of the library's DuckDB statements."""
+        return self.by_sql_with(name)
+
+    def by_sql_with(self, name: str, **replaced: list[dict]) -> list[dict]:
+        """The result of a statement if some tables held the given rows instead of their own."""
         with duckdb.connect() as database:
-            for table in EXPORT_TABLES:
+            for table, declared in EXPORT_TABLES.items():
                 path = self.folder / f"{table}.parquet"
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+                if table in replaced:
+                    schema = to_arrow_schema(declared.schema)
+                    database.register(table, pa.Table.from_pylist(replaced[table], schema))
+                else:
+                    files = path / "*.parquet" if path.is_dir() else path
+                    database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
             result = database.sql(statement(name))
             columns = result.columns
             return [dict(zip(columns, row)) for row in result.fetchall()]

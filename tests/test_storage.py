@@ -6,9 +6,10 @@ import pytest
 from loadbay.sources import locks
 from loadbay.sources import stored as stored_module
 from loadbay.sources.folders import Folder
-from loadbay.sources.schemas import Table
+from loadbay.sources.schemas import ASN_MESSAGES, CARTONS, LABEL_DOCS, Table
 from loadbay.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from loadbay.sources.stored import StoredTable
+from loadbay.sources.warehouse import Warehouse
 from tests.support.results import values
 from tests.support.stops import stopped_before_committing
 
@@ -62,15 +63,42 @@ def test_a_write_without_news_leaves_no_folder(table, rows, tmp_path):
     assert os.listdir(tmp_path / "notes") == before
 
 
-def test_many_merges_end_in_a_full_copy(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_module, "MERGES_PER_FULL_COPY", 2)
-    table.merge(rows("(1, 'A')"), "early")
-    table.merge(rows("(2, 'B')"))
-    assert table.commits()[-1].kind == "full"
-    assert values(table.read()) == [(1, "A"), (2, "B")]
+def test_many_writes_are_bundled_in_tiers_and_keep_their_labels(table, rows, monkeypatch):
+    monkeypatch.setattr(stored_module, "COMMITS_PER_BUNDLE", 3)
+    table.merge(rows("(1, 'A'), (2, NULL)"), "early", delete_when="text IS NULL")
+    for number in range(3, 11):
+        table.merge(rows(f"({number}, 'new'), (0, '{number}')"))
+    assert values(table.read()) == [(0, "10"), (1, "A"), *((n, "new") for n in range(3, 11))]
+    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == 1
     assert table.labelled("early") is not None
 
 
+@pytest.mark.parametrize("declared", [ASN_MESSAGES, CARTONS, LABEL_DOCS], ids=lambda t: t.name)
+def test_a_compacted_table_goes_on_seeing_its_export(spark, export, store, declared):
+    (key,) = declared.key
+    export.add(**{declared.name: [{key: 1}, {key: 2}]})
+    table = Warehouse(spark, export, store).stored(declared)
+    table.merge(table.read().where(f"{key} = 1"), delete_when="true")
+    table.merge(table.read().replace(2, 3, key))
+    table.compact()
+    export.add(**{declared.name: [{key: 4}]})
+    assert values(table.read(), key) == [2, 3, 4]
+
+
+def test_a_very_late_row_reads_only_its_own_day_besides(spark, tmp_path):
+    ledger = Table("ledger", ("id",), "id bigint, at timestamp_ntz", dated_by="at")
+    table = StoredTable(spark, ledger, f"{tmp_path}/ledger")
+    hourly = "IF(id = 0, NULL, TIMESTAMP_NTZ '2024-06-01' + make_dt_interval(0, int(id))) AS at"
+    month = spark.range(720).selectExpr("id", hourly)
+    table.append(month.where("id != 718"))
+    for path in tmp_path.glob("ledger/*/day=2024-06-*/*.parquet"):
+        if path.parent.name[-2:] not in ("01", "02", "30"):
+            path.write_bytes(b"deliberately broken, to prove that it is not opened")
+    batch = month.where("id IN (0, 24, 718, 719)")
+    assert values(table.unseen(batch), "id") == [718]
+    assert {23, 25} <= set(values(table.around(batch.where("id = 24"), "INTERVAL 1 HOUR"), "id"))
+
+
 def test_a_folder_removes_only_what_it_named(spark, tmp_path):
     (tmp_path / "theirs").touch()
     with pytest.raises(ValueError):
