@@ -71,8 +71,32 @@ INVOICED_ALTERNATES = ("UWGD", "UW3D", "UW2D", "UW1D", "UEGD", "UE3D", "UE2D", "
 PARCEL_VIAS = (
     *INTERNATIONAL_VIAS,
     *CARRIER_VIA_OF,
-    *"FA1D FA2D FAGD FE1D FE2D FEGD FW1D FW2D FWGD".split(),
-    *"UA3D UE1D UE2D UE3D UEGD UP1D UP2D UPCN UPG UPWW USTD UW1D UW2D UW3D UWEX UWGD UWSS".split(),
+    "FA1D",
+    "FA2D",
+    "FAGD",
+    "FE1D",
+    "FE2D",
+    "FEGD",
+    "FW1D",
+    "FW2D",
+    "FWGD",
+    "UA3D",
+    "UE1D",
+    "UE2D",
+    "UE3D",
+    "UEGD",
+    "UP1D",
+    "UP2D",
+    "UPCN",
+    "UPG",
+    "UPWW",
+    "USTD",
+    "UW1D",
+    "UW2D",
+    "UW3D",
+    "UWEX",
+    "UWGD",
+    "UWSS",
 )
 
 # Cartons that the carrier service expects in one load request.

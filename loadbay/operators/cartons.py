@@ -54,7 +54,7 @@ def contents(lines: DataFrame, bom: DataFrame) -> DataFrame:
         "CAST(sum(quantity_dtl * unit_weight_dtl) AS DECIMAL(27, 4)) AS item_ounces",
     )
     return summarise(
-        join_dimension(lines, items, "item_id"),
+        join_dimension(lines, items, "item_id", row_id=["lpn_id"]),
         ["lpn_id"],
         "count(component_rows) AS known_lines",
         "sum(size_value) AS units",

@@ -52,14 +52,15 @@ def dutiable_items(
         ["lpn_id"],
         ["lpn_detail_id"],
         "left_semi",
+        keyed_like=lines,
     )
     dutiable = bom.where("tariff IS NOT NULL")
     components = dutiable.selectExpr("item_id_hdr AS item_id", "item_id_dtl", "bom_id")
     order = ["item_id_dtl", "lpn_detail_id", "bom_id"]
     # Only ids are sorted; the long tariff texts join them afterwards.
-    items = join_dimension(ordered, components, "item_id", "inner")
+    items = join_dimension(ordered, components, "item_id", "inner", ["lpn_detail_id"])
     items = with_rank(items, "line_number", ["lpn_id"], order, order, keyed_like=lines)
-    items = join_dimension(items, dutiable.drop("item_id_dtl"), "bom_id", "inner")
+    items = join_dimension(items, dutiable.drop("item_id_dtl"), "bom_id", "inner", order)
     origins = code_rows(setup, "COUNTRY").selectExpr(
         "code_id AS cntry_of_orgn", "code_value AS origin_number"
     )

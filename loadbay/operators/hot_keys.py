@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ class HotKeys(NamedTuple):
     slices: int
 
 
+_probed: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys | None]] = WeakKeyDictionary()
+
+
 def may_have_hot_keys(rows: DataFrame) -> bool:
     """Whether the rows' inputs are large enough to hold a hot key at all."""
     return input_bytes(rows) >= _threshold(rows) * STORED_BYTES_PER_ROW
@@ -43,10 +47,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that alone outweigh an average shuffle partition, or None if there is none.
 
     The counts come from a random probe. They decide only where rows are processed, never which,
-    so a key that is misjudged costs time and changes no result.
+    so a key that is misjudged costs time and changes no result. A frame is probed once per key.
     """
-    if not may_have_hot_keys(rows):
-        return None
+    known = _probed.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _probe(rows, keys) if may_have_hot_keys(rows) else None
+    return known[tuple(keys)]
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     threshold = _threshold(rows)
     fraction = min(1.0, PROBED_ROWS_PER_HOT_KEY / threshold)
     fingerprint = F.xxhash64(*keys)

@@ -1,19 +1,54 @@
 """Joins that check a side's size before broadcasting it, and that split keys with too many rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.hot_keys import find_hot_keys, may_have_hot_keys
 from loadbay.operators.sizing import is_broadcast_by_spark, is_small
+from loadbay.sources.scratch import materialize
+
+# The most ids that are sent to every executor at once.
+IDS_PER_BROADCAST = 2_000_000
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
-    """Join a lookup table by broadcast if it is as small as expected, else by shuffle."""
-    return rows.join(F.broadcast(dimension) if is_small(dimension) else dimension, keys, how)
+    """Join a lookup table by broadcast if it is as small as expected, else by shuffle.
+
+    Rows that may be unevenly keyed name a `row_id`, by which `lookup` then splits their hot keys.
+    """
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), keys, how)
+    if row_id:
+        return lookup(rows, dimension, [keys] if isinstance(keys, str) else keys, row_id, how)
+    return rows.join(dimension, keys, how)
+
+
+def pick_by_id(rows: DataFrame, ids: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The bulky rows that have one of the numeric ids, in portions, without shuffling any row.
+
+    Each portion broadcasts a bounded range of the ids, and its scan skips the files outside it.
+    """
+    if is_small(ids):
+        yield rows.join(F.broadcast(ids.select(key)), key, "left_semi")
+        return
+    ids = materialize(ids.select(key).distinct())
+    total, low, last = ids.agg(F.count("*"), F.min(key), F.max(key)).first()
+    portions = math.ceil(total / IDS_PER_BROADCAST)
+    shares = [portion / portions for portion in range(1, portions)]
+    cuts = ids.agg(F.percentile_approx(key, shares, 100 * portions)).first()[0] if shares else []
+    for high in [*cuts, last] if total else []:
+        within = F.col(key).between(low, high)
+        yield rows.where(within).join(F.broadcast(ids.where(within)), key, "left_semi")
+        low = high + 1
 
 
 def listed(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:

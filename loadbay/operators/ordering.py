@@ -85,6 +85,30 @@ def with_neighbours(
     return within(rows.where(~hot.test), keys).unionByName(completed)
 
 
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Replace each of the `values` by its greatest among the rows of the key up to this one."""
+
+    def so_far(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        frame = Window.partitionBy(*groups).orderBy(*order)
+        frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumns({value: F.max(value).over(frame) for value in values})
+
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return so_far(rows, keys)
+
+    sliced = _sliced(rows.where(hot.test), keys, order)
+    ends = sliced.groupBy(*keys, "slice").agg(*(F.max(value).alias(value) for value in values))
+    before = [F.max(value).over(_earlier_rows(keys, ["slice"])).alias(value) for value in values]
+    beyond = ends.select(*keys, "slice", F.struct(*before).alias("before"))
+    completed = _with_slice_summary(so_far(sliced, [*keys, "slice"]), beyond, keys).withColumns(
+        {value: F.greatest(value, f"before.{value}") for value in values}
+    )
+    return so_far(rows.where(~hot.test), keys).unionByName(completed.select(*rows.columns))
+
+
 def first_at_or_after(
     rows: DataFrame,
     time: str,
@@ -130,12 +154,17 @@ def with_fresh_ids(rows: DataFrame, name: str, keys: Sequence[str], above: int)
 
     Each of many lanes hands out every n-th number, so there are small gaps but no global sort.
     """
-    lanes = 4 * shuffle_partitions(rows)
+    lanes = id_span(rows, 1)
     lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
     return rows.withColumn(name, (place - 1) * lanes + lane + (above + 1))
 
 
+def id_span(rows: DataFrame, count: int) -> int:
+    """How far above its start `with_fresh_ids` can get with so many of these rows."""
+    return 4 * shuffle_partitions(rows) * count
+
+
 def highest(*numbers: DataFrame) -> int:
     """The greatest value in any of the one-column frames, and at least 0."""
     union = reduce(DataFrame.union, numbers).toDF("number")

@@ -60,9 +60,9 @@ def shipped_base_items(cartons: DataFrame, lines: DataFrame, paths: DataFrame) -
         ["lpn_detail_id"],
         "left_semi",
     )
-    rows = join_dimension(rows, unfinished_packs(paths), "item_id", "left_anti")
+    rows = join_dimension(rows, unfinished_packs(paths), "item_id", "left_anti", ["lpn_detail_id"])
     too_many = "raise_error('the units in item ' || item_id || ' do not fit a bigint')"
-    unpacked = join_dimension(rows, paths, "item_id").selectExpr(
+    unpacked = join_dimension(rows, paths, "item_id", row_id=["lpn_detail_id"]).selectExpr(
         "coalesce(part, item_id) AS item_id",
         "lpn_id",
         f"coalesce(size_value, 0) * IF(part IS NULL, 1, coalesce(factor, {too_many})) AS units",

@@ -80,3 +80,13 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, rows, configure,
     configure(BROADCAST_BYTES, 100)
     joins.join_dimension(rows, dimension, "key").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_running_maximum_carries_across_slices(rows):
+    so_far = F.max("mark").over(Window.partitionBy("key").orderBy("place", "id"))
+    found = ordering.with_running_max(rows, ["key"], ["place", "id"], ["mark"])
+    assert_same_rows(found, records(rows.withColumn("mark", so_far)))
+
+
+def test_a_frame_is_probed_once_per_key(rows):
+    assert find_hot_keys(rows, ["key"]) is find_hot_keys(rows, ["key"])
