@@ -40,7 +40,7 @@ _CARTON_INPUTS = (
 
 @dataclass(frozen=True)
 class Sources:
-    """The tables that history rows are made from and checked against."""
+    """The tables that history rows are made from."""
 
     history: DataFrame
     shipments: DataFrame
@@ -50,10 +50,9 @@ class Sources:
     bom: DataFrame
     scans: DataFrame
     setup: DataFrame
-    notices: DataFrame
 
     def only(self, wanted: DataFrame) -> "Sources":
-        """The same tables, cut down to the shipments that `wanted` names."""
+        """The same tables, cut down to the shipments in the one column of `wanted`."""
         cartons, lines = self.cartons, self.lines
         if is_small(wanted) and not is_small(lines):
             cartons = materialize(prefilter(cartons.select(*_CARTON_INPUTS), wanted, SHIPMENT))
@@ -64,6 +63,7 @@ class Sources:
             shipments=self.shipments.join(wanted, SHIPMENT, "left_semi"),
             cartons=cartons,
             lines=lines,
+            scans=prefilter(self.scans, wanted.toDF("ref_field_1"), "ref_field_1"),
             invoice_records=prefilter(self.invoice_records, wanted, SHIPMENT),
         )
 

@@ -5,16 +5,15 @@ copies of a notice that was delivered twice.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.functions.text import one_of
 from loadbay.functions.xml_reader import Each, with_xml_fields
 from loadbay.operators.cartons import ON_BOARD
 from loadbay.operators.grouping import first_by, summarise
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import join_dimension, lookup
 from loadbay.operators.shipments import SHIPMENT
-from loadbay.operators.sizing import is_small, spread
+from loadbay.operators.sizing import spread
 from loadbay.sources.scratch import materialize
 
 IS_NOTICE = one_of("msg_type", (CARTON_NOTICE, ORDER_NOTICE))
@@ -24,6 +23,9 @@ NEEDS_REFERENCE = f"""((reference_id IS NULL AND (
     (msg_type = '{CARTON_NOTICE}' AND result_code = 25)
     OR (msg_type = '{ORDER_NOTICE}' AND is_msg_stored = 1))) IS TRUE)"""
 
+# A notice that cannot say where it belongs concerns every check.
+UNPLACED = "(coalesce(reference_id, 'ERROR') = 'ERROR')"
+
 # When a notice counts towards its shipment: it is usable and was sent after the invoice.
 COUNTS = "(status = 'ok' AND created_dttm > invoice_date)"
 
@@ -51,6 +53,11 @@ _REFERENCE = f"""CASE WHEN NOT {NEEDS_REFERENCE} THEN reference_id
                       WHEN size(asns) > 0 THEN get(asns, 0).shipment
                       WHEN msg_type = '{CARTON_NOTICE}' THEN 'ERROR' END"""
 
+_OUTCOME = f"""CASE WHEN NOT {NEEDS_REFERENCE} THEN 'kept'
+                    WHEN size(asns) = 0 THEN 'error'
+                    WHEN get(asns, 0).shipment IS NULL THEN 'no_id'
+                    ELSE 'filled' END"""
+
 _STATUS = f"""CASE
     WHEN NOT well_formed THEN 'malformed'
     WHEN size(lines) = 0 THEN 'no_lines'
@@ -60,7 +67,7 @@ _STATUS = f"""CASE
 
 
 def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
-    """Each notice with its `lines`, filled reference and status; copies remain.
+    """Each notice with its `lines`, status, filled reference and how that went; copies remain.
 
     Only `with_names` does a line name its item or order, which no total needs. `raw_text` is the
     body of a notice that is not usable, and null for the others.
@@ -75,6 +82,7 @@ def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
         .selectExpr(
             "message_id",
             "msg_type",
+            f"{_OUTCOME} AS outcome",
             f"{_REFERENCE} AS reference_id",
             "created_dttm",
             f"{_STATUS} AS status",
@@ -117,22 +125,6 @@ def flatten_lines(notices: DataFrame) -> DataFrame:
     )
 
 
-def fill_references(messages: DataFrame) -> DataFrame:
-    """The messages that lack a reference, once each, with the one in their body and an outcome."""
-    lacking = messages.where(f"{IS_NOTICE} AND {NEEDS_REFERENCE}").distinct()
-    return (
-        with_xml_fields(lacking, "xml_body", {"asns": Each(_ASN, _HEAD)})
-        .withColumn("reference_id", F.expr(_REFERENCE))
-        .selectExpr(
-            *messages.columns,
-            "well_formed",
-            """CASE WHEN size(asns) = 0 THEN 'error'
-                    WHEN reference_id IS NULL THEN 'no_id'
-                    ELSE 'filled' END AS outcome""",
-        )
-    )
-
-
 def kept_references(messages: DataFrame) -> DataFrame:
     """The messages whose reference stays as it is, once each; their bodies are never read."""
     return (
@@ -144,12 +136,11 @@ def kept_references(messages: DataFrame) -> DataFrame:
 
 
 def possibly_about(messages: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Spare the parser the messages that refer to other shipments, if that needs no shuffle."""
-    if not is_small(shipments):
-        return messages
-    wanted = F.broadcast(shipments.selectExpr(f"{SHIPMENT} AS reference_id", "true AS wanted"))
-    marked = messages.join(wanted, "reference_id", "left")
-    return marked.where(f"wanted OR {NEEDS_REFERENCE}").drop("wanted")
+    """The ids of the notices that refer to one of the shipments, or to none; no body is read."""
+    heads = messages.where(IS_NOTICE).select("message_id", "reference_id")
+    wanted = shipments.selectExpr(f"{SHIPMENT} AS reference_id", "true AS wanted")
+    marked = join_dimension(heads, wanted, "reference_id", row_id=["message_id"])
+    return marked.where(f"wanted OR {UNPLACED}").select("message_id")
 
 
 def with_invoice_date(notices: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from loadbay.operators.joins import listed
 from loadbay.operators.notices import with_sums
 from loadbay.operators.shipments import SHIPMENT, invoice_records
 from loadbay.plans.notices.checks import notice_sums
-from loadbay.plans.notices.intake import store_references
 from loadbay.plans.together import together
 from loadbay.sources.schemas import SHIPMENT_HISTORY, Table
 from loadbay.sources.scratch import materialize
@@ -68,7 +67,7 @@ def history_catch_up(
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     with warehouse.lock(HISTORY_LOCK):
-        sheet = _prepare_with_references(warehouse, history_sources(warehouse), as_of)
+        sheet = prepare_pass(warehouse, history_sources(warehouse), as_of)
         sheet, changes = history.settle(sheet)
         report = spark.range(1).select(F.posexplode(F.lit(changes)))
         warehouse.stored(CATCH_UP_PASSES).add_new(
@@ -114,7 +113,6 @@ def history_sources(
         bom=warehouse.bom,
         scans=warehouse.scans,
         setup=warehouse.setup,
-        notices=warehouse.notices,
     )
     if shipments is None:
         return sources
@@ -128,14 +126,14 @@ def run_pass(
     strict: bool = False,
 ) -> DataFrame:
     """Make the pass for `as_of` unless it has been made, and return the rows that it stored."""
-    label = f"pass_{as_of:%Y%m%d_%H%M%S}"
+    label = f"{'strict_pass' if strict else 'pass'}_{as_of:%Y%m%d_%H%M%S}"
     if shipments is not None:
         label += "_" + sha256(repr(sorted(set(shipments))).encode()).hexdigest()[:16]
     table = warehouse.stored(SHIPMENT_HISTORY)
     with warehouse.lock(HISTORY_LOCK):
         if (earlier := table.labelled(label)) is not None:
             return earlier
-        sheet = _prepare_with_references(warehouse, history_sources(warehouse, shipments), as_of)
+        sheet = prepare_pass(warehouse, history_sources(warehouse, shipments), as_of)
         write = table.replace if shipments is None else table.merge
         return write(history.maintain(sheet, strict), label)
 
@@ -149,7 +147,7 @@ def prepare_pass(warehouse: Warehouse, sources: history.Sources, as_of: datetime
     due = history.checked_by_pass(sheet)
     sums, _ = together(
         warehouse.spark,
-        lambda: notice_sums(warehouse, "history_maintenance_pass", due, sources.notices),
+        lambda: notice_sums(warehouse, "history_maintenance_pass", due),
         lambda: queue_events(warehouse, history.events_of_pass(sheet)),
     )
     return with_sums(sheet, sums)
@@ -158,14 +156,3 @@ def prepare_pass(warehouse: Warehouse, sources: history.Sources, as_of: datetime
 def queue_events(warehouse: Warehouse, events: DataFrame) -> None:
     """Hand events to the downstream export, each at most once."""
     warehouse.stored(EXPORT_EVENTS).add_new(events)
-
-
-def _prepare_with_references(
-    warehouse: Warehouse, sources: history.Sources, as_of: datetime
-) -> DataFrame:
-    sheet, _ = together(
-        warehouse.spark,
-        lambda: prepare_pass(warehouse, sources, as_of),
-        lambda: store_references(warehouse, sources.notices),
-    )
-    return sheet

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import history, notices, shipments, volumes
-from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.joins import among, asked_for
 from loadbay.operators.shipments import HEADER, SHIPMENT
+from loadbay.plans.notices.checks import dated_notices
+from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 
@@ -102,8 +103,8 @@ def history_verify_strict(
     warehouse = Warehouse(spark, export_dir, store_dir)
     step = history.verify(strict=True)
     due = history.paired(warehouse.history, warehouse.shipments).where(step.selects)
-    totals = cheap_to_probe(notices.message_totals(notices.possibly_about(warehouse.notices, due)))
-    summed = notices.with_sums(due, notices.sum_notices(notices.with_invoice_date(totals, due)))
+    totals = dated_notices(warehouse, materialize(due.select(SHIPMENT, "invoice_date")))
+    summed = notices.with_sums(due, notices.sum_notices(totals))
     masked = f"{history.FAILS_CARTON_CHECK} AND {history.ORDERS_AGREE} AS masked"
     checked = step.alone(summed.selectExpr("*", masked))
     return checked.select(SHIPMENT, "shipment_status", "invoice_verified", "masked")

@@ -101,7 +101,7 @@ def history_mark_invoiced(
         dates = due.selectExpr(SHIPMENT, "first_shipped AS invoice_date")
         sums, _ = together(
             spark,
-            lambda: notice_sums(warehouse, "history_mark_invoiced", dates, warehouse.notices),
+            lambda: notice_sums(warehouse, "history_mark_invoiced", dates),
             lambda: queue_events(warehouse, history.export_events(due, invoiced="true")),
         )
         return warehouse.stored(SHIPMENT_HISTORY).merge(step.alone(with_sums(due, sums)))
@@ -123,7 +123,7 @@ def history_verify_invoiced(
     with warehouse.lock(HISTORY_LOCK):
         rows = among(warehouse.history, SHIPMENT, shipments)
         due = history.paired(rows, warehouse.shipments).where(step.selects)
-        sums = notice_sums(warehouse, "history_verify_invoiced", due, warehouse.notices)
+        sums = notice_sums(warehouse, "history_verify_invoiced", due)
         found = with_sums(due, sums).selectExpr(
             "*",
             "shipment_status AS old_status",

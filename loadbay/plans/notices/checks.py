@@ -6,29 +6,37 @@ from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.operators import history, notices
 from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.shipments import SHIPMENT
+from loadbay.plans.notices.intake import quarantine_unreadable, read_once
+from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 
-def notice_sums(warehouse: Warehouse, job: str, due: DataFrame, messages: DataFrame) -> DataFrame:
+def dated_notices(warehouse: Warehouse, dates: DataFrame, of_type: str = "true") -> DataFrame:
+    """Readings `with_invoice_date`, among them all that concern the shipments in `dates`."""
+    readings = read_once(warehouse, notices.possibly_about(warehouse.notices.where(of_type), dates))
+    return notices.with_invoice_date(readings.where(of_type), dates)
+
+
+def notice_sums(warehouse: Warehouse, job: str, due: DataFrame, of_type: str = "true") -> DataFrame:
     """Sum the notices of the shipments that are `due` a check, since each one's invoice_date.
 
     What keeps a check from being fair is listed under the job's errors: a missing invoice date,
     and an unusable notice that belongs to one of these shipments or cannot say where it belongs.
     """
     dates = materialize(due.select(SHIPMENT, "invoice_date"))
-    read = materialize(notices.message_totals(notices.possibly_about(messages, dates)))
-    totals = notices.with_invoice_date(read, dates)
-    unusable = totals.where(
-        f"status != 'ok' AND ({SHIPMENT} IS NOT NULL OR coalesce(reference_id, 'ERROR') = 'ERROR')"
-    )
-    list_errors(
-        warehouse,
-        job,
+    totals = dated_notices(warehouse, dates, of_type)
+    unusable = totals.where(f"status != 'ok' AND ({SHIPMENT} IS NOT NULL OR {notices.UNPLACED})")
+    errors = (
         problems(unusable, "notice", "message_id", "status"),
         problems(dates.where("invoice_date IS NULL"), "shipment", SHIPMENT, "'no_invoice_date'"),
     )
+    together(
+        warehouse.spark,
+        lambda: list_errors(warehouse, job, *errors),
+        lambda: quarantine_unreadable(warehouse, totals),
+    )
     return notices.sum_notices(totals)
 
 
@@ -86,5 +94,5 @@ def asn_resend_audit(
 
 def _check(warehouse: Warehouse, job: str, step: history.Step, notice_type: str) -> DataFrame:
     due = warehouse.history.where(step.selects)
-    messages = warehouse.notices.where(f"msg_type = '{notice_type}'")
-    return step.alone(notices.with_sums(due, notice_sums(warehouse, job, due, messages)))
+    sums = notice_sums(warehouse, job, due, f"msg_type = '{notice_type}'")
+    return step.alone(notices.with_sums(due, sums))

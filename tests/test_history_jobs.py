@@ -7,10 +7,11 @@ from loadbay.operators.sizing import BROADCAST_BYTES, input_bytes
 from loadbay.plans.history import close_out, maintenance, reports, steps
 from loadbay.plans.history.maintenance import CATCH_UP_PASSES, EXPORT_EVENTS, HISTORY_LOCK
 from loadbay.plans.notices import checks
+from loadbay.plans.notices.intake import referenced_notices
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.locks import LockBusy
 from loadbay.sources.problems import ERRORS
-from loadbay.sources.schemas import ASN_MESSAGES, SHIPMENT_HISTORY
+from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.warehouse import Warehouse
 from tests.expected import expected_rows
 from tests.support.awkward import SHIPMENTS
@@ -61,7 +62,8 @@ def test_a_pass_that_stops_is_finished_by_a_rerun(spark, awkward, store):
     events = expected_rows("history_export_events", awkward)
     assert_same_rows(stored(spark, awkward, store, EXPORT_EVENTS), events)
     filled = expected_rows("asn_reference_backfill", awkward)
-    references = values(stored(spark, awkward, store, ASN_MESSAGES), "message_id", "reference_id")
+    merged = referenced_notices(Warehouse(spark, awkward, store))
+    references = values(merged, "message_id", "reference_id")
     assert set(references) == {(row["message_id"], row["reference_id"]) for row in filled}
 
 
@@ -103,6 +105,12 @@ def test_the_steps_run_one_by_one_add_up_to_a_pass(spark, awkward, store):
     assert events == sorted((row["tc_shipment_id"], row["event_type"]) for row in raised)
 
 
+def test_a_strict_pass_is_not_taken_for_the_ordinary_one_of_its_time(spark, miscounted, store):
+    for strict, status in (True, 82), (False, 84):
+        passed = maintenance.history_maintenance_pass(spark, miscounted, store, strict=strict)
+        assert values(passed, "shipment_status") == [status]
+
+
 @pytest.mark.parametrize(("strict", "status"), [(False, 85), (True, 82)])
 def test_only_a_strict_pass_keeps_a_carton_mismatch_visible(spark, miscounted, strict, status):
     passed = maintenance.history_maintenance_pass(spark, miscounted, strict=strict)
