@@ -31,6 +31,7 @@ RISK_FEATURES = 1024
 # A printer's own hourly pattern weighs as much as the common one once it has so many prints.
 PRINTS_FOR_OWN_PATTERN = 1000
 
+BASELINE_DAYS = 23
 HOURS_PER_WEEK = 168
 
 
@@ -151,37 +152,38 @@ def forecast_week(hourly: DataFrame, holdout_start: datetime) -> DataFrame:
 
     An hour gets that weekday's median volume, times the printer's share of all prints, times the
     share of that hour of day, in which a quiet printer leans on the pattern of all printers.
-    `baseline_prints` is the printer's plain mean for that hour of day.
+    `baseline_prints` is the printer's plain mean for that hour of day over the last 23 days.
     """
     first_day = f"DATE '{holdout_start:%Y-%m-%d}'"
     train = hourly.where(f"day < {first_day}")
     days = summarise(train, ["day"], "sum(prints) AS prints")
-    weekdays = days.groupBy(F.expr("weekday(day)")).agg(F.median("prints"), F.count("*")).collect()
+    weekdays = days.groupBy(F.expr("weekday(day)")).agg(F.median("prints")).collect()
     by_hour = dict(train.groupBy("hour").sum("prints").collect())
     total = sum(by_hour.values()) or 1
-    medians = {weekday: median for weekday, median, _ in weekdays}
+    medians = dict(weekdays)
     usual = sum(medians.values()) / max(len(medians), 1)
     day_volume = F.lit([float(medians.get(weekday, usual)) for weekday in range(7)])
     common_share = F.lit([by_hour.get(hour, 0) / total for hour in range(24)])
 
+    recent = f"sum(IF(day >= date_sub({first_day}, {BASELINE_DAYS}), prints, 0)) AS recent"
     printers = summarise(
-        summarise(train, ["printer", "hour"], "sum(prints) AS prints"),
+        summarise(train, ["printer", "hour"], "sum(prints) AS prints", recent),
         ["printer"],
         "sum(prints) AS own_total",
-        "map_from_entries(collect_list(struct(hour, prints))) AS own_hours",
+        "map_from_entries(collect_list(struct(hour, struct(prints, recent)))) AS own_hours",
     )
     grid = printers.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS n").selectExpr(
         "printer",
         "own_total",
         f"date_add({first_day}, int(n div 24)) AS day",
         "n % 24 AS hour",
-        "coalesce(try_element_at(own_hours, hour), 0) AS own_prints",
+        "coalesce(try_element_at(own_hours, hour).prints, 0) AS own_prints",
+        "coalesce(try_element_at(own_hours, hour).recent, 0) AS recent_prints",
     )
     hour_share = (F.col("own_prints") + PRINTS_FOR_OWN_PATTERN * common_share[F.col("hour")]) / (
         F.col("own_total") + PRINTS_FOR_OWN_PATTERN
     )
     predicted = day_volume[F.expr("weekday(day)")] * F.col("own_total") / total * hour_share
-    training_days = max(sum(count for _, _, count in weekdays), 1)
     return (
         grid.join(hourly, ["printer", "day", "hour"], "left")
         .withColumn("predicted_prints", predicted)
@@ -190,7 +192,7 @@ def forecast_week(hourly: DataFrame, holdout_start: datetime) -> DataFrame:
             "CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS hour_start",
             "coalesce(prints, 0) AS actual_prints",
             "predicted_prints",
-            f"own_prints / {training_days} AS baseline_prints",
+            f"recent_prints / {BASELINE_DAYS} AS baseline_prints",
         )
     )
 

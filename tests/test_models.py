@@ -12,6 +12,7 @@ from loadbay.plans.models import learning
 from loadbay.plans.models.learning import DEFAULT_HOLDOUT_START as HOLDOUT
 from loadbay.plans.models.learning import MODEL_QUALITY
 from tests.brute_force.cartons import outbound
+from tests.support.feeds import commands
 from tests.support.results import records, stored, values
 
 
@@ -148,9 +149,16 @@ def test_the_forecast_beats_the_hourly_mean(spark, large, store):
     assert [quality["model_value"], quality["baseline_value"]] == pytest.approx([error, baseline])
 
 
+def test_the_baseline_averages_over_23_calendar_days(spark, export, store):
+    stamps = ["20240610_0900"] * 23 + ["20240531_0900"]
+    export.add(command_feed=commands(*(f"{stamp} : Printer|7|Q1|" for stamp in stamps)))
+    learning.print_volume_forecast(spark, export, store)
+    assert reported(spark, export, store)["baseline_value"] == 7
+
+
 def test_later_commands_change_no_forecast(spark, sample, export):
-    commands = sample.by_sql("accepted_commands")
-    later = {c["feed_id"] for c in commands if c["command_time"] and c["command_time"] >= HOLDOUT}
+    accepted = sample.by_sql("accepted_commands")
+    later = {c["feed_id"] for c in accepted if c["command_time"] and c["command_time"] >= HOLDOUT}
     export.add(
         command_feed=[vars(row) for row in sample.rows("command_feed") if row.feed_id not in later]
     )
