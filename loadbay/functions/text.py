@@ -45,9 +45,10 @@ def site_code(value: str) -> str:
 
 
 def folder_name(value: str) -> str:
-    """The value if any file system takes it as a folder name, else 'other'."""
-    plain = quoted(r"^[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z")
-    return f"IF({value} RLIKE {plain}, {value}, 'other')"
+    """A folder name that no other value has: URL-encoded, with a digest in place of a long tail."""
+    escaped = f"url_encode({value})"
+    shortened = f"left({escaped}, 64) || '~' || sha2({value}, 256)"
+    return f"coalesce(IF(length({escaped}) <= 64, {escaped}, {shortened}), '~none')"
 
 
 def fill(template: str, **values: str) -> str:

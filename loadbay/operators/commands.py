@@ -1,14 +1,15 @@
 """Commands of the form `Type|Value|Printer|`, from log lines and from the heads of print files."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from loadbay import codes
-from loadbay.functions.text import fill, one_of
+from loadbay.functions.text import fill, one_of, quoted
 from loadbay.functions.times import from_log_stamp, log_stamp
 from loadbay.operators.cartons import carton_of_number
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import join_dimension, lookup
 
 # The word in a print file's first line that asks for a carton's shipping label.
 LABEL_MARKER = "PPK_Label_2x4"
@@ -70,12 +71,23 @@ def commanded_shipments(feed: DataFrame, types: Sequence[str]) -> DataFrame:
     return lines_of_type(feed, types).selectExpr("command_value AS tc_shipment_id").distinct()
 
 
-def split_lists(commands: DataFrame) -> DataFrame:
-    """One row per piece of each comma list; an empty piece is null, or dropped if it is last."""
-    pieces = r"split(regexp_replace(command_value, r',\z', ''), ',')"
+def is_list(delimiter: str) -> str:
+    """SQL for whether a command's value lists several cartons."""
+    return f"contains(command_value, {quoted(delimiter)})"
+
+
+def list_pieces(delimiter: str) -> str:
+    """SQL for the pieces of a command's value, without an empty last one."""
+    pattern = re.escape(delimiter)
+    at_end = quoted(pattern + r"\z")
+    return f"split(regexp_replace(command_value, {at_end}, ''), {quoted(pattern)})"
+
+
+def split_lists(commands: DataFrame, delimiter: str = ",") -> DataFrame:
+    """One row per piece of each carton list; an empty piece is null, or dropped if it is last."""
     return (
-        commands.where("contains(command_value, ',')")
-        .selectExpr("feed_id", f"posexplode({pieces})")
+        commands.where(is_list(delimiter))
+        .selectExpr("feed_id", f"posexplode({list_pieces(delimiter)})")
         .selectExpr("feed_id", "pos + 1 AS seq_no", "nullif(col, '') AS carton_number")
     )
 
@@ -97,11 +109,11 @@ def with_subject(commands: DataFrame, cartons: DataFrame, shipments: DataFrame)
         f"IF({one_of('command_type', codes.SHIPMENT_COMMANDS)}, 'shipment', 'carton') AS subject",
         f"IF(command_type = '{codes.PRINT}', printer, NULL) AS printer",
     )
-    known = (
-        cartons.selectExpr("'carton' AS subject", "tc_lpn_id AS command_value", "true AS is_known")
-        .distinct()
-        .union(shipments.selectExpr("'shipment'", "tc_shipment_id", "true"))
-    )
+    numbers = cartons.selectExpr("'carton' AS subject", "tc_lpn_id AS command_value", "lpn_id")
+    subjects = numbers.union(shipments.selectExpr("'shipment'", "tc_shipment_id", "shipment_id"))
+    named = commands.select("command_value")
+    commanded = join_dimension(subjects, named, "command_value", "left_semi", ["lpn_id"])
+    known = commanded.selectExpr("subject", "command_value", "true AS is_known").distinct()
     marked = lookup(about, known, ["subject", "command_value"], ["feed_id"])
     return marked.fillna({"is_known": False})
 
@@ -124,6 +136,7 @@ def route_print_files(feed: DataFrame) -> DataFrame:
             f"IF(carton_number IS NULL, NULL, {command}) AS command",
             f"{log_stamp('received_dttm')} || ' : ' || command AS log_line",
             "source_name",
+            "received_dttm",
             "IF(carton_number IS NULL, payload, NULL) AS content",
         )
         .distinct()

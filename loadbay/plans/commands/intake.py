@@ -8,14 +8,15 @@ from loadbay.operators import commands
 from loadbay.plans.together import together
 from loadbay.sources import text_files
 from loadbay.sources.folders import Folder
-from loadbay.sources.problems import quarantine
+from loadbay.sources.problems import list_errors, problems, quarantine
 from loadbay.sources.schemas import COMMAND_FEED, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
+# The id of a text log's line is a hash. With the command in the key, a collision loses nothing.
 COMMANDS = Table(
     "commands",
-    ("feed_id",),
+    ("feed_id", "command_type", "command_value", "printer"),
     """feed_id bigint, command_time timestamp_ntz, command_type string, command_value string,
     printer string, received_dttm timestamp_ntz, command_day date""",
     partition_by="command_day",
@@ -49,10 +50,7 @@ def command_log_ingest(
     lines go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    feed = warehouse.feed
-    if logs_dir is not None:
-        feed = feed.unionByName(text_files.as_feed(text_files.log_texts(spark.read, logs_dir)))
-    lines = materialize(commands.parse_lines(feed).distinct())
+    lines = materialize(commands.parse_lines(feed_with_logs(warehouse, logs_dir)).distinct())
     day = "CAST(coalesce(command_time, received_dttm) AS DATE) AS command_day"
     dated = lines.where("status = 'ok'").selectExpr("*", day)
     together(
@@ -73,22 +71,38 @@ def spool_file_routing(
     """Turn print files headed by a carton number into print commands; pass the others through.
 
     Takes the feed's files and those below `spool_dir`. The commands are appended to a text log,
-    and the other files are stored byte for byte under their print queue.
+    and the other files are stored byte for byte under their print queue. Files that Spark will not
+    open, because a name starts with an underscore or a dot, are listed as errors.
     """
-    warehouse = Warehouse(spark, export_dir, store_dir)
+    files = route_spool(Warehouse(spark, export_dir, store_dir), spool_dir)
+    return files.drop("source_name", "received_dttm", "content")
+
+
+def feed_with_logs(warehouse: Warehouse, logs_dir: str | None) -> DataFrame:
+    """The command feed, and the lines of the text logs below `logs_dir` if one is given."""
+    if logs_dir is None:
+        return warehouse.feed
+    lines = text_files.log_texts(warehouse.spark.read, logs_dir)
+    return warehouse.feed.unionByName(text_files.as_feed(lines))
+
+
+def route_spool(warehouse: Warehouse, spool_dir: str | None) -> DataFrame:
+    """Store what `route_print_files` makes of all print files, and return that."""
     feed = warehouse.feed
     if spool_dir is not None:
-        feed = feed.unionByName(text_files.print_files(spark, spool_dir))
+        spooled, hidden = text_files.print_files(warehouse.spark, spool_dir)
+        list_errors(warehouse, "spool_file_routing", problems(hidden, "file", "path", "'hidden'"))
+        feed = feed.unionByName(spooled)
     files = materialize(commands.route_print_files(feed))
     queued = files.where("route = 'passthrough'").selectExpr(
         "*", f"{folder_name('source_name')} AS queue"
     )
     together(
-        spark,
+        warehouse.spark,
         lambda: warehouse.stored(PASSTHROUGH_FILES).add_new(queued),
         lambda: _extend_text_log(warehouse, files.where("route = 'command'")),
     )
-    return files.drop("source_name", "content")
+    return files
 
 
 def carton_list_split(

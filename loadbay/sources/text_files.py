@@ -1,39 +1,66 @@
 """Folders of text logs and print files, read as rows of the command feed."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from loadbay.operators.grouping import summarise
+from loadbay.operators.grouping import first_by, summarise
+from loadbay.operators.joins import join_dimension
 from loadbay.operators.ordering import count_up
+from loadbay.sources.folders import Folder
+from loadbay.sources.scratch import materialize
 
-_MODIFIED = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_dttm"
+# Spark's readers open no file or folder whose name starts with an underscore or a dot.
+_HIDDEN = re.compile(r"(^|/)[_.]")
 
 
 def log_texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line of the logs in a folder, with its log's name and time, at once or as a stream."""
-    return reader.text(folder).selectExpr(
-        "_metadata.file_name AS source_name", _MODIFIED, "value AS payload"
+    """Every line of the logs below a folder, with its log's name and time, at once or streamed."""
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(
+        "substring_index(_metadata.file_path, '/', -2) AS source_name",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_dttm",
+        "value AS payload",
+        "_metadata.file_block_start AS split_start",
     )
 
 
 def as_feed(lines: DataFrame) -> DataFrame:
-    """Give `log_texts` a feed_id: a hash of the log's name, the text and its repeat number.
+    """Give `log_texts` a feed_id: a hash of the log, the text and its repeat number.
 
-    It therefore stays the same when the log grows or is read in different splits.
+    A log is known by its name and first line. The ids therefore stay the same when it grows or is
+    read in different splits, and change when a new log is begun under the old name.
     """
-    texts = summarise(lines, lines.columns, "count(*) AS repeats")
-    return count_up(texts, "repeat", "repeats").selectExpr(
-        "xxhash64(source_name, payload, repeat) AS feed_id", "'LINE' AS channel", *lines.columns
-    )
+    log = ["source_name", "received_dttm"]
+    placed = lines.selectExpr("*", "struct(split_start, monotonically_increasing_id()) AS place")
+    heads = materialize(first_by(placed, log, "place", ["xxhash64(payload) AS head"]))
+    texts = summarise(lines, [*log, "payload"], "count(*) AS repeats")
+    headed = join_dimension(texts, heads, log, "inner", ["payload"])
+    feed_id = "xxhash64(source_name, head, payload, repeat) AS feed_id"
+    numbered = count_up(headed, "repeat", "repeats")
+    return numbered.selectExpr(feed_id, "'LINE' AS channel", *log, "payload")
 
 
-def print_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a spool folder, whole; the folder that it lies in names its print queue."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
+def print_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every file below a spool folder, whole, and the `path` of each that is hidden from Spark.
+
+    The folder that a file lies in names its print queue. Empty files, which the reader skips, are
+    added from the listing.
+    """
+    spool, hidden, empty = Folder(spark, folder), [], []
+    for path, size, millis in spool.walk():
+        if _HIDDEN.search(path):
+            hidden.append((path,))
+        elif size == 0:
+            empty.append((spool / path, millis))
+    read = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    blank = spark.createDataFrame(empty, "path string, millis long")
+    files = read.where("length > 0").drop("length")
+    files = files.union(blank.selectExpr("path", "timestamp_millis(millis)", "X''")).selectExpr(
         "xxhash64(substring_index(path, '/', -2), modificationTime) AS feed_id",
         "'SPOOL' AS channel",
         "split_part(path, '/', -2) AS source_name",
-        _MODIFIED,
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_dttm",
         "CAST(content AS STRING) AS payload",
     )
+    return files, spark.createDataFrame(hidden, "path string")

@@ -6,13 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadbay.plans.commands import intake, printers
-from loadbay.plans.notices.intake import NOTICE_LINES, asn_lines, asn_reference_backfill
+from loadbay.plans.notices.intake import (
+    NOTICE_LINES,
+    NOTICE_READINGS,
+    asn_lines,
+    asn_reference_backfill,
+)
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.plans.setup import housekeeping
-from loadbay.sources.problems import QUARANTINE
-from loadbay.sources.schemas import ASN_MESSAGES, CARTONS, SETUP_CODES
+from loadbay.sources.problems import ERRORS, QUARANTINE
+from loadbay.sources.schemas import CARTONS, SETUP_CODES
 from loadbay.sources.warehouse import SchemaMismatch, Warehouse
 from tests.expected import expected_rows
+from tests.support.feeds import commands
 from tests.support.results import assert_same_rows, records, stored, values
 
 
@@ -51,6 +57,35 @@ def test_print_files_become_log_lines_or_pass_through_byte_for_byte(spark, expor
     assert values(passed, "queue", "content") == [("DOCK1", picture)]
     (line,) = values(spark.read.text(f"{store}/{intake.COMMAND_LOG}/*"))
     assert line.endswith(" : Printer|77|DOCK1|")
+    ingested = intake.command_log_ingest(spark, export, logs_dir=f"{store}/{intake.COMMAND_LOG}")
+    assert values(ingested, "command_value", "printer") == [("77", "DOCK1")]
+
+
+def test_empty_print_files_pass_through_and_hidden_ones_are_listed(spark, export, store, tmp_path):
+    queue = tmp_path / "spool" / "DOCK 1"
+    queue.mkdir(parents=True)
+    for name, content in {"a": b"^XA", "empty": b"", "_b": b"^XA"}.items():
+        (queue / name).write_bytes(content)
+    intake.spool_file_routing(spark, export, store, spool_dir=str(queue.parent))
+    passed = stored(spark, export, store, intake.PASSTHROUGH_FILES)
+    assert values(passed, "source_name", "content") == [("DOCK 1", b""), ("DOCK 1", b"^XA")]
+    assert values(stored(spark, export, store, ERRORS), "subject_id") == ["DOCK 1/_b"]
+
+
+def test_a_new_log_under_an_old_name_loses_no_command(spark, export, store, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for day in ("01", "02"):
+        lines = f"202406{day}_0900 : Printer|7|Q1|\nPrinter|8|Q1|\n"
+        (tmp_path / "logs/dock.log").write_text(lines)
+        intake.command_log_ingest(spark, export, store, logs_dir=str(tmp_path / "logs"))
+    assert values(stored(spark, export, store, intake.COMMANDS), "command_value") == [*"7788"]
+
+
+def test_every_printer_has_a_queue_of_its_own(spark, export, store):
+    names = ["dock.1", "dock.2", "dock 1", "dock+1", "..", "é" * 200, "é" * 200 + "2"]
+    export.add(command_feed=commands(*(f"Printer|7|{name}|" for name in names)))
+    printers.print_label_job(spark, export, store)
+    assert len(partitions(store, printers.PRINT_ORDERS)) == len(names)
 
 
 def test_each_print_command_is_ordered_or_followed_up_once(spark, awkward, store):
@@ -65,9 +100,9 @@ def test_each_print_command_is_ordered_or_followed_up_once(spark, awkward, store
     shown = ("feed_id", "printer", "label_url", "label_text")
     orders = [{c: row[c] for c in shown} for row in outcomes if row["label_action"] not in types]
     assert_same_rows(stored(spark, awkward, store, printers.PRINT_ORDERS).select(*shown), orders)
-    assert partitions(store, printers.PRINT_ORDERS) == {
-        f"queue={q}" for q in ("Q1", "Q2", "Q3", "other")
-    }
+    queues = partitions(store, printers.PRINT_ORDERS)
+    assert queues > {"queue=Q1", "queue=Q2", "queue=Q3"}
+    assert len(queues) == len({row["printer"] for row in orders})
     assert values(stored(spark, awkward, store, PENDING_COMMANDS), "command") == sorted(
         f"{types[row['label_action']]}|{row['carton_number']}|{row['printer']}|"
         for row in outcomes
@@ -83,7 +118,7 @@ def test_references_are_filled_once_and_can_be_limited_to_some_notices(spark, aw
     ) == [one]
     for _ in range(2):
         asn_reference_backfill(spark, awkward, store)
-    assert len(Warehouse(spark, awkward, store).stored(ASN_MESSAGES).commits()) == 2
+    assert len(Warehouse(spark, awkward, store).stored(NOTICE_READINGS).commits()) == 2
     unreadable = [row["message_id"] for row in expected if row["outcome"] == "error"]
     assert values(stored(spark, awkward, store, QUARANTINE), "row_id") == unreadable
 
