@@ -3,13 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.times import instant
 from loadbay.operators.cartons import OUTBOUND
 from loadbay.operators.grouping import last_by, summarise
 from loadbay.operators.joins import lookup, prefilter
-from loadbay.operators.ordering import with_fresh_ids
+from loadbay.operators.labels import live_labels
+from loadbay.operators.ordering import with_fresh_ids, with_running_max
 
 NUMBER = "carton_number"
 
@@ -37,15 +39,11 @@ _DOC_DETAILS = (
 )
 
 
-def event_totals(responses: DataFrame) -> DataFrame:
-    """Per carton number, its successful `carton_responses` reduced to the latest of each kind.
-
-    Every event overwrites what came before it, so these few are all that a replay needs, however
-    long the carton's story is.
-    """
-    events = (
+def events(responses: DataFrame) -> DataFrame:
+    """Each successful one of `carton_responses`, as the `EVENT_TOTALS` of itself alone."""
+    return (
         responses.where(f"outcome = 'ok' AND {NUMBER} IS NOT NULL")
-        .selectExpr("*", "struct(created_dttm, req_resp_id, seq_no) AS place")
+        .selectExpr("*", "struct(created_dttm, is_recovery, req_resp_id, seq_no) AS place")
         .selectExpr(
             NUMBER,
             "IF(is_cancel, 0L, 1L) AS creates",
@@ -56,24 +54,64 @@ def event_totals(responses: DataFrame) -> DataFrame:
             "IF(tracking_nbr != '0', struct(place, tracking_nbr), NULL) AS last_tracking",
         )
     )
-    return summarise(events, [NUMBER], *EVENT_TOTALS)
 
 
-def standing(totals: DataFrame) -> DataFrame:
-    """From `event_totals`, each number's state and what it was given since its last cancel."""
+def event_totals(responses: DataFrame) -> DataFrame:
+    """Per carton number, its `events` reduced to the latest of each kind.
 
-    def since_cancel(event: str, field: str) -> str:
-        return f"IF({event}.place < last_cancel, NULL, {event}.{field}) AS {field}"
+    Every event overwrites what came before it, so these few are all that a replay needs, however
+    long the carton's story is.
+    """
+    return summarise(events(responses), [NUMBER], *EVENT_TOTALS)
 
+
+def since_cancel(event: str, field: str, unless: str = "false") -> str:
+    """SQL for a field of one of the `EVENT_TOTALS`, if no cancel has come after that event."""
+    return f"IF({event}.place < last_cancel OR {unless}, NULL, {event}.{field})"
+
+
+def standing(totals: DataFrame) -> DataFrame:
+    """From `event_totals`, each number's state and what it was given since its last cancel."""
     return totals.selectExpr(
         NUMBER,
         "IF(last_event = last_cancel, 'cancelled', 'active') AS label_state",
         "last_event.created_dttm AS changed_at",
         "creates",
         "cancels",
-        since_cancel("last_tracking", "tracking_nbr"),
-        since_cancel("last_label", "label_url"),
-        since_cancel("last_label", "ship_via"),
+        f"{since_cancel('last_tracking', 'tracking_nbr')} AS tracking_nbr",
+        f"{since_cancel('last_label', 'label_url')} AS label_url",
+    )
+
+
+def news(responses: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Per carton number, what the responses add to those that were `applied` before.
+
+    `wipes` tells whether its labels and tracking number go; tracking_nbr, label_url and ship_via
+    are what it is given then. A response that comes late gives nothing that a newer one has given,
+    and a late cancel gives back what newer creates brought.
+    """
+    latest = ("last_cancel", "last_label", "last_tracking")
+    totals = event_totals(responses)
+    if applied is None:
+        none = (f"IF(false, {name}, NULL) AS old_{name}" for name in latest)
+        totals = totals.selectExpr("*", *none)
+    else:
+        before = event_totals(prefilter(applied, responses, NUMBER))
+        before = before.selectExpr(NUMBER, *(f"{name} AS old_{name}" for name in latest))
+        totals = totals.join(before, NUMBER, "left")
+
+    def if_news(event: str, field: str) -> str:
+        return f"{since_cancel(event, field, f'(NOT wipes AND {event} = old_{event})')} AS {field}"
+
+    combined = totals.withColumns({name: F.greatest(name, f"old_{name}") for name in latest})
+    return combined.selectExpr(
+        NUMBER,
+        "creates",
+        "cancels",
+        "last_cancel IS DISTINCT FROM old_last_cancel AS wipes",
+        if_news("last_tracking", "tracking_nbr"),
+        if_news("last_label", "label_url"),
+        if_news("last_label", "ship_via"),
     )
 
 
@@ -99,17 +137,35 @@ def create_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) ->
     )
 
 
+def recovery_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) -> DataFrame:
+    """`create_effects`, with whether each number had a label to print before, and has one after."""
+    live = live_labels(prefilter(docs, standings.selectExpr(f"{NUMBER} AS object_id"), "object_id"))
+    usable = live.selectExpr(f"tc_lpn_id AS {NUMBER}", "startswith(doc_url, 'http') AS usable")
+    return (
+        create_effects(standings, docs, cartons)
+        .join(usable, NUMBER, "left")
+        .selectExpr(
+            "* EXCEPT (print_count, stat_code, usable)",
+            "usable IS TRUE AS was_printable",
+            f"""IF(stat_code < {codes.VOID_DOC}, startswith(doc_url, 'http'), was_printable)
+                AS is_printable""",
+        )
+    )
+
+
 def cancel_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) -> DataFrame:
     """Per carton number, the documents that its cancels delete and the cartons they untrack."""
-    deleted = summarise(_labels(docs, standings), [NUMBER], "count(*) AS docs_deleted")
-    cleared = summarise(
-        _outbound(cartons, standings), [NUMBER], "count(tracking_nbr) AS cartons_cleared"
-    )
+    held = summarise(_labels(docs, standings), [NUMBER], "count(*) AS held")
+    tracked = summarise(_outbound(cartons, standings), [NUMBER], "count(tracking_nbr) AS tracked")
     return (
-        standings.selectExpr(NUMBER, "cancels AS responses")
-        .join(deleted, NUMBER, "left")
-        .join(cleared, NUMBER, "left")
-        .fillna({"docs_deleted": 0, "cartons_cleared": 0})
+        standings.join(held, NUMBER, "left")
+        .join(tracked, NUMBER, "left")
+        .selectExpr(
+            NUMBER,
+            "cancels AS responses",
+            "IF(wipes, coalesce(held, 0), 0) AS docs_deleted",
+            "IF(wipes, coalesce(tracked, 0), 0) AS cartons_cleared",
+        )
     )
 
 
@@ -118,7 +174,7 @@ def replayed_cartons(standings: DataFrame, docs: DataFrame, cartons: DataFrame)
     numbers = standings.join(_newest_labels(docs), NUMBER, "full").selectExpr(
         f"{NUMBER} AS tc_lpn_id",
         "creates + cancels AS events",
-        "cancels > 0 AS wiped",
+        "wipes AS wiped",
         "tracking_nbr AS new_tracking",
         "greatest(IF(wiped, 0, doc_count), IF(label_url IS NULL, 0, 1)) AS documents",
         "coalesce(label_url, IF(wiped, NULL, doc_url)) AS doc_url",
@@ -134,18 +190,52 @@ def replayed_cartons(standings: DataFrame, docs: DataFrame, cartons: DataFrame)
     )
 
 
+def with_earlier_events(rows: DataFrame, responses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add what the responses strictly before each row's started_at have done to its carton.
+
+    `wiped` tells whether a cancel has taken what `docs` and the cartons show. `new_tracking` and
+    `new_label` have come since; a label that only went onto a void document does not count.
+    """
+    latest = ["last_cancel", "last_label", "last_tracking"]
+    asking = rows.selectExpr("*", "started_at AS moment", "0 AS turn", "feed_id AS tie_break")
+    happening = events(prefilter(responses, rows, NUMBER)).selectExpr(
+        NUMBER,
+        "last_event.created_dttm AS moment",
+        "1 AS turn",
+        "last_event.req_resp_id AS tie_break",
+        *latest,
+    )
+    timeline = asking.unionByName(happening, allowMissingColumns=True)
+    informed = with_running_max(timeline, [NUMBER], ["moment", "turn", "tie_break"], latest)
+    voided = _newest_labels(docs, rows).where(f"(stat_code < {codes.VOID_DOC}) IS NOT TRUE")
+    voided = voided.selectExpr(NUMBER, "true AS voided")
+    in_vain = "(voided AND last_cancel IS NULL)"
+    marked = lookup(informed.where("turn = 0"), voided, [NUMBER], ["feed_id"], keyed_like=rows)
+    return marked.selectExpr(
+        *rows.columns,
+        "last_cancel IS NOT NULL AS wiped",
+        f"{since_cancel('last_tracking', 'tracking_nbr')} AS new_tracking",
+        f"{since_cancel('last_label', 'label_url', in_vain)} AS new_label",
+    )
+
+
 def label_changes(
     standings: DataFrame, docs: DataFrame, as_of: datetime, ids_above: int
 ) -> DataFrame:
-    """The document rows to write so that the table shows the standings; `gone` marks deletions."""
-    wiped = standings.where("cancels > 0").select(NUMBER)
-    deletions = lookup(_labels(docs), wiped, [NUMBER], ["doc_id"], "left_semi")
-    targets = (
-        standings.where("label_url IS NOT NULL")
-        .join(_newest_labels(docs, standings), NUMBER, "left")
-        .selectExpr("*", "(doc_id IS NULL OR cancels > 0) AS is_new")
-        .where("is_new OR NOT (doc_url <=> label_url AND doc_via <=> ship_via)")
+    """The document rows to write so that the table shows the `news`; `gone` marks deletions.
+
+    A number whose documents already show them is left alone, so writing twice changes nothing.
+    """
+    as_new = " AND ".join(f"{name} = {value}" for name, value in NEW_LABEL.items())
+    due = (
+        standings.join(_newest_labels(docs, standings), NUMBER, "left")
+        .selectExpr("*", "doc_url = label_url AND doc_via <=> ship_via AS shown")
+        .where(f"(shown AND (NOT wipes OR (doc_count = 1 AND {as_new}))) IS NOT TRUE")
     )
+    wiped = due.where("wipes").select(NUMBER)
+    deletions = lookup(_labels(docs, standings), wiped, [NUMBER], ["doc_id"], "left_semi")
+    labelled = due.where("label_url IS NOT NULL")
+    targets = labelled.selectExpr("*", "doc_id IS NULL OR wipes AS is_new")
     upserts = with_fresh_ids(targets, "new_id", [NUMBER], ids_above).selectExpr(
         "IF(is_new, new_id, doc_id) AS doc_id",
         f"{NUMBER} AS object_id",
@@ -164,7 +254,7 @@ def label_changes(
 
 def tracking_changes(standings: DataFrame, cartons: DataFrame) -> DataFrame:
     """The outbound cartons whose tracking number the standings change, with the new one."""
-    decided = standings.where("tracking_nbr IS NOT NULL OR cancels > 0").selectExpr(
+    decided = standings.where("tracking_nbr IS NOT NULL OR wipes").selectExpr(
         f"{NUMBER} AS tc_lpn_id", "tracking_nbr AS new_tracking"
     )
     return (

@@ -7,7 +7,6 @@ from loadbay import codes
 from loadbay.functions.text import fill, one_of, translated
 from loadbay.operators.cartons import ON_BOARD, OUTBOUND, carton_of_any_number
 from loadbay.operators.grouping import first_by, last_by, summarise
-from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.joins import join_dimension, lookup
 from loadbay.operators.setup import routes
 from loadbay.operators.ship_via import RULE_INPUTS, with_chosen_via
@@ -65,6 +64,11 @@ FAILURE_CODES = {"upgrade": 1, "lookup_error": 2, "create": 4, "get_label": 5}
 MUST_WAIT = one_of("label_action", FOLLOW_UPS)
 ERROR_TEXT = translated("ship_via", ERROR_TEXTS, otherwise=fill(OTHER_VIA_TEXT))
 
+_CHANGED_LABEL_VALUE = """CASE WHEN new_label IS NOT NULL THEN new_label
+    WHEN wiped THEN coalesce(new_tracking, carton_number)
+    WHEN found_in = 'document' THEN label_value
+    ELSE coalesce(new_tracking, label_value) END"""
+
 _LABEL_FIELDS = {
     "number": "label.number",
     "prefix": "substr(label.number, 3, 3)",
@@ -164,15 +168,24 @@ def with_label_value(numbers: DataFrame, docs: DataFrame) -> DataFrame:
 def label_actions(
     prints: DataFrame, cartons: DataFrame, docs: DataFrame, facilities: DataFrame, setup: DataFrame
 ) -> DataFrame:
-    """Add to print commands the label to print or the carrier request that must come first."""
+    """Add to print commands the label to print or the carrier request that must come first.
+
+    Prints that carry `wiped`, `new_label` and `new_tracking` see the tables with those changes.
+    """
+    asked = prints.selectExpr("carton_number AS tc_lpn_id", "carton_number AS object_id")
+    cartons = join_dimension(cartons, asked.select("tc_lpn_id"), "tc_lpn_id", "semi", ["lpn_id"])
+    docs = join_dimension(docs, asked.select("object_id"), "object_id", "semi", ["doc_id"])
     judged = judged_numbers(cartons, facilities, setup, "tracking_nbr")
     numbers = with_label_value(judged, docs).selectExpr(
-        "tc_lpn_id AS carton_number", "chosen_via", "label_value", "label"
+        "tc_lpn_id AS carton_number", "chosen_via", "label_value", "found_in", "label"
     )
     by_via = " ".join(
         f"WHEN {one_of('ship_via', vias)} THEN '{action}'" for action, vias in VIA_ACTIONS.items()
     )
-    return lookup(cheap_to_probe(prints), numbers, ["carton_number"], ["feed_id"]).selectExpr(
+    rows = lookup(prints, numbers, ["carton_number"], ["feed_id"])
+    if "wiped" in prints.columns:
+        rows = rows.withColumn("label_value", F.expr(_CHANGED_LABEL_VALUE))
+    return rows.selectExpr(
         *prints.columns,
         "coalesce(chosen_via, 'ERRR') AS ship_via",
         f"""CASE {by_via}
@@ -192,6 +205,8 @@ def follow_up_commands(actions: DataFrame) -> DataFrame:
     return actions.where(MUST_WAIT).selectExpr(
         fill("{carton_number}_{feed_id}") + " AS file_name",
         fill("{kind}|{carton_number}|{printer}|", kind=kind) + " AS command",
+        "CAST(feed_id AS STRING) AS command_key",
+        "carton_number",
     )
 
 

@@ -1,8 +1,11 @@
 """What became of commands that had to wait for the carrier: upgrades, and prints with no label."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from loadbay.functions.text import translated
+from loadbay.functions.times import instant
 from loadbay.operators.labels import FAILURE_CODES, MUST_WAIT
 from loadbay.operators.ordering import first_at_or_after
 
@@ -18,17 +21,24 @@ UPGRADED = 0
 CANCEL_REFUSED = 1
 CREATE_FAILED = 2
 
+CANCEL_CONFIRMED = "((cancel.outcome = 'ok') IS TRUE)"
+
 _ORDER = ["created_dttm", "req_resp_id", "seq_no"]
 
 
-def upgrade_outcomes(commands: DataFrame, responses: DataFrame) -> DataFrame:
+def with_cancel(commands: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to upgrades with carton_number and started_at the `cancel` response that each gets."""
+    return _with_next(commands, "started_at", _cancels(responses), "cancel")
+
+
+def upgrade_outcomes(commands: DataFrame, responses: DataFrame, *more_columns: str) -> DataFrame:
     """Follow commands with carton_number and started_at through a cancel and then a create.
 
     Adds error_code and, for a success, the new label_url and tracking_nbr. `responses` are
-    `carton_responses`.
+    `carton_responses`; `more_columns` may speak of the `cancel` and its `renewal`.
     """
-    cancels = responses.where("is_cancel").select("carton_number", *_ORDER, "outcome")
-    renewed = _with_next(cancels, "created_dttm", _creates(responses), "renewal")
+    creates = _labelling(responses.where("NOT is_recovery"))
+    renewed = _with_next(_cancels(responses), "created_dttm", creates, "renewal")
     return _with_next(commands, "started_at", renewed, "cancel").selectExpr(
         *commands.columns,
         f"""CASE WHEN cancel IS NULL THEN {NO_CANCEL}
@@ -37,34 +47,58 @@ def upgrade_outcomes(commands: DataFrame, responses: DataFrame) -> DataFrame:
                  ELSE {CREATE_FAILED} END AS error_code""",
         f"IF(error_code = {UPGRADED}, cancel.renewal.label_url, NULL) AS label_url",
         f"IF(error_code = {UPGRADED}, cancel.renewal.tracking_nbr, NULL) AS tracking_nbr",
+        *more_columns,
     )
 
 
-def settle_prints(actions: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give `label_actions` with started_at the label that their follow-up brought, or its code."""
-    waiting = actions.drop("label_url", "error_code")
-    upgraded = upgrade_outcomes(waiting.where("label_action = 'upgrade'"), responses)
-    requested = waiting.where("label_action IN ('create', 'get_label')")
-    answered = _with_next(requested, "started_at", _creates(responses), "answer")
+def settle_prints(actions: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
+    """Give `label_actions` with started_at the label that their follow-up brought, or its code.
+
+    A print is `waiting`, and has no code yet, while an answer is missing whose time is not up.
+    `cancelled` marks the upgrades whose cancel is confirmed.
+    """
+    open_prints = actions.drop("label_url", "error_code")
+    shown = open_prints.columns
+    awaited_since = f"""CASE WHEN cancel IS NULL THEN started_at
+        WHEN {CANCEL_CONFIRMED} AND cancel.renewal IS NULL THEN cancel.created_dttm END AS since"""
+    upgraded = upgrade_outcomes(
+        open_prints.where("label_action = 'upgrade'"),
+        responses,
+        awaited_since,
+        f"{CANCEL_CONFIRMED} AS cancelled",
+    )
+    requested = open_prints.where("label_action IN ('create', 'get_label')")
+    requested = requested.selectExpr("*", "label_action = 'get_label' AS is_recovery")
+    answered = _with_next(requested, "started_at", _labelling(responses), "answer", "is_recovery")
+    unanswered_since = "IF(answer IS NULL, started_at, NULL)"
     failure = translated("label_action", FAILURE_CODES)
     followed_up = (
-        upgraded.select(*waiting.columns, "label_url")
-        .union(answered.select(*waiting.columns, "answer.label_url"))
-        .selectExpr("*", f"IF(label_url IS NULL, {failure}, NULL) AS error_code")
+        upgraded.select(*shown, "label_url", "since", "cancelled")
+        .union(answered.selectExpr(*shown, "answer.label_url", unanswered_since, "false"))
+        .selectExpr("*", f"(since + {STEP_TIME} > {instant(as_of)}) IS TRUE AS waiting")
+        .selectExpr("*", f"IF(label_url IS NULL AND NOT waiting, {failure}, NULL) AS error_code")
     )
-    return actions.where(f"NOT {MUST_WAIT}").unionByName(followed_up)
+    served = actions.where(f"NOT {MUST_WAIT}")
+    served = served.selectExpr("*", "false AS waiting", "false AS cancelled")
+    return served.unionByName(followed_up.drop("since"))
+
 
+def _cancels(responses: DataFrame) -> DataFrame:
+    return responses.where("is_cancel").select("carton_number", *_ORDER, "outcome")
 
-def _creates(responses: DataFrame) -> DataFrame:
+
+def _labelling(responses: DataFrame) -> DataFrame:
     return responses.where("NOT is_cancel").selectExpr(
         "carton_number",
+        "is_recovery",
         *_ORDER,
         "IF(startswith(label_url, 'http'), label_url, NULL) AS label_url",
         "tracking_nbr",
     )
 
 
-def _with_next(rows: DataFrame, time: str, responses: DataFrame, name: str) -> DataFrame:
-    return first_at_or_after(
-        rows, time, responses, _ORDER, keys=["carton_number"], within=STEP_TIME, name=name
-    )
+def _with_next(
+    rows: DataFrame, time: str, responses: DataFrame, name: str, *more_keys: str
+) -> DataFrame:
+    keys = ["carton_number", *more_keys]
+    return first_at_or_after(rows, time, responses, _ORDER, keys=keys, within=STEP_TIME, name=name)

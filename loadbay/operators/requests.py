@@ -11,7 +11,7 @@ from loadbay.functions import xml_writer as xml
 from loadbay.functions.text import digits_as_number, fill
 from loadbay.operators.addresses import with_delivery_address, with_return_address
 from loadbay.operators.cartons import INTERNATIONAL, carton_of_number, packing_totals
-from loadbay.operators.commands import split_lists
+from loadbay.operators.commands import is_list, list_pieces, split_lists
 from loadbay.operators.customs import declarations
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import lookup
@@ -81,9 +81,11 @@ def packed(cartons: DataFrame, lines: DataFrame, how: str = "inner") -> DataFram
     return cartons.join(totals, "lpn_id", how)
 
 
-def commanded_cartons(commands: DataFrame, cartons: DataFrame, lines: DataFrame) -> DataFrame:
+def commanded_cartons(
+    commands: DataFrame, cartons: DataFrame, lines: DataFrame, delimiter: str = ","
+) -> DataFrame:
     """The carton, packed or not, of each number that create commands name alone or in a list."""
-    named = commands.selectExpr("explode(split(command_value, ',')) AS tc_lpn_id").distinct()
+    named = commands.selectExpr(f"explode({list_pieces(delimiter)}) AS tc_lpn_id").distinct()
     numbers = carton_of_number(cartons, *REQUEST_INPUTS).join(named, "tc_lpn_id", "left_semi")
     return packed(numbers, lines, "left")
 
@@ -134,13 +136,13 @@ def with_international_payload(cartons: DataFrame, facilities: DataFrame) -> Dat
 
 
 def multi_carton_requests(
-    commands: DataFrame, numbers: DataFrame, facilities: DataFrame
+    commands: DataFrame, numbers: DataFrame, facilities: DataFrame, delimiter: str = ","
 ) -> DataFrame:
-    """One request per create command with a comma list, for those of its cartons that are packed.
+    """One request per create command with a list, for those of its cartons that are packed.
 
     `numbers` are the `commanded_cartons`. No request has more units than its one line listed.
     """
-    pieces = split_lists(commands).withColumnRenamed("carton_number", "tc_lpn_id")
+    pieces = split_lists(commands, delimiter).withColumnRenamed("carton_number", "tc_lpn_id")
     listed = lookup(pieces, numbers.where("is_packed"), ["tc_lpn_id"], ["feed_id", "seq_no"])
     # The pieces are brought together first, so that the shuffle carries values and not XML.
     units = with_delivery_address(listed.repartition("feed_id"), facilities).withColumn(
@@ -159,13 +161,19 @@ def create_requests(
     facilities: DataFrame,
     bom: DataFrame,
     setup: DataFrame,
+    ship_via: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Route each create command to its kind of request, or reject it with a `reason`.
 
-    `numbers` are the `commanded_cartons`.
+    `numbers` are the `commanded_cartons`. A given `ship_via` replaces every carton's own, and so
+    also decides between the domestic and the international request.
     """
+    if ship_via is not None:
+        numbers = numbers.withColumn("ship_via", F.lit(ship_via))
     ready = numbers.where("is_packed")
-    at_home = with_labelled_payload(ready.where(f"NOT {INTERNATIONAL}"), facilities, setup)
+    domestic = ready.where(f"NOT {INTERNATIONAL}")
+    at_home = with_labelled_payload(domestic, facilities, setup, ship_via)
     declared = declarations(ready.where(INTERNATIONAL), lines, bom, setup)
     abroad = with_international_payload(declared, facilities)
     by_number = (
@@ -173,7 +181,7 @@ def create_requests(
         .union(abroad.selectExpr("tc_lpn_id", "'international'", "payload"))
         .union(numbers.where("is_packed IS NULL").selectExpr("tc_lpn_id", "'empty_carton'", "NULL"))
     )
-    alone = commands.where("NOT contains(command_value, ',')")
+    alone = commands.where(f"NOT {is_list(delimiter)}")
     singles = lookup(alone, by_number, ["command_value"], ["feed_id"]).selectExpr(
         "feed_id",
         "IF(payload IS NULL, 'rejected', way) AS route",
@@ -182,8 +190,8 @@ def create_requests(
         "payload",
         "IF(payload IS NULL, coalesce(way, 'unknown_carton'), NULL) AS reason",
     )
-    lists = multi_carton_requests(commands, numbers, facilities).selectExpr("*", "'multi' AS route")
-    return singles.unionByName(lists, allowMissingColumns=True)
+    lists = multi_carton_requests(commands, numbers, facilities, delimiter)
+    return singles.unionByName(lists.selectExpr("*", "'multi' AS route"), allowMissingColumns=True)
 
 
 def cancel_requests(commands: DataFrame) -> DataFrame:
@@ -197,8 +205,10 @@ def cancel_requests(commands: DataFrame) -> DataFrame:
     )
 
 
-def label_requests(commands: DataFrame, cartons: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each command, whether its carton's label must be fetched again, and the request if so."""
+def label_requests(
+    commands: DataFrame, cartons: DataFrame, docs: DataFrame, *more_columns: str
+) -> DataFrame:
+    """For each command, whether its carton's label must be fetched again, and the request to."""
     numbers = (
         carton_of_number(cartons, "tracking_nbr")
         .join(live_labels(docs), "tc_lpn_id", "left")
@@ -211,7 +221,7 @@ def label_requests(commands: DataFrame, cartons: DataFrame, docs: DataFrame) ->
     )
     return (
         lookup(commands, numbers, ["command_value"], ["feed_id"])
-        .withColumn("request", _carton_list(TrackingNumber="tracking_nbr"))
+        .withColumn("payload", _carton_list(TrackingNumber="tracking_nbr"))
         .selectExpr(
             "feed_id",
             "command_value AS carton_number",
@@ -222,7 +232,8 @@ def label_requests(commands: DataFrame, cartons: DataFrame, docs: DataFrame) ->
             "tracking_nbr",
             "label_url",
             f"{CARTON_SESSION} AS session_id",
-            "IF(outcome = 'requested', request, NULL) AS payload",
+            "payload",
+            *more_columns,
         )
     )
 

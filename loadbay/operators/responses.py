@@ -100,7 +100,16 @@ def carton_responses(messages: DataFrame) -> DataFrame:
     cancels = cancel_responses(messages).selectExpr(
         "* EXCEPT (result_value)", "1 AS seq_no", "true AS is_cancel"
     )
-    return creates.unionByName(cancels, allowMissingColumns=True)
+    both = creates.unionByName(cancels, allowMissingColumns=True)
+    return both.selectExpr("*", "false AS is_recovery")
+
+
+def label_answers(answers: DataFrame) -> DataFrame:
+    """Answers to get-label requests, which look like create responses, as `carton_responses`."""
+    filed = answers.selectExpr(
+        "*", f"'{codes.CREATE_CONTEXT}' AS message_context", "'RESPONSE' AS msg_type"
+    )
+    return create_responses(filed).selectExpr("*", "false AS is_cancel", "true AS is_recovery")
 
 
 def load_responses(messages: DataFrame) -> DataFrame:

@@ -1,32 +1,42 @@
 """Jobs that carry the carrier's responses into the stored documents and cartons."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay import codes
+from loadbay.functions.text import one_of
 from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import documents
+from loadbay.operators.joins import pick_by_id
 from loadbay.operators.ordering import highest, with_fresh_ids
-from loadbay.operators.responses import carton_responses, manifest_responses
+from loadbay.operators.responses import carton_responses, label_answers, manifest_responses
 from loadbay.plans.carrier.replies import read_responses
 from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems, quarantine
-from loadbay.sources.schemas import CARRIER_MESSAGES, CARTONS, LABEL_DOCS, Table
+from loadbay.sources.schemas import CARRIER_MESSAGES, CARTONS, LABEL_DOCS, LABEL_RESPONSES, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 DOCUMENTS_LOCK = "documents"
 
-# Without this record, a create applied again would bring back a label that a cancel has deleted.
-APPLIED_RESPONSES = Table("applied_responses", ("req_resp_id",), "req_resp_id bigint")
+# Every response that has been applied. It keeps each from being applied twice, and lets one that
+# comes late take its proper place among the others.
+CARTON_EVENTS = Table(
+    "carton_events",
+    ("req_resp_id", "seq_no", "is_recovery"),
+    """req_resp_id bigint, seq_no int, is_recovery boolean, created_dttm timestamp_ntz,
+    outcome string, is_cancel boolean, carton_number string, ship_via string, tracking_nbr string,
+    label_url string""",
+)
 
 # Each report is numbered here before it becomes a document, so a stop in between doubles nothing.
 TRAILER_REPORTS = Table(
-    "trailer_reports", (
-        "req_resp_id",
-        "seq_no",
-    ), f"req_resp_id bigint, seq_no int, {LABEL_DOCS.ddl}"
+    "trailer_reports",
+    ("req_resp_id", "seq_no"),
+    f"req_resp_id bigint, seq_no int, {LABEL_DOCS.ddl}",
 )
 
 Effects = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
@@ -44,7 +54,7 @@ def apply_create_responses(
     Returns what happened to each carton number. Failed and unreadable responses go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return _apply_new(warehouse, "NOT is_cancel", as_of, documents.create_effects)
+    return apply_new(warehouse, [codes.CREATE_CONTEXT], as_of, documents.create_effects)
 
 
 def apply_cancel_responses(
@@ -59,7 +69,23 @@ def apply_cancel_responses(
     Returns what happened to each carton number. Failed and unreadable responses go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return _apply_new(warehouse, "is_cancel", as_of, documents.cancel_effects)
+    return apply_new(warehouse, [codes.CANCEL_CONTEXT], as_of, documents.cancel_effects)
+
+
+def apply_label_responses(
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Store the labels and tracking numbers that new answers to get-label requests recover.
+
+    Returns what happened to each carton number, and whether it had and has a label to print. A void
+    document stays void. Failed and unreadable answers go to quarantine.
+    """
+    warehouse = Warehouse(spark, export_dir, store_dir)
+    return apply_new(warehouse, [codes.GET_LABEL_CONTEXT], as_of, documents.recovery_effects)
 
 
 def label_state_replay(
@@ -71,14 +97,13 @@ def label_state_replay(
 ) -> DataFrame:
     """Replay all creates and cancels in time order onto documents and cartons, as after an outage.
 
-    Returns every outbound carton's tracking number and label. After a stop, a run with the same
-    `as_of` writes only the table that is still behind.
+    Returns every outbound carton's tracking number and label. Only what differs from the stored
+    tables is written, so a rerun finishes a stopped run and takes in what has arrived since.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     with warehouse.lock(DOCUMENTS_LOCK):
         responses = carton_responses(warehouse.messages)
-        label = f"replay_{as_of:%Y%m%d_%H%M%S}"
-        return _apply(warehouse, responses, as_of, documents.replayed_cartons, label)
+        return _apply(warehouse, responses, as_of, documents.replayed_cartons)
 
 
 def apply_manifest_responses(
@@ -96,11 +121,8 @@ def apply_manifest_responses(
     manifests = read_responses(warehouse, manifest_responses)
     reports = documents.trailer_reports(manifests, warehouse.shipments)
     known = reports.where("is_known").drop("is_known")
-    strays = problems(
-        reports.where(
-            "NOT is_known AND seq_no = 1"
-        ), "response", "req_resp_id", "'unknown_shipment'"
-    )
+    unknown = reports.where("NOT is_known AND seq_no = 1")
+    strays = problems(unknown, "response", "req_resp_id", "'unknown_shipment'")
     together(
         spark,
         lambda: store_reports(warehouse, known, as_of),
@@ -120,33 +142,55 @@ def store_reports(warehouse: Warehouse, reports: DataFrame, as_of: datetime) ->
         warehouse.stored(LABEL_DOCS).add_new(numbered.read())
 
 
-def _apply_new(warehouse: Warehouse, kind: str, as_of: datetime, effects: Effects) -> DataFrame:
+def apply_new(
+    warehouse: Warehouse, contexts: Sequence[str], as_of: datetime, effects: Effects
+) -> DataFrame:
+    """Apply the responses of these contexts that no run has applied, and return their `effects`."""
+    journal = warehouse.stored(CARTON_EVENTS)
+
+    def unapplied(messages: DataFrame, is_recovery: bool) -> DataFrame:
+        if journal.is_new():
+            return messages
+        keys = messages.selectExpr("req_resp_id", "1 AS seq_no", f"{is_recovery} AS is_recovery")
+        portions = pick_by_id(messages, journal.unseen(keys), "req_resp_id")
+        return reduce(DataFrame.union, map(materialize, portions), messages.limit(0))
+
     with warehouse.lock(DOCUMENTS_LOCK):
-        unapplied = warehouse.stored(APPLIED_RESPONSES).unseen(warehouse.messages)
-        return _apply(warehouse, carton_responses(unapplied).where(kind), as_of, effects)
+        parsed = []
+        if logged := set(contexts) - {codes.GET_LABEL_CONTEXT}:
+            wanted = f"msg_type = 'RESPONSE' AND {one_of('message_context', sorted(logged))}"
+            parsed.append(carton_responses(unapplied(warehouse.messages.where(wanted), False)))
+        if codes.GET_LABEL_CONTEXT in contexts:
+            parsed.append(label_answers(unapplied(warehouse.label_answers, True)))
+        return _apply(warehouse, reduce(DataFrame.unionByName, parsed), as_of, effects)
 
 
 def _apply(
-    warehouse: Warehouse, responses: DataFrame, as_of: datetime, effects: Effects, label: str = ""
+    warehouse: Warehouse, responses: DataFrame, as_of: datetime, effects: Effects
 ) -> DataFrame:
-    """Write what the responses change, and return their `effects` on the tables as they were."""
-    docs, cartons = warehouse.docs, warehouse.cartons
+    """Write what the responses change, and return their `effects` on the tables as they were.
+
+    They enter the journal last, so none counts as applied before both tables show it.
+    """
+    docs, cartons, journal = warehouse.docs, warehouse.cartons, warehouse.stored(CARTON_EVENTS)
     spark = warehouse.spark
     parsed, last_id = together(
         spark, lambda: materialize(responses), lambda: _last_doc_id(warehouse)
     )
-    messages = parsed.where("seq_no = 1")
-    failed = messages.where("outcome != 'ok'")
-    standings = materialize(documents.standing(documents.event_totals(parsed)))
+    others = None if journal.is_new() else journal.read().join(parsed, journal.key, "left_anti")
+    standings = materialize(documents.news(parsed, others))
     new_docs = documents.label_changes(standings, docs, as_of, last_id)
     new_cartons = documents.tracking_changes(standings, cartons)
+    failed = parsed.where("seq_no = 1 AND outcome != 'ok'")
     together(
         spark,
-        lambda: warehouse.stored(LABEL_DOCS).merge(new_docs, label, delete_when="gone"),
-        lambda: warehouse.stored(CARTONS).merge(new_cartons, label),
-        lambda: quarantine(warehouse, CARRIER_MESSAGES, failed, "outcome"),
+        lambda: warehouse.stored(LABEL_DOCS).merge(new_docs, delete_when="gone"),
+        lambda: warehouse.stored(CARTONS).merge(new_cartons),
+        lambda: quarantine(warehouse, CARRIER_MESSAGES, failed.where("NOT is_recovery"), "outcome"),
+        lambda: quarantine(warehouse, LABEL_RESPONSES, failed.where("is_recovery"), "outcome"),
     )
-    warehouse.stored(APPLIED_RESPONSES).add_new(messages)
+    journal.add_new(parsed)
+    journal.tidy()
     return effects(standings, docs, cartons)
 
 

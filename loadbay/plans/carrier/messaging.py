@@ -1,7 +1,7 @@
 """The outbox for carrier requests, the lasting message log, and the numbers that both hand out.
 
-Session, request and group ids come from one sequence. Its state is the highest number in the
-tables that use it, so there is no counter that a stopped run could leave out of step with them.
+Session, request and group ids come from one sequence. A job reserves a range of it before it uses
+any, so a stopped run leaves a gap and never a number that is given out twice.
 """
 
 import logging
@@ -10,17 +10,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.times import instant
-from loadbay.operators.ordering import highest, with_fresh_ids
+from loadbay.operators.ordering import id_span, with_fresh_ids
 from loadbay.operators.requests import Namespaces, envelope
 from loadbay.operators.traffic import worth_keeping
+from loadbay.sources.folders import Folder
 from loadbay.sources.schemas import Table
 from loadbay.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Many jobs draw from the sequence, so they wait for each other instead of refusing to start.
-SEQUENCE_LOCK = "message_numbers"
-SEQUENCE_WAIT_SECONDS = 3600
+# Many jobs send and log, so they wait for each other instead of refusing to start.
+WAIT_SECONDS = 3600
+
+# Folders of empty files: one named after the end of each reserved range, and after each write to
+# the outbox that has been logged.
+RESERVED_NUMBERS = "_message_numbers"
+LOGGED_SENDS = "_logged_sends"
 
 OUTBOX = Table(
     "outbox",
@@ -53,13 +58,12 @@ def message_log_append(
     warehouse = Warehouse(spark, export_dir, store_dir)
     log = warehouse.stored(MESSAGE_LOG)
     kept = worth_keeping(warehouse.messages, warehouse.setup).distinct()
-    with warehouse.lock(SEQUENCE_LOCK, SEQUENCE_WAIT_SECONDS):
+    with warehouse.lock(MESSAGE_LOG.name, WAIT_SECONDS):
         new = log.unseen(
             kept.selectExpr("*", "msg_group_id IS NULL AS new_group", "'traffic' AS origin")
         )
-        grouped = with_fresh_ids(
-            new.where("new_group"), "msg_group_id", ["req_resp_id"], _last_number(warehouse)
-        )
+        above = _reserve(warehouse, warehouse.messages.where("msg_group_id IS NULL"))
+        grouped = with_fresh_ids(new.where("new_group"), "msg_group_id", ["req_resp_id"], above)
         log.append(new.where("NOT new_group").unionByName(grouped))
     return log.read().where("origin = 'traffic'").drop("origin")
 
@@ -78,9 +82,9 @@ def session_id_assign(
         .distinct()
     )
     lacking = requests.where("assigned")
-    with warehouse.lock(SEQUENCE_LOCK, SEQUENCE_WAIT_SECONDS):
-        last = _last_number(warehouse)
-        table.append(with_fresh_ids(table.unseen(lacking), "session_id", ["req_resp_id"], last))
+    with warehouse.lock(ASSIGNED_SESSIONS.name, WAIT_SECONDS):
+        new = table.unseen(lacking)
+        table.append(with_fresh_ids(new, "session_id", ["req_resp_id"], _reserve(warehouse, new)))
     given = requests.where("NOT assigned").selectExpr("*", "given_session_id AS session_id")
     return given.unionByName(lacking.join(table.read(), "req_resp_id"))
 
@@ -104,9 +108,9 @@ def send(
         "session_id AS own_session",
         "payload",
     )
-    with warehouse.lock(SEQUENCE_LOCK, SEQUENCE_WAIT_SECONDS):
-        last = _last_number(warehouse, keyed.select("own_session"))
-        numbered = with_fresh_ids(outbox.unseen(keyed), "req_resp_id", ["request_key"], last)
+    with warehouse.lock(f"{OUTBOX.name}_{context.replace(' ', '_')}", WAIT_SECONDS):
+        above = _reserve(warehouse, keyed, "own_session")
+        numbered = with_fresh_ids(outbox.unseen(keyed), "req_resp_id", ["request_key"], above)
         outbox.append(
             numbered.selectExpr(
                 "*",
@@ -114,13 +118,21 @@ def send(
                 f"{instant(as_of)} AS created_dttm",
             ).withColumn("message", envelope(context, namespaces))
         )
-        _log_sent(warehouse, outbox.read().where(f"message_context = '{context}'"))
+    try:
+        _log_sent(warehouse)
+    except Exception:
+        logger.exception("requests were sent but could not be logged; the next send catches up")
 
 
-def _log_sent(warehouse: Warehouse, sent: DataFrame) -> None:
-    """Log outbox rows. The log is only a record: if it fails, the next run makes up for it."""
-    try:
-        entries = sent.selectExpr(
+def _log_sent(warehouse: Warehouse) -> None:
+    """Log the writes to the outbox that have not been logged, and read no others."""
+    outbox = warehouse.stored(OUTBOX)
+    receipts = Folder(warehouse.spark, f"{warehouse.store_dir}/{LOGGED_SENDS}")
+    with warehouse.lock(MESSAGE_LOG.name, WAIT_SECONDS):
+        logged = set(receipts.names())
+        if not (owing := [commit for commit in outbox.commits() if commit.name not in logged]):
+            return
+        entries = outbox.rows_of(*owing).selectExpr(
             "*",
             "'REQUEST' AS msg_type",
             "req_resp_id AS msg_group_id",
@@ -128,16 +140,24 @@ def _log_sent(warehouse: Warehouse, sent: DataFrame) -> None:
             "'outbox' AS origin",
         )
         warehouse.stored(MESSAGE_LOG).add_new(worth_keeping(entries, warehouse.setup))
-    except Exception:
-        logger.exception("requests were sent but could not be logged")
-
-
-def _last_number(warehouse: Warehouse, *more: DataFrame) -> int:
-    all_ids = "greatest(req_resp_id, session_id, msg_group_id)"
-    return highest(
-        warehouse.messages.selectExpr(all_ids),
-        warehouse.stored(MESSAGE_LOG).read().selectExpr(all_ids),
-        warehouse.stored(OUTBOX).read().selectExpr("greatest(req_resp_id, session_id)"),
-        warehouse.stored(ASSIGNED_SESSIONS).read().select("session_id"),
-        *more,
-    )
+        for commit in owing:
+            receipts.touch(commit.name)
+
+
+def _reserve(warehouse: Warehouse, rows: DataFrame, taken: str = "0L") -> int:
+    """Reserve numbers for all the rows, above any they have `taken`; return the one before."""
+    ranges = Folder(warehouse.spark, f"{warehouse.store_dir}/{RESERVED_NUMBERS}")
+
+    def last_reserved() -> int:
+        return max(map(int, ranges.names()), default=0)
+
+    # Parquet statistics answer this for every exported file that an earlier range lies above.
+    ids, floor = ("req_resp_id", "session_id", "msg_group_id"), last_reserved()
+    newer = warehouse.messages.where(" OR ".join(f"{name} > {floor}" for name in ids))
+    in_use = newer.selectExpr(f"greatest({', '.join(ids)}) AS number", "0L AS wanted")
+    in_use = in_use.union(rows.selectExpr(taken, "1L"))
+    top, wanted = in_use.selectExpr("coalesce(max(number), 0)", "coalesce(sum(wanted), 0)").first()
+    with warehouse.lock(RESERVED_NUMBERS, WAIT_SECONDS):
+        above = max(top, last_reserved())
+        ranges.touch(str(above + id_span(rows, wanted)))
+    return above

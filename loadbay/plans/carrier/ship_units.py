@@ -3,14 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import outcomes, requests
 from loadbay.operators.commands import accepted
+from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.requests import Namespaces
 from loadbay.operators.responses import carton_responses
 from loadbay.plans.carrier.messaging import send
+from loadbay.plans.commands.intake import COMMANDS
+from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.schemas import Table
 from loadbay.sources.scratch import materialize
@@ -36,14 +40,8 @@ def create_ship_unit_job(
     A command for an unknown or empty carton is rejected and listed as an error.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    lines = warehouse.lines
     commands = materialize(accepted(warehouse.feed, [codes.CREATE], "command_value"))
-    numbers = materialize(requests.commanded_cartons(commands, warehouse.cartons, lines))
-    built = materialize(
-        requests.create_requests(
-            commands, numbers, lines, warehouse.facilities, warehouse.bom, warehouse.setup
-        )
-    )
+    built = build_creates(warehouse, commands)
     rejected = problems(built.where("route = 'rejected'"), "command", "feed_id", "reason")
     list_errors(warehouse, "create_ship_unit_job", rejected)
     sendable = built.where("route != 'rejected'")
@@ -86,7 +84,52 @@ def get_ship_label_job(
     built = materialize(requests.label_requests(commands, warehouse.cartons, warehouse.docs))
     sendable = built.where("outcome = 'requested'")
     send(warehouse, codes.GET_LABEL_CONTEXT, sendable, "feed_id", as_of, namespaces)
-    return built
+    return built.withColumn("payload", F.expr("IF(outcome = 'requested', payload, NULL)"))
+
+
+def upgrade_create_job(
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    namespaces: Namespaces = Namespaces(),
+) -> DataFrame:
+    """Send the create request of each upgrade whose cancel the carrier has confirmed.
+
+    Returns every upgrade command as 'unconfirmed', 'refused', 'rejected' or 'sent'. A confirmation
+    that comes later gets its create in the next run. A rejected create leaves a cancelled carton
+    without a label, so that is listed as an error.
+    """
+    warehouse = Warehouse(spark, export_dir, store_dir)
+    cancels = carton_responses(warehouse.messages).where("is_cancel").drop("raw_text")
+    upgrades = materialize(
+        outcomes.with_cancel(_upgrade_commands(warehouse), cheap_to_probe(cancels)).selectExpr(
+            "feed_id",
+            "carton_number",
+            "cancel.req_resp_id AS cancel_id",
+            f"{outcomes.CANCEL_CONFIRMED} AS confirmed",
+        )
+    )
+    confirmed = upgrades.where("confirmed").selectExpr("feed_id", "carton_number AS command_value")
+    built = build_creates(warehouse, confirmed)
+    ended = upgrades.join(built, "feed_id", "left").selectExpr(
+        "feed_id",
+        "carton_number",
+        "cancel_id",
+        """CASE WHEN cancel_id IS NULL THEN 'unconfirmed' WHEN NOT confirmed THEN 'refused'
+                WHEN route = 'rejected' THEN 'rejected' ELSE 'sent' END AS upgrade_state""",
+        "route",
+        "session_id",
+        "payload",
+    )
+    sendable = built.where("route != 'rejected'")
+    together(
+        spark,
+        lambda: send(warehouse, codes.CREATE_CONTEXT, sendable, "feed_id", as_of, namespaces),
+        lambda: _list_stranded(warehouse, "upgrade_create_job", ended.where("route = 'rejected'")),
+    )
+    return ended
 
 
 def upgrade_ship_unit_job(
@@ -98,15 +141,36 @@ def upgrade_ship_unit_job(
     create. The last leaves a carton with no label at all, so it is listed as an error.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    commands = accepted(
-        warehouse.feed, [codes.UPGRADE], "command_value AS carton_number", outcomes.STARTED_AT
-    )
     responses = materialize(carton_responses(warehouse.messages).drop("raw_text"))
-    ended = warehouse.stored(UPGRADE_OUTCOMES).merge(outcomes.upgrade_outcomes(commands, responses))
-    stranded = ended.where(f"error_code = {outcomes.CREATE_FAILED}").select("carton_number")
-    list_errors(
-        warehouse,
-        "upgrade_ship_unit_job",
-        problems(stranded.distinct(), "carton", "carton_number", "'cancelled_without_label'"),
-    )
+    followed = outcomes.upgrade_outcomes(_upgrade_commands(warehouse), responses)
+    ended = warehouse.stored(UPGRADE_OUTCOMES).merge(followed)
+    stranded = ended.where(f"error_code = {outcomes.CREATE_FAILED}")
+    _list_stranded(warehouse, "upgrade_ship_unit_job", stranded)
     return ended
+
+
+def build_creates(
+    warehouse: Warehouse, commands: DataFrame, ship_via: str | None = None, delimiter: str = ","
+) -> DataFrame:
+    """The `create_requests` of stored commands with feed_id and command_value, computed once."""
+    lines = warehouse.lines
+    numbers = materialize(requests.commanded_cartons(commands, warehouse.cartons, lines, delimiter))
+    tables = (lines, warehouse.facilities, warehouse.bom, warehouse.setup)
+    return materialize(requests.create_requests(commands, numbers, *tables, ship_via, delimiter))
+
+
+def _upgrade_commands(warehouse: Warehouse) -> DataFrame:
+    """The upgrades in the feed, and those that were ingested from text logs."""
+    columns = ("command_value AS carton_number", outcomes.STARTED_AT)
+    in_feed = accepted(warehouse.feed, [codes.UPGRADE], *columns)
+    ingested = warehouse.stored(COMMANDS)
+    if ingested.is_new():
+        return in_feed
+    upgrades = ingested.read().where(f"command_type = '{codes.UPGRADE}'")
+    return in_feed.union(upgrades.selectExpr("feed_id", *columns)).distinct()
+
+
+def _list_stranded(warehouse: Warehouse, job: str, upgrades: DataFrame) -> None:
+    numbers = upgrades.select("carton_number").distinct()
+    stranded = problems(numbers, "carton", "carton_number", "'cancelled_without_label'")
+    list_errors(warehouse, job, stranded)

@@ -39,12 +39,13 @@ def load_trailer_job(
     A shipment without shipped cartons is refused, and listed as an error with its count code.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    trailers = materialize(_expected(warehouse, commanded_shipments(warehouse.feed, LOAD_COMMANDS)))
+    named = commanded_shipments(warehouse.feed, LOAD_COMMANDS)
+    trailers = materialize(expected_loads(warehouse, named))
     refused = problems(
         trailers.where("parts = 0"), "shipment", SHIPMENT, "'count_code ' || expected"
     )
     list_errors(warehouse, "load_trailer_job", refused)
-    return _send_loads(warehouse, trailers, as_of, namespaces)
+    return send_loads(warehouse, build_loads(warehouse, trailers), as_of, namespaces)
 
 
 def manifest_trailer_job(
@@ -66,7 +67,7 @@ def load_reconciliation(
 ) -> DataFrame:
     """Check for each commanded shipment that the carrier loaded as many cartons as were shipped."""
     warehouse = Warehouse(spark, export_dir, store_dir)
-    trailers = _expected(warehouse, commanded_shipments(warehouse.feed, LOAD_COMMANDS))
+    trailers = expected_loads(warehouse, commanded_shipments(warehouse.feed, LOAD_COMMANDS))
     return loads.reconcile(trailers, load_responses(warehouse.messages))
 
 
@@ -101,16 +102,17 @@ def trailer_invoice_job(
     commands = accepted(warehouse.feed, [codes.LOAD_AND_INVOICE], "command_type", "command_value")
     commands = materialize(among(commands, "command_value", shipments))
     named = commands.selectExpr(f"command_value AS {SHIPMENT}").distinct()
+    expected = expected_loads(warehouse, named)
     trailers, manifests = together(
         spark,
-        lambda: materialize(loads.reconcile(_expected(warehouse, named), load_responses(messages))),
+        lambda: materialize(loads.reconcile(expected, load_responses(messages))),
         lambda: materialize(manifest_responses(messages).drop("raw_text")),
     )
     own_shipments = warehouse.shipments.join(trailers, SHIPMENT, "left_semi")
     reports = trailer_reports(manifests, own_shipments).where("is_known")
 
     def load_then_manifest() -> None:
-        _send_loads(warehouse, trailers, as_of, namespaces)
+        send_loads(warehouse, build_loads(warehouse, trailers), as_of, namespaces)
         _send_manifests(warehouse, commands, as_of, namespaces)
 
     states, *_ = together(
@@ -128,16 +130,23 @@ def trailer_invoice_job(
     return states
 
 
-def _expected(warehouse: Warehouse, named: DataFrame) -> DataFrame:
+def expected_loads(warehouse: Warehouse, named: DataFrame) -> DataFrame:
+    """The named shipments `with_expected_load`."""
     return loads.with_expected_load(named, warehouse.shipments, warehouse.cartons)
 
 
-def _send_loads(
-    warehouse: Warehouse, trailers: DataFrame, as_of: datetime, namespaces: Namespaces
-) -> DataFrame:
+def build_loads(warehouse: Warehouse, trailers: DataFrame) -> DataFrame:
+    """The `load_requests` for `expected_loads`, computed once."""
     size = load_part_size(warehouse.setup)
-    built = materialize(loads.load_requests(trailers, warehouse.shipments, warehouse.cartons, size))
-    send(warehouse, codes.LOAD_CONTEXT, built, f"{SHIPMENT} || '/' || part_num", as_of, namespaces)
+    return materialize(loads.load_requests(trailers, warehouse.shipments, warehouse.cartons, size))
+
+
+def send_loads(
+    warehouse: Warehouse, built: DataFrame, as_of: datetime, namespaces: Namespaces
+) -> DataFrame:
+    """Send and return load requests. A part that was sent before goes again if it has changed."""
+    key = f"concat_ws('/', {SHIPMENT}, string(part_num), sha2(payload, 256))"
+    send(warehouse, codes.LOAD_CONTEXT, built, key, as_of, namespaces)
     return built
 
 

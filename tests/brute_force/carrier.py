@@ -3,25 +3,48 @@
 from datetime import timedelta
 from functools import cache
 from operator import itemgetter
+from types import SimpleNamespace
 
+from loadbay.functions.times import DEFAULT_AS_OF
 from tests.brute_force import responses
 from tests.brute_force.cartons import grouped, outbound
 from tests.brute_force.history import SHIPMENT, expected_load
 
 _ORDER = itemgetter("created_dttm", "req_resp_id", "seq_no")
+_STEP = timedelta(minutes=10)
 
+FAILURE_CODES = {"upgrade": 1, "lookup_error": 2, "create": 4, "get_label": 5}
 
-@cache
-def _replies(export):
-    """Per carton number its create and cancel responses in order, whatever their outcome."""
-    creates = [{**r, "cancel": False} for r in responses.parse_create_response(export)]
-    cancels = [{**r, "cancel": True, "seq_no": 1} for r in responses.parse_cancel_response(export)]
-    return grouped(sorted(creates + cancels, key=_ORDER), "carton_number")
+
+class _AnswersAsTraffic:
+    def __init__(self, export):
+        self._export = export
+
+    def rows(self, _):
+        filed = {"message_context": "CREATE SHIP UNITS", "msg_type": "RESPONSE"}
+        return [SimpleNamespace(**vars(r), **filed) for r in self._export.rows("label_responses")]
 
 
-def _events(export, kinds=(False, True)):
-    replies = (reply for number, some in _replies(export).items() if number for reply in some)
-    wanted = (r for r in replies if r["outcome"] == "ok" and r["cancel"] in kinds)
+@cache
+def replies(export):
+    """Per carton number its create, cancel and get-label responses in order, even failed ones."""
+    kinds = {
+        "create": responses.parse_create_response(export),
+        "cancel": responses.parse_cancel_response(export),
+        "get_label": responses.parse_create_response(_AnswersAsTraffic(export)),
+    }
+    rows = [
+        {"seq_no": 1, **row, "kind": kind, "cancel": kind == "cancel"}
+        for kind, parsed in kinds.items()
+        for row in parsed
+    ]
+    rows.sort(key=lambda row: (row["created_dttm"], row["kind"] == "get_label", *_ORDER(row)))
+    return grouped(rows, "carton_number")
+
+
+def _events(export, kinds=("create", "cancel")):
+    named = (reply for number, some in replies(export).items() if number for reply in some)
+    wanted = (r for r in named if r["outcome"] == "ok" and r["kind"] in kinds)
     return grouped(wanted, "carton_number")
 
 
@@ -41,9 +64,9 @@ def _played(events, tracking=None, urls=()):
     return tracking, urls
 
 
-def apply_create_responses(export):
+def apply_create_responses(export, kind="create"):
     labels, cartons = _labels(export), grouped(outbound(export), "tc_lpn_id")
-    for number, events in _events(export, [False]).items():
+    for number, events in _events(export, [kind]).items():
         tracking, _ = _played(events)
         document = dict.fromkeys(("doc_id", "ship_via", "doc_url", "print_count", "stat_code"))
         action = "none"
@@ -61,9 +84,30 @@ def apply_create_responses(export):
         }
 
 
+def live_url(docs):
+    """Whether any of a number's documents is live, and the address in the last that is."""
+    live = [doc for doc in docs if doc["stat_code"] is not None and doc["stat_code"] < 99]
+    return bool(live), live[-1]["doc_url"] if live else None
+
+
+def with_url(docs, url):
+    """A number's documents once the last has been given the address, or one has been added."""
+    return [*docs[:-1], {**(docs[-1] if docs else {"stat_code": 2}), "doc_url": url}]
+
+
+def apply_label_responses(export):
+    labels = _labels(export)
+    for row in apply_create_responses(export, "get_label"):
+        before = [vars(doc) for doc in labels[row["carton_number"]]]
+        after = with_url(before, row["doc_url"]) if row["doc_url"] else before
+        was, now = ((live_url(docs)[1] or "").startswith("http") for docs in (before, after))
+        del row["print_count"], row["stat_code"]
+        yield {**row, "was_printable": was, "is_printable": now}
+
+
 def apply_cancel_responses(export):
     labels, cartons = _labels(export), grouped(outbound(export), "tc_lpn_id")
-    for number, events in _events(export, [True]).items():
+    for number, events in _events(export, ["cancel"]).items():
         yield {
             "carton_number": number,
             "responses": len(events),
@@ -154,35 +198,44 @@ def trailer_invoice_job(export):
         }
 
 
-def _next_reply(export, number, cancel, after):
-    for reply in _replies(export).get(number, []):
-        if reply["cancel"] == cancel and after <= reply["created_dttm"]:
-            return reply if reply["created_dttm"] <= after + timedelta(minutes=10) else None
+def next_reply(export, number, kind, after):
+    for reply in replies(export).get(number, []):
+        if reply["kind"] == kind and after <= reply["created_dttm"]:
+            return reply if reply["created_dttm"] <= after + _STEP else None
     return None
 
 
-def _new_label(export, number, after):
-    create = _next_reply(export, number, False, after)
-    usable = create and create["outcome"] == "ok" and (create["label_url"] or "")[:4] == "http"
-    return (create["label_url"], create["tracking_nbr"]) if usable else (None, None)
+def _new_label(reply):
+    usable = reply and reply["outcome"] == "ok" and (reply["label_url"] or "")[:4] == "http"
+    return (reply["label_url"], reply["tracking_nbr"]) if usable else (None, None)
 
 
 def _upgrade(export, number, start):
-    cancel = _next_reply(export, number, True, start)
+    cancel = next_reply(export, number, "cancel", start)
     if not cancel or cancel["outcome"] == "error":
         return (1 if cancel else -1), None, None
-    url, tracking = _new_label(export, number, cancel["created_dttm"])
+    url, tracking = _new_label(next_reply(export, number, "create", cancel["created_dttm"]))
     return (0 if url else 2), url, tracking
 
 
-def _starts(export):
+def followed_up(export, action, number, start):
+    """The address that a print's follow-up brings, and whether it may still bring one."""
+    for kind in ("cancel", "create") if action == "upgrade" else (action,):
+        reply = next_reply(export, number, kind, start)
+        if reply is None or reply["outcome"] == "error":
+            return None, reply is None and start + _STEP > DEFAULT_AS_OF
+        start = reply["created_dttm"]
+    return _new_label(reply)[0], False
+
+
+def command_starts(export):
     arrivals = {row.feed_id: row.received_dttm for row in export.rows("command_feed")}
     commands = export.by_sql("accepted_commands")
     return {c["feed_id"]: c["command_time"] or arrivals[c["feed_id"]] for c in commands}
 
 
 def upgrade_ship_unit_job(export):
-    starts = _starts(export)
+    starts = command_starts(export)
     for command in _commands(export, "UpgradeShipUnit"):
         code, url, tracking = _upgrade(export, command["command_value"], starts[command["feed_id"]])
         yield {
@@ -195,19 +248,17 @@ def upgrade_ship_unit_job(export):
 
 
 def print_outcomes(export):
-    starts = _starts(export)
+    starts = command_starts(export)
     texts = {row["lpn_id"]: row["label_text"] for row in export.by_sql("carton_label_text")}
     cartons = [c for c in reversed(export.rows("cartons")) if c.lpn_id in texts]
     blocks = {c.tc_lpn_id: texts[c.lpn_id] for c in cartons}
     messages = {row["ship_via"]: row["error_text"] for row in export.by_sql("error_label_text")}
     for row in export.by_sql("print_label_job"):
         number, action, via = row["carton_number"], row["label_action"], row["ship_via"]
-        url, start = row["label_url"], starts[row["feed_id"]]
-        if action == "upgrade":
-            url = _upgrade(export, number, start)[1]
-        elif action in ("create", "get_label"):
-            url = _new_label(export, number, start)[0]
-        code = {"upgrade": 1, "lookup_error": 2, "create": 4, "get_label": 5}.get(action)
+        url, waiting = row["label_url"], False
+        if action in ("upgrade", "create", "get_label"):
+            url, waiting = followed_up(export, action, number, starts[row["feed_id"]])
+        code = FAILURE_CODES.get(action)
         message = messages.get(via, f"Ship via returned as {via}, contact WMS Support")
         if code:
             message = f"{number} Print errorCode : {code}. Contact WMS Support"
@@ -215,5 +266,5 @@ def print_outcomes(export):
             f"^XA^CF0,60,90^FO100,100^FB600,8,1,^FD{message}^FS"
             f"^FO0020,0820^GB778,003,3,B^FS{blocks.get(number, '')}^XZ"
         )
-        code, label = (None, None) if url else (code, label)
-        yield {**row, "label_url": url, "error_code": code, "label_text": label}
+        code, label = (None, None) if url or waiting else (code, label)
+        yield {**row, "label_url": url, "error_code": code, "label_text": label, "waiting": waiting}

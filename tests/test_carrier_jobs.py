@@ -1,4 +1,6 @@
 from collections import defaultdict
+from datetime import timedelta
+from unittest.mock import patch
 from xml.etree import ElementTree
 
 import pytest
@@ -6,42 +8,17 @@ import pytest
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
 from loadbay.operators.requests import Namespaces
+from loadbay.operators.traffic import worth_keeping
 from loadbay.plans.carrier import applying, messaging, payloads, replies, ship_units, trailers
 from loadbay.plans.carrier.messaging import MESSAGE_LOG, OUTBOX
 from loadbay.sources.problems import ERRORS, QUARANTINE
 from loadbay.sources.schemas import CARTONS, LABEL_DOCS
 from tests.expected import expected_rows
 from tests.support import documents as doc
+from tests.support.feeds import OUTBOUND, commands, message, save_flags
 from tests.support.results import records, stored, values
 from tests.support.stops import stopped_before_committing
 
-OUTBOUND = {"lpn_type": 1, "inbound_outbound_indicator": "O"}
-
-
-def commands(*lines):
-    return [
-        {"feed_id": n, "channel": "LINE", "received_dttm": AS_OF, "payload": line}
-        for n, line in enumerate(lines, 1)
-    ]
-
-
-def message(number, context, text=None, kind="RESPONSE", **more):
-    known = {"req_resp_id": number, "message_context": context, "msg_type": kind}
-    return {**known, "message": text, "created_dttm": AS_OF, **more}
-
-
-def save_flags(*flags):
-    return [
-        {
-            "setup_id": n,
-            "code_type": "MSG_SAVE",
-            "code_id": context,
-            "qualifier": kind,
-            "code_value": flag,
-        }
-        for n, (context, kind, flag) in enumerate(flags)
-    ]
-
 
 def test_requests_go_out_once_in_their_envelope_and_are_logged(spark, export, store):
     export.add(
@@ -196,6 +173,73 @@ def test_a_replay_that_stops_between_the_tables_ends_with_both_in_step(spark, aw
         assert (len(held), held[-1] if held else None) == (carton["doc_count"], carton["doc_url"])
 
 
+def created(number, carton, name, days_ago=0):
+    text = doc.response("CreateShipUnits", doc.created_unit(carton, name, f"http://{name}"))
+    return message(number, codes.CREATE_CONTEXT, text, created_dttm=AS_OF - timedelta(days_ago))
+
+
+def labels_and_tracking(spark, export, store):
+    urls = values(stored(spark, export, store, LABEL_DOCS), "doc_url")
+    return urls, values(stored(spark, export, store, CARTONS), "tracking_nbr")
+
+
+def test_a_second_replay_takes_in_what_has_arrived_since(spark, export, store):
+    export.add(cartons=[{"lpn_id": n, "tc_lpn_id": c, **OUTBOUND} for n, c in enumerate("AB")])
+    for number, carton in enumerate("AB"):
+        export.add(carrier_messages=[created(number, carton, carton.lower())])
+        applying.label_state_replay(spark, export, store)
+    assert labels_and_tracking(spark, export, store) == (["http://a", "http://b"], ["a", "b"])
+
+
+def test_late_responses_of_any_kind_never_undo_a_newer_one(spark, export, store):
+    cancelled = doc.response("CancelShipUnits", doc.cancelled_unit("A"))
+    export.add(cartons=[{"lpn_id": 1, "tc_lpn_id": "A", **OUTBOUND}])
+    export.add(carrier_messages=[created(1, "A", "new")])
+    applying.apply_create_responses(spark, export, store)
+    export.add(
+        carrier_messages=[
+            created(2, "A", "old", days_ago=1),
+            message(3, codes.CANCEL_CONTEXT, cancelled, created_dttm=AS_OF - timedelta(hours=1)),
+        ],
+        label_responses=[created(1, "A", "older", days_ago=2)],
+    )
+    assert values(applying.apply_create_responses(spark, export, store), "doc_action") == ["none"]
+    assert values(applying.apply_label_responses(spark, export, store), "doc_action") == ["none"]
+    applying.apply_cancel_responses(spark, export, store)
+    assert labels_and_tracking(spark, export, store) == (["http://new"], ["new"])
+
+
+def test_a_label_answer_is_applied_once_and_revives_no_void_document(spark, export, store):
+    export.add(
+        label_docs=[{"doc_id": 5, "object_id": "B", "doc_type": "1", "stat_code": 99}],
+        label_responses=[created(1, "A", "a"), created(2, "B", "b"), message(3, "", "<cut")],
+    )
+    applied = applying.apply_label_responses(spark, export, store)
+    assert values(applied, "doc_action", "is_printable") == [("insert", True), ("update", False)]
+    assert records(applying.apply_label_responses(spark, export, store)) == []
+    docs = stored(spark, export, store, LABEL_DOCS).selectExpr("doc_id > 5", "stat_code", "doc_url")
+    assert values(docs) == [(False, 99, "http://b"), (True, 2, "http://a")]
+    set_aside = values(stored(spark, export, store, QUARANTINE), "source", "raw_text")
+    assert set_aside == [("label_responses", "<cut")]
+
+
+def test_a_send_logs_without_reading_earlier_messages(spark, export, store):
+    flags = [(kind, "REQUEST", "Y") for kind in (codes.CANCEL_CONTEXT, codes.MANIFEST_CONTEXT)]
+    lines = commands("CancelShipUnit|42|0|", "ManifestTrailer|SH7|0|")
+    export.add(command_feed=lines, setup_codes=save_flags(*flags))
+    ship_units.cancel_ship_unit_job(spark, export, store)
+    earlier, logged_from = set(stored(spark, export, store, OUTBOX).inputFiles()), set()
+
+    def noting_files(entries, setup):
+        logged_from.update(entries.inputFiles())
+        return worth_keeping(entries, setup)
+
+    with patch.object(messaging, "worth_keeping", noting_files):
+        trailers.manifest_trailer_job(spark, export, store)
+    assert logged_from and not logged_from & earlier
+    assert len(set(values(stored(spark, export, store, MESSAGE_LOG), "req_resp_id"))) == 2
+
+
 @pytest.fixture
 def trailer(export):
     """A trailer of 101 shipped cartons with a manifest report, and a report for an unknown one."""
@@ -240,6 +284,14 @@ def test_invoicing_a_trailer_loads_before_it_manifests_and_shares_the_outbox(spa
     assert errors == [("SH1", "unbalanced"), ("SH2", "count_code -8")]
 
 
+def test_a_load_is_sent_again_only_where_it_has_changed(spark, trailer, store):
+    trailers.load_trailer_job(spark, trailer, store)
+    trailer.add(cartons=[{**vars(trailer.rows("cartons")[0]), "lpn_id": 101, "tc_lpn_id": "101"}])
+    trailers.load_trailer_job(spark, trailer, store)
+    sent = values(stored(spark, trailer, store, OUTBOX), "message")
+    assert sorted(text.count("<CartonNumber>") for text in sent) == [1, 2, 100]
+
+
 def test_an_upgrade_that_only_cancelled_is_listed(spark, export, store):
     cancelled = doc.response("CancelShipUnits", doc.cancelled_unit("A"))
     export.add(
