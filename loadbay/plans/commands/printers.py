@@ -1,19 +1,29 @@
 """Printing labels, and reports on what the printers were asked to do."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.text import folder_name
+from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import labels, printing
 from loadbay.operators.commands import accepted, print_commands
 from loadbay.operators.outcomes import STARTED_AT, settle_prints
-from loadbay.operators.responses import carton_responses
+from loadbay.operators.responses import carton_responses, label_answers
 from loadbay.plans.pending import queue_commands
 from loadbay.plans.together import together
 from loadbay.sources.schemas import Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
+PRINTING_LOCK = "printing"
+
+# The origin of the commands that prints queue.
+PRINT_ORIGIN = "print_label_job"
+
 PRINT_ORDERS = Table(
     "print_orders",
     ("feed_id",),
@@ -33,34 +43,33 @@ def print_label_job(
     Any other queues a create, upgrade or get-label command and is served by a later run.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    actions = _decide(warehouse)
-    orders = warehouse.stored(PRINT_ORDERS)
-    with warehouse.lock("printing"):
-        unserved = orders.unseen(actions)
-        ready = unserved.where(f"NOT {labels.MUST_WAIT}").selectExpr(
-            "*", f"{folder_name('printer')} AS queue"
-        )
-        together(
-            spark,
-            lambda: orders.append(labels.with_error_label(ready)),
-            lambda: queue_commands(warehouse, labels.follow_up_commands(unserved)),
-        )
-    return actions.drop("label")
+    return serve_prints(warehouse, _feed_prints(warehouse)).drop("label")
 
 
-def print_outcomes(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Follow each print command through the carrier's answer to what comes out of the printer.
+def print_outcomes(
+    spark: SparkSession,
+    export_dir: str,
+    store_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Preview what each print command would bring out of the printer, without writing anything.
 
-    That is a label's address or an error label. A follow-up that brings no label within ten
-    minutes prints error code 1 for an upgrade, 4 for a create and 5 for a get-label request.
+    That is a label's address or an error label, or nothing yet if the print is still `waiting`. A
+    follow-up that brings no label within ten minutes prints error code 1 for an upgrade, 4 for a
+    create and 5 for a get-label request. Every print sees the tables as they are now.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
+    responses = carton_responses(warehouse.messages)
+    responses = responses.unionByName(label_answers(warehouse.label_answers)).drop("raw_text")
     actions, responses = together(
         spark,
-        lambda: _decide(warehouse, STARTED_AT),
-        lambda: materialize(carton_responses(warehouse.messages).drop("raw_text")),
+        lambda: _decide(warehouse, _feed_prints(warehouse, STARTED_AT)),
+        partial(materialize, responses),
     )
-    return labels.with_error_label(settle_prints(actions, responses)).drop("started_at")
+    settled = labels.with_error_label(settle_prints(actions, responses, as_of))
+    printed = settled.withColumn("label_text", F.expr("IF(waiting, NULL, label_text)"))
+    return printed.drop("started_at", "cancelled")
 
 
 def top_reprinted_cartons(
@@ -88,12 +97,32 @@ def late_print_audit(
     )
 
 
-def _decide(warehouse: Warehouse, *more_columns: str) -> DataFrame:
-    prints = accepted(
-        warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", *more_columns
-    )
-    return materialize(
-        labels.label_actions(
-            prints, warehouse.cartons, warehouse.docs, warehouse.facilities, warehouse.setup
+def serve_prints(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
+    """Order the prints that need no carrier, queue follow-ups for the rest; return the actions."""
+    actions = _decide(warehouse, prints)
+    with warehouse.lock(PRINTING_LOCK):
+        unserved = warehouse.stored(PRINT_ORDERS).unseen(actions)
+        later = labels.follow_up_commands(unserved)
+        together(
+            warehouse.spark,
+            lambda: order_prints(warehouse, unserved.where(f"NOT {labels.MUST_WAIT}")),
+            lambda: queue_commands(warehouse, PRINT_ORIGIN, later, "carton_number", "command_key"),
         )
+    return actions
+
+
+def order_prints(warehouse: Warehouse, finished: DataFrame) -> None:
+    """Hand prints that have no order yet to their printers, with a label or an error label."""
+    queued = finished.selectExpr("*", f"{folder_name('printer')} AS queue")
+    warehouse.stored(PRINT_ORDERS).append(labels.with_error_label(queued))
+
+
+def _feed_prints(warehouse: Warehouse, *more_columns: str) -> DataFrame:
+    return accepted(
+        warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", *more_columns
     )
+
+
+def _decide(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
+    tables = (warehouse.cartons, warehouse.docs, warehouse.facilities, warehouse.setup)
+    return materialize(labels.label_actions(materialize(prints), *tables))

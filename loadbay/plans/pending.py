@@ -1,4 +1,4 @@
-"""The queue of commands that jobs raise for the dispatcher to pick up."""
+"""The queues of commands that wait to be carried out: the jobs' own, and the dispatcher's."""
 
 from pyspark.sql import DataFrame
 
@@ -6,10 +6,30 @@ from loadbay.sources.schemas import Table
 from loadbay.sources.warehouse import Warehouse
 
 PENDING_COMMANDS = Table(
-    "pending_commands", ("file_name", "command"), "file_name string, command string"
+    "pending_commands",
+    ("file_name", "command"),
+    "file_name string, command string, origin string, command_key string, command_value string",
+)
+
+# The id of a text log's line is a hash. With the command in the key, a collision loses nothing.
+COMMAND_QUEUES = Table(
+    "command_queues",
+    ("feed_id", "command_type", "command_value"),
+    """feed_id bigint, command_type string, command_value string, subject string,
+    printer string, is_known boolean""",
+    partition_by="command_type",
 )
 
 
-def queue_commands(warehouse: Warehouse, commands: DataFrame) -> None:
-    """Queue each command under its file_name, unless it is there already."""
-    warehouse.stored(PENDING_COMMANDS).add_new(commands.select("file_name", "command").distinct())
+def queue_commands(
+    warehouse: Warehouse, origin: str, commands: DataFrame, subject: str, key: str = "file_name"
+) -> None:
+    """Queue each command about a `subject` under its file_name, unless it is there already."""
+    entries = commands.selectExpr(
+        "file_name",
+        "command",
+        f"'{origin}' AS origin",
+        f"{key} AS command_key",
+        f"{subject} AS command_value",
+    )
+    warehouse.stored(PENDING_COMMANDS).add_new(entries.distinct())

@@ -17,6 +17,7 @@ SPLITTING_JOBS = [
     "history_status_rebuild",
     "late_print_audit",
     "load_part_numbers",
+    "print_service_job",
     "request_response_pairing",
     "tracking_conflict_groups",
     "upgrade_ship_unit_job",
