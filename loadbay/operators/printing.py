@@ -100,32 +100,37 @@ def sliding_load(prints: DataFrame, touched_by: DataFrame | None = None) -> Data
     )
 
 
-def sessions(minutes: DataFrame) -> DataFrame:
-    """Each printer's bursts of work, from its prints per minute.
+def session_changes(stored: DataFrame, prints: DataFrame) -> DataFrame:
+    """The bursts of work to write once new prints have come; one that is gone has null prints.
 
-    Starting from minutes keeps even the busiest printer at 1,440 rows a day.
+    Each new minute is a session of its own, and fuses with all that it comes near. Starting from
+    minutes keeps even the busiest printer at 1,440 rows a day.
     """
-    return (
-        minutes.groupBy("printer", F.session_window("command_time", SESSION_GAP))
-        .agg(
-            F.expr("min(command_time) AS session_start"),
-            F.expr("max(command_time) AS last_print"),
-            F.expr("sum(prints) AS prints"),
-        )
-        .drop("session_window")
+    minutes = summarise(prints, ["printer", "command_time"], "count(*) AS prints").selectExpr(
+        "printer", "command_time AS session_start", "command_time AS last_print", "prints"
     )
-
-
-def session_changes(stored: DataFrame, minutes: DataFrame, changed: DataFrame) -> DataFrame:
-    """The sessions to write once some minutes have changed; one that is gone has null prints.
-
-    A printer is regrouped only from the start of the first session that a change can reach.
-    """
-    earliest = summarise(changed, ["printer"], "min(command_time) AS earliest")
-    reached = stored.join(earliest, "printer").where(
-        f"last_print >= earliest - INTERVAL {SESSION_GAP}"
+    earliest = summarise(minutes, ["printer"], "min(session_start) AS earliest")
+    gap = f"INTERVAL {SESSION_GAP}"
+    within_reach = stored.join(earliest, "printer").where(f"last_print >= earliest - {gap}")
+    pieces = minutes.selectExpr("*", "true AS is_new").unionByName(
+        within_reach.selectExpr(*minutes.columns, "false AS is_new")
+    )
+    in_order = "PARTITION BY printer ORDER BY session_start, is_new"
+    reach = f"max(last_print) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = pieces.selectExpr("*", f"session_start > {reach} + {gap} AS opens").selectExpr(
+        "*", f"count_if(opens) OVER ({in_order}) AS burst"
+    )
+    fused = summarise(
+        numbered,
+        ["printer", "burst"],
+        "min(session_start) AS first",
+        "max(last_print) AS last_print",
+        "sum(prints) AS total",
+        "collect_list(session_start) FILTER (WHERE NOT is_new) AS absorbed",
+        "bool_or(is_new) AS changed",
+    )
+    return (
+        fused.where("changed")
+        .selectExpr("*", "explode(array_union(array(first), absorbed)) AS session_start")
+        .selectExpr("*", "IF(session_start = first, total, NULL) AS prints")
     )
-    starts = reached.select("printer", "session_start")
-    since = summarise(starts.union(earliest), ["printer"], "min(session_start) AS since")
-    regrouped = sessions(minutes.join(since, "printer").where("command_time >= since"))
-    return regrouped.join(starts, ["printer", "session_start"], "full")

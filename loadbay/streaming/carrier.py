@@ -9,7 +9,7 @@ from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import CARRIER_MESSAGES, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
-from loadbay.streaming.runner import first_deliveries, fold_into, run_stream, time_span
+from loadbay.streaming.runner import first_deliveries, fold_into, run_stream
 
 ANSWER_TIME = "INTERVAL 60 SECONDS"
 
@@ -18,6 +18,7 @@ SEEN_EXCHANGES = Table(
     ("req_resp_id",),
     """req_resp_id bigint, operation string, session_id bigint, is_request boolean,
     created_dttm timestamp_ntz""",
+    dated_by="created_dttm",
 )
 
 REQUEST_MATCHES = Table(
@@ -37,11 +38,12 @@ SEEN_CARTON_EVENTS = Table(
     "seen_carton_events",
     ("req_resp_id", "seq_no"),
     """req_resp_id bigint, seq_no int, created_dttm timestamp_ntz, outcome string,
-    is_cancel boolean, carton_number string, ship_via string, tracking_nbr string,
-    label_url string""",
+    is_cancel boolean, is_recovery boolean, carton_number string, ship_via string,
+    tracking_nbr string, label_url string""",
+    dated_by="created_dttm",
 )
 
-_PLACE = "struct<created_dttm: timestamp_ntz, req_resp_id: bigint, seq_no: int>"
+_PLACE = "struct<created_dttm timestamp_ntz, is_recovery boolean, req_resp_id bigint, seq_no int>"
 
 CARTON_STANDINGS = Table(
     "carton_standings",
@@ -70,12 +72,13 @@ def request_response_join_stream(
         new = first_deliveries(seen, traffic.exchanges(batch), label)
         if matches.is_new():
             pairs = traffic.pair_within(new, ANSWER_TIME)
-        elif span := time_span(new, "created_dttm"):
-            around = seen.read().where(span.widened("created_dttm", ANSWER_TIME))
-            pairs = traffic.pair_within(traffic.in_sessions_of(around, new), ANSWER_TIME)
-            pairs = pairs.where(f"requested_at <= {span.last}")
         else:
-            return
+            # Only requests near a new row are judged, and those with all their possible answers.
+            judged = traffic.in_sessions_of(seen.around(new, ANSWER_TIME), new).where("is_request")
+            judged = materialize(judged)
+            answers = traffic.in_sessions_of(seen.around(judged, ANSWER_TIME), judged)
+            exchanges = judged.unionByName(answers.where("NOT is_request"))
+            pairs = traffic.pair_within(exchanges, ANSWER_TIME)
         pairs = matches.merge(pairs, label)
         answered = unanswered.matching(pairs.where("NOT timed_out"))
         changes = pairs.where("timed_out").unionByName(answered, allowMissingColumns=True)
@@ -100,7 +103,7 @@ def label_state_stream(
         unreadable = read.where("outcome = 'unreadable'")
         new, _ = together(
             spark,
-            lambda: seen.add_new(read.where("outcome = 'ok'"), label),
+            lambda: first_deliveries(seen, read.where("outcome = 'ok'"), label),
             lambda: quarantine(warehouse, CARRIER_MESSAGES, unreadable, "outcome"),
         )
         fold_into(standings, documents.event_totals(new), documents.EVENT_TOTALS, label)

@@ -1,48 +1,56 @@
 """Streams over the command feed: dispatching, de-duplicating and counting commands."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadbay import codes
 from loadbay.functions.times import minute_of
 from loadbay.operators import printing
-from loadbay.operators.commands import lines_of_type, parse_lines, print_commands, with_subject
+from loadbay.operators.commands import parse_lines, print_commands, with_subject
 from loadbay.operators.grouping import summarise
+from loadbay.plans.pending import COMMAND_QUEUES
 from loadbay.plans.together import together
 from loadbay.sources import text_files
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import COMMAND_FEED, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse, stream_reader
-from loadbay.streaming.runner import first_deliveries, run_stream, time_span, without_nearby_copies
+from loadbay.streaming.runner import first_deliveries, fold_into, run_stream
 
-COMMAND_QUEUES = Table(
-    "command_queues",
-    ("feed_id",),
-    """feed_id bigint, command_type string, command_value string, subject string,
-    printer string, is_known boolean""",
-    partition_by="command_type",
-)
+# The feed and the text logs are dispatched by two streams, which take turns at the queues.
+DISPATCH_WAIT_SECONDS = 3600
 
 UNIQUE_COMMANDS = Table(
     "unique_commands",
     ("command_minute", "command_type", "command_value", "printer"),
     """command_minute timestamp_ntz, command_type string, command_value string, printer string,
     feed_id bigint""",
+    dated_by="command_minute",
+)
+
+COUNTED_COMMANDS = Table(
+    "counted_commands",
+    ("feed_id",),
+    "feed_id bigint, command_type string, command_time timestamp_ntz",
+    dated_by="command_time",
 )
 
 COMMAND_RATES = Table(
     "command_rates",
     ("window_start", "command_type"),
     "window_start timestamp_ntz, window_end timestamp_ntz, command_type string, commands bigint",
+    dated_by="window_start",
 )
 
 SEEN_PRINTS = Table(
     "seen_prints",
     ("feed_id",),
     "feed_id bigint, printer string, carton_number string, command_time timestamp_ntz",
+    dated_by="command_time",
 )
 
+GROUPED_PRINTS = replace(SEEN_PRINTS, name="grouped_prints")
+
 PRINTER_LOAD = Table(
     "printer_load",
     ("window_start", "printer"),
@@ -50,12 +58,6 @@ PRINTER_LOAD = Table(
     distinct_cartons bigint""",
 )
 
-PRINTER_MINUTES = Table(
-    "printer_minutes",
-    ("command_time", "printer"),
-    "printer string, command_time timestamp_ntz, prints bigint",
-)
-
 PRINTER_SESSIONS = Table(
     "printer_sessions",
     ("session_start", "printer"),
@@ -79,13 +81,17 @@ def command_dispatch_stream(
     warehouse = Warehouse(spark, export_dir, store_dir)
     queues = warehouse.stored(COMMAND_QUEUES)
 
+    def enqueue(commands: DataFrame, label: str) -> None:
+        marked = with_subject(commands, warehouse.cartons, warehouse.shipments)
+        with warehouse.lock("dispatch", DISPATCH_WAIT_SECONDS):
+            first_deliveries(queues, marked, label)
+
     def dispatch(batch: DataFrame, label: str) -> None:
         feed = batch if logs_dir is None else text_files.as_feed(batch)
         lines = materialize(parse_lines(feed).drop("command_time", "received_dttm").distinct())
-        new = queues.unseen(lines.where("status = 'ok'"))
         together(
             spark,
-            lambda: queues.append(with_subject(new, warehouse.cartons, warehouse.shipments), label),
+            lambda: enqueue(lines.where("status = 'ok'"), label),
             lambda: quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status"),
         )
 
@@ -121,27 +127,25 @@ def command_dedup_stream(
 
 
 def command_rate_stream(
-    spark: SparkSession,
-    export_dir: str,
-    store_dir: str | None = None,
-    *,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Count commands per minute and type, in a table that late commands correct.
-
-    A `lateness` such as "7 days" bounds the stream's state by giving up on commands later than it.
-    """
+    """Count commands per minute and type, in a table that late commands correct."""
     warehouse = Warehouse(spark, export_dir, store_dir)
-    rates = warehouse.stored(COMMAND_RATES)
-    commands = parse_lines(warehouse.arriving(COMMAND_FEED)).where("status = 'ok'")
-    counts = _per_minute(commands, "command_type", lateness).selectExpr(
-        "command_time AS window_start",
-        "command_time + INTERVAL 1 MINUTE AS window_end",
-        "command_type",
-        "count AS commands",
-    )
-    run_stream(warehouse, "command_rate", counts, rates.merge, every, stateful=True)
+    counted, rates = warehouse.stored(COUNTED_COMMANDS), warehouse.stored(COMMAND_RATES)
+    totals = ("max(window_end) AS window_end", "sum(commands) AS commands")
+
+    def count(batch: DataFrame, label: str) -> None:
+        entries = first_deliveries(counted, batch.distinct(), label).selectExpr(
+            "command_time AS window_start",
+            "command_time + INTERVAL 1 MINUTE AS window_end",
+            "command_type",
+            "1L AS commands",
+        )
+        fold_into(rates, summarise(entries, rates.key, *totals), totals, label)
+
+    lines = parse_lines(warehouse.arriving(COMMAND_FEED))
+    timed = lines.where("status = 'ok' AND command_time IS NOT NULL")
+    run_stream(warehouse, "command_counts", timed.select(COUNTED_COMMANDS.columns), count, every)
     return rates.read()
 
 
@@ -156,53 +160,32 @@ def printer_load_stream(
     seen, load = warehouse.stored(SEEN_PRINTS), warehouse.stored(PRINTER_LOAD)
 
     def recount(batch: DataFrame, label: str) -> None:
-        new = first_deliveries(seen, print_commands(batch).where("command_time IS NOT NULL"), label)
+        new = first_deliveries(seen, _timed_prints(batch), label)
         if load.is_new():
             load.merge(printing.sliding_load(new), label)
-        elif span := time_span(new, "command_time"):
-            nearby = span.widened("command_time", f"INTERVAL {printing.LOAD_WINDOW}")
-            load.merge(printing.sliding_load(seen.read().where(nearby), touched_by=new), label)
+        else:
+            nearby = seen.around(new, f"INTERVAL {printing.LOAD_WINDOW}")
+            load.merge(printing.sliding_load(nearby, touched_by=new), label)
 
     run_stream(warehouse, "printer_load", warehouse.arriving(COMMAND_FEED), recount, every)
     return load.read()
 
 
 def printer_sessions_stream(
-    spark: SparkSession,
-    export_dir: str,
-    store_dir: str | None = None,
-    *,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Group each printer's commands into bursts; a late command can join two of them into one.
-
-    A `lateness` such as "7 days" bounds the stream's state by giving up on commands later than it.
-    """
+    """Group each printer's commands into bursts; a late command can join two of them into one."""
     warehouse = Warehouse(spark, export_dir, store_dir)
-    minutes, sessions = warehouse.stored(PRINTER_MINUTES), warehouse.stored(PRINTER_SESSIONS)
+    grouped, sessions = warehouse.stored(GROUPED_PRINTS), warehouse.stored(PRINTER_SESSIONS)
 
     def regroup(batch: DataFrame, label: str) -> None:
-        changed = minutes.merge(batch, label)
-        changes = printing.session_changes(sessions.read(), minutes.read(), changed)
+        new = first_deliveries(grouped, _timed_prints(batch), label)
+        changes = printing.session_changes(sessions.read(), new)
         sessions.merge(changes, label, delete_when="prints IS NULL")
 
-    prints = lines_of_type(warehouse.arriving(COMMAND_FEED), [codes.PRINT])
-    counts = _per_minute(prints, "printer", lateness).selectExpr(
-        "printer", "command_time", "count AS prints"
-    )
-    run_stream(warehouse, "printer_sessions", counts, regroup, every, stateful=True)
+    run_stream(warehouse, "printer_bursts", warehouse.arriving(COMMAND_FEED), regroup, every)
     return sessions.read()
 
 
-def _per_minute(commands: DataFrame, key: str, lateness: str | None) -> DataFrame:
-    """A running count of a stream's distinct commands per key and command_time, a whole minute."""
-    timed = (
-        without_nearby_copies(commands.select("feed_id", key, "command_time"))
-        .where("command_time IS NOT NULL")
-        .selectExpr("*", "CAST(command_time AS TIMESTAMP_LTZ) AS event_time")
-    )
-    if lateness is not None:
-        timed = timed.withWatermark("event_time", lateness)
-    once = timed.dropDuplicates(["feed_id", "event_time"])
-    return once.groupBy(F.window("event_time", "1 minute"), "command_time", key).count()
+def _timed_prints(feed: DataFrame) -> DataFrame:
+    return print_commands(feed).where("command_time IS NOT NULL")

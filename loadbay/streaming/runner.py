@@ -1,37 +1,14 @@
 """Running a stream into stored tables so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from loadbay.functions.times import instant
 from loadbay.operators.grouping import summarise
 from loadbay.sources.scratch import materialize, scratch_scope
 from loadbay.sources.stored import StoredTable
 from loadbay.sources.warehouse import Warehouse
 
-# Unless the session says otherwise, state is kept off the heap and checkpointed as changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-class TimeSpan(NamedTuple):
-    """An earliest and a latest time, as SQL literals."""
-
-    first: str
-    last: str
-
-    def widened(self, time: str, interval: str) -> str:
-        """SQL for whether a time lies within the interval of this span."""
-        return f"{time} BETWEEN {self.first} - {interval} AND {self.last} + {interval}"
-
 
 def run_stream(
     warehouse: Warehouse,
@@ -39,60 +16,33 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
     every: str | None,
-    stateful: bool = False,
 ) -> None:
     """Call `handle` with each batch and a label that is the same whenever that batch is replayed.
 
-    Writes under that label, and additions by key, therefore leave no trace of a replay. A
-    `stateful` stream hands over the groups that changed. Its batches are always computed exactly
-    once, because Spark commits the state only when they are.
+    Writes under that label, and additions by key, therefore leave no trace of a replay.
     """
-    spark = warehouse.spark
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            handle(materialize(batch) if stateful else batch, f"{name}_{batch_id}")
+        with scratch_scope(warehouse.spark):
+            handle(batch, f"{name}_{batch_id}")
 
-    writer = (
-        stream.writeStream.outputMode("update" if stateful else "append")
-        .foreachBatch(handle_batch)
+    query = (
+        stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", f"{warehouse.store_dir}/_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    # Every partition of state costs a commit per batch, so more of them than cores is waste.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, STATE_SETTINGS | one_per_core if stateful else {}):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Reduce the equal rows of each Arrow batch to one, without a shuffle.
-
-    A streaming `dropDuplicates` has no such first step, and would send every copy to one task.
-    """
-    columns = stream.columns
-
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(columns, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(reduce_batches, stream.schema)
-
-
 def first_deliveries(ledger: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     """Record and return those of a batch's distinct rows that no earlier batch has brought."""
-    return ledger.add_new(rows if ledger.is_new() else materialize(rows), label)
-
-
-def time_span(rows: DataFrame, time: str) -> TimeSpan | None:
-    """The stretch of time that the rows cover, or None if there is no row."""
-    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
-    return None if first is None else TimeSpan(instant(first), instant(last))
+    new = ledger.add_new(rows if ledger.is_new() else materialize(rows), label)
+    ledger.tidy()
+    return new
 
 
 def fold_into(table: StoredTable, partials: DataFrame, totals: Sequence[str], label: str) -> None:
@@ -101,16 +51,3 @@ def fold_into(table: StoredTable, partials: DataFrame, totals: Sequence[str], la
         partials = materialize(partials)
         partials = summarise(table.matching(partials).unionByName(partials), table.key, *totals)
     table.merge(partials, label)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks; a starting stream takes its own copy of them."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

@@ -1,7 +1,8 @@
 """Streams that keep the shipment history, the dock board and the notice totals current."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,7 @@ SEEN_SCANS = Table(
     "seen_scans",
     ("scan_id",),
     "scan_id bigint, tc_shipment_id string, is_close boolean, mod_date_time timestamp_ntz",
+    dated_by="mod_date_time",
 )
 
 DOCK_BOARD = Table(
@@ -55,6 +57,7 @@ SEEN_NOTICES = Table(
     ("message_id",),
     """message_id bigint, msg_type string, reference_id string, created_dttm timestamp_ntz,
     status string, cartons bigint, quantity bigint""",
+    dated_by="created_dttm",
 )
 
 NOTICE_TOTALS = Table(
@@ -72,16 +75,20 @@ def history_state_stream(
     as_of: datetime = DEFAULT_AS_OF,
     every: str | None = None,
 ) -> DataFrame:
-    """Give each shipment its maintenance pass as it arrives, and return the whole history."""
+    """Give each shipment its maintenance pass as it arrives, and return the whole history.
+
+    `as_of` is the time of the start. If the stream runs on, so does its clock.
+    """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    table = warehouse.stored(SHIPMENT_HISTORY)
+    table, started = warehouse.stored(SHIPMENT_HISTORY), monotonic()
 
     def maintain(batch: DataFrame, label: str) -> None:
+        now = as_of + timedelta(seconds=int(monotonic() - started) if every else 0)
         with warehouse.lock(HISTORY_LOCK, HISTORY_WAIT_SECONDS):
             if table.labelled(label) is None:
                 arrived = materialize(batch)
                 sources = history_sources(warehouse).only(arrived.select(SHIPMENT))
-                sheet = prepare_pass(warehouse, replace(sources, shipments=arrived), as_of)
+                sheet = prepare_pass(warehouse, replace(sources, shipments=arrived), now)
                 table.merge(history.maintain(sheet), label)
 
     run_stream(warehouse, "history_state", warehouse.arriving(SHIPMENTS), maintain, every)
@@ -101,7 +108,8 @@ def invoice_sweep_stream(
     def sweep(batch: DataFrame, label: str) -> None:
         found = sweeps.unreported_trailers(batch, warehouse.docs, warehouse.setup)
         commands = sweeps.invoice_commands(found, "invoice_date").dropDuplicates([SHIPMENT])
-        queue_commands(warehouse, first_deliveries(swept, commands, label))
+        new = first_deliveries(swept, commands, label)
+        queue_commands(warehouse, "invoice_sweep_stream", new, SHIPMENT)
 
     run_stream(warehouse, "invoice_sweep", warehouse.arriving(SHIPMENT_HISTORY), sweep, every)
     return swept.read().drop("file_name")
@@ -146,7 +154,7 @@ def asn_verify_stream(
         read = materialize(notices.message_totals(batch, "raw_text"))
         new, _ = together(
             spark,
-            lambda: seen.add_new(read.where("status = 'ok'"), label),
+            lambda: first_deliveries(seen, read.where("status = 'ok'"), label),
             lambda: quarantine(warehouse, ASN_MESSAGES, read.where("status != 'ok'"), "status"),
         )
         dated = notices.with_invoice_date(new, warehouse.history.where(history.UNVERIFIED))

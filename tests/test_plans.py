@@ -1,10 +1,17 @@
 """Properties of the physical plans that small data would never reveal."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from loadbay.catalog import jobs
+from loadbay.operators import sizing
+from loadbay.operators.commands import parse_lines, with_subject
+from loadbay.operators.labels import label_actions
+from loadbay.sources.scratch import materialize
+from loadbay.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -40,8 +47,36 @@ def test_label_texts_need_no_shuffle_of_the_cartons(plan):
     assert "SortMergeJoin" not in plan("carton_label_text")
 
 
+def shuffled_columns(frame):
+    """The columns that enter any shuffle, by key or round robin."""
+    inputs = re.findall(r"\) Exchange\nInput (.*)", _full(frame))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def _full(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 @pytest.mark.parametrize("name", ["asn_message_totals", "load_reconciliation"])
-def test_xml_is_parsed_once_and_never_shuffled(plan, name):
-    text = plan(name)
-    assert text.count("EvalPython") == 1
-    assert not re.search(r"Exchange .*\b(xml_body|message)#", text)
+def test_xml_is_parsed_once_and_moves_only_out_of_one_small_file(spark, large, name, monkeypatch):
+    bodies = {"xml_body", "message"}
+    assert bodies & shuffled_columns(jobs()[name](spark, large))
+    monkeypatch.setattr(sizing, "BYTES_PER_SCAN_TASK", 1)
+    assert _full(jobs()[name](spark, large)).count(") ArrowEvalPython") == 1
+    assert not bodies & shuffled_columns(jobs()[name](spark, large))
+
+
+def test_cartons_that_no_command_names_are_dropped_before_any_shuffle(spark, sample, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = Warehouse(spark, sample)
+    commands = materialize(parse_lines(tables.feed).limit(5))
+    prints = commands.selectExpr("feed_id", "command_value AS carton_number")
+    for frame in (
+        with_subject(commands, tables.cartons, tables.shipments),
+        label_actions(prints, tables.cartons, tables.docs, tables.facilities, tables.setup),
+    ):
+        tree = frame._jdf.queryExecution().executedPlan().toString()
+        above_scan = re.split(r"FileScan parquet \[[^]]*\btc_lpn_id#", tree)[0]
+        assert "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]

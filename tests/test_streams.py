@@ -1,5 +1,9 @@
 """Streams end at the same rows however their input is cut, repeated and interrupted."""
 
+import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
@@ -12,7 +16,6 @@ from loadbay.sources.problems import QUARANTINE
 from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.warehouse import FILES_PER_BATCH
 from loadbay.streaming import carrier, commands, shipments
-from loadbay.streaming.runner import without_nearby_copies
 from tests.expected import expected_rows
 from tests.support.awkward import awkward_tables
 from tests.support.cases import run_selected_cases
@@ -107,18 +110,51 @@ def test_a_late_print_joins_two_sessions(spark, export, store):
     assert values(commands.printer_sessions_stream(spark, export, store), "prints") == [1, 3]
 
 
-def test_copies_are_reduced_before_they_reach_the_state(spark):
-    rows = spark.range(30_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS feed_id")
-    thinned = values(without_nearby_copies(rows))
-    assert set(thinned) == set(values(rows)) and thinned.count(None) < 10
+def test_a_command_counts_once_however_late_it_comes(spark, export, store):
+    export.add(command_feed=prints("20240610_0900"))
+    commands.command_rate_stream(spark, export, store)
+    export.add(command_feed=prints("20190601_0900", "20240610_0900"))
+    rates = commands.command_rate_stream(spark, export, store)
+    assert [(at.year, n) for at, n in values(rates, "window_start", "commands")] == [
+        (2019, 1),
+        (2024, 1),
+    ]
 
 
-def test_a_lateness_gives_up_on_older_commands(spark, export, store):
-    export.add(command_feed=prints("20240610_0900"))
-    commands.command_rate_stream(spark, export, store, lateness="2 days")
-    export.add(command_feed=prints("20240601_0900", "20240609_0900"))
-    rates = commands.command_rate_stream(spark, export, store, lateness="2 days")
-    assert [start.day for start in values(rates, "window_start")] == [9, 10]
+@contextmanager
+def running_on(spark, stream, export, store):
+    """Keep a stream running, and give a function that waits until a table has so many rows."""
+
+    def wait_for(table, count):
+        deadline = time.monotonic() + 180
+        while len(rows := records(stored(spark, export, store, table))) < count:
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.2)
+        return rows
+
+    with ThreadPoolExecutor(1) as thread:
+        run = thread.submit(stream, spark, export, store, every="200 milliseconds")
+        try:
+            yield wait_for
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
+def test_the_dispatcher_runs_on_until_it_is_stopped(spark, export, store):
+    with running_on(spark, commands.command_dispatch_stream, export, store) as wait_for:
+        for count, stamp in enumerate(["20240601_0900", "20240601_0901"], 1):
+            export.add(command_feed=prints(stamp))
+            assert len(wait_for(commands.COMMAND_QUEUES, count)) == count
+
+
+def test_the_clock_of_a_running_history_stream_moves(spark, export, store, monkeypatch):
+    monkeypatch.setattr(shipments, "monotonic", itertools.count(step=3600).__next__)
+    export.add(shipments=[{"tc_shipment_id": "S1", "shipment_id": 1}])
+    with running_on(spark, shipments.history_state_stream, export, store) as wait_for:
+        (row,) = wait_for(SHIPMENT_HISTORY, 1)
+    assert row["last_updated_dttm"] == datetime(2024, 7, 1, 2, 30)
 
 
 def test_a_backlog_is_worked_off_in_batches(spark, export, store, configure):
