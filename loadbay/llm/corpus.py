@@ -36,11 +36,10 @@ def row_key(*more: str) -> Column:
 
 def texts(documents: DataFrame, *more: Column | str, kind: str = "binary") -> DataFrame:
     """`doc_id`, `more` and the `text`, dealt to all cores in an order that a retry repeats."""
-    rows = documents.select(
-        F.col("doc_id").cast("long"), *more, whole_text().cast(kind).alias("text")
-    )
-    dealt = spread(rows)
-    return rows if dealt is rows else dealt.sortWithinPartitions(*rows.columns)
+    text = whole_text().cast(kind).alias("text")
+    rows = spread(documents.select(F.col("doc_id").cast("long"), *more, text))
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(*rows.columns) if is_shuffled else rows
 
 
 def text_bytes(rows: DataFrame) -> int:

@@ -54,10 +54,8 @@ class Exchange:
         """Bring what was sent to its shards. Each gets its items in batches of bounded size."""
         for size, finer in pairwise(self._group_sizes):
             at_relays = parcels.repartition("shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
-            ordered = at_relays.sortWithinPartitions("shard", "kind")
-            parcels = ordered.mapInArrow(partial(self._each_shard, self._relay(finer)), PARCELS)
-        at_shards = parcels.repartition("shard").sortWithinPartitions("shard", "kind")
-        return at_shards.mapInArrow(partial(self._each_shard, handle), schema)
+            parcels = self._handled(at_relays, self._relay(finer), PARCELS)
+        return self._handled(parcels.repartition("shard"), handle, schema)
 
     def wrap(self, items: pa.RecordBatch) -> bytes:
         """Items as a parcel."""
@@ -67,6 +65,11 @@ class Exchange:
         """The items of a parcel."""
         return decompress(parcel, self.schema)
 
+    def _handled(self, parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
+        """Parcels are sorted completely, so that a task that is run again sends on the same."""
+        ordered = parcels.sortWithinPartitions("shard", "kind", "parcel")
+        return ordered.mapInArrow(partial(self._each_shard, handle), schema)
+
     def _relay(self, group_size: int) -> Handler:
         def relay(shard: int, letters: list[tuple[int, bytes]], arrivals: Batches) -> Batches:
             yield from (letter(shard, kind, parcel) for kind, parcel in letters)

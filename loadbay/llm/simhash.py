@@ -89,7 +89,7 @@ def fingerprint_components(
         buckets = members.where(fits).groupBy("mask", "bits")
         buckets = buckets.agg(F.collect_list("fingerprint").alias("members")).select("members")
         links.append(buckets.mapInArrow(partial(_links, max_distance), "high long, low long"))
-        crowded = members.where(~fits).select("fingerprint", "mask").distinct()
+        crowded = members.where(~fits).select("fingerprint", "mask")
         masks = [row.mask for row in sizes.where(~fits).select("mask").distinct().collect()]
     roots = connected_components(checkpoint(reduce(DataFrame.union, links).distinct()))
     return roots.withColumnRenamed("node", "fingerprint")
@@ -120,7 +120,8 @@ def _placed(crowded: DataFrame, masks: list[int], max_distance: int) -> DataFram
         f"{mask}L, array({', '.join(f'{finer}L' for finer in _finer_masks(mask, max_distance))})"
         for mask in masks
     )
-    placed = crowded.selectExpr("fingerprint", f"explode(map({entries})[mask]) AS mask").distinct()
+    placed = crowded.selectExpr("fingerprint", f"explode(map({entries})[mask]) AS mask")
+    placed = placed.distinct() if len(masks) > 1 else placed
     return placed.withColumn("bits", F.expr("fingerprint & mask"))
 
 
