@@ -22,8 +22,8 @@ from loadbay.llm.corpus import checkpoint
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 20_000
 
-_PIECE = "doc_id long, first_token long, n_tokens long"
-_PACKED = f"sequence_id long, capacity long, position long, {_PIECE}"
+_CUT = ("doc_id", "first_token", "n_tokens")
+_PACKED = ", ".join(f"{name} long" for name in ("sequence_id", "capacity", "position", *_CUT))
 _COPIES_AT_ONCE = 2**16
 
 
@@ -80,6 +80,28 @@ def pack(
     return packed.unionByName(empty, allowMissingColumns=True)
 
 
+def fill_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences that `pack` planned: `sequence_id`, `ids` padded to its length, and `starts`.
+
+    `encoded` holds the `ids` of each `doc_id`, which here must be a key that is never null.
+    `starts` are the positions at which a piece begins, across which nothing should attend.
+    """
+    pieces = placements.where("n_tokens > 0").select("sequence_id", "capacity", "position", *_CUT)
+    cuts = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*pieces.columns)).alias("cuts"))
+    placed = encoded.select("doc_id", "ids").join(cuts, "doc_id").selectExpr("ids", "inline(cuts)")
+    in_order = "sort_array(collect_list(struct(position, ids))) AS pieces"
+    return (
+        placed.withColumn("ids", F.expr("slice(ids, int(first_token) + 1, int(n_tokens))"))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.expr(in_order), F.sum("n_tokens").alias("used"))
+        .selectExpr(
+            "sequence_id",
+            f"flatten(pieces.ids) || array_repeat({pad_id}, int(capacity - used)) AS ids",
+            "pieces.position AS starts",
+        )
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
     """For sizes in descending order: the number, final length and offset of each one's sequence."""
     rooms: list[tuple[int, int]] = []
@@ -117,4 +139,4 @@ def _pack_pool(costs: Mapping[int, float], pool: pa.Table) -> pa.Table:
     sequences, capacities, offsets = np.array(best_fit(pool["n_tokens"].to_pylist(), costs)).T
     sequence_ids = pool["pool"].to_numpy() << 32 | sequences
     placed = {"sequence_id": sequence_ids, "capacity": capacities, "position": offsets}
-    return pa.table(placed | {name: pool[name] for name in ("doc_id", "first_token", "n_tokens")})
+    return pa.table(placed | {name: pool[name] for name in _CUT})

@@ -5,7 +5,14 @@ import pytest
 
 from loadbay.llm.bpe import count_tokens
 from loadbay.llm.corpus import read_table
-from loadbay.llm.packing import LENGTHS, best_fit, pack, pack_documents, training_costs
+from loadbay.llm.packing import (
+    LENGTHS,
+    best_fit,
+    fill_sequences,
+    pack,
+    pack_documents,
+    training_costs,
+)
 from loadbay.llm.queries import best_fit_packing
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
@@ -79,6 +86,17 @@ def test_repeats_of_one_row_spread_over_pools_whatever_the_partitioning(spark):
     assert bag(pack(rows.repartition(5), pool_pieces=100)) == Counter(map(tuple, placed))
 
 
+def test_sequences_are_filled_as_planned(spark):
+    rows = [(1, list(range(10, 20))), (2, [20, 21, 22]), (3, [])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    placements = pack(encoded.selectExpr("doc_id", "size(ids) AS n_tokens"), {6: 6, 8: 8})
+    filled = fill_sequences(placements, encoded, pad_id=0).sort("sequence_id").collect()
+    assert [(row.ids, row.starts) for row in filled] == [
+        ([10, 11, 12, 13, 14, 15, 16, 17], [0]),
+        ([20, 21, 22, 18, 19, 0], [0, 3]),
+    ]
+
+
 def test_odd_and_long_rows(documents):
     rows = documents([*ODD_ROWS, (1, prose(1, 50_000))])
     assert_valid(pack_documents(rows).collect(), count_tokens(rows).collect())
