@@ -27,9 +27,10 @@ def join_dimension(
     """
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    if row_id:
-        return lookup(rows, dimension, [keys] if isinstance(keys, str) else keys, row_id, how)
-    return rows.join(dimension, keys, how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if how == "left_semi":
+        dimension = dimension.select(*keys).distinct()
+    return lookup(rows, dimension, keys, row_id, how) if row_id else rows.join(dimension, keys, how)
 
 
 def pick_by_id(rows: DataFrame, ids: DataFrame, key: str) -> Iterator[DataFrame]:

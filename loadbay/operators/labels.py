@@ -172,9 +172,9 @@ def label_actions(
 
     Prints that carry `wiped`, `new_label` and `new_tracking` see the tables with those changes.
     """
-    asked = prints.selectExpr("carton_number AS tc_lpn_id", "carton_number AS object_id")
-    cartons = join_dimension(cartons, asked.select("tc_lpn_id"), "tc_lpn_id", "semi", ["lpn_id"])
-    docs = join_dimension(docs, asked.select("object_id"), "object_id", "semi", ["doc_id"])
+    asked = prints.select("carton_number")
+    cartons = join_dimension(cartons, asked.toDF("tc_lpn_id"), "tc_lpn_id", "left_semi", ["lpn_id"])
+    docs = join_dimension(docs, asked.toDF("object_id"), "object_id", "left_semi", ["doc_id"])
     judged = judged_numbers(cartons, facilities, setup, "tracking_nbr")
     numbers = with_label_value(judged, docs).selectExpr(
         "tc_lpn_id AS carton_number", "chosen_via", "label_value", "found_in", "label"
