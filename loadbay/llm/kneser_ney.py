@@ -167,7 +167,11 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
 
     columns = [rows.drop("text").schema.toDDL(), *(f"{name} long" for name in MEASURES)]
     schema = ", ".join([*columns, "bits_per_word double"])
-    return consult_shards(rows, there, back, ask, open_shard, finish, schema, model.bigrams)
+    table = model.bigrams
+    if leave_out:
+        # Most bigrams occur once, and for a training text that is what a missing one means.
+        table = _chosen(table, lambda _, counts: np.flatnonzero(counts > 1))
+    return consult_shards(rows, there, back, ask, open_shard, finish, schema, table)
 
 
 def word_hash(word: bytes) -> int:
@@ -188,7 +192,7 @@ def _surprisal_by_text(
 ) -> dict:
     """What some uses of a shard's bigrams add to the surprisal of each text."""
     keys, names = uses["key"].to_numpy(), uses["block"].dictionary_encode()
-    parts = smoothing.surprisal(keys, look_up(*table, keys), leave_out)
+    parts = smoothing.surprisal(keys, np.maximum(look_up(*table, keys), int(leave_out)), leave_out)
     texts = names.indices.to_numpy().astype(np.int64) << _TEXT_BITS | uses["owner"].to_numpy()
     texts = pa.array(texts).dictionary_encode()
     distinct, text_of = texts.dictionary.to_numpy(), texts.indices.to_numpy()
