@@ -20,7 +20,7 @@ ODD_ROWS = [
     (903, "one"),
     (904, "ONE  two"),
     (905, "one\ttwo"),
-    (906, "Ünï cödé 漢字 😀 \x00 \x1c end\u0085"),
+    (906, "Ünï\xa0cödé 漢字\u2003😀 \x00 \x1c end\u0085"),
     (907, "a row that came twice"),
     (907, "a row that came twice"),
     (908, "one id with a first text"),

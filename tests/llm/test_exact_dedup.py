@@ -1,12 +1,14 @@
 import re
 from collections import Counter, defaultdict
 from importlib.resources import files
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from loadbay.llm.corpus import shard_count
 from loadbay.llm.exact_dedup import drop_exact_copies, exact_copies
 from loadbay.llm.queries import exact_dedup
 from loadbay.llm.radix_trie import RadixTrie
@@ -44,7 +46,9 @@ def test_spilled_subtrees_lose_no_copy(spark, documents, tmp_path):
     # The texts compress so well that the first tries get far more than they can hold.
     rows = [(doc_id, f"{doc_id % 150} " + "padding " * 500) for doc_id in range(400)]
     documents(rows).write.parquet(str(tmp_path / "rows"), compression="zstd")
-    found = exact_copies(spark.read.parquet(str(tmp_path / "rows")), trie_bytes=100_000)
+    with patch("loadbay.llm.exact_dedup.shard_count", wraps=shard_count) as dealings:
+        found = exact_copies(spark.read.parquet(str(tmp_path / "rows")), trie_bytes=100_000)
+    assert dealings.call_count > 1
     assert bag(found, *COLUMNS) == brute_force(rows)
 
 

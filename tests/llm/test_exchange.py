@@ -1,0 +1,55 @@
+from collections import Counter
+
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from loadbay.llm.blocks import blocks, to_batch
+from loadbay.llm.exchange import PARCELS, Exchange, compress, decompress
+from loadbay.llm.hash_arrays import HashArrays
+from tests.llm.corpora import bag
+
+
+@pytest.mark.parametrize("shards", [3, 50])
+def test_every_item_reaches_its_shard_once_with_or_without_relays(spark, relayed, shards):
+    exchange = Exchange(shards, id="int64")
+
+    def send(batches):
+        return (exchange.send(shard=b["id"].to_numpy() % shards, id=b["id"]) for b in batches)
+
+    def receive(shard, _, arrivals):
+        return (pa.record_batch({"at": [shard] * len(b), "id": b["id"]}) for b in arrivals)
+
+    sent = spark.range(1000, numPartitions=2).mapInArrow(send, PARCELS)
+    assert sent.count() <= 2 * 4
+    arrived = exchange.deliver(sent, receive, "at long, id long")
+    assert bag(arrived) == Counter((number % shards, number) for number in range(1000))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.binary(), st.integers(0, 127))))
+def test_parcels_round_trip(rows):
+    items = to_batch(rows, pa.schema({"wide": "int64", "bytes": "binary", "narrow": "int8"}))[1:]
+    assert decompress(compress(items), items.schema).equals(items)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**42 - 1) | st.integers(0, 3), st.integers(0, 2**40))))
+def test_hash_arrays_come_back_sorted_and_add_up(rows):
+    arrays, sums = HashArrays(1, "count"), Counter()
+    for key, count in rows:
+        sums[key] += count
+    items = arrays.unwrap(arrays.wrap(to_batch([(0, *row) for row in rows], arrays.schema)))
+    assert items["key"].to_pylist() == sorted(key for key, _ in rows)
+    assert list(zip(*arrays.summed([items]))) == sorted(sums.items())
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 400))))
+def test_blocks_keep_all_rows_in_order_within_their_size(sizes):
+    schema = pa.schema({"text": "binary"})
+    batches = [to_batch([(b"x" * size,) for size in some], schema) for some in sizes]
+    found = [list(map(len, block["text"].to_pylist())) for block in blocks(batches, 300)]
+    assert sum(found, []) == sum(sizes, [])
+    assert all(len(block) == 1 or (block and sum(block) <= 300) for block in found)
