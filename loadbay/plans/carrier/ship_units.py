@@ -33,15 +33,18 @@ def create_ship_unit_job(
     store_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    ship_via: str | None = None,
+    delimiter: str = ",",
     namespaces: Namespaces = Namespaces(),
 ) -> DataFrame:
     """Send a domestic, international or multi-carton create request for each create command.
 
-    A command for an unknown or empty carton is rejected and listed as an error.
+    A command for an unknown or empty carton is rejected and listed as an error. A `ship_via`
+    replaces the cartons' own, and a `delimiter` the comma in lists.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
     commands = materialize(accepted(warehouse.feed, [codes.CREATE], "command_value"))
-    built = build_creates(warehouse, commands)
+    built = build_creates(warehouse, commands, ship_via, delimiter)
     rejected = problems(built.where("route = 'rejected'"), "command", "feed_id", "reason")
     list_errors(warehouse, "create_ship_unit_job", rejected)
     sendable = built.where("route != 'rejected'")

@@ -10,7 +10,7 @@ from loadbay.plans.carrier.messaging import MESSAGE_LOG, OUTBOX
 from loadbay.plans.carrier.ship_units import create_ship_unit_job, upgrade_create_job
 from loadbay.plans.commands.handlers import COMMAND_RESULTS, queued_command_job
 from loadbay.plans.commands.print_service import print_service_job
-from loadbay.plans.commands.printers import PRINT_ORDERS
+from loadbay.plans.commands.printers import PRINT_ORDERS, print_outcomes
 from loadbay.sources.problems import ERRORS
 from loadbay.sources.schemas import LABEL_DOCS
 from loadbay.streaming.commands import command_dispatch_stream
@@ -100,6 +100,12 @@ def test_an_upgrading_print_creates_after_its_cancel_and_can_time_out(spark, doc
     assert "U Print errorCode : 1." in label
 
 
+def test_the_preview_fails_no_print_within_its_ten_minutes(spark, dock):
+    dock.add(command_feed=commands(*(f"20240701_{at} : Printer|A|Q1|" for at in ("0120", "0121"))))
+    previewed = print_outcomes(spark, dock)
+    assert values(previewed, "waiting", "error_code") == [(False, 4), (True, None)]
+
+
 def test_only_a_confirmed_cancel_is_followed_by_a_create(spark, dock, store, sent):
     dock.add(command_feed=commands(*(f"UpgradeShipUnit|{number}|0|" for number in "ABX")))
     assert set(values(upgrade_create_job(spark, dock, store), "upgrade_state")) == {"unconfirmed"}

@@ -81,6 +81,13 @@ def test_a_new_log_under_an_old_name_loses_no_command(spark, export, store, tmp_
     assert values(stored(spark, export, store, intake.COMMANDS), "command_value") == [*"7788"]
 
 
+def test_two_commands_with_one_id_are_both_kept(spark, export, store):
+    for line in ("Printer|7|Q1|", "Printer|8|Q1|"):
+        export.add(command_feed=commands(line))
+        intake.command_log_ingest(spark, export, store)
+    assert values(stored(spark, export, store, intake.COMMANDS), "command_value") == [*"78"]
+
+
 def test_every_printer_has_a_queue_of_its_own(spark, export, store):
     names = ["dock.1", "dock.2", "dock 1", "dock+1", "..", "é" * 200, "é" * 200 + "2"]
     export.add(command_feed=commands(*(f"Printer|7|{name}|" for name in names)))
