@@ -26,6 +26,9 @@ from loadbay.llm.tokenizer import ByteLevelBpe
 CHUNK_BYTES = 1024
 SHARD_BYTES = 16 * 2**20
 
+# Both shuffles carry the whole corpus, so stronger compression is worth its time.
+_LEVEL = 7
+
 _MIX = np.uint32(0x9E3779B1)
 _HASHED_BYTES = 16
 _IDS_AT_ONCE = 2**20
@@ -48,8 +51,8 @@ def encode_documents(
     shards = shard_count(rows, text_bytes(rows), SHARD_BYTES)
     return consult_shards(
         rows,
-        Exchange(shards, block="int64", place="int32", chunk="binary"),
-        Exchange(shards, block="int64", answered="int8", place="int32", ids="binary"),
+        Exchange(shards, _LEVEL, block="int64", place="int32", chunk="binary"),
+        Exchange(shards, _LEVEL, block="int64", answered="int8", place="int32", ids="binary"),
         partial(_distinct_chunks, chunk_bytes, shards),
         lambda _: _chunk_encoder(tokenizer.value),
         lambda note, answers: _assemble(tokenizer.value, decode_again, note, answers),
