@@ -4,22 +4,24 @@ import json
 import os
 import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the ids of so many words, of at most so many characters.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 40
+# The pattern by which every byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Text up to the next place where ASCII white space follows something that is no white space. The
-# byte-level split pattern breaks there whatever lies further off, so no token spans such a place.
-_WORD = re.compile(r"\s*\S+(?=[\t-\r ])|.+?(?:(?<=\S)(?=[\t-\r ])|\Z)", re.DOTALL)
+# Tables that mark the bytes which can be part of white space, and those which can be in a word.
+_MAY_BE_BLANK = bytes(byte > 0x7F or bytes([byte]).isspace() for byte in range(256))
+_MAY_BE_SOLID = bytes(not bytes([byte]).isspace() for byte in range(256))
+_LONG_RUN = b"\1" * 2000
 
 
 class ByteLevelBpe:
@@ -31,7 +33,8 @@ class ByteLevelBpe:
     def __init__(self, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._definition = file.read_text(encoding="utf-8")
-        if not _splits_at_blanks(json.loads(self._definition)):
+        definition = json.loads(self._definition)
+        if not (_splits_at_blanks(definition) and _merges_in_id_order(definition["model"])):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
 
     @cached_property
@@ -50,9 +53,18 @@ class ByteLevelBpe:
         return table
 
     def encode(self, text: bytes) -> np.ndarray:
-        """The ids that the library gives the text, without added special tokens."""
-        words = _WORD.findall(text.decode(errors="replace"))
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), self.id_type)
+        """The ids that the `tokenizers` library gives the text, without added special tokens.
+
+        tiktoken makes the same merges several times faster. The library itself is left the texts
+        that hold an added token, or a run so long that tiktoken would run out of time or stack.
+        """
+        string = text.decode(errors="replace")
+        has_run = any(_LONG_RUN in text.translate(kind) for kind in (_MAY_BE_BLANK, _MAY_BE_SOLID))
+        if has_run or any(token in string for token in self._added_tokens):
+            ids = self._library.encode(string, add_special_tokens=False).ids
+        else:
+            ids = self._by_rank.encode_ordinary(string)
+        return np.array(ids, self.id_type)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; unknown ids are skipped and broken UTF-8 is replaced."""
@@ -63,7 +75,10 @@ class ByteLevelBpe:
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
     def sure_breaks(self, ids: np.ndarray) -> np.ndarray:
-        """The positions, both ends included, where any encoding of the same text breaks too."""
+        """The positions, both ends included, where any encoding of the same text breaks too.
+
+        `SPLIT_PATTERN` breaks wherever white space follows something else, whatever lies beyond.
+        """
         ends_solid, starts_blank = self._edges
         inner = np.flatnonzero(ends_solid[ids[:-1]] & starts_blank[ids[1:]]) + 1
         return np.concatenate([[0], inner, [len(ids)]])
@@ -79,8 +94,16 @@ class ByteLevelBpe:
         return tokenizer
 
     @cached_property
-    def _words(self) -> "_WordIds":
-        return _WordIds(self._library, self.id_type)
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._library.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        added = self._library.get_added_tokens_decoder()
+        ranks = {token: n for n, token in enumerate(self.token_bytes) if token and n not in added}
+        return tiktoken.Encoding(
+            "by_rank", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -89,25 +112,15 @@ class ByteLevelBpe:
     @cached_property
     def _edges(self) -> tuple[np.ndarray, np.ndarray]:
         lasts = [token.decode(errors="replace")[-1:] for token in self.token_bytes]
-        ends_solid = [last not in "�" and not last.isspace() for last in lasts]
+        ends_solid = [last not in "\ufffd" and not last.isspace() for last in lasts]
         return np.array(ends_solid), np.array([token[:1].isspace() for token in self.token_bytes])
 
 
-class _WordIds(dict):
-    """The packed ids of recent words."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
-        super().__init__()
-        self._tokenizer, self._id_type = tokenizer, id_type
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, self._id_type).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_LENGTH:
-            self[word] = packed
-        return packed
+def _merges_in_id_order(model: dict) -> bool:
+    """Whether a token's id is also its rank among the merges, as training leaves it."""
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    ids = [model["vocab"]["".join(pair)] for pair in pairs]
+    return all(earlier < later for earlier, later in pairwise(ids))
 
 
 def _splits_at_blanks(definition: dict) -> bool:

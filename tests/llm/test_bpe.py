@@ -18,7 +18,8 @@ from loadbay.llm.tokenizer import DEFAULT_TOKENIZER, ByteLevelBpe
 from tests.llm.corpora import ODD_ROWS, bag, prose, sha256
 
 # Pieces on which the split pattern, the special token or UTF-8 depend on what stands nearby.
-TRICKY = [*" \n\t\r\x1c\x85\xa0 ᠎​'1.é漢😀�", "  ", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u2003\u180e\u200b\ufffd'1.é漢😀"]
+TRICKY += ["  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +64,12 @@ def test_repaired_chunks_equal_the_whole(library, tokenizer, pieces, chunk_bytes
     assert repair_joins(tokenizer, chunks).tolist() == ids_of(library, text)
 
 
+@pytest.mark.parametrize("piece", [" \xa0", "ab"])
+def test_an_endless_run_is_encoded(library, tokenizer, piece):
+    text = piece * 600_000
+    assert tokenizer.encode(text.encode()).tolist() == ids_of(library, text)
+
+
 def test_a_shifted_passage_gives_the_same_chunks():
     passage = prose(3, 5000).encode()
     alone = content_chunks(passage, 256)
