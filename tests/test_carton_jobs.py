@@ -45,7 +45,8 @@ def test_a_cancel_sweep_takes_named_cartons_only_if_they_are_tracked(spark, expo
     for _ in range(2):
         routing.ltl_cancel_sweep(spark, export, store, also=["A", "B"])
     queued = values(stored(spark, export, store, PENDING_COMMANDS))
-    assert queued == [("A_202407010130", "CancelShipUnit|A|0|")]
+    name = "A_202407010130"
+    assert queued == [(name, "CancelShipUnit|A|0|", "ltl_cancel_sweep", name, "A")]
 
 
 def test_equal_numbers_share_a_rank_and_a_part_of_a_given_size(spark, export):
