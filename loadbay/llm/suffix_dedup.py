@@ -109,7 +109,7 @@ def remove_repeats(
         .select("row_key", merge_spans(F.col("spans")).alias("removed"))
     )
     removed = F.coalesce("removed", F.array())
-    return rows.join(spans, "row_key", "left").select(
+    return rows.join(spans.hint("merge"), "row_key", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         removed.alias("removed"),
