@@ -3,7 +3,8 @@
 A rolling hash over the hashes of the last few lines decides where a chunk ends, so a block of
 lines falls into the same chunks however much has been inserted above it. Chunks are first counted
 by hash alone. Only those whose hash repeats are then grouped by their bytes, and only what is equal
-byte for byte is removed. Both counts aggregate before they shuffle.
+byte for byte is removed. Both counts aggregate before they shuffle. The lists of repeats grow with
+the corpus, so they are never broadcast, and the plan is the same at every size.
 """
 
 from functools import reduce
@@ -49,7 +50,7 @@ def remove_repeated_chunks(
         .select("doc_id", "row_key", "place", F.array_join("lines", "\n").alias("chunk"))
         .withColumn("chunk_hash", F.xxhash64("chunk"))
     )
-    marked = rows.join(_surplus_places(places, keep_first), "row_key", "left")
+    marked = rows.join(_surplus_places(places, keep_first).hint("merge"), "row_key", "left")
     outcome = let(chunks, lambda bound: _without(bound, F.coalesce("surplus", F.array())))
     return marked.select("doc_id", F.inline(F.array(outcome)))
 
@@ -87,7 +88,7 @@ def _roll(so_far: Column, line_hash: Column) -> Column:
 def _surplus_places(places: DataFrame, keep_first: bool) -> DataFrame:
     """For each `row_key` that loses chunks, their places as `surplus`."""
     suspects = checkpoint(places.groupBy("chunk_hash").count().where("count > 1").drop("count"))
-    candidates = checkpoint(places.join(suspects, "chunk_hash", "left_semi"))
+    candidates = checkpoint(places.join(suspects.hint("merge"), "chunk_hash", "left_semi"))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "place")
     repeats = checkpoint(
         candidates.groupBy("chunk_hash", "chunk")
