@@ -11,6 +11,7 @@ from loadbay.operators.sizing import BYTES_PER_BUSY_TASK, input_bytes, shuffle_p
 from loadbay.sources.scratch import materialize
 
 ROW_KEY = "row_key struct<id: long, content: long>"
+_KEY = ["id", "content"]
 
 # About how many bytes of prose a stored byte holds. It sizes shuffles and decides no result.
 TEXT_PER_STORED_BYTE = 2
@@ -73,14 +74,14 @@ def share(rows: DataFrame, value: object) -> Broadcast:
 
 def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """For each `row_key` among the keys, the one of its rows that sorts first, with all columns."""
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(_other_columns(documents)))
+    place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(_other_columns(documents)))
     once = _keyed(documents).withColumn("place", place).where("place = 1")
-    return once.join(keys.select("row_key"), "row_key", "left_semi").select("document.*")
+    return once.join(keys.select("row_key.*"), _KEY, "left_semi").select("document.*")
 
 
 def drop_rows(documents: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
     """The rows whose `row_key(*more)` is not among the keys, with all columns."""
-    left = _keyed(documents, *more).join(keys.select("row_key"), "row_key", "left_anti")
+    left = _keyed(documents, *more).join(keys.select("row_key.*"), _KEY, "left_anti")
     return left.select("document.*")
 
 
@@ -96,7 +97,8 @@ class _WithItsCode:
 
 def _keyed(documents: DataFrame, *more: str) -> DataFrame:
     """Nest the caller's columns, so that none of their names can clash with a working column."""
-    return documents.select(row_key(*more), F.struct("*").alias("document"))
+    nested = documents.select(row_key(*more), F.struct("*").alias("document"))
+    return nested.select("row_key.*", "document")
 
 
 def _other_columns(documents: DataFrame) -> Column:
