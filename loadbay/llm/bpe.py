@@ -1,34 +1,37 @@
 """BPE encoding that encodes what documents have in common only once, and decoding.
 
 A rolling hash cuts texts into chunks by content, so a passage gives the same chunks wherever it
-stands. Each block sends its distinct chunks to shards chosen by their hash, where every distinct
-chunk of the corpus is encoded once. Back with their block, the ids are laid end to end. A cut
-mostly falls inside a word, so each join is encoded again, outwards on both sides until the ids of
-the chunks and those of the whole text are certain to agree.
+stands. Counting the chunks' digests shows which occur in several blocks of documents. One block
+encodes each of those for all, and every block encodes the rest of its distinct chunks itself. The
+ids are then laid end to end. A cut mostly falls inside a word, so each join is encoded again,
+outwards on both sides until the ids of the chunks and those of the whole text are certain to agree.
+
+Texts are shuffled as whole compressed blocks, so a byte costs the same at every size of corpus.
+Shared ids are found by digest, so a retry that forms other blocks loses some reuse but no result.
 """
 
-import zlib
-from collections.abc import Callable
+import hashlib
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.blocks import Batches, blocks, with_columns
-from loadbay.llm.corpus import shard_count, share, text_bytes, texts
-from loadbay.llm.exchange import Exchange, consult_shards
+from loadbay.llm.blocks import Batches, blocks, records, to_batch, with_columns
+from loadbay.llm.corpus import checkpoint, shard_count, share, text_bytes, texts
 from loadbay.llm.tokenizer import ByteLevelBpe
+from loadbay.operators.joins import lookup
 
 CHUNK_BYTES = 1024
-SHARD_BYTES = 16 * 2**20
-
-# Both shuffles carry the whole corpus, so stronger compression is worth its time.
-_LEVEL = 7
+PARTITION_BYTES = 16 * 2**20
 
+_SHUFFLED_BLOCK_BYTES = 2**19
+_DIGEST_BYTES = 16
 _MIX = np.uint32(0x9E3779B1)
 _HASHED_BYTES = 16
 _IDS_AT_ONCE = 2**20
@@ -48,14 +51,22 @@ def encode_documents(
     are ignored, and no rows give no rows.
     """
     rows, tokenizer = texts(documents), share(documents, ByteLevelBpe(tokenizer_path))
-    shards = shard_count(rows, text_bytes(rows), SHARD_BYTES)
-    return consult_shards(
-        rows,
-        Exchange(shards, _LEVEL, block="int64", place="int32", chunk="binary"),
-        Exchange(shards, _LEVEL, block="int64", answered="int8", place="int32", ids="binary"),
-        partial(_distinct_chunks, chunk_bytes, shards),
-        lambda _: _chunk_encoder(tokenizer.value),
-        lambda note, answers: _assemble(tokenizer.value, decode_again, note, answers),
+    partitions = shard_count(rows, text_bytes(rows), PARTITION_BYTES)
+    packed = rows.mapInArrow(_pack_blocks, "block long, packed binary")
+
+    def blocks_with(entries: DataFrame, entry: Column, how: str) -> DataFrame:
+        """Each block with the list of its entries, of which it has at most one per chunk."""
+        lists = entries.repartition(partitions, "block").groupBy("block").agg(F.collect_list(entry))
+        return packed.repartition(partitions, "block").join(lists.hint("merge"), "block", how)
+
+    uses = rows.mapInArrow(partial(_list_chunks, chunk_bytes), "block long, digest binary")
+    uses = checkpoint(uses)
+    duties = blocks_with(_owners_of_shared(uses), F.col("digest"), "inner")
+    encode_shared = partial(_encode_shared, tokenizer, chunk_bytes)
+    shared = checkpoint(duties.mapInArrow(encode_shared, "digest binary, ids binary"))
+    supplies = lookup(uses, shared, ["digest"], ["block"], "inner")
+    return blocks_with(supplies, F.struct("digest", "ids"), "left").mapInArrow(
+        partial(_assemble, tokenizer, chunk_bytes, decode_again),
         "doc_id long, ids array<int>" + (", text string" if decode_again else ""),
     )
 
@@ -121,42 +132,68 @@ def repair_joins(tokenizer: ByteLevelBpe, chunks: list[np.ndarray]) -> np.ndarra
     return np.concatenate([*parts, ids[done:]])
 
 
-def _distinct_chunks(
-    chunk_bytes: int, shards: int, block: pa.RecordBatch
-) -> tuple[pa.RecordBatch, dict]:
-    """For each text the places of its chunks among the block's distinct ones, and those chunks."""
-    place: dict[bytes, int] = {}
-    places = [
-        [place.setdefault(chunk, len(place)) for chunk in content_chunks(text, chunk_bytes)]
-        for text in block["text"].to_pylist()
-    ]
-    note = with_columns(block, places=pa.array(places, pa.list_(pa.int32())))
-    homes = [zlib.crc32(chunk) % shards for chunk in place]
-    return note, {"shard": homes, "place": list(place.values()), "chunk": list(place)}
-
-
-def _chunk_encoder(tokenizer: ByteLevelBpe) -> Callable[[pa.RecordBatch], dict]:
-    """Answer a shard's questions, encoding each chunk only when its bytes are first seen."""
-    known: dict[bytes, bytes] = {}
-
-    def answer(asked: pa.RecordBatch) -> dict:
-        chunks = asked["chunk"].to_pylist()
-        known.update((c, tokenizer.encode(c).tobytes()) for c in chunks if c not in known)
-        address = {"block": asked["block"], "place": asked["place"]}
-        return address | {"answered": [1] * len(chunks), "ids": [known[c] for c in chunks]}
-
-    return answer
-
-
-def _assemble(
-    tokenizer: ByteLevelBpe, decode_again: bool, note: pa.RecordBatch, answers: pa.RecordBatch
-) -> pa.RecordBatch:
-    chunks = dict(zip(answers["place"].to_pylist(), answers["ids"].to_pylist()))
-    encoded = [
-        repair_joins(tokenizer, [np.frombuffer(chunks[at], tokenizer.id_type) for at in places])
-        for places in note["places"].to_pylist()
-    ]
-    offsets = np.cumsum([0, *map(len, encoded)])
-    ids = pa.ListArray.from_arrays(offsets, np.concatenate(encoded).astype(np.int32))
-    decoded = {"text": tokenizer.decode(ids)} if decode_again else {}
-    return with_columns(note.select(["doc_id"]), ids=ids, **decoded)
+def _owners_of_shared(uses: DataFrame) -> DataFrame:
+    """Each `digest` that several blocks have, with one `block` drawn by hash to encode it."""
+    owner = F.min_by("block", F.xxhash64("digest", "block")).alias("block")
+    tallies = uses.groupBy("digest").agg(owner, F.count("*").alias("n_blocks"))
+    return tallies.where("n_blocks > 1").drop("n_blocks")
+
+
+def _digest(chunk: bytes) -> bytes:
+    return hashlib.sha256(chunk).digest()[:_DIGEST_BYTES]
+
+
+def _numbered_blocks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return enumerate(blocks(batches, _SHUFFLED_BLOCK_BYTES), TaskContext.get().partitionId() << 32)
+
+
+def _chunked(block: pa.RecordBatch, chunk_bytes: int) -> tuple[list[list[bytes]], dict]:
+    """For each text the digests of its chunks, and the block's distinct chunks by digest."""
+    outlines, distinct = [], {}
+    for text in block["text"].to_pylist():
+        chunks = content_chunks(text, chunk_bytes)
+        outlines.append([_digest(chunk) for chunk in chunks])
+        distinct.update(zip(outlines[-1], chunks))
+    return outlines, distinct
+
+
+def _list_chunks(chunk_bytes: int, batches: Batches) -> Batches:
+    for number, block in _numbered_blocks(batches):
+        _, distinct = _chunked(block, chunk_bytes)
+        yield pa.record_batch({"block": np.full(len(distinct), number), "digest": list(distinct)})
+
+
+def _pack_blocks(batches: Batches) -> Batches:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    for number, block in _numbered_blocks(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_batch(block)
+        yield pa.record_batch({"block": [number], "packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(packed: bytes) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed, options=options).read_next_batch()
+
+
+def _encode_shared(tokenizer: Broadcast, chunk_bytes: int, batches: Batches) -> Batches:
+    schema = pa.schema({"digest": "binary", "ids": "binary"})
+    for _, packed, owned in records(batches):
+        _, distinct = _chunked(_unpacked(packed), chunk_bytes)
+        found = [digest for digest in owned if digest in distinct]
+        yield to_batch([(d, tokenizer.value.encode(distinct[d]).tobytes()) for d in found], schema)
+
+
+def _assemble(shared: Broadcast, chunk_bytes: int, decode_again: bool, batches: Batches) -> Batches:
+    tokenizer: ByteLevelBpe = shared.value
+    for _, packed, supplied in records(batches):
+        block = _unpacked(packed)
+        outlines, distinct = _chunked(block, chunk_bytes)
+        known = {s["digest"]: np.frombuffer(s["ids"], tokenizer.id_type) for s in supplied or ()}
+        known |= {d: tokenizer.encode(chunk) for d, chunk in distinct.items() if d not in known}
+        encoded = [repair_joins(tokenizer, [known[d] for d in outline]) for outline in outlines]
+        offsets = np.cumsum([0, *map(len, encoded)])
+        ids = pa.ListArray.from_arrays(offsets, np.concatenate(encoded).astype(np.int32))
+        decoded = {"text": tokenizer.decode(ids)} if decode_again else {}
+        yield with_columns(block, ids=ids, **decoded)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from loadbay.llm.blocks import Batches, blocks, records, to_batch
 
 FAN_OUT = 256
-QUICK_LEVEL = 3
 
 # A parcel holds items, or else it is a letter that reaches its shard unopened: what the shard has
 # stored, or a block's note to itself.
@@ -39,10 +38,10 @@ Handler = Callable[[int, list[tuple[int, bytes]], Batches], Iterable[pa.RecordBa
 
 
 class Exchange:
-    """The way of items with the given Arrow `columns` to so many shards, at a zstd `level`."""
+    """The way of items with the given Arrow `columns` to so many shards."""
 
-    def __init__(self, shards: int, level: int = QUICK_LEVEL, **columns: str):
-        self.shards, self._level = shards, level
+    def __init__(self, shards: int, **columns: str):
+        self.shards = shards
         self.schema = pa.schema({"shard": "int32"} | columns)
         hops = max(math.ceil(math.log(shards, FAN_OUT)), 1)
         self._group_sizes = [math.ceil(shards ** (1 / hops)) ** hop for hop in range(hops)][::-1]
@@ -60,7 +59,7 @@ class Exchange:
 
     def wrap(self, items: pa.RecordBatch) -> bytes:
         """Items as a parcel."""
-        return compress(items, self._level)
+        return compress(items)
 
     def unwrap(self, parcel: bytes) -> pa.RecordBatch:
         """The items of a parcel."""
@@ -161,7 +160,7 @@ def split_by(items: pa.RecordBatch, groups: np.ndarray) -> Iterator[tuple[int, p
             yield int(groups[start]), items[start:end]
 
 
-def compress(items: pa.RecordBatch, level: int = QUICK_LEVEL) -> bytes:
+def compress(items: pa.RecordBatch) -> bytes:
     """Integer and binary columns without nulls, each byte of the numbers in a stream of its own."""
     streams = [np.int64(len(items)).tobytes()]
     for column in items.columns:
@@ -169,7 +168,7 @@ def compress(items: pa.RecordBatch, level: int = QUICK_LEVEL) -> bytes:
         numbers = (pc.binary_length(column) if is_binary else column).to_numpy()
         streams += [plane.tobytes() for plane in numbers[:, None].view(np.uint8).T]
         streams += [b"".join(column.to_pylist())] if is_binary else []
-    packer = zstandard.ZstdCompressor(level).compressobj(sum(map(len, streams)))
+    packer = zstandard.ZstdCompressor().compressobj(sum(map(len, streams)))
     packed = [packer.compress(s) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for s in streams]
     return b"".join([*packed, packer.flush()])
 

@@ -6,6 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loadbay.llm import bpe
+from loadbay.llm.blocks import blocks
 from loadbay.llm.bpe import (
     content_chunks,
     count_tokens,
@@ -45,7 +47,7 @@ def test_sample_corpus_matches_the_library(spark, corpus_dir, corpus, library):
     assert bag(bpe_round_trip(spark, corpus_dir)) == expected
 
 
-def test_odd_and_long_rows_round_trip(documents, library, relayed):
+def test_odd_and_long_rows_round_trip(documents, library):
     rows = [*ODD_ROWS, (1, prose(1, 300_000)), (2, "漢字かな" * 3000), (3, "".join(TRICKY) * 50)]
     rows += [(4, " " * 50_000), (5, prose(2, 9000).replace(" ", ""))]
     encoded = encode_documents(documents(rows), chunk_bytes=32)
@@ -77,6 +79,37 @@ def test_a_shifted_passage_gives_the_same_chunks():
     assert set(alone[1:-1]) <= set(content_chunks(b"a new start " + passage + b" and end", 256))
 
 
+def test_a_passage_in_several_partitions_is_encoded_once(documents, library, monkeypatch, tmp_path):
+    log = tmp_path / "encoded"
+
+    class Recording(ByteLevelBpe):
+        def encode(self, text):
+            with log.open("a") as lines:
+                lines.write(f"{text.hex()}\n")
+            return super().encode(text)
+
+    monkeypatch.setattr(bpe, "ByteLevelBpe", Recording)
+    passage = prose(3, 3000)
+    rows = [(n, f"{prose(n + 10, 5 + n)} {passage}") for n in range(6)]
+    spread_out = documents(rows[:3]).union(documents(rows[3:]))
+    encoded = dict(encode_documents(spread_out, chunk_bytes=256).collect())
+    assert encoded == {doc_id: ids_of(library, text) for doc_id, text in rows}
+    times = Counter(log.read_text().split())
+    inner = [chunk for chunk in content_chunks(passage.encode(), 256)[1:] if len(chunk) > 64]
+    assert len(inner) > 20
+    assert {times[chunk.hex()] for chunk in inner} == {1}
+
+
+def test_blocks_that_differ_between_passes_change_no_result(documents, library, monkeypatch):
+    def numbered_at_random(batches):
+        return ((os.urandom(1)[0] % 3, block) for block in blocks(batches, 4000))
+
+    monkeypatch.setattr(bpe, "_numbered_blocks", numbered_at_random)
+    rows = [(n, prose(n % 5, 300)) for n in range(30)]
+    encoded = encode_documents(documents(rows), chunk_bytes=64).collect()
+    assert sorted(map(tuple, encoded)) == [(n, ids_of(library, text)) for n, text in rows]
+
+
 def test_decoding_broken_ids_follows_the_library(spark, library):
     lists = [[], [127], [158, 222], [50256, 64], [99_999, 65], list(range(90, 260))]
     encoded = spark.createDataFrame(
