@@ -12,12 +12,18 @@ from loadbay.llm.exchange import PARCELS, STORED, Exchange, compress, decompress
 # A key is one hashed word, or two side by side.
 WORD_BITS = 21
 
+_SECOND_WORD = 2**WORD_BITS - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ENTRIES_AT_ONCE = 2**20
 
 
 class HashArrays(Exchange):
-    """An exchange of integer columns by `key`, whose parcels are sorted by it."""
+    """An exchange of integer columns by `key`, whose parcels are sorted by it.
+
+    The second words under one first word are dealt round the shards in turn, so a common word
+    loads all shards alike. A key's shard thus tells its second word's remainder, and parcels hold
+    only the quotient: the more shards there are, the shorter each key.
+    """
 
     def __init__(self, shards: int, *columns: str):
         values = dict.fromkeys(columns, "int64")
@@ -26,9 +32,8 @@ class HashArrays(Exchange):
 
     def items(self, keys: np.ndarray, *columns: np.ndarray) -> dict[str, np.ndarray]:
         """Keys and leading columns by name, with the shard that each key belongs to."""
-        mixed = keys.view(np.uint64) * _MIX >> np.uint64(32)
-        shards = (mixed * np.uint64(self.shards) >> np.uint64(32)).astype(np.int32)
-        return dict(zip(self.schema.names, (shards, keys, *columns)))
+        shards = (_first_shard(keys >> WORD_BITS) + (keys & _SECOND_WORD)) % self.shards
+        return dict(zip(self.schema.names, (shards.astype(np.int32), keys, *columns)))
 
     def sum_by_key(self, parcels: DataFrame) -> DataFrame:
         """Add up what was sent, into one stored parcel per shard."""
@@ -53,11 +58,11 @@ class HashArrays(Exchange):
         return [column.to_numpy() for column in self.unwrap(parcel).columns[1:]]
 
     def wrap(self, items: pa.RecordBatch) -> bytes:
-        """Store keys as steps: to the next first word, or under the same one to the next second."""
+        """Store keys as steps: to the next first word, or under the same to the next quotient."""
         if (np.diff(items["key"].to_numpy()) < 0).any():
             items = items.sort_by("key")
         keys = items["key"].to_numpy()
-        first, second = np.diff(keys >> WORD_BITS, prepend=0), keys & 2**WORD_BITS - 1
+        first, second = np.diff(keys >> WORD_BITS, prepend=0), (keys & _SECOND_WORD) // self.shards
         second = np.where(first > 0, second, np.diff(second, prepend=0))
         steps = [first.astype(np.int32), second.astype(np.int32)]
         return compress(pa.record_batch([items[0], *steps, *items.columns[2:]], self._stepped))
@@ -68,7 +73,9 @@ class HashArrays(Exchange):
         first, second = first.to_numpy(), second.to_numpy()
         reached = second.cumsum()
         restarts = np.maximum.accumulate(np.where(first > 0, reached - second, 0))
-        keys = first.cumsum() << WORD_BITS | reached - restarts
+        first_words = first.cumsum()
+        remainders = (shard.to_numpy() - _first_shard(first_words)) % self.shards
+        keys = first_words << WORD_BITS | (reached - restarts) * self.shards + remainders
         return pa.record_batch([shard, keys, *values], self.schema)
 
 
@@ -80,6 +87,11 @@ def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndar
     return np.where(keys[places] == wanted, counts[places], 0)
 
 
+def _first_shard(first_words: np.ndarray) -> np.ndarray:
+    """Where the dealing starts for each first word, before it wraps around the shards."""
+    return (first_words.view(np.uint64) * _MIX >> np.uint64(32)).view(np.int64)
+
+
 def _merged(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
     keys, *values = map(np.concatenate, zip(*tables))
     order = np.argsort(keys, kind="stable")

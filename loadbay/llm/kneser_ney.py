@@ -48,7 +48,8 @@ _WORD_SHARDS = 64
 class Smoothing:
     """What turns a bigram's count into its probability: a row per word, and common bigrams."""
 
-    def __init__(self, word_parcels: list[bytes], common_parcels: list[bytes]):
+    def __init__(self, shards: int, word_parcels: list[bytes], common_parcels: list[bytes]):
+        self._pairs, self._singles = _pair_arrays(shards), _word_arrays(shards)
         self._word_parcels, self._common_parcels = word_parcels, common_parcels
         pairs, words = np.zeros(5, np.int64), np.zeros(6, np.int64)
         for _, _, *followers, contexts in self._word_rows():
@@ -60,8 +61,7 @@ class Smoothing:
     @cached_property
     def common(self) -> list[np.ndarray]:
         """The sorted keys of the commonest bigrams, and their counts."""
-        arrays = HashArrays(1, "count")
-        return arrays.summed(map(arrays.unwrap, self._common_parcels))
+        return self._pairs.summed(map(self._pairs.unwrap, self._common_parcels))
 
     def probability(self, keys: np.ndarray, counts: np.ndarray, leave_out: bool) -> np.ndarray:
         """P(second word | first word), if `leave_out` as if each bigram were seen once less."""
@@ -78,7 +78,7 @@ class Smoothing:
         return np.rint(-PARTS_PER_BIT * np.log2(self.probability(keys, counts, leave_out)))
 
     def _word_rows(self) -> Iterator[list[np.ndarray]]:
-        return map(HashArrays(1, *_WORD_COLUMNS).read, self._word_parcels)
+        return map(self._singles.read, self._word_parcels)
 
     @cached_property
     def _by_word(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -104,8 +104,7 @@ def train(
 ) -> KneserNey:
     """Count the model on a binary `text` column. Both sizes change the plan, never a score."""
     shards = shard_count(rows, text_bytes(rows), shard_bytes)
-    pairs = HashArrays(shards, "count")
-    singles = HashArrays(min(shards, _WORD_SHARDS), *_WORD_COLUMNS)
+    pairs, singles = _pair_arrays(shards), _word_arrays(shards)
 
     def count_bigrams(batches: Batches) -> Batches:
         for block in blocks(batches, 2 * BLOCK_BYTES):
@@ -124,8 +123,9 @@ def train(
     bigrams = checkpoint(pairs.sum_by_key(rows.select("text").mapInArrow(count_bigrams, PARCELS)))
     words = checkpoint(singles.sum_by_key(bigrams.mapInArrow(count_neighbours, PARCELS)))
     smoothing = Smoothing(
+        shards,
         [bytes(row.parcel) for row in words.collect()],
-        [bytes(row.parcel) for row in _chosen(bigrams, commonest).collect()],
+        [bytes(row.parcel) for row in _chosen(bigrams, pairs, commonest).collect()],
     )
     return KneserNey(bigrams, shards, share(rows, smoothing))
 
@@ -138,7 +138,8 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
     `leave_out`, which judges each bigram without the occurrence at hand, lest noise vouch for
     itself.
     """
-    shared, there = model.smoothing, HashArrays(model.shards, "owner", "block")
+    shared, pairs = model.smoothing, _pair_arrays(model.shards)
+    there = HashArrays(model.shards, "owner", "block")
     back = Exchange(model.shards, block="int64", owner="int32", answered="int32", parts="int64")
 
     def ask(block: pa.RecordBatch) -> tuple[pa.RecordBatch, dict]:
@@ -155,8 +156,7 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
         return note, there.items(keys[~here], owners[~here])
 
     def open_shard(parcel: bytes | None) -> Callable[[pa.RecordBatch], dict]:
-        arrays = HashArrays(1, "count")
-        table = arrays.read(parcel) if parcel else arrays.summed([])
+        table = pairs.read(parcel) if parcel else pairs.summed([])
         return partial(_surprisal_by_text, shared.value, table, leave_out)
 
     def finish(note: pa.RecordBatch, answers: pa.RecordBatch) -> pa.RecordBatch:
@@ -170,7 +170,7 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
     table = model.bigrams
     if leave_out:
         # Most bigrams occur once, and for a training text that is what a missing one means.
-        table = _chosen(table, lambda _, counts: np.flatnonzero(counts > 1))
+        table = _chosen(table, pairs, lambda _, counts: np.flatnonzero(counts > 1))
     return consult_shards(rows, there, back, ask, open_shard, finish, schema, table)
 
 
@@ -179,6 +179,14 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) % (VOCABULARY - 1) + 1
 
 
+def _pair_arrays(shards: int) -> HashArrays:
+    return HashArrays(shards, "count")
+
+
+def _word_arrays(shards: int) -> HashArrays:
+    return HashArrays(min(shards, _WORD_SHARDS), *_WORD_COLUMNS)
+
+
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The key of every bigram of a block, and the place in the block of the text it is from."""
     hashes = np.fromiter(map(word_hash, words.vocabulary.to_pylist()), np.int64)[words.codes]
@@ -204,11 +212,12 @@ def _surprisal_by_text(
     }
 
 
-def _chosen(bigrams: DataFrame, choose: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+def _chosen(
+    bigrams: DataFrame, arrays: HashArrays, choose: Callable[[int, np.ndarray], np.ndarray]
+) -> DataFrame:
     """Of each shard, the bigrams at the places that `choose` gives for its number and counts."""
 
     def select(batches: Batches) -> Batches:
-        arrays = HashArrays(1, "count")
         for shard, _, parcel in records(batches):
             items = arrays.unwrap(parcel)
             if len(places := choose(shard, items["count"].to_numpy())):

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -45,6 +46,27 @@ def test_hash_arrays_come_back_sorted_and_add_up(rows):
     assert list(zip(*arrays.summed([items]))) == sorted(sums.items())
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**42 - 1) | st.integers(0, 2**22)), st.integers(1, 2**24))
+def test_keys_come_back_whole_from_their_shards_and_quotients(keys, shards):
+    arrays = HashArrays(shards)
+    items = pa.record_batch(arrays.items(np.array(keys, np.int64)), arrays.schema)
+    assert arrays.unwrap(arrays.wrap(items)).equals(items.sort_by("key"))
+
+
+def test_a_common_word_loads_all_shards_alike_in_either_place():
+    others = np.random.default_rng(1).choice(2**21, 64_000, replace=False)
+    for keys in (7 << 21 | others, others << 21 | 7):
+        assert np.bincount(HashArrays(64).items(keys)["shard"]).max() < 1200
+
+
+def test_parcels_leave_out_the_bits_that_their_shard_tells():
+    arrays, keys = HashArrays(64), np.unique(np.random.default_rng(1).integers(0, 2**42, 500_000))
+    dealt = sum(map(len, arrays.send(**arrays.items(keys))["parcel"].to_pylist()))
+    (whole,) = HashArrays(1).send(**HashArrays(1).items(keys))["parcel"].to_pylist()
+    assert dealt < 1.1 * len(whole)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 400))))
 def test_blocks_keep_all_rows_in_order_within_their_size(sizes):
