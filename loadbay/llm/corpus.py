@@ -2,6 +2,8 @@
 
 import math
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,13 +60,19 @@ def shard_count(rows: DataFrame, total_bytes: int, shard_bytes: int) -> int:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and free the shuffle files behind them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query inside the block free its shuffle files when it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def share(rows: DataFrame, value: object) -> Broadcast:

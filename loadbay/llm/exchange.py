@@ -4,11 +4,14 @@ A Spark row per item would cost many times the text itself. So each block of doc
 parcel of columns to each destination. To keep parcels full however many shards there are, a block
 has a bounded number of destinations; beyond that, parcels go to groups of shards, where a further
 shuffle merges them and divides them again. Three such hops reach sixteen million shards.
+
+Every hop leaves a copy of the parcels on disk. So parcels that need relays wait in the checkpoint
+folder and travel in waves, each of which frees its files before the next sets out.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,8 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.blocks import Batches, blocks, records, to_batch
+from loadbay.llm.corpus import checkpoint
+from loadbay.llm.waves import in_waves
 
 FAN_OUT = 256
+WAVES = 8
 
 # A parcel holds items, or else it is a letter that reaches its shard unopened: what the shard has
 # stored, or a block's note to itself.
@@ -51,11 +57,24 @@ class Exchange:
         return self._divided(pa.record_batch(columns, self.schema), self._group_sizes[0])
 
     def deliver(self, parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
-        """Bring what was sent to its shards. Each gets its items in batches of bounded size."""
-        for size, finer in pairwise(self._group_sizes):
-            at_relays = parcels.repartition("shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
-            parcels = self._handled(at_relays, self._relay(finer), PARCELS)
-        return self._handled(parcels.repartition("shard"), handle, schema)
+        """Bring what was sent to its shards, and write their results to the checkpoint folder."""
+        return _written(self.carry([parcels], handle, schema))
+
+    def carry(self, sent: Iterable[DataFrame], handle: Handler, schema: str) -> Iterator[DataFrame]:
+        """The shards' results a wave at a time; each must be written before the next is taken.
+
+        A shard belongs to one wave, and gets all its items there in batches of bounded size.
+        """
+        if (widest := self._group_sizes[0]) > 1:
+            group = F.expr(f"IF(kind = {ITEMS}, shard, shard DIV {widest})")
+            waves = in_waves(sent, group, min(WAVES, math.ceil(self.shards / widest)))
+        else:
+            waves = [reduce(DataFrame.union, sent)]
+        for parcels in waves:
+            for size, finer in pairwise(self._group_sizes):
+                at_relays = parcels.repartition("shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
+                parcels = self._handled(at_relays, self._relay(finer), PARCELS)
+            yield self._handled(parcels.repartition("shard"), handle, schema)
 
     def wrap(self, items: pa.RecordBatch) -> bytes:
         """Items as a parcel."""
@@ -114,6 +133,7 @@ def consult_shards(
 ) -> DataFrame:
     """Join blocks of documents with sharded knowledge, by an exchange there and one back.
 
+    Both exchanges have the same number of shards, and the result lies in the checkpoint folder.
     `ask` turns a block into a note to itself and the columns of its questions, to which its name
     is added as `block`. `open_shard` gets a shard's parcel in `stored`, if any, and returns what
     turns questions into the columns of answers; each names its `block` and how many questions it
@@ -142,8 +162,8 @@ def consult_shards(
             yield finish(note, own)
 
     sent = rows.mapInArrow(send, PARCELS)
-    replies = there.deliver(sent if stored is None else sent.union(stored), reply, PARCELS)
-    return back.deliver(replies, receive, schema)
+    replies = there.carry([sent] if stored is None else [sent, stored], reply, PARCELS)
+    return _written(back.carry(replies, receive, schema))
 
 
 def letter(shard: int, kind: int, parcel: bytes) -> pa.RecordBatch:
@@ -191,6 +211,10 @@ def decompress(parcel: bytes, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(columns, schema)
 
 
+def _written(waves: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, map(checkpoint, waves))
+
+
 def _block_name(block: pa.RecordBatch, number: int) -> int:
     """A name that a retry gives again exactly if it has the same texts in the same place."""
     digest = xxhash.xxh3_64(seed=TaskContext.get().partitionId() << 32 | number)

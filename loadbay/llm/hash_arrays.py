@@ -36,7 +36,7 @@ class HashArrays(Exchange):
         return dict(zip(self.schema.names, (shards.astype(np.int32), keys, *columns)))
 
     def sum_by_key(self, parcels: DataFrame) -> DataFrame:
-        """Add up what was sent, into one stored parcel per shard."""
+        """Add up what was sent, into a written table with one parcel per shard."""
 
         def store(shard: int, _: list, arrivals: Batches) -> Batches:
             items = pa.record_batch(self.items(*self.summed(arrivals)), self.schema)

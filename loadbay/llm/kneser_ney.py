@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from loadbay.llm.blocks import BLOCK_BYTES, Batches, blocks, records, with_columns
-from loadbay.llm.corpus import checkpoint, shard_count, share, text_bytes
+from loadbay.llm.corpus import shard_count, share, text_bytes
 from loadbay.llm.exchange import PARCELS, STORED, Exchange, consult_shards, letter
 from loadbay.llm.hash_arrays import WORD_BITS, HashArrays, look_up
 from loadbay.llm.words import MEASURES, Words, count_spelled, measure, split_words
@@ -120,8 +120,8 @@ def train(
         by_count = places[np.argsort(-counts[places], kind="stable")]
         return np.sort(by_count[: len(range(shard, common_bigrams, shards))])
 
-    bigrams = checkpoint(pairs.sum_by_key(rows.select("text").mapInArrow(count_bigrams, PARCELS)))
-    words = checkpoint(singles.sum_by_key(bigrams.mapInArrow(count_neighbours, PARCELS)))
+    bigrams = pairs.sum_by_key(rows.select("text").mapInArrow(count_bigrams, PARCELS))
+    words = singles.sum_by_key(bigrams.mapInArrow(count_neighbours, PARCELS))
     smoothing = Smoothing(
         shards,
         [bytes(row.parcel) for row in words.collect()],
@@ -198,17 +198,18 @@ def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _surprisal_by_text(
     smoothing: Smoothing, table: list[np.ndarray], leave_out: bool, uses: pa.RecordBatch
 ) -> dict:
-    """What some uses of a shard's bigrams add to the surprisal of each text."""
+    """What some uses of a shard's bigrams add to each text's surprisal, sorted to pack well."""
     keys, names = uses["key"].to_numpy(), uses["block"].dictionary_encode()
     parts = smoothing.surprisal(keys, np.maximum(look_up(*table, keys), int(leave_out)), leave_out)
     texts = names.indices.to_numpy().astype(np.int64) << _TEXT_BITS | uses["owner"].to_numpy()
     texts = pa.array(texts).dictionary_encode()
     distinct, text_of = texts.dictionary.to_numpy(), texts.indices.to_numpy()
+    order = np.argsort(distinct)
     return {
-        "block": names.dictionary.to_numpy()[distinct >> _TEXT_BITS],
-        "owner": distinct & 2**_TEXT_BITS - 1,
-        "answered": np.bincount(text_of),
-        "parts": np.bincount(text_of, parts).astype(np.int64),
+        "block": names.dictionary.to_numpy()[distinct[order] >> _TEXT_BITS],
+        "owner": distinct[order] & 2**_TEXT_BITS - 1,
+        "answered": np.bincount(text_of)[order],
+        "parts": np.bincount(text_of, parts)[order].astype(np.int64),
     }
 
 

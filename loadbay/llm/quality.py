@@ -50,7 +50,7 @@ def assess_quality(
     rows = texts(documents, row_key("lang"), language)
     scored = kneser_ney.score(model or kneser_ney.train(rows), rows, leave_out=model is None)
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    scored = checkpoint(scored.withColumn("base_failed", F.expr(fails)))
+    scored = scored.withColumn("base_failed", F.expr(fails))
     return lookup(scored, checkpoint(_limits(scored, band)), ["lang"], ["row_key"]).selectExpr(
         "doc_id",
         *MEASURES,

@@ -97,7 +97,7 @@ def remove_repeats(
     waiting = rows.selectExpr("row_key.*", "0 AS start", "length(text) AS end", "text")
     widest, size, repeats = widest_stride(min_bytes), text_bytes(rows), []
     for stride in (widest, *(finer for finer in _FINER_STRIDES if finer < widest)):
-        judged = checkpoint(_run_sweep(waiting, size, _Sweep(min_bytes, stride, bucket_bytes)))
+        judged = _run_sweep(waiting, size, _Sweep(min_bytes, stride, bucket_bytes))
         repeats.append(judged.where("length(text) = 0"))
         waiting = judged.where("length(text) > 0")
         if not (size := waiting.agg(F.sum(F.col("end") - F.col("start"))).first()[0]):

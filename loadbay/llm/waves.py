@@ -1,0 +1,32 @@
+"""Working through a table in waves, so that only one wave's shuffles are on disk at a time."""
+
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.llm.corpus import freeing_shuffles
+from loadbay.sources.folders import Folder
+from loadbay.sources.scratch import scratch_path
+
+
+def in_waves(portions: Iterable[DataFrame], key: Column, waves: int) -> Iterator[DataFrame]:
+    """The rows of one or more portions, divided into so many waves by an integer key.
+
+    The rows wait in the shared checkpoint folder, where they outlive executors. A wave's files are
+    removed as soon as the next is asked for, so what is made from it must be written by then.
+    """
+    first = next(portions := iter(portions))
+    spark = first.sparkSession
+    depot = Folder(spark, scratch_path(spark, "waves"))
+    names = [depot.new_name(f"wave={number}") for number in range(waves)]
+    labels = [name.removeprefix("wave=") for name in names]
+    for rows in chain([first], portions):
+        labelled = rows.withColumn("wave", F.lit(labels)[F.pmod(key, waves).cast("int")])
+        with freeing_shuffles(spark):
+            labelled.write.mode("append").partitionBy("wave").parquet(depot.path)
+    waiting = spark.read.schema(labelled.schema).parquet(depot.path)
+    for name, label in zip(names, labels):
+        yield waiting.where(F.col("wave") == label).drop("wave")
+        depot.discard(name)

@@ -1,0 +1,27 @@
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
+
+from loadbay.llm.waves import in_waves
+from tests.llm.corpora import bag
+
+
+def test_each_row_of_each_portion_comes_in_the_wave_of_its_key(spark):
+    portions = [spark.range(-5, 20), spark.range(10, 30), spark.range(0)]
+    numbers = [*range(-5, 20), *range(10, 30)]
+    expected = [Counter((n,) for n in numbers if n % 3 == wave) for wave in range(3)]
+    assert list(map(bag, in_waves(portions, F.col("id"), 3))) == expected
+
+
+def test_a_wave_is_removed_when_the_next_is_taken(spark):
+    waves = in_waves([spark.range(9, numPartitions=1)], F.col("id"), 3)
+    files = sorted(Path(urlparse(name).path) for name in next(waves).inputFiles())
+    for gone in range(4):
+        assert [file.exists() for file in files] == [wave >= gone for wave in range(3)]
+        next(waves, None)
+
+
+def test_no_rows_give_empty_waves(spark):
+    assert [wave.collect() for wave in in_waves([spark.range(0)], F.col("id"), 2)] == [[], []]
