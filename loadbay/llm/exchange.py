@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.blocks import Batches, blocks, records, to_batch
 from loadbay.llm.corpus import checkpoint
 from loadbay.llm.waves import in_waves
+from loadbay.operators.sizing import shuffle_partitions
 
 FAN_OUT = 256
 WAVES = 8
@@ -38,6 +39,7 @@ STORED, NOTE, ITEMS = range(3)
 
 _PARCEL_SCHEMA = pa.schema({"shard": "int64", "kind": "int32", "parcel": "binary"})
 _MERGED_BYTES = 8 * 2**20
+_SHARDS_PER_TASK = 8
 
 # What a shard does with its number, its letters as (kind, parcel), and its items.
 Handler = Callable[[int, list[tuple[int, bytes]], Batches], Iterable[pa.RecordBatch]]
@@ -72,9 +74,9 @@ class Exchange:
             waves = [reduce(DataFrame.union, sent)]
         for parcels in waves:
             for size, finer in pairwise(self._group_sizes):
-                at_relays = parcels.repartition("shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
+                at_relays = self._dealt(parcels, "shard", F.pmod(F.xxhash64("parcel"), F.lit(size)))
                 parcels = self._handled(at_relays, self._relay(finer), PARCELS)
-            yield self._handled(parcels.repartition("shard"), handle, schema)
+            yield self._handled(self._dealt(parcels, "shard"), handle, schema)
 
     def wrap(self, items: pa.RecordBatch) -> bytes:
         """Items as a parcel."""
@@ -84,6 +86,12 @@ class Exchange:
         """The items of a parcel."""
         return decompress(parcel, self.schema)
 
+    def _dealt(self, parcels: DataFrame, *keys: str | Column) -> DataFrame:
+        """Shuffle a wave, into more partitions than the session's if those would be too large."""
+        if (needed := self.shards // (WAVES * _SHARDS_PER_TASK)) > shuffle_partitions(parcels):
+            return parcels.repartition(needed, *keys)
+        return parcels.repartition(*keys)
+
     def _handled(self, parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
         """Parcels are sorted completely, so that a task that is run again sends on the same."""
         ordered = parcels.sortWithinPartitions("shard", "kind", "parcel")

@@ -28,6 +28,13 @@ def test_every_item_reaches_its_shard_once_with_or_without_relays(spark, relayed
     assert bag(arrived) == Counter((number % shards, number) for number in range(1000))
 
 
+def test_tasks_grow_with_the_shards_beyond_the_session_setting(spark):
+    sent = spark.createDataFrame([], PARCELS)
+    wave = next(Exchange(6400, id="int64").carry([sent], lambda *_: [], PARCELS))
+    plan = wave._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 100), REPARTITION_BY_NUM") == 2
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.binary(), st.integers(0, 127))))
 def test_parcels_round_trip(rows):
