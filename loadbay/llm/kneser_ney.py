@@ -77,6 +77,14 @@ class Smoothing:
         """The negative logarithm of `probability`, in whole parts of a bit."""
         return np.rint(-PARTS_PER_BIT * np.log2(self.probability(keys, counts, leave_out)))
 
+    @cached_property
+    def word_surprisal(self) -> np.ndarray:
+        """The `surprisal` of each word of the vocabulary when the word before it is not known."""
+        *_, contexts, all_contexts = self._by_word
+        word_level = (contexts, all_contexts, self._word_reserve, self.word_discounts)
+        unigram = _interpolated(*word_level, 0, 1 / VOCABULARY)
+        return np.rint(-PARTS_PER_BIT * np.log2(unigram)).astype(np.int32)
+
     def _word_rows(self) -> Iterator[list[np.ndarray]]:
         return map(self._singles.read, self._word_parcels)
 
@@ -136,7 +144,7 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
     The end of a text counts as a word. Bare punctuation costs bits but does not count, so that
     separators cannot dilute a text's surprisal. Texts that the model was trained on need
     `leave_out`, which judges each bigram without the occurrence at hand, lest noise vouch for
-    itself.
+    itself. `unigram_bits` is what a word of the text costs without the word before it.
     """
     shared, pairs = model.smoothing, _pair_arrays(model.shards)
     there = HashArrays(model.shards, "owner", "block")
@@ -152,7 +160,10 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
         parts = shared.value.surprisal(keys[here], counts[here], leave_out)
         known = np.bincount(owners[here], parts, len(block)).astype(np.int64)
         measures = measure(block["text"], words)
-        note = with_columns(block, **measures, parts=known, spelled=count_spelled(words))
+        alone = np.bincount(owners, shared.value.word_surprisal[keys & VOCABULARY - 1], len(block))
+        spelled = count_spelled(words)
+        measures["unigram_bits"] = alone / PARTS_PER_BIT / (spelled + 1)
+        note = with_columns(block, **measures, parts=known, spelled=spelled)
         return note, there.items(keys[~here], owners[~here])
 
     def open_shard(parcel: bytes | None) -> Callable[[pa.RecordBatch], dict]:
@@ -166,7 +177,7 @@ def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
         return with_columns(note.drop_columns(["parts", "spelled"]), bits_per_word=per_word)
 
     columns = [rows.drop("text").schema.toDDL(), *(f"{name} long" for name in MEASURES)]
-    schema = ", ".join([*columns, "bits_per_word double"])
+    schema = ", ".join([*columns, "unigram_bits double", "bits_per_word double"])
     table = model.bigrams
     if leave_out:
         # Most bigrams occur once, and for a training text that is what a missing one means.

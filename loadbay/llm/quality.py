@@ -6,11 +6,11 @@ noise: symbol soup, menus, another language. Text that it finds far too easy is
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm import kneser_ney
-from loadbay.llm.corpus import checkpoint, drop_rows, row_key, texts
+from loadbay.llm.corpus import checkpoint, drop_rows, row_key, texts, whole_text
 from loadbay.llm.words import MEASURES
 from loadbay.operators.joins import lookup
 
@@ -22,15 +22,20 @@ MAX_REPEAT_PERCENT = 50
 class Band:
     """How a language's limits follow from the bits per word of its documents.
 
-    Copies make any text predictable, so only the upper half of the documents shows the spread. The
-    upper limit lies above the median by `spreads` times its distance to the third quartile, and by
-    `min_margin` bits at least. The lower limit, `floor` times the median, is far down for the same
-    reason: choosing among copies of good text is the business of deduplication.
+    Copies make any text predictable, and must not set the limits however many they are. So texts
+    that differ only in white space count once. Texts that the model knows by heart, as it does a
+    cluster of near copies, count only in a language that has no others: they cost less than
+    `by_heart` times what their words cost out of context, a test that no quantile enters.
+
+    The upper limit lies above the median by `spreads` times its distance to the third quartile, and
+    by `min_margin` bits at least. The lower limit is `floor` times the median, divided by the rows
+    that have the text: choosing among copies of good text is the business of deduplication.
     """
 
     spreads: float = 4.0
     min_margin: float = 1.5
     floor: float = 0.1
+    by_heart: float = 0.5
 
 
 def assess_quality(
@@ -44,14 +49,14 @@ def assess_quality(
 
     Null and empty texts have no words and fail. A null or empty `lang` is one language, and the
     limits are null where all of a language fail. Null ids and repeated rows are judged and
-    counted like any other, long texts in full. Other columns are ignored; no rows give no rows.
+    returned like any other, long texts in full. Other columns are ignored; no rows give no rows.
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
-    rows = texts(documents, row_key("lang"), language)
+    rows = texts(documents, row_key("lang"), language, _digest())
     scored = kneser_ney.score(model or kneser_ney.train(rows), rows, leave_out=model is None)
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = scored.withColumn("base_failed", F.expr(fails))
-    return lookup(scored, checkpoint(_limits(scored, band)), ["lang"], ["row_key"]).selectExpr(
+    return _with_limits(scored, band).selectExpr(
         "doc_id",
         *MEASURES,
         "base_failed",
@@ -68,11 +73,30 @@ def drop_low_quality(documents: DataFrame) -> DataFrame:
     return drop_rows(documents, assess_quality(documents).where("NOT kept"), "lang")
 
 
-def _limits(scored: DataFrame, band: Band) -> DataFrame:
-    """Quartiles over all documents; rounding bounds the values that a language has to hold."""
-    quartiles = F.expr("percentile(round(bits_per_word, 2), array(0.5, 0.75)) AS q")
+def _digest() -> Column:
+    """128 bits that are equal for texts with the same words in the same order."""
+    words = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
+    return F.unhex(F.substring(F.sha2(words, 256), 1, 32)).alias("digest")
+
+
+def _with_limits(scored: DataFrame, band: Band) -> DataFrame:
+    """Every row with the `lowest` and `highest` bits per word that it may have."""
+    scores = [F.min(name).alias(name) for name in ("bits_per_word", "unigram_bits")]
+    by_text = scored.where("NOT base_failed").groupBy("lang", "digest")
+    distinct = checkpoint(by_text.agg(F.count("*").alias("copies"), *scores))
+    copied = distinct.where("copies > 1").select("lang", "digest", "copies")
+    counted = lookup(scored, copied, ["lang", "digest"], ["row_key"])
+    limits = checkpoint(_limits(distinct, band))
+    limited = lookup(counted, limits, ["lang"], ["row_key"], keyed_like=scored)
+    return limited.withColumn("lowest", F.expr("lowest / coalesce(copies, 1)"))
+
+
+def _limits(distinct: DataFrame, band: Band) -> DataFrame:
+    """Exact quartiles over distinct texts; rounding bounds the values that a language holds."""
+    of_all = "percentile(round(bits_per_word, 2), array(0.5, 0.75))"
+    of_fresh = f"{of_all} FILTER (WHERE bits_per_word >= {band.by_heart} * unigram_bits)"
     margin = f"greatest({band.spreads} * (q[1] - q[0]), {band.min_margin})"
-    by_language = scored.where("NOT base_failed").groupBy("lang").agg(quartiles)
+    by_language = distinct.groupBy("lang").agg(F.expr(f"coalesce({of_fresh}, {of_all}) AS q"))
     return by_language.selectExpr(
         "lang", f"{band.floor} * q[0] AS lowest", f"q[0] + {margin} AS highest"
     )

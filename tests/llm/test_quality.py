@@ -122,5 +122,42 @@ def test_each_language_has_its_own_upper_and_lower_limit(documents):
     assert bag(kept, "doc_id", "text", "lang") == Counter(plain + rich + plain[:1])
 
 
+@pytest.mark.parametrize("near", [False, True])
+@pytest.mark.parametrize("lang", ["large", "small"])
+def test_copies_that_are_a_third_of_the_rows_do_not_move_the_band(documents, lang, near):
+    clean = [(n, prose(n, 120, 3000), "large") for n in range(540)]
+    clean += [(n, prose(n, 120, 3000).upper(), "small") for n in range(540, 600)]
+    # Made up for the test: noise that passes the plain rules, and altered copies of one text.
+    noise = [
+        (n, " ".join(f"q{n}.{k}#" for k in range(120)), name)
+        for n, name in [(600, "large"), (601, "small")]
+    ]
+    text = next(text for _, text, name in clean if name == lang)
+    copies = [(1000 + n, text + (f" v{n}" if near else " " * n), lang) for n in range(301)]
+    before = {row.doc_id: row for row in assess_quality(documents(clean + noise)).collect()}
+    after = assess_quality(documents(clean + noise + copies)).sort("doc_id").collect()
+    assert [row.doc_id for row in after] == [row[0] for row in clean + noise + copies]
+    for row, (doc_id, own, _) in zip(after, clean + noise):
+        assert abs(math.log2(row.max_perplexity / before[doc_id].max_perplexity)) < 1
+        assert row.kept == (doc_id < 600) or (near and own == text)
+    assert near or all(row.kept for row in after[602:])
+
+
+def test_copies_count_once_under_a_model_that_has_not_seen_them(documents):
+    model = kneser_ney.train(texts(documents([(n, prose(n, 120)) for n in range(50)])))
+    rows = [(n, prose(n, 120)) for n in range(50, 60)]
+    copies = [(100 + n, rows[0][1].replace(" ", "\n", n)) for n in range(30)]
+    alone, crowded = (
+        set(bag(assess_quality(documents(some), model), "max_perplexity"))
+        for some in (rows, rows + copies)
+    )
+    assert alone == crowded
+
+
+def test_a_language_of_nothing_but_copies_keeps_them(documents):
+    found = assess_quality(documents([(n, prose(1, 120, 3000)) for n in range(50)]))
+    assert bag(found, "kept") == {(True,): 50}
+
+
 def test_empty_table(documents):
     assert assess_quality(documents([])).collect() == []
