@@ -1,13 +1,16 @@
 """Removal of runs of lines that repeat across a corpus, in DataFrame operations only.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends, so a block of
-lines falls into the same chunks however much has been inserted above it. Chunks are first counted
-by hash alone. Only those whose hash repeats are then grouped by their bytes, and only what is equal
-byte for byte is removed. Both counts aggregate before they shuffle. The lists of repeats grow with
-the corpus, so they are never broadcast, and the plan is the same at every size.
+A chunk ends at every line that is not blank, since any sparser cut lets short passages hide inside
+a chunk. Each chunk seeds a run, which is extended line by line to the least length that counts. A
+longer repeat is a chain of such overlapping runs, so it is found from its first line to its last.
+
+Runs are first counted by hash alone. Only those whose hash repeats are then grouped by their bytes,
+and only what is equal byte for byte is removed. Both counts aggregate before they shuffle. The
+lists of repeats grow with the corpus, so they are never broadcast, and the plan is the same at
+every size.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,102 +19,108 @@ from loadbay.llm.arrays import let
 from loadbay.llm.corpus import checkpoint, row_key, texts
 from loadbay.operators.joins import lookup
 
-CHUNK_LINES = 4
-WINDOW_LINES = 2
 MIN_LINES = 2
 
-# The bits by which each step back in the window rotates a line's hash.
-_ROTATION = 21
-
 
 def remove_repeated_chunks(
-    documents: DataFrame,
-    chunk_lines: int = CHUNK_LINES,
-    window_lines: int = WINDOW_LINES,
-    min_lines: int = MIN_LINES,
-    keep_first: bool = True,
+    documents: DataFrame, *, min_lines: int = MIN_LINES, keep_first: bool = True
 ) -> DataFrame:
     """For each row: `doc_id`, the remaining `text`, and the lines and chunks it had and lost.
 
-    Lines end at line feeds, and chunks average `chunk_lines` of them. A chunk with at least
-    `min_lines` lines that are not blank goes wherever it occurs again, in its own text or another.
-    With `keep_first` it stays at its first place in the smallest `doc_id`, null ids coming last.
+    Lines end at line feeds. Every run of `min_lines` lines that are not blank goes, with the blank
+    lines inside it, wherever it occurs again, in its own text or another. With `keep_first` its
+    first place in the smallest `doc_id` is no repeat, null ids coming last.
 
     A null text comes back empty. Rows that share an id are told apart by their texts. A repeated
-    row counts as a repeat of its chunks, and all its repeats get the same result. Long texts are
-    chunked whole. Other columns are ignored, and no rows give no rows.
+    row counts as a repeat of its runs, and all its repeats get the same result. Long texts are
+    searched whole. Other columns are ignored, and no rows give no rows.
     """
-    chunks = line_chunks(F.col("text"), chunk_lines, window_lines)
+    if min_lines < 1:
+        raise ValueError("min_lines must be at least 1")
     rows = texts(documents, row_key(), kind="string")
-    solid_lines = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
-    places = (
-        rows.select("doc_id", "row_key", F.posexplode(chunks).alias("place", "lines"))
-        .where(solid_lines >= min_lines)
-        .select("doc_id", "row_key", "place", F.array_join("lines", "\n").alias("chunk"))
-        .withColumn("chunk_hash", F.xxhash64("chunk"))
-    )
-    marked = rows.join(_surplus_places(places, keep_first).hint("merge"), "row_key", "left")
-    outcome = let(chunks, lambda bound: _without(bound, F.coalesce("surplus", F.array())))
+    repeats = _surplus_places(_candidates(rows, min_lines), keep_first)
+    marked = rows.join(repeats.hint("merge"), "row_key", "left")
+    surplus = F.coalesce("surplus", F.array())
+    outcome = _chunked(lambda lines, ends: _without(lines, ends, surplus, min_lines))
     return marked.select("doc_id", F.inline(F.array(outcome)))
 
 
-def line_chunks(
-    text: Column, chunk_lines: int = CHUNK_LINES, window_lines: int = WINDOW_LINES
-) -> Column:
-    """A text's lines, grouped into an array for each content-defined chunk."""
+def _chunked(body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the lines of `text`, and of the numbers of those at which a chunk ends."""
+
+    def ends(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        return F.filter(numbers, lambda number: F.get(lines, number).rlike(r"\S"))
+
+    return let(F.split("text", "\n"), lambda lines: let(ends(lines), lambda at: body(lines, at)))
+
 
-    def ends(hashes: Column) -> Column:
-        def is_end(number: Column) -> Column:
-            window = [F.get(hashes, number - back) for back in range(window_lines, 0, -1)]
-            rolling = reduce(_roll, [F.coalesce(line, F.lit(0)) for line in window])
-            return (F.pmod(rolling, chunk_lines) == 0) | (number == F.size(hashes))
+def _run(lines: Column, ends: Column, place: Column, length: int) -> Column:
+    """The text from the line that ends the chunk at `place`, through `length` such lines."""
+    first, last = F.get(ends, place), F.get(ends, place + length - 1)
+    return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
 
-    def group(lines: Column, ends: Column) -> Column:
-        starts = F.array_prepend(F.slice(ends, 1, F.size(ends) - 1), 0)
-        return F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+def _run_hash(run: Column) -> Column:
+    return F.xxhash64(run)
 
-    def chunk(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(hashes, ends), lambda bound: group(lines, bound))
 
-    return let(F.split(text, "\n"), chunk)
+def _candidates(rows: DataFrame, length: int) -> DataFrame:
+    """The runs whose hash repeats. Runs overlap, so only these are shuffled with their bytes."""
 
+    def hashes(lines: Column, ends: Column) -> Column:
+        seeds = F.slice(ends, 1, F.greatest(F.size(ends) - length + 1, F.lit(0)))
+        return F.transform(seeds, lambda _, place: _run_hash(_run(lines, ends, place, length)))
 
-def _roll(so_far: Column, line_hash: Column) -> Column:
-    """One step of a cyclic polynomial hash."""
-    rotated = F.shiftleft(so_far, _ROTATION).bitwiseOR(F.shiftrightunsigned(so_far, 64 - _ROTATION))
-    return rotated.bitwiseXOR(line_hash)
+    def suspected(lines: Column, ends: Column) -> Column:
+        def entry(place: Column) -> Column:
+            return F.struct(place.alias("place"), _run(lines, ends, place, length).alias("run"))
+
+        return F.transform("places", entry)
+
+    hashed = F.posexplode(_chunked(hashes)).alias("place", "hash")
+    places = checkpoint(rows.select("row_key", hashed))
+    suspects = checkpoint(places.groupBy("hash").count().where("count > 1").drop("count"))
+    wanted = checkpoint(
+        places.join(suspects.hint("merge"), "hash", "left_semi")
+        .groupBy("row_key")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    return checkpoint(
+        rows.join(wanted.hint("merge"), "row_key")
+        .select("doc_id", "row_key", F.inline(_chunked(suspected)))
+        .withColumn("hash", _run_hash(F.col("run")))
+    )
 
 
-def _surplus_places(places: DataFrame, keep_first: bool) -> DataFrame:
-    """For each `row_key` that loses chunks, their places as `surplus`."""
-    suspects = checkpoint(places.groupBy("chunk_hash").count().where("count > 1").drop("count"))
-    candidates = checkpoint(places.join(suspects.hint("merge"), "chunk_hash", "left_semi"))
+def _surplus_places(candidates: DataFrame, keep_first: bool) -> DataFrame:
+    """For each `row_key` that loses runs, the places of their first chunks as `surplus`."""
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "place")
     repeats = checkpoint(
-        candidates.groupBy("chunk_hash", "chunk")
+        candidates.groupBy("hash", "run")
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
         .where("copies > 1")
     )
-    surplus = lookup(candidates, repeats, ["chunk_hash", "chunk"], ["row_key", "place"], "inner")
+    surplus = lookup(candidates, repeats, ["hash", "run"], ["row_key", "place"], "inner")
     if keep_first:
         surplus = surplus.where("row_key != first.row_key OR place != first.place")
     return checkpoint(surplus.groupBy("row_key").agg(F.collect_set("place").alias("surplus")))
 
 
-def _without(chunks: Column, surplus: Column) -> Column:
-    staying = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), surplus)
-    n_lines = F.size(F.flatten(chunks))
+def _without(lines: Column, ends: Column, surplus: Column, length: int) -> Column:
+    def covered(number: Callable[[Column], Column]) -> Column:
+        spans = F.transform(surplus, lambda at: F.sequence(number(at), number(at + length - 1)))
+        return F.array_distinct(F.flatten(spans))
 
-    def outcome(lines: Column) -> Column:
+    def outcome(staying: Column) -> Column:
+        kept = F.transform(staying, lambda number: F.get(lines, number))
         return F.struct(
-            F.array_join(lines, "\n").alias("text"),
-            n_lines.alias("n_lines"),
-            (n_lines - F.size(lines)).alias("n_lines_removed"),
-            F.size(chunks).alias("n_chunks"),
-            F.size(surplus).alias("n_chunks_removed"),
+            F.array_join(kept, "\n").alias("text"),
+            F.size(lines).alias("n_lines"),
+            (F.size(lines) - F.size(staying)).alias("n_lines_removed"),
+            F.size(ends).alias("n_chunks"),
+            F.size(covered(lambda place: place)).alias("n_chunks_removed"),
         )
 
-    return let(F.flatten(F.transform(staying, lambda place: F.get(chunks, place))), outcome)
+    gone = covered(lambda place: F.get(ends, place))
+    return let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), outcome)

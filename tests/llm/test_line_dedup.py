@@ -1,41 +1,38 @@
 from collections import Counter, defaultdict
 
 import pytest
-import xxhash
+from pyspark.sql import functions as F
 
 from loadbay.llm.line_dedup import remove_repeated_chunks
 from loadbay.llm.queries import line_dedup
 from tests.llm.corpora import ODD_ROWS, bag, prose, runs_python
 
 
-def plain_chunks(text):
-    chunks, previous = [[]], 0
-    for line in (text or "").split("\n"):
-        chunks[-1].append(line)
-        own = xxhash.xxh64_intdigest(line.encode(), 42)
-        if (previous >> 43 ^ own) % 4 == 0:
-            chunks.append([])
-        previous = own
-    return [tuple(chunk) for chunk in chunks if chunk]
+def plain_runs(text, length):
+    """A text's lines, the numbers of the solid ones, and its runs with their line numbers."""
+    lines = (text or "").split("\n")
+    solid = [number for number, line in enumerate(lines) if line.encode().strip()]
+    spans = [range(first, last + 1) for first, last in zip(solid, solid[length - 1 :])]
+    return lines, solid, [(tuple(lines[span.start : span.stop]), span) for span in spans]
 
 
-def brute_force(rows, keep_first=True):
+def brute_force(rows, keep_first=True, length=2):
     places = defaultdict(list)
     for doc_id, text, *_ in rows:
-        for place, chunk in enumerate(plain_chunks(text)):
-            places[chunk].append((doc_id is None, doc_id or 0, place))
+        for run, span in plain_runs(text, length)[2]:
+            places[run].append((doc_id is None, doc_id or 0, span.start))
     expected = Counter()
     for doc_id, text, *_ in rows:
-        chunks = plain_chunks(text)
-        staying = [
-            chunk
-            for place, chunk in enumerate(chunks)
-            if sum(bool(line.encode().strip()) for line in chunk) < 2
-            or len(places[chunk]) == 1
-            or (keep_first and min(places[chunk]) == (doc_id is None, doc_id or 0, place))
-        ]
-        lines, kept = sum(map(len, chunks)), [line for chunk in staying for line in chunk]
-        counts = lines, lines - len(kept), len(chunks), len(chunks) - len(staying)
+        lines, solid, runs = plain_runs(text, length)
+        gone = {
+            number
+            for run, span in runs
+            if len(places[run]) > 1
+            and not (keep_first and min(places[run]) == (doc_id is None, doc_id or 0, span.start))
+            for number in span
+        }
+        kept = [line for number, line in enumerate(lines) if number not in gone]
+        counts = len(lines), len(gone), len(solid), len(gone.intersection(solid))
         expected[doc_id, "\n".join(kept), *counts] += 1
     return expected
 
@@ -64,7 +61,24 @@ def test_a_block_is_found_however_far_it_is_shifted(documents):
     rows = [(n, f"{lines(n, n)}\n{lines('block', 100)}") for n in range(1, 12)]
     removed = dict(bag(remove_repeated_chunks(documents(rows)), "doc_id", "n_lines_removed").keys())
     assert removed.pop(1) == 0
-    assert all(85 <= count <= 100 for count in removed.values())
+    assert all(count == 100 for count in removed.values())
+
+
+def test_passages_of_two_to_eight_lines_go_whole_and_single_lines_stay(documents):
+    rows, expected = [], Counter()
+    for n in range(80):
+        passage, above, below = lines(n, 1 + n % 8), lines(f"a{n}", 1 + n % 3), f"below {n}"
+        rows += [(n, f"head {n}\n{passage}\nafter {n}"), (100 + n, f"{above}\n{passage}\n{below}")]
+        expected.update([rows[-2], (100 + n, f"{above}\n{below}") if n % 8 else rows[-1]])
+    assert bag(remove_repeated_chunks(documents(rows)), "doc_id", "text") == expected
+
+
+def test_bytes_decide_where_hashes_collide(documents, monkeypatch):
+    monkeypatch.setattr("loadbay.llm.line_dedup._run_hash", F.length)
+    given = ["a\n\nb\nc\nd", "x\n\na\n\nb\nc\n", "a\nb\n\nc\ne", "c\nd", "b\nc\ne"]
+    rows = list(enumerate(given))
+    found = remove_repeated_chunks(documents(rows), min_lines=3)
+    assert bag(found) == brute_force(rows, length=3)
 
 
 def test_empty_table(documents):
