@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers and writers other than Spark's."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self._files.exists(self._root):
