@@ -49,3 +49,20 @@ def with_columns(block: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.
     """The block's columns other than `text`, followed by the given ones."""
     kept = {name: block[name] for name in block.schema.names if name != "text"}
     return pa.record_batch(kept | columns)
+
+
+def one_row(**values: object) -> pa.RecordBatch:
+    """A single row, in which each given array becomes a list."""
+
+    def cell(value: object) -> pa.Array:
+        is_array = isinstance(value, (np.ndarray, pa.Array))
+        return pa.ListArray.from_arrays([0, len(value)], value) if is_array else pa.array([value])
+
+    return pa.record_batch({name: cell(value) for name, value in values.items()})
+
+
+def array_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """The rows' values, with lists left as Arrow arrays."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield [c.values if isinstance(c, pa.ListScalar) else c.as_py() for c in cells]

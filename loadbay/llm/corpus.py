@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.sizing import BYTES_PER_BUSY_TASK, input_bytes, shuffle_partitions, spread
-from loadbay.sources.scratch import materialize
+from loadbay.sources.folders import Folder
+from loadbay.sources.scratch import materialize, scratch_path
 
 ROW_KEY = "row_key struct<id: long, content: long>"
 _KEY = ["id", "content"]
@@ -20,6 +21,15 @@ TEXT_PER_STORED_BYTE = 2
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A reader decodes a row group at a time, so rows that hold whole blocks get small groups.
+_BLOCK_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") -> DataFrame:
     """The table `name` of a folder of Parquet tables."""
@@ -31,6 +41,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def language_of(documents: DataFrame) -> Column:
+    """The `lang` column, with "und" where it is null or the table has none."""
+    given = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return F.coalesce(given.cast("string"), F.lit("und")).alias("lang")
+
+
 def row_key(*more: str) -> Column:
     """A key that is never null and tells apart rows that share a `doc_id` but not a text."""
     content = F.xxhash64(whole_text(), *more)
@@ -64,6 +80,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+class Shelf:
+    """Checkpoints of rows with long arrays, each of which can be dropped once it has been used."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_path(spark, "shelf"))
+        self._names: dict[DataFrame, str] = {}
+
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as `checkpoint` does."""
+        name, spark = self._folder.new_name("table"), rows.sparkSession
+        with freeing_shuffles(spark):
+            rows.write.options(**_BLOCK_FILES).parquet(self._folder / name)
+        table = spark.read.schema(rows.schema).parquet(self._folder / name)
+        self._names[table] = name
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove the files of a table from `put`."""
+        self._folder.discard(self._names.pop(table))
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let each query inside the block free its shuffle files when it ends."""

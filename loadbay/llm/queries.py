@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.bpe import encode_documents
 from loadbay.llm.chat import format_conversations, masked_texts, parse
+from loadbay.llm.collocations import mine_collocations
 from loadbay.llm.corpus import read_table
 from loadbay.llm.exact_dedup import exact_copies
+from loadbay.llm.hard_negatives import mine_hard_negatives
 from loadbay.llm.line_dedup import remove_repeated_chunks
 from loadbay.llm.packing import pack_documents
 from loadbay.llm.pii import find_pii
@@ -15,6 +17,8 @@ from loadbay.llm.quality import assess_quality
 from loadbay.llm.sharding import assign_shards
 from loadbay.llm.simhash import near_copies
 from loadbay.llm.suffix_dedup import remove_repeats
+from loadbay.llm.warc import read_warc, resolve_revisits, write_warc
+from loadbay.sources.scratch import scratch_path
 
 
 def best_fit_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -84,6 +88,25 @@ def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return assess_quality(read_table(spark, corpus_dir)).drop("row_key")
 
 
+def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every page's record, as it reads back from an archive in the checkpoint folder."""
+    archive = scratch_path(spark, "warc")
+    write_warc(read_table(spark, corpus_dir, "pages"), archive)
+    return resolve_revisits(read_warc(spark, archive, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset"
+    )
+
+
+def phrase_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each language's strongest collocations."""
+    return mine_collocations(read_table(spark, corpus_dir))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives of every row whose id is a multiple of 100."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
 def chat_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that the output gives back."""
     outputs = F.struct(

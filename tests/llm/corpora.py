@@ -5,8 +5,11 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 
+from loadbay.plans.statements import statement
+
 # After the usual columns come others, named like the operators' working and result columns.
 CLASHING = ("row_key", "document", "place", "kept", "count", "hash", "shard", "spans", "n_tokens")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(
@@ -58,6 +61,13 @@ def bag(frame, *columns: str) -> Counter:
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def by_sql(name: str, corpus_dir: str, table: str) -> Counter:
+    """The rows of one of the library's DuckDB statements over a table of the folder."""
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
+        return Counter(database.sql(statement(name)).fetchall())
+
+
 def runs_python(frame) -> bool:
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("EvalPython", "InPandas", "InArrow"))
