@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,6 +34,11 @@ def blocks(
         yield pa.concat_batches(held)
 
 
+def numbered_blocks(batches: Batches, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The `blocks` of a task, each after a number that no other block of the stage has."""
+    return enumerate(blocks(batches, block_bytes), TaskContext.get().partitionId() << 32)
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as tuples, converted a few at a time."""
     for batch in batches:
@@ -51,14 +57,27 @@ def with_columns(block: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.
     return pa.record_batch(kept | columns)
 
 
-def one_row(**values: object) -> pa.RecordBatch:
-    """A single row, in which each given array becomes a list."""
+def lists_by(labels: np.ndarray, /, **columns: np.ndarray | pa.Array) -> tuple[np.ndarray, dict]:
+    """Where each run of equal `labels` starts, and the columns cut into one list for each run."""
+    starts = np.flatnonzero(np.diff(labels, prepend=labels[:1] - 1))
+    offsets = np.append(starts, len(labels))
+    return starts, {name: pa.ListArray.from_arrays(offsets, c) for name, c in columns.items()}
+
+
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """The values as the list of a single row."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def sparse_batch(schema: pa.Schema, length: int, **columns: object) -> pa.RecordBatch:
+    """So many rows, in which a single value is repeated and a column that is not given is null."""
 
-    def cell(value: object) -> pa.Array:
-        is_array = isinstance(value, (np.ndarray, pa.Array))
-        return pa.ListArray.from_arrays([0, len(value)], value) if is_array else pa.array([value])
+    def column(field: pa.Field) -> pa.Array:
+        if isinstance(given := columns.get(field.name), (np.ndarray, pa.Array)):
+            return pa.array(given).cast(field.type)
+        return pa.repeat(pa.scalar(given, field.type), length)
 
-    return pa.record_batch({name: cell(value) for name, value in values.items()})
+    return pa.record_batch(list(map(column, schema)), schema)
 
 
 def array_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:

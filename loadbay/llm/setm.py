@@ -1,134 +1,204 @@
 """Frequent phrases by set-oriented mining (SETM; Houtsma and Swami, 1995).
 
 The occurrences of the phrases of one length form a relation, sorted by place and kept in the
-checkpoint folder. Spark groups and counts it, and semi-joins it with the groups that are frequent.
+checkpoint folder. It is grouped and counted, and semi-joined with the groups that are frequent.
 What is left is merge-joined with itself on adjacent places, which gives the next relation: a phrase
-can be frequent only if it is so both without its first word and without its last.
-
-A relation is stored by column, one row for each block of texts of a language. Its `steps` add up to
-the places of the occurrences. A place counts the block's words and skips a number after each piece,
-so places are adjacent exactly if they are neighbours within one piece. Each occurrence has one of
-the block's `groups`, whose `phrases` and `counts` are all that the counting has to shuffle.
+can be frequent only if it is so both without its first word and without its last. As in the paper,
+single words are counted but not filtered; in a large corpus that would remove next to nothing.
+
+A relation is stored by column, for each block of texts and each language in it. One row holds the
+occurrences: `steps` that add up to their places, and the numbers of their `groups`. A place counts
+words and skips a number after each piece, so places are adjacent exactly if they are neighbours in
+one piece. Further rows hold the groups' `phrases` and `counts`, one for each shard of their hashes.
+A phrase thus reaches its shard once per block, however common it is.
 """
 
+import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from loadbay.llm.blocks import BLOCK_BYTES, Batches, array_rows, blocks, one_row
-from loadbay.llm.corpus import Shelf, checkpoint, language_of, shard_count, texts
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from loadbay.llm.blocks import (
+    BLOCK_BYTES,
+    Batches,
+    array_rows,
+    lists_by,
+    numbered_blocks,
+    one_list,
+    sparse_batch,
+)
+from loadbay.llm.corpus import Shelf, checkpoint, language_of, shard_count, text_bytes, texts
 from loadbay.operators.grouping import summarise
-from loadbay.operators.sizing import input_bytes
 
 # The characters that end a piece, and those that only part words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 
-_RELATION = (
-    "lang string, steps array<int>, groups array<int>, phrases array<string>, counts array<int>"
+_NUMBERS, _TEXTS = pa.list_(pa.int32()), pa.list_(pa.string())
+_RELATION = pa.schema(
+    {"n_words": "int32", "block": "int64", "lang": "string", "steps": _NUMBERS, "groups": _NUMBERS}
+    | {"shard": "int64", "first_group": "int32", "phrases": _TEXTS, "counts": _NUMBERS}
+)
+
+# A row is either a frequent phrase with its count, or some of a block's frequent groups.
+_FREQUENT = pa.schema(
+    {"lang": "string", "phrase": "string", "count": "int64"}
+    | {"block": "int64", "groups": _NUMBERS, "phrases": _TEXTS}
 )
-_STORED_BYTES_PER_TASK = 8 * 2**20
 
 
 def frequent_phrases(
     documents: DataFrame, min_count: int, max_words: int, block_bytes: int = 2 * BLOCK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """Each frequent `phrase` with `lang`, `n_words` and `count`, and each `lang` with its `n` words.
+    """Each frequent `phrase` with `lang`, `n_words` and `count`; and each `lang`'s `n` words.
 
     Letters from A to Z are lower-cased. A phrase lies within one piece, and overlaps count. A null
     `lang`, or none at all, is "und".
     """
     rows, shelf = texts(documents, language_of(documents)), Shelf(documents.sparkSession)
-
-    def persist(relation: DataFrame) -> DataFrame:
-        return shelf.put(relation.withColumn("block", F.monotonically_increasing_id()))
-
-    def tokenise(batches: Batches) -> Batches:
-        for block in blocks(batches, block_bytes):
-            yield from _word_relations(block)
-
-    relation = persist(rows.select("lang", "text").mapInArrow(tokenise, _RELATION))
+    shards, schema = shard_count(rows, text_bytes(rows), block_bytes), from_arrow_schema(_RELATION)
+    tokenise = partial(_words_and_pairs, shards, block_bytes)
+    relation = shelf.put(rows.select("lang", "text").mapInArrow(tokenise, schema))
     words = "sum(aggregate(counts, 0L, (total, count) -> total + count)) AS n"
-    totals, frequent = checkpoint(summarise(relation, ["lang"], words)), []
+    totals, frequent = checkpoint(summarise(relation.where("n_words = 1"), ["lang"], words)), []
+
     for length in range(1, max_words + 1):
-        groups = relation.selectExpr("lang", "block", "counts", "posexplode(phrases) AS (no, phrase)")
-        counted = summarise(groups, ["lang", "phrase"], "sum(counts[no]) AS count")
-        level = checkpoint(counted.where(F.col("count") >= min_count))
+        groups = relation.where(f"n_words = {length} AND shard IS NOT NULL").drop("steps", "groups")
+        counted = shelf.put(_counted(groups, min_count, extends := 1 < length < max_words))
+        level = counted.where("phrase IS NOT NULL").select("lang", "phrase", "count")
         frequent.append(level.withColumn("n_words", F.lit(length)))
-        if length == max_words or level.isEmpty():
+        if level.isEmpty():
             break
-        shorter, relation = relation, persist(_extended(relation, groups, level))
-        shelf.drop(shorter)
+        if extends:
+            shorter, relation = relation, shelf.put(_extended(relation, counted, shards))
+            shelf.drop(shorter)
     shelf.drop(relation)
     return reduce(DataFrame.union, frequent), totals
 
 
-def _extended(relation: DataFrame, groups: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The next relation. No phrase is hot in these joins, since it has one row for each block."""
-    tasks = shard_count(relation, input_bytes(relation), _STORED_BYTES_PER_TASK)
-    kept = checkpoint(
-        groups.drop("counts")
-        .join(frequent.hint("shuffle_hash"), ["lang", "phrase"], "left_semi")
-        .select("block", F.struct("no", "phrase").alias("group"))
-    )
-    by_block = summarise(kept.repartition(tasks, "block"), ["block"], "collect_list(group) AS kept")
-    occurrences = relation.select("block", "lang", "steps", "groups").repartition(tasks, "block")
-    return (
-        occurrences.join(by_block.hint("merge"), "block")
-        .select("lang", "steps", "groups", "kept.no", "kept.phrase")
-        .mapInArrow(_join_neighbours, _RELATION)
+def _counted(groups: DataFrame, min_count: int, tell_blocks: bool) -> DataFrame:
+    return groups.groupBy("shard").applyInArrow(
+        lambda shard: pa.Table.from_batches(_count_shard(shard, min_count, tell_blocks)),
+        from_arrow_schema(_FREQUENT),
     )
 
 
-def _word_relations(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The relation of single words for each language of a block."""
+def _extended(relation: DataFrame, counted: DataFrame, shards: int) -> DataFrame:
+    stored = relation.where("shard IS NULL").select("n_words", "block", "lang", "steps", "groups")
+    kept = counted.where("block IS NOT NULL").select("block", "lang", "groups", "phrases")
+
+    def extend(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_extend_block(occurrences, frequent, shards), _RELATION)
+
+    by_block = stored.groupBy("block").cogroup(kept.groupBy("block"))
+    return by_block.applyInArrow(extend, from_arrow_schema(_RELATION))
+
+
+def _words_and_pairs(shards: int, block_bytes: int, batches: Batches) -> Batches:
+    for number, block in numbered_blocks(batches, block_bytes):
+        by_lang = pa.table(block).group_by("lang", use_threads=False).aggregate([("text", "list")])
+        for lang, own in array_rows(by_lang.select(["lang", "text_list"]).to_batches()):
+            places, words = _occurrences(own.to_pylist())
+            groups, about = words.indices.to_numpy(), {"block": number, "lang": lang}
+            homes = _hashes(words.dictionary) % shards
+            yield _stored(about | {"n_words": 1}, places, groups, words.dictionary, homes)[1]
+            yield from _joined(about | {"n_words": 2}, places, groups, words.dictionary, shards)
+
+
+def _occurrences(own_texts: list[bytes]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The places and the words of some texts."""
     kinds = np.zeros(256, np.uint8)
     kinds[list(BLANKS)], kinds[list(PIECE_ENDS)] = 1, 2
-    by_language = pa.table(block).group_by("lang", use_threads=False).aggregate([("text", "list")])
-    for language, own in array_rows(by_language.select(["lang", "text_list"]).to_batches()):
-        data = np.frombuffer(b"\n".join([b"", *own.to_pylist(), b""]).lower(), np.uint8)
-        kind = kinds[data]
-        is_letter = kind == 0
-        edges = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
-        if not len(edges):
-            continue
-        starts, ends = edges[::2], edges[1::2]
-        offsets = np.append(0, ends - starts).cumsum(dtype=np.int32)
-        buffers = map(pa.py_buffer, (offsets, data[is_letter]))
-        words = pa.StringArray.from_buffers(len(starts), *buffers).dictionary_encode()
-        steps = np.ones(len(starts) + 1, np.int32)
-        steps[np.searchsorted(starts, np.flatnonzero(kind == 2))] = 2
-        yield _relation(language, steps[:-1], words.indices.to_numpy(), words.dictionary)
-
-
-def _join_neighbours(batches: Batches) -> Batches:
-    """Keep each block's occurrences of frequent groups, and join those at adjacent places."""
-    for language, steps, groups, numbers, phrases in array_rows(batches):
+    data = np.frombuffer(b"\n".join([b"", *own_texts, b""]).lower(), np.uint8)
+    is_letter = (kind := kinds[data]) == 0
+    edges = np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, ends - starts).cumsum(dtype=np.int32)
+    words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, (offsets, data[is_letter])))
+    steps = np.ones(len(starts) + 1, np.int32)
+    steps[np.searchsorted(starts, np.flatnonzero(kind == 2))] = 2
+    return steps[:-1].cumsum(), words.dictionary_encode()
+
+
+def _count_shard(shard: pa.Table, min_count: int, tell_blocks: bool) -> Iterator[pa.RecordBatch]:
+    """The shard's frequent phrases, and for each block those of its groups that are among them."""
+    lists, langs = shard["phrases"].combine_chunks(), shard["lang"].combine_chunks()
+    senders, phrases = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+    same = _numbered(pa.array(_numbered(langs)[senders] << 32 | _numbered(phrases)))
+    sums = np.bincount(same, shard["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+    kept = np.flatnonzero(sums[same] >= min_count)
+
+    once = kept[np.unique(same[kept], return_index=True)[1]]
+    named = {"lang": langs.take(senders[once]), "phrase": phrases.take(once)}
+    yield sparse_batch(_FREQUENT, len(once), count=sums[same[once]], **named)
+    if tell_blocks:
+        shifts = shard["first_group"].to_numpy() - lists.offsets.to_numpy()[:-1]
+        senders = senders[kept]
+        starts, told = lists_by(senders, groups=kept + shifts[senders], phrases=phrases.take(kept))
+        blocks, langs = shard["block"].to_numpy()[senders[starts]], langs.take(senders[starts])
+        yield sparse_batch(_FREQUENT, len(starts), block=blocks, lang=langs, **told)
+
+
+def _extend_block(stored: pa.Table, frequent: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
+    """Semi-join a block's occurrences with its frequent groups, and extend what is left."""
+    for n_words, block, lang, steps, groups in array_rows(stored.to_batches()):
+        own = frequent.filter(pc.equal(frequent["lang"], lang))
+        kept, phrases = (own[name].combine_chunks().flatten() for name in ("groups", "phrases"))
         renumbered = np.full(len(groups), -1)
-        renumbered[numbers.to_numpy()] = np.arange(len(numbers))
+        renumbered[kept.to_numpy()] = np.arange(len(kept))
         groups = renumbered[groups.to_numpy()]
         places, groups = steps.to_numpy().cumsum()[groups >= 0], groups[groups >= 0]
-        # Both sides are the same sorted relation, so a place's only partner is the next row.
-        lefts = np.flatnonzero(places[:-1] + 1 == places[1:])
-        if not len(lefts):
-            continue
-        pairs = groups[lefts] * len(numbers) + groups[lefts + 1]
-        distinct, longer_groups = np.unique(pairs, return_inverse=True)
-        heads, tails = np.divmod(distinct, len(numbers))
-        last_words = pc.replace_substring_regex(phrases.view(pa.binary()), "(?s)^.* ", "")
-        longer = pc.binary_join_element_wise(
-            phrases.take(heads), last_words.view(pa.string()).take(tails), " "
-        )
-        yield _relation(language, np.diff(places[lefts], prepend=0), longer_groups, longer)
-
-
-def _relation(
-    language: str, steps: np.ndarray, groups: np.ndarray, phrases: pa.Array
-) -> pa.RecordBatch:
-    steps, groups, counts = (a.astype(np.int32) for a in (steps, groups, np.bincount(groups)))
-    return one_row(lang=language, steps=steps, groups=groups, phrases=phrases, counts=counts)
+        about = {"n_words": n_words + 1, "block": block, "lang": lang}
+        yield from _joined(about, places, groups, phrases, shards)
+
+
+def _joined(
+    about: dict, places: np.ndarray, groups: np.ndarray, phrases: pa.Array, shards: int
+) -> tuple[pa.RecordBatch, ...]:
+    """Merge-join sorted occurrences with themselves: a place's only partner can be the next row."""
+    if not len(lefts := np.flatnonzero(places[:-1] + 1 == places[1:])):
+        return ()
+    pairs = groups[lefts].astype(np.int64) * len(phrases) + groups[lefts + 1]
+    distinct, longer_groups = np.unique(pairs, return_inverse=True)
+    heads, tails = np.divmod(distinct, len(phrases))
+    last_words = pa.array([phrase.rpartition(b" ")[2] for phrase in _as_bytes(phrases)])
+    parts = phrases.take(heads), last_words.view(pa.string()).take(tails)
+    hashes = _hashes(phrases)
+    homes = (hashes[heads] ^ hashes[tails] << 16 ^ hashes[tails] >> 16) % shards
+    longer = pc.binary_join_element_wise(*parts, " ")
+    return _stored(about, places[lefts], longer_groups, longer, homes)
+
+
+def _stored(
+    about: dict, places: np.ndarray, groups: np.ndarray, phrases: pa.Array, homes: np.ndarray
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The row of the occurrences, and those of the groups, which are renumbered by home shard."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(len(order))
+    steps, renumbered = one_list(np.diff(places, prepend=0)), one_list(numbers[groups])
+    homes, counts = homes[order], np.bincount(groups)[order]
+    starts, lists = lists_by(homes, phrases=phrases.take(order), counts=counts)
+    lists |= {"shard": homes[starts], "first_group": starts}
+    return (
+        sparse_batch(_RELATION, 1, **about, steps=steps, groups=renumbered),
+        sparse_batch(_RELATION, len(starts), **about, **lists),
+    )
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _as_bytes(phrases: pa.Array) -> list[bytes]:
+    return phrases.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, _as_bytes(phrases)), np.int64)

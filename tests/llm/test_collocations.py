@@ -1,8 +1,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
 from loadbay.llm import collocations
 from loadbay.llm.collocations import mine_collocations
 from loadbay.llm.queries import phrase_collocations
