@@ -16,7 +16,7 @@ from loadbay.llm.pii_labelers import KINDS
 from loadbay.llm.quality import assess_quality
 from loadbay.llm.sharding import assign_shards
 from loadbay.llm.simhash import near_copies
-from loadbay.llm.suffix_dedup import remove_repeats
+from loadbay.llm.suffix_dedup import MIN_PASSAGE_WORDS, remove_repeats
 from loadbay.llm.warc import read_warc, resolve_revisits, write_warc
 from loadbay.sources.scratch import scratch_path
 
@@ -44,13 +44,22 @@ def exact_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How much of every document lies in long repeats, and a digest of the rest."""
-    return remove_repeats(read_table(spark, corpus_dir)).selectExpr(
+    """How much of every document lies in long repeats, and a digest of the rest.
+
+    Then follow its bytes in repeated passages of over 50 words, and its text without either.
+    """
+
+    def total(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
+
+    return remove_repeats(read_table(spark, corpus_dir), min_words=MIN_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        f"{total('removed')} AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"{total('passages')} AS n_passage_bytes",
+        "text",
     )
 
 

@@ -1,216 +1,236 @@
 """Removal of long repeated strings, found exactly with a distributed sparse suffix array.
 
 Splitters drawn from a sample range-partition the anchored suffixes (see `suffix_sort`) by their
-leading bytes. A suffix travels as a fragment, the stretch of text that its windows cover. Each
-bucket is sorted by multikey quicksort, and neighbours in that order reveal the repeats.
-
-A lead so common that it runs across bucket boundaries, such as boilerplate, cannot be judged in
-any one bucket. Its fragments are compared across those boundaries in a further sweep, with longer
-leads and new splitters. In the last sweep the lead is the whole window, and a window that is found
-on both sides of a boundary is thereby known to repeat. No task ever holds a hot group.
+leading tokens, and those with equal leads by their place, so every range gets the same share however
+common a lead is. A suffix travels as a fragment, the stretch of text that its windows cover. A range
+is read in buckets of bounded size. Each is sorted by multikey quicksort, and neighbours in that
+order reveal the repeats.
+
+Only a bucket's first and last lead can go on beyond it. One fragment for each of their distinct
+windows is compared across those boundaries in a further sweep, with longer leads and new splitters.
+Copies thus collapse in the first sweep, and the sweeps end when the rest fits one bucket.
 """
 
 import math
-import zlib
 from bisect import bisect_right
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from loadbay.llm.arrays import merge_spans, splice
-from loadbay.llm.blocks import Batches, blocks, records, to_batch
+from loadbay.llm.blocks import Batches, blocks, records, to_batch, with_columns
 from loadbay.llm.corpus import checkpoint, row_key, shard_count, share, text_bytes, texts
-from loadbay.llm.exchange import PARCELS, Exchange
-from loadbay.llm.suffix_sort import anchor_runs, repeated_parts, widest_stride
+from loadbay.llm.suffix_sort import Anchoring, repeated_parts
+from loadbay.llm.words import split_words, word_edges
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 BUCKET_BYTES = 16 * 2**20
 
-# These two bound the sample of leads. Beyond so many ranges, each is divided by its leads' hashes.
-MOST_RANGES = 2048
+# These two bound the sample of leads. With more data a range holds more buckets.
+MOST_RANGES = 2**14
 SAMPLES_PER_RANGE = 32
 
-# A bucket that turns out so many times too large is left to the next sweep.
-_OVERFLOW = 3
-_FINER_STRIDES = (32, 1)
+# Of the fragments of the texts that are drawn, one in so many is taken.
+_THINNING = 8
+_STRIDE_SHRINKS = 6
+_FEWEST_FRAGMENTS_PER_BUCKET = 16
+_WORD_WIDTH = 4
 
 # A stretch of a document is known to repeat if it has no text, and still to be judged if it has.
-# It is sorted in this sweep if it has an anchor.
-_STRETCH = "id long, content long, start int, end int, text binary"
-_STRETCH_TYPES = {"id": "int64", "content": "int64", "start": "int32", "end": "int32"}
-_STRETCH_TYPES |= {"text": "binary"}
-_NO_ANCHOR = -1
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """How one pass anchors suffixes and deals them to buckets."""
-
-    length: int
-    stride: int
-    bucket_bytes: int
-    splitters: tuple[bytes, ...] = ()
-    straddling: frozenset[bytes] = frozenset()
-    buckets_per_range: int = 1
-
-    @property
-    def growth(self) -> int:
-        """About how many bytes of fragments a byte of text gives."""
-        return math.ceil(1 + 2 * (self.length - 1) / (self.stride + 1))
-
-    @property
-    def buckets(self) -> int:
-        """How many buckets there are."""
-        return (len(self.splitters) + 1) * self.buckets_per_range
-
-    def lead(self, text: bytes, anchor: int) -> bytes:
-        """The bytes from the anchor on that lie in every window it serves."""
-        return text[anchor : anchor + self.length - self.stride + 1]
-
-    def bucket(self, lead: bytes) -> int:
-        """Where the suffixes with this lead are sorted."""
-        first = bisect_right(self.splitters, lead) * self.buckets_per_range
-        return first + zlib.crc32(lead) % self.buckets_per_range
+_PLACE = {"id": "int64", "content": "int64", "start": "int32", "end": "int32"}
+_STRETCH = pa.schema(_PLACE | {"text": "binary"})
+_FRAGMENT = pa.schema(_PLACE | {"text": "binary", "anchor": "int32", "range": "int32"})
+_KEY = pa.schema({"lead": "binary", "lot": "int64"})
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """For each row: `doc_id`, `n_bytes`, the `removed` spans of bytes, and the `kept` bytes.
 
     A byte goes if it lies in a string of `min_bytes` bytes that also starts anywhere else, in the
     same text or another; all occurrences go. `kept` is binary, since a cut may fall inside a
-    character. Null, empty and short texts stay as they are. A repeated row is a second occurrence
-    of its text. Ids may be null or shared, and texts of any length. Other columns are ignored, and
-    no rows give no rows.
+    character. With `min_words` the words' suffixes are sorted too, as hashes of 32 bits. Then
+    `passages` are the spans of bytes in runs of so many words that occur again, whatever the white
+    space between them, and `text` is what is left without both kinds of repeats.
+
+    Null, empty and short texts stay as they are. A repeated row is a second occurrence of its text.
+    Ids may be null or shared, and texts of any length. Other columns are ignored, and no rows give
+    no rows.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
+    if min_bytes < 8 or (min_words is not None and min_words < 2):
+        raise ValueError("a repeat has at least 8 bytes, or 2 words")
     rows = texts(documents, row_key())
-    waiting = rows.selectExpr("row_key.*", "0 AS start", "length(text) AS end", "text")
-    widest, size, repeats = widest_stride(min_bytes), text_bytes(rows), []
-    for stride in (widest, *(finer for finer in _FINER_STRIDES if finer < widest)):
-        judged = _run_sweep(waiting, size, _Sweep(min_bytes, stride, bucket_bytes))
-        repeats.append(judged.where("length(text) = 0"))
-        waiting = judged.where("length(text) > 0")
-        if not (size := waiting.agg(F.sum(F.col("end") - F.col("start"))).first()[0]):
-            break
-    spans = checkpoint(
-        reduce(DataFrame.union, repeats)
-        .groupBy(F.struct("id", "content").alias("row_key"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select("row_key", merge_spans(F.col("spans")).alias("removed"))
-    )
-    removed = F.coalesce("removed", F.array())
-    return rows.join(spans.hint("merge"), "row_key", "left").select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_bytes"),
-        removed.alias("removed"),
-        splice(F.col("text"), removed, lambda _: F.lit("")).cast("binary").alias("kept"),
+    keyed, size = rows.select("row_key.*", "text"), text_bytes(rows)
+    found = {"removed": _repeats(keyed, size, Anchoring.widest(min_bytes, 1), bucket_bytes)}
+    if min_words:
+        words = keyed.mapInArrow(_hash_words, keyed.schema)
+        by_word = Anchoring.widest(min_words, _WORD_WIDTH)
+        found["passages"] = _repeats(words, size // _WORD_WIDTH, by_word, bucket_bytes)
+    marked = rows.join(checkpoint(_spans_by_row(found)).hint("merge"), "row_key", "left")
+    marked = marked.withColumns({kind: F.coalesce(kind, F.array()) for kind in found})
+    kept = _without(F.col("removed")).cast("binary").alias("kept")
+    shown = ["doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", kept]
+    if not min_words:
+        return marked.select(*shown)
+    both = merge_spans(F.sort_array(F.concat("removed", "passages")))
+    cleaned = F.make_valid_utf8(_without(both)).alias("text")
+    return marked.withColumn("passages", _in_bytes("passages")).select(*shown, "passages", cleaned)
+
+
+def _without(spans: Column) -> Column:
+    return splice(F.col("text"), spans, lambda _: F.lit(""))
+
+
+def _spans_by_row(found: dict[str, DataFrame]) -> DataFrame:
+    """For each `row_key` with repeats, a column of merged spans for each kind."""
+    labelled = (stretches.withColumn("kind", F.lit(kind)) for kind, stretches in found.items())
+    span = F.struct("start", "end")
+    spans = (F.collect_set(F.when(F.col("kind") == kind, span)).alias(kind) for kind in found)
+    by_row = reduce(DataFrame.union, labelled).groupBy(F.struct("id", "content").alias("row_key"))
+    return by_row.agg(*spans).withColumns({kind: merge_spans(F.sort_array(kind)) for kind in found})
+
+
+def _hash_words(batches: Batches) -> Batches:
+    for block in blocks(batches):
+        words = split_words(block["text"])
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.spellings), np.uint32)[words.codes]
+        hashed = [own.tobytes() for own in np.split(hashes, words.counts.cumsum()[:-1])]
+        yield with_columns(block, text=pa.array(hashed, pa.binary()))
+
+
+def _in_bytes(word_spans: str) -> Column:
+    """Spans of words as spans of bytes; only the texts that have any are sent to Python."""
+    kind = to_arrow_type(DataType.fromDDL(_SPANS))
+
+    def located(text: bytes, spans: list[dict]) -> list[dict]:
+        starts, ends = word_edges(text) if spans else ((), ())
+        return [{"start": starts[span["start"]], "end": ends[span["end"] - 1]} for span in spans]
+
+    def locate(own_texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(located, own_texts.to_pylist(), spans.to_pylist()), kind)
+
+    return F.arrow_udf(locate, _SPANS)(F.when(F.size(word_spans) > 0, F.col("text")), word_spans)
+
+
+def _repeats(rows: DataFrame, windows: int, anchoring: Anchoring, bucket_bytes: int) -> DataFrame:
+    """The repeated stretches of token strings that hold about so many `windows` in all."""
+    length, width, _ = anchoring
+    bucket_bytes = max(bucket_bytes, _FEWEST_FRAGMENTS_PER_BUCKET * 2 * length * width)
+    waiting, stretches, found = rows.selectExpr("id", "content", "0 AS start", "text"), 0, []
+    while windows:
+        fragments = min(stretches + math.ceil(2 * windows / (anchoring.stride + 1)), windows)
+        judged = checkpoint(_sweep(waiting, windows, fragments, anchoring, bucket_bytes))
+        found.append(judged.where("length(text) = 0").drop("text"))
+        crossing = judged.where("length(text) > 0")
+        stretches, windows = crossing.selectExpr("count(*)", f"sum(end - start - {length - 1})").first()
+        waiting = crossing.drop("end")
+        anchoring = anchoring._replace(stride=math.ceil(anchoring.stride / _STRIDE_SHRINKS))
+    return reduce(DataFrame.union, found, rows.selectExpr("id", "content", "0 start", "0 end").limit(0))
+
+
+def _sweep(
+    stretches: DataFrame, windows: int, fragments: int, anchoring: Anchoring, bucket_bytes: int
+) -> DataFrame:
+    length, width, _ = anchoring
+    size = (windows + fragments * (length - 1)) * width
+    most = min(max(fragments // _FEWEST_FRAGMENTS_PER_BUCKET, 1), MOST_RANGES)
+    ranges = min(shard_count(stretches, size, bucket_bytes), most)
+    splitters = _splitters(stretches, fragments, ranges, anchoring) if ranges > 1 else []
+    deal = partial(_deal, anchoring, share(stretches, splitters))
+    judge = partial(_judge, anchoring, len(splitters), bucket_bytes)
+    return (
+        stretches.mapInArrow(deal, from_arrow_schema(_FRAGMENT))
+        .repartitionById(len(splitters) + 1, "range")
+        .withColumn("lead", F.expr(f"substr(text, anchor * {width} + 1, {anchoring.lead * width})"))
+        .sortWithinPartitions("lead")
+        .mapInArrow(judge, from_arrow_schema(_STRETCH))
     )
 
 
-def _run_sweep(stretches: DataFrame, size: int, sweep: _Sweep) -> DataFrame:
-    planned = _with_splitters(stretches, size, sweep)
-    exchange = Exchange(planned.buckets, **_STRETCH_TYPES, anchor="int32")
-    dealt = stretches.mapInArrow(partial(_deal, share(stretches, planned), exchange), PARCELS)
-    return exchange.deliver(dealt, lambda _, __, arrivals: _judge(sweep, arrivals), _STRETCH)
+def _splitters(stretches: DataFrame, fragments: int, ranges: int, anchoring: Anchoring) -> list:
+    """The keys between the ranges. The sample decides where suffixes meet, never the outcome."""
 
+    def keys(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            yield to_batch([key for key, _ in _fragments(anchoring, block)], _KEY)
 
-def _with_splitters(stretches: DataFrame, size: int, sweep: _Sweep) -> _Sweep:
-    """Draw the splitters. The sample decides where suffixes are compared, never the outcome."""
-    buckets = shard_count(stretches, size * sweep.growth, sweep.bucket_bytes)
-    if buckets == 1:
-        return sweep
-    ranges = min(buckets, MOST_RANGES)
     wanted = ranges * SAMPLES_PER_RANGE
+    of_texts = min(1.0, _THINNING * wanted / fragments)
+    drawn = stretches.sample(of_texts, seed=1).mapInArrow(keys, from_arrow_schema(_KEY))
+    thinned = drawn.sample(min(1.0, wanted / (fragments * of_texts)), seed=2)
+    sample = sorted((bytes(lead), lot) for lead, lot in thinned.orderBy(F.rand(3)).take(2 * wanted))
+    return [sample[len(sample) * cut // ranges] for cut in range(1, ranges)] if sample else []
 
-    def leads(batches: Batches) -> Batches:
-        for *_, text in records(batches):
-            runs = anchor_runs(text, sweep.length, sweep.stride)
-            found = [(sweep.lead(text, anchor),) for anchor, _, _ in runs]
-            yield to_batch(found, pa.schema({"lead": "binary"}))
-
-    some = stretches.sample(min(1.0, 8 * wanted * sweep.stride / size), seed=1)
-    drawn = some.mapInArrow(leads, "lead binary").withColumn("lot", F.rand(1))
-    sample = sorted(bytes(row.lead) for row in drawn.orderBy("lot").take(wanted))
-    step = max(len(sample) // ranges, 2)
-    splitters = tuple(sample[step::step])
-    return replace(
-        sweep,
-        splitters=splitters,
-        straddling=frozenset(low for low, high in pairwise(splitters) if low == high),
-        buckets_per_range=max(round(buckets / (len(splitters) + 1)), 1),
-    )
 
+def _deal(anchoring: Anchoring, splitters: Broadcast, batches: Batches) -> Batches:
+    for block in blocks(batches):
+        cuts, fragments = splitters.value, _fragments(anchoring, block)
+        yield to_batch([(*row, bisect_right(cuts, key)) for key, row in fragments], _FRAGMENT)
 
-def _deal(shared: Broadcast, exchange: Exchange, batches: Batches) -> Batches:
-    """Send each block's distinct fragments to their buckets; its own copies need no sorting."""
-    sweep: _Sweep = shared.value
-    for block in blocks(batches, BUCKET_BYTES // sweep.growth):
-        (distinct, aside), items = _distinct_fragments(sweep, block), []
-        for fragment, (*place, anchor) in distinct.items():
-            if (lead := sweep.lead(fragment, anchor)) in sweep.straddling:
-                aside.append((*place, fragment if sweep.stride > 1 else b""))
-            else:
-                items.append((sweep.bucket(lead), *place, fragment, anchor))
-        items += [(sum(stretch[:3]) % sweep.buckets, *stretch, _NO_ANCHOR) for stretch in aside]
-        if items:
-            yield exchange.send(**dict(zip(exchange.schema.names, zip(*items))))
-
-
-def _distinct_fragments(
-    sweep: _Sweep, block: pa.RecordBatch
-) -> tuple[dict[bytes, tuple], list[tuple]]:
-    """Each fragment's first place and anchor, and the stretches of those found more than once."""
-    firsts, copied, stretches = {}, set(), []
-    for *key, offset, _, text in records([block]):
-        repeated: list[list[int]] = []
-        for anchor, start, end in anchor_runs(text, sweep.length, sweep.stride):
-            if (fragment := text[start:end]) in firsts:
-                copied.add(fragment)
-                _extend(repeated, offset + start, offset + end)
-            else:
-                firsts[fragment] = (*key, offset + start, offset + end, anchor - start)
-        stretches.extend((*key, start, end, b"") for start, end in repeated)
-    return firsts, stretches + [(*firsts[fragment][:-1], b"") for fragment in sorted(copied)]
-
-
-def _extend(spans: list[list[int]], start: int, end: int) -> None:
-    if spans and start <= spans[-1][1]:
-        spans[-1][1] = end
-    else:
-        spans.append([start, end])
-
-
-def _judge(sweep: _Sweep, arrivals: Batches) -> Batches:
-    """Sort a bucket into repeated stretches, and pass on what is not to be sorted here."""
-    held, size = [], 0
-    for items in arrivals:
-        sortable = items["anchor"].to_numpy() != _NO_ANCHOR
-        passing = [items.filter(~sortable)]
-        held.append(items.filter(sortable))
-        size += held[-1].nbytes
-        if size > _OVERFLOW * sweep.bucket_bytes and sweep.stride > 1:
-            passing, held = passing + held, []
-        yield from (some.select(list(_STRETCH_TYPES)) for some in passing)
-    if any(map(len, held)):
-        bucket = pa.concat_batches(held)
-        held.clear()
-        yield _repeats_within(sweep, bucket)
-
-
-def _repeats_within(sweep: _Sweep, bucket: pa.RecordBatch) -> pa.RecordBatch:
-    data = np.frombuffer(b"".join(bucket["text"].to_pylist()), np.uint8)
-    sizes, anchors = pc.binary_length(bucket["text"]).to_numpy(), bucket["anchor"].to_numpy()
-    hits, starts, ends = repeated_parts(data, sizes, anchors, sweep.length, sweep.stride)
-    ids, contents, offsets = (bucket[name].to_numpy()[hits] for name in ("id", "content", "start"))
-    columns = [ids, contents, offsets + starts, offsets + ends, [b""] * len(hits)]
-    return pa.record_batch(columns, pa.schema(_STRETCH_TYPES))
+
+def _fragments(anchoring: Anchoring, block: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
+    """Each text's distinct fragments after their keys; those it has twice are known to repeat.
+
+    What a text gives does not depend on the rows around it, so a retry sends the same in any order.
+    """
+    width, lead = anchoring.width, anchoring.lead
+    for row_id, content, offset, text in records([block]):
+        firsts, repeated = {}, []
+        for anchor, start, end in anchoring.runs(text):
+            fragment = text[start * width : end * width]
+            if (first := firsts.setdefault(fragment, (start, end))) != (start, end):
+                repeated += first, (start, end)
+                continue
+            key = text[anchor * width : (anchor + lead) * width], hash((row_id, content, start))
+            yield key, (row_id, content, offset + start, offset + end, fragment, anchor - start)
+        for start, end in _merged(repeated):
+            key = text[start * width : (start + lead) * width], hash((row_id, content, start))
+            yield key, (row_id, content, offset + start, offset + end, b"", 0)
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
+def _judge(anchoring: Anchoring, last_range: int, bucket_bytes: int, batches: Batches) -> Batches:
+    """A range's repeated stretches, and the fragments that are to cross its buckets' boundaries."""
+    buckets = pairwise(chain(blocks(batches, 2 * bucket_bytes), [None]))
+    for number, (bucket, following) in enumerate(buckets):
+        own_range, is_known = bucket["range"][0].as_py(), pc.equal(bucket["lead"], b"")
+        yield bucket.filter(is_known).select(_STRETCH.names)
+        if len(bucket := bucket.filter(pc.invert(is_known))):
+            is_open = [number > 0 or own_range > 0, following is not None or own_range < last_range]
+            open_leads = bucket["lead"].take([0, len(bucket) - 1]).filter(is_open)
+            yield from _sort_bucket(anchoring, bucket, open_leads)
+
+
+def _sort_bucket(anchoring: Anchoring, bucket: pa.RecordBatch, open_leads: pa.Array) -> Batches:
+    tokens = np.frombuffer(b"".join(bucket["text"].to_pylist()), f"u{anchoring.width}")
+    ids, contents, offsets, stops, anchors = (bucket[c].to_numpy() for c in (*_PLACE, "anchor"))
+    starts, ends, is_first = repeated_parts(tokens, stops - offsets, anchors, anchoring)
+    columns = [ids, contents, offsets + starts, offsets + ends, pa.repeat(b"", len(bucket))]
+    yield pa.record_batch(columns, _STRETCH).filter(ends > 0)
+    crosses = pc.and_(pc.is_in(bucket["lead"], open_leads), is_first)
+    yield bucket.filter(crosses).select(_STRETCH.names)

@@ -1,11 +1,13 @@
 """Choosing the suffixes that stand for a text's windows, and sorting one bucket of them.
 
-A window is a string of the length whose repeats are sought. Its anchor is the place in it where
-the hash of the next few bytes is least, so equal windows have their anchors at equal offsets and
-many neighbouring windows share one. Only the suffixes that start at anchors need to be sorted.
+A text is a string of tokens, each `width` bytes wide, and a window is a run of as many tokens as a
+repeat must have. Its anchor is the place in it where the hash of the next few tokens is least, so
+equal windows have their anchors at equal offsets and many neighbouring windows share one. Only the
+suffixes that start at anchors need to be sorted.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,30 +17,44 @@ _LOW_HALF = np.uint64(2**32 - 1)
 _WINDOWS_AT_ONCE = 2**16
 
 
-def widest_stride(length: int) -> int:
-    """At how many of its offsets a window of `length` bytes may have its anchor."""
-    return length - _hashed_bytes(length) + 1
-
-
-def anchor_runs(text: bytes, length: int, stride: int) -> Iterator[tuple[int, int, int]]:
-    """Each anchor with the start of the first, and the end of the last, window that it serves.
-
-    A stride below the widest moves each window's anchor back in whole strides, until it lies in
-    the window's first `stride` bytes. Equal windows then share `length - stride + 1` leading
-    bytes from their anchors on.
-    """
-    reach = widest_stride(length)
-    for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = _hashes(text[base : base + _WINDOWS_AT_ONCE + length - 1], _hashed_bytes(length))
-        least, covered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(covered, reach - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        anchors = (least & _LOW_HALF).view(np.int64)
-        if stride < reach:
-            anchors -= (anchors - np.arange(len(anchors))) // stride * stride
-        firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-        for anchor, first, stop in zip(anchors[firsts].tolist(), firsts, [*firsts[1:], len(least)]):
-            yield base + anchor, base + first, base + stop - 1 + length
+class Anchoring(NamedTuple):
+    """Windows of `length` tokens, each with its anchor among the first `stride`."""
+
+    length: int
+    width: int
+    stride: int
+
+    @classmethod
+    def widest(cls, length: int, width: int) -> "Anchoring":
+        """The anchoring that needs the fewest suffixes."""
+        hashed = max(32 // width**2, 4) if length * width >= 64 else 8 // width
+        return cls(length, width, length - hashed + 1)
+
+    @property
+    def lead(self) -> int:
+        """How many tokens from its anchor on lie in every window that an anchor serves."""
+        return self.length - self.stride + 1
+
+    def runs(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Each anchor with the start of the first, and the end of the last, window that it serves.
+
+        A stride below the widest moves each window's anchor back in whole strides.
+        """
+        length, width, stride = self
+        widest = self.widest(length, width)
+        for base in range(0, len(text) // width - length + 1, _WINDOWS_AT_ONCE):
+            part = text[base * width : (base + _WINDOWS_AT_ONCE + length - 1) * width]
+            hashes = _hashes(part, widest.lead, width)
+            least, covered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
+            while step := min(covered, widest.stride - covered):
+                least, covered = np.minimum(least[:-step], least[step:]), covered + step
+            anchors = (least & _LOW_HALF).view(np.int64)
+            if stride < widest.stride:
+                anchors -= (anchors - np.arange(len(anchors))) // stride * stride
+            firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
+            stops = [*firsts[1:], len(least)]
+            for anchor, first, stop in zip(anchors[firsts].tolist(), firsts, stops):
+                yield base + anchor, base + first, base + stop - 1 + length
 
 
 def multikey_quicksort(rows: np.ndarray) -> np.ndarray:
@@ -65,58 +81,56 @@ def multikey_quicksort(rows: np.ndarray) -> np.ndarray:
 
 
 def repeated_parts(
-    data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int, stride: int
+    tokens: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, anchoring: Anchoring
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which fragments have a window in common with another, and from where to where.
+    """Each fragment's start and end of windows that another has too, and if it is first with any.
 
-    `data` holds the fragments end to end, and `anchors` the offset of each one's anchor. Sorting
+    `tokens` holds the fragments end to end, and `anchors` the offset of each one's anchor. Sorting
     the suffixes at the anchors shows how far any two agree to the right, and sorting the reversed
     prefixes how far to the left. Windows are equal where both distances suffice.
     """
-    margin = length + 8
-    padded, places = np.pad(data, margin), margin + sizes.cumsum() - sizes + anchors
+    length, _, stride = anchoring
+    starts, ends = np.zeros((2, len(sizes)), np.int64)
+    is_first, margin = np.ones(len(sizes), bool), length + 8
+    padded, places = np.pad(tokens, margin), margin + sizes.cumsum() - sizes + anchors
     order, right = _sorted_neighbours(padded, places, length)
-    shares_lead = right > length - stride
+    shares_lead = right >= anchoring.lead
     suspect = shares_lead | np.append(shares_lead[1:], False)
     order, right = order[suspect], right[suspect]
     if not len(order):
-        return order, order, order
+        return starts, ends, is_first
     left_order, left = _sorted_neighbours(padded[::-1], len(padded) - places[order], stride)
     left_rank, anchors = np.argsort(left_order), anchors[order]
-    last_window = anchors - (sizes[order] - length)
-    starts, ends = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    last_window, is_first[order] = anchors - (sizes[order] - length), False
     for back in range(stride):
         served = np.flatnonzero((last_window <= back) & (back <= anchors))
         right_class = np.cumsum(right < length - back)[served]
         left_class = np.cumsum(left < back)[left_rank[served]]
-        _, window, copies = np.unique(
-            right_class << 32 | left_class, return_inverse=True, return_counts=True
-        )
+        _, firsts, window, copies = np.unique(right_class << 32 | left_class, True, True, True)
+        is_first[order[served[firsts]]] = True
         repeated = served[copies[window] > 1]
-        starts[repeated] = anchors[repeated] - back
-        ends[repeated] = np.maximum(ends[repeated], starts[repeated] + length)
-    return order[ends > 0], starts[ends > 0], ends[ends > 0]
+        hits = order[repeated]
+        starts[hits] = anchors[repeated] - back
+        ends[hits] = np.maximum(ends[hits], starts[hits] + length)
+    return starts, ends, is_first
 
 
 def _sorted_neighbours(
-    data: np.ndarray, places: np.ndarray, depth: int
+    tokens: np.ndarray, places: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes at `places`, and how many bytes each shares with the one before."""
-    rows = np.ascontiguousarray(sliding_window_view(data, depth + -depth % 8)[places])
-    order = multikey_quicksort(rows)
+    """The order of the suffixes at `places`, and how many tokens each shares with the last."""
+    rows = np.ascontiguousarray(sliding_window_view(tokens, depth + -depth % 8)[places])
+    order = multikey_quicksort(rows.view(np.uint8))
     rows = rows[order]
     differs = rows[1:] != rows[:-1]
     return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), depth))
 
 
-def _hashed_bytes(length: int) -> int:
-    return 32 if length >= 64 else 8
-
-
-def _hashes(text: bytes, width: int) -> np.ndarray:
-    """A hash of the `width` bytes from each place on; the width is eight times a power of two."""
-    hashes, covered = (np.ndarray(len(text) - 7, "<u8", text, strides=1) + _MIX) * _MIX, 8
-    while covered < width:
+def _hashes(text: bytes, tokens: int, width: int) -> np.ndarray:
+    """A hash of so many tokens from each place on; they fill eight bytes times a power of two."""
+    eights = np.ndarray((len(text) - 8) // width + 1, "<u8", text, strides=width)
+    hashes, covered = (eights + _MIX) * _MIX, 8 // width
+    while covered < tokens:
         first = hashes[:-covered]
         hashes, covered = (first ^ first >> np.uint64(32)) * _MIX + hashes[covered:], 2 * covered
     return hashes

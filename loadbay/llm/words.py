@@ -11,8 +11,10 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 SYMBOLS = b"#*$%&|<>"
 
-# ASCII white space, and the bytes that continue a UTF-8 character.
-_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_WHITE_SPACE = b" \t\n\v\f\r"
+
+# White space, and the bytes that continue a UTF-8 character.
+_NO_WORD_CHARACTER = _WHITE_SPACE + bytes(range(0x80, 0xC0))
 
 
 class Words(NamedTuple):
@@ -22,6 +24,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     counts: np.ndarray
 
+    @property
+    def spellings(self) -> list[bytes]:
+        """The words of the vocabulary."""
+        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split binary texts at ASCII white space."""
@@ -33,6 +40,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), counts)
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which the words of one text start, and those just past their ends."""
+    is_solid = ~np.isin(np.frombuffer(text, np.uint8), list(_WHITE_SPACE))
+    edges = np.flatnonzero(np.diff(is_solid, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def measure(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     """The `MEASURES` of each text."""
     plain = np.array([_byte_measures(text) for text in texts.to_pylist()], np.int64)

@@ -1,4 +1,6 @@
 import random
+import re
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -6,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadbay.llm.corpus import row_key, texts
 from loadbay.llm.queries import suffix_dedup
-from loadbay.llm.suffix_dedup import remove_repeats
-from loadbay.llm.suffix_sort import multikey_quicksort
+from loadbay.llm.suffix_dedup import _fragments, _splitters, remove_repeats
+from loadbay.llm.suffix_sort import Anchoring, multikey_quicksort
 from tests.llm.corpora import ODD_ROWS, bag, prose, sha256
 
 
@@ -33,12 +36,47 @@ def assert_exact(documents, rows, length, **options):
     assert shown == Counter(brute_force(rows, length))
 
 
-def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus, relayed):
-    expected = Counter(
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
-        for (doc_id, spans, kept), (_, text, _) in zip(brute_force(corpus, 400), corpus)
-    )
-    assert bag(suffix_dedup(spark, corpus_dir)) == expected
+def plain_passages(rows, length):
+    """For each row, which of its bytes lie in a run of so many words that occurs again."""
+    texts = [(text or "").encode() for _, text, *_ in rows]
+    runs = [list(zip(*(text.split()[skip:] for skip in range(length)))) for text in texts]
+    counts = Counter(run for own in runs for run in own)
+    for text, own in zip(texts, runs):
+        words, inside = [word.span() for word in re.finditer(rb"\S+", text)], np.zeros(len(text), bool)
+        repeated = {start + k for start, run in enumerate(own) if counts[run] > 1 for k in range(length)}
+        for place in repeated:
+            inside[words[place][0] : words[place + (place + 1 in repeated)][1]] = True
+        yield inside
+
+
+def expected_report(rows, min_bytes, min_words):
+    expected = Counter()
+    both = zip(rows, brute_force(rows, min_bytes), plain_passages(rows, min_words))
+    for (doc_id, text, *_), (_, spans, kept), gone in both:
+        data, in_passages = np.frombuffer((text or "").encode(), np.uint8), gone.sum()
+        for start, end in spans:
+            gone[start:end] = True
+        sizes, left = (len(data), len(data) - len(kept), len(spans)), data[~gone].tobytes()
+        expected[doc_id, *sizes, sha256(kept), in_passages, left.decode(errors="replace")] += 1
+    return expected
+
+
+def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus):
+    assert bag(suffix_dedup(spark, corpus_dir)) == expected_report(corpus, 400, 51)
+
+
+def test_passages_of_51_words_go_however_short_and_however_spaced(spark, documents, tmp_path):
+    words = [f"é{n}" for n in range(300)]
+    rows = [*ODD_ROWS, (1, " ".join(words)), (2, " ".join(["a", *words[:50], "b"]))]
+    rows += [(3, "\n\t".join(["c", *words[100:151], "d"])), (None, " ".join(words[-51:]))]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = suffix_dedup(spark, str(tmp_path))
+    assert bag(found) == expected_report(rows, 400, 51)
+    assert bag(found.where("n_passage_bytes > 0"), "doc_id", "n_removed").keys() == {
+        (1, 0),
+        (3, 0),
+        (None, 0),
+    }
 
 
 def test_odd_rows_and_repeats_on_the_limit(documents):
@@ -73,6 +111,17 @@ def test_leads_that_run_across_buckets(documents, length):
     assert_exact(documents, rows, length, bucket_bytes=2000)
 
 
+def test_a_lead_of_a_third_of_the_rows_is_spread_over_the_ranges(documents):
+    rows = [(n, prose(n, 150) if n % 3 else prose(0, 150) + f" {n}") for n in range(600)]
+    stretches = texts(documents(rows), row_key()).selectExpr("row_key.*", "0 AS start", "text")
+    anchoring, (block,) = Anchoring.widest(400, 1), stretches.toArrow().combine_chunks().to_batches()
+    keys = [key for key, _ in _fragments(anchoring, block)]
+    splitters = _splitters(stretches, len(keys), 40, anchoring)
+    shares = Counter(bisect_right(splitters, key) for key in keys)
+    assert max(Counter(lead for lead, _ in keys).values()) >= 200
+    assert len(shares) == 40 and max(shares.values()) < 2 * len(keys) / 40 < 200
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
 
