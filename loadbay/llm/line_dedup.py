@@ -1,18 +1,21 @@
-"""Removal of runs of lines that repeat across a corpus, in DataFrame operations only.
+"""Removal of chunks of lines that repeat across a corpus, in DataFrame operations only.
 
-A chunk ends at every line that is not blank, since any sparser cut lets short passages hide inside
-a chunk. Each chunk seeds a run, which is extended line by line to the least length that counts. A
-longer repeat is a chain of such overlapping runs, so it is found from its first line to its last.
+A rolling hash over the hashes of the last few lines decides where a chunk ends. The boundaries thus
+depend only on nearby content, and a passage is cut alike however far it is shifted. Chunks of
+several lines that occur again are removed first. A repeat rarely starts and stops at a boundary,
+and a short one may hide inside a chunk, so the lines that are left are then compared as runs of the
+least length that counts. That extends each removed chunk to the ends of its passage.
 
-Runs are first counted by hash alone. Only those whose hash repeats are then grouped by their bytes,
-and only what is equal byte for byte is removed. Both counts aggregate before they shuffle. The
-lists of repeats grow with the corpus, so they are never broadcast, and the plan is the same at
-every size.
+Both times, stretches are first counted by hash alone. Only those whose hash repeats are grouped by
+their bytes, and only what is equal byte for byte is removed. All counts aggregate before they
+shuffle. The lists of repeats grow with the corpus, so they are never broadcast.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import let
@@ -22,42 +25,106 @@ from loadbay.operators.joins import lookup
 MIN_LINES = 2
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """Chunks average `chunk_lines` lines that are not blank; `window_lines` decide each boundary."""
+
+    chunk_lines: int = 3
+    window_lines: int = 2
+
+    def chunks(self, lines: Column, solid: Column) -> Column:
+        """The `place` among the `solid` line numbers at which each chunk starts, and its `length`."""
+
+        def ends_chunk(hashes: Column, place: Column) -> Column:
+            # A gear hash: each line's hash is shifted one bit further for every line after it.
+            window = (F.get(hashes, place - back) for back in range(self.window_lines))
+            aged = (F.shiftleft(F.coalesce(h, F.lit(0)), age) for age, h in enumerate(window))
+            rolled = F.shiftrightunsigned(reduce(Column.bitwiseXOR, aged), 32)
+            return (rolled % self.chunk_lines == 0) | (place == F.size(hashes) - 1)
+
+        def between(ends: Column, end: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(ends, index - 1) + 1, F.lit(0))
+            return _stretch(start, end - start + 1)
+
+        hashes = F.transform(solid, lambda number: F.xxhash64(F.get(lines, number)))
+        places = F.transform(solid, lambda _, place: place)
+        ends = let(hashes, lambda bound: F.filter(places, lambda at: ends_chunk(bound, at)))
+        return let(ends, lambda bound: F.transform(bound, lambda end, i: between(bound, end, i)))
+
+
+def content_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """For each row: `doc_id` and the texts of its `chunks`, in order."""
+
+    def cut(lines: Column, solid: Column) -> Column:
+        return F.transform(chunking.chunks(lines, solid), lambda chunk: _text(lines, solid, chunk))
+
+    return texts(documents, kind="string").select("doc_id", _by_line(cut).alias("chunks"))
+
+
 def remove_repeated_chunks(
-    documents: DataFrame, *, min_lines: int = MIN_LINES, keep_first: bool = True
+    documents: DataFrame,
+    *,
+    min_lines: int = MIN_LINES,
+    keep_first: bool = True,
+    chunking: Chunking = Chunking(),
 ) -> DataFrame:
     """For each row: `doc_id`, the remaining `text`, and the lines and chunks it had and lost.
 
-    Lines end at line feeds. Every run of `min_lines` lines that are not blank goes, with the blank
-    lines inside it, wherever it occurs again, in its own text or another. With `keep_first` its
-    first place in the smallest `doc_id` is no repeat, null ids coming last.
+    Lines end at line feeds. A passage of `min_lines` or more lines that are not blank goes, with
+    the blank lines inside it, wherever it occurs again, in its own text or another. With
+    `keep_first` its first place in the smallest `doc_id` is no repeat, null ids coming last.
+    `n_edge_lines` are those of the removed lines that lay in no repeated chunk.
 
-    A null text comes back empty. Rows that share an id are told apart by their texts. A repeated
-    row counts as a repeat of its runs, and all its repeats get the same result. Long texts are
-    searched whole. Other columns are ignored, and no rows give no rows.
+    A null text comes back empty. Rows that share an id are told apart by their texts, and of a
+    repeated row one copy is the first. Long texts are searched whole. Other columns are ignored,
+    and no rows give no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     rows = texts(documents, row_key(), kind="string")
-    repeats = _surplus_places(_candidates(rows, min_lines), keep_first)
-    marked = rows.join(repeats.hint("merge"), "row_key", "left")
-    surplus = F.coalesce("surplus", F.array())
-    outcome = _chunked(lambda lines, ends: _without(lines, ends, surplus, min_lines))
+
+    def long_chunks(lines: Column, solid: Column) -> Column:
+        return F.filter(chunking.chunks(lines, solid), lambda chunk: chunk["length"] >= min_lines)
+
+    def runs(_: Column, solid: Column) -> Column:
+        starts = F.slice(solid, 1, F.greatest(F.size(solid) - min_lines + 1, F.lit(0)))
+        return F.transform(starts, lambda _, place: _stretch(place, F.lit(min_lines)))
+
+    chunks = _repeated(rows, _hashed(rows, long_chunks))
+    inside = f"explode(sequence(place, place + length - {min_lines})) AS place"
+    settled = chunks.where("NOT is_first").selectExpr("row_key", inside).hint("merge")
+    edges = _repeated(rows, _hashed(rows, runs).join(settled, ["row_key", "place"], "left_anti"))
+
+    both = chunks.selectExpr("*", "true AS is_chunk").union(edges.selectExpr("*", "false"))
+    listed = F.collect_set(F.struct("place", "length", "is_first", "is_chunk")).alias("repeats")
+    marked = rows.join(checkpoint(both.groupBy("row_key").agg(listed)).hint("merge"), "row_key", "left")
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    marked = marked.withColumn("spares_first", F.lit(keep_first) & (copy == 1))
+    surplus = F.expr("filter(coalesce(repeats, array()), r -> NOT (r.is_first AND spares_first))")
+    outcome = _by_line(partial(_without, surplus, chunking))
     return marked.select("doc_id", F.inline(F.array(outcome)))
 
 
-def _chunked(body: Callable[[Column, Column], Column]) -> Column:
-    """`body` of the lines of `text`, and of the numbers of those at which a chunk ends."""
+def _by_line(body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the lines of `text`, and of the numbers of those that are not blank."""
 
-    def ends(lines: Column) -> Column:
+    def solid(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
         return F.filter(numbers, lambda number: F.get(lines, number).rlike(r"\S"))
 
-    return let(F.split("text", "\n"), lambda lines: let(ends(lines), lambda at: body(lines, at)))
+    return let(F.split("text", "\n"), lambda lines: let(solid(lines), lambda at: body(lines, at)))
+
+
+def _stretch(place: Column, length: Column) -> Column:
+    return F.struct(place.alias("place"), length.alias("length"))
 
 
-def _run(lines: Column, ends: Column, place: Column, length: int) -> Column:
-    """The text from the line that ends the chunk at `place`, through `length` such lines."""
-    first, last = F.get(ends, place), F.get(ends, place + length - 1)
+def _line_range(solid: Column, stretch: Column) -> tuple[Column, Column]:
+    return F.get(solid, stretch["place"]), F.get(solid, stretch["place"] + stretch["length"] - 1)
+
+
+def _text(lines: Column, solid: Column, stretch: Column) -> Column:
+    first, last = _line_range(solid, stretch)
     return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
 
 
@@ -65,62 +132,59 @@ def _run_hash(run: Column) -> Column:
     return F.xxhash64(run)
 
 
-def _candidates(rows: DataFrame, length: int) -> DataFrame:
-    """The runs whose hash repeats. Runs overlap, so only these are shuffled with their bytes."""
+def _hashed(rows: DataFrame, stretches: Callable[[Column, Column], Column]) -> DataFrame:
+    """The `row_key`, `place`, `length` and `hash` of the given stretches of every text."""
+
+    def with_hashes(lines: Column, solid: Column) -> Column:
+        def hashed(stretch: Column) -> Column:
+            return stretch.withField("hash", _run_hash(_text(lines, solid, stretch)))
 
-    def hashes(lines: Column, ends: Column) -> Column:
-        seeds = F.slice(ends, 1, F.greatest(F.size(ends) - length + 1, F.lit(0)))
-        return F.transform(seeds, lambda _, place: _run_hash(_run(lines, ends, place, length)))
+        return F.transform(stretches(lines, solid), hashed)
 
-    def suspected(lines: Column, ends: Column) -> Column:
-        def entry(place: Column) -> Column:
-            return F.struct(place.alias("place"), _run(lines, ends, place, length).alias("run"))
+    return rows.select("row_key", F.inline(_by_line(with_hashes)))
 
-        return F.transform("places", entry)
 
-    hashed = F.posexplode(_chunked(hashes)).alias("place", "hash")
-    places = checkpoint(rows.select("row_key", hashed))
-    suspects = checkpoint(places.groupBy("hash").count().where("count > 1").drop("count"))
+def _repeated(rows: DataFrame, hashed: DataFrame) -> DataFrame:
+    """The stretches that are equal byte for byte to another, and whether each `is_first`."""
+
+    def with_texts(lines: Column, solid: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("run", _text(lines, solid, one)))
+
+    hashed = checkpoint(hashed)
+    suspects = checkpoint(hashed.groupBy("hash").count().where("count > 1").drop("count"))
     wanted = checkpoint(
-        places.join(suspects.hint("merge"), "hash", "left_semi")
+        hashed.join(suspects.hint("merge"), "hash", "left_semi")
         .groupBy("row_key")
-        .agg(F.collect_set("place").alias("places"))
-    )
-    return checkpoint(
-        rows.join(wanted.hint("merge"), "row_key")
-        .select("doc_id", "row_key", F.inline(_chunked(suspected)))
-        .withColumn("hash", _run_hash(F.col("run")))
+        .agg(F.collect_set(F.struct("place", "length", "hash")).alias("wanted"))
     )
-
-
-def _surplus_places(candidates: DataFrame, keep_first: bool) -> DataFrame:
-    """For each `row_key` that loses runs, the places of their first chunks as `surplus`."""
+    holders = rows.join(wanted.hint("merge"), "row_key")
+    candidates = checkpoint(holders.select("doc_id", "row_key", F.inline(_by_line(with_texts))))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "place")
     repeats = checkpoint(
         candidates.groupBy("hash", "run")
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
         .where("copies > 1")
     )
-    surplus = lookup(candidates, repeats, ["hash", "run"], ["row_key", "place"], "inner")
-    if keep_first:
-        surplus = surplus.where("row_key != first.row_key OR place != first.place")
-    return checkpoint(surplus.groupBy("row_key").agg(F.collect_set("place").alias("surplus")))
+    equal = lookup(candidates, repeats, ["hash", "run"], ["row_key", "place"], "inner")
+    is_first = "row_key = first.row_key AND place = first.place AS is_first"
+    return checkpoint(equal.selectExpr("row_key", "place", "length", is_first))
 
 
-def _without(lines: Column, ends: Column, surplus: Column, length: int) -> Column:
-    def covered(number: Callable[[Column], Column]) -> Column:
-        spans = F.transform(surplus, lambda at: F.sequence(number(at), number(at + length - 1)))
-        return F.array_distinct(F.flatten(spans))
+def _without(surplus: Column, chunking: Chunking, lines: Column, solid: Column) -> Column:
+    def covered(stretches: Column) -> Column:
+        ranges = F.transform(stretches, lambda stretch: F.sequence(*_line_range(solid, stretch)))
+        return F.array_distinct(F.flatten(ranges))
 
     def outcome(staying: Column) -> Column:
         kept = F.transform(staying, lambda number: F.get(lines, number))
+        removed, chunks = F.size(lines) - F.size(staying), F.filter(surplus, lambda r: r["is_chunk"])
         return F.struct(
             F.array_join(kept, "\n").alias("text"),
             F.size(lines).alias("n_lines"),
-            (F.size(lines) - F.size(staying)).alias("n_lines_removed"),
-            F.size(ends).alias("n_chunks"),
-            F.size(covered(lambda place: place)).alias("n_chunks_removed"),
+            removed.alias("n_lines_removed"),
+            F.size(chunking.chunks(lines, solid)).alias("n_chunks"),
+            F.size(chunks).alias("n_chunks_removed"),
+            (removed - F.size(covered(chunks))).alias("n_edge_lines"),
         )
 
-    gone = covered(lambda place: F.get(ends, place))
-    return let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), outcome)
+    return let(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered(surplus)), outcome)

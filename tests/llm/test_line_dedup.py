@@ -3,10 +3,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.llm.line_dedup import remove_repeated_chunks
+from loadbay.llm.line_dedup import Chunking, content_chunks, remove_repeated_chunks
 from loadbay.llm.queries import line_dedup
 from tests.llm.corpora import ODD_ROWS, bag, prose, runs_python
 
+SHOWN = ("doc_id", "text", "n_lines", "n_lines_removed")
+
 
 def plain_runs(text, length):
     """A text's lines, the numbers of the solid ones, and its runs with their line numbers."""
@@ -18,22 +20,21 @@ def plain_runs(text, length):
 
 def brute_force(rows, keep_first=True, length=2):
     places = defaultdict(list)
-    for doc_id, text, *_ in rows:
+    for row, (doc_id, text, *_) in enumerate(rows):
         for run, span in plain_runs(text, length)[2]:
-            places[run].append((doc_id is None, doc_id or 0, span.start))
+            places[run].append((doc_id is None, doc_id or 0, row, span.start))
     expected = Counter()
-    for doc_id, text, *_ in rows:
-        lines, solid, runs = plain_runs(text, length)
+    for row, (doc_id, text, *_) in enumerate(rows):
+        lines, _, runs = plain_runs(text, length)
         gone = {
             number
             for run, span in runs
             if len(places[run]) > 1
-            and not (keep_first and min(places[run]) == (doc_id is None, doc_id or 0, span.start))
+            and not (keep_first and min(places[run])[2:] == (row, span.start))
             for number in span
         }
         kept = [line for number, line in enumerate(lines) if number not in gone]
-        counts = len(lines), len(gone), len(solid), len(gone.intersection(solid))
-        expected[doc_id, "\n".join(kept), *counts] += 1
+        expected[doc_id, "\n".join(kept), len(lines), len(gone)] += 1
     return expected
 
 
@@ -44,7 +45,7 @@ def lines(seed, count):
 def test_sample_corpus_matches_brute_force(spark, corpus_dir, corpus):
     found = line_dedup(spark, corpus_dir)
     assert not runs_python(found)
-    assert bag(found) == brute_force(corpus)
+    assert bag(found, *SHOWN) == brute_force(corpus)
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -54,14 +55,32 @@ def test_odd_long_and_hot_rows(documents, keep_first):
     rows += [(3, lines(3, 9)), (4, "\n".join(f"row {n % 20_000}" for n in range(40_000)))]
     rows += [(n, f"{lines(n, n % 5)}\n{block}") for n in range(10, 200)]
     found = remove_repeated_chunks(documents(rows), keep_first=keep_first)
-    assert bag(found) == brute_force(rows, keep_first)
+    assert bag(found, *SHOWN) == brute_force(rows, keep_first)
 
 
-def test_a_block_is_found_however_far_it_is_shifted(documents):
+def test_a_shifted_block_goes_as_chunks_and_only_its_edges_line_by_line(documents):
     rows = [(n, f"{lines(n, n)}\n{lines('block', 100)}") for n in range(1, 12)]
-    removed = dict(bag(remove_repeated_chunks(documents(rows)), "doc_id", "n_lines_removed").keys())
-    assert removed.pop(1) == 0
-    assert all(count == 100 for count in removed.values())
+    first, *later = remove_repeated_chunks(documents(rows)).sort("doc_id").collect()
+    (_, original), *copies = content_chunks(documents(rows)).sort("doc_id").collect()
+    assert first.n_lines_removed == 0 and first.n_chunks == len(original)
+    seen = set(original)
+    for row, (_, chunks) in zip(later, copies, strict=True):
+        repeated = [chunk.count("\n") + 1 for chunk in chunks if chunk in seen and "\n" in chunk]
+        assert (row.n_lines_removed, row.n_chunks_removed) == (100, len(repeated))
+        assert row.n_edge_lines == 100 - sum(repeated) < 25
+        seen.update(chunks)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(chunk_lines=8, window_lines=4)])
+def test_an_inserted_line_moves_only_the_boundaries_next_to_it(documents, chunking):
+    given = lines("block", 1000).split("\n")
+    rows = [(at, "\n".join([*given[:at], "new", *given[at:]])) for at in (0, 1, 500, 1000)]
+    cut = dict(content_chunks(documents(rows), chunking).collect())
+    ends = {at: {chunk.rpartition("\n")[2] for chunk in chunks} for at, chunks in cut.items()}
+    assert len(cut[1000]) == pytest.approx(1000 / chunking.chunk_lines, rel=0.2)
+    for at, text in rows:
+        assert "\n".join(cut[at]) == text
+        assert ends[at] ^ ends[1000] <= {"new", given[-1], *given[at:][: chunking.window_lines - 1]}
 
 
 def test_passages_of_two_to_eight_lines_go_whole_and_single_lines_stay(documents):
@@ -78,7 +97,7 @@ def test_bytes_decide_where_hashes_collide(documents, monkeypatch):
     given = ["a\n\nb\nc\nd", "x\n\na\n\nb\nc\n", "a\nb\n\nc\ne", "c\nd", "b\nc\ne"]
     rows = list(enumerate(given))
     found = remove_repeated_chunks(documents(rows), min_lines=3)
-    assert bag(found) == brute_force(rows, length=3)
+    assert bag(found, *SHOWN) == brute_force(rows, length=3)
 
 
 def test_empty_table(documents):
