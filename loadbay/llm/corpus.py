@@ -47,7 +47,7 @@ def language_of(documents: DataFrame) -> Column:
     return F.coalesce(given.cast("string"), F.lit("und")).alias("lang")
 
 
-def row_key(*more: str) -> Column:
+def row_key(*more: Column) -> Column:
     """A key that is never null and tells apart rows that share a `doc_id` but not a text."""
     content = F.xxhash64(whole_text(), *more)
     return F.struct(F.xxhash64("doc_id").alias("id"), content.alias("content")).alias("row_key")
@@ -87,11 +87,11 @@ class Shelf:
         self._folder = Folder(spark, scratch_path(spark, "shelf"))
         self._names: dict[DataFrame, str] = {}
 
-    def put(self, rows: DataFrame) -> DataFrame:
+    def put(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the rows as `checkpoint` does."""
         name, spark = self._folder.new_name("table"), rows.sparkSession
         with freeing_shuffles(spark):
-            rows.write.options(**_BLOCK_FILES).parquet(self._folder / name)
+            rows.write.options(**_BLOCK_FILES).parquet(self._folder / name, None, partition_by)
         table = spark.read.schema(rows.schema).parquet(self._folder / name)
         self._names[table] = name
         return table
@@ -124,7 +124,7 @@ def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return once.join(keys.select("row_key.*"), _KEY, "left_semi").select("document.*")
 
 
-def drop_rows(documents: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
+def drop_rows(documents: DataFrame, keys: DataFrame, *more: Column) -> DataFrame:
     """The rows whose `row_key(*more)` is not among the keys, with all columns."""
     left = _keyed(documents, *more).join(keys.select("row_key.*"), _KEY, "left_anti")
     return left.select("document.*")
@@ -140,7 +140,7 @@ class _WithItsCode:
         return pickle.loads, (self._pickled,)
 
 
-def _keyed(documents: DataFrame, *more: str) -> DataFrame:
+def _keyed(documents: DataFrame, *more: Column) -> DataFrame:
     """Nest the caller's columns, so that none of their names can clash with a working column."""
     nested = documents.select(row_key(*more), F.struct("*").alias("document"))
     return nested.select("row_key.*", "document")

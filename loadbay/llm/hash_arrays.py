@@ -1,99 +1,80 @@
-"""Tables of counts under hashed keys, kept as one sorted array per shard."""
+"""Counts under 64-bit hashes, added up by Spark into one sorted array for each range of hashes.
 
-from collections.abc import Iterable
+Each block of a corpus holds a sorted array of its distinct hashes and columns of counts beside it.
+Cut at the ranges' limits, those are ordinary rows of lists. Grouped by range, they are summed, and
+every block is told the sums of its own hashes. A hash reaches its range once per block, however
+common it is, so there are no hot keys.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from loadbay.llm.blocks import Batches
-from loadbay.llm.exchange import PARCELS, STORED, Exchange, compress, decompress, letter
-
-# A key is one hashed word, or two side by side.
-WORD_BITS = 21
-
-_SECOND_WORD = 2**WORD_BITS - 1
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_ENTRIES_AT_ONCE = 2**20
-
-
-class HashArrays(Exchange):
-    """An exchange of integer columns by `key`, whose parcels are sorted by it.
-
-    The second words under one first word are dealt round the shards in turn, so a common word
-    loads all shards alike. A key's shard thus tells its second word's remainder, and parcels hold
-    only the quotient: the more shards there are, the shorter each key.
-    """
-
-    def __init__(self, shards: int, *columns: str):
-        values = dict.fromkeys(columns, "int64")
-        super().__init__(shards, key="int64", **values)
-        self._stepped = pa.schema(dict.fromkeys(("shard", "first", "second"), "int32") | values)
-
-    def items(self, keys: np.ndarray, *columns: np.ndarray) -> dict[str, np.ndarray]:
-        """Keys and leading columns by name, with the shard that each key belongs to."""
-        shards = (_first_shard(keys >> WORD_BITS) + (keys & _SECOND_WORD)) % self.shards
-        return dict(zip(self.schema.names, (shards.astype(np.int32), keys, *columns)))
-
-    def sum_by_key(self, parcels: DataFrame) -> DataFrame:
-        """Add up what was sent, into a written table with one parcel per shard."""
-
-        def store(shard: int, _: list, arrivals: Batches) -> Batches:
-            items = pa.record_batch(self.items(*self.summed(arrivals)), self.schema)
-            yield letter(shard, STORED, self.wrap(items))
-
-        return self.deliver(parcels, store, PARCELS)
-
-    def summed(self, arrivals: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-        """The sorted keys and the sums of their columns, merged a bounded portion at a time."""
-        tables, waiting = [[np.zeros(0, np.int64)] * (len(self.schema) - 1)], 0
-        for items in arrivals:
-            tables.append([column.to_numpy() for column in items.columns[1:]])
-            if (waiting := waiting + len(items)) > _ENTRIES_AT_ONCE:
-                tables, waiting = [_merged(tables)], 0
-        return _merged(tables)
-
-    def read(self, parcel: bytes) -> list[np.ndarray]:
-        """A parcel's sorted keys and its columns."""
-        return [column.to_numpy() for column in self.unwrap(parcel).columns[1:]]
-
-    def wrap(self, items: pa.RecordBatch) -> bytes:
-        """Store keys as steps: to the next first word, or under the same to the next quotient."""
-        if (np.diff(items["key"].to_numpy()) < 0).any():
-            items = items.sort_by("key")
-        keys = items["key"].to_numpy()
-        first, second = np.diff(keys >> WORD_BITS, prepend=0), (keys & _SECOND_WORD) // self.shards
-        second = np.where(first > 0, second, np.diff(second, prepend=0))
-        steps = [first.astype(np.int32), second.astype(np.int32)]
-        return compress(pa.record_batch([items[0], *steps, *items.columns[2:]], self._stepped))
-
-    def unwrap(self, parcel: bytes) -> pa.RecordBatch:
-        """Add the steps up to keys again."""
-        shard, first, second, *values = decompress(parcel, self._stepped).columns
-        first, second = first.to_numpy(), second.to_numpy()
-        reached = second.cumsum()
-        restarts = np.maximum.accumulate(np.where(first > 0, reached - second, 0))
-        first_words = first.cumsum()
-        remainders = (shard.to_numpy() - _first_shard(first_words)) % self.shards
-        keys = first_words << WORD_BITS | (reached - restarts) * self.shards + remainders
-        return pa.record_batch([shard, keys, *values], self.schema)
-
-
-def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The count of each wanted key by binary search; zero for those that are missing."""
-    if not len(keys):
-        return np.zeros_like(wanted)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, counts[places], 0)
-
-
-def _first_shard(first_words: np.ndarray) -> np.ndarray:
-    """Where the dealing starts for each first word, before it wraps around the shards."""
-    return (first_words.view(np.uint64) * _MIX >> np.uint64(32)).view(np.int64)
-
-
-def _merged(tables: list[list[np.ndarray]]) -> list[np.ndarray]:
-    keys, *values = map(np.concatenate, zip(*tables))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return [keys[order[firsts]], *(np.add.reduceat(value[order], firsts) for value in values)]
+import pyarrow.compute as pc
+
+from loadbay.llm.blocks import lists_by, one_list, sparse_batch
+
+# An n-gram's own count and, where it is the context of longer ones, the sum of theirs and how many
+# of them have a count of one, of two and of more.
+COLUMNS = ("count", "total", "once", "twice", "more")
+
+_LIST = pa.list_(pa.int64())
+
+# A row belongs to a range, its `shard`, and to a `block`. A row without a block describes the range
+# itself: its `tally`, and its sorted array if that is kept. Of the blocks that have a hash, exactly
+# one `owns` it.
+ARRAYS = pa.schema(
+    {"shard": "int64", "block": "int64", "keys": _LIST}
+    | dict.fromkeys(COLUMNS, _LIST)
+    | {"owns": pa.list_(pa.bool_()), "tally": _LIST}
+)
+
+Columns = dict[str, np.ndarray]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The range that each hash lies in."""
+    return ((keys >> 32) + 2**31) * shards >> 32
+
+
+def by_shard(block: int, sorted_keys: np.ndarray, shards: int, **columns) -> pa.RecordBatch:
+    """A block's columns as one row for each range in which it has keys."""
+    homes = shard_of(sorted_keys, shards)
+    starts, lists = lists_by(homes, **columns)
+    return sparse_batch(ARRAYS, len(starts), shard=homes[starts], block=block, **lists)
+
+
+def joined(rows: pa.Table, order: str) -> Columns:
+    """The rows' lists end to end, in the order of one column; lists that are null are left out."""
+    rows = rows.sort_by(order)
+    given = (name for name in ("keys", *COLUMNS, "owns") if rows[name].null_count == 0)
+    return {n: rows[n].combine_chunks().flatten().to_numpy(zero_copy_only=False) for n in given}
+
+
+def add_up(asked: pa.Table, counted: pa.Table, keep_array: bool) -> Iterator[pa.RecordBatch]:
+    """One range's own row and each block's sums, from the blocks' keys and their counts."""
+    keys, firsts, places = np.unique(joined(asked, "block")["keys"], True, True)
+    sums = {n: np.bincount(places, c).astype(np.int64) for n, c in joined(counted, "block").items()}
+    tally = np.append(np.bincount(np.minimum(sums["count"], 5), minlength=6), sums["count"].sum())
+    own = {"tally": tally[1:]} | (sums | {"keys": keys} if keep_array else {})
+    shard = asked["shard"][0].as_py()
+    yield sparse_batch(ARRAYS, 1, shard=shard, **{name: one_list(a) for name, a in own.items()})
+    owns = np.zeros(len(places), bool)
+    owns[firsts] = True
+    yield _answers(asked, {name: column[places] for name, column in sums.items()} | {"owns": owns})
+
+
+def look_up(asked: pa.Table, kept: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each block's columns from a range's kept array, by binary search; zero for a missing key."""
+    wanted, array = joined(asked, "block")["keys"], joined(kept, "shard")
+    places = np.searchsorted(array["keys"], wanted)
+    places[np.append(array["keys"], 0)[places] != wanted] = len(array["keys"])
+    yield _answers(asked, {n: np.append(array[n], 0)[places] for n in COLUMNS if n in array})
+
+
+def _answers(asked: pa.Table, columns: Columns) -> pa.RecordBatch:
+    asked = asked.sort_by("block")
+    offsets = np.append(0, pc.list_value_length(asked["keys"]).to_numpy()).cumsum()
+    lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in columns.items()}
+    about = {name: asked[name].to_numpy() for name in ("shard", "block")}
+    return sparse_batch(ARRAYS, len(asked), **about, **lists)

@@ -1,269 +1,213 @@
-"""An interpolated modified Kneser-Ney bigram model (Chen and Goodman, 1998) of a whole corpus.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of a whole corpus.
 
-Words are hashed into a vocabulary of fixed size, as a subword vocabulary would fix it, and a
-bigram's key is its two hashes. Every bigram of every document is counted, first within its block
-and then in the shard that its key belongs to. Nothing is pruned: the counts stay in the shared
-checkpoint folder, as one sorted array of keys per shard, and grow with the corpus.
+Every n-gram of every distinct text is counted under a 64-bit hash. Nothing is pruned or broadcast,
+and the vocabulary has no limit. The texts are tokenised once, into blocks in the checkpoint folder.
+From the highest order down, the blocks' counts are then summed into `hash_arrays`, and each block
+learns the sums for its own n-grams. Those give its share of the next lower order's counts, and in
+the end all that it needs to score its texts.
 
-Only what has a fixed bound goes to every executor: the statistics per word, and the commonest
-bigrams, which would otherwise crowd their shards. All other bigrams are looked up where they lie.
+An exact model's shuffles are several times the size of the corpus. So each step goes through its
+keys in a few passes, and only one pass's shuffle lies on the executors' disks at a time.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from loadbay.llm.blocks import BLOCK_BYTES, Batches, blocks, records, with_columns
-from loadbay.llm.corpus import shard_count, share, text_bytes
-from loadbay.llm.exchange import PARCELS, STORED, Exchange, consult_shards, letter
-from loadbay.llm.hash_arrays import WORD_BITS, HashArrays, look_up
-from loadbay.llm.words import MEASURES, Words, count_spelled, measure, split_words
-
-VOCABULARY = 2**WORD_BITS
-COMMON_BIGRAMS = 2**19
-SHARD_BYTES = 16 * 2**20
-
-# The discounts for counts of one, two and more, where the corpus is too small to estimate them.
-FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
-# Surprisal is added up in whole parts of a bit, so that no sum depends on its order.
-PARTS_PER_BIT = 256
-
-# The word before a text's first and after its last.
-_EDGE = 0
-_TEXT_BITS = 63 - 2 * WORD_BITS
-
-# A word's row tells how often it is followed by any word; by how many words once, twice, three
-# times, four times and more often; and how many different words it follows.
-_WORD_COLUMNS = ("total", "once", "twice", "thrice", "four_times", "more_often", "contexts")
-_WORD_SHARDS = 64
-
-
-class Smoothing:
-    """What turns a bigram's count into its probability: a row per word, and common bigrams."""
-
-    def __init__(self, shards: int, word_parcels: list[bytes], common_parcels: list[bytes]):
-        self._pairs, self._singles = _pair_arrays(shards), _word_arrays(shards)
-        self._word_parcels, self._common_parcels = word_parcels, common_parcels
-        pairs, words = np.zeros(5, np.int64), np.zeros(6, np.int64)
-        for _, _, *followers, contexts in self._word_rows():
-            pairs += np.sum(followers, axis=1)
-            words += np.bincount(np.minimum(contexts, 5), minlength=6)
-        self.pair_discounts, self.word_discounts = _discounts(pairs), _discounts(words[1:])
-        self._word_reserve = float(self.word_discounts[[1, 2, 3, 3, 3]] @ words[1:])
-
-    @cached_property
-    def common(self) -> list[np.ndarray]:
-        """The sorted keys of the commonest bigrams, and their counts."""
-        return self._pairs.summed(map(self._pairs.unwrap, self._common_parcels))
-
-    def probability(self, keys: np.ndarray, counts: np.ndarray, leave_out: bool) -> np.ndarray:
-        """P(second word | first word), if `leave_out` as if each bigram were seen once less."""
-        totals, reserves, contexts, all_contexts = self._by_word
-        first, second = keys >> WORD_BITS, keys & VOCABULARY - 1
-        lost = (counts == 1) * int(leave_out)
-        word_level = (contexts[second], all_contexts, self._word_reserve, self.word_discounts)
-        unigram = _interpolated(*word_level, lost, 1 / VOCABULARY)
-        pair_level = (counts, totals[first], reserves[first], self.pair_discounts)
-        return _interpolated(*pair_level, (counts > 0) * int(leave_out), unigram)
-
-    def surprisal(self, keys: np.ndarray, counts: np.ndarray, leave_out: bool) -> np.ndarray:
-        """The negative logarithm of `probability`, in whole parts of a bit."""
-        return np.rint(-PARTS_PER_BIT * np.log2(self.probability(keys, counts, leave_out)))
-
-    @cached_property
-    def word_surprisal(self) -> np.ndarray:
-        """The `surprisal` of each word of the vocabulary when the word before it is not known."""
-        *_, contexts, all_contexts = self._by_word
-        word_level = (contexts, all_contexts, self._word_reserve, self.word_discounts)
-        unigram = _interpolated(*word_level, 0, 1 / VOCABULARY)
-        return np.rint(-PARTS_PER_BIT * np.log2(unigram)).astype(np.int32)
-
-    def _word_rows(self) -> Iterator[list[np.ndarray]]:
-        return map(self._singles.read, self._word_parcels)
-
-    @cached_property
-    def _by_word(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        totals, reserves = np.zeros(VOCABULARY), np.zeros(VOCABULARY)
-        contexts = np.zeros(VOCABULARY, np.int32)
-        for words, total, *followers, preceded in self._word_rows():
-            totals[words], contexts[words] = total, preceded
-            reserves[words] = sum(map(np.multiply, self.pair_discounts[[1, 2, 3, 3, 3]], followers))
-        return totals, reserves, contexts, int(contexts.sum())
+from loadbay.llm import hash_arrays
+from loadbay.llm.blocks import BLOCK_BYTES, Batches, numbered_blocks, one_list, with_columns
+from loadbay.llm.corpus import Shelf, shard_count, text_bytes
+from loadbay.llm.hash_arrays import ARRAYS, by_shard, joined, shard_of
+from loadbay.llm.ngrams import Grams, Tally, tokenised
+from loadbay.llm.words import MEASURES, count_spelled, measure, split_words
 
+_TOKENS = "block long, chain binary, vocabulary array<long>, lengths array<long>"
 
-@dataclass(frozen=True)
-class KneserNey:
-    """A trained model: a table with a sorted array of bigrams per shard, and its `Smoothing`."""
 
-    bigrams: DataFrame
-    shards: int
-    smoothing: Broadcast
+@dataclass(frozen=True)
+class Layout:
+    """How the work is divided. It changes the plan, and never a score."""
 
+    block_bytes: int = 2 * BLOCK_BYTES
+    most_passes: int = 5
+    least_pass_bytes: int = 32 * 2**20
 
-def train(
-    rows: DataFrame, shard_bytes: int = SHARD_BYTES, common_bigrams: int = COMMON_BIGRAMS
-) -> KneserNey:
-    """Count the model on a binary `text` column. Both sizes change the plan, never a score."""
-    shards = shard_count(rows, text_bytes(rows), shard_bytes)
-    pairs, singles = _pair_arrays(shards), _word_arrays(shards)
 
-    def count_bigrams(batches: Batches) -> Batches:
-        for block in blocks(batches, 2 * BLOCK_BYTES):
-            keys, _ = _bigrams(split_words(block["text"]))
-            yield pairs.send(**pairs.items(*np.unique(keys, return_counts=True)))
+@dataclass(frozen=True)
+class KneserNey:
+    """A stored model: for each order from 1 up, a table of sorted hash arrays and its tally."""
 
-    def count_neighbours(batches: Batches) -> Batches:
-        for *_, parcel in records(batches):
-            yield singles.send(**singles.items(*_word_table(*pairs.read(parcel))))
+    arrays: list[DataFrame]
+    tallies: list[Tally]
+    shards: int
 
-    def commonest(shard: int, counts: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(counts > 1)
-        by_count = places[np.argsort(-counts[places], kind="stable")]
-        return np.sort(by_count[: len(range(shard, common_bigrams, shards))])
 
-    bigrams = pairs.sum_by_key(rows.select("text").mapInArrow(count_bigrams, PARCELS))
-    words = singles.sum_by_key(bigrams.mapInArrow(count_neighbours, PARCELS))
-    smoothing = Smoothing(
-        shards,
-        [bytes(row.parcel) for row in words.collect()],
-        [bytes(row.parcel) for row in _chosen(bigrams, pairs, commonest).collect()],
-    )
-    return KneserNey(bigrams, shards, share(rows, smoothing))
+def train(rows: DataFrame, order: int, layout: Layout = Layout()) -> KneserNey:
+    """Count a model of the distinct word sequences in a binary `text` column, to score others by."""
+    corpus = _Corpus(rows, layout)
+    sums, tallies = corpus.count(order, keep_arrays=True)
+    arrays = [level.where("block IS NULL").select(*ARRAYS.names) for level in sums]
+    return KneserNey(arrays, tallies, corpus.shards)
 
 
-def score(model: KneserNey, rows: DataFrame, leave_out: bool) -> DataFrame:
+def score(model: KneserNey, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The rows with the word `MEASURES` and `bits_per_word` in place of their binary `text`.
 
     The end of a text counts as a word. Bare punctuation costs bits but does not count, so that
-    separators cannot dilute a text's surprisal. Texts that the model was trained on need
-    `leave_out`, which judges each bigram without the occurrence at hand, lest noise vouch for
-    itself. `unigram_bits` is what a word of the text costs without the word before it.
+    separators cannot dilute a text's surprisal. `unigram_bits` is what a word of the text costs
+    under the lowest order alone, and `digest` is equal for texts with the same words.
     """
-    shared, pairs = model.smoothing, _pair_arrays(model.shards)
-    there = HashArrays(model.shards, "owner", "block")
-    back = Exchange(model.shards, block="int64", owner="int32", answered="int32", parts="int64")
+    corpus = _Corpus(rows, layout, model.shards)
+    levels = enumerate(model.arrays, 1)
+    found = [corpus.by_shard(order, arrays, hash_arrays.look_up) for order, arrays in levels]
+    return corpus.scores(found, model.tallies, leave_out=False)
+
+
+def score_left_out(rows: DataFrame, order: int, layout: Layout = Layout()) -> DataFrame:
+    """`score` each row by the model of all texts but its own, lest noise vouch for itself.
+
+    Only the discounts and the size of the vocabulary are those of the whole corpus.
+    """
+    corpus = _Corpus(rows, layout)
+    return corpus.scores(*corpus.count(order, keep_arrays=False), leave_out=True)
+
+
+class _Corpus:
+    """Tokenised blocks, and the two groupings between which counts go back and forth."""
+
+    def __init__(self, rows: DataFrame, layout: Layout, shards: int | None = None):
+        size = text_bytes(rows)
+        self.shards = shards or shard_count(rows, size, layout.block_bytes)
+        self._passes = min(max(math.ceil(size / layout.least_pass_bytes), 1), layout.most_passes)
+        self._shelf = Shelf(rows.sparkSession)
+        numbers = (f"{name} long" for name in (*MEASURES, "spelled"))
+        about = ", ".join([rows.drop("text").schema.toDDL(), *numbers, "digest binary"])
+        schema = f"{_TOKENS}, texts array<struct<{about}>>"
+        self._blocks = self._put(rows.mapInArrow(partial(_tokenise, layout), schema), "block")
+
+    def count(self, highest: int, keep_arrays: bool) -> tuple[list[DataFrame], list[Tally]]:
+        """For each order from 1 up, the rows that `hash_arrays.add_up` gives, and their tally."""
+        places = self._blocks.select("block", F.posexplode("texts.digest").alias("place", "digest"))
+        firsts = places.groupBy("digest").agg(F.min(F.struct("block", "place")).alias("first"))
+        known, sums, shards = self._put(firsts.select("first.*"), "block"), [], self.shards
+        for order in range(highest, 0, -1):
+            share = partial(_occurrences if order == highest else _continuations, order, shards)
+            parts = self._by_block(known, share, ARRAYS, "shard")
+            add_up = partial(hash_arrays.add_up, keep_array=keep_arrays)
+            sums.insert(0, known := self.by_shard(order, reduce(DataFrame.union, parts), add_up))
+            for part in parts:
+                self._shelf.drop(part)
+        return sums, list(map(_tally, sums))
+
+    def by_shard(self, order: int, arrays: DataFrame, answer: Callable) -> DataFrame:
+        """What `answer` makes of each range's keys of one order, and its rows among `arrays`."""
+        blocks = self._blocks.select("block", "vocabulary", *(("chain", "lengths") if order > 1 else ()))
+        parts = []
+        for number in range(self._passes):
+            ask = partial(_keys, order, self.shards, self._passes, number)
+            asked = blocks.mapInArrow(ask, from_arrow_schema(ARRAYS))
+            answers = _cogrouped(asked, self._pass(arrays, "shard", number), "shard", answer, ARRAYS)
+            parts.append(self._put(answers, "block"))
+        return reduce(DataFrame.union, parts)
+
+    def scores(self, sums: list[DataFrame], tallies: list[Tally], leave_out: bool) -> DataFrame:
+        """Each text's row, from the sums that its block has learnt for every order."""
+        levels = (level.withColumn("order", F.lit(order)) for order, level in enumerate(sums, 1))
+        scored = self._blocks.selectExpr("inline(texts)", "0d bits_per_word", "0d unigram_bits")
+        work, schema = partial(_scores, tallies, leave_out), to_arrow_schema(scored.schema)
+        parts = self._by_block(reduce(DataFrame.union, levels), work, schema, None)
+        self._shelf.drop(self._blocks)
+        return reduce(DataFrame.union, parts).drop("spelled")
+
+    def _by_block(
+        self, known: DataFrame, work: Callable, schema: pa.Schema, next_key: str | None
+    ) -> list[DataFrame]:
+        parts = []
+        for number in range(self._passes):
+            sides = (self._pass(side, "block", number) for side in (self._blocks, known))
+            parts.append(self._put(_cogrouped(*sides, "block", work, schema), next_key))
+        return parts
+
+    def _put(self, rows: DataFrame, key: str | None) -> DataFrame:
+        """Write the rows so that each pass over their `key` reads only its own."""
+        if key is None:
+            return self._shelf.put(rows)
+        return self._shelf.put(rows.withColumn("pass", F.col(key) % self._passes), "pass")
+
+    def _pass(self, rows: DataFrame, key: str, number: int) -> DataFrame:
+        turn = F.col("pass") if "pass" in rows.columns else F.col(key) % self._passes
+        return rows.where(turn == number).drop("pass")
+
+
+def _cogrouped(
+    left: DataFrame, right: DataFrame, key: str, work: Callable[..., Iterable], schema: pa.Schema
+) -> DataFrame:
+    def both(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        made = work(ours, theirs) if len(ours) else []
+        return pa.Table.from_batches([batch.cast(schema) for batch in made], schema)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(both, from_arrow_schema(schema))
+
 
-    def ask(block: pa.RecordBatch) -> tuple[pa.RecordBatch, dict]:
+def _tally(sums: DataFrame) -> Tally:
+    entries = sums.select(F.posexplode("tally")).groupBy("pos").sum("col")
+    *seen, total = map(({place: 0 for place in range(6)} | dict(entries.collect())).get, range(6))
+    return Tally(seen, total)
+
+
+def _tokenise(layout: Layout, batches: Batches) -> Batches:
+    for number, block in numbered_blocks(batches, layout.block_bytes):
         words = split_words(block["text"])
-        keys, owners = _bigrams(words)
-        uses = np.sort(keys << _TEXT_BITS | owners)
-        keys, owners = uses >> _TEXT_BITS, uses & 2**_TEXT_BITS - 1
-        counts = look_up(*shared.value.common, keys)
-        here = counts > 0
-        parts = shared.value.surprisal(keys[here], counts[here], leave_out)
-        known = np.bincount(owners[here], parts, len(block)).astype(np.int64)
+        vocabulary, chain = tokenised(words)
+        hashed = np.split(Grams(vocabulary, chain, words.counts).keys(1), (words.counts + 2).cumsum())
+        digests = pa.array(map(xxhash.xxh3_128_digest, hashed[:-1]), pa.binary())
         measures = measure(block["text"], words)
-        alone = np.bincount(owners, shared.value.word_surprisal[keys & VOCABULARY - 1], len(block))
-        spelled = count_spelled(words)
-        measures["unigram_bits"] = alone / PARTS_PER_BIT / (spelled + 1)
-        note = with_columns(block, **measures, parts=known, spelled=spelled)
-        return note, there.items(keys[~here], owners[~here])
-
-    def open_shard(parcel: bytes | None) -> Callable[[pa.RecordBatch], dict]:
-        table = pairs.read(parcel) if parcel else pairs.summed([])
-        return partial(_surprisal_by_text, shared.value, table, leave_out)
-
-    def finish(note: pa.RecordBatch, answers: pa.RecordBatch) -> pa.RecordBatch:
-        looked_up = np.bincount(answers["owner"].to_numpy(), answers["parts"].to_numpy(), len(note))
-        bits = (note["parts"].to_numpy() + looked_up) / PARTS_PER_BIT
-        per_word = bits / (note["spelled"].to_numpy() + 1)
-        return with_columns(note.drop_columns(["parts", "spelled"]), bits_per_word=per_word)
-
-    columns = [rows.drop("text").schema.toDDL(), *(f"{name} long" for name in MEASURES)]
-    schema = ", ".join([*columns, "unigram_bits double", "bits_per_word double"])
-    table = model.bigrams
-    if leave_out:
-        # Most bigrams occur once, and for a training text that is what a missing one means.
-        table = _chosen(table, pairs, lambda _, counts: np.flatnonzero(counts > 1))
-    return consult_shards(rows, there, back, ask, open_shard, finish, schema, table)
-
-
-def word_hash(word: bytes) -> int:
-    """A word's number in the hashed vocabulary."""
-    return xxhash.xxh3_64_intdigest(word) % (VOCABULARY - 1) + 1
-
-
-def _pair_arrays(shards: int) -> HashArrays:
-    return HashArrays(shards, "count")
-
-
-def _word_arrays(shards: int) -> HashArrays:
-    return HashArrays(min(shards, _WORD_SHARDS), *_WORD_COLUMNS)
-
-
-def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every bigram of a block, and the place in the block of the text it is from."""
-    hashes = np.fromiter(map(word_hash, words.vocabulary.to_pylist()), np.int64)[words.codes]
-    chain = np.insert(hashes, np.append(0, words.counts.cumsum()), _EDGE)
-    owners = np.repeat(np.arange(len(words.counts)), words.counts + 1)
-    return chain[:-1] << WORD_BITS | chain[1:], owners
-
-
-def _surprisal_by_text(
-    smoothing: Smoothing, table: list[np.ndarray], leave_out: bool, uses: pa.RecordBatch
-) -> dict:
-    """What some uses of a shard's bigrams add to each text's surprisal, sorted to pack well."""
-    keys, names = uses["key"].to_numpy(), uses["block"].dictionary_encode()
-    parts = smoothing.surprisal(keys, np.maximum(look_up(*table, keys), int(leave_out)), leave_out)
-    texts = names.indices.to_numpy().astype(np.int64) << _TEXT_BITS | uses["owner"].to_numpy()
-    texts = pa.array(texts).dictionary_encode()
-    distinct, text_of = texts.dictionary.to_numpy(), texts.indices.to_numpy()
-    order = np.argsort(distinct)
-    return {
-        "block": names.dictionary.to_numpy()[distinct[order] >> _TEXT_BITS],
-        "owner": distinct[order] & 2**_TEXT_BITS - 1,
-        "answered": np.bincount(text_of)[order],
-        "parts": np.bincount(text_of, parts)[order].astype(np.int64),
-    }
-
-
-def _chosen(
-    bigrams: DataFrame, arrays: HashArrays, choose: Callable[[int, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Of each shard, the bigrams at the places that `choose` gives for its number and counts."""
-
-    def select(batches: Batches) -> Batches:
-        for shard, _, parcel in records(batches):
-            items = arrays.unwrap(parcel)
-            if len(places := choose(shard, items["count"].to_numpy())):
-                yield letter(shard, STORED, arrays.wrap(items.take(places)))
-
-    return bigrams.mapInArrow(select, PARCELS)
-
-
-def _word_table(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """What some bigrams add to the rows of their words in `Smoothing`."""
-    first, second = keys >> WORD_BITS, keys & VOCABULARY - 1
-    occurs = np.zeros(VOCABULARY, bool)
-    occurs[first] = occurs[second] = True
-    words, place = np.flatnonzero(occurs), np.empty(VOCABULARY, np.int32)
-    place[words] = np.arange(len(words))
-    first, levels = place[first], np.minimum(counts, 5)
-    tally = partial(np.bincount, minlength=len(words))
-    followers = [tally(first[levels == level]) for level in range(1, 6)]
-    return [words, tally(first, counts).astype(np.int64), *followers, tally(place[second])]
-
-
-def _discounts(seen: np.ndarray) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and more, from how many things were seen 1 to 4 times."""
-    if seen[:4].all():
-        ratio = seen[0] / (seen[0] + 2 * seen[1])
-        estimates = [k - (k + 1) * ratio * seen[k] / seen[k - 1] for k in (1, 2, 3)]
-        if min(estimates) > 0:
-            return np.array([0, *estimates])
-    return np.array([0, *FALLBACK_DISCOUNTS])
-
-
-def _interpolated(count, total, reserve, discounts, left_out, lower) -> np.ndarray:
-    """A discounted count plus the lower order's share of all that the context's discounts freed."""
-    rest, total = count - left_out, total - left_out
-    discount = discounts[np.minimum(rest, 3)]
-    reserve = reserve - discounts[np.minimum(count, 3)] + discount
-    return np.where(total > 0, (rest - discount + reserve * lower) / np.maximum(total, 1), lower)
+        texts = with_columns(block, **measures, spelled=count_spelled(words), digest=digests)
+        lists = {"vocabulary": vocabulary, "lengths": words.counts, "texts": texts.to_struct_array()}
+        lists = {name: one_list(values) for name, values in lists.items()}
+        yield pa.record_batch({"block": [number], "chain": [chain], **lists})
+
+
+def _grams(block: pa.Table | pa.RecordBatch) -> tuple[int, Grams]:
+    """The number and the n-grams of a row that holds a block."""
+    vocabulary, lengths = (block[name][0].values.to_numpy() for name in ("vocabulary", "lengths"))
+    return block["block"][0].as_py(), Grams(vocabulary, block["chain"][0].as_buffer(), lengths)
+
+
+def _keys(order: int, shards: int, passes: int, turn: int, batches: Batches) -> Batches:
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        keys = _grams(block)[1].keys(order) if order > 1 else block["vocabulary"][0].values.to_numpy()
+        keys = np.sort(keys[shard_of(keys, shards) % passes == turn])
+        keys = keys[np.diff(keys, prepend=keys[:1] ^ 1) != 0]
+        yield by_shard(block["block"][0].as_py(), keys, shards, keys=keys)
+
+
+def _occurrences(order: int, shards: int, block: pa.Table, firsts: pa.Table) -> Batches:
+    number, grams = _grams(block)
+    keys, columns = grams.occurrences(order, firsts["place"].to_numpy())
+    yield by_shard(number, keys, shards, **columns)
+
+
+def _continuations(order: int, shards: int, block: pa.Table, longer: pa.Table) -> Batches:
+    number, grams = _grams(block)
+    keys, columns = grams.continuations(order, joined(longer, "shard"))
+    yield by_shard(number, keys, shards, **columns)
+
+
+def _scores(tallies: list[Tally], leave_out: bool, block: pa.Table, sums: pa.Table) -> Batches:
+    model = [
+        (joined(sums.filter(pc.equal(sums["order"], order)), "shard"), tally)
+        for order, tally in enumerate(tallies, 1)
+    ]
+    texts = pa.RecordBatch.from_struct_array(block["texts"][0].values)
+    whole, lowest = _grams(block)[1].bits(model, leave_out) / (texts["spelled"].to_numpy() + 1)
+    yield with_columns(texts, bits_per_word=whole, unigram_bits=lowest)

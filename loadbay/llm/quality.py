@@ -1,102 +1,101 @@
 """Quality filtering: two plain rules, then each language's band of n-gram perplexity.
 
 Text that the corpus's own language model finds far stranger than is usual for its language is
-noise: symbol soup, menus, another language. Text that it finds far too easy is a template.
+noise: symbol soup, menus, another language. Text that it finds far too easy is filler or a template.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm import kneser_ney
-from loadbay.llm.corpus import checkpoint, drop_rows, row_key, texts, whole_text
+from loadbay.llm.corpus import checkpoint, drop_rows, language_of, row_key, texts
 from loadbay.llm.words import MEASURES
+from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+ORDER = 2
+
+# Each score, and the column that holds its band.
+_BANDS = {"bits_per_word": "band", "unigram_bits": "word_band"}
 
 
 @dataclass(frozen=True)
 class Band:
     """How a language's limits follow from the bits per word of its documents.
 
-    Copies make any text predictable, and must not set the limits however many they are. So texts
-    that differ only in white space count once. Texts that the model knows by heart, as it does a
-    cluster of near copies, count only in a language that has no others: they cost less than
-    `by_heart` times what their words cost out of context, a test that no quantile enters.
-
-    The upper limit lies above the median by `spreads` times its distance to the third quartile, and
-    by `min_margin` bits at least. The lower limit is `floor` times the median, divided by the rows
-    that have the text: choosing among copies of good text is the business of deduplication.
+    They lie on both sides of the median, by `spreads` times its distance to the third quartile and
+    by `min_margin` bits at least. Copies must not move them, however many they are. So texts that
+    differ only in white space count once. Texts that the model knows by heart, as it does a cluster
+    of near copies, count only in a language that has no others: they cost less than `by_heart` times
+    what their words cost out of context.
     """
 
     spreads: float = 4.0
     min_margin: float = 1.5
-    floor: float = 0.1
     by_heart: float = 0.5
 
 
 def assess_quality(
-    documents: DataFrame, model: kneser_ney.KneserNey | None = None, band: Band = Band()
+    documents: DataFrame,
+    model: kneser_ney.KneserNey | None = None,
+    band: Band = Band(),
+    order: int = ORDER,
 ) -> DataFrame:
     """Each row's `doc_id`, measures, `perplexity` with its limits, verdicts and `row_key`.
 
     `base_failed` marks texts under 50 words, or with over half their words in repeated windows of
-    three. The others set the limits of their `lang`, and are `kept` if they lie within them.
-    Without a `model`, one is trained on all the documents.
+    three. The others set the limits of their `lang`, and are `kept` if they lie within them. A text
+    may be too easy merely because others share its passages, which is for deduplication to settle.
+    So below the lower limit it is judged again by the lowest order alone, which copies cannot move.
 
-    Null and empty texts have no words and fail. A null or empty `lang` is one language, and the
-    limits are null where all of a language fail. Null ids and repeated rows are judged and
-    returned like any other, long texts in full. Other columns are ignored; no rows give no rows.
+    Without a `model`, each text is judged by one of that `order` that counts every other distinct
+    text once, so copying a document changes no verdict.
+
+    Null and empty texts have no words and fail. A null or missing `lang` is one language, and the
+    limits are null where all of a language fail. Null ids and repeated rows are judged and returned
+    like any other, long texts in full. Other columns are ignored; no rows give no rows.
     """
-    language = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
-    rows = texts(documents, row_key("lang"), language, _digest())
-    scored = kneser_ney.score(model or kneser_ney.train(rows), rows, leave_out=model is None)
+    language = language_of(documents)
+    rows = texts(documents, row_key(language), language)
+    scored = kneser_ney.score(model, rows) if model else kneser_ney.score_left_out(rows, order)
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = scored.withColumn("base_failed", F.expr(fails))
-    return _with_limits(scored, band).selectExpr(
+    is_usual = """bits_per_word <= band.highest AND (bits_per_word >= band.lowest
+        OR unigram_bits BETWEEN word_band.lowest AND word_band.highest)"""
+    return lookup(scored, checkpoint(_bands(scored, band)), ["lang"], ["row_key"]).selectExpr(
         "doc_id",
         *MEASURES,
         "base_failed",
-        "NOT base_failed AND bits_per_word BETWEEN lowest AND highest AS kept",
+        f"NOT base_failed AND {is_usual} AS kept",
         "pow(2, bits_per_word) AS perplexity",
-        "pow(2, lowest) AS min_perplexity",
-        "pow(2, highest) AS max_perplexity",
+        "pow(2, band.lowest) AS min_perplexity",
+        "pow(2, band.highest) AS max_perplexity",
         "row_key",
     )
 
 
 def drop_low_quality(documents: DataFrame) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
-    return drop_rows(documents, assess_quality(documents).where("NOT kept"), "lang")
-
+    rejected = assess_quality(documents).where("NOT kept")
+    return drop_rows(documents, rejected, language_of(documents))
 
-def _digest() -> Column:
-    """128 bits that are equal for texts with the same words in the same order."""
-    words = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
-    return F.unhex(F.substring(F.sha2(words, 256), 1, 32)).alias("digest")
 
+def _bands(scored: DataFrame, band: Band) -> DataFrame:
+    """Exact quartiles over distinct texts; rounding bounds the values that a language holds."""
 
-def _with_limits(scored: DataFrame, band: Band) -> DataFrame:
-    """Every row with the `lowest` and `highest` bits per word that it may have."""
-    scores = [F.min(name).alias(name) for name in ("bits_per_word", "unigram_bits")]
-    by_text = scored.where("NOT base_failed").groupBy("lang", "digest")
-    distinct = checkpoint(by_text.agg(F.count("*").alias("copies"), *scores))
-    copied = distinct.where("copies > 1").select("lang", "digest", "copies")
-    counted = lookup(scored, copied, ["lang", "digest"], ["row_key"])
-    limits = checkpoint(_limits(distinct, band))
-    limited = lookup(counted, limits, ["lang"], ["row_key"], keyed_like=scored)
-    return limited.withColumn("lowest", F.expr("lowest / coalesce(copies, 1)"))
+    def quartiles(score: str) -> str:
+        of_all = f"percentile(round({score}, 2), array(0.5, 0.75))"
+        is_fresh = f"bits_per_word >= {band.by_heart} * unigram_bits"
+        return f"coalesce({of_all} FILTER (WHERE {is_fresh}), {of_all}) AS {_BANDS[score]}"
 
+    def limits(name: str) -> str:
+        margin = f"greatest({band.spreads} * ({name}[1] - {name}[0]), {band.min_margin})"
+        return f"struct({name}[0] - {margin} AS lowest, {name}[0] + {margin} AS highest) AS {name}"
 
-def _limits(distinct: DataFrame, band: Band) -> DataFrame:
-    """Exact quartiles over distinct texts; rounding bounds the values that a language holds."""
-    of_all = "percentile(round(bits_per_word, 2), array(0.5, 0.75))"
-    of_fresh = f"{of_all} FILTER (WHERE bits_per_word >= {band.by_heart} * unigram_bits)"
-    margin = f"greatest({band.spreads} * (q[1] - q[0]), {band.min_margin})"
-    by_language = distinct.groupBy("lang").agg(F.expr(f"coalesce({of_fresh}, {of_all}) AS q"))
-    return by_language.selectExpr(
-        "lang", f"{band.floor} * q[0] AS lowest", f"q[0] + {margin} AS highest"
-    )
+    distinct = scored.where("NOT base_failed").select("lang", "digest", *_BANDS).distinct()
+    by_language = summarise(distinct, ["lang"], *map(quartiles, _BANDS))
+    return by_language.selectExpr("lang", *map(limits, _BANDS.values()))

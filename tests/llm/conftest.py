@@ -1,7 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from loadbay.llm import exchange
 from tests.llm.corpora import SCHEMA, as_table
 
 
@@ -11,12 +10,6 @@ def documents(spark):
     return lambda rows: spark.createDataFrame(as_table(rows), SCHEMA).coalesce(3)
 
 
-@pytest.fixture
-def relayed(monkeypatch):
-    """Make parcels change hands on their way, as they do when there are very many shards."""
-    monkeypatch.setattr(exchange, "FAN_OUT", 4)
-
-
 @pytest.fixture(scope="session")
 def corpus_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")

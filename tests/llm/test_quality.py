@@ -1,7 +1,7 @@
 import math
 import re
-from collections import Counter
-from itertools import pairwise
+import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,11 +9,14 @@ import pytest
 
 from loadbay.llm import kneser_ney
 from loadbay.llm.corpus import texts
-from loadbay.llm.quality import assess_quality, drop_low_quality
+from loadbay.llm.kneser_ney import Layout
+from loadbay.llm.quality import ORDER, assess_quality, drop_low_quality
 from loadbay.llm.queries import quality_rules
 from loadbay.llm.words import MEASURES
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
+SCORES = ("bits_per_word", "unigram_bits")
+
 
 def plain_measures(text):
     words = re.findall("[^ \t-\r]+", text or "")
@@ -31,28 +34,65 @@ def plain_measures(text):
     )
 
 
-def plain_bigrams(text):
-    return list(pairwise([0, *map(kneser_ney.word_hash, (text or "").encode().split()), 0]))
-
-
-def plain_discounts(counts):
-    n = Counter(counts)
-    ratio = n[1] / (n[1] + 2 * n[2])
-    return [0, *(k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3))]
+def plain_grams(text, order):
+    words = [None] * (order - 1) + (text or "").encode().split() + [None]
+    return list(zip(*(words[skip:] for skip in range(order))))
 
 
-def plain_probability(bigram, counts, pair_discounts, word_discounts):
-    """The textbook formula, straight from a table of bigram counts."""
+def plain_counts(sequences, order):
+    """From the words up: occurrences for the highest order, and left contexts for the others."""
+    levels = [Counter(gram for text in sequences for gram in plain_grams(text, order))]
+    while len(levels) < order:
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+    return levels
 
-    def smoothed(own, others, discounts, lower):
-        freed = sum(discounts[min(count, 3)] for count in others)
-        return (own - discounts[min(own, 3)] + freed * lower) / sum(others) if others else lower
 
-    contexts = Counter(second for _, second in counts)
-    uniform = 1 / kneser_ney.VOCABULARY
-    unigram = smoothed(contexts[bigram[1]], contexts.values(), word_discounts, uniform)
-    followers = [count for (first, _), count in counts.items() if first == bigram[0]]
-    return smoothed(counts[bigram], followers, pair_discounts, unigram)
+def plain_discounts(counts):
+    n = Counter(counts.values())
+    if all(n[k] for k in (1, 2, 3, 4)):
+        ratio = n[1] / (n[1] + 2 * n[2])
+        if min(found := [k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)]) > 0:
+            return [0, *found]
+    return [0, 0.5, 1, 1.5]
+
+
+def plain_scores(training, scored, order):
+    """Bits per word under all orders and the lowest, by the textbook and over the words themselves.
+
+    The model is counted anew without each text that is scored.
+    """
+
+    def words_of(text):
+        return b" ".join((text or "").encode().split()).decode()
+
+    distinct = {words_of(row[1]) for row in training}
+    whole = plain_counts(distinct, order)
+    discounts = list(map(plain_discounts, whole))
+    for text in (words_of(row[1]) for row in scored):
+        levels, followers = plain_counts(distinct - {text}, order), defaultdict(list)
+        for gram, count in (entry for level in levels for entry in level.items()):
+            followers[gram[:-1]].append(count)
+        bits = np.zeros(order)
+        for gram in plain_grams(text, order):
+            chance = 1 / (len(whole[0]) + 1)
+            for k, (level, discount) in enumerate(zip(levels, discounts)):
+                own, others = level[gram[-k - 1 :]], followers[gram[-k - 1 : -1]]
+                freed = sum(discount[min(count, 3)] for count in others)
+                if others:
+                    chance = (own - discount[min(own, 3)] + freed * chance) / sum(others)
+                bits[k] -= math.log2(chance)
+        spelled = sum(bool(word.strip(string.punctuation)) for word in text.split(" "))
+        yield bits[-1] / (spelled + 1), bits[0] / (spelled + 1)
+
+
+def plain_verdicts(rows):
+    scores = list(plain_scores(rows, rows, ORDER))
+    passing = {(*row[1:], *own) for row, own in zip(rows, scores) if not plain_measures(row[1])[-1]}
+    for (doc_id, text, lang), (bits, word_bits) in zip(rows, scores):
+        fresh = [own for _, other, *own in passing if other == lang and own[0] >= own[1] / 2]
+        medians, quartiles = np.percentile(np.round(fresh, 2), [50, 75], axis=0)
+        off, word_off = ([bits, word_bits] - medians) / np.maximum(4 * (quartiles - medians), 1.5)
+        yield doc_id, not plain_measures(text)[-1] and off <= 1 and (off >= -1 or abs(word_off) <= 1)
 
 
 def test_measures_of_the_sample_corpus(spark, corpus_dir, corpus):
@@ -78,35 +118,40 @@ def test_odd_and_long_rows(documents):
     assert bag(found, "doc_id", "kept") == Counter((row[0], row[0] in (2, 4)) for row in rows)
 
 
-@pytest.mark.parametrize(("shard_bytes", "common_bigrams"), [(2**24, 2**19), (3000, 20)])
-def test_scores_follow_the_textbook_however_the_model_is_laid_out(
-    documents, relayed, shard_bytes, common_bigrams
-):
-    rows = [(n, prose(n, 60)) for n in range(50)] + [(50, None)]
-    strangers = [(0, prose(99, 40)), (1, "never seen before")]
-    model = kneser_ney.train(texts(documents(rows)), shard_bytes, common_bigrams)
-    counts = Counter(bigram for _, text in rows for bigram in plain_bigrams(text))
-    contexts = Counter(second for _, second in counts)
-    discounts = plain_discounts(counts.values()), plain_discounts(contexts.values())
-    for some, leave_out in (rows[-4:], True), (strangers, False):
-        found = kneser_ney.score(model, texts(documents(some)), leave_out).sort("doc_id").collect()
-        for row, (_, text) in zip(found, some, strict=True):
-            chances = [
-                plain_probability(bigram, counts - Counter([bigram] * leave_out), *discounts)
-                for bigram in plain_bigrams(text)
-            ]
-            bits = -sum(map(math.log2, chances)) / len(chances)
-            assert row.bits_per_word == pytest.approx(bits, abs=0.002)
-
-
-def test_probabilities_after_a_word_sum_to_one(documents):
+@pytest.mark.parametrize(("order", "layout"), [(1, Layout()), (3, Layout(3000, 2, 1))])
+def test_scores_follow_the_textbook_however_the_work_is_divided(documents, order, layout):
+    rows = [(n, prose(n % 45, 60, 40)) for n in range(50)] + [(50, None), (51, "a a a a | a")]
+    found = kneser_ney.score_left_out(texts(documents(rows)), order, layout).sort("doc_id")
+    expected = list(plain_scores(rows, rows, order))
+    assert np.allclose(found.select(*SCORES).collect(), expected, rtol=1e-9)
+
+
+def test_a_stored_model_scores_other_texts_by_the_textbook(documents):
     rows = [(n, prose(n, 60)) for n in range(50)]
-    smoothing = kneser_ney.train(texts(documents(rows))).smoothing.value
-    word, counts = kneser_ney.word_hash(b"baba"), np.zeros(kneser_ney.VOCABULARY, np.int64)
-    for first, second in (bigram for _, text in rows for bigram in plain_bigrams(text)):
-        counts[second] += first == word
-    keys = word * kneser_ney.VOCABULARY + np.arange(kneser_ney.VOCABULARY)
-    assert smoothing.probability(keys, counts, False).sum() == pytest.approx(1)
+    strangers = [(0, prose(99, 40)), (1, "never seen before"), (2, None)]
+    model = kneser_ney.train(texts(documents(rows)), 3, Layout(block_bytes=3000))
+    found = kneser_ney.score(model, texts(documents(strangers))).sort("doc_id")
+    expected = list(plain_scores(rows, strangers, 3))
+    assert np.allclose(found.select(*SCORES).collect(), expected, rtol=1e-9)
+
+
+def test_no_two_words_of_a_large_vocabulary_share_a_count(documents):
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(1000))) for n in range(300)]
+    assert kneser_ney.train(texts(documents(rows)), 1).tallies[0].seen == [300_000, 0, 0, 0, 1]
+
+
+def test_verdicts_follow_the_textbook_and_copies_change_none(documents):
+    rows = [(n, prose(n, 40 + n, 2000), "xx") for n in range(70)]
+    # Made up for the test: noise, filler of the commonest words, and near copies of good and bad.
+    noise = " ".join(f"q{k}#" for k in range(60))
+    rows += [(70, noise.upper(), "xx"), (71, prose(71, 60, 12), "xx")]
+    rows += [(72 + n, f"{(noise, rows[60][1])[n % 2]} {n}", "xx") for n in range(20)]
+    expected = dict(plain_verdicts(rows))
+    assert [expected[n] for n in (60, 70, 71, 72, 73)] == [True, False, False, False, True]
+    copies = [(n, text.replace(" ", "\t"), lang) for n, text, lang in rows[55:75] * 3]
+    for given in (rows, rows + copies):
+        found = assess_quality(documents(given).drop("lang"))
+        assert bag(found, "doc_id", "kept") == Counter((n, expected[n]) for n, *_ in given)
 
 
 def test_each_language_has_its_own_upper_and_lower_limit(documents):
@@ -137,14 +182,14 @@ def test_copies_that_are_a_third_of_the_rows_do_not_move_the_band(documents, lan
     before = {row.doc_id: row for row in assess_quality(documents(clean + noise)).collect()}
     after = assess_quality(documents(clean + noise + copies)).sort("doc_id").collect()
     assert [row.doc_id for row in after] == [row[0] for row in clean + noise + copies]
-    for row, (doc_id, own, _) in zip(after, clean + noise):
+    for row, (doc_id, *_) in zip(after, clean + noise):
         assert abs(math.log2(row.max_perplexity / before[doc_id].max_perplexity)) < 1
-        assert row.kept == (doc_id < 600) or (near and own == text)
-    assert near or all(row.kept for row in after[602:])
+        assert row.kept == (doc_id < 600)
+    assert all(row.kept for row in after[602:])
 
 
 def test_copies_count_once_under_a_model_that_has_not_seen_them(documents):
-    model = kneser_ney.train(texts(documents([(n, prose(n, 120)) for n in range(50)])))
+    model = kneser_ney.train(texts(documents([(n, prose(n, 120)) for n in range(50)])), ORDER)
     rows = [(n, prose(n, 120)) for n in range(50, 60)]
     copies = [(100 + n, rows[0][1].replace(" ", "\n", n)) for n in range(30)]
     alone, crowded = (

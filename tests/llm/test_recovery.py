@@ -19,6 +19,8 @@ REPORTS = [
     (queries.hash_sharding, "sf0.01"),
     (queries.bpe_round_trip, "sf0.1"),
     (queries.quality_rules, "sf0.01"),
+    (queries.warc_round_trip, "sf0.1"),
+    (queries.phrase_collocations, "sf0.01"),
 ]
 
 
@@ -50,7 +52,7 @@ def with_losses(spark, work: Callable) -> tuple[object, int]:
 
 
 @pytest.mark.parametrize(("report", "scale"), REPORTS)
-def test_lost_shuffle_output_changes_no_result(spark, configure, data_dir, relayed, report, scale):
+def test_lost_shuffle_output_changes_no_result(spark, configure, data_dir, report, scale):
     corpus_dir = str(data_dir / scale)
     expected = bag(report(spark, corpus_dir))
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
