@@ -1,10 +1,11 @@
 """Finding and redacting personal data by weak supervision, in DataFrame operations only.
 
 Loose patterns propose candidate spans, and the regex, gazetteer and context labelers of
-`pii_labelers` vote on each. One pass tallies the patterns of clues over the whole corpus. From the
-tally, expectation-maximisation estimates how reliable each labeler is, and the resulting soft
-labels train a logistic span classifier on the single clues and the spans' shapes. A second pass
-applies that classifier as an expression. No text is ever shuffled.
+`pii_labelers` vote on each. One pass tallies the candidates of the whole corpus by their clues,
+their shape and the word before them. From all the votes, expectation-maximisation estimates how
+reliable each labeler is, and the resulting soft labels train a logistic span classifier. It also
+sees each labelled span by its shape alone and by its context alone, and so learns to find spans
+that no labeler knows. A second pass applies it as an expression. No text is ever shuffled.
 """
 
 import math
@@ -16,45 +17,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import furthest_ends, let, merge_spans, running_sum, splice
-from loadbay.llm.corpus import texts
-from loadbay.llm.pii_labelers import KINDS, LABELERS, Kind
+from loadbay.llm.corpus import checkpoint, texts
+from loadbay.llm.pii_labelers import KINDS, LABELERS, Kind, shape_of
 from loadbay.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior
 from loadbay.operators.sizing import spread
 
 THRESHOLD = 0.5
 CONTEXT_CHARACTERS = 32
 
-# What the classifier sees: every clue of every labeler, then shapes that no labeler looks at.
+# The classifier is fitted to so many of the tally's commonest patterns at most.
+MOST_PATTERNS = 50_000
+
+# Shapes, and words before a span, are each hashed to so many weights.
+HASHED_WEIGHTS = 2**14
+
+# The soft label of a span on which all labelers abstain.
+UNVOTED_CHANCE = 0.05
+
 _CLUES = [(voter, clue) for voter, labeler in enumerate(LABELERS) for clue in labeler.clues]
-_SHAPES = (r"\d", r"\p{Ll}", " ", "^.{20}")
-_FEATURES = len(_CLUES) + len(_SHAPES)
-_IN_FAVOUR = sum(1 << bit for bit, (voter, _) in enumerate(_CLUES) if LABELERS[voter].vote > 0)
+
+# Which of a pattern's clues, shape, context and count remain when only one feature is shown.
+_PARTIAL_VIEWS = ((0, 1, 0, 1), (0, 0, 1, 1))
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated accuracy of each labeler, and the classifier's weights with its bias last."""
+    """The estimated accuracy of each labeler, and the classifier's weights."""
 
     accuracies: dict[str, float]
-    weights: tuple[float, ...]
-
-
-def train_span_model(documents: DataFrame) -> SpanModel:
-    """Fit labeler accuracies and the classifier to all candidate spans that get any vote."""
-    rows = texts(documents, kind="string")
-    found = rows.select(F.explode(_candidates(F.col("text"))["features"]).alias("features"))
-    tally = np.array(sorted(found.groupBy("features").count().collect()), np.int64).reshape(-1, 2)
-    features = tally[:, :1] >> np.arange(_FEATURES) & 1
-    votes = np.zeros((len(tally), len(LABELERS)))
-    for bit, (voter, _) in enumerate(_CLUES):
-        votes[features[:, bit] == 1, voter] = LABELERS[voter].vote
-    counts = tally[:, 1] * votes.any(axis=1)
+    bias: float
+    clue_weights: list[float]
+    shape_weights: list[float]
+    context_weights: list[float]
+
+
+def train_span_model(documents: DataFrame, most_patterns: int = MOST_PATTERNS) -> SpanModel:
+    """Fit the accuracies to all candidate spans, and the classifier to their commonest patterns."""
+    spans = texts(documents, kind="string").select(F.explode(_candidates(F.col("text"))).alias("s"))
+    tally = checkpoint(spans.groupBy("s.clues", "s.shape", "s.context").count())
+    clues, counts = _columns(tally.groupBy("clues").sum("count").sort("clues").collect(), 2)
     presumed = np.array([labeler.presumed_accuracy for labeler in LABELERS])
-    accuracies = estimate_accuracies(votes, counts, presumed)
-    with_bias = np.column_stack([features, np.ones(len(tally))])
-    weights = fit_logistic(with_bias, posterior(votes, accuracies), counts)
+    accuracies = estimate_accuracies(_votes(clues), counts, presumed)
+
+    commonest = tally.sort(F.desc("count"), F.xxhash64("clues", "shape", "context"))
+    patterns = _columns(commonest.take(most_patterns), 4)
+    is_voted = patterns[0] > 0
+    labels = np.where(is_voted, posterior(_votes(patterns[0]), accuracies), UNVOTED_CHANCE)
+    views = [patterns[:, is_voted] * np.array(seen)[:, None] for seen in _PARTIAL_VIEWS]
+    clues, *hashed, counts = np.hstack([patterns, *views])
+    labels = np.hstack([labels, *(labels[is_voted] for _ in views)])
+    features = np.column_stack([np.ones(len(clues)), _bits(clues)])
+    fitted = fit_logistic(features, labels, counts, hashed)
+    (bias, *by_clue), *tables = (weights.round(4).tolist() for weights in fitted)
     names = [labeler.name for labeler in LABELERS]
-    return SpanModel(dict(zip(names, accuracies.tolist())), tuple(weights.tolist()))
+    return SpanModel(dict(zip(names, accuracies.tolist())), bias, by_clue, *tables)
 
 
 def find_pii(
@@ -63,9 +79,9 @@ def find_pii(
     """For each row: `doc_id` and its `spans` by start, with `kind`, `start`, `end` and `certain`.
 
     Offsets count code points, the end excluded. Well-formed emails, IP addresses, card numbers and
-    international phone numbers are `certain` and always stay. Any other candidate is added if a
-    labeler votes for it, the classifier gives it over `threshold`, and no span contains it. Without
-    a `model`, one is trained on all the documents.
+    international phone numbers are `certain` and always stay. Any other candidate is added if the
+    classifier gives it over `threshold` and no span contains it. Without a `model`, one is trained
+    on all the documents.
 
     Null and empty texts have no spans. Null ids and repeated rows are answered like any other, and
     long texts searched to their end. Other columns are ignored, and no rows give no rows.
@@ -93,6 +109,24 @@ def redact_pii(
     return redacted.withColumn("n_chars", length)
 
 
+def _columns(rows: list, width: int) -> np.ndarray:
+    return np.array(rows, np.int64).reshape(-1, width).T
+
+
+def _bits(clues: np.ndarray) -> np.ndarray:
+    return clues[:, None] >> np.arange(len(_CLUES)) & 1
+
+
+def _votes(clues: np.ndarray) -> np.ndarray:
+    voters = np.eye(len(LABELERS))[[voter for voter, _ in _CLUES]]
+    return (_bits(clues) @ voters > 0) * [labeler.vote for labeler in LABELERS]
+
+
+def _constants(values: list[float]) -> Column:
+    """An array that enters the plan as one literal, however long it is."""
+    return F.split(F.lit(",".join(map(str, values or [0]))), ",").cast("array<double>")
+
+
 def _tag(span: Column) -> Column:
     return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
@@ -105,12 +139,12 @@ def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
     """The candidates that count as personal data, by start and then longest first."""
 
     def is_personal(span: Column) -> Column:
-        terms = F.transform(
-            F.lit(list(model.weights[:-1])), lambda w, bit: w * F.getbit(span["features"], bit)
-        )
-        logit = F.aggregate(terms, F.lit(model.weights[-1]), lambda a, b: a + b)
-        backed = span["features"].bitwiseAND(_IN_FAVOUR) != 0
-        return span["certain"] | (backed & (logit > math.log(threshold / (1 - threshold))))
+        hashed = (("shape", model.shape_weights), ("context", model.context_weights))
+        known = (F.zeroifnull(F.get(_constants(table), span[name])) for name, table in hashed)
+        by_clue = _constants(model.clue_weights)
+        terms = F.transform(by_clue, lambda weight, bit: weight * F.getbit(span["clues"], bit))
+        logit = F.aggregate(terms, sum(known) + model.bias, lambda a, b: a + b)
+        return span["certain"] | (logit > math.log(threshold / (1 - threshold)))
 
     def order(span: Column) -> Column:
         return F.struct(span["start"], -span["end"], ~span["certain"], span.alias("span"))
@@ -126,12 +160,23 @@ def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Every proposed span with its `features` as bits. Ill-formed certain kinds are dropped."""
+    """Every proposed span with its `clues` as bits, and its hashed `shape` and `context`.
+
+    Ill-formed spans of the certain kinds are dropped.
+    """
+
+    def hashed(span: Column, feature: Column) -> Column:
+        return F.pmod(F.hash(span["kind"], feature), F.lit(HASHED_WEIGHTS)) + 1
 
     def described(span: Column) -> Column:
-        tests = [clue(span) for _, clue in _CLUES] + [span["value"].rlike(s) for s in _SHAPES]
-        bits = F.aggregate(F.array(*tests[::-1]), F.lit(0), lambda n, t: 2 * n + t.cast("int"))
-        return span.withField("features", bits)
+        tests = F.array(*(clue(span) for _, clue in reversed(_CLUES)))
+        clues = F.aggregate(tests, F.lit(0), lambda bits, test: 2 * bits + test.cast("int"))
+        words = F.split(F.regexp_replace(F.lower(span["before"]), r"\P{L}++\z", ""), r"\P{L}")
+        return (
+            span.withField("clues", clues)
+            .withField("shape", hashed(span, shape_of(span)))
+            .withField("context", hashed(span, F.element_at(words, -1)))
+        )
 
     proposed = F.flatten(F.array(*(_matches(text, kind) for kind in KINDS)))
     return F.transform(F.filter(proposed, lambda s: s["well_formed"] | ~s["certain"]), described)

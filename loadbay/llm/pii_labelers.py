@@ -89,8 +89,8 @@ def _is_phone(value: Column) -> Column:
 
 
 def _is_personal_number(value: Column) -> Column:
-    """A social security number, a national phone number, or a card number with a wrong digit."""
-    forms = (r"\d{3}-\d\d-\d{4}", r"(\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}", r"(\d{4}[ -]?){3}\d{4}")
+    """A social security number, a national phone number, or digits grouped like a card's."""
+    forms = (r"\d{3}-\d\d-\d{4}", r"(\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}", r"(\d{4}[ -]){3}\d{4}")
     return value.rlike(f"^({'|'.join(forms)})$")
 
 
@@ -119,6 +119,14 @@ KINDS = (
 )
 
 
+def shape_of(span: Column) -> Column:
+    """A span's outline: how a number is grouped, or else the length and marks of its parts."""
+    value = F.left(span["value"], F.lit(64))
+    by_word = F.regexp_replace(value, r"\p{L}+", "a")
+    by_character = F.regexp_replace(value, r"[^\W_]", "x")
+    return F.when(span["kind"] == "name", by_word).otherwise(by_character)
+
+
 def _any_of(words: str) -> str:
     return f"(?:{'|'.join(words.split())})"
 
@@ -142,12 +150,23 @@ def _name_with(words: str) -> Callable[[Column], Column]:
     return _value("name", f"(?:^| ){_any_of(words)}(?: |$)")
 
 
+def _fails_checksum(span: Column) -> Column:
+    return _value("number", r"^\d{16,19}$")(span) & ~_is_card(span["value"])
+
+
+def _continues_word(span: Column) -> Column:
+    return (span["kind"] == "number") & span["before"].rlike(r"\p{L}\z")
+
+
 _PLAIN_FIGURES = r"^(\d+\.\d+|\d{4}-\d\d-\d\d|\d{1,3}([ .]\d{3})+|\(?\d{4} ?- ?\d{4})$"
 
 LABELERS = (
     Labeler("regex_well_formed", 1, 0.9, [lambda span: span["well_formed"]]),
     Labeler("regex_plain_figure", -1, 0.7, [_value("number", _PLAIN_FIGURES)]),
-    Labeler("gazetteer_person", 1, 0.8, [_name_with(GIVEN_NAMES), _name_with(SURNAMES)]),
+    Labeler("regex_failed_checksum", -1, 0.7, [_fails_checksum]),
+    Labeler("context_inside_word", -1, 0.9, [_continues_word]),
+    Labeler("gazetteer_given_name", 1, 0.8, [_name_with(GIVEN_NAMES)]),
+    Labeler("gazetteer_surname", 1, 0.8, [_name_with(SURNAMES)]),
     Labeler("gazetteer_impersonal", -1, 0.9, [_name_with(IMPERSONAL_WORDS)]),
     Labeler(
         "gazetteer_issuer",

@@ -1,12 +1,17 @@
 """Learning from votes instead of labels (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Both steps work on a tally: one row per distinct pattern, weighted by how often it occurs. Spark
-makes the tally from the whole corpus, and its size is bounded by the number of possible patterns.
+Both steps work on a tally that Spark has made: one row per distinct pattern, weighted by how often
+it occurs.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-_TOLERANCE = 1e-9
+# A labeler's presumed accuracy weighs as much as so many observed votes.
+PRIOR_VOTES = 50
+
+_TOLERANCE = 1e-7
 _MOST_STEPS = 500
 
 
@@ -15,39 +20,59 @@ def posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     return _sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
 
 
-def estimate_accuracies(
-    votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray, trust: float = 0.5
-) -> np.ndarray:
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, presumed: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
-    The `presumed` accuracies count as a share `trust` of each labeler's votes. That keeps one
-    which seldom meets the others from drifting, and equally so in a corpus of any size.
+    A lone vote says nothing about its labeler. So one that never meets another stays at what was
+    `presumed`, and for all others the corpus outweighs that as it grows.
     """
+    counts = counts * (np.abs(votes).sum(axis=1) > 1)
     accuracies, cast = presumed, counts @ np.abs(votes)
     for _ in range(_MOST_STEPS):
         positive = posterior(votes, accuracies)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
-        observed = np.where(cast > 0, right / np.maximum(cast, 1), presumed)
-        accuracies, before = trust * presumed + (1 - trust) * observed, accuracies
+        accuracies, before = (right + PRIOR_VOTES * presumed) / (cast + PRIOR_VOTES), accuracies
         if np.abs(accuracies - before).max() < _TOLERANCE:
             break
     return accuracies
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 0.01
-) -> np.ndarray:
-    """The weights of a ridge logistic regression on soft targets, by damped Newton steps."""
-    weights, ridge = np.zeros(features.shape[1]), penalty * np.eye(features.shape[1])
+    features: np.ndarray,
+    targets: np.ndarray,
+    counts: np.ndarray,
+    categories: Sequence[np.ndarray] = (),
+    penalty: float = 0.01,
+    category_penalty: float = 1.0,
+) -> list[np.ndarray]:
+    """Ridge logistic regression on soft targets, by damped Newton steps on one block at a time.
+
+    Returns the weights of the dense `features`, and for each column of `categories` a weight for
+    every value up to its greatest. The value 0 stands for a missing one, and weighs nothing.
+    """
+    dense, ridge = np.zeros(features.shape[1]), penalty * np.eye(features.shape[1])
+    tables, logits = [np.zeros(c.max(initial=0) + 1) for c in categories], np.zeros(len(targets))
+
+    def slopes_and_curvatures() -> tuple[np.ndarray, np.ndarray]:
+        chances = _sigmoid(logits)
+        return counts * (chances - targets), counts * chances * (1 - chances)
+
     for _ in range(_MOST_STEPS):
-        chances = _sigmoid(features @ weights)
-        slope = features.T @ (counts * (chances - targets)) + ridge @ weights
-        curvature = (features.T * counts * chances * (1 - chances)) @ features + ridge
-        step = np.linalg.solve(curvature, slope)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < _TOLERANCE:
+        before, (slope, curvature) = logits.copy(), slopes_and_curvatures()
+        hessian = (features.T * curvature) @ features + ridge
+        step = np.linalg.solve(hessian, features.T @ slope + ridge @ dense)
+        step /= max(1.0, np.abs(step).max())
+        dense -= step
+        logits -= features @ step
+        for values, table in zip(categories, tables):
+            slope, curvature = (np.bincount(values, x, len(table)) for x in slopes_and_curvatures())
+            step = ((slope + category_penalty * table) / (curvature + category_penalty)).clip(-1, 1)
+            step[0] = 0
+            table -= step
+            logits -= step[values]
+        if np.abs(logits - before).max(initial=0) < _TOLERANCE:
             break
-    return weights
+    return [dense, *tables]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from loadbay.llm.pii import find_pii, redact_pii
+from loadbay.llm.pii import SpanModel, find_pii, redact_pii, train_span_model
+from loadbay.llm.pii_labelers import LABELERS
 from loadbay.llm.queries import pii_spans
 from loadbay.llm.weak_supervision import estimate_accuracies, fit_logistic
 from tests.llm.corpora import ODD_ROWS, bag, prose, runs_python, sha256
@@ -113,6 +114,35 @@ def test_the_classifier_adds_what_was_planted_and_nothing_else(documents):
         assert {text[span.start : span.end] for span in row.spans} == cases[row.doc_id][1]
 
 
+def test_the_classifier_beats_a_majority_vote_on_held_out_spans(documents):
+    def cases(seed):
+        """A kind of id that no labeler knows, mostly after a word that one does know."""
+        dice = random.Random(seed)
+        ids = ["{}/{}/{}".format(*dice.sample(range(100, 999), 3)) for _ in range(6)]
+        forms = ["passport {}"] * 5 + ["{} still"]
+        decoys = [(f"about {dice.randrange(10**8, 10**9)}0 grains", set())]
+        no_card = next(n for _ in range(99) if not luhn(n := str(dice.randrange(10**15, 10**16))))
+        decoys.append((f"part {no_card}", set()))
+        return planted(seed) + [(f.format(value), {value}) for f, value in zip(forms, ids)] + decoys
+
+    def corpus_of(seeds):
+        some = [case for seed in seeds for case in cases(seed)]
+        rows = [(n, f"{prose(n, 8, 4000)} {sentence}") for n, (sentence, _) in enumerate(some)]
+        return rows, {(n, value) for n, (_, values) in enumerate(some) for value in values}
+
+    def found_by(model):
+        found = find_pii(documents(held_out), model).collect()
+        return {(n, held_out[n][1][span.start : span.end]) for n, spans in found for span in spans}
+
+    (training, _), (held_out, truth) = corpus_of(range(60)), corpus_of(range(100, 120))
+    learnt = train_span_model(documents(training))
+    votes = [labeler.vote for labeler in LABELERS for _ in labeler.clues]
+    assert len(truth - found_by(SpanModel({}, 0, votes, [], []))) == 20
+    assert (found := found_by(learnt)) <= truth and len(truth - found) <= 2
+    moves = [abs(learnt.accuracies[one.name] - one.presumed_accuracy) for one in LABELERS]
+    assert sum(move > 0.02 for move in moves) >= 2, "labelers that meet learn from each other"
+
+
 def test_redaction_keeps_every_row_and_column(documents):
     rows = [*ODD_ROWS, (1, "é Jane Doe, j@1.2.3.4 or +1 202 555 0100 😀"), (2, "a@b.example")]
     redacted = redact_pii(documents(rows))
@@ -127,14 +157,14 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
     truth = dice.choice([-1, 1], (50_000, 1))
     votes = truth * np.where(dice.random((50_000, 4)) < accuracies, 1, -1)
     tally, counts = np.unique(votes * (dice.random(votes.shape) < 0.7), axis=0, return_counts=True)
-    found = estimate_accuracies(tally, counts, np.full(4, 0.7), trust=0)
+    found = estimate_accuracies(tally, counts, np.full(4, 0.7))
     assert found == pytest.approx(accuracies, abs=0.02)
 
 
 def test_logistic_fit_recovers_weights():
     features, weights = np.random.default_rng(1).integers(0, 2, (64, 3)), np.array([2, -3, 0.5])
     targets = 1 / (1 + np.exp(-features @ weights))
-    assert fit_logistic(features, targets, np.full(64, 1000)) == pytest.approx(weights, abs=0.01)
+    assert fit_logistic(features, targets, np.full(64, 1000))[0] == pytest.approx(weights, abs=0.01)
 
 
 def test_empty_table(documents):
