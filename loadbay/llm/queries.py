@@ -14,7 +14,7 @@ from loadbay.llm.packing import pack_documents
 from loadbay.llm.pii import find_pii
 from loadbay.llm.pii_labelers import KINDS
 from loadbay.llm.quality import assess_quality
-from loadbay.llm.sharding import assign_shards
+from loadbay.llm.sharding import limit_for_readers, write_shards
 from loadbay.llm.simhash import near_copies
 from loadbay.llm.suffix_dedup import MIN_PASSAGE_WORDS, remove_repeats
 from loadbay.llm.warc import read_warc, resolve_revisits, write_warc
@@ -64,8 +64,9 @@ def suffix_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def hash_sharding(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's shard."""
-    return assign_shards(read_table(spark, corpus_dir))
+    """Every document's shard, after the shards have been written to the checkpoint folder."""
+    documents = read_table(spark, corpus_dir)
+    return write_shards(documents, scratch_path(spark, "shards"), limit_for_readers(documents))
 
 
 def pii_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def pii_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     ]
     certain = _listed(F.filter("spans", lambda span: span["certain"]))
     listings = F.sha2(certain, 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
-    return found.select("doc_id", *counts, *listings)
+    return found.select("doc_id", *counts, *listings, F.size("spans").cast("long").alias("n_spans"))
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -6,15 +6,17 @@ and settles several bits in each pass. The texts are shuffled once, and only if
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import checkpoint, whole_text
+from loadbay.llm.corpus import checkpoint, text_bytes, whole_text
 from loadbay.operators.joins import join_dimension
 
 SHARD_BYTES = 64 * 2**20
+FEWEST_SHARD_BYTES = 2**18
 
 HASH_BITS = 62
 _BITS_PER_PASS = 8
@@ -30,19 +32,31 @@ def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataF
     longer, or the repeats of one row. That gets a shard to itself, marked `oversized`. Other
     columns are ignored, and no rows give no rows.
     """
-    weighed = checkpoint(documents.select("doc_id", *_hash_and_size()))
-    return _located(weighed, weighed, shard_bytes).select("doc_id", "n_bytes", *_SHARD)
+    return _assigned(documents, shard_bytes)[0]
 
 
-def write_shards(documents: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
-    """Write a Parquet file per shard of `assign_shards` under the new folder `path`.
+def write_shards(documents: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write a Parquet file per shard under the new folder `path`, and return `assign_shards`.
 
     The files lie in folders named `shard=NAME`, and hold each row whole in a struct `document`.
     """
-    rows = documents.select(*_hash_and_size(), F.struct("*").alias("document"))
-    located = _located(rows, checkpoint(rows.drop("document")), shard_bytes)
+    assignment, locate = _assigned(documents, shard_bytes)
+    located = locate(documents.select(*_hash_and_size(), F.struct("*").alias("document")))
     ordered = located.repartition("shard").sortWithinPartitions("shard", "hash")
     ordered.select("shard", "document").write.partitionBy("shard").parquet(path)
+    return assignment
+
+
+def limit_for_readers(documents: DataFrame, readers: int = 64) -> int:
+    """`SHARD_BYTES`, halved until the corpus has about a shard for each of so many readers."""
+    share = max(text_bytes(documents) // readers, FEWEST_SHARD_BYTES)
+    return min(2 ** (share.bit_length() - 1), SHARD_BYTES)
+
+
+def _assigned(documents: DataFrame, limit: int) -> tuple[DataFrame, Callable]:
+    weighed = checkpoint(documents.select("doc_id", *_hash_and_size()))
+    locate = _directory(weighed, limit)
+    return locate(weighed).select("doc_id", "n_bytes", *_SHARD), locate
 
 
 def _hash_and_size() -> list[Column]:
@@ -54,8 +68,8 @@ def _prefix(depth: int | str) -> str:
     return f"shiftright(hash, {HASH_BITS} - {depth})"
 
 
-def _located(rows: DataFrame, weighed: DataFrame, limit: int) -> DataFrame:
-    """Look each row up in the directory, which is indexed by the leading bits of its hash.
+def _directory(weighed: DataFrame, limit: int) -> Callable[[DataFrame], DataFrame]:
+    """What looks rows up in the directory, which is indexed by the leading bits of their hash.
 
     The directory has about two slots per shard. A shallower bucket fills several slots, and the
     rare deeper ones share theirs, so two large texts with similar hashes cannot blow it up.
@@ -72,9 +86,13 @@ def _located(rows: DataFrame, weighed: DataFrame, limit: int) -> DataFrame:
         .groupBy("slot")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
-    slotted = join_dimension(rows.withColumn("slot", F.expr(_prefix(depth))), directory, "slot")
-    own = f"inline(filter(buckets, b -> b.prefix = {_prefix('b.depth')}))"
-    return slotted.selectExpr(*rows.columns, own)
+
+    def locate(rows: DataFrame) -> DataFrame:
+        slotted = join_dimension(rows.withColumn("slot", F.expr(_prefix(depth))), directory, "slot")
+        own = f"inline(filter(buckets, b -> b.prefix = {_prefix('b.depth')}))"
+        return slotted.selectExpr(*rows.columns, own)
+
+    return locate
 
 
 def _split_until_fit(weighed: DataFrame, limit: int, deepest: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import read_table
 from loadbay.llm.queries import hash_sharding
-from loadbay.llm.sharding import SHARD_BYTES, assign_shards, write_shards
+from loadbay.llm.sharding import assign_shards, limit_for_readers, write_shards
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
 
@@ -26,9 +26,10 @@ def brute_force(frame, limit):
     return expected
 
 
-def test_sample_corpus_with_the_default_limit(spark, corpus_dir):
-    expected = brute_force(read_table(spark, corpus_dir), SHARD_BYTES)
-    assert bag(hash_sharding(spark, corpus_dir)) == expected
+def test_sample_corpus_is_split_for_its_readers(spark, corpus_dir):
+    rows, found = read_table(spark, corpus_dir), hash_sharding(spark, corpus_dir)
+    assert bag(found) == brute_force(rows, limit_for_readers(rows))
+    assert len(bag(found, "shard")) >= 10
 
 
 @pytest.mark.parametrize("limit", [100_000, 6000])
