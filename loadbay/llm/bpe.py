@@ -100,6 +100,18 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     return texts(documents).mapInArrow(count, "doc_id long, n_tokens long")
 
 
+def encode_in_place(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`encode_documents` without any shuffle, for a corpus that has few repeats left to reuse."""
+    tokenizer = share(documents, ByteLevelBpe(tokenizer_path))
+
+    def encode(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            encoded = map(tokenizer.value.encode, block["text"].to_pylist())
+            yield with_columns(block, ids=pa.array([ids.astype(np.int32) for ids in encoded]))
+
+    return texts(documents).mapInArrow(encode, "doc_id long, ids array<int>")
+
+
 def content_chunks(text: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[bytes]:
     """Cut before each character at which the rolling hash of the last 16 bytes is low."""
     if len(text) <= _HASHED_BYTES:

@@ -13,19 +13,21 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.bpe import count_tokens
-from loadbay.llm.corpus import checkpoint
+from loadbay.llm.bpe import count_tokens, encode_in_place
+from loadbay.llm.corpus import Shelf, checkpoint
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 20_000
 
-_CUT = ("doc_id", "first_token", "n_tokens")
-_PACKED = ", ".join(f"{name} long" for name in ("sequence_id", "capacity", "position", *_CUT))
+_PLACE = ("sequence_id", "capacity", "position")
 _COPIES_AT_ONCE = 2**16
 
+# The pieces of a row that is repeated very often are listed in so many parts.
+_CUT_LISTS = 2**12
+
 
 def training_costs(
     lengths: Sequence[int] = LENGTHS, overhead: float = 64, attention_parity: int = 2**16
@@ -42,8 +44,37 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, **op
     return pack(count_tokens(documents, tokenizer_path), **options)
 
 
+def pack_texts(documents: DataFrame, tokenizer_path: str | None = None, **options) -> DataFrame:
+    """`pack_encoded` of the whole texts, each of which is encoded once."""
+    encoded = Shelf(documents.sparkSession).put(encode_in_place(documents, tokenizer_path))
+    return pack_encoded(encoded, **options)
+
+
+def pack_encoded(encoded: DataFrame, **options) -> DataFrame:
+    """`pack` a stored table of `doc_id` and token `ids`, and give each piece its own `ids`.
+
+    Rows whose id is null or shared are told apart by their tokens, and null `ids` are none.
+    """
+    keyed = encoded.selectExpr(
+        "bigint(doc_id) AS doc_id", "coalesce(ids, array()) AS ids", "xxhash64(ids) AS content"
+    )
+    placed = pack(keyed.withColumn("n_tokens", F.size("ids")), also=["content"], **options)
+    cut = F.struct(*(name for name in placed.columns if name != "content"))
+    name = F.struct("doc_id", "content").alias("name")
+    cuts = placed.groupBy(name, F.pmod(F.shiftright("sequence_id", 32), F.lit(_CUT_LISTS)))
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    once = keyed.select(name, "ids").withColumn("copy", copy).where("copy = 1")
+    pieces = once.join(cuts.agg(F.collect_list(cut).alias("cuts")).hint("merge"), "name")
+    own = "slice(ids, int(cut.first_token) + 1, int(cut.n_tokens))"
+    filled = pieces.selectExpr(f"inline(transform(cuts, cut -> struct(cut, {own} AS ids)))")
+    return filled.select("cut.*", "ids")
+
+
 def pack(
-    sizes: DataFrame, costs: Mapping[int, float] | None = None, pool_pieces: int = POOL_PIECES
+    sizes: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pool_pieces: int = POOL_PIECES,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Place rows of `doc_id` and `n_tokens` in sequences whose lengths are the keys of `costs`.
 
@@ -52,15 +83,16 @@ def pack(
 
     A row with no tokens, or a null or negative number of them, gets one result row with no
     sequence. Null ids and each repeat of a row are packed like any other. Ties go by id, so the
-    result does not depend on partitioning. Other columns are ignored; no rows give no rows.
+    result does not depend on partitioning. Integer columns named in `also` go along with the id,
+    and others are ignored. No rows give no rows.
     """
     costs = dict(training_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
     longest = max(costs)
     tallies = checkpoint(
-        sizes.selectExpr("bigint(doc_id) AS doc_id", "greatest(bigint(n_tokens), 0L) AS total")
-        .groupBy("doc_id", "total")
+        sizes.selectExpr("bigint(doc_id) doc_id", "greatest(bigint(n_tokens), 0L) total", *also)
+        .groupBy("doc_id", "total", *also)
         .agg(F.count("*").alias("copies"))
     )
     n_pieces = tallies.selectExpr(f"sum(copies * ceil(total / {longest}))").first()[0] or 1
@@ -73,25 +105,23 @@ def pack(
             "doc_id",
             "first_token",
             f"least(total - first_token, {longest}) AS n_tokens",
+            *also,
         )
     )
-    packed = pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(costs, pool), _PACKED)
-    empty = rows.where("total = 0").selectExpr("doc_id", "0L AS first_token", "0L AS n_tokens")
+    schema = ", ".join(f"{name} long" for name in (*_PLACE, *pieces.columns[1:]))
+    packed = pieces.groupBy("pool").applyInArrow(lambda pool: _pack_pool(costs, pool), schema)
+    empty = rows.where("total = 0").selectExpr("doc_id", "0L first_token", "0L n_tokens", *also)
     return packed.unionByName(empty, allowMissingColumns=True)
 
 
-def fill_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """The sequences that `pack` planned: `sequence_id`, `ids` padded to its length, and `starts`.
+def fill_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences of `pack_encoded`: `sequence_id`, `ids` padded to its length, and `starts`.
 
-    `encoded` holds the `ids` of each `doc_id`, which here must be a key that is never null.
     `starts` are the positions at which a piece begins, across which nothing should attend.
     """
-    pieces = placements.where("n_tokens > 0").select("sequence_id", "capacity", "position", *_CUT)
-    cuts = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*pieces.columns)).alias("cuts"))
-    placed = encoded.select("doc_id", "ids").join(cuts, "doc_id").selectExpr("ids", "inline(cuts)")
     in_order = "sort_array(collect_list(struct(position, ids))) AS pieces"
     return (
-        placed.withColumn("ids", F.expr("slice(ids, int(first_token) + 1, int(n_tokens))"))
+        pieces.where("n_tokens > 0")
         .groupBy("sequence_id", "capacity")
         .agg(F.expr(in_order), F.sum("n_tokens").alias("used"))
         .selectExpr(
@@ -130,13 +160,13 @@ def _numbered_copies(tallies: DataFrame) -> DataFrame:
     """A row per `copy`, so that the repeats of one row spread over all pools."""
     batches = tallies.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_AT_ONCE}L)) AS low")
     numbers = f"sequence(low, least(copies, low + {_COPIES_AT_ONCE - 1}))"
-    return batches.selectExpr("doc_id", "total", f"explode({numbers}) AS copy")
+    return batches.selectExpr("* EXCEPT (copies, low)", f"explode({numbers}) AS copy")
 
 
 def _pack_pool(costs: Mapping[int, float], pool: pa.Table) -> pa.Table:
-    ties = [("doc_id", "ascending"), ("first_token", "ascending")]
+    ties = [(name, "ascending") for name in pool.column_names if name != "n_tokens"]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     sequences, capacities, offsets = np.array(best_fit(pool["n_tokens"].to_pylist(), costs)).T
     sequence_ids = pool["pool"].to_numpy() << 32 | sequences
-    placed = {"sequence_id": sequence_ids, "capacity": capacities, "position": offsets}
-    return pa.table(placed | {name: pool[name] for name in _CUT})
+    placed = dict(zip(_PLACE, (sequence_ids, capacities, offsets)))
+    return pa.table(placed | {name: pool[name] for name in pool.column_names[1:]})

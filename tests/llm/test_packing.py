@@ -11,6 +11,7 @@ from loadbay.llm.packing import (
     fill_sequences,
     pack,
     pack_documents,
+    pack_encoded,
     training_costs,
 )
 from loadbay.llm.queries import best_fit_packing
@@ -89,14 +90,20 @@ def test_repeats_of_one_row_spread_over_pools_whatever_the_partitioning(spark):
 def test_sequences_are_filled_as_planned(spark):
     rows = [(1, list(range(10, 20))), (2, [20, 21, 22]), (3, [])]
     encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
-    placements = pack(encoded.selectExpr("doc_id", "size(ids) AS n_tokens"), {6: 6, 8: 8})
-    filled = fill_sequences(placements, encoded, pad_id=0).sort("sequence_id").collect()
+    pieces = pack_encoded(encoded, costs={6: 6, 8: 8})
+    filled = fill_sequences(pieces, pad_id=0).sort("sequence_id").collect()
     assert [(row.ids, row.starts) for row in filled] == [
         ([10, 11, 12, 13, 14, 15, 16, 17], [0]),
         ([20, 21, 22, 18, 19, 0], [0, 3]),
     ]
 
 
+def test_null_shared_and_repeated_ids_each_get_their_own_tokens(spark):
+    rows = [(None, [1, 2]), (None, [3, 4]), (1, [5, 6]), (1, [7, 8]), (1, [7, 8]), (2, None)]
+    pieces = pack_encoded(spark.createDataFrame(rows, "doc_id long, ids array<int>")).collect()
+    assert Counter((p.doc_id, *p.ids) for p in pieces) == Counter((n, *(i or ())) for n, i in rows)
+
+
 def test_odd_and_long_rows(documents):
     rows = documents([*ODD_ROWS, (1, prose(1, 50_000))])
     assert_valid(pack_documents(rows).collect(), count_tokens(rows).collect())

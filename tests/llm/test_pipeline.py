@@ -1,8 +1,10 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from loadbay.llm.bpe import decode_documents
 from loadbay.llm.corpus import checkpoint
-from loadbay.llm.tokenizer import ByteLevelBpe
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
 
@@ -21,10 +23,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents):
         assert bag(docs, "doc_id") == Counter(row[:1] for row in clean + others)
     texts = dict(docs.select("doc_id", "text").collect())
     assert texts == {row[0]: row[1] for row in clean} | {None: prose(73, 300) + " [EMAIL]"}
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").groupBy("doc_id").sum("n_tokens")
-    tokenizer = ByteLevelBpe()
-    tokens = {doc_id: len(tokenizer.encode(text.encode())) for doc_id, text in texts.items()}
-    assert dict(packed.collect()) == tokens
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    in_order = F.expr("flatten(sort_array(collect_list(struct(first_token, ids))).ids) AS ids")
+    assert dict(decode_documents(pieces.groupBy("doc_id").agg(in_order)).collect()) == texts
 
 
 def test_sample_corpus_loses_its_copies_and_little_else(spark, corpus_dir, corpus):
