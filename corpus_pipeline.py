@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.llm.corpus import checkpoint, read_table
 from loadbay.llm.exact_dedup import drop_exact_copies
-from loadbay.llm.packing import pack_documents
+from loadbay.llm.packing import pack_texts
 from loadbay.llm.pii import redact_pii
 from loadbay.llm.quality import drop_low_quality
 from loadbay.llm.simhash import drop_near_copies
@@ -35,8 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a training sequence; one result row per piece."""
-    return pack_documents(docs)
+    """Place every token of every row in a training sequence; a row per piece, with its ids."""
+    return pack_texts(docs)
 
 
 STAGES = [
