@@ -48,7 +48,7 @@ def _part(first: str, length: str) -> str:
 
 
 def _uncovered(candidates: DataFrame, cover_percent: int) -> DataFrame:
-    """Counts never grow with length, so a phrase that is covered is so by one just a word longer."""
+    """Counts never grow with length, so it is enough to look at phrases one word longer."""
     inner = f"explode(array({_part('1', 'n_words - 1')}, {_part('2', 'n_words')})) AS phrase"
     inside = candidates.where("n_words > 2").selectExpr("lang", inner, "a")
     covers = summarise(inside, _PHRASE, "max(a) AS cover")

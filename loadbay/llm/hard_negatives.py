@@ -53,7 +53,7 @@ class Mining:
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()
 ) -> DataFrame:
-    """From rows of `vec_id`, `embedding` and `label`, the hard negatives of each anchor's positives.
+    """From rows of `vec_id`, `embedding` and `label`, each anchor's positives with their negatives.
 
     The positives are the best rows with the anchor's label and another id. For each, the negatives
     are the best rows of other labels in its window of scores, which is empty below zero. Ties go to
@@ -124,7 +124,8 @@ def _windows(positives: DataFrame, mining: Mining) -> DataFrame:
         return f"bigint(greatest(least({exact}, {_HIGHEST}), {_LOWEST}))"
 
     low, high = bound("ceil", mining.min_percent), bound("floor", mining.max_percent)
-    ranked = f"sort_array(collect_list(struct(rank, struct({low} AS low, {high} AS high) AS bounds)))"
+    bounds = f"struct({low} AS low, {high} AS high) AS bounds"
+    ranked = f"sort_array(collect_list(struct(rank, {bounds})))"
     by_anchor = positives.withColumnRenamed("asker", "row")
     return summarise(by_anchor, ["row"], f"{ranked}.bounds AS windows")
 

@@ -52,7 +52,7 @@ class KneserNey:
 
 
 def train(rows: DataFrame, order: int, layout: Layout = Layout()) -> KneserNey:
-    """Count a model of the distinct word sequences in a binary `text` column, to score others by."""
+    """Count a model of the distinct word sequences in a binary `text` column, and keep it."""
     corpus = _Corpus(rows, layout)
     sums, tallies = corpus.count(order, keep_arrays=True)
     arrays = [level.where("block IS NULL").select(*ARRAYS.names) for level in sums]
@@ -110,12 +110,13 @@ class _Corpus:
 
     def by_shard(self, order: int, arrays: DataFrame, answer: Callable) -> DataFrame:
         """What `answer` makes of each range's keys of one order, and its rows among `arrays`."""
-        blocks = self._blocks.select("block", "vocabulary", *(("chain", "lengths") if order > 1 else ()))
+        blocks = self._blocks.drop("texts", *(() if order > 1 else ("chain", "lengths")))
         parts = []
         for number in range(self._passes):
             ask = partial(_keys, order, self.shards, self._passes, number)
             asked = blocks.mapInArrow(ask, from_arrow_schema(ARRAYS))
-            answers = _cogrouped(asked, self._pass(arrays, "shard", number), "shard", answer, ARRAYS)
+            held = self._pass(arrays, "shard", number)
+            answers = _cogrouped(asked, held, "shard", answer, ARRAYS)
             parts.append(self._put(answers, "block"))
         return reduce(DataFrame.union, parts)
 
@@ -155,7 +156,8 @@ def _cogrouped(
         made = work(ours, theirs) if len(ours) else []
         return pa.Table.from_batches([batch.cast(schema) for batch in made], schema)
 
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(both, from_arrow_schema(schema))
+    groups = left.groupBy(key).cogroup(right.groupBy(key))
+    return groups.applyInArrow(both, from_arrow_schema(schema))
 
 
 def _tally(sums: DataFrame) -> Tally:
@@ -168,11 +170,12 @@ def _tokenise(layout: Layout, batches: Batches) -> Batches:
     for number, block in numbered_blocks(batches, layout.block_bytes):
         words = split_words(block["text"])
         vocabulary, chain = tokenised(words)
-        hashed = np.split(Grams(vocabulary, chain, words.counts).keys(1), (words.counts + 2).cumsum())
+        hashes = Grams(vocabulary, chain, words.counts).keys(1)
+        hashed = np.split(hashes, (words.counts + 2).cumsum())
         digests = pa.array(map(xxhash.xxh3_128_digest, hashed[:-1]), pa.binary())
         measures = measure(block["text"], words)
         texts = with_columns(block, **measures, spelled=count_spelled(words), digest=digests)
-        lists = {"vocabulary": vocabulary, "lengths": words.counts, "texts": texts.to_struct_array()}
+        lists = dict(vocabulary=vocabulary, lengths=words.counts, texts=texts.to_struct_array())
         lists = {name: one_list(values) for name, values in lists.items()}
         yield pa.record_batch({"block": [number], "chain": [chain], **lists})
 
@@ -185,7 +188,8 @@ def _grams(block: pa.Table | pa.RecordBatch) -> tuple[int, Grams]:
 
 def _keys(order: int, shards: int, passes: int, turn: int, batches: Batches) -> Batches:
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        keys = _grams(block)[1].keys(order) if order > 1 else block["vocabulary"][0].values.to_numpy()
+        words = block["vocabulary"][0].values.to_numpy()
+        keys = _grams(block)[1].keys(order) if order > 1 else words
         keys = np.sort(keys[shard_of(keys, shards) % passes == turn])
         keys = keys[np.diff(keys, prepend=keys[:1] ^ 1) != 0]
         yield by_shard(block["block"][0].as_py(), keys, shards, keys=keys)

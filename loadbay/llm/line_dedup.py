@@ -27,13 +27,13 @@ MIN_LINES = 2
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks average `chunk_lines` lines that are not blank; `window_lines` decide each boundary."""
+    """Chunks average `chunk_lines` lines, blank ones aside; `window_lines` decide each boundary."""
 
     chunk_lines: int = 3
     window_lines: int = 2
 
     def chunks(self, lines: Column, solid: Column) -> Column:
-        """The `place` among the `solid` line numbers at which each chunk starts, and its `length`."""
+        """Each chunk's first `place` among the `solid` line numbers, and its `length`."""
 
         def ends_chunk(hashes: Column, place: Column) -> Column:
             # A gear hash: each line's hash is shifted one bit further for every line after it.
@@ -97,7 +97,8 @@ def remove_repeated_chunks(
 
     both = chunks.selectExpr("*", "true AS is_chunk").union(edges.selectExpr("*", "false"))
     listed = F.collect_set(F.struct("place", "length", "is_first", "is_chunk")).alias("repeats")
-    marked = rows.join(checkpoint(both.groupBy("row_key").agg(listed)).hint("merge"), "row_key", "left")
+    by_row = checkpoint(both.groupBy("row_key").agg(listed))
+    marked = rows.join(by_row.hint("merge"), "row_key", "left")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     marked = marked.withColumn("spares_first", F.lit(keep_first) & (copy == 1))
     surplus = F.expr("filter(coalesce(repeats, array()), r -> NOT (r.is_first AND spares_first))")
@@ -177,7 +178,8 @@ def _without(surplus: Column, chunking: Chunking, lines: Column, solid: Column)
 
     def outcome(staying: Column) -> Column:
         kept = F.transform(staying, lambda number: F.get(lines, number))
-        removed, chunks = F.size(lines) - F.size(staying), F.filter(surplus, lambda r: r["is_chunk"])
+        removed = F.size(lines) - F.size(staying)
+        chunks = F.filter(surplus, lambda stretch: stretch["is_chunk"])
         return F.struct(
             F.array_join(kept, "\n").alias("text"),
             F.size(lines).alias("n_lines"),

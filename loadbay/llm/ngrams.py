@@ -1,4 +1,4 @@
-"""The n-grams of one block of texts: what they add to a Kneser-Ney model, and what they cost in it."""
+"""The n-grams of one block of texts: what they add to a Kneser-Ney model, and cost in it."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -109,7 +109,8 @@ class Grams:
         for order in range(len(model), 0, -1):
             shorter = self._placed(order - 1)
             before = [places[self._previous] for places in shorter]
-            share, rest, added = self._step(*model[order - 1], own, contexts[order - 1], before, added)
+            (grams, tally), context = model[order - 1], contexts[order - 1]
+            share, rest, added = self._step(grams, tally, own, context, before, added)
             chance, weight, own = chance + weight * share, weight * rest, shorter
         uniform = 1 / (sum(model[0][1].seen) + 1)
         chances = chance + weight * uniform, share + rest * uniform
@@ -122,7 +123,13 @@ class Grams:
         return places.astype(np.int32), apart.astype(np.int32)
 
     def _step(
-        self, grams: Columns, tally: Tally, own: Sequence, contexts: Columns, before: Sequence, added
+        self,
+        grams: Columns,
+        tally: Tally,
+        own: Sequence[np.ndarray],
+        contexts: Columns,
+        before: Sequence[np.ndarray],
+        added: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One order's discounted share and the rest that it leaves to the next lower one.
 

@@ -1,7 +1,7 @@
 """Quality filtering: two plain rules, then each language's band of n-gram perplexity.
 
 Text that the corpus's own language model finds far stranger than is usual for its language is
-noise: symbol soup, menus, another language. Text that it finds far too easy is filler or a template.
+noise: symbol soup, menus, another language. Text that is far too easy is filler or a template.
 """
 
 from dataclasses import dataclass
@@ -30,8 +30,8 @@ class Band:
     They lie on both sides of the median, by `spreads` times its distance to the third quartile and
     by `min_margin` bits at least. Copies must not move them, however many they are. So texts that
     differ only in white space count once. Texts that the model knows by heart, as it does a cluster
-    of near copies, count only in a language that has no others: they cost less than `by_heart` times
-    what their words cost out of context.
+    of near copies, count only in a language that has no others: they cost less than `by_heart`
+    times what their words cost out of context.
     """
 
     spreads: float = 4.0

@@ -1,10 +1,10 @@
 """Removal of long repeated strings, found exactly with a distributed sparse suffix array.
 
 Splitters drawn from a sample range-partition the anchored suffixes (see `suffix_sort`) by their
-leading tokens, and those with equal leads by their place, so every range gets the same share however
-common a lead is. A suffix travels as a fragment, the stretch of text that its windows cover. A range
-is read in buckets of bounded size. Each is sorted by multikey quicksort, and neighbours in that
-order reveal the repeats.
+leading tokens, and those with equal leads by their place, so every range gets the same share
+however common a lead is. A suffix travels as a fragment, the stretch of text that its windows
+cover. A range is read in buckets of bounded size. Each is sorted by multikey quicksort, and
+neighbours in that order reveal the repeats.
 
 Only a bucket's first and last lead can go on beyond it. One fragment for each of their distinct
 windows is compared across those boundaries in a further sweep, with longer leads and new splitters.
@@ -133,15 +133,16 @@ def _repeats(rows: DataFrame, windows: int, anchoring: Anchoring, bucket_bytes:
     length, width, _ = anchoring
     bucket_bytes = max(bucket_bytes, _FEWEST_FRAGMENTS_PER_BUCKET * 2 * length * width)
     waiting, stretches, found = rows.selectExpr("id", "content", "0 AS start", "text"), 0, []
-    while windows:
+    while windows or not found:
         fragments = min(stretches + math.ceil(2 * windows / (anchoring.stride + 1)), windows)
         judged = checkpoint(_sweep(waiting, windows, fragments, anchoring, bucket_bytes))
         found.append(judged.where("length(text) = 0").drop("text"))
         crossing = judged.where("length(text) > 0")
-        stretches, windows = crossing.selectExpr("count(*)", f"sum(end - start - {length - 1})").first()
+        left = crossing.selectExpr("count(*)", f"sum(end - start - {length - 1})")
+        stretches, windows = left.first()
         waiting = crossing.drop("end")
         anchoring = anchoring._replace(stride=math.ceil(anchoring.stride / _STRIDE_SHRINKS))
-    return reduce(DataFrame.union, found, rows.selectExpr("id", "content", "0 start", "0 end").limit(0))
+    return reduce(DataFrame.union, found)
 
 
 def _sweep(

@@ -33,7 +33,8 @@ def brute_force(rows, every, mining=Mining()):
     expected = Counter()
     for anchor, own, own_label in (row for row in vectors if row[0] % every == 0):
         scores = [(sum(map(int.__mul__, own, v)), n, label == own_label) for n, v, label in vectors]
-        scores = sorted((s for s in scores if -(2**63) <= s[0] < 2**63), key=lambda s: (-s[0], s[1]))
+        scores = [entry for entry in scores if -(2**63) <= entry[0] < 2**63]
+        scores.sort(key=lambda entry: (-entry[0], entry[1]))
         positives = [(score, n) for score, n, alike in scores if alike and n != anchor]
         for place, (best, positive) in enumerate(positives[: mining.positives], 1):
             window = range(mining.min_percent * best, mining.max_percent * best + 1)

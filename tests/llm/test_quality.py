@@ -92,7 +92,8 @@ def plain_verdicts(rows):
         fresh = [own for _, other, *own in passing if other == lang and own[0] >= own[1] / 2]
         medians, quartiles = np.percentile(np.round(fresh, 2), [50, 75], axis=0)
         off, word_off = ([bits, word_bits] - medians) / np.maximum(4 * (quartiles - medians), 1.5)
-        yield doc_id, not plain_measures(text)[-1] and off <= 1 and (off >= -1 or abs(word_off) <= 1)
+        is_usual = off <= 1 and (off >= -1 or abs(word_off) <= 1)
+        yield doc_id, is_usual and not plain_measures(text)[-1]
 
 
 def test_measures_of_the_sample_corpus(spark, corpus_dir, corpus):

@@ -4,6 +4,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,8 +43,10 @@ def plain_passages(rows, length):
     runs = [list(zip(*(text.split()[skip:] for skip in range(length)))) for text in texts]
     counts = Counter(run for own in runs for run in own)
     for text, own in zip(texts, runs):
-        words, inside = [word.span() for word in re.finditer(rb"\S+", text)], np.zeros(len(text), bool)
-        repeated = {start + k for start, run in enumerate(own) if counts[run] > 1 for k in range(length)}
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        starts = (start for start, run in enumerate(own) if counts[run] > 1)
+        repeated = {start + k for start in starts for k in range(length)}
+        inside = np.zeros(len(text), bool)
         for place in repeated:
             inside[words[place][0] : words[place + (place + 1 in repeated)][1]] = True
         yield inside
@@ -114,7 +117,7 @@ def test_leads_that_run_across_buckets(documents, length):
 def test_a_lead_of_a_third_of_the_rows_is_spread_over_the_ranges(documents):
     rows = [(n, prose(n, 150) if n % 3 else prose(0, 150) + f" {n}") for n in range(600)]
     stretches = texts(documents(rows), row_key()).selectExpr("row_key.*", "0 AS start", "text")
-    anchoring, (block,) = Anchoring.widest(400, 1), stretches.toArrow().combine_chunks().to_batches()
+    anchoring, block = Anchoring.widest(400, 1), pa.concat_batches(stretches.toArrow().to_batches())
     keys = [key for key, _ in _fragments(anchoring, block)]
     splitters = _splitters(stretches, len(keys), 40, anchoring)
     shares = Counter(bisect_right(splitters, key) for key in keys)
