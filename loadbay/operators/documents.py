@@ -119,7 +119,7 @@ def create_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) ->
     """Per carton number, the document that its creates update or insert and the cartons tracked."""
     holders = _outbound(cartons, standings).groupBy(NUMBER).count()
     return (
-        standings.join(_newest_labels(docs, standings), NUMBER, "left")
+        standings.join(newest_labels(docs, standings), NUMBER, "left")
         .join(holders, NUMBER, "left")
         .selectExpr(
             NUMBER,
@@ -171,7 +171,7 @@ def cancel_effects(standings: DataFrame, docs: DataFrame, cartons: DataFrame) ->
 
 def replayed_cartons(standings: DataFrame, docs: DataFrame, cartons: DataFrame) -> DataFrame:
     """Every outbound carton's tracking number and label documents after all events."""
-    numbers = standings.join(_newest_labels(docs), NUMBER, "full").selectExpr(
+    numbers = standings.join(newest_labels(docs), NUMBER, "full").selectExpr(
         f"{NUMBER} AS tc_lpn_id",
         "creates + cancels AS events",
         "wipes AS wiped",
@@ -207,7 +207,7 @@ def with_earlier_events(rows: DataFrame, responses: DataFrame, docs: DataFrame)
     )
     timeline = asking.unionByName(happening, allowMissingColumns=True)
     informed = with_running_max(timeline, [NUMBER], ["moment", "turn", "tie_break"], latest)
-    voided = _newest_labels(docs, rows).where(f"(stat_code < {codes.VOID_DOC}) IS NOT TRUE")
+    voided = newest_labels(docs, rows).where(f"(stat_code < {codes.VOID_DOC}) IS NOT TRUE")
     voided = voided.selectExpr(NUMBER, "true AS voided")
     in_vain = "(voided AND last_cancel IS NULL)"
     marked = lookup(informed.where("turn = 0"), voided, [NUMBER], ["feed_id"], keyed_like=rows)
@@ -222,13 +222,13 @@ def with_earlier_events(rows: DataFrame, responses: DataFrame, docs: DataFrame)
 def label_changes(
     standings: DataFrame, docs: DataFrame, as_of: datetime, ids_above: int
 ) -> DataFrame:
-    """The document rows to write so that the table shows the `news`; `gone` marks deletions.
+    """The documents to 'insert', 'update' or 'delete', by `change`, so that they show the `news`.
 
     A number whose documents already show them is left alone, so writing twice changes nothing.
     """
     as_new = " AND ".join(f"{name} = {value}" for name, value in NEW_LABEL.items())
     due = (
-        standings.join(_newest_labels(docs, standings), NUMBER, "left")
+        standings.join(newest_labels(docs, standings), NUMBER, "left")
         .selectExpr("*", "doc_url = label_url AND doc_via <=> ship_via AS shown")
         .where(f"(shown AND (NOT wipes OR (doc_count = 1 AND {as_new}))) IS NOT TRUE")
     )
@@ -245,26 +245,30 @@ def label_changes(
         *(f"IF(is_new, {new}, {name}) AS {name}" for name, new in NEW_LABEL.items()),
         f"IF(is_new, {instant(as_of)}, created_dttm) AS created_dttm",
         f"{instant(as_of)} AS last_updated_dttm",
-        "false AS gone",
+        "IF(is_new, 'insert', 'update') AS change",
     )
     return upserts.unionByName(
-        deletions.selectExpr("doc_id", "true AS gone"), allowMissingColumns=True
+        deletions.selectExpr("doc_id", "'delete' AS change"), allowMissingColumns=True
     )
 
 
 def tracking_changes(standings: DataFrame, cartons: DataFrame) -> DataFrame:
-    """The outbound cartons whose tracking number the standings change, with the new one."""
+    """lpn_id and new tracking_nbr of the outbound cartons whose own the standings change."""
     decided = standings.where("tracking_nbr IS NOT NULL OR wipes").selectExpr(
         f"{NUMBER} AS tc_lpn_id", "tracking_nbr AS new_tracking"
     )
     return (
         lookup(cartons.where(OUTBOUND), decided, ["tc_lpn_id"], ["lpn_id"], "inner")
         .where("tracking_nbr IS DISTINCT FROM new_tracking")
-        .drop("tracking_nbr")
-        .withColumnRenamed("new_tracking", "tracking_nbr")
+        .selectExpr("lpn_id", "new_tracking AS tracking_nbr")
     )
 
 
+def newest_labels(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Per carton number, or at least each `wanted` one, its newest label and its doc_count."""
+    return last_by(_labels(docs, wanted), [NUMBER], "doc_id", _DOC_DETAILS, "count(*) AS doc_count")
+
+
 def trailer_reports(manifests: DataFrame, shipments: DataFrame) -> DataFrame:
     """A document for each report in a successful manifest; `is_known` tells if its shipment is."""
     vias = shipments.selectExpr("tc_shipment_id", "shipment_id", "assigned_ship_via")
@@ -287,9 +291,5 @@ def _labels(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     return labels if wanted is None else prefilter(labels, wanted, NUMBER)
 
 
-def _newest_labels(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    return last_by(_labels(docs, wanted), [NUMBER], "doc_id", _DOC_DETAILS, "count(*) AS doc_count")
-
-
 def _outbound(cartons: DataFrame, wanted: DataFrame) -> DataFrame:
     return prefilter(cartons.where(OUTBOUND).withColumnRenamed("tc_lpn_id", NUMBER), wanted, NUMBER)

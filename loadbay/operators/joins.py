@@ -33,6 +33,18 @@ def join_dimension(
     return lookup(rows, dimension, keys, row_id, how) if row_id else rows.join(dimension, keys, how)
 
 
+def with_patches(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, with the other columns of their key's one patch in place of their own, even null.
+
+    The grouping shows Catalyst that no key comes twice, so it drops the join from every plan that
+    reads none of the patched columns.
+    """
+    patched = [name for name in patches.columns if name not in key]
+    by_key = patches.groupBy(*key).agg(F.max(F.struct(*patched)).alias("patch"))
+    current = {name: F.expr(f"IF(patch IS NULL, {name}, patch.{name})") for name in patched}
+    return join_dimension(rows, by_key, list(key)).withColumns(current).select(*rows.columns)
+
+
 def pick_by_id(rows: DataFrame, ids: DataFrame, key: str) -> Iterator[DataFrame]:
     """The bulky rows that have one of the numeric ids, in portions, without shuffling any row.
 

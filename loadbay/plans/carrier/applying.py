@@ -22,6 +22,9 @@ from loadbay.sources.warehouse import Warehouse
 
 DOCUMENTS_LOCK = "documents"
 
+# The documents that jobs add are numbered above this, where no later export's ids will reach.
+OWN_DOC_IDS = 10**15
+
 # Every response that has been applied. It keeps each from being applied twice, and lets one that
 # comes late take its proper place among the others.
 CARTON_EVENTS = Table(
@@ -146,23 +149,41 @@ def apply_new(
     warehouse: Warehouse, contexts: Sequence[str], as_of: datetime, effects: Effects
 ) -> DataFrame:
     """Apply the responses of these contexts that no run has applied, and return their `effects`."""
+    with warehouse.lock(DOCUMENTS_LOCK):
+        return _apply(warehouse, _unapplied(warehouse, contexts), as_of, effects)
+
+
+def apply_to_new_export(warehouse: Warehouse, as_of: datetime) -> None:
+    """Apply the new creates and cancels, and earlier ones to rows that only this export has.
+
+    Earlier answers come from the journal and are not parsed again. They cause no write where the
+    tables already show them.
+    """
+    with warehouse.lock(DOCUMENTS_LOCK):
+        new = _unapplied(warehouse, [codes.CREATE_CONTEXT, codes.CANCEL_CONTEXT])
+        earlier = warehouse.stored(CARTON_EVENTS).read().where("outcome = 'ok'")
+        answers = new.unionByName(earlier, allowMissingColumns=True)
+        _apply(warehouse, answers, as_of, lambda standings, *_: standings)
+
+
+def _unapplied(warehouse: Warehouse, contexts: Sequence[str]) -> DataFrame:
+    """The responses of these contexts that are not in the journal; no others reach the parser."""
     journal = warehouse.stored(CARTON_EVENTS)
 
-    def unapplied(messages: DataFrame, is_recovery: bool) -> DataFrame:
+    def new(messages: DataFrame, is_recovery: bool) -> DataFrame:
         if journal.is_new():
             return messages
         keys = messages.selectExpr("req_resp_id", "1 AS seq_no", f"{is_recovery} AS is_recovery")
         portions = pick_by_id(messages, journal.unseen(keys), "req_resp_id")
         return reduce(DataFrame.union, map(materialize, portions), messages.limit(0))
 
-    with warehouse.lock(DOCUMENTS_LOCK):
-        parsed = []
-        if logged := set(contexts) - {codes.GET_LABEL_CONTEXT}:
-            wanted = f"msg_type = 'RESPONSE' AND {one_of('message_context', sorted(logged))}"
-            parsed.append(carton_responses(unapplied(warehouse.messages.where(wanted), False)))
-        if codes.GET_LABEL_CONTEXT in contexts:
-            parsed.append(label_answers(unapplied(warehouse.label_answers, True)))
-        return _apply(warehouse, reduce(DataFrame.unionByName, parsed), as_of, effects)
+    parsed = []
+    if logged := set(contexts) - {codes.GET_LABEL_CONTEXT}:
+        wanted = f"msg_type = 'RESPONSE' AND {one_of('message_context', sorted(logged))}"
+        parsed.append(carton_responses(new(warehouse.messages.where(wanted), False)))
+    if codes.GET_LABEL_CONTEXT in contexts:
+        parsed.append(label_answers(new(warehouse.label_answers, True)))
+    return reduce(DataFrame.unionByName, parsed)
 
 
 def _apply(
@@ -170,7 +191,8 @@ def _apply(
 ) -> DataFrame:
     """Write what the responses change, and return their `effects` on the tables as they were.
 
-    They enter the journal last, so none counts as applied before both tables show it.
+    Rows that exist get only a patch of the changed columns. The responses enter the journal last,
+    so none counts as applied before both tables show it.
     """
     docs, cartons, journal = warehouse.docs, warehouse.cartons, warehouse.stored(CARTON_EVENTS)
     spark = warehouse.spark
@@ -179,13 +201,12 @@ def _apply(
     )
     others = None if journal.is_new() else journal.read().join(parsed, journal.key, "left_anti")
     standings = materialize(documents.news(parsed, others))
-    new_docs = documents.label_changes(standings, docs, as_of, last_id)
-    new_cartons = documents.tracking_changes(standings, cartons)
+    new_tracking = documents.tracking_changes(standings, cartons)
     failed = parsed.where("seq_no = 1 AND outcome != 'ok'")
     together(
         spark,
-        lambda: warehouse.stored(LABEL_DOCS).merge(new_docs, delete_when="gone"),
-        lambda: warehouse.stored(CARTONS).merge(new_cartons),
+        lambda: _change_docs(warehouse, documents.label_changes(standings, docs, as_of, last_id)),
+        lambda: warehouse.stored(CARTONS.patches).merge(new_tracking),
         lambda: quarantine(warehouse, CARRIER_MESSAGES, failed.where("NOT is_recovery"), "outcome"),
         lambda: quarantine(warehouse, LABEL_RESPONSES, failed.where("is_recovery"), "outcome"),
     )
@@ -194,6 +215,18 @@ def _apply(
     return effects(standings, docs, cartons)
 
 
+def _change_docs(warehouse: Warehouse, changes: DataFrame) -> None:
+    changes = materialize(changes)
+    whole_rows = changes.where("change != 'update'")
+    together(
+        warehouse.spark,
+        lambda: warehouse.stored(LABEL_DOCS).merge(whole_rows, delete_when="change = 'delete'"),
+        lambda: warehouse.stored(LABEL_DOCS.patches).merge(changes.where("change = 'update'")),
+    )
+
+
 def _last_doc_id(warehouse: Warehouse) -> int:
-    reserved = warehouse.stored(TRAILER_REPORTS).read()
-    return highest(warehouse.docs.select("doc_id"), reserved.select("doc_id"))
+    """A deleted document's id stays taken while it has a patch, which a new one would inherit."""
+    tables = (warehouse.stored(t).read() for t in (LABEL_DOCS, LABEL_DOCS.patches, TRAILER_REPORTS))
+    taken = (rows.where(f"doc_id > {OWN_DOC_IDS}").select("doc_id") for rows in tables)
+    return max(highest(*taken), OWN_DOC_IDS)

@@ -16,6 +16,7 @@ class Table:
     With `many_partitions`, rows are gathered by `partition_by` before a write, since otherwise
     every task would leave a tiny file in every partition. A table that is `dated_by` a time, which
     must be the same whenever a key comes again, is partitioned by that time's day instead.
+    `patched` names the columns that jobs set while the rest of a row goes on following the export.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     partition_by: str | None = None
     many_partitions: bool = False
     dated_by: str | None = None
+    patched: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -34,6 +36,12 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @cached_property
+    def patches(self) -> "Table":
+        """The table of the values that jobs have given to the `patched` columns, by key."""
+        kept = StructType([self.schema[name] for name in (*self.key, *self.patched)])
+        return Table(f"{self.name}_patches", self.key, kept.toDDL())
+
     def conform(self, rows: DataFrame, *more: str) -> DataFrame:
         """The rows with this table's columns and types, and any further SQL columns."""
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -78,6 +86,7 @@ CARTONS = Table(
     weight decimal(13,4), shipped_dttm timestamp_ntz, last_updated_dttm timestamp_ntz,
     outpt_shipment_id string""",
     verbatim=("tc_lpn_id", "inbound_outbound_indicator"),
+    patched=("tracking_nbr",),
 )
 
 CARTON_LINES = Table(
@@ -109,6 +118,7 @@ LABEL_DOCS = Table(
     """doc_id bigint, object_id string, ship_via string, doc_type string, doc_url string,
     print_count int, stat_code int, created_dttm timestamp_ntz, last_updated_dttm timestamp_ntz""",
     verbatim=("doc_type",),
+    patched=("ship_via", "doc_url", "last_updated_dttm"),
 )
 
 COMMAND_FEED = Table(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from loadbay.operators.joins import with_patches
 from loadbay.sources import schemas
 from loadbay.sources.folders import Folder
 from loadbay.sources.locks import exclusive
@@ -63,7 +64,12 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of one of the export's tables."""
-        return self.stored(table).read() if self._store_dir else self.exported(table)
+        if not self._store_dir:
+            return self.exported(table)
+        rows = self.stored(table).read()
+        if not table.patched or (patches := self.stored(table.patches)).is_new():
+            return rows
+        return with_patches(rows, patches.read(), table.key)
 
     def stored(self, table: Table) -> StoredTable:
         """The table for writing. One that is part of the export starts out with those rows."""

@@ -20,7 +20,7 @@ def values(frame: DataFrame, *columns: str) -> list:
 
 
 def stored(spark, export, store: str, table: Table) -> DataFrame:
-    return Warehouse(spark, export, store).stored(table).read()
+    return Warehouse(spark, export, store).read(table)
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:

@@ -159,7 +159,7 @@ def test_creates_and_cancels_reach_the_tables_once(spark, export, store):
 
 
 def test_a_replay_that_stops_between_the_tables_ends_with_both_in_step(spark, awkward, store):
-    with stopped_before_committing(store, CARTONS):
+    with stopped_before_committing(store, CARTONS.patches):
         applying.label_state_replay(spark, awkward, store)
     applying.label_state_replay(spark, awkward, store)
     urls = defaultdict(list)
