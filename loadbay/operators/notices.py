@@ -5,6 +5,7 @@ copies of a notice that was delivered twice.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.functions.text import one_of
@@ -32,6 +33,10 @@ COUNTS = "(status = 'ok' AND created_dttm > invoice_date)"
 # The per-shipment figures that `sum_notices` gives.
 SUMS = ("lpn_notices", "asn_cartons", "lpn_qty", "po_notices", "po_qty")
 
+# What the log says of a notice, which may change between exports, and what its body says.
+LOG_COLUMNS = ("msg_type", "reference_id", "result_code", "is_msg_stored", "created_dttm")
+BODY_FACTS = ("has_asn", "first_shipment", "status", "cartons", "quantity", "raw_text")
+
 _QUANTITY = r"r'^-?[0-9]{1,5}\z'"
 
 _ASN = "tXML/Message/ASN"
@@ -50,12 +55,12 @@ _TOTAL_QUANTITY = "aggregate(lines.detail.qty, 0L, (n, q) -> n + coalesce(try_ca
 
 # An unreadable carton-level notice is marked, so that it is not tried again.
 _REFERENCE = f"""CASE WHEN NOT {NEEDS_REFERENCE} THEN reference_id
-                      WHEN size(asns) > 0 THEN get(asns, 0).shipment
+                      WHEN has_asn THEN first_shipment
                       WHEN msg_type = '{CARTON_NOTICE}' THEN 'ERROR' END"""
 
 _OUTCOME = f"""CASE WHEN NOT {NEEDS_REFERENCE} THEN 'kept'
-                    WHEN size(asns) = 0 THEN 'error'
-                    WHEN get(asns, 0).shipment IS NULL THEN 'no_id'
+                    WHEN NOT has_asn THEN 'error'
+                    WHEN first_shipment IS NULL THEN 'no_id'
                     ELSE 'filled' END"""
 
 _STATUS = f"""CASE
@@ -66,8 +71,8 @@ _STATUS = f"""CASE
     ELSE 'ok' END"""
 
 
-def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
-    """Each notice with its `lines`, status, filled reference and how that went; copies remain.
+def with_body_facts(messages: DataFrame, with_names: bool = False) -> DataFrame:
+    """The notices with their `lines` and `BODY_FACTS`, which depend on type and body alone.
 
     Only `with_names` does a line name its item or order, which no total needs. `raw_text` is the
     body of a notice that is not usable, and null for the others.
@@ -75,40 +80,39 @@ def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
     item, order = ({"name": "ItemName"}, {"name": "PurchaseOrderID"}) if with_names else ({}, {})
     carton = {"number": "LPNID", "details": Each("LPNDetail", _CARTON_LINE | item)}
     body = {"cartons": Each("LPN", carton), "details": Each("ASNDetail", _ORDER_LINE | order)}
+    cartons = "CAST(size(array_compact(array_distinct(lines.carton))) AS BIGINT)"
     notices = spread(messages.where(IS_NOTICE))
     return (
         with_xml_fields(notices, "xml_body", {"asns": Each(_ASN, _HEAD | body)})
         .selectExpr("*", f"explode(array({_LINES})) AS lines")
         .selectExpr(
-            "message_id",
-            "msg_type",
-            f"{_OUTCOME} AS outcome",
-            f"{_REFERENCE} AS reference_id",
-            "created_dttm",
+            "*",
+            "(size(asns) > 0) IS TRUE AS has_asn",
+            "get(asns, 0).shipment AS first_shipment",
             f"{_STATUS} AS status",
-            "lines",
+            f"IF(status = 'ok' AND msg_type = '{CARTON_NOTICE}', {cartons}, NULL) AS cartons",
+            f"IF(status = 'ok', {_TOTAL_QUANTITY}, NULL) AS quantity",
             "IF(status = 'ok', NULL, xml_body) AS raw_text",
         )
     )
 
 
+def with_reference(notices: DataFrame) -> DataFrame:
+    """Fill the reference_id of log rows with `BODY_FACTS`, and add how that went as `outcome`."""
+    return notices.withColumns({"outcome": F.expr(_OUTCOME), "reference_id": F.expr(_REFERENCE)})
+
+
+def read_notices(messages: DataFrame, with_names: bool = False) -> DataFrame:
+    """Each notice with its `lines`, status, filled reference and how that went; copies remain."""
+    shown = ("msg_type", "outcome", "reference_id", "created_dttm", "status", "lines", "raw_text")
+    return with_reference(with_body_facts(messages, with_names)).select("message_id", *shown)
+
+
 def message_totals(messages: DataFrame, *more_columns: str) -> DataFrame:
     """One row per notice with its status and, if usable, its cartons and quantity."""
-    cartons = "CAST(size(array_compact(array_distinct(lines.carton))) AS BIGINT)"
-    return (
-        read_notices(messages)
-        .selectExpr(
-            "message_id",
-            "msg_type",
-            "reference_id",
-            "created_dttm",
-            "status",
-            f"IF(status = 'ok' AND msg_type = '{CARTON_NOTICE}', {cartons}, NULL) AS cartons",
-            f"IF(status = 'ok', {_TOTAL_QUANTITY}, NULL) AS quantity",
-            *more_columns,
-        )
-        .distinct()
-    )
+    shown = ("msg_type", "reference_id", "created_dttm", "status", "cartons", "quantity")
+    read = with_reference(with_body_facts(messages))
+    return read.select("message_id", *shown, *more_columns).distinct()
 
 
 def flatten_lines(notices: DataFrame) -> DataFrame:
@@ -135,12 +139,11 @@ def kept_references(messages: DataFrame) -> DataFrame:
     )
 
 
-def possibly_about(messages: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The ids of the notices that refer to one of the shipments, or to none; no body is read."""
-    heads = messages.where(IS_NOTICE).select("message_id", "reference_id")
+def possibly_about(logged: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The log rows that refer to one of the shipments, or to none."""
     wanted = shipments.selectExpr(f"{SHIPMENT} AS reference_id", "true AS wanted")
-    marked = join_dimension(heads, wanted, "reference_id", row_id=["message_id"])
-    return marked.where(f"wanted OR {UNPLACED}").select("message_id")
+    marked = join_dimension(logged, wanted, "reference_id", row_id=["message_id"])
+    return marked.where(f"wanted OR {UNPLACED}").drop("wanted")
 
 
 def with_invoice_date(notices: DataFrame, shipments: DataFrame) -> DataFrame:

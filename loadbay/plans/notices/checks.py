@@ -6,7 +6,7 @@ from loadbay.codes import CARTON_NOTICE, ORDER_NOTICE
 from loadbay.operators import history, notices
 from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.shipments import SHIPMENT
-from loadbay.plans.notices.intake import quarantine_unreadable, read_once
+from loadbay.plans.notices.readings import notice_log, quarantine_unreadable, read_once
 from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.scratch import materialize
@@ -15,8 +15,8 @@ from loadbay.sources.warehouse import Warehouse
 
 def dated_notices(warehouse: Warehouse, dates: DataFrame, of_type: str = "true") -> DataFrame:
     """Readings `with_invoice_date`, among them all that concern the shipments in `dates`."""
-    readings = read_once(warehouse, notices.possibly_about(warehouse.notices.where(of_type), dates))
-    return notices.with_invoice_date(readings.where(of_type), dates)
+    wanted = notices.possibly_about(notice_log(warehouse).where(of_type), dates)
+    return notices.with_invoice_date(read_once(warehouse, wanted), dates)
 
 
 def notice_sums(warehouse: Warehouse, job: str, due: DataFrame, of_type: str = "true") -> DataFrame:

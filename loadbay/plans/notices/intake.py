@@ -3,28 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.operators import notices
-from loadbay.operators.joins import among, pick_by_id
+from loadbay.operators.joins import among
+from loadbay.plans.notices.readings import notice_log, quarantine_unreadable, read_once
 from loadbay.plans.together import together
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import ASN_MESSAGES, Table
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
-# Checks wait for each other here, so that no notice is parsed by two of them.
-READINGS_LOCK = "notices"
-READINGS_WAIT_SECONDS = 3600
-
-# All that jobs need of a notice's body. `raw_text` is kept only where the body is unusable.
-NOTICE_READINGS = Table(
-    "notice_readings",
-    ("message_id",),
-    """message_id bigint, msg_type string, reference_id string, outcome string,
-    created_dttm timestamp_ntz, status string, cartons bigint, quantity bigint, raw_text string""",
-)
-
 NOTICE_LINES = Table(
     "asn_lines",
     ("message_id", "seq_no"),
@@ -47,36 +35,11 @@ def asn_reference_backfill(
     'filled', 'no_id' or 'error'. Unreadable bodies go to quarantine.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    messages = among(warehouse.notices, "message_id", message_ids)
-    lacking = messages.where(notices.NEEDS_REFERENCE).select("message_id")
-    attempts = among(read_once(warehouse, lacking), "message_id", message_ids)
+    logged = among(notice_log(warehouse), "message_id", message_ids)
+    attempts = read_once(warehouse, logged.where(notices.NEEDS_REFERENCE))
     quarantine_unreadable(warehouse, attempts)
-    kept = notices.kept_references(messages)
-    return kept.union(attempts.where("outcome != 'kept'").select(kept.columns))
-
-
-def read_once(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
-    """Parse those of the notices with these ids that no job has parsed; return all readings."""
-    readings = warehouse.stored(NOTICE_READINGS)
-    with warehouse.lock(READINGS_LOCK, READINGS_WAIT_SECONDS):
-        for messages in pick_by_id(warehouse.notices, readings.unseen(ids), "message_id"):
-            readings.append(notices.message_totals(messages, "outcome", "raw_text"))
-            readings.tidy()
-        return readings.read()
-
-
-def quarantine_unreadable(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Set aside the notices that lack a reference and whose body could not give one."""
-    reason = "IF(status = 'malformed', 'malformed', 'no_asn')"
-    quarantine(warehouse, ASN_MESSAGES, readings.where("outcome = 'error'"), reason)
-
-
-def referenced_notices(warehouse: Warehouse) -> DataFrame:
-    """The notice table with the references that have been filled in."""
-    filled = warehouse.stored(NOTICE_READINGS).read().where("outcome != 'kept'")
-    found = filled.selectExpr("message_id", "reference_id AS found")
-    merged = warehouse.notices.join(found, "message_id", "left")
-    return merged.withColumn("reference_id", F.coalesce("reference_id", "found")).drop("found")
+    kept = notices.kept_references(logged)
+    return kept.union(attempts.select(kept.columns))
 
 
 def asn_lines(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:

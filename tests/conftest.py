@@ -4,12 +4,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from loadbay.functions.xml_reader import with_xml_fields
+from loadbay.operators import notices, responses
+from loadbay.plans.carrier.messaging import OUTBOX
 from tests.support.awkward import awkward_tables
+from tests.support.dock import DOCK
 from tests.support.exports import Export
+from tests.support.results import stored, values
 from tests.support.stops import stoppable_writes
 
-pytest.register_assert_rewrite("tests.support.results")
-
 # With so few rows the time goes into planning and compiling, which these settings shorten.
 QUICK_ON_SMALL_DATA = {
     "spark.driver.memory": "3g",
@@ -79,6 +82,37 @@ def store(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def dock(export):
+    return export.add(**DOCK)
+
+
+@pytest.fixture
+def sent(spark, export, store):
+    """The first word of each request's context, in the order of their numbers."""
+
+    def kinds():
+        outbox = values(stored(spark, export, store, OUTBOX), "req_resp_id", "message_context")
+        return [context.split()[0] for _, context in outbox]
+
+    return kinds
+
+
+@pytest.fixture
+def parsed(monkeypatch) -> dict[str, list[int]]:
+    """The message_id of every notice, and req_resp_id of every response, given to the parser."""
+    ids = {"message_id": [], "req_resp_id": []}
+
+    def noting_ids(rows, *layout):
+        (key,) = ids.keys() & rows.columns
+        ids[key] += values(rows, key)
+        return with_xml_fields(rows, *layout)
+
+    for module in (notices, responses):
+        monkeypatch.setattr(module, "with_xml_fields", noting_ids)
+    return ids
+
+
 @pytest.fixture
 def configure(spark):
     """Set session settings for the length of one test."""

@@ -2,12 +2,12 @@
 
 from loadbay.catalog import jobs
 from loadbay.plans.statements import has_statement
-from tests.brute_force import carrier, cartons, commands, history, notices, responses
+from tests.brute_force import carrier, cartons, commands, history, notices, overviews, responses
 from tests.support.exports import Export
 
 _BRUTE_FORCE = {
     name: function
-    for module in (carrier, cartons, commands, history, notices, responses)
+    for module in (carrier, cartons, commands, history, notices, overviews, responses)
     for name, function in vars(module).items()
 }
 

@@ -1,6 +1,7 @@
 """Killing a job at the worst moment: with a table's files written but not yet marked as done."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -35,3 +36,11 @@ def stopped_before_committing(store, table: Table):
             yield
     finally:
         _doomed_folders.remove(folder)
+
+
+def spoil(folder, pattern: str = "*.parquet") -> None:
+    """Deliberately break the files below a folder, to prove that a job does not open them."""
+    paths = list(Path(folder).rglob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not to be read")

@@ -7,7 +7,7 @@ from loadbay.operators.sizing import BROADCAST_BYTES, input_bytes
 from loadbay.plans.history import close_out, maintenance, reports, steps
 from loadbay.plans.history.maintenance import CATCH_UP_PASSES, EXPORT_EVENTS, HISTORY_LOCK
 from loadbay.plans.notices import checks
-from loadbay.plans.notices.intake import referenced_notices
+from loadbay.plans.notices.readings import referenced_notices
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.locks import LockBusy
 from loadbay.sources.problems import ERRORS

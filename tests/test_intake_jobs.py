@@ -6,12 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadbay.plans.commands import intake, printers
-from loadbay.plans.notices.intake import (
-    NOTICE_LINES,
-    NOTICE_READINGS,
-    asn_lines,
-    asn_reference_backfill,
-)
+from loadbay.plans.notices.intake import NOTICE_LINES, asn_lines, asn_reference_backfill
+from loadbay.plans.notices.readings import NOTICE_READINGS
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.plans.setup import housekeeping
 from loadbay.sources.problems import ERRORS, QUARANTINE
