@@ -5,6 +5,8 @@ from datetime import datetime
 # No job reads the wall clock. A caller who passes no `as_of` gets this fixed one.
 DEFAULT_AS_OF = datetime(2024, 7, 1, 1, 30)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def instant(time: datetime) -> str:
     """The time as a SQL literal."""
@@ -49,5 +51,15 @@ def millis_between(start: str, end: str) -> str:
     return _elapsed(start, end, per_second=1000)
 
 
+def to_micros(time: str) -> str:
+    """The time as microseconds since 1970."""
+    return _elapsed(_EPOCH, time, per_second=10**6)
+
+
+def from_micros(micros: str) -> str:
+    """The time so many microseconds after 1970 began."""
+    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * ({micros}))"
+
+
 def _elapsed(start: str, end: str, per_second: int) -> str:
     return f"CAST(floor(CAST({end} - {start} AS DECIMAL(20, 6)) * {per_second}) AS BIGINT)"

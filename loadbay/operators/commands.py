@@ -14,6 +14,9 @@ from loadbay.operators.joins import join_dimension, lookup
 # The word in a print file's first line that asks for a carton's shipping label.
 LABEL_MARKER = "PPK_Label_2x4"
 
+# A command without a readable stamp counts from its arrival.
+STARTED_AT = "coalesce(command_time, received_dttm) AS started_at"
+
 
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Each log line with its status, time and first three tokens; copies remain.
@@ -108,6 +111,7 @@ def with_subject(commands: DataFrame, cartons: DataFrame, shipments: DataFrame)
         "command_value",
         f"IF({one_of('command_type', codes.SHIPMENT_COMMANDS)}, 'shipment', 'carton') AS subject",
         f"IF(command_type = '{codes.PRINT}', printer, NULL) AS printer",
+        STARTED_AT,
     )
     numbers = cartons.selectExpr("'carton' AS subject", "tc_lpn_id AS command_value", "lpn_id")
     subjects = numbers.union(shipments.selectExpr("'shipment'", "tc_shipment_id", "shipment_id"))
@@ -118,6 +122,12 @@ def with_subject(commands: DataFrame, cartons: DataFrame, shipments: DataFrame)
     return marked.fillna({"is_known": False})
 
 
+def spooled_lines(routed: DataFrame) -> DataFrame:
+    """The log lines that `route_print_files` has made, as `parse_lines` reads them."""
+    headed = routed.where("route = 'command'")
+    return parse_lines(headed.selectExpr("*", "'LINE' AS channel", "log_line AS payload"))
+
+
 def route_print_files(feed: DataFrame) -> DataFrame:
     """Each print file once, with the command for it if its head names a carton, else `content`."""
     header = r"substring_index(substring_index(payload, '\n', 1), '\r', 1)"

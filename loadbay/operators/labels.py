@@ -150,6 +150,14 @@ def live_labels(docs: DataFrame) -> DataFrame:
     return last_by(numbered, ["tc_lpn_id"], "doc_id", ["doc_id", "doc_url"])
 
 
+def label_holdings(docs: DataFrame) -> DataFrame:
+    """Per carton number, the doc_count of its labels, and doc_id and doc_url of its live one."""
+    labels = docs.where(f"doc_type = '{codes.LABEL_DOC}'")
+    live_id = f"IF(stat_code < {codes.VOID_DOC}, doc_id, NULL)"
+    held = last_by(labels, ["object_id"], live_id, ["doc_id", "doc_url"], "count(*) AS doc_count")
+    return held.withColumnRenamed("object_id", "tc_lpn_id")
+
+
 def with_label_value(numbers: DataFrame, docs: DataFrame) -> DataFrame:
     """Add label_value, found_in and doc_id to one row per number with lpn_id and tracking_nbr."""
     return numbers.join(live_labels(docs), "tc_lpn_id", "left").selectExpr(
@@ -207,6 +215,7 @@ def follow_up_commands(actions: DataFrame) -> DataFrame:
         fill("{kind}|{carton_number}|{printer}|", kind=kind) + " AS command",
         "CAST(feed_id AS STRING) AS command_key",
         "carton_number",
+        "started_at",
     )
 
 

@@ -4,16 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from loadbay import codes
 from loadbay.functions.text import translated
-from loadbay.functions.times import instant
+from loadbay.functions.times import instant, to_micros
+from loadbay.operators.grouping import first_by
+from loadbay.operators.joins import prefilter
 from loadbay.operators.labels import FAILURE_CODES, MUST_WAIT
 from loadbay.operators.ordering import first_at_or_after
 
 # How long the carrier may take over one request.
-STEP_TIME = "INTERVAL 10 MINUTES"
-
-# A command without a readable stamp counts from its arrival.
-STARTED_AT = "coalesce(command_time, received_dttm) AS started_at"
+STEP_MINUTES = 10
+STEP_TIME = f"INTERVAL {STEP_MINUTES} MINUTES"
 
 # Error codes of an upgrade.
 NO_CANCEL = -1
@@ -51,6 +52,69 @@ def upgrade_outcomes(commands: DataFrame, responses: DataFrame, *more_columns: s
     )
 
 
+def with_answers(commands: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to creates, cancels and upgrades their first `answer`, and an upgrade's `renewal`.
+
+    Commands have feed_id, command_type, command_value and started_at. A create is answered about
+    any carton of its list. The renewal is the first create response after a confirmed cancel. Both
+    are structs of req_resp_id, created_dttm, outcome and has_label, or null.
+    """
+    told = "struct(req_resp_id, created_dttm, outcome, has_label) AS told"
+    answers = responses.selectExpr("carton_number", "is_cancel", *_ORDER, told)
+    creates = answers.where("NOT is_cancel")
+    cancels = _with_next(answers.where("is_cancel"), "created_dttm", creates, "renewal")
+    events = cancels.unionByName(creates, allowMissingColumns=True)
+    cartons = "IF(is_cancel, array(command_value), array_distinct(split(command_value, ',')))"
+    asked = commands.selectExpr("*", f"command_type != '{codes.CREATE}' AS is_cancel").selectExpr(
+        "feed_id", "started_at", "is_cancel", f"explode({cartons}) AS carton_number"
+    )
+    found = _with_next(asked, "started_at", events, "next", "is_cancel").where("next IS NOT NULL")
+    earliest = f"struct({', '.join(f'next.{name}' for name in _ORDER)})"
+    renews = f"command_type = '{codes.UPGRADE}' AND next.told.outcome = 'ok'"
+    answered = commands.join(first_by(found, ["feed_id"], earliest, ["next"]), "feed_id", "left")
+    renewal = f"IF({renews}, next.renewal.told, NULL) AS renewal"
+    return answered.selectExpr(*commands.columns, "next.told AS answer", renewal)
+
+
+def command_steps(answered: DataFrame, as_of: datetime) -> DataFrame:
+    """A row for the first step of each command `with_answers`, and one for an upgrade's create."""
+    steps = f"""inline(array(
+        struct(1 AS step_no, IF(command_type = '{codes.CREATE}', 'create', 'cancel') AS operation,
+               started_at, answer),
+        struct(2 AS step_no, 'create' AS operation, answer.created_dttm AS started_at,
+               renewal AS answer)))"""
+    renews = f"command_type = '{codes.UPGRADE}' AND answer.outcome = 'ok' AS renews"
+    unanswered = f"IF(started_at + {STEP_TIME} > {instant(as_of)}, 'waiting', 'timed_out')"
+    return (
+        answered.selectExpr("feed_id", "command_value AS subject", renews, steps)
+        .where("step_no = 1 OR renews")
+        .selectExpr(
+            "feed_id",
+            "step_no",
+            "operation",
+            "subject",
+            "started_at",
+            "answer.req_resp_id AS response_id",
+            f"coalesce(answer.outcome, {unanswered}) AS step_state",
+        )
+    )
+
+
+def sent_soon_after(messages: DataFrame, commands: DataFrame) -> DataFrame:
+    """At least the messages that can answer one of a few commands with started_at."""
+    first, last = commands.selectExpr("min(started_at)", f"max(started_at) + {STEP_TIME}").first()
+    if first is None:
+        return messages.limit(0)
+
+    def slot(time: str) -> str:
+        return f"({to_micros(time)} DIV {STEP_MINUTES * 60 * 10**6})"
+
+    start = slot("started_at")
+    slots = commands.selectExpr(f"explode(array({start}, {start} + 1)) AS slot")
+    timely = messages.where(f"created_dttm BETWEEN {instant(first)} AND {instant(last)}")
+    return prefilter(timely.selectExpr("*", f"{slot('created_dttm')} AS slot"), slots, "slot")
+
+
 def settle_prints(actions: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
     """Give `label_actions` with started_at the label that their follow-up brought, or its code.
 

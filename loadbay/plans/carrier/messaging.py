@@ -6,8 +6,10 @@ any, so a stopped run leaves a gap and never a number that is given out twice.
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.functions.times import instant
 from loadbay.operators.ordering import id_span, with_fresh_ids
@@ -48,6 +50,22 @@ ASSIGNED_SESSIONS = Table(
 )
 
 
+class Sending(NamedTuple):
+    """When and how requests go out; all but the first two override what the commands would get."""
+
+    as_of: datetime
+    namespaces: Namespaces
+    ship_via: str | None = None
+    session_id: int | None = None
+    delimiter: str = ","
+
+    def in_session(self, built: DataFrame) -> DataFrame:
+        """The requests under the caller's session, if there is one."""
+        if self.session_id is None:
+            return built
+        return built.withColumn("session_id", F.lit(self.session_id).cast("long"))
+
+
 def message_log_append(
     spark: SparkSession, export_dir: str, store_dir: str | None = None
 ) -> DataFrame:

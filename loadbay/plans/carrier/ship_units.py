@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import outcomes, requests
-from loadbay.operators.commands import accepted
+from loadbay.operators.commands import STARTED_AT, accepted
+from loadbay.operators.grouping import summarise
 from loadbay.operators.hot_keys import cheap_to_probe
 from loadbay.operators.requests import Namespaces
 from loadbay.operators.responses import carton_responses
-from loadbay.plans.carrier.messaging import send
+from loadbay.plans.carrier.messaging import WAIT_SECONDS, Sending, send
 from loadbay.plans.commands.intake import COMMANDS
+from loadbay.plans.pending import COMMAND_RESULTS, COMMANDS_LOCK
 from loadbay.plans.together import together
 from loadbay.sources.problems import list_errors, problems
 from loadbay.sources.schemas import Table
@@ -26,6 +28,18 @@ UPGRADE_OUTCOMES = Table(
     "feed_id bigint, carton_number string, error_code int, label_url string, tracking_nbr string",
 )
 
+# The queued upgrades whose cancel has been sent and not yet answered.
+OPEN_UPGRADES = Table(
+    "open_upgrades",
+    ("feed_id",),
+    """feed_id string, origin string, command_key string, command_value string,
+    started_at timestamp_ntz, sent_at timestamp_ntz""",
+)
+
+UPGRADE_NAMES = ("feed_id", "origin", "command_key", "command_value")
+
+_AS_CARTON = "command_value AS carton_number"
+
 
 def create_ship_unit_job(
     spark: SparkSession,
@@ -102,9 +116,12 @@ def upgrade_create_job(
 
     Returns every upgrade command as 'unconfirmed', 'refused', 'rejected' or 'sent'. A confirmation
     that comes later gets its create in the next run. A rejected create leaves a cancelled carton
-    without a label, so that is listed as an error.
+    without a label, so that is listed as an error. Upgrades that came by way of the queues are
+    finished too, though not returned.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
+    with warehouse.lock(COMMANDS_LOCK, WAIT_SECONDS):
+        finish_open_upgrades(warehouse, "upgrade_create_job", Sending(as_of, namespaces))
     cancels = carton_responses(warehouse.messages).where("is_cancel").drop("raw_text")
     upgrades = materialize(
         outcomes.with_cancel(_upgrade_commands(warehouse), cheap_to_probe(cancels)).selectExpr(
@@ -130,7 +147,7 @@ def upgrade_create_job(
     together(
         spark,
         lambda: send(warehouse, codes.CREATE_CONTEXT, sendable, "feed_id", as_of, namespaces),
-        lambda: _list_stranded(warehouse, "upgrade_create_job", ended.where("route = 'rejected'")),
+        lambda: list_stranded(warehouse, "upgrade_create_job", ended.where("route = 'rejected'")),
     )
     return ended
 
@@ -148,10 +165,57 @@ def upgrade_ship_unit_job(
     followed = outcomes.upgrade_outcomes(_upgrade_commands(warehouse), responses)
     ended = warehouse.stored(UPGRADE_OUTCOMES).merge(followed)
     stranded = ended.where(f"error_code = {outcomes.CREATE_FAILED}")
-    _list_stranded(warehouse, "upgrade_ship_unit_job", stranded)
+    list_stranded(warehouse, "upgrade_ship_unit_job", stranded)
     return ended
 
 
+def finish_open_upgrades(warehouse: Warehouse, job: str, sending: Sending) -> None:
+    """`finish_upgrades` for the open ones; only responses near their times are parsed.
+
+    A cancel that went out late is answered late, so the ten minutes after its sending count as
+    well as those after its command.
+    """
+    if (table := warehouse.stored(OPEN_UPGRADES)).is_new():
+        return
+    moments = "explode(array_distinct(array(started_at, sent_at))) AS started_at"
+    upgrades = materialize(table.read().selectExpr(*UPGRADE_NAMES, moments))
+    responses = carton_responses(outcomes.sent_soon_after(warehouse.messages, upgrades))
+    cancels = materialize(responses.where("is_cancel").drop("raw_text"))
+    finish_upgrades(warehouse, job, cancel_verdicts(upgrades, cancels), sending)
+
+
+def cancel_verdicts(upgrades: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `UPGRADE_NAMES` of the upgrades whose cancel is answered, and if it is `confirmed`."""
+    answered = outcomes.with_cancel(upgrades.selectExpr("*", _AS_CARTON), responses)
+    confirmed = f"{outcomes.CANCEL_CONFIRMED} AS confirmed"
+    return answered.where("cancel IS NOT NULL").selectExpr(*UPGRADE_NAMES, confirmed)
+
+
+def finish_upgrades(warehouse: Warehouse, job: str, verdicts: DataFrame, sending: Sending) -> None:
+    """Send one create for each upgrade that `cancel_verdicts` confirm, and close them all."""
+    verdicts = materialize(summarise(verdicts, UPGRADE_NAMES, "any(confirmed) AS confirmed"))
+    if verdicts.isEmpty():
+        return
+    confirmed = verdicts.where("confirmed").select("feed_id", "command_value")
+    built = build_creates(warehouse, confirmed, sending.ship_via, sending.delimiter)
+    sendable = sending.in_session(built).where("reason IS NULL")
+    ended = verdicts.join(built.select("feed_id", "reason"), "feed_id", "left").selectExpr(
+        "* EXCEPT (reason)",
+        _AS_CARTON,
+        "IF(confirmed AND reason IS NULL, 'done', 'rejected') AS state",
+        "IF(confirmed, reason, 'cancel_refused') AS reason",
+    )
+    context, when = codes.CREATE_CONTEXT, sending.as_of
+    together(
+        warehouse.spark,
+        lambda: send(warehouse, context, sendable, "feed_id", when, sending.namespaces),
+        lambda: list_stranded(warehouse, job, ended.where("confirmed AND state = 'rejected'")),
+        lambda: warehouse.stored(COMMAND_RESULTS).merge(ended),
+    )
+    closed = verdicts.selectExpr("*", "NULL AS started_at", "NULL AS sent_at")
+    warehouse.stored(OPEN_UPGRADES).merge(closed, delete_when="true")
+
+
 def build_creates(
     warehouse: Warehouse, commands: DataFrame, ship_via: str | None = None, delimiter: str = ","
 ) -> DataFrame:
@@ -164,7 +228,7 @@ def build_creates(
 
 def _upgrade_commands(warehouse: Warehouse) -> DataFrame:
     """The upgrades in the feed, and those that were ingested from text logs."""
-    columns = ("command_value AS carton_number", outcomes.STARTED_AT)
+    columns = (_AS_CARTON, STARTED_AT)
     in_feed = accepted(warehouse.feed, [codes.UPGRADE], *columns)
     ingested = warehouse.stored(COMMANDS)
     if ingested.is_new():
@@ -173,7 +237,8 @@ def _upgrade_commands(warehouse: Warehouse) -> DataFrame:
     return in_feed.union(upgrades.selectExpr("feed_id", *columns)).distinct()
 
 
-def _list_stranded(warehouse: Warehouse, job: str, upgrades: DataFrame) -> None:
+def list_stranded(warehouse: Warehouse, job: str, upgrades: DataFrame) -> None:
+    """List as errors the cartons that these upgrades have left cancelled without a new label."""
     numbers = upgrades.select("carton_number").distinct()
     stranded = problems(numbers, "carton", "carton_number", "'cancelled_without_label'")
     list_errors(warehouse, job, stranded)

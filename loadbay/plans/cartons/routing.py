@@ -89,5 +89,5 @@ def ltl_cancel_sweep(
     if also:
         found = found.union(among(cartons, "tc_lpn_id", also).select(*shown)).distinct()
     commands = materialize(sweeps.cancel_commands(found, instant(as_of)))
-    queue_commands(warehouse, "ltl_cancel_sweep", commands, "tc_lpn_id")
+    queue_commands(warehouse, "ltl_cancel_sweep", commands, "tc_lpn_id", instant(as_of))
     return commands

@@ -3,27 +3,33 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay import codes
 from loadbay.functions.text import one_of
-from loadbay.functions.times import DEFAULT_AS_OF
+from loadbay.functions.times import DEFAULT_AS_OF, instant
 from loadbay.operators import requests
+from loadbay.operators.commands import STARTED_AT
 from loadbay.operators.grouping import first_by, summarise
 from loadbay.operators.joins import lookup
 from loadbay.operators.requests import Namespaces
 from loadbay.operators.shipments import SHIPMENT
 from loadbay.plans.carrier import trailers
-from loadbay.plans.carrier.messaging import send
-from loadbay.plans.carrier.ship_units import build_creates
+from loadbay.plans.carrier.messaging import Sending, send
+from loadbay.plans.carrier.ship_units import OPEN_UPGRADES, build_creates, finish_open_upgrades
 from loadbay.plans.cartons.routing import ltl_cancel_sweep
 from loadbay.plans.commands import printers
 from loadbay.plans.commands.intake import COMMANDS
 from loadbay.plans.history.close_out import invoice_sweep
-from loadbay.plans.pending import COMMAND_QUEUES, PENDING_COMMANDS
+from loadbay.plans.pending import (
+    COMMAND_QUEUES,
+    COMMAND_RESULTS,
+    COMMANDS_LOCK,
+    PENDING_COMMANDS,
+    Unread,
+)
 from loadbay.plans.together import together
 from loadbay.sources.schemas import Table
 from loadbay.sources.scratch import materialize
@@ -32,11 +38,7 @@ from loadbay.sources.warehouse import Warehouse
 # The origin of the commands that came in from outside, by way of the dispatcher or an ingest.
 FEED_ORIGIN = "command_feed"
 
-COMMAND_RESULTS = Table(
-    "command_results",
-    ("origin", "command_key"),
-    "origin string, command_key string, state string, reason string",
-)
+IS_PRINT = f"command_type = '{codes.PRINT}'"
 
 REQUESTS = Table(
     "requests",
@@ -45,15 +47,8 @@ REQUESTS = Table(
     reason string""",
 )
 
-
-class Sending(NamedTuple):
-    """When and how requests go out; all but the first two override what the commands would get."""
-
-    as_of: datetime
-    namespaces: Namespaces
-    ship_via: str | None = None
-    session_id: int | None = None
-    delimiter: str = ","
+_DETAILS = ("command_type", "command_value", "started_at")
+_QUEUED_TYPE = "split_part(command, '|', 1)"
 
 
 def queued_command_job(
@@ -71,12 +66,15 @@ def queued_command_job(
     """Carry out every queued command, so that its requests reach the outbox once.
 
     Unless `only_stored`, both sweeps and the print decisions first add theirs to what earlier
-    runs, the dispatcher and ingests have queued. Returns the requests of this run's commands, and
-    marks each command as done, or as rejected with a reason. A `ship_via` replaces the cartons'
-    own in creates, a `session_id` that of every request, and a `delimiter` the comma in lists.
+    runs, the dispatcher and ingests have queued. Only what was queued since the last run is read.
+    Returns the requests of those commands, and marks each as done, or as rejected with a reason.
+    An upgrade stays open, and gets its create in the first run that finds its cancel confirmed.
+
+    A `ship_via` replaces the cartons' own in creates, a `session_id` that of every request, and a
+    `delimiter` the comma in lists.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    with warehouse.lock("commands"):
+    with warehouse.lock(COMMANDS_LOCK):
         if not only_stored:
             place = (spark, export_dir, warehouse.store_dir)
             together(
@@ -85,11 +83,16 @@ def queued_command_job(
                 lambda: ltl_cancel_sweep(*place, as_of=as_of),
                 lambda: printers.print_label_job(*place),
             )
-        commands = materialize(_open_commands(warehouse))
         sending = Sending(as_of, namespaces, ship_via, session_id, delimiter)
-        handled = lookup(handle(warehouse, commands, sending), commands, ["feed_id"], ["seq_no"])
-        verdicts = ("IF(count(seq_no) > 0, 'done', 'rejected') AS state", "max(reason) AS reason")
-        warehouse.stored(COMMAND_RESULTS).append(summarise(handled, COMMAND_RESULTS.key, *verdicts))
+        finish_open_upgrades(warehouse, "queued_command_job", sending)
+        unread = Unread(warehouse, "queued_command_job")
+        arrived = handed_in(unread)
+        # Prints are served first, since they queue further commands.
+        if unread or not warehouse.stored(printers.WAITING_PRINTS).is_new():
+            printers.serve_arrivals(warehouse, prints_among(arrived))
+        queued = as_queued(arrived.where(f"NOT {IS_PRINT}"), FEED_ORIGIN).union(raised(unread))
+        handled = carry_out(warehouse, once_each(queued), sending)
+        unread.acknowledge()
     return handled.where("seq_no IS NOT NULL").selectExpr(
         "origin",
         "command_key",
@@ -101,6 +104,60 @@ def queued_command_job(
     )
 
 
+def handed_in(unread: Unread) -> DataFrame:
+    """The new commands from the dispatcher and the ingests, each with its feed_id."""
+    shown = ("feed_id", "command_type", "command_value", "printer")
+    dispatched = unread.take(COMMAND_QUEUES).select(*shown, "started_at")
+    return dispatched.union(unread.take(COMMANDS).selectExpr(*shown, STARTED_AT))
+
+
+def prints_among(commands: DataFrame) -> DataFrame:
+    """The prints, once each, among commands like those of `handed_in`."""
+    shown = ["command_value AS carton_number", "printer", "started_at"]
+    return first_by(commands.where(IS_PRINT), ["feed_id"], "struct(started_at)", shown)
+
+
+def as_queued(commands: DataFrame, origin: str) -> DataFrame:
+    """Commands with a feed_id, in the form of those that are `raised`."""
+    named = (f"'{origin}' AS origin", "string(feed_id) AS command_key")
+    return commands.selectExpr(*named, *_DETAILS)
+
+
+def raised(unread: Unread) -> DataFrame:
+    """The new commands that sweeps and prints have queued, by origin and command_key."""
+    typed = unread.take(PENDING_COMMANDS).selectExpr("*", f"{_QUEUED_TYPE} AS command_type")
+    return typed.select("origin", "command_key", *_DETAILS)
+
+
+def once_each(queued: DataFrame) -> DataFrame:
+    """One row per queued command, with the text that identifies its requests as `feed_id`.
+
+    A command that stems from the feed keeps its feed_id, under which the jobs that read the feed
+    themselves send its requests too; so none goes out twice.
+    """
+    has_feed_id = one_of("origin", [FEED_ORIGIN, printers.PRINT_ORIGIN])
+    identity = f"IF({has_feed_id}, command_key, origin || '/' || command_key) AS feed_id"
+    order = "struct(command_type, started_at)"
+    return first_by(queued, COMMAND_RESULTS.key, order, _DETAILS).selectExpr("*", identity)
+
+
+def carry_out(warehouse: Warehouse, commands: DataFrame, sending: Sending) -> DataFrame:
+    """`handle` those of `once_each` that have no result yet, and record what becomes of them."""
+    results, is_upgrade = warehouse.stored(COMMAND_RESULTS), f"command_type = '{codes.UPGRADE}'"
+    commands = materialize(results.unseen(commands))
+    upgrades = commands.where(is_upgrade).selectExpr("*", f"{instant(sending.as_of)} AS sent_at")
+    sent, _ = together(
+        warehouse.spark,
+        lambda: handle(warehouse, commands, sending),
+        lambda: warehouse.stored(OPEN_UPGRADES).add_new(upgrades),
+    )
+    handled = lookup(sent, commands, ["feed_id"], ["seq_no"])
+    state = f"IF(count(seq_no) = 0, 'rejected', IF(any({is_upgrade}), 'open', 'done')) AS state"
+    results.append(summarise(handled, results.key, state, "max(reason) AS reason"))
+    results.tidy()
+    return handled
+
+
 def handle(warehouse: Warehouse, commands: DataFrame, sending: Sending) -> DataFrame:
     """Send the requests of stored commands with feed_id, origin, command_type and command_value.
 
@@ -123,48 +180,15 @@ def handle(warehouse: Warehouse, commands: DataFrame, sending: Sending) -> DataF
     return REQUESTS.conform(united)
 
 
-def _open_commands(warehouse: Warehouse) -> DataFrame:
-    """The queued commands without a result. Queued prints are served first, as they add others.
-
-    A command that stems from the feed keeps its feed_id, under which the jobs that read the feed
-    themselves send its requests too; so none goes out twice.
-    """
-    arrived = [warehouse.stored(table) for table in (COMMAND_QUEUES, COMMANDS)]
-    columns = ("feed_id", "command_type", "command_value", "printer")
-    from_feed = reduce(DataFrame.union, (table.read().select(*columns) for table in arrived))
-    is_print = f"command_type = '{codes.PRINT}'"
-    if not all(table.is_new() for table in arrived):
-        prints = from_feed.where(is_print).withColumnRenamed("command_value", "carton_number")
-        unserved = warehouse.stored(printers.PRINT_ORDERS).unseen(prints.distinct())
-        printers.serve_prints(warehouse, unserved)
-    raised = warehouse.stored(PENDING_COMMANDS).read()
-    raised = raised.selectExpr("*", "split_part(command, '|', 1) AS command_type")
-    handed_in = from_feed.where(f"NOT {is_print}").selectExpr(
-        f"'{FEED_ORIGIN}'", "string(feed_id)", "command_type", "command_value"
-    )
-    details = ["command_type", "command_value"]
-    queued = raised.select(*COMMAND_RESULTS.key, *details).union(handed_in)
-    queued = first_by(queued, COMMAND_RESULTS.key, "command_type", details)
-    has_feed_id = one_of("origin", [FEED_ORIGIN, printers.PRINT_ORIGIN])
-    identity = f"IF({has_feed_id}, command_key, origin || '/' || command_key) AS feed_id"
-    return warehouse.stored(COMMAND_RESULTS).unseen(queued).selectExpr("*", identity)
-
-
 def _of_type(commands: DataFrame, types: Sequence[str]) -> DataFrame:
     return commands.where(one_of("command_type", types))
 
 
-def _in_session(built: DataFrame, sending: Sending) -> DataFrame:
-    if sending.session_id is None:
-        return built
-    return built.withColumn("session_id", F.lit(sending.session_id).cast("long"))
-
-
 def _send_each(
     warehouse: Warehouse, context: str, operation: str, built: DataFrame, sending: Sending
 ) -> DataFrame:
     """Send the one request of each command that has no `reason` against it."""
-    built = _in_session(built, sending)
+    built = sending.in_session(built)
     sendable = built.where("reason IS NULL")
     send(warehouse, context, sendable, "feed_id", sending.as_of, sending.namespaces)
     return built.selectExpr(
@@ -200,7 +224,7 @@ def _load_then_manifest(warehouse: Warehouse, commands: DataFrame, sending: Send
     loading = _of_type(commands, trailers.LOAD_COMMANDS)
     loading = loading.selectExpr("feed_id", f"command_value AS {SHIPMENT}")
     expected = materialize(trailers.expected_loads(warehouse, loading.select(SHIPMENT).distinct()))
-    parts = _in_session(trailers.build_loads(warehouse, expected), sending)
+    parts = sending.in_session(trailers.build_loads(warehouse, expected))
     trailers.send_loads(warehouse, parts, sending.as_of, sending.namespaces)
     loads = lookup(loading, parts, [SHIPMENT], ["feed_id"], "inner").selectExpr(
         "feed_id", "part_num AS seq_no", "'load' AS operation", "session_id", "payload"

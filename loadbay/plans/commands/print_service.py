@@ -8,11 +8,12 @@ from loadbay import codes
 from loadbay.functions.text import translated
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import documents, labels
-from loadbay.operators.commands import parse_lines
-from loadbay.operators.outcomes import STARTED_AT, settle_prints
+from loadbay.operators.commands import STARTED_AT, parse_lines, spooled_lines
+from loadbay.operators.outcomes import settle_prints
 from loadbay.operators.requests import Namespaces
 from loadbay.plans.carrier.applying import CARTON_EVENTS, apply_new
-from loadbay.plans.commands.handlers import Sending, handle
+from loadbay.plans.carrier.messaging import Sending
+from loadbay.plans.commands.handlers import handle
 from loadbay.plans.commands.intake import feed_with_logs, route_spool
 from loadbay.plans.commands.printers import PRINT_ORDERS, PRINT_ORIGIN, PRINTING_LOCK, order_prints
 from loadbay.plans.together import together
@@ -67,10 +68,9 @@ def print_service_job(
 
 def _take_in(warehouse: Warehouse, spool_dir: str | None, logs_dir: str | None) -> DataFrame:
     """The print commands of log lines and of headed print files; all else is put in its place."""
-    headed = route_spool(warehouse, spool_dir).where("route = 'command'")
-    as_lines = headed.selectExpr("*", "'LINE' AS channel", "log_line AS payload")
+    spooled = spooled_lines(route_spool(warehouse, spool_dir))
     logged = parse_lines(feed_with_logs(warehouse, logs_dir)).selectExpr("*", "'LINE' AS channel")
-    lines = logged.union(parse_lines(as_lines).selectExpr("*", "'SPOOL'"))
+    lines = logged.union(spooled.selectExpr("*", "'SPOOL'"))
     lines = materialize(lines.where(f"status != 'ok' OR command_type = '{codes.PRINT}'").distinct())
     quarantine(warehouse, COMMAND_FEED, lines.where("status != 'ok'"), "status")
     return lines.where("status = 'ok'").selectExpr(

@@ -10,8 +10,8 @@ from loadbay import codes
 from loadbay.functions.text import folder_name
 from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import labels, printing
-from loadbay.operators.commands import accepted, print_commands
-from loadbay.operators.outcomes import STARTED_AT, settle_prints
+from loadbay.operators.commands import STARTED_AT, accepted, print_commands
+from loadbay.operators.outcomes import settle_prints
 from loadbay.operators.responses import carton_responses, label_answers
 from loadbay.plans.pending import queue_commands
 from loadbay.plans.together import together
@@ -20,6 +20,7 @@ from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 PRINTING_LOCK = "printing"
+PRINTING_WAIT_SECONDS = 3600
 
 # The origin of the commands that prints queue.
 PRINT_ORIGIN = "print_label_job"
@@ -33,6 +34,13 @@ PRINT_ORDERS = Table(
     many_partitions=True,
 )
 
+# Prints that arrived once and have no order yet, because their follow-up has brought no label.
+WAITING_PRINTS = Table(
+    "waiting_prints",
+    ("feed_id",),
+    "feed_id bigint, carton_number string, printer string, started_at timestamp_ntz",
+)
+
 
 def print_label_job(
     spark: SparkSession, export_dir: str, store_dir: str | None = None
@@ -43,7 +51,7 @@ def print_label_job(
     Any other queues a create, upgrade or get-label command and is served by a later run.
     """
     warehouse = Warehouse(spark, export_dir, store_dir)
-    return serve_prints(warehouse, _feed_prints(warehouse)).drop("label")
+    return serve_prints(warehouse, _feed_prints(warehouse)).drop("started_at", "label")
 
 
 def print_outcomes(
@@ -64,7 +72,7 @@ def print_outcomes(
     responses = responses.unionByName(label_answers(warehouse.label_answers)).drop("raw_text")
     actions, responses = together(
         spark,
-        lambda: _decide(warehouse, _feed_prints(warehouse, STARTED_AT)),
+        lambda: decide_prints(warehouse, _feed_prints(warehouse)),
         partial(materialize, responses),
     )
     settled = labels.with_error_label(settle_prints(actions, responses, as_of))
@@ -99,30 +107,45 @@ def late_print_audit(
 
 def serve_prints(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
     """Order the prints that need no carrier, queue follow-ups for the rest; return the actions."""
-    actions = _decide(warehouse, prints)
+    actions = decide_prints(warehouse, prints)
     with warehouse.lock(PRINTING_LOCK):
-        unserved = warehouse.stored(PRINT_ORDERS).unseen(actions)
-        later = labels.follow_up_commands(unserved)
-        together(
-            warehouse.spark,
-            lambda: order_prints(warehouse, unserved.where(f"NOT {labels.MUST_WAIT}")),
-            lambda: queue_commands(warehouse, PRINT_ORIGIN, later, "carton_number", "command_key"),
-        )
+        _act_on(warehouse, actions)
     return actions
 
 
+def serve_arrivals(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
+    """`serve_prints` for prints that are read only once, and for earlier ones that still wait."""
+    waiting = warehouse.stored(WAITING_PRINTS)
+    with warehouse.lock(PRINTING_LOCK, PRINTING_WAIT_SECONDS):
+        new = waiting.unseen(prints).selectExpr(*WAITING_PRINTS.columns, "false AS waited")
+        actions = decide_prints(warehouse, new.union(waiting.read().selectExpr("*", "true")))
+        _act_on(warehouse, actions.where(f"NOT (waited AND {labels.MUST_WAIT})"))
+        waiting.merge(actions.where(f"waited != ({labels.MUST_WAIT})"), delete_when="waited")
+    return actions.drop("waited")
+
+
+def _act_on(warehouse: Warehouse, actions: DataFrame) -> None:
+    unserved = warehouse.stored(PRINT_ORDERS).unseen(actions)
+    later = (labels.follow_up_commands(unserved), "carton_number", "started_at", "command_key")
+    together(
+        warehouse.spark,
+        lambda: order_prints(warehouse, unserved.where(f"NOT {labels.MUST_WAIT}")),
+        lambda: queue_commands(warehouse, PRINT_ORIGIN, *later),
+    )
+
+
 def order_prints(warehouse: Warehouse, finished: DataFrame) -> None:
     """Hand prints that have no order yet to their printers, with a label or an error label."""
     queued = finished.selectExpr("*", f"{folder_name('printer')} AS queue")
     warehouse.stored(PRINT_ORDERS).append(labels.with_error_label(queued))
 
 
-def _feed_prints(warehouse: Warehouse, *more_columns: str) -> DataFrame:
-    return accepted(
-        warehouse.feed, [codes.PRINT], "command_value AS carton_number", "printer", *more_columns
-    )
+def _feed_prints(warehouse: Warehouse) -> DataFrame:
+    shown = ("command_value AS carton_number", "printer", STARTED_AT)
+    return accepted(warehouse.feed, [codes.PRINT], *shown)
 
 
-def _decide(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
+def decide_prints(warehouse: Warehouse, prints: DataFrame) -> DataFrame:
+    """The `label_actions` of the prints on the tables as they are now, computed once."""
     tables = (warehouse.cartons, warehouse.docs, warehouse.facilities, warehouse.setup)
     return materialize(labels.label_actions(materialize(prints), *tables))

@@ -71,5 +71,5 @@ def _sweep(
     if also:
         found = found.union(among(history, SHIPMENT, also).select(*_SHOWN)).distinct()
     commands = materialize(sweeps.invoice_commands(found, instant(as_of)))
-    queue_commands(warehouse, "invoice_sweep", commands, SHIPMENT)
+    queue_commands(warehouse, "invoice_sweep", commands, SHIPMENT, instant(as_of))
     return commands

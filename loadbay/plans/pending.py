@@ -1,14 +1,19 @@
-"""The queues of commands that wait to be carried out: the jobs' own, and the dispatcher's."""
+"""The queues of commands that wait to be carried out, and what has become of each."""
 
 from pyspark.sql import DataFrame
 
+from loadbay.sources.folders import Folder
 from loadbay.sources.schemas import Table
 from loadbay.sources.warehouse import Warehouse
 
+# Whoever carries out commands or finishes upgrades holds this lock.
+COMMANDS_LOCK = "commands"
+
 PENDING_COMMANDS = Table(
     "pending_commands",
     ("file_name", "command"),
-    "file_name string, command string, origin string, command_key string, command_value string",
+    """file_name string, command string, origin string, command_key string, command_value string,
+    started_at timestamp_ntz""",
 )
 
 # The id of a text log's line is a hash. With the command in the key, a collision loses nothing.
@@ -16,13 +21,25 @@ COMMAND_QUEUES = Table(
     "command_queues",
     ("feed_id", "command_type", "command_value"),
     """feed_id bigint, command_type string, command_value string, subject string,
-    printer string, is_known boolean""",
+    printer string, is_known boolean, started_at timestamp_ntz""",
     partition_by="command_type",
 )
 
+# A command is 'done' once its requests are sent, 'rejected' with a reason, or an 'open' upgrade.
+COMMAND_RESULTS = Table(
+    "command_results",
+    ("command_key", "origin"),
+    "origin string, command_key string, state string, reason string",
+)
+
 
 def queue_commands(
-    warehouse: Warehouse, origin: str, commands: DataFrame, subject: str, key: str = "file_name"
+    warehouse: Warehouse,
+    origin: str,
+    commands: DataFrame,
+    subject: str,
+    started_at: str,
+    key: str = "file_name",
 ) -> None:
     """Queue each command about a `subject` under its file_name, unless it is there already."""
     entries = commands.selectExpr(
@@ -31,5 +48,37 @@ def queue_commands(
         f"'{origin}' AS origin",
         f"{key} AS command_key",
         f"{subject} AS command_value",
+        f"{started_at} AS started_at",
     )
     warehouse.stored(PENDING_COMMANDS).add_new(entries.distinct())
+
+
+class Unread:
+    """What has been added to some queues since one `reader` last dealt with them.
+
+    Older writes are never opened. What is taken comes again until it is acknowledged, so a reader
+    that stops half way loses nothing.
+    """
+
+    def __init__(self, warehouse: Warehouse, reader: str):
+        self._warehouse = warehouse
+        self._receipts = Folder(warehouse.spark, f"{warehouse.store_dir}/_receipts/{reader}")
+        self._acknowledged = set(self._receipts.names())
+        self._taken: list[str] = []
+
+    def __bool__(self) -> bool:
+        return bool(self._taken)
+
+    def take(self, queue: Table) -> DataFrame:
+        """The queue's new rows. Bundles are passed over, since they only repeat earlier writes."""
+        stored = self._warehouse.stored(queue)
+        plain = (write for write in stored.commits() if write.first_number == write.number)
+        writes = {f"{queue.name}-{write.name}": write for write in plain}
+        new = {name: write for name, write in writes.items() if name not in self._acknowledged}
+        self._taken += new
+        return stored.rows_of(*new.values()) if new else queue.empty(self._warehouse.spark)
+
+    def acknowledge(self) -> None:
+        """Record that all that was taken has been dealt with."""
+        for name in self._taken:
+            self._receipts.touch(name)

@@ -88,7 +88,7 @@ def command_dispatch_stream(
 
     def dispatch(batch: DataFrame, label: str) -> None:
         feed = batch if logs_dir is None else text_files.as_feed(batch)
-        lines = materialize(parse_lines(feed).drop("command_time", "received_dttm").distinct())
+        lines = materialize(parse_lines(feed).distinct())
         together(
             spark,
             lambda: enqueue(lines.where("status = 'ok'"), label),
@@ -100,7 +100,7 @@ def command_dispatch_stream(
     else:
         logs = text_files.log_texts(stream_reader(spark), logs_dir)
         run_stream(warehouse, "log_dispatch", logs, dispatch, every)
-    return queues.read()
+    return queues.read().drop("started_at")
 
 
 def command_dedup_stream(

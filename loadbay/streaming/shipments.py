@@ -109,7 +109,7 @@ def invoice_sweep_stream(
         found = sweeps.unreported_trailers(batch, warehouse.docs, warehouse.setup)
         commands = sweeps.invoice_commands(found, "invoice_date").dropDuplicates([SHIPMENT])
         new = first_deliveries(swept, commands, label)
-        queue_commands(warehouse, "invoice_sweep_stream", new, SHIPMENT)
+        queue_commands(warehouse, "invoice_sweep_stream", new, SHIPMENT, "invoice_date")
 
     run_stream(warehouse, "invoice_sweep", warehouse.arriving(SHIPMENT_HISTORY), sweep, every)
     return swept.read().drop("file_name")

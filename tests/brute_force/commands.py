@@ -1,5 +1,8 @@
 """Commands are followed one at a time; their payloads are those of the jobs that read the feed."""
 
+from datetime import timedelta
+from operator import itemgetter
+
 from loadbay.functions.times import DEFAULT_AS_OF
 from tests.brute_force import carrier
 from tests.brute_force.cartons import grouped, outbound
@@ -111,3 +114,45 @@ def print_service_job(export):
             "waiting": waiting,
             "error_code": 0 if url else None if waiting else carrier.FAILURE_CODES.get(action),
         }
+
+
+def print_file_stream(export):
+    files = {row.feed_id: row for row in export.rows("command_feed")}
+    routed = export.by_sql("spool_file_routing")
+    lines = {row["feed_id"]: row["log_line"] for row in routed if row["log_line"]}
+    decisions = {row["feed_id"]: row for row in _if_fed(export, "print_label_job", lines)}
+    shown = ("printer", "carton_number", "ship_via", "label_action", "label_url", "content")
+    for feed_id in (row["feed_id"] for row in routed):
+        route, known = "command" if feed_id in decisions else "refused", decisions.get(feed_id, {})
+        if feed_id not in lines:
+            file = files[feed_id]
+            route, known = "passthrough", {"printer": file.source_name, "content": file.payload}
+        yield {"feed_id": feed_id, "route": route, **{name: known.get(name) for name in shown}}
+
+
+def open_command_stream(export):
+    steps = {"CreateShipUnit": ["create"], "CancelShipUnit": ["cancel"]}
+    steps |= {"UpgradeShipUnit": ["cancel", "create"]}
+    needs = {row["feed_id"]: row["label_action"] for row in export.by_sql("print_label_job")}
+    starts = carrier.command_starts(export)
+    for command in export.by_sql("accepted_commands"):
+        feed_id, kind, subject = itemgetter("feed_id", "command_type", "command_value")(command)
+        kind = f"{needs[feed_id].title()}ShipUnit" if feed_id in needs else kind
+        numbers = subject.split(",") if kind == "CreateShipUnit" else [subject]
+        start, order = starts[feed_id], itemgetter("created_dttm", "req_resp_id", "seq_no")
+        for step_no, operation in enumerate(steps.get(kind, []), 1):
+            replies = (carrier.next_reply(export, number, operation, start) for number in numbers)
+            reply = min(filter(None, replies), key=order, default={})
+            is_over = start + timedelta(minutes=10) <= DEFAULT_AS_OF
+            yield {
+                "feed_id": feed_id,
+                "step_no": step_no,
+                "operation": operation,
+                "subject": subject,
+                "started_at": start,
+                "response_id": reply.get("req_resp_id"),
+                "step_state": reply.get("outcome", "timed_out" if is_over else "waiting"),
+            }
+            if reply.get("outcome") != "ok":
+                break
+            start = reply["created_dttm"]

@@ -1,10 +1,5 @@
 """Commands on their way through one lasting store, over several runs."""
 
-from datetime import timedelta
-
-import pytest
-
-from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
 from loadbay.plans.carrier.messaging import MESSAGE_LOG, OUTBOX
 from loadbay.plans.carrier.ship_units import create_ship_unit_job, upgrade_create_job
@@ -14,57 +9,12 @@ from loadbay.plans.commands.printers import PRINT_ORDERS, print_outcomes
 from loadbay.sources.problems import ERRORS
 from loadbay.sources.schemas import LABEL_DOCS
 from loadbay.streaming.commands import command_dispatch_stream
-from tests.support import documents as doc
+from tests.support.dock import DOCK, cancel_answer, create_answer, minutes_later
 from tests.support.exports import Export
-from tests.support.feeds import OUTBOUND, commands, message, save_flags
+from tests.support.feeds import OUTBOUND, commands
 from tests.support.results import records, stored, values
 from tests.support.stops import stopped_before_committing
 
-# Cartons A and B are packed and go by parcel, and U awaits an upgrade.
-DOCK = {
-    "cartons": [
-        {"lpn_id": n, "tc_lpn_id": number, "ship_via": via, **OUTBOUND}
-        for n, (number, via) in enumerate([("A", "UEGD"), ("B", "UEGD"), ("U", "UGRD")])
-    ],
-    "carton_lines": [{"lpn_detail_id": n, "lpn_id": n, "size_value": 1} for n in range(3)],
-    "setup_codes": [
-        *save_flags((codes.CREATE_CONTEXT, "REQUEST", "Y")),
-        {"setup_id": 8, "code_type": "VIA", "code_id": "UEGD", "carrier_code": "UPS"},
-        {"setup_id": 9, "code_type": "VIA", "code_id": "UGRD", "carrier_code": "UPS"},
-    ],
-}
-
-
-@pytest.fixture
-def dock(export):
-    return export.add(**DOCK)
-
-
-@pytest.fixture
-def sent(spark, export, store):
-    """The first word of each request's context, in the order of their numbers."""
-
-    def kinds():
-        outbox = values(stored(spark, export, store, OUTBOX), "req_resp_id", "message_context")
-        return [context.split()[0] for _, context in outbox]
-
-    return kinds
-
-
-def minutes_later(count):
-    return AS_OF + timedelta(minutes=count)
-
-
-def create_answer(number, carton, minute):
-    text = doc.response("CreateShipUnits", doc.created_unit(carton, "T1", f"http://l/{carton}"))
-    return message(number, codes.CREATE_CONTEXT, text, created_dttm=minutes_later(minute))
-
-
-def cancel_answer(number, carton, refused=False):
-    error = doc.tag("SHIP_UNIT_RESULT_ROW", doc.tag("ERROR", CartonNumber=carton))
-    text = doc.response("CancelShipUnits", error if refused else doc.cancelled_unit(carton))
-    return message(number, codes.CANCEL_CONTEXT, text, created_dttm=minutes_later(1))
-
 
 def test_a_print_file_becomes_one_request_and_one_order(spark, dock, store, sent, tmp_path):
     (line,) = commands("^FX|PPK_Label_2x4|A|^FS\n^XA^XZ")
