@@ -87,12 +87,18 @@ def feed_with_logs(warehouse: Warehouse, logs_dir: str | None) -> DataFrame:
 
 
 def route_spool(warehouse: Warehouse, spool_dir: str | None) -> DataFrame:
-    """Store what `route_print_files` makes of all print files, and return that."""
-    feed = warehouse.feed
+    """`route_files` for the feed's print files, and for those below `spool_dir` if it is given."""
+    feed, spark = warehouse.feed, warehouse.spark
     if spool_dir is not None:
-        spooled, hidden = text_files.print_files(warehouse.spark, spool_dir)
+        hidden = spark.createDataFrame(zip(Folder(spark, spool_dir).hidden()), "path string")
         list_errors(warehouse, "spool_file_routing", problems(hidden, "file", "path", "'hidden'"))
-        feed = feed.unionByName(spooled)
+        files = text_files.whole_files(spark.read, spool_dir)
+        feed = feed.unionByName(text_files.spool_feed(files, text_files.listed_files(files)))
+    return route_files(warehouse, feed)
+
+
+def route_files(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Store what `route_print_files` makes of the print files among feed rows, and return that."""
     files = materialize(commands.route_print_files(feed))
     queued = files.where("route = 'passthrough'").selectExpr(
         "*", f"{folder_name('source_name')} AS queue"

@@ -1,6 +1,5 @@
 """Folders on any file system that Spark can reach."""
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,23 +28,20 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self._files.exists(self._root):
             return []
-        # Joined on the Java side, since a call per entry would dominate a long listing.
-        entries = self._files.listStatus(self._root)
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listed = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
-        return sorted(path.rpartition("/")[2] for path in listed.mkString("\n").splitlines())
-
-    def walk(self) -> Iterator[tuple[str, int, int]]:
-        """Every file at any depth: its path below the folder, its size and its time in ms."""
-        waiting = [("", self._root)]
-        while waiting:
-            above, folder = waiting.pop()
-            for entry in self._files.listStatus(folder):
-                path = above + entry.getPath().getName()
-                if entry.isDirectory():
-                    waiting.append((f"{path}/", entry.getPath()))
-                else:
-                    yield path, entry.getLen(), entry.getModificationTime()
+        return sorted(p.rpartition("/")[2] for p in self._paths(self._files.listStatus(self._root)))
+
+    def hidden(self) -> list[str]:
+        """The entries at any depth whose names start with "_" or ".", as paths below the folder."""
+        found, above = [], []
+
+        def matching(pattern: str):
+            return self._files.globStatus(self._to_hadoop(self / "/".join([*above, pattern])))
+
+        while matching("*"):
+            paths = self._paths(matching("[_.]*"))
+            above.append("*")
+            found += ["/".join(path.split("/")[-len(above) :]) for path in paths]
+        return found
 
     def modification_times(self) -> dict[str, float]:
         """When each entry last changed, in seconds on the file system's own clock."""
@@ -81,6 +77,12 @@ class Folder:
         self._files.deleteOnExit(made)
         return self / name
 
+    def _paths(self, entries) -> list[str]:
+        # Joined on the Java side, since a call per entry would dominate a long listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return listed.mkString("\n").splitlines()
+
     def _release(self, name: str):
         if name not in self._own_names:
             raise ValueError(f"{self / name} was not made by this run")

@@ -1,18 +1,14 @@
 """Folders of text logs and print files, read as rows of the command feed."""
 
-import re
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from loadbay.operators.grouping import first_by, summarise
 from loadbay.operators.joins import join_dimension
 from loadbay.operators.ordering import count_up
-from loadbay.sources.folders import Folder
 from loadbay.sources.scratch import materialize
 
-# Spark's readers open no file or folder whose name starts with an underscore or a dot.
-_HIDDEN = re.compile(r"(^|/)[_.]")
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def log_texts(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -41,26 +37,36 @@ def as_feed(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr(feed_id, "'LINE' AS channel", *log, "payload")
 
 
-def print_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Every file below a spool folder, whole, and the `path` of each that is hidden from Spark.
+def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every file below a folder that is neither hidden nor empty, at once or streamed."""
+    files = reader.format("binaryFile").schema(_FILE).load(folder, recursiveFileLookup=True)
+    return files.where("length > 0").drop("length")
+
+
+def listed_files(files: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a read, without a call for each."""
+    spark = files.sparkSession
+    runtime = getattr(spark._jvm, "scala.runtime.ScalaRunTime")
+    uris = runtime.genericWrapArray(files._jdf.inputFiles())
+    texts = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, texts).toDF(), spark).toDF("uri")
+
 
-    The folder that a file lies in names its print queue. Empty files, which the reader skips, are
-    added from the listing.
+def spool_feed(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """`whole_files` as print files, with the empty ones, which only the `listed` URIs show.
+
+    The folder that a file lies in names its print queue.
     """
-    spool, hidden, empty = Folder(spark, folder), [], []
-    for path, size, millis in spool.walk():
-        if _HIDDEN.search(path):
-            hidden.append((path,))
-        elif size == 0:
-            empty.append((spool / path, millis))
-    read = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    blank = spark.createDataFrame(empty, "path string, millis long")
-    files = read.where("length > 0").drop("length")
-    files = files.union(blank.selectExpr("path", "timestamp_millis(millis)", "X''")).selectExpr(
+
+    def plain(path: str) -> str:
+        return f"regexp_replace({path}, '^([^:/]+):/+', '$1:/') AS path"
+
+    named = listed.selectExpr(plain("url_decode(replace(uri, '+', '%2B'))"))
+    empty = named.join(files.selectExpr(plain("path")), "path", "left_anti")
+    return files.union(empty.selectExpr("path", "NULL", "X''")).selectExpr(
         "xxhash64(substring_index(path, '/', -2), modificationTime) AS feed_id",
         "'SPOOL' AS channel",
         "split_part(path, '/', -2) AS source_name",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_dttm",
         "CAST(content AS STRING) AS payload",
     )
-    return files, spark.createDataFrame(hidden, "path string")

@@ -28,7 +28,7 @@ def run_stream(
 
     query = (
         stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{warehouse.store_dir}/_checkpoints/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -38,6 +38,14 @@ def run_stream(
         query.stop()
 
 
+def files_of_batch(warehouse: Warehouse, label: str) -> DataFrame:
+    """The `uri` of each file, even an empty one, that a one-source stream took for a batch."""
+    name, _, number = label.rpartition("_")
+    log = f"{_checkpoint(warehouse, name)}/sources/0/{{{number},{number}.compact}}"
+    entries = warehouse.spark.read.schema("path string, batchId long").json(log)
+    return entries.where(f"batchId = {number}").selectExpr("path AS uri")
+
+
 def first_deliveries(ledger: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     """Record and return those of a batch's distinct rows that no earlier batch has brought."""
     new = ledger.add_new(rows if ledger.is_new() else materialize(rows), label)
@@ -51,3 +59,7 @@ def fold_into(table: StoredTable, partials: DataFrame, totals: Sequence[str], la
         partials = materialize(partials)
         partials = summarise(table.matching(partials).unionByName(partials), table.key, *totals)
     table.merge(partials, label)
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.store_dir}/_checkpoints/{name}"
