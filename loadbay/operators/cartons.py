@@ -78,6 +78,13 @@ def packing_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_line_totals(cartons: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each carton's line_count, its item_count of different items, and its packed units."""
+    counts = ("count(*) AS line_count", "count(DISTINCT item_id) AS item_count")
+    totals = summarise(lines, ["lpn_id"], *counts, "sum(size_value) AS units")
+    return cartons.join(totals, "lpn_id", "left").fillna(0, ["line_count", "item_count"])
+
+
 def declared_values(cartons: DataFrame, lines: DataFrame) -> DataFrame:
     """The value of every outbound carton, null if it holds nothing from an order."""
     return (

@@ -98,7 +98,7 @@ def with_live_totals(
     sheet: DataFrame, cartons: DataFrame, lines: DataFrame, bom: DataFrame
 ) -> DataFrame:
     """Add what is on board now, also for shipments that only the history still knows."""
-    totals = facts.totals_on_board(cartons, lines, bom)
+    totals = facts.totals_on_board(facts.contents_on_board(cartons, lines, bom))
     return sheet.join(_as_live(totals, TOTALS), SHIPMENT, "left").fillna({"live_cartons": 0})
 
 
@@ -175,13 +175,19 @@ REBUILT = {
     "invoice_date": "CAST(NULL AS TIMESTAMP_NTZ)",
 }
 
-_STALE = "last_updated_dttm < as_of - INTERVAL 4 HOURS"
+STALE_HOURS = 4
+_STALE = f"last_updated_dttm < as_of - INTERVAL {STALE_HOURS} HOURS"
+_UNINVOICED = f"{_statuses(CLOSED, CLOSED)} AND has_invoice IS NULL"
+
+# Why a row is rebuilt whenever it goes stale; null for the rows that never are.
+REFRESH_REASON = f"""CASE WHEN {_statuses(OPEN, OPEN)} THEN 'refresh_open'
+                          WHEN {_UNINVOICED} THEN 'refresh_closed' END"""
 
 REBUILD_REASONS = {
     "cancelled": f"shipment_status < {VERIFIED} AND live_shipment_status = {CANCELLED}",
     "refresh_open": f"{_statuses(OPEN, OPEN)} AND {_STALE}",
     "closed": _statuses(OPEN, CLOSED),
-    "refresh_closed": f"{_statuses(CLOSED, CLOSED)} AND {_STALE} AND has_invoice IS NULL",
+    "refresh_closed": f"{_UNINVOICED} AND {_STALE}",
 }
 
 REBUILD_REASON = "CASE {} END".format(

@@ -27,10 +27,15 @@ LOAD_SCAN = "(tran_code = '001' AND menu_optn_name = 'RF Load Trailer')"
 CLOSE_SCAN = "(tran_code = '003' AND menu_optn_name = 'RF Close Trailer')"
 
 
-def totals_on_board(cartons: DataFrame, lines: DataFrame, bom: DataFrame) -> DataFrame:
-    """Cartons, ounces, components and packed units of each shipment that has lines on board."""
+def contents_on_board(cartons: DataFrame, lines: DataFrame, bom: DataFrame) -> DataFrame:
+    """The cartons on board that have lines, with their `contents`."""
+    return cartons.where(ON_BOARD).join(contents(lines, bom), "lpn_id")
+
+
+def totals_on_board(on_board: DataFrame) -> DataFrame:
+    """Cartons, ounces, components and packed units of each shipment in `contents_on_board`."""
     return summarise(
-        cartons.where(ON_BOARD).join(contents(lines, bom), "lpn_id"),
+        on_board,
         [SHIPMENT],
         "count_if(known_lines > 0) AS cartons",
         "sum(ounces) AS weight",
@@ -39,9 +44,9 @@ def totals_on_board(cartons: DataFrame, lines: DataFrame, bom: DataFrame) -> Dat
     )
 
 
-def with_totals(rows: DataFrame, cartons: DataFrame, lines: DataFrame, bom: DataFrame) -> DataFrame:
+def with_totals(rows: DataFrame, on_board: DataFrame) -> DataFrame:
     """Add `totals_on_board` to rows of shipments; an empty one has 0 cartons and three nulls."""
-    return rows.join(totals_on_board(cartons, lines, bom), SHIPMENT, "left").fillna({"cartons": 0})
+    return rows.join(totals_on_board(on_board), SHIPMENT, "left").fillna({"cartons": 0})
 
 
 def with_partner_route(shipments: DataFrame, setup: DataFrame) -> DataFrame:
@@ -112,8 +117,11 @@ def invoice_records(cartons: DataFrame) -> DataFrame:
     return named.selectExpr(f"outpt_shipment_id AS {SHIPMENT}")
 
 
-def carton_counts(shipments: DataFrame, cartons: DataFrame) -> DataFrame:
-    """Per shipment in either table, count_code: its shipped cartons, or why there are none."""
+def carton_counts(shipments: DataFrame, cartons: DataFrame, known_only: bool = False) -> DataFrame:
+    """Per shipment, count_code: its shipped cartons, or why there are none.
+
+    Unless `known_only`, a shipment that only cartons name has a row too.
+    """
     tiers = summarise(
         cartons.where(f"{SHIPMENT} IS NOT NULL"),
         [SHIPMENT],
@@ -121,7 +129,7 @@ def carton_counts(shipments: DataFrame, cartons: DataFrame) -> DataFrame:
         f"count_if({OUTBOUND} AND lpn_facility_status = {codes.LOADED}) AS loaded",
         f"count_if({OUTBOUND}) AS assigned",
     )
-    return shipments.join(tiers, SHIPMENT, "full").selectExpr(
+    return shipments.join(tiers, SHIPMENT, "left" if known_only else "full").selectExpr(
         SHIPMENT,
         f"""CASE WHEN shipment_id IS NULL THEN {codes.NO_SUCH_SHIPMENT}
                  WHEN shipped > 0 THEN shipped

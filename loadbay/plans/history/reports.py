@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,14 +10,21 @@ from loadbay.functions.times import DEFAULT_AS_OF
 from loadbay.operators import history, notices, shipments, volumes
 from loadbay.operators.joins import among, asked_for
 from loadbay.operators.shipments import HEADER, SHIPMENT
+from loadbay.plans.cartons.by_key import stored_cartons_with_lines
 from loadbay.plans.notices.checks import dated_notices
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
 
-def shipment_stats(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count the cartons, ounces, components and packed units on board each shipment."""
-    return _with_totals(Warehouse(spark, export_dir, store_dir)).select(SHIPMENT, *history.TOTALS)
+def shipment_stats(
+    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, by_key: bool = False
+) -> DataFrame:
+    """Count the cartons, ounces, components and packed units on board each shipment.
+
+    `by_key` pairs cartons and lines without a shuffle, as `carton_lookup_store` last loaded them.
+    """
+    totalled = _with_totals(Warehouse(spark, export_dir, store_dir), by_key)
+    return totalled.select(SHIPMENT, *history.TOTALS)
 
 
 def shipment_partner_route(
@@ -140,7 +148,10 @@ def shipment_cycle_times(
     return volumes.cycle_times(warehouse.shipments, warehouse.scans, warehouse.cartons)
 
 
-def _with_totals(warehouse: Warehouse) -> DataFrame:
-    return shipments.with_totals(
-        warehouse.shipments, warehouse.cartons, warehouse.lines, warehouse.bom
-    )
+def _with_totals(warehouse: Warehouse, by_key: bool = False) -> DataFrame:
+    pair = partial(shipments.contents_on_board, bom=warehouse.bom)
+    if by_key:
+        on_board = stored_cartons_with_lines(warehouse, pair)
+    else:
+        on_board = pair(warehouse.cartons, warehouse.lines)
+    return shipments.with_totals(warehouse.shipments, on_board)

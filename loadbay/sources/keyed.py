@@ -1,0 +1,135 @@
+"""Tables laid out by key with Spark's bucketing, for cheap lookups and joins without a shuffle.
+
+Within a bucket the rows are sorted by key, in small row groups that carry bloom filters. A filter
+on the key therefore opens one bucket and reads one row group of it. The few keys with too many rows
+for one task are kept apart from the buckets, where they are read like any other table.
+"""
+
+import math
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadbay.functions.text import quoted
+from loadbay.operators.hot_keys import find_hot_keys
+from loadbay.operators.sizing import BYTES_PER_BUSY_TASK, input_bytes
+from loadbay.plans.together import together
+from loadbay.sources.schemas import Table
+from loadbay.sources.warehouse import Warehouse
+
+# How many stored bytes a lookup reads of each table, at the least.
+ROW_GROUP_BYTES = "spark.loadbay.rowGroupBytes"
+DEFAULT_ROW_GROUP_BYTES = 4 * 2**20
+
+BUCKET_BYTES = 256 * 2**20
+MOST_BUCKETS = 2**16
+
+_LAYOUT = "name string, key string, columns string, buckets int, folder string, crowded boolean"
+
+
+class Keyed(NamedTuple):
+    """A stored table: its `bucketed` rows, and those of `crowded` keys if there are any."""
+
+    bucketed: DataFrame
+    crowded: DataFrame | None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The whole table."""
+        return by_key(lambda part: part, self)
+
+    def where(self, condition: Column) -> "Keyed":
+        """The rows that meet the condition, still laid out by key."""
+        return Keyed(*(None if part is None else part.where(condition) for part in self))
+
+
+def by_key(work: Callable[..., DataFrame], *tables: Keyed) -> DataFrame:
+    """What `work` makes, one key at a time, of tables that were stored under the same key.
+
+    Its joins and groupings on that key shuffle nothing but the rows of crowded keys.
+    """
+    parts = [work(*alike) for alike in zip(*tables) if alike[0] is not None]
+    return reduce(DataFrame.union, parts)
+
+
+class KeyedStore:
+    """Some tables in the warehouse's store that are replaced together, all or none."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._warehouse, self._name = warehouse, name
+        self._layout = warehouse.stored(Table(name, ("name",), _LAYOUT))
+        self._root = f"{warehouse.store_dir}/{name}_files"
+
+    def is_new(self) -> bool:
+        """Whether nothing has been loaded yet."""
+        return self._layout.is_new()
+
+    def replace(self, **tables_by_key: Mapping[str, DataFrame]) -> None:
+        """Store named tables under each key column, in place of all earlier ones."""
+        spark, entries, writes = self._warehouse.spark, [], []
+        for key, tables in tables_by_key.items():
+            buckets = _bucket_count(spark, max(map(input_bytes, tables.values())))
+            tests = [hot.test for rows in tables.values() if (hot := find_hot_keys(rows, [key]))]
+            for name, rows in tables.items():
+                folder = f"{name}-{uuid4().hex[:16]}"
+                path, is_crowded = f"{self._root}/{folder}", reduce(or_, tests, F.lit(False))
+                writes.append(partial(_write_buckets, rows.where(~is_crowded), path, key, buckets))
+                if tests:
+                    writes.append(partial(_write_crowded, rows.where(is_crowded), path, key))
+                columns = ", ".join(map(" ".join, rows.dtypes))
+                entries.append((name, key, columns, buckets, folder, bool(tests)))
+        together(spark, *writes)
+        listing = F.inline(F.array(*(F.struct(*map(F.lit, entry)) for entry in entries)))
+        names = self._layout.read().columns
+        with self._warehouse.lock(self._name):
+            self._layout.replace(spark.range(0, 1, 1, 1).select(listing).toDF(*names))
+
+    def tables(self) -> dict[str, Keyed]:
+        """The tables of the latest load. They need no catalog, so any session can read them."""
+        spark, found = self._warehouse.spark, {}
+        for name, key, columns, buckets, folder, crowded in self._layout.read().collect():
+            path, table = f"{self._root}/{folder}", _unused_table_name()
+            spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({key}) "
+                f"SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {quoted(path + '/buckets')}"
+            )
+            apart = spark.read.schema(columns).parquet(f"{path}/crowded") if crowded else None
+            found[name] = Keyed(spark.table(table), apart)
+            _forget(spark, table)
+        return found
+
+
+def _bucket_count(spark: SparkSession, size: int) -> int:
+    busy = min(spark.sparkContext.defaultParallelism, size // BYTES_PER_BUSY_TASK)
+    return min(max(math.ceil(size / BUCKET_BYTES), busy, 2), MOST_BUCKETS)
+
+
+def _write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    spark, table = rows.sparkSession, _unused_table_name()
+    options = {
+        "path": f"{path}/buckets",
+        "parquet.block.size": spark.conf.get(ROW_GROUP_BYTES, str(DEFAULT_ROW_GROUP_BYTES)),
+        f"parquet.bloom.filter.enabled#{key}": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.format("parquet").options(**options).saveAsTable(table)
+    _forget(spark, table)
+
+
+def _write_crowded(rows: DataFrame, path: str, key: str) -> None:
+    rows.hint("rebalance").sortWithinPartitions(key).write.parquet(f"{path}/crowded")
+
+
+def _unused_table_name() -> str:
+    return f"loadbay_{uuid4().hex}"
+
+
+def _forget(spark: SparkSession, table: str) -> None:
+    """Take an external table out of the catalog; its files, and frames that read them, stay."""
+    spark.sql(f"DROP TABLE {table}")

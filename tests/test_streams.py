@@ -15,7 +15,7 @@ from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.problems import QUARANTINE
 from loadbay.sources.schemas import SHIPMENT_HISTORY
 from loadbay.sources.warehouse import FILES_PER_BATCH
-from loadbay.streaming import carrier, commands, shipments
+from loadbay.streaming import carrier, commands, print_files, quiet_shipments, shipments
 from tests.expected import expected_rows
 from tests.support.awkward import awkward_tables
 from tests.support.cases import run_selected_cases
@@ -33,8 +33,10 @@ STREAMS = {
     "history_state_stream": ("shipments", SHIPMENT_HISTORY),
     "invoice_sweep_stream": ("shipment_history", PENDING_COMMANDS),
     "label_state_stream": ("carrier_messages", carrier.CARTON_STANDINGS),
+    "print_file_stream": ("command_feed", print_files.HEADED_FILES),
     "printer_load_stream": ("command_feed", commands.PRINTER_LOAD),
     "printer_sessions_stream": ("command_feed", commands.PRINTER_SESSIONS),
+    "quiet_shipment_stream": ("dock_scans", quiet_shipments.DUE_REFRESHES),
     "request_response_join_stream": ("carrier_messages", carrier.UNANSWERED_REQUESTS),
     "trailer_activity_stream": ("dock_scans", shipments.DOCK_BOARD),
 }
