@@ -1,0 +1,103 @@
+"""The warehouse's lookups as SQL functions over its tables.
+
+Each is a correlated subquery on a temporary view that the DataFrame operators define, so the rules
+exist once. Catalyst inlines a call: with a column it becomes one join for all rows, and with a
+literal the key reaches the scans.
+"""
+
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loadbay import codes
+from loadbay.functions.registry import register_sql_helpers
+from loadbay.operators import labels
+from loadbay.operators.cartons import carton_of_number
+from loadbay.operators.commands import lines_of_type
+from loadbay.operators.ship_via import choose_vias
+from loadbay.operators.shipments import carton_counts
+from loadbay.sources.warehouse import Warehouse
+
+# What each function returns and how, for its one string argument `asked`. An unknown or null key
+# gets the answer after the last comma, and no rows from a table function.
+LOOKUP_FUNCTIONS = {
+    "carton_ship_via": """STRING RETURN coalesce(
+        (SELECT max(chosen_via) FROM loadbay_ship_vias WHERE tc_lpn_id = asked), 'ERRR')""",
+    "carton_label_url": """STRING RETURN coalesce(
+        (SELECT max(struct(doc_url AS value)) FROM loadbay_live_labels WHERE tc_lpn_id = asked),
+        (SELECT max(struct(coalesce(tracking_nbr, tc_lpn_id) AS value))
+         FROM loadbay_outbound_numbers WHERE tc_lpn_id = asked),
+        struct('0' AS value)).value""",
+    "invoiced_carton_count": f"""BIGINT RETURN coalesce(
+        (SELECT max(struct(count_code AS value))
+         FROM loadbay_carton_counts WHERE tc_shipment_id = asked),
+        struct({codes.NO_SUCH_SHIPMENT}L AS value)).value""",
+    "carton_labels": f"""TABLE (doc_id BIGINT, doc_url STRING, stat_code INT) RETURN
+        SELECT doc_id, doc_url, stat_code FROM loadbay_documents
+        WHERE doc_type = '{codes.LABEL_DOC}' AND object_id = asked""",
+    "shipment_cartons": """TABLE (lpn_id BIGINT, tc_lpn_id STRING, lpn_facility_status INT) RETURN
+        SELECT lpn_id, tc_lpn_id, lpn_facility_status FROM loadbay_cartons
+        WHERE tc_shipment_id = asked""",
+}
+
+_EVERY_KEY = f"""
+    WITH numbers AS (
+        SELECT tc_lpn_id AS lookup_key FROM loadbay_cartons
+        UNION SELECT object_id FROM loadbay_documents WHERE doc_type = '{codes.LABEL_DOC}'
+        UNION SELECT command_value FROM {{prints}}
+    ), shipments AS (
+        SELECT tc_shipment_id AS lookup_key FROM loadbay_shipments
+        UNION SELECT tc_shipment_id FROM loadbay_cartons
+        UNION SELECT command_value FROM {{loads}}
+    ), by_number AS (
+        SELECT lookup_key, carton_ship_via(lookup_key) AS ship_via,
+               carton_label_url(lookup_key) AS label_url
+        FROM numbers WHERE lookup_key IS NOT NULL
+    )
+    SELECT lookup, lookup_key, answer
+    FROM by_number UNPIVOT INCLUDE NULLS (answer FOR lookup IN (ship_via, label_url))
+    UNION ALL
+    SELECT 'invoiced_count', lookup_key, string(invoiced_carton_count(lookup_key))
+    FROM shipments WHERE lookup_key IS NOT NULL"""
+
+# A session has one set of views, so a statement is analysed before another store's can replace it.
+_registering = threading.RLock()
+
+
+def sql_lookup_functions(
+    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, sql: str | None = None
+) -> DataFrame:
+    """Make the lookups of ship via, label and invoiced count callable from SQL, and apply them.
+
+    Returns their answer for every key that a table or a command names, known or not. With `sql`,
+    returns instead the result of that statement, on the tables as they stand now.
+    """
+    warehouse = Warehouse(spark, export_dir, store_dir)
+    with _registering:
+        register_lookups(warehouse)
+        if sql is not None:
+            return spark.sql(sql)
+        prints = lines_of_type(warehouse.feed, [codes.PRINT])
+        loads = lines_of_type(warehouse.feed, [codes.LOAD, codes.LOAD_AND_INVOICE])
+        return spark.sql(_EVERY_KEY, prints=prints, loads=loads)
+
+
+def register_lookups(warehouse: Warehouse) -> None:
+    """Define the `LOOKUP_FUNCTIONS` on the tables as they stand; do so again after they change."""
+    spark = warehouse.spark
+    cartons, docs, shipments = warehouse.cartons, warehouse.docs, warehouse.shipments
+    views = {
+        "cartons": cartons,
+        "documents": docs,
+        "shipments": shipments,
+        "ship_vias": choose_vias(cartons, warehouse.setup),
+        "live_labels": labels.live_labels(docs),
+        "outbound_numbers": carton_of_number(cartons, "tracking_nbr"),
+        "carton_counts": carton_counts(shipments, cartons, known_only=True),
+    }
+    with _registering:
+        register_sql_helpers(spark)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(f"loadbay_{name}")
+        for name, body in LOOKUP_FUNCTIONS.items():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(asked STRING) RETURNS {body}")

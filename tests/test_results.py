@@ -12,11 +12,14 @@ from tests.support.results import assert_same_rows, records
 # Between them these reach every way in which a hot key is split or a large table is cut down.
 SPLITTING_JOBS = [
     "asn_carton_discrepancies",
+    "carton_lookup_store",
+    "carton_trace",
     "create_request_multi",
     "customs_items",
     "history_status_rebuild",
     "late_print_audit",
     "load_part_numbers",
+    "open_command_stream",
     "print_service_job",
     "request_response_pairing",
     "tracking_conflict_groups",
