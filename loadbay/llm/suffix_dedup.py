@@ -24,8 +24,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.llm.arrays import merge_spans, splice
 from loadbay.llm.blocks import Batches, blocks, records, to_batch, with_columns
@@ -35,7 +34,8 @@ from loadbay.llm.words import split_words, word_edges
 
 MIN_REPEAT_BYTES = 400
 MIN_PASSAGE_WORDS = 51
-BUCKET_BYTES = 16 * 2**20
+BUCKET_BYTES = 8 * 2**20
+BUCKETS_PER_RANGE = 4
 
 # These two bound the sample of leads. With more data a range holds more buckets.
 MOST_RANGES = 2**14
@@ -90,7 +90,7 @@ def remove_repeats(
         return marked.select(*shown)
     both = merge_spans(F.sort_array(F.concat("removed", "passages")))
     cleaned = F.make_valid_utf8(_without(both)).alias("text")
-    return marked.withColumn("passages", _in_bytes("passages")).select(*shown, "passages", cleaned)
+    return marked.mapInArrow(_passages_in_bytes, marked.schema).select(*shown, "passages", cleaned)
 
 
 def _without(spans: Column) -> Column:
@@ -114,18 +114,15 @@ def _hash_words(batches: Batches) -> Batches:
         yield with_columns(block, text=pa.array(hashed, pa.binary()))
 
 
-def _in_bytes(word_spans: str) -> Column:
-    """Spans of words as spans of bytes; only the texts that have any are sent to Python."""
-    kind = to_arrow_type(DataType.fromDDL(_SPANS))
-
-    def located(text: bytes, spans: list[dict]) -> list[dict]:
-        starts, ends = word_edges(text) if spans else ((), ())
+def _passages_in_bytes(batches: Batches) -> Batches:
+    def located(text: pa.Scalar, spans: list[dict]) -> list[dict]:
+        starts, ends = word_edges(text.as_py()) if spans else ((), ())
         return [{"start": starts[span["start"]], "end": ends[span["end"] - 1]} for span in spans]
 
-    def locate(own_texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(located, own_texts.to_pylist(), spans.to_pylist()), kind)
-
-    return F.arrow_udf(locate, _SPANS)(F.when(F.size(word_spans) > 0, F.col("text")), word_spans)
+    for block in blocks(batches):
+        by_word, place = block["passages"], block.schema.get_field_index("passages")
+        by_byte = pa.array(map(located, block["text"], by_word.to_pylist()), by_word.type)
+        yield block.set_column(place, block.field(place), by_byte)
 
 
 def _repeats(rows: DataFrame, windows: int, anchoring: Anchoring, bucket_bytes: int) -> DataFrame:
@@ -151,7 +148,7 @@ def _sweep(
     length, width, _ = anchoring
     size = (windows + fragments * (length - 1)) * width
     most = min(max(fragments // _FEWEST_FRAGMENTS_PER_BUCKET, 1), MOST_RANGES)
-    ranges = min(shard_count(stretches, size, bucket_bytes), most)
+    ranges = min(shard_count(stretches, size, BUCKETS_PER_RANGE * bucket_bytes), most)
     splitters = _splitters(stretches, fragments, ranges, anchoring) if ranges > 1 else []
     deal = partial(_deal, anchoring, share(stretches, splitters))
     judge = partial(_judge, anchoring, len(splitters), bucket_bytes)
@@ -217,7 +214,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
 
 def _judge(anchoring: Anchoring, last_range: int, bucket_bytes: int, batches: Batches) -> Batches:
     """A range's repeated stretches, and the fragments that are to cross its buckets' boundaries."""
-    buckets = pairwise(chain(blocks(batches, 2 * bucket_bytes), [None]))
+    buckets = pairwise(chain(blocks(batches, bucket_bytes), [None]))
     for number, (bucket, following) in enumerate(buckets):
         own_range, is_known = bucket["range"][0].as_py(), pc.equal(bucket["lead"], b"")
         yield bucket.filter(is_known).select(_STRETCH.names)
