@@ -111,6 +111,7 @@ CANCEL_CONTEXT = "CANCEL SHIP UNITS"
 LOAD_CONTEXT = "LOAD SHIP UNITS"
 MANIFEST_CONTEXT = "MANIFEST TRAILER"
 GET_LABEL_CONTEXT = "GET SHIP UNIT LABEL"
+CONTEXTS = (CREATE_CONTEXT, CANCEL_CONTEXT, LOAD_CONTEXT, MANIFEST_CONTEXT, GET_LABEL_CONTEXT)
 
 # Ship notice types.
 CARTON_NOTICE = "LPNLevelASN"

@@ -5,17 +5,22 @@ any, so a stopped run leaves a gap and never a number that is given out twice.
 """
 
 import logging
+from contextlib import ExitStack, suppress
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay import codes
 from loadbay.functions.times import instant
 from loadbay.operators.ordering import id_span, with_fresh_ids
 from loadbay.operators.requests import Namespaces, envelope
 from loadbay.operators.traffic import worth_keeping
+from loadbay.plans.pending import Unread
+from loadbay.sources import stored
 from loadbay.sources.folders import Folder
+from loadbay.sources.locks import LockBusy
 from loadbay.sources.schemas import Table
 from loadbay.sources.warehouse import Warehouse
 
@@ -24,10 +29,8 @@ logger = logging.getLogger(__name__)
 # Many jobs send and log, so they wait for each other instead of refusing to start.
 WAIT_SECONDS = 3600
 
-# Folders of empty files: one named after the end of each reserved range, and after each write to
-# the outbox that has been logged.
+# A folder of empty files, each named after the end of a reserved range.
 RESERVED_NUMBERS = "_message_numbers"
-LOGGED_SENDS = "_logged_sends"
 
 OUTBOX = Table(
     "outbox",
@@ -126,7 +129,7 @@ def send(
         "session_id AS own_session",
         "payload",
     )
-    with warehouse.lock(f"{OUTBOX.name}_{context.replace(' ', '_')}", WAIT_SECONDS):
+    with warehouse.lock(_outbox_lock(context), WAIT_SECONDS):
         above = _reserve(warehouse, keyed, "own_session")
         numbered = with_fresh_ids(outbox.unseen(keyed), "req_resp_id", ["request_key"], above)
         outbox.append(
@@ -136,30 +139,42 @@ def send(
                 f"{instant(as_of)} AS created_dttm",
             ).withColumn("message", envelope(context, namespaces))
         )
+    _tidy_outbox(warehouse)
     try:
         _log_sent(warehouse)
     except Exception:
         logger.exception("requests were sent but could not be logged; the next send catches up")
 
 
+def _outbox_lock(context: str) -> str:
+    return f"{OUTBOX.name}_{context.replace(' ', '_')}"
+
+
+def _tidy_outbox(warehouse: Warehouse) -> None:
+    """Bundle the outbox's writes, unless a job is sending; that one will do so when it is done."""
+    if len((outbox := warehouse.stored(OUTBOX)).commits()) < stored.COMMITS_PER_BUNDLE:
+        return
+    with suppress(LockBusy), ExitStack() as locks:
+        for context in codes.CONTEXTS:
+            locks.enter_context(warehouse.lock(_outbox_lock(context)))
+        outbox.tidy()
+
+
 def _log_sent(warehouse: Warehouse) -> None:
     """Log the writes to the outbox that have not been logged, and read no others."""
-    outbox = warehouse.stored(OUTBOX)
-    receipts = Folder(warehouse.spark, f"{warehouse.store_dir}/{LOGGED_SENDS}")
     with warehouse.lock(MESSAGE_LOG.name, WAIT_SECONDS):
-        logged = set(receipts.names())
-        if not (owing := [commit for commit in outbox.commits() if commit.name not in logged]):
-            return
-        entries = outbox.rows_of(*owing).selectExpr(
+        unread, log = Unread(warehouse, MESSAGE_LOG.name), warehouse.stored(MESSAGE_LOG)
+        entries = unread.take(OUTBOX).selectExpr(
             "*",
             "'REQUEST' AS msg_type",
             "req_resp_id AS msg_group_id",
             "true AS new_group",
             "'outbox' AS origin",
         )
-        warehouse.stored(MESSAGE_LOG).add_new(worth_keeping(entries, warehouse.setup))
-        for commit in owing:
-            receipts.touch(commit.name)
+        if unread:
+            log.add_new(worth_keeping(entries, warehouse.setup))
+            log.tidy()
+            unread.acknowledge()
 
 
 def _reserve(warehouse: Warehouse, rows: DataFrame, taken: str = "0L") -> int:

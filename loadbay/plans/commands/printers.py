@@ -137,7 +137,9 @@ def _act_on(warehouse: Warehouse, actions: DataFrame) -> None:
 def order_prints(warehouse: Warehouse, finished: DataFrame) -> None:
     """Hand prints that have no order yet to their printers, with a label or an error label."""
     queued = finished.selectExpr("*", f"{folder_name('printer')} AS queue")
-    warehouse.stored(PRINT_ORDERS).append(labels.with_error_label(queued))
+    orders = warehouse.stored(PRINT_ORDERS)
+    orders.append(labels.with_error_label(queued))
+    orders.tidy()
 
 
 def _feed_prints(warehouse: Warehouse) -> DataFrame:

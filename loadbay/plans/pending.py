@@ -9,6 +9,9 @@ from loadbay.sources.warehouse import Warehouse
 # Whoever carries out commands or finishes upgrades holds this lock.
 COMMANDS_LOCK = "commands"
 
+# Sweeps and prints take turns at adding to their queue.
+QUEUE_WAIT_SECONDS = 3600
+
 PENDING_COMMANDS = Table(
     "pending_commands",
     ("file_name", "command"),
@@ -50,7 +53,10 @@ def queue_commands(
         f"{subject} AS command_value",
         f"{started_at} AS started_at",
     )
-    warehouse.stored(PENDING_COMMANDS).add_new(entries.distinct())
+    queue = warehouse.stored(PENDING_COMMANDS)
+    with warehouse.lock(PENDING_COMMANDS.name, QUEUE_WAIT_SECONDS):
+        queue.add_new(entries.distinct())
+        queue.tidy()
 
 
 class Unread:

@@ -1,10 +1,12 @@
 """Commands stay open until the carrier answers, and every confirmed cancel gets one create."""
 
+import os
+
 import pytest
 
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
-from loadbay.plans.carrier.messaging import OUTBOX
+from loadbay.plans.carrier.messaging import MESSAGE_LOG, OUTBOX
 from loadbay.plans.carrier.ship_units import OPEN_UPGRADES, upgrade_create_job
 from loadbay.plans.cartons.routing import ltl_cancel_sweep
 from loadbay.plans.commands.handlers import queued_command_job
@@ -21,7 +23,7 @@ from loadbay.streaming.open_commands import (
 from tests.expected import expected_rows
 from tests.support.awkward import awkward_tables
 from tests.support.dock import cancel_answer, create_answer, minutes_later
-from tests.support.feeds import commands
+from tests.support.feeds import commands, save_flags
 from tests.support.results import assert_same_rows, records, stored, values
 from tests.support.stops import spoil, stopped_before_committing
 
@@ -120,3 +122,16 @@ def test_cuts_and_a_stop_change_no_step_and_double_no_request(spark, export, sto
     refused = stored(spark, export, store, COMMAND_RESULTS).where("reason != 'cancel_refused'")
     requests += [(int(key), "create") for key in values(refused, "command_key")]
     assert sorted(requests) == sorted((step["feed_id"], step["operation"]) for step in steps)
+
+
+def test_bundled_queues_and_logs_lose_and_repeat_nothing(spark, export, store, monkeypatch):
+    monkeypatch.setattr("loadbay.sources.stored.COMMITS_PER_BUNDLE", 2)
+    tracked = [{"lpn_id": n, "tc_lpn_id": str(n), "tracking_nbr": "T"} for n in range(2)]
+    export.add(cartons=tracked, setup_codes=save_flags((codes.CANCEL_CONTEXT, "REQUEST", "Y")))
+    for number in "01":
+        ltl_cancel_sweep(spark, export, store, also=[number])
+        handled = queued_command_job(spark, export, store, only_stored=True)
+        assert values(handled, "subject") == [number]
+    for table in (PENDING_COMMANDS, COMMAND_RESULTS, OUTBOX, MESSAGE_LOG):
+        rows = stored(spark, export, store, table)
+        assert rows.count() == 2 and len(set(map(os.path.dirname, rows.inputFiles()))) == 1
