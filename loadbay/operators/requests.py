@@ -154,6 +154,24 @@ def multi_carton_requests(
     )
 
 
+def single_requests(
+    ready: DataFrame,
+    lines: DataFrame,
+    facilities: DataFrame,
+    bom: DataFrame,
+    setup: DataFrame,
+    ship_via: str | None = None,
+) -> DataFrame:
+    """For each `packed` carton number, its `way`, domestic or international, and that payload."""
+    domestic = ready.where(f"NOT {INTERNATIONAL}")
+    at_home = with_labelled_payload(domestic, facilities, setup, ship_via)
+    declared = declarations(ready.where(INTERNATIONAL), lines, bom, setup)
+    abroad = with_international_payload(declared, facilities)
+    return at_home.selectExpr("tc_lpn_id", "'domestic' AS way", "payload").union(
+        abroad.selectExpr("tc_lpn_id", "'international'", "payload")
+    )
+
+
 def create_requests(
     commands: DataFrame,
     numbers: DataFrame,
@@ -171,16 +189,9 @@ def create_requests(
     """
     if ship_via is not None:
         numbers = numbers.withColumn("ship_via", F.lit(ship_via))
-    ready = numbers.where("is_packed")
-    domestic = ready.where(f"NOT {INTERNATIONAL}")
-    at_home = with_labelled_payload(domestic, facilities, setup, ship_via)
-    declared = declarations(ready.where(INTERNATIONAL), lines, bom, setup)
-    abroad = with_international_payload(declared, facilities)
-    by_number = (
-        at_home.selectExpr("tc_lpn_id AS command_value", "'domestic' AS way", "payload")
-        .union(abroad.selectExpr("tc_lpn_id", "'international'", "payload"))
-        .union(numbers.where("is_packed IS NULL").selectExpr("tc_lpn_id", "'empty_carton'", "NULL"))
-    )
+    ready = single_requests(numbers.where("is_packed"), lines, facilities, bom, setup, ship_via)
+    empty = numbers.where("is_packed IS NULL").selectExpr("tc_lpn_id", "'empty_carton'", "NULL")
+    by_number = ready.union(empty).withColumnRenamed("tc_lpn_id", "command_value")
     alone = commands.where(f"NOT {is_list(delimiter)}")
     singles = lookup(alone, by_number, ["command_value"], ["feed_id"]).selectExpr(
         "feed_id",

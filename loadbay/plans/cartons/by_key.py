@@ -13,8 +13,8 @@ from loadbay.operators.joins import lookup
 from loadbay.operators.labels import label_holdings
 from loadbay.operators.notices import read_notices
 from loadbay.operators.responses import carton_responses, label_answers
+from loadbay.plans.keyed import Keyed, KeyedStore, by_key
 from loadbay.plans.together import together
-from loadbay.sources.keyed import Keyed, KeyedStore, by_key
 from loadbay.sources.problems import quarantine
 from loadbay.sources.schemas import ASN_MESSAGES, CARRIER_MESSAGES, LABEL_RESPONSES
 from loadbay.sources.scratch import materialize

@@ -1,4 +1,4 @@
-"""The warehouse's lookups as SQL functions over its tables.
+"""The warehouse's lookups and request builders as SQL functions over its tables.
 
 Each is a correlated subquery on a temporary view that the DataFrame operators define, so the rules
 exist once. Catalyst inlines a call: with a column it becomes one join for all rows, and with a
@@ -6,14 +6,16 @@ literal the key reaches the scans.
 """
 
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import codes
 from loadbay.functions.registry import register_sql_helpers
-from loadbay.operators import labels
+from loadbay.operators import labels, loads, requests
 from loadbay.operators.cartons import carton_of_number
-from loadbay.operators.commands import lines_of_type
+from loadbay.operators.commands import lines_of_type, parse_lines
+from loadbay.operators.setup import load_part_size
 from loadbay.operators.ship_via import choose_vias
 from loadbay.operators.shipments import carton_counts
 from loadbay.sources.warehouse import Warehouse
@@ -40,6 +42,40 @@ LOOKUP_FUNCTIONS = {
         WHERE tc_shipment_id = asked""",
 }
 
+# These give null, or no rows, for a key that the tables do not know or have nothing to send for.
+BUILDER_FUNCTIONS = {
+    "carton_label_text": """STRING RETURN
+        SELECT max(label_text) FROM loadbay_label_texts WHERE tc_lpn_id = asked""",
+    "create_request": """STRING RETURN
+        SELECT max(payload) FROM loadbay_creates WHERE tc_lpn_id = asked""",
+    "cancel_request": """STRING RETURN
+        SELECT max(payload) FROM loadbay_cancels WHERE carton_number = asked""",
+    "manifest_request": """STRING RETURN
+        SELECT max(payload) FROM loadbay_manifests WHERE tc_shipment_id = asked""",
+    "load_requests": """TABLE (part_num INT, payload STRING) RETURN
+        SELECT part_num, payload FROM loadbay_loads WHERE tc_shipment_id = asked""",
+}
+
+_EVERY_SUBJECT = f"""
+    WITH subjects AS (
+        SELECT command_value AS subject, collect_set(command_type) AS types
+        FROM {{commands}} GROUP BY command_value
+    ), built AS (
+        SELECT 'label' AS document, subject, 1 AS part_num, carton_label_text(subject) AS payload
+        FROM subjects WHERE array_contains(types, '{codes.PRINT}')
+        UNION ALL SELECT 'create', subject, 1, create_request(subject)
+        FROM subjects WHERE array_contains(types, '{codes.CREATE}') AND NOT contains(subject, ',')
+        UNION ALL SELECT 'cancel', subject, 1, cancel_request(subject)
+        FROM subjects WHERE arrays_overlap(types, array('{codes.CANCEL}', '{codes.UPGRADE}'))
+        UNION ALL SELECT 'load', subject, part_num, payload
+        FROM subjects, LATERAL load_requests(subject)
+        WHERE arrays_overlap(types, array('{codes.LOAD}', '{codes.LOAD_AND_INVOICE}'))
+        UNION ALL SELECT 'manifest', subject, 1, manifest_request(subject)
+        FROM subjects
+        WHERE arrays_overlap(types, array('{codes.MANIFEST}', '{codes.LOAD_AND_INVOICE}'))
+    )
+    SELECT * FROM built WHERE payload IS NOT NULL"""
+
 _EVERY_KEY = f"""
     WITH numbers AS (
         SELECT tc_lpn_id AS lookup_key FROM loadbay_cartons
@@ -82,9 +118,24 @@ def sql_lookup_functions(
         return spark.sql(_EVERY_KEY, prints=prints, loads=loads)
 
 
+def sql_request_functions(
+    spark: SparkSession, export_dir: str, store_dir: str | None = None, *, sql: str | None = None
+) -> DataFrame:
+    """Make the builders of labels and carrier requests callable from SQL, and apply them.
+
+    Returns, without sending anything, each document that the commands ask for about one known
+    carton or shipment. With `sql`, returns instead the result of that statement.
+    """
+    warehouse = Warehouse(spark, export_dir, store_dir)
+    with _registering:
+        register_builders(warehouse)
+        if sql is not None:
+            return spark.sql(sql)
+        return spark.sql(_EVERY_SUBJECT, commands=parse_lines(warehouse.feed))
+
+
 def register_lookups(warehouse: Warehouse) -> None:
     """Define the `LOOKUP_FUNCTIONS` on the tables as they stand; do so again after they change."""
-    spark = warehouse.spark
     cartons, docs, shipments = warehouse.cartons, warehouse.docs, warehouse.shipments
     views = {
         "cartons": cartons,
@@ -95,9 +146,34 @@ def register_lookups(warehouse: Warehouse) -> None:
         "outbound_numbers": carton_of_number(cartons, "tracking_nbr"),
         "carton_counts": carton_counts(shipments, cartons, known_only=True),
     }
+    _define(warehouse.spark, views, LOOKUP_FUNCTIONS)
+
+
+def register_builders(warehouse: Warehouse) -> None:
+    """Define the `BUILDER_FUNCTIONS` on the tables as they stand; do so again after they change."""
+    cartons, lines, shipments = warehouse.cartons, warehouse.lines, warehouse.shipments
+    facilities, setup = warehouse.facilities, warehouse.setup
+
+    def as_commands(rows: DataFrame, key: str) -> DataFrame:
+        return rows.selectExpr("0 feed_id", "'' command_type", f"{key} command_value").distinct()
+
+    labelled = labels.judged_numbers(cartons, facilities, setup)
+    ready = requests.packed(carton_of_number(cartons, *requests.REQUEST_INPUTS), lines)
+    trailers = loads.with_expected_load(shipments.select("tc_shipment_id"), shipments, cartons)
+    views = {
+        "label_texts": labelled.selectExpr("tc_lpn_id", f"{labels.label_markup()} AS label_text"),
+        "creates": requests.single_requests(ready, lines, facilities, warehouse.bom, setup),
+        "cancels": requests.cancel_requests(as_commands(cartons, "tc_lpn_id")),
+        "manifests": requests.manifest_requests(as_commands(shipments, "tc_shipment_id")),
+        "loads": loads.load_requests(trailers, shipments, cartons, load_part_size(setup)),
+    }
+    _define(warehouse.spark, views, BUILDER_FUNCTIONS)
+
+
+def _define(spark: SparkSession, views: Mapping[str, DataFrame], functions: Mapping) -> None:
     with _registering:
         register_sql_helpers(spark)
         for name, rows in views.items():
             rows.createOrReplaceTempView(f"loadbay_{name}")
-        for name, body in LOOKUP_FUNCTIONS.items():
+        for name, body in functions.items():
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(asked STRING) RETURNS {body}")

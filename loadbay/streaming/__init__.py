@@ -1,6 +1,7 @@
 """Jobs that follow a table as its files arrive, with Structured Streaming.
 
-Each drains what has arrived and returns its stored result, or keeps running if given an interval
-as `every`. Its checkpoint lives in the store, so calling it again goes on where it stopped. Rows
-count however late they come, and neither their order nor the cuts between batches matter.
+Each drains what has arrived and returns its stored result, and those that take an interval as
+`every` keep running if given one. A stream's checkpoint lives in the store, so calling it again
+goes on where it stopped. Rows count however late they come, and neither their order nor the cuts
+between batches matter.
 """

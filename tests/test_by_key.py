@@ -8,9 +8,9 @@ from loadbay.operators.hot_keys import HOT_KEY_ROWS
 from loadbay.plans.carrier.applying import apply_create_responses
 from loadbay.plans.cartons import by_key
 from loadbay.plans.cartons.by_key import CARTON_STORE, carton_lookup_store, carton_trace
-from loadbay.plans.cartons.sql_lookups import sql_lookup_functions
+from loadbay.plans.cartons.sql_functions import sql_lookup_functions
 from loadbay.plans.history.reports import shipment_stats
-from loadbay.sources.keyed import ROW_GROUP_BYTES, KeyedStore
+from loadbay.plans.keyed import ROW_GROUP_BYTES, KeyedStore
 from loadbay.sources.problems import QUARANTINE
 from loadbay.sources.warehouse import Warehouse
 from tests.expected import expected_rows
