@@ -38,7 +38,8 @@ class Layout:
     """How the work is divided. It changes the plan, and never a score."""
 
     block_bytes: int = 2 * BLOCK_BYTES
-    most_passes: int = 5
+    shard_passes: int = 5
+    block_passes: int = 10
     least_pass_bytes: int = 32 * 2**20
 
 
@@ -87,7 +88,9 @@ class _Corpus:
     def __init__(self, rows: DataFrame, layout: Layout, shards: int | None = None):
         size = text_bytes(rows)
         self.shards = shards or shard_count(rows, size, layout.block_bytes)
-        self._passes = min(max(math.ceil(size / layout.least_pass_bytes), 1), layout.most_passes)
+        worthwhile = max(math.ceil(size / layout.least_pass_bytes), 1)
+        most = {"shard": layout.shard_passes, "block": layout.block_passes}
+        self._passes = {key: min(worthwhile, passes) for key, passes in most.items()}
         self._shelf = Shelf(rows.sparkSession)
         numbers = (f"{name} long" for name in (*MEASURES, "spelled"))
         about = ", ".join([rows.drop("text").schema.toDDL(), *numbers, "digest binary"])
@@ -111,9 +114,9 @@ class _Corpus:
     def by_shard(self, order: int, arrays: DataFrame, answer: Callable) -> DataFrame:
         """What `answer` makes of each range's keys of one order, and its rows among `arrays`."""
         blocks = self._blocks.drop("texts", *(() if order > 1 else ("chain", "lengths")))
-        parts = []
-        for number in range(self._passes):
-            ask = partial(_keys, order, self.shards, self._passes, number)
+        parts, passes = [], self._passes["shard"]
+        for number in range(passes):
+            ask = partial(_keys, order, self.shards, passes, number)
             asked = blocks.mapInArrow(ask, from_arrow_schema(ARRAYS))
             held = self._pass(arrays, "shard", number)
             answers = _cogrouped(asked, held, "shard", answer, ARRAYS)
@@ -133,7 +136,7 @@ class _Corpus:
         self, known: DataFrame, work: Callable, schema: pa.Schema, next_key: str | None
     ) -> list[DataFrame]:
         parts = []
-        for number in range(self._passes):
+        for number in range(self._passes["block"]):
             sides = (self._pass(side, "block", number) for side in (self._blocks, known))
             parts.append(self._put(_cogrouped(*sides, "block", work, schema), next_key))
         return parts
@@ -142,10 +145,10 @@ class _Corpus:
         """Write the rows so that each pass over their `key` reads only its own."""
         if key is None:
             return self._shelf.put(rows)
-        return self._shelf.put(rows.withColumn("pass", F.col(key) % self._passes), "pass")
+        return self._shelf.put(rows.withColumn("pass", F.col(key) % self._passes[key]), "pass")
 
     def _pass(self, rows: DataFrame, key: str, number: int) -> DataFrame:
-        turn = F.col("pass") if "pass" in rows.columns else F.col(key) % self._passes
+        turn = F.col("pass") if "pass" in rows.columns else F.col(key) % self._passes[key]
         return rows.where(turn == number).drop("pass")
 
 
@@ -187,10 +190,11 @@ def _grams(block: pa.Table | pa.RecordBatch) -> tuple[int, Grams]:
 
 
 def _keys(order: int, shards: int, passes: int, turn: int, batches: Batches) -> Batches:
+    is_due = np.arange(shards) % passes == turn
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         words = block["vocabulary"][0].values.to_numpy()
         keys = _grams(block)[1].keys(order) if order > 1 else words
-        keys = np.sort(keys[shard_of(keys, shards) % passes == turn])
+        keys = np.sort(keys[is_due[shard_of(keys, shards)]])
         keys = keys[np.diff(keys, prepend=keys[:1] ^ 1) != 0]
         yield by_shard(block["block"][0].as_py(), keys, shards, keys=keys)
 

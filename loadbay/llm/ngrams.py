@@ -1,6 +1,7 @@
 """The n-grams of one block of texts: what they add to a Kneser-Ney model, and cost in it."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -60,17 +61,14 @@ class Grams:
     def __init__(self, vocabulary: np.ndarray, chain: bytes, lengths: np.ndarray):
         self._vocabulary = vocabulary
         self._words = np.frombuffer(chain, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
-        self._text_of = np.repeat(np.arange(len(lengths)), lengths + 2)
-        # An opening edge is only ever a context, and counts as its own predecessor.
-        self._is_predicted = np.diff(self._text_of, prepend=-1) == 0
-        self._previous = np.arange(len(self._words)) - self._is_predicted
+        self._openings = np.cumsum(lengths + 2) - (lengths + 2)
 
     def keys(self, order: int) -> np.ndarray:
         """The hash of the n-gram at each position."""
-        keys = words = self._vocabulary.view(np.uint64)[self._words]
+        keys = words = self._vocabulary.view(np.uint64).take(self._words)
         for _ in range(order - 1):
-            mixed = keys * _MIX
-            keys = ((mixed ^ mixed >> np.uint64(29)) * _MIX)[self._previous] + words
+            mixed = self._before(keys) * _MIX
+            keys = (mixed ^ mixed >> np.uint64(29)) + words
         return keys.view(np.int64)
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +90,7 @@ class Grams:
         at[self.distinct(order + 1)[1]] = np.arange(len(places))
         owned = longer["owns"] & (longer["count"] > 0)
         at, counts = at[owned], longer["count"][owned]
-        contexts = places[self._previous[at]]
+        contexts = self._before(places)[at]
         sums = {"total": counts, "once": counts == 1, "twice": counts == 2, "more": counts > 2}
         sums = {n: np.bincount(contexts, c, len(keys)).astype(np.int64) for n, c in sums.items()}
         return keys, {"count": np.bincount(places[at], minlength=len(keys)), **sums}
@@ -108,7 +106,7 @@ class Grams:
         added, own = self._is_predicted & leave_out, self._placed(len(model))
         for order in range(len(model), 0, -1):
             shorter = self._placed(order - 1)
-            before = [places[self._previous] for places in shorter]
+            before = list(map(self._before, shorter))
             (grams, tally), context = model[order - 1], contexts[order - 1]
             share, rest, added = self._step(grams, tally, own, context, before, added)
             chance, weight, own = chance + weight * share, weight * rest, shorter
@@ -116,6 +114,20 @@ class Grams:
         chances = chance + weight * uniform, share + rest * uniform
         return [np.bincount(self._text_of, -np.log2(c) * self._is_predicted) for c in chances]
 
+    @cached_property
+    def _is_predicted(self) -> np.ndarray:
+        return np.bincount(self._openings, minlength=len(self._words)) == 0
+
+    @cached_property
+    def _text_of(self) -> np.ndarray:
+        return np.cumsum(~self._is_predicted) - 1
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        """The value at the position before each; an opening edge is its own predecessor."""
+        shifted = np.roll(values, 1)
+        shifted[self._openings] = values[self._openings]
+        return shifted
+
     def _placed(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers for each position's n-gram: within the block, and apart for each text."""
         places = self.distinct(order)[1]

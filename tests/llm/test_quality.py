@@ -119,7 +119,7 @@ def test_odd_and_long_rows(documents):
     assert bag(found, "doc_id", "kept") == Counter((row[0], row[0] in (2, 4)) for row in rows)
 
 
-@pytest.mark.parametrize(("order", "layout"), [(1, Layout()), (3, Layout(3000, 2, 1))])
+@pytest.mark.parametrize(("order", "layout"), [(1, Layout()), (3, Layout(3000, 2, 3, 1))])
 def test_scores_follow_the_textbook_however_the_work_is_divided(documents, order, layout):
     rows = [(n, prose(n % 45, 60, 40)) for n in range(50)] + [(50, None), (51, "a a a a | a")]
     found = kneser_ney.score_left_out(texts(documents(rows)), order, layout).sort("doc_id")
