@@ -143,6 +143,7 @@ def store_reports(warehouse: Warehouse, reports: DataFrame, as_of: datetime) ->
         )
         numbered.append(with_fresh_ids(new, "doc_id", numbered.key, _last_doc_id(warehouse)))
         warehouse.stored(LABEL_DOCS).add_new(numbered.read())
+    warehouse.announce_change()
 
 
 def apply_new(
@@ -212,6 +213,7 @@ def _apply(
     )
     journal.add_new(parsed)
     journal.tidy()
+    warehouse.announce_change()
     return effects(standings, docs, cartons)
 
 

@@ -3,6 +3,9 @@
 Each is a correlated subquery on a temporary view that the DataFrame operators define, so the rules
 exist once. Catalyst inlines a call: with a column it becomes one join for all rows, and with a
 literal the key reaches the scans.
+
+The views are renewed whenever a job of the same session changes the store. To see what another
+process has written since, register the functions again.
 """
 
 import threading
@@ -135,7 +138,8 @@ def sql_request_functions(
 
 
 def register_lookups(warehouse: Warehouse) -> None:
-    """Define the `LOOKUP_FUNCTIONS` on the tables as they stand; do so again after they change."""
+    """Define the `LOOKUP_FUNCTIONS` on the warehouse's tables, stored changes included."""
+    warehouse.on_change(register_lookups)
     cartons, docs, shipments = warehouse.cartons, warehouse.docs, warehouse.shipments
     views = {
         "cartons": cartons,
@@ -150,7 +154,8 @@ def register_lookups(warehouse: Warehouse) -> None:
 
 
 def register_builders(warehouse: Warehouse) -> None:
-    """Define the `BUILDER_FUNCTIONS` on the tables as they stand; do so again after they change."""
+    """Define the `BUILDER_FUNCTIONS` on the warehouse's tables, stored changes included."""
+    warehouse.on_change(register_builders)
     cartons, lines, shipments = warehouse.cartons, warehouse.lines, warehouse.shipments
     facilities, setup = warehouse.facilities, warehouse.setup
 

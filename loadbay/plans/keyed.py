@@ -28,6 +28,7 @@ DEFAULT_ROW_GROUP_BYTES = 4 * 2**20
 
 BUCKET_BYTES = 256 * 2**20
 MOST_BUCKETS = 2**16
+LAYOUT_WAIT_SECONDS = 600
 
 _LAYOUT = "name string, key string, columns string, buckets int, folder string, crowded boolean"
 
@@ -86,7 +87,7 @@ class KeyedStore:
         together(spark, *writes)
         listing = F.inline(F.array(*(F.struct(*map(F.lit, entry)) for entry in entries)))
         names = self._layout.read().columns
-        with self._warehouse.lock(self._name):
+        with self._warehouse.lock(self._name, LAYOUT_WAIT_SECONDS):
             self._layout.replace(spark.range(0, 1, 1, 1).select(listing).toDF(*names))
 
     def tables(self) -> dict[str, Keyed]:

@@ -57,6 +57,7 @@ def warehouse_export_ingest(
     together(spark, *(partial(warehouse.check_schema, table) for table in tables))
     with warehouse.lock(HISTORY_LOCK), warehouse.lock(DOCUMENTS_LOCK):
         together(spark, *(partial(load, table) for table in tables))
+    warehouse.announce_change()
 
     cartons, lines, history = warehouse.cartons, warehouse.lines, warehouse.history
     shipments = warehouse.shipments
@@ -96,6 +97,7 @@ def new_store_setup(
         last_id = highest(setup.select("setup_id"))
         numbered = with_fresh_ids(added, "setup_id", SETUP_AUDIT.key, last_id)
         warehouse.stored(SETUP_CODES).append(numbered.selectExpr("*", "NULL AS carrier_code"))
+    warehouse.announce_change()
     return added
 
 

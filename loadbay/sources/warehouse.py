@@ -1,8 +1,10 @@
 """One warehouse's data: a read-only export, and a store for everything that jobs write."""
 
 import threading
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +22,9 @@ from loadbay.sources.stored import StoredTable
 FILES_PER_BATCH = "spark.loadbay.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1000
 
+# For each session, what is to be called when a store changes, and which store that is.
+_followers: WeakKeyDictionary[SparkSession, dict[Callable, str | None]] = WeakKeyDictionary()
+
 
 class SchemaMismatch(ValueError):
     """An exported table does not have its declared columns."""
@@ -80,6 +85,16 @@ class Warehouse:
         """The store's lock of that name; entering it raises `LockBusy` if another job keeps it."""
         return exclusive(Folder(self.spark, f"{self.store_dir}/_locks/{name}"), wait_seconds)
 
+    def on_change(self, follow: Callable[["Warehouse"], None]) -> None:
+        """Have this session's jobs call `follow` when they change this store, and no other."""
+        _followers.setdefault(self.spark, {})[follow] = self._store_dir
+
+    def announce_change(self) -> None:
+        """Say that the export's tables, as they are read through this store, have changed."""
+        for follow, store_dir in list(_followers.get(self.spark, {}).items()):
+            if store_dir == self.store_dir:
+                follow(self)
+
     def exported(self, table: Table) -> DataFrame:
         """The table as it was exported, with empty text as null."""
         rows = self.spark.read.schema(table.ddl).parquet(self._export_path(table.name))

@@ -166,9 +166,8 @@ def _run_timers(warehouse: Warehouse, as_of: datetime) -> None:
 def _with_state_store(spark: SparkSession) -> SparkSession:
     """A copy of the session with the state store that timers need; the caller's stays as it is."""
     session = spark.newSession()
-    for key, value in (spark.conf.getAll | _STATE_STORE).items():
-        if key in _STATE_STORE or session.conf.isModifiable(key):
-            session.conf.set(key, value)
+    for key, value in (spark.conf.getAll | _STATE_STORE).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     return session
 
 

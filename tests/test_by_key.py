@@ -109,7 +109,7 @@ def test_sql_lookups_take_literals_and_nulls_and_see_stored_changes(spark, dock,
     assert ask(calls.format("NULL", "NULL")) == [("ERRR", "0", -8)]
     assert ask(calls.format("'A'", "'empty'")) == [("UEGD", "A", None)]
     apply_create_responses(spark, dock, store)
-    assert ask(calls.format("'C'", "'S1'")) == [("SHPD", "http://l/C", 1)]
+    assert values(spark.sql(calls.format("'C'", "'S1'"))) == [("SHPD", "http://l/C", 1)]
     assert ask(
         """SELECT tc_shipment_id, tc_lpn_id, doc_url FROM loadbay_shipments,
            LATERAL shipment_cartons(tc_shipment_id), LATERAL carton_labels(tc_lpn_id)"""

@@ -187,8 +187,8 @@ def test_a_sweep_takes_named_closed_shipments_too_and_queues_each_once(spark, ex
     for _ in range(2):
         close_out.invoice_sweep(spark, export, store, minutes=180, also=["old", "closed", "open"])
     assert values(stored(spark, export, store, PENDING_COMMANDS)) == [
-        (f"{s}_202407010130", f"LoadAndInvoice|{s}|0|", "invoice_sweep", f"{s}_202407010130", s)
-        for s in ("closed", "old")
+        (name, f"LoadAndInvoice|{s}|0|", "invoice_sweep", name, s, AS_OF)
+        for s, name in (("closed", "closed_202407010130"), ("old", "old_202407010130"))
     ]
 
 
