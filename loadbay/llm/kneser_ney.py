@@ -60,26 +60,33 @@ def train(rows: DataFrame, order: int, layout: Layout = Layout()) -> KneserNey:
     return KneserNey(arrays, tallies, corpus.shards)
 
 
-def score(model: KneserNey, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def score(
+    model: KneserNey, rows: DataFrame, layout: Layout = Layout(), hedge: float = 0
+) -> DataFrame:
     """The rows with the word `MEASURES` and `bits_per_word` in place of their binary `text`.
 
     The end of a text counts as a word. Bare punctuation costs bits but does not count, so that
     separators cannot dilute a text's surprisal. `unigram_bits` is what a word of the text costs
     under the lowest order alone, and `digest` is equal for texts with the same words.
+
+    A large cluster of near copies takes nearly all the probability after each of its words. Giving
+    a share `hedge` to the lowest order bounds what that can cost the other texts.
     """
     corpus = _Corpus(rows, layout, model.shards)
     levels = enumerate(model.arrays, 1)
     found = [corpus.by_shard(order, arrays, hash_arrays.look_up) for order, arrays in levels]
-    return corpus.scores(found, model.tallies, leave_out=False)
+    return corpus.scores(found, model.tallies, leave_out=False, hedge=hedge)
 
 
-def score_left_out(rows: DataFrame, order: int, layout: Layout = Layout()) -> DataFrame:
+def score_left_out(
+    rows: DataFrame, order: int, layout: Layout = Layout(), hedge: float = 0
+) -> DataFrame:
     """`score` each row by the model of all texts but its own, lest noise vouch for itself.
 
     Only the discounts and the size of the vocabulary are those of the whole corpus.
     """
     corpus = _Corpus(rows, layout)
-    return corpus.scores(*corpus.count(order, keep_arrays=False), leave_out=True)
+    return corpus.scores(*corpus.count(order, keep_arrays=False), leave_out=True, hedge=hedge)
 
 
 class _Corpus:
@@ -123,11 +130,11 @@ class _Corpus:
             parts.append(self._put(answers, "block"))
         return reduce(DataFrame.union, parts)
 
-    def scores(self, sums: list[DataFrame], tallies: list[Tally], leave_out: bool) -> DataFrame:
+    def scores(self, sums: list[DataFrame], tallies: list[Tally], **how) -> DataFrame:
         """Each text's row, from the sums that its block has learnt for every order."""
         levels = (level.withColumn("order", F.lit(order)) for order, level in enumerate(sums, 1))
         scored = self._blocks.selectExpr("inline(texts)", "0d bits_per_word", "0d unigram_bits")
-        work, schema = partial(_scores, tallies, leave_out), to_arrow_schema(scored.schema)
+        work, schema = partial(_scores, tallies, how), to_arrow_schema(scored.schema)
         parts = self._by_block(reduce(DataFrame.union, levels), work, schema, None)
         self._shelf.drop(self._blocks)
         return reduce(DataFrame.union, parts).drop("spelled")
@@ -211,11 +218,11 @@ def _continuations(order: int, shards: int, block: pa.Table, longer: pa.Table) -
     yield by_shard(number, keys, shards, **columns)
 
 
-def _scores(tallies: list[Tally], leave_out: bool, block: pa.Table, sums: pa.Table) -> Batches:
+def _scores(tallies: list[Tally], how: dict, block: pa.Table, sums: pa.Table) -> Batches:
     model = [
         (joined(sums.filter(pc.equal(sums["order"], order)), "shard"), tally)
         for order, tally in enumerate(tallies, 1)
     ]
     texts = pa.RecordBatch.from_struct_array(block["texts"][0].values)
-    whole, lowest = _grams(block)[1].bits(model, leave_out) / (texts["spelled"].to_numpy() + 1)
+    whole, lowest = _grams(block)[1].bits(model, **how) / (texts["spelled"].to_numpy() + 1)
     yield with_columns(texts, bits_per_word=whole, unigram_bits=lowest)

@@ -95,11 +95,14 @@ class Grams:
         sums = {n: np.bincount(contexts, c, len(keys)).astype(np.int64) for n, c in sums.items()}
         return keys, {"count": np.bincount(places[at], minlength=len(keys)), **sums}
 
-    def bits(self, model: Sequence[tuple[Columns, Tally]], leave_out: bool) -> list[np.ndarray]:
+    def bits(
+        self, model: Sequence[tuple[Columns, Tally]], leave_out: bool, hedge: float
+    ) -> list[np.ndarray]:
         """Each text's surprisal under the whole model, and under its lowest order alone.
 
         `model` holds, from the single words up, the columns of this block's keys. With `leave_out`,
-        all that a text has itself added to them is taken off again.
+        all that a text has itself added to them is taken off again. A share `hedge` of every
+        probability comes straight from the lowest order.
         """
         contexts = [model[0][1].as_context, *(columns for columns, _ in model)]
         chance, weight = np.zeros(len(self._words)), np.ones(len(self._words))
@@ -111,7 +114,8 @@ class Grams:
             share, rest, added = self._step(grams, tally, own, context, before, added)
             chance, weight, own = chance + weight * share, weight * rest, shorter
         uniform = 1 / (sum(model[0][1].seen) + 1)
-        chances = chance + weight * uniform, share + rest * uniform
+        lowest = share + rest * uniform
+        chances = (1 - hedge) * (chance + weight * uniform) + hedge * lowest, lowest
         return [np.bincount(self._text_of, -np.log2(c) * self._is_predicted) for c in chances]
 
     @cached_property

@@ -19,6 +19,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 ORDER = 2
 
+# The lowest order's own share of each probability, which no cluster of near copies can take away.
+HEDGE = 0.2
+
 # Each score, and the column that holds its band.
 _BANDS = {"bits_per_word": "band", "unigram_bits": "word_band"}
 
@@ -61,7 +64,10 @@ def assess_quality(
     """
     language = language_of(documents)
     rows = texts(documents, row_key(language), language)
-    scored = kneser_ney.score(model, rows) if model else kneser_ney.score_left_out(rows, order)
+    if model is None:
+        scored = kneser_ney.score_left_out(rows, order, hedge=HEDGE)
+    else:
+        scored = kneser_ney.score(model, rows, hedge=HEDGE)
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = scored.withColumn("base_failed", F.expr(fails))
     is_usual = """bits_per_word <= band.highest AND (bits_per_word >= band.lowest

@@ -10,7 +10,7 @@ import pytest
 from loadbay.llm import kneser_ney
 from loadbay.llm.corpus import texts
 from loadbay.llm.kneser_ney import Layout
-from loadbay.llm.quality import ORDER, assess_quality, drop_low_quality
+from loadbay.llm.quality import HEDGE, ORDER, assess_quality, drop_low_quality
 from loadbay.llm.queries import quality_rules
 from loadbay.llm.words import MEASURES
 from tests.llm.corpora import ODD_ROWS, bag, prose
@@ -56,7 +56,7 @@ def plain_discounts(counts):
     return [0, 0.5, 1, 1.5]
 
 
-def plain_scores(training, scored, order):
+def plain_scores(training, scored, order, hedge=0):
     """Bits per word under all orders and the lowest, by the textbook and over the words themselves.
 
     The model is counted anew without each text that is scored.
@@ -72,21 +72,22 @@ def plain_scores(training, scored, order):
         levels, followers = plain_counts(distinct - {text}, order), defaultdict(list)
         for gram, count in (entry for level in levels for entry in level.items()):
             followers[gram[:-1]].append(count)
-        bits = np.zeros(order)
+        bits = np.zeros(2)
         for gram in plain_grams(text, order):
-            chance = 1 / (len(whole[0]) + 1)
+            chance, chances = 1 / (len(whole[0]) + 1), []
             for k, (level, discount) in enumerate(zip(levels, discounts)):
                 own, others = level[gram[-k - 1 :]], followers[gram[-k - 1 : -1]]
                 freed = sum(discount[min(count, 3)] for count in others)
                 if others:
                     chance = (own - discount[min(own, 3)] + freed * chance) / sum(others)
-                bits[k] -= math.log2(chance)
+                chances.append(chance)
+            bits -= np.log2([chances[0], (1 - hedge) * chance + hedge * chances[0]])
         spelled = sum(bool(word.strip(string.punctuation)) for word in text.split(" "))
         yield bits[-1] / (spelled + 1), bits[0] / (spelled + 1)
 
 
 def plain_verdicts(rows):
-    scores = list(plain_scores(rows, rows, ORDER))
+    scores = list(plain_scores(rows, rows, ORDER, HEDGE))
     passing = {(*row[1:], *own) for row, own in zip(rows, scores) if not plain_measures(row[1])[-1]}
     for (doc_id, text, lang), (bits, word_bits) in zip(rows, scores):
         fresh = [own for _, other, *own in passing if other == lang and own[0] >= own[1] / 2]
