@@ -27,17 +27,17 @@ from loadbay.llm import hash_arrays
 from loadbay.llm.blocks import BLOCK_BYTES, Batches, numbered_blocks, one_list, with_columns
 from loadbay.llm.corpus import Shelf, shard_count, text_bytes
 from loadbay.llm.hash_arrays import ARRAYS, by_shard, joined, shard_of
-from loadbay.llm.ngrams import Grams, Tally, tokenised
+from loadbay.llm.ngrams import Grams, Tally, tokenised, word_hashes
 from loadbay.llm.words import MEASURES, count_spelled, measure, split_words
 
-_TOKENS = "block long, chain binary, vocabulary array<long>, lengths array<long>"
+_TOKENS = "block long, chain binary, vocabulary binary, lengths array<long>"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How the work is divided. It changes the plan, and never a score."""
 
-    block_bytes: int = 2 * BLOCK_BYTES
+    block_bytes: int = 4 * BLOCK_BYTES
     shard_passes: int = 5
     block_passes: int = 10
     least_pass_bytes: int = 32 * 2**20
@@ -94,7 +94,7 @@ class _Corpus:
 
     def __init__(self, rows: DataFrame, layout: Layout, shards: int | None = None):
         size = text_bytes(rows)
-        self.shards = shards or shard_count(rows, size, layout.block_bytes)
+        self.shards = shards or shard_count(rows, size, layout.block_bytes // 2)
         worthwhile = max(math.ceil(size / layout.least_pass_bytes), 1)
         most = {"shard": layout.shard_passes, "block": layout.block_passes}
         self._passes = {key: min(worthwhile, passes) for key, passes in most.items()}
@@ -185,22 +185,22 @@ def _tokenise(layout: Layout, batches: Batches) -> Batches:
         digests = pa.array(map(xxhash.xxh3_128_digest, hashed[:-1]), pa.binary())
         measures = measure(block["text"], words)
         texts = with_columns(block, **measures, spelled=count_spelled(words), digest=digests)
-        lists = dict(vocabulary=vocabulary, lengths=words.counts, texts=texts.to_struct_array())
-        lists = {name: one_list(values) for name, values in lists.items()}
-        yield pa.record_batch({"block": [number], "chain": [chain], **lists})
+        row = {"block": [number], "chain": [chain], "vocabulary": [vocabulary]}
+        lists = {"lengths": one_list(words.counts), "texts": one_list(texts.to_struct_array())}
+        yield pa.record_batch(row | lists)
 
 
 def _grams(block: pa.Table | pa.RecordBatch) -> tuple[int, Grams]:
     """The number and the n-grams of a row that holds a block."""
-    vocabulary, lengths = (block[name][0].values.to_numpy() for name in ("vocabulary", "lengths"))
-    return block["block"][0].as_py(), Grams(vocabulary, block["chain"][0].as_buffer(), lengths)
+    number, *tokens = (block[name][0].as_py() for name in ("block", "vocabulary", "chain"))
+    return number, Grams(*tokens, block["lengths"][0].values.to_numpy())
 
 
 def _keys(order: int, shards: int, passes: int, turn: int, batches: Batches) -> Batches:
     is_due = np.arange(shards) % passes == turn
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        words = block["vocabulary"][0].values.to_numpy()
-        keys = _grams(block)[1].keys(order) if order > 1 else words
+        words = block["vocabulary"][0].as_py()
+        keys = _grams(block)[1].keys(order) if order > 1 else word_hashes(words)
         keys = np.sort(keys[is_due[shard_of(keys, shards)]])
         keys = keys[np.diff(keys, prepend=keys[:1] ^ 1) != 0]
         yield by_shard(block["block"][0].as_py(), keys, shards, keys=keys)

@@ -5,8 +5,10 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from loadbay.llm.blocks import one_list
 from loadbay.llm.hash_arrays import Columns
 from loadbay.llm.words import Words
 
@@ -40,26 +42,40 @@ class Tally(NamedTuple):
         return dict(zip(("total", "once", "twice", "more"), np.array(sums)[:, None]))
 
 
-def tokenised(words: Words) -> tuple[np.ndarray, bytes]:
-    """The hashes of a block's words, commonest first, and the block as places among those.
+def tokenised(words: Words) -> tuple[bytes, bytes]:
+    """A block's words, commonest first and each before a space, and the block as places among them.
 
-    Each text stands between two edges, which are word 0. The places' bytes are stored plane by
-    plane, since the higher ones are mostly zero.
+    Each text stands between two edges, which are the empty word at place 0. The places' bytes are
+    stored plane by plane, since the higher ones are mostly zero.
     """
     order = np.argsort(-np.bincount(words.codes, minlength=len(words.vocabulary)), kind="stable")
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(1, len(order) + 1)
     ends = words.counts.cumsum()
     chain = np.insert(places[words.codes], np.append(ends - words.counts, ends), 0)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.spellings), np.uint64)[order]
-    return np.append(1, hashes.view(np.int64)), chain[:, None].view(np.uint8).T.tobytes()
+    listed = pa.concat_arrays([empty := pa.array([b""]), words.vocabulary.take(order), empty])
+    vocabulary = pc.binary_join(one_list(listed), b" ")[0].as_py()
+    return vocabulary, chain[:, None].view(np.uint8).T.tobytes()
+
+
+def word_hashes(vocabulary: bytes) -> np.ndarray:
+    """64 bits for each word of a `tokenised` block, mixed from all its bytes, eight at a time."""
+    ends = np.flatnonzero(np.frombuffer(vocabulary, np.uint8) == ord(" ")) + 1
+    lengths = np.diff(ends, prepend=0)
+    loads = lengths + 7 >> 3
+    firsts = loads.cumsum() - loads
+    within = 8 * (np.arange(loads.sum()) - firsts.repeat(loads))
+    left = lengths.repeat(loads) - within
+    eights = np.ndarray(len(vocabulary), "<u8", vocabulary + bytes(7), strides=1)
+    own = eights[ends.repeat(loads) - left] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    return np.add.reduceat(_mixed(_mixed(own) + left.view(np.uint64)), firsts).view(np.int64)
 
 
 class Grams:
     """A `tokenised` block with the `lengths` of its texts. An n-gram ends at each position."""
 
-    def __init__(self, vocabulary: np.ndarray, chain: bytes, lengths: np.ndarray):
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: bytes, chain: bytes, lengths: np.ndarray):
+        self._vocabulary = word_hashes(vocabulary)
         self._words = np.frombuffer(chain, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
         self._openings = np.cumsum(lengths + 2) - (lengths + 2)
 
@@ -67,8 +83,8 @@ class Grams:
         """The hash of the n-gram at each position."""
         keys = words = self._vocabulary.view(np.uint64).take(self._words)
         for _ in range(order - 1):
-            mixed = self._before(keys) * _MIX
-            keys = (mixed ^ mixed >> np.uint64(29)) + words
+            before = self._before(keys) * _MIX
+            keys = (before ^ before >> np.uint64(29)) + words
         return keys.view(np.int64)
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,3 +187,9 @@ class Grams:
         is_known, total = total > 0, np.maximum(total, 1)
         share, rest = (others - discount) * is_known / total, np.where(is_known, freed / total, 1)
         return share, rest, once_each & (others == 0) & (count > 0)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift in (32, 29):
+        values = (values ^ values >> np.uint64(shift)) * _MIX
+    return values ^ values >> np.uint64(32)
