@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from loadbay.llm.arrays import furthest_ends, let, merge_spans, running_sum, splice
 from loadbay.llm.corpus import checkpoint, texts
 from loadbay.llm.pii_labelers import KINDS, LABELERS, Kind, shape_of
-from loadbay.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior
+from loadbay.llm.weak_supervision import (
+    estimate_accuracies,
+    fit_categories,
+    fit_logistic,
+    posterior,
+)
 from loadbay.operators.sizing import spread
 
 THRESHOLD = 0.5
 CONTEXT_CHARACTERS = 32
 
-# The classifier is fitted to so many of the tally's commonest patterns at most.
+# Shapes and contexts are fitted to so many of the tally's commonest patterns at most.
 MOST_PATTERNS = 50_000
 
 # Shapes, and words before a span, are each hashed to so many weights.
@@ -36,13 +41,17 @@ UNVOTED_CHANCE = 0.05
 
 _CLUES = [(voter, clue) for voter, labeler in enumerate(LABELERS) for clue in labeler.clues]
 
-# Which of a pattern's clues, shape, context and count remain when only one feature is shown.
-_PARTIAL_VIEWS = ((0, 1, 0, 1), (0, 0, 1, 1))
+# Masks for a pattern's clues, shape, context and count that hide one of the two features.
+_PARTIAL_VIEWS = ((1, 1, 0, 1), (1, 0, 1, 1))
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated accuracy of each labeler, and the classifier's weights."""
+    """The estimated accuracy of each labeler, and the classifier's weights.
+
+    A span with clues is judged by those. Any other starts from the `bias`, which is against it, and
+    is judged by its shape and context.
+    """
 
     accuracies: dict[str, float]
     bias: float
@@ -52,25 +61,25 @@ class SpanModel:
 
 
 def train_span_model(documents: DataFrame, most_patterns: int = MOST_PATTERNS) -> SpanModel:
-    """Fit the accuracies to all candidate spans, and the classifier to their commonest patterns."""
+    """Fit the votes' weights to all candidate spans, and the others to their commonest patterns."""
     spans = texts(documents, kind="string").select(F.explode(_candidates(F.col("text"))).alias("s"))
     tally = checkpoint(spans.groupBy("s.clues", "s.shape", "s.context").count())
     clues, counts = _columns(tally.groupBy("clues").sum("count").sort("clues").collect(), 2)
     presumed = np.array([labeler.presumed_accuracy for labeler in LABELERS])
     accuracies = estimate_accuracies(_votes(clues), counts, presumed)
 
+    def labels(clues: np.ndarray) -> np.ndarray:
+        return np.where(clues > 0, posterior(_votes(clues), accuracies), UNVOTED_CHANCE)
+
+    by_clue = fit_logistic(_bits(clues), labels(clues), counts)
     commonest = tally.sort(F.desc("count"), F.xxhash64("clues", "shape", "context"))
     patterns = _columns(commonest.take(most_patterns), 4)
-    is_voted = patterns[0] > 0
-    labels = np.where(is_voted, posterior(_votes(patterns[0]), accuracies), UNVOTED_CHANCE)
-    views = [patterns[:, is_voted] * np.array(seen)[:, None] for seen in _PARTIAL_VIEWS]
-    clues, *hashed, counts = np.hstack([patterns, *views])
-    labels = np.hstack([labels, *(labels[is_voted] for _ in views)])
-    features = np.column_stack([np.ones(len(clues)), _bits(clues)])
-    fitted = fit_logistic(features, labels, counts, hashed)
-    (bias, *by_clue), *tables = (weights.round(4).tolist() for weights in fitted)
-    names = [labeler.name for labeler in LABELERS]
-    return SpanModel(dict(zip(names, accuracies.tolist())), bias, by_clue, *tables)
+    is_voted, bias = patterns[0] > 0, _logit(UNVOTED_CHANCE)
+    views = (patterns[:, is_voted] * np.array(seen)[:, None] for seen in _PARTIAL_VIEWS)
+    clues, *hashed, counts = np.hstack([patterns[:, ~is_voted], *views])
+    weights = by_clue, *fit_categories(hashed, labels(clues), counts, bias)
+    named = {labeler.name: accuracy for labeler, accuracy in zip(LABELERS, accuracies.tolist())}
+    return SpanModel(named, bias, *(table.round(4).tolist() for table in weights))
 
 
 def find_pii(
@@ -113,6 +122,10 @@ def _columns(rows: list, width: int) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, width).T
 
 
+def _logit(chance: float) -> float:
+    return math.log(chance / (1 - chance))
+
+
 def _bits(clues: np.ndarray) -> np.ndarray:
     return clues[:, None] >> np.arange(len(_CLUES)) & 1
 
@@ -143,8 +156,9 @@ def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
         known = (F.zeroifnull(F.get(_constants(table), span[name])) for name, table in hashed)
         by_clue = _constants(model.clue_weights)
         terms = F.transform(by_clue, lambda weight, bit: weight * F.getbit(span["clues"], bit))
-        logit = F.aggregate(terms, sum(known) + model.bias, lambda a, b: a + b)
-        return span["certain"] | (logit > math.log(threshold / (1 - threshold)))
+        by_clues = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+        logit = F.when(span["clues"] > 0, by_clues).otherwise(sum(known) + model.bias)
+        return span["certain"] | (logit > _logit(threshold))
 
     def order(span: Column) -> Column:
         return F.struct(span["start"], -span["end"], ~span["certain"], span.alias("span"))

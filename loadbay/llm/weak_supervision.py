@@ -38,41 +38,46 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, presumed: np.ndar
 
 
 def fit_logistic(
-    features: np.ndarray,
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, penalty: float = 0.01
+) -> np.ndarray:
+    """The weights of a ridge logistic regression on soft targets, by damped Newton steps."""
+    weights, ridge = np.zeros(features.shape[1]), penalty * np.eye(features.shape[1])
+    for _ in range(_MOST_STEPS):
+        chances = _sigmoid(features @ weights)
+        slope = features.T @ (counts * (chances - targets)) + ridge @ weights
+        curvature = (features.T * counts * chances * (1 - chances)) @ features + ridge
+        step = np.linalg.solve(curvature, slope)
+        weights -= step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    return weights
+
+
+def fit_categories(
+    columns: Sequence[np.ndarray],
     targets: np.ndarray,
     counts: np.ndarray,
-    categories: Sequence[np.ndarray] = (),
-    penalty: float = 0.01,
-    category_penalty: float = 1.0,
+    bias: float,
+    penalty: float = 1.0,
 ) -> list[np.ndarray]:
-    """Ridge logistic regression on soft targets, by damped Newton steps on one block at a time.
+    """`fit_logistic` with a given bias and a weight for each value of each column, one at a time.
 
-    Returns the weights of the dense `features`, and for each column of `categories` a weight for
-    every value up to its greatest. The value 0 stands for a missing one, and weighs nothing.
+    The value 0 stands for a missing one, and weighs nothing.
     """
-    dense, ridge = np.zeros(features.shape[1]), penalty * np.eye(features.shape[1])
-    tables, logits = [np.zeros(c.max(initial=0) + 1) for c in categories], np.zeros(len(targets))
-
-    def slopes_and_curvatures() -> tuple[np.ndarray, np.ndarray]:
-        chances = _sigmoid(logits)
-        return counts * (chances - targets), counts * chances * (1 - chances)
-
+    tables = [np.zeros(values.max(initial=0) + 1) for values in columns]
+    logits = np.full(len(targets), bias)
     for _ in range(_MOST_STEPS):
-        before, (slope, curvature) = logits.copy(), slopes_and_curvatures()
-        hessian = (features.T * curvature) @ features + ridge
-        step = np.linalg.solve(hessian, features.T @ slope + ridge @ dense)
-        step /= max(1.0, np.abs(step).max())
-        dense -= step
-        logits -= features @ step
-        for values, table in zip(categories, tables):
-            slope, curvature = (np.bincount(values, x, len(table)) for x in slopes_and_curvatures())
-            step = ((slope + category_penalty * table) / (curvature + category_penalty)).clip(-1, 1)
-            step[0] = 0
+        before = logits
+        for values, table in zip(columns, tables):
+            chances = _sigmoid(logits)
+            slope = np.bincount(values, counts * (chances - targets), len(table)) + penalty * table
+            curvature = np.bincount(values, counts * chances * (1 - chances), len(table)) + penalty
+            step = np.append(0, (slope / curvature)[1:].clip(-1, 1))
             table -= step
-            logits -= step[values]
+            logits = logits - step[values]
         if np.abs(logits - before).max(initial=0) < _TOLERANCE:
             break
-    return [dense, *tables]
+    return tables
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
