@@ -9,13 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loadbay.llm.blocks import one_list
-from loadbay.llm.hash_arrays import Columns
+from loadbay.llm.hash_arrays import COLUMNS, Columns
 from loadbay.llm.words import Words
 
 # The discounts for counts of one, two and more, where the corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_POSITIONS_AT_ONCE = 2**17
+
+# Only colliding hashes could leave a known context with nothing for the lower orders.
+_LEAST_FREED = 1e-9
 
 
 class Tally(NamedTuple):
@@ -39,7 +43,11 @@ class Tally(NamedTuple):
     def as_context(self) -> Columns:
         """The columns of the empty context, if this is the tally of the single words."""
         sums = self.total, *self.seen[:2], sum(self.seen[2:])
-        return dict(zip(("total", "once", "twice", "more"), np.array(sums)[:, None]))
+        return dict(zip(COLUMNS[1:], np.array(sums)[:, None]))
+
+
+# For each order from the single words up, the columns of a block's keys and the corpus's tally.
+Model = Sequence[tuple[Columns, Tally]]
 
 
 def tokenised(words: Words) -> tuple[bytes, bytes]:
@@ -71,34 +79,60 @@ def word_hashes(vocabulary: bytes) -> np.ndarray:
     return np.add.reduceat(_mixed(_mixed(own) + left.view(np.uint64)), firsts).view(np.int64)
 
 
+class _Positions:
+    """The positions of some texts of the given `lengths`, each between its two edges."""
+
+    def __init__(self, lengths: np.ndarray):
+        self.lengths, self.ends = lengths, np.cumsum(lengths + 2)
+        self.openings = self.ends - lengths - 2
+
+    @cached_property
+    def is_predicted(self) -> np.ndarray:
+        """All but the opening edges, which are only ever a context."""
+        return np.bincount(self.openings, minlength=self.ends[-1]) == 0
+
+    @cached_property
+    def text(self) -> np.ndarray:
+        """The text that each position belongs to."""
+        return np.cumsum(~self.is_predicted) - 1
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value at the position before each; an opening edge is its own predecessor."""
+        shifted = np.roll(values, 1)
+        shifted[self.openings] = values[self.openings]
+        return shifted
+
+    def by_text(self, places: np.ndarray) -> np.ndarray:
+        """Numbers that are equal where both the place and the text are."""
+        return np.unique(self.text << 32 | places, return_inverse=True)[1]
+
+
 class Grams:
     """A `tokenised` block with the `lengths` of its texts. An n-gram ends at each position."""
 
     def __init__(self, vocabulary: bytes, chain: bytes, lengths: np.ndarray):
-        self._vocabulary = word_hashes(vocabulary)
+        self._vocabulary, self._at = word_hashes(vocabulary), _Positions(lengths)
         self._words = np.frombuffer(chain, np.uint8).reshape(4, -1).T.flatten().view(np.int32)
-        self._openings = np.cumsum(lengths + 2) - (lengths + 2)
 
     def keys(self, order: int) -> np.ndarray:
         """The hash of the n-gram at each position."""
         keys = words = self._vocabulary.view(np.uint64).take(self._words)
         for _ in range(order - 1):
-            before = self._before(keys) * _MIX
+            before = self._at.before(keys) * _MIX
             keys = (before ^ before >> np.uint64(29)) + words
         return keys.view(np.int64)
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct `keys`, and the place among them of each position's own."""
-        if order == 0:
-            return np.zeros(1, np.int64), np.zeros_like(self._words)
-        keys, places = np.unique(self.keys(order) if order > 1 else self._vocabulary, False, True)
-        return keys, places if order > 1 else places[self._words]
+        given = self.keys(order) if order > 1 else self._vocabulary
+        keys, places = np.unique(given, return_inverse=True)
+        return keys, places.astype(np.int32)[slice(None) if order > 1 else self._words]
 
     def occurrences(self, order: int, counted_texts: np.ndarray) -> tuple[np.ndarray, Columns]:
         """The highest order's keys, and how often each occurs in the texts at the given places."""
         keys, places = self.distinct(order)
-        counts = places[self._is_predicted & np.isin(self._text_of, counted_texts)]
-        return keys, {"count": np.bincount(counts, minlength=len(keys))}
+        counted = places[self._at.is_predicted & np.isin(self._at.text, counted_texts)]
+        return keys, {"count": np.bincount(counted, minlength=len(keys))}
 
     def continuations(self, order: int, longer: Columns) -> tuple[np.ndarray, Columns]:
         """A lower order's keys, and what the `longer` n-grams that this block owns add to them."""
@@ -106,87 +140,61 @@ class Grams:
         at[self.distinct(order + 1)[1]] = np.arange(len(places))
         owned = longer["owns"] & (longer["count"] > 0)
         at, counts = at[owned], longer["count"][owned]
-        contexts = self._before(places)[at]
+        contexts = self._at.before(places)[at]
         sums = {"total": counts, "once": counts == 1, "twice": counts == 2, "more": counts > 2}
         sums = {n: np.bincount(contexts, c, len(keys)).astype(np.int64) for n, c in sums.items()}
         return keys, {"count": np.bincount(places[at], minlength=len(keys)), **sums}
 
-    def bits(
-        self, model: Sequence[tuple[Columns, Tally]], leave_out: bool, hedge: float
-    ) -> list[np.ndarray]:
-        """Each text's surprisal under the whole model, and under its lowest order alone.
+    def bits(self, model: Model, leave_out: bool, hedge: float) -> np.ndarray:
+        """Each text's surprisal under the whole model, and in a second row under its lowest order.
 
-        `model` holds, from the single words up, the columns of this block's keys. With `leave_out`,
-        all that a text has itself added to them is taken off again. A share `hedge` of every
-        probability comes straight from the lowest order.
+        With `leave_out`, all that a text has itself added to the model is taken off again. A share
+        `hedge` of every probability comes straight from the lowest order.
         """
-        contexts = [model[0][1].as_context, *(columns for columns, _ in model)]
-        chance, weight = np.zeros(len(self._words)), np.ones(len(self._words))
-        added, own = self._is_predicted & leave_out, self._placed(len(model))
-        for order in range(len(model), 0, -1):
-            shorter = self._placed(order - 1)
-            before = list(map(self._before, shorter))
-            (grams, tally), context = model[order - 1], contexts[order - 1]
-            share, rest, added = self._step(grams, tally, own, context, before, added)
-            chance, weight, own = chance + weight * share, weight * rest, shorter
-        uniform = 1 / (sum(model[0][1].seen) + 1)
-        lowest = share + rest * uniform
-        chances = (1 - hedge) * (chance + weight * uniform) + hedge * lowest, lowest
-        return [np.bincount(self._text_of, -np.log2(c) * self._is_predicted) for c in chances]
-
-    @cached_property
-    def _is_predicted(self) -> np.ndarray:
-        return np.bincount(self._openings, minlength=len(self._words)) == 0
+        places = np.stack([self.distinct(order + 1)[1] for order in range(len(model))])
+        cuts = np.flatnonzero(np.diff(self._at.ends // _POSITIONS_AT_ONCE)) + 1
+        portions = zip(np.split(self._at.lengths, cuts), np.hsplit(places, self._at.openings[cuts]))
+        scored = (_bits(_Positions(n), own, model, leave_out, hedge) for n, own in portions)
+        return np.hstack(list(scored))
 
-    @cached_property
-    def _text_of(self) -> np.ndarray:
-        return np.cumsum(~self._is_predicted) - 1
 
-    def _before(self, values: np.ndarray) -> np.ndarray:
-        """The value at the position before each; an opening edge is its own predecessor."""
-        shifted = np.roll(values, 1)
-        shifted[self._openings] = values[self._openings]
-        return shifted
+def _bits(at: _Positions, places: np.ndarray, model: Model, leave_out: bool, hedge: float) -> list:
+    """From the highest order down, each takes its discounted share and leaves the rest to the next.
 
-    def _placed(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers for each position's n-gram: within the block, and apart for each text."""
-        places = self.distinct(order)[1]
-        apart = np.unique(self._text_of << 32 | places, False, True)[1] if order else self._text_of
-        return places.astype(np.int32), apart.astype(np.int32)
-
-    def _step(
-        self,
-        grams: Columns,
-        tally: Tally,
-        own: Sequence[np.ndarray],
-        contexts: Columns,
-        before: Sequence[np.ndarray],
-        added: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One order's discounted share and the rest that it leaves to the next lower one.
-
-        `added` marks a position for each unit that its text has added to its n-gram's count. The
-        same marks for the lower order are returned last: one per n-gram that only this text has.
-        """
+    `added` marks a position for each unit that its text has added to its n-gram's count: at first
+    for every occurrence, and below that for every longer n-gram which no other text has.
+    """
 
-        def of_text(numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(numbers, amounts)[numbers]
+    def of_text(numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers, amounts)[numbers]
 
-        discounts, (places, apart), (context, context_apart) = tally.discounts, own, before
-        last, predicted = np.full(apart.max() + 1, -1), np.flatnonzero(self._is_predicted)
-        last[apart[predicted]] = predicted
-        once_each = last[apart] == np.arange(len(apart))
+    places, apart = [np.zeros_like(at.text), *places], [at.text, *map(at.by_text, places)]
+    columns = [model[0][1].as_context, *(grams for grams, _ in model)]
+    predicted, added = np.flatnonzero(at.is_predicted), at.is_predicted & leave_out
+    chance, weight = 0, 1
+    for order in range(len(model), 0, -1):
+        own, last = apart[order], np.full(len(at.text), -1)
+        last[own[predicted]] = predicted
+        once_each = last[own] == np.arange(len(own))
 
-        count = grams["count"][places]
-        others = np.maximum(count - of_text(apart, added).astype(np.int64), 0)
+        discounts, count = model[order - 1][1].discounts, columns[order]["count"][places[order]]
+        others = np.maximum(count - of_text(own, added).astype(np.int64), 0)
         discount = discounts[np.minimum(others, 3)]
         undone = (discounts[np.minimum(count, 3)] - discount) * once_each
-        freed = sum(contexts[name] * d for name, d in zip(("once", "twice", "more"), discounts[1:]))
-        freed = np.maximum(freed[context] - of_text(context_apart, undone), discounts[1:].min())
-        total = contexts["total"][context] - of_text(context_apart, added)
+
+        context, own_context = at.before(places[order - 1]), at.before(apart[order - 1])
+        total, *followers = (columns[order - 1][name][context] for name in COLUMNS[1:])
+        freed = sum(map(np.multiply, discounts[1:], followers)) - of_text(own_context, undone)
+        freed, total = np.maximum(freed, _LEAST_FREED), total - of_text(own_context, added)
         is_known, total = total > 0, np.maximum(total, 1)
         share, rest = (others - discount) * is_known / total, np.where(is_known, freed / total, 1)
-        return share, rest, once_each & (others == 0) & (count > 0)
+
+        chance, weight = chance + weight * share, weight * rest
+        added = once_each & (others == 0) & (count > 0)
+    uniform = 1 / (sum(model[0][1].seen) + 1)
+    lowest = share + rest * uniform
+    chances = (1 - hedge) * (chance + weight * uniform) + hedge * lowest, lowest
+    return [np.bincount(at.text, -np.log2(chance) * at.is_predicted) for chance in chances]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

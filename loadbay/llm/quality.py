@@ -102,6 +102,7 @@ def _bands(scored: DataFrame, band: Band) -> DataFrame:
         margin = f"greatest({band.spreads} * ({name}[1] - {name}[0]), {band.min_margin})"
         return f"struct({name}[0] - {margin} AS lowest, {name}[0] + {margin} AS highest) AS {name}"
 
-    distinct = scored.where("NOT base_failed").select("lang", "digest", *_BANDS).distinct()
+    scores = (f"min({score}) AS {score}" for score in _BANDS)
+    distinct = summarise(scored.where("NOT base_failed"), ["lang", "digest"], *scores)
     by_language = summarise(distinct, ["lang"], *map(quartiles, _BANDS))
     return by_language.selectExpr("lang", *map(limits, _BANDS.values()))
