@@ -125,6 +125,14 @@ def test_a_lead_of_a_third_of_the_rows_is_spread_over_the_ranges(documents):
     assert len(shares) == 40 and max(shares.values()) < 2 * len(keys) / 40 < 200
 
 
+def test_a_retry_in_another_row_order_sends_the_same_fragments():
+    given = [(prose(n % 2, 150) + prose(n, 150)).encode() for n in range(9)]
+    block = pa.record_batch({"id": range(9), "content": [0] * 9, "start": [0] * 9, "text": given})
+    anchoring = Anchoring.widest(400, 1)
+    one_by_one = (sent for n in range(9)[::-1] for sent in _fragments(anchoring, block[n : n + 1]))
+    assert Counter(one_by_one) == Counter(_fragments(anchoring, block))
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
 
