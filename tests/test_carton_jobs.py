@@ -1,3 +1,4 @@
+from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
 from loadbay.plans.cartons import labelling, routing
 from loadbay.plans.pending import PENDING_COMMANDS
 from loadbay.sources.problems import ERRORS
@@ -46,7 +47,7 @@ def test_a_cancel_sweep_takes_named_cartons_only_if_they_are_tracked(spark, expo
         routing.ltl_cancel_sweep(spark, export, store, also=["A", "B"])
     queued = values(stored(spark, export, store, PENDING_COMMANDS))
     name = "A_202407010130"
-    assert queued == [(name, "CancelShipUnit|A|0|", "ltl_cancel_sweep", name, "A")]
+    assert queued == [(name, "CancelShipUnit|A|0|", "ltl_cancel_sweep", name, "A", AS_OF)]
 
 
 def test_equal_numbers_share_a_rank_and_a_part_of_a_given_size(spark, export):
