@@ -100,16 +100,19 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     return texts(documents).mapInArrow(count, "doc_id long, n_tokens long")
 
 
-def encode_in_place(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """`encode_documents` without any shuffle, for a corpus that has few repeats left to reuse."""
-    tokenizer = share(documents, ByteLevelBpe(tokenizer_path))
+def encode_to_bytes(documents: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
+    """For each row: `doc_id`, and its `ids` as bytes of the tokenizer's `id_type`.
+
+    This shuffles nothing, and suits a corpus that has few repeats left to reuse.
+    """
+    shared = share(documents, tokenizer)
 
     def encode(batches: Batches) -> Batches:
         for block in blocks(batches):
-            encoded = map(tokenizer.value.encode, block["text"].to_pylist())
-            yield with_columns(block, ids=pa.array([ids.astype(np.int32) for ids in encoded]))
+            encoded = map(shared.value.encode, block["text"].to_pylist())
+            yield with_columns(block, ids=pa.array([ids.tobytes() for ids in encoded], pa.binary()))
 
-    return texts(documents).mapInArrow(encode, "doc_id long, ids array<int>")
+    return texts(documents).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def content_chunks(text: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[bytes]:

@@ -10,14 +10,17 @@ end each sequence shrinks to the cheapest length that holds its contents.
 import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.bpe import count_tokens, encode_in_place
+from loadbay.llm.blocks import Batches, blocks
+from loadbay.llm.bpe import count_tokens, encode_to_bytes
 from loadbay.llm.corpus import Shelf, checkpoint
+from loadbay.llm.tokenizer import ByteLevelBpe
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 POOL_PIECES = 20_000
@@ -45,9 +48,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, **op
 
 
 def pack_texts(documents: DataFrame, tokenizer_path: str | None = None, **options) -> DataFrame:
-    """`pack_encoded` of the whole texts, each of which is encoded once."""
-    encoded = Shelf(documents.sparkSession).put(encode_in_place(documents, tokenizer_path))
-    return pack_encoded(encoded, **options)
+    """`pack_encoded` of the whole texts. Each is encoded once, and its ids travel as bytes."""
+    tokenizer = ByteLevelBpe(tokenizer_path)
+    encoded = Shelf(documents.sparkSession).put(encode_to_bytes(documents, tokenizer))
+    width = tokenizer.id_type.itemsize
+    own = f"substr(ids, int(cut.first_token) * {width} + 1, int(cut.n_tokens) * {width})"
+    pieces = _cut_up(encoded, f"length(ids) DIV {width}", own, **options)
+    schema = ", ".join([*(f"{name} long" for name in pieces.columns[:-1]), "ids array<int>"])
+    return pieces.mapInArrow(partial(_with_id_lists, tokenizer.id_type), schema)
 
 
 def pack_encoded(encoded: DataFrame, **options) -> DataFrame:
@@ -55,19 +63,9 @@ def pack_encoded(encoded: DataFrame, **options) -> DataFrame:
 
     Rows whose id is null or shared are told apart by their tokens, and null `ids` are none.
     """
-    keyed = encoded.selectExpr(
-        "bigint(doc_id) AS doc_id", "coalesce(ids, array()) AS ids", "xxhash64(ids) AS content"
-    )
-    placed = pack(keyed.withColumn("n_tokens", F.size("ids")), also=["content"], **options)
-    cut = F.struct(*(name for name in placed.columns if name != "content"))
-    name = F.struct("doc_id", "content").alias("name")
-    cuts = placed.groupBy(name, F.pmod(F.shiftright("sequence_id", 32), F.lit(_CUT_LISTS)))
-    copy = F.row_number().over(Window.partitionBy("name").orderBy("name"))
-    once = keyed.select(name, "ids").withColumn("copy", copy).where("copy = 1")
-    pieces = once.join(cuts.agg(F.collect_list(cut).alias("cuts")).hint("merge"), "name")
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, array()) AS ids")
     own = "slice(ids, int(cut.first_token) + 1, int(cut.n_tokens))"
-    filled = pieces.selectExpr(f"inline(transform(cuts, cut -> struct(cut, {own} AS ids)))")
-    return filled.select("cut.*", "ids")
+    return _cut_up(rows, "size(ids)", own, **options)
 
 
 def pack(
@@ -151,6 +149,27 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(sequence, capacities[sequence], offset) for sequence, offset in places]
 
 
+def _cut_up(encoded: DataFrame, n_tokens: str, own: str, **options) -> DataFrame:
+    """Pack rows of `n_tokens`, and give each `cut` its `own` part of the `ids`; both are SQL."""
+    keyed = encoded.selectExpr("*", "xxhash64(ids) AS content", f"{n_tokens} AS n_tokens")
+    placed = pack(keyed, also=["content"], **options)
+    cut = F.struct(*(name for name in placed.columns if name != "content"))
+    name = F.struct("doc_id", "content").alias("name")
+    cuts = placed.groupBy(name, F.pmod(F.shiftright("sequence_id", 32), F.lit(_CUT_LISTS)))
+    copy = F.row_number().over(Window.partitionBy("name").orderBy("name"))
+    once = keyed.select(name, "ids").withColumn("copy", copy).where("copy = 1")
+    pieces = once.join(cuts.agg(F.collect_list(cut).alias("cuts")).hint("merge"), "name")
+    filled = pieces.selectExpr(f"inline(transform(cuts, cut -> struct(cut, {own} AS ids)))")
+    return filled.select("cut.*", "ids")
+
+
+def _with_id_lists(id_type: np.dtype, batches: Batches) -> Batches:
+    for block in blocks(batches, weigh=lambda batch: batch["n_tokens"]):
+        ids = np.frombuffer(b"".join(block["ids"].to_pylist()), id_type).astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.append(0, block["n_tokens"].to_numpy()).cumsum(), ids)
+        yield block.drop_columns("ids").append_column("ids", lists)
+
+
 def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
     """The length of at least `needed` that costs least per token if `available` ones are left."""
     return min((cost / min(n, available), n) for n, cost in costs.items() if n >= needed)[1]

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from loadbay.llm.bpe import count_tokens
+from loadbay.llm.bpe import count_tokens, decode_documents
 from loadbay.llm.corpus import read_table
 from loadbay.llm.packing import (
     LENGTHS,
@@ -12,9 +12,11 @@ from loadbay.llm.packing import (
     pack,
     pack_documents,
     pack_encoded,
+    pack_texts,
     training_costs,
 )
 from loadbay.llm.queries import best_fit_packing
+from loadbay.llm.tokenizer import ByteLevelBpe
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
 
@@ -109,5 +111,13 @@ def test_odd_and_long_rows(documents):
     assert_valid(pack_documents(rows).collect(), count_tokens(rows).collect())
 
 
+def test_packed_odd_texts_decode_to_themselves(documents):
+    decoded = decode_documents(pack_texts(documents(ODD_ROWS)))
+    assert bag(decoded) == Counter((doc_id, text or "") for doc_id, text in ODD_ROWS)
+    pieces = pack_texts(documents([(1, text := prose(1, 500))]), costs={64: 64}).sort("first_token")
+    joined = [token for piece in pieces.collect() for token in piece.ids]
+    assert joined == ByteLevelBpe().encode(text.encode()).tolist()
+
+
 def test_empty_table(documents):
-    assert pack_documents(documents([])).collect() == []
+    assert pack_documents(documents([])).collect() == pack_texts(documents([])).collect() == []
