@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from loadbay.llm import hash_arrays
-from loadbay.llm.blocks import BLOCK_BYTES, Batches, numbered_blocks, one_list, with_columns
+from loadbay.llm.blocks import BLOCK_BYTES, Batches, blocks, numbered_blocks, one_list, with_columns
 from loadbay.llm.corpus import Shelf, shard_count, text_bytes
 from loadbay.llm.hash_arrays import ARRAYS, by_shard, joined, shard_of
 from loadbay.llm.ngrams import Grams, Tally, tokenised, word_hashes
-from loadbay.llm.words import MEASURES, count_spelled, measure, split_words
+from loadbay.llm.words import MEASURES, Words, count_spelled, join_words, measure, split_words
 
 _TOKENS = "block long, chain binary, vocabulary binary, lengths array<long>"
 
+# Splitting takes many times the size of the text, so a block is split in portions.
+_BYTES_AT_ONCE = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -163,8 +166,9 @@ def _cogrouped(
     left: DataFrame, right: DataFrame, key: str, work: Callable[..., Iterable], schema: pa.Schema
 ) -> DataFrame:
     def both(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        made = work(ours, theirs) if len(ours) else []
-        return pa.Table.from_batches([batch.cast(schema) for batch in made], schema)
+        made = [batch.cast(schema) for batch in work(ours, theirs)] if len(ours) else []
+        _release_buffers()
+        return pa.Table.from_batches(made, schema)
 
     groups = left.groupBy(key).cogroup(right.groupBy(key))
     return groups.applyInArrow(both, from_arrow_schema(schema))
@@ -176,18 +180,37 @@ def _tally(sums: DataFrame) -> Tally:
     return Tally(seen, total)
 
 
+def _release_buffers() -> None:
+    """Arrow keeps what it has freed, where numpy cannot use it, for as long as a worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def _tokenise(layout: Layout, batches: Batches) -> Batches:
     for number, block in numbered_blocks(batches, layout.block_bytes):
-        words = split_words(block["text"])
-        vocabulary, chain = tokenised(words)
-        hashes = Grams(vocabulary, chain, words.counts).keys(1)
-        hashed = np.split(hashes, (words.counts + 2).cumsum())
-        digests = pa.array(map(xxhash.xxh3_128_digest, hashed[:-1]), pa.binary())
-        measures = measure(block["text"], words)
-        texts = with_columns(block, **measures, spelled=count_spelled(words), digest=digests)
-        row = {"block": [number], "chain": [chain], "vocabulary": [vocabulary]}
-        lists = {"lengths": one_list(words.counts), "texts": one_list(texts.to_struct_array())}
-        yield pa.record_batch(row | lists)
+        yield _block_row(number, block)
+        _release_buffers()
+
+
+def _block_row(number: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    words, texts = _measured(block)
+    _release_buffers()
+    vocabulary, chain = tokenised(words)
+    hashed = np.split(Grams(vocabulary, chain, words.counts).keys(1), (words.counts + 2).cumsum())
+    digests = pa.array(map(xxhash.xxh3_128_digest, hashed[:-1]), pa.binary())
+    texts = with_columns(texts, digest=digests)
+    row = {"block": [number], "chain": [chain], "vocabulary": [vocabulary]}
+    lists = {"lengths": one_list(words.counts), "texts": one_list(texts.to_struct_array())}
+    return pa.record_batch(row | lists)
+
+
+def _measured(block: pa.RecordBatch) -> tuple[Words, pa.RecordBatch]:
+    """A block's words, and its rows with their measures in place of the text."""
+    parts, texts = [], []
+    for portion in blocks([block], _BYTES_AT_ONCE):
+        parts.append(words := split_words(portion["text"]))
+        measures = measure(portion["text"], words)
+        texts.append(with_columns(portion, **measures, spelled=count_spelled(words)))
+    return join_words(parts), pa.concat_batches(texts)
 
 
 def _grams(block: pa.Table | pa.RecordBatch) -> tuple[int, Grams]:
@@ -223,6 +246,7 @@ def _scores(tallies: list[Tally], how: dict, block: pa.Table, sums: pa.Table) ->
         (joined(sums.filter(pc.equal(sums["order"], order)), "shard"), tally)
         for order, tally in enumerate(tallies, 1)
     ]
+    _release_buffers()
     texts = pa.RecordBatch.from_struct_array(block["texts"][0].values)
     whole, lowest = _grams(block)[1].bits(model, **how) / (texts["spelled"].to_numpy() + 1)
     yield with_columns(texts, bits_per_word=whole, unigram_bits=lowest)

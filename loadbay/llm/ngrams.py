@@ -116,28 +116,36 @@ class Grams:
 
     def keys(self, order: int) -> np.ndarray:
         """The hash of the n-gram at each position."""
-        keys = words = self._vocabulary.view(np.uint64).take(self._words)
+        keys = words = self._vocabulary.view(np.uint64)[self._words]
         for _ in range(order - 1):
-            before = self._at.before(keys) * _MIX
-            keys = (before ^ before >> np.uint64(29)) + words
+            keys = self._at.before(keys)
+            keys *= _MIX
+            keys ^= keys >> np.uint64(29)
+            keys += words
         return keys.view(np.int64)
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct `keys`, and the place among them of each position's own."""
-        given = self.keys(order) if order > 1 else self._vocabulary
-        keys, places = np.unique(given, return_inverse=True)
-        return keys, places.astype(np.int32)[slice(None) if order > 1 else self._words]
+        if order > 1:
+            return _distinct(self.keys(order))
+        keys, places = _distinct(self._vocabulary)
+        return keys, places[self._words]
 
     def occurrences(self, order: int, counted_texts: np.ndarray) -> tuple[np.ndarray, Columns]:
         """The highest order's keys, and how often each occurs in the texts at the given places."""
-        keys, places = self.distinct(order)
-        counted = places[self._at.is_predicted & np.isin(self._at.text, counted_texts)]
-        return keys, {"count": np.bincount(counted, minlength=len(keys))}
+        (keys, places), lengths = self.distinct(order), self._at.lengths
+        is_counted = np.isin(np.arange(len(lengths)), counted_texts).repeat(lengths + 2)
+        is_counted[self._at.openings] = False
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, places[is_counted], 1)
+        return keys, {"count": counts}
 
     def continuations(self, order: int, longer: Columns) -> tuple[np.ndarray, Columns]:
         """A lower order's keys, and what the `longer` n-grams that this block owns add to them."""
-        (keys, places), at = self.distinct(order), np.empty(len(longer["count"]), np.int64)
-        at[self.distinct(order + 1)[1]] = np.arange(len(places))
+        at = np.empty(len(longer["count"]), np.int32)
+        places = self.distinct(order + 1)[1]
+        at[places] = np.arange(len(places), dtype=np.int32)
+        keys, places = self.distinct(order)
         owned = longer["owns"] & (longer["count"] > 0)
         at, counts = at[owned], longer["count"][owned]
         contexts = self._at.before(places)[at]
@@ -197,6 +205,16 @@ def _bits(at: _Positions, places: np.ndarray, model: Model, leave_out: bool, hed
     return [np.bincount(at.text, -np.log2(chance) * at.is_predicted) for chance in chances]
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with the inverse, in half its memory."""
+    rising = np.argsort(keys).astype(np.int32)
+    keys = keys[rising]
+    is_first = np.append(True, keys[1:] != keys[:-1])
+    keys, places = keys[is_first], np.empty_like(rising)
+    places[rising] = is_first.cumsum(dtype=np.int32) - 1
+    return keys, places
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     for shift in (32, 29):
         values = (values ^ values >> np.uint64(shift)) * _MIX

@@ -1,6 +1,7 @@
 """The words of a block of texts as arrays, and the plain measures that are taken from them."""
 
 import string
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), counts)
 
 
+def join_words(parts: Sequence[Words]) -> Words:
+    """What `split_words` gives for the texts of all the parts, one after the other."""
+    coded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    places = np.split(coded.indices.to_numpy(), np.cumsum([len(p.vocabulary) for p in parts]))
+    codes = np.concatenate([own[part.codes] for own, part in zip(places, parts)])
+    return Words(coded.dictionary, codes, np.concatenate([part.counts for part in parts]))
+
+
 def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which the words of one text start, and those just past their ends."""
     is_solid = ~np.isin(np.frombuffer(text, np.uint8), list(_WHITE_SPACE))
