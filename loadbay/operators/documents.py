@@ -12,6 +12,8 @@ from loadbay.operators.grouping import last_by, summarise
 from loadbay.operators.joins import lookup, prefilter
 from loadbay.operators.labels import live_labels
 from loadbay.operators.ordering import with_fresh_ids, with_running_max
+from loadbay.operators.sizing import is_small
+from loadbay.sources.scratch import materialize
 
 NUMBER = "carton_number"
 
@@ -227,13 +229,17 @@ def label_changes(
     A number whose documents already show them is left alone, so writing twice changes nothing.
     """
     as_new = " AND ".join(f"{name} = {value}" for name, value in NEW_LABEL.items())
+    named = standings.selectExpr(f"{NUMBER} AS object_id")
+    named = F.broadcast(named) if is_small(named) else named
+    # Only the named numbers' documents matter, and they are read three times.
+    docs = materialize(docs.join(named, "object_id", "left_semi"))
     due = (
-        standings.join(newest_labels(docs, standings), NUMBER, "left")
+        standings.join(newest_labels(docs), NUMBER, "left")
         .selectExpr("*", "doc_url = label_url AND doc_via <=> ship_via AS shown")
         .where(f"(shown AND (NOT wipes OR (doc_count = 1 AND {as_new}))) IS NOT TRUE")
     )
     wiped = due.where("wipes").select(NUMBER)
-    deletions = lookup(_labels(docs, standings), wiped, [NUMBER], ["doc_id"], "left_semi")
+    deletions = lookup(_labels(docs), wiped, [NUMBER], ["doc_id"], "left_semi")
     labelled = due.where("label_url IS NOT NULL")
     targets = labelled.selectExpr("*", "doc_id IS NULL OR wipes AS is_new")
     upserts = with_fresh_ids(targets, "new_id", [NUMBER], ids_above).selectExpr(
@@ -269,6 +275,12 @@ def newest_labels(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame
     return last_by(_labels(docs, wanted), [NUMBER], "doc_id", _DOC_DETAILS, "count(*) AS doc_count")
 
 
+def labelled_numbers(docs: DataFrame) -> DataFrame:
+    """The carton numbers whose newest label has an address; no address is sorted or carried."""
+    newest = summarise(_labels(docs), [NUMBER], "max_by(doc_url IS NOT NULL, doc_id) AS labelled")
+    return newest.where("labelled")
+
+
 def trailer_reports(manifests: DataFrame, shipments: DataFrame) -> DataFrame:
     """A document for each report in a successful manifest; `is_known` tells if its shipment is."""
     vias = shipments.selectExpr("tc_shipment_id", "shipment_id", "assigned_ship_via")

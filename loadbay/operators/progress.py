@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loadbay import codes
 from loadbay.operators.cartons import OUTBOUND
-from loadbay.operators.documents import NUMBER, newest_labels
+from loadbay.operators.documents import NUMBER, labelled_numbers
 from loadbay.operators.grouping import summarise
 from loadbay.operators.joins import lookup
 from loadbay.operators.shipments import SHIPMENT
@@ -12,15 +12,19 @@ from loadbay.operators.shipments import SHIPMENT
 
 def shipment_progress(cartons: DataFrame, docs: DataFrame, notices: DataFrame) -> DataFrame:
     """One row per shipment with outbound cartons. `notices` have their reference and totals."""
-    assigned = cartons.where(f"{OUTBOUND} AND {SHIPMENT} IS NOT NULL")
-    labels = newest_labels(docs).selectExpr(f"{NUMBER} AS tc_lpn_id", "doc_url")
+    assigned = cartons.where(f"{OUTBOUND} AND {SHIPMENT} IS NOT NULL").selectExpr(
+        "lpn_id",
+        "tc_lpn_id",
+        SHIPMENT,
+        f"lpn_facility_status = {codes.SHIPPED} AS shipped",
+        "tracking_nbr IS NOT NULL AS tracked",
+    )
+    labels = labelled_numbers(docs).withColumnRenamed(NUMBER, "tc_lpn_id")
     packed = summarise(
         lookup(assigned, labels, ["tc_lpn_id"], ["lpn_id"]),
         [SHIPMENT],
         "count(*) AS carton_count",
-        f"count_if(lpn_facility_status = {codes.SHIPPED}) AS shipped",
-        "count(tracking_nbr) AS tracked",
-        "count(doc_url) AS labelled",
+        *(f"count_if({step}) AS {step}" for step in ("shipped", "tracked", "labelled")),
     )
     announced = summarise(
         notices.where("status = 'ok'").withColumnRenamed("reference_id", SHIPMENT),

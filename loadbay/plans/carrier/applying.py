@@ -162,9 +162,7 @@ def apply_to_new_export(warehouse: Warehouse, as_of: datetime) -> None:
     """
     with warehouse.lock(DOCUMENTS_LOCK):
         new = _unapplied(warehouse, [codes.CREATE_CONTEXT, codes.CANCEL_CONTEXT])
-        earlier = warehouse.stored(CARTON_EVENTS).read().where("outcome = 'ok'")
-        answers = new.unionByName(earlier, allowMissingColumns=True)
-        _apply(warehouse, answers, as_of, lambda standings, *_: standings)
+        _apply(warehouse, new, as_of, lambda standings, *_: standings, with_earlier=True)
 
 
 def _unapplied(warehouse: Warehouse, contexts: Sequence[str]) -> DataFrame:
@@ -172,11 +170,12 @@ def _unapplied(warehouse: Warehouse, contexts: Sequence[str]) -> DataFrame:
     journal = warehouse.stored(CARTON_EVENTS)
 
     def new(messages: DataFrame, is_recovery: bool) -> DataFrame:
-        if journal.is_new():
-            return messages
         keys = messages.selectExpr("req_resp_id", "1 AS seq_no", f"{is_recovery} AS is_recovery")
-        portions = pick_by_id(messages, journal.unseen(keys), "req_resp_id")
-        return reduce(DataFrame.union, map(materialize, portions), messages.limit(0))
+        if not journal.is_new():
+            portions = pick_by_id(messages, journal.unseen(keys), "req_resp_id")
+            messages = reduce(DataFrame.union, map(materialize, portions), messages.limit(0))
+        # New responses lie together in a few files, so they are dealt out.
+        return messages.repartition("req_resp_id")
 
     parsed = []
     if logged := set(contexts) - {codes.GET_LABEL_CONTEXT}:
@@ -188,26 +187,35 @@ def _unapplied(warehouse: Warehouse, contexts: Sequence[str]) -> DataFrame:
 
 
 def _apply(
-    warehouse: Warehouse, responses: DataFrame, as_of: datetime, effects: Effects
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: datetime,
+    effects: Effects,
+    with_earlier: bool = False,
 ) -> DataFrame:
     """Write what the responses change, and return their `effects` on the tables as they were.
 
     Rows that exist get only a patch of the changed columns. The responses enter the journal last,
-    so none counts as applied before both tables show it.
+    so none counts as applied before both tables show it. `with_earlier`, the tables are not
+    trusted to show those that are in the journal already.
     """
     docs, cartons, journal = warehouse.docs, warehouse.cartons, warehouse.stored(CARTON_EVENTS)
-    spark = warehouse.spark
+    spark, patches = warehouse.spark, warehouse.stored(CARTONS.patches)
     parsed, last_id = together(
         spark, lambda: materialize(responses), lambda: _last_doc_id(warehouse)
     )
-    others = None if journal.is_new() else journal.read().join(parsed, journal.key, "left_anti")
-    standings = materialize(documents.news(parsed, others))
-    new_tracking = documents.tracking_changes(standings, cartons)
+    if journal.is_new():
+        news = documents.news(parsed)
+    elif with_earlier:
+        news = documents.news(parsed.unionByName(journal.read(), allowMissingColumns=True))
+    else:
+        news = documents.news(parsed, journal.read().join(parsed, journal.key, "left_anti"))
+    standings = materialize(news)
     failed = parsed.where("seq_no = 1 AND outcome != 'ok'")
     together(
         spark,
         lambda: _change_docs(warehouse, documents.label_changes(standings, docs, as_of, last_id)),
-        lambda: warehouse.stored(CARTONS.patches).merge(new_tracking),
+        lambda: patches.merge(documents.tracking_changes(standings, cartons)),
         lambda: quarantine(warehouse, CARRIER_MESSAGES, failed.where("NOT is_recovery"), "outcome"),
         lambda: quarantine(warehouse, LABEL_RESPONSES, failed.where("is_recovery"), "outcome"),
     )

@@ -5,6 +5,8 @@ are taken from the current row each time. A reading holds as long as its notice
 file, and then the body is not even scanned. In a new file, the body's digest decides.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from loadbay.operators import notices
@@ -43,18 +45,21 @@ def read_once(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     readings, log = warehouse.stored(NOTICE_READINGS), notice_log(warehouse)
     logged = materialize(_once_each(wanted.where(notices.IS_NOTICE), *notices.LOG_COLUMNS))
     with warehouse.lock(READINGS_LOCK, READINGS_WAIT_SECONDS):
-        unread = logged if readings.is_new() else _new_or_changed(readings, log, logged)
+        valid, unread = ([], logged) if readings.is_new() else _still_valid(readings, log, logged)
         for messages in pick_by_id(log, unread, "message_id"):
-            read = notices.with_body_facts(messages)
-            readings.merge(_once_each(read, "digest", *notices.BODY_FACTS))
-        facts = readings.read().select("message_id", *notices.BODY_FACTS)
-    return notices.with_reference(logged.join(facts, "message_id"))
+            # New notices lie together in the log's last few files, so they are dealt out.
+            read = notices.with_body_facts(messages.repartition("message_id"))
+            valid.append(readings.merge(_once_each(read, "digest", *notices.BODY_FACTS)))
+    facts = reduce(DataFrame.unionByName, valid, NOTICE_READINGS.empty(warehouse.spark))
+    return notices.with_reference(logged.join(facts.drop("file", "digest"), "message_id"))
 
 
 def quarantine_unreadable(warehouse: Warehouse, readings: DataFrame, also: str = "false") -> None:
     """Set aside the notices whose body could not give a missing reference, and `also` others."""
     reason = "IF(status = 'malformed', 'malformed', 'no_asn')"
-    quarantine(warehouse, ASN_MESSAGES, readings.where(f"outcome = 'error' OR {also}"), reason)
+    # An error implies a body without an ASN; saying so filters the readings before their join.
+    unreadable = readings.where(f"(NOT has_asn AND outcome = 'error') OR {also}")
+    quarantine(warehouse, ASN_MESSAGES, unreadable, reason)
 
 
 def referenced_notices(warehouse: Warehouse) -> DataFrame:
@@ -66,18 +71,26 @@ def referenced_notices(warehouse: Warehouse) -> DataFrame:
     return judged.selectExpr("* EXCEPT (reference_id)", reference).select(*ASN_MESSAGES.columns)
 
 
-def _new_or_changed(readings: StoredTable, log: DataFrame, logged: DataFrame) -> DataFrame:
-    """The notices to be parsed. The readings of those that have only moved learn their new file."""
-
-    def elsewhere(rows: DataFrame) -> DataFrame:
-        return materialize(rows.join(readings.matching(rows), ["message_id", "file"], "left_anti"))
-
-    if (doubtful := elsewhere(logged)).isEmpty():
-        return doubtful
-    earlier = materialize(readings.matching(doubtful).drop("file"))
-    for messages in pick_by_id(log, earlier, "message_id"):
-        readings.merge(earlier.join(_once_each(messages, "digest"), ["message_id", "digest"]))
-    return elsewhere(doubtful)
+def _still_valid(
+    readings: StoredTable, log: DataFrame, logged: DataFrame
+) -> tuple[list[DataFrame], DataFrame]:
+    """The stored readings that hold for the logged notices, and the notices that have none.
+
+    The readings of those that have only moved learn their new file.
+    """
+    places = logged.selectExpr("message_id", "file AS logged_in")
+    earlier = materialize(places.join(readings.near(logged), "message_id", "left"))
+    valid = [earlier.where("file = logged_in").drop("logged_in")]
+    unread = earlier.where("file IS NULL").select("message_id")
+    moved = earlier.where("file != logged_in").drop("file", "logged_in")
+    if moved.isEmpty():
+        return valid, unread
+    confirmed = [
+        readings.merge(moved.join(_once_each(messages, "digest"), ["message_id", "digest"]))
+        for messages in pick_by_id(log, moved, "message_id")
+    ]
+    changed = moved.join(reduce(DataFrame.union, confirmed), "message_id", "left_anti")
+    return valid + confirmed, unread.union(changed.select("message_id"))
 
 
 def _once_each(messages: DataFrame, *columns: str) -> DataFrame:

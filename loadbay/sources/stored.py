@@ -111,6 +111,15 @@ class StoredTable:
         ]
         return self._read(" OR ".join(wanted) or "false")
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the times, or else in the key range, of `rows`; no others are read."""
+        if self._table.dated_by:
+            return self.around(rows)
+        leading = F.col(self.key[0])
+        bounds = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        kind = self._table.schema[self.key[0]].dataType
+        return self.read().where(leading.between(*(F.lit(bound).cast(kind) for bound in bounds)))
+
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given writes stored."""
         return self._scan(commits).where("deleted IS NOT TRUE").selectExpr(*self._table.columns)
@@ -121,13 +130,13 @@ class StoredTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        return rows if self.is_new() else rows.join(self._near(rows), self.key, "left_anti")
+        return rows if self.is_new() else rows.join(self.near(rows), self.key, "left_anti")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`."""
         if self.is_new():
             return self._table.empty(self._spark)
-        return self._near(rows).join(rows, self.key, "left_semi")
+        return self.near(rows).join(rows, self.key, "left_semi")
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table."""
@@ -178,8 +187,8 @@ class StoredTable:
         last_merge = max((i for i, c in enumerate(later, 1) if c.kind == "merge"), default=0)
         if last_merge:
             changes = self._scan(later[:last_merge]).where(wanted)
-            changes = self._latest_changes(changes) if last_merge > 1 else changes
             parts = [part.join(changes, self.key, "left_anti") for part in parts]
+            changes = self._latest_changes(changes) if last_merge > 1 else changes
             parts.append(changes.where("deleted IS NOT TRUE"))
         if later[last_merge:]:
             parts.append(self._scan(later[last_merge:]).where(wanted))
@@ -228,15 +237,6 @@ class StoredTable:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return changes.withColumn("age", age).where("age = 1").drop("age")
 
-    def _near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the times, or else in the key range, of `rows`; no others are read."""
-        if self._table.dated_by:
-            return self.around(rows)
-        leading = F.col(self.key[0])
-        bounds = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        kind = self._table.schema[self.key[0]].dataType
-        return self.read().where(leading.between(*(F.lit(bound).cast(kind) for bound in bounds)))
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         day = ", day date" if self._table.dated_by else ""
         reader = self._spark.read.schema(f"{self._table.ddl}, deleted boolean, commit string{day}")

@@ -1,11 +1,13 @@
 """One store over a series of exports in which rows change."""
 
+import re
 from datetime import timedelta
 
 import pytest
 
 from loadbay import codes
 from loadbay.functions.times import DEFAULT_AS_OF as AS_OF
+from loadbay.functions.xml_reader import with_xml_fields
 from loadbay.plans.carrier.applying import CARTON_EVENTS, apply_create_responses
 from loadbay.plans.history.reports import shipment_stats
 from loadbay.plans.notices import readings
@@ -127,6 +129,42 @@ def test_bodies_in_known_files_are_not_even_scanned(spark, next_export, store, m
     assert picked == []
 
 
+def test_new_bodies_that_lie_in_one_file_are_parsed_by_several_tasks(
+    spark, next_export, store, monkeypatch, configure
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tasks = {"message_id": set(), "req_resp_id": set()}
+
+    def noting_tasks(rows, *layout):
+        (key,) = tasks.keys() & rows.columns
+        tasks[key] |= set(values(rows.selectExpr("spark_partition_id() AS task")))
+        return with_xml_fields(rows, *layout)
+
+    for module in ("notices", "responses"):
+        monkeypatch.setattr(f"loadbay.operators.{module}.with_xml_fields", noting_tasks)
+    export = next_export(
+        cartons=[SHIPPED],
+        asn_messages=[carton_notice(25, number=n) for n in range(40)],
+        carrier_messages=[created(n, "A") for n in range(40)],
+    )
+    assert values(follow_export(spark, export, store)) == [("S1", 1, 1, 1, 1, 40, 120, 0)]
+    assert min(map(len, tasks.values())) > 4
+
+
+def test_the_report_sorts_neither_labels_nor_outdated_readings(spark, next_export, store, capsys):
+    for count in (1, 2):
+        logged = [carton_notice(25, number=n) for n in range(count)]
+        docs = [label(1, "A"), label(2, "A", doc_url=None)]
+        export = next_export(cartons=[SHIPPED], label_docs=docs, asn_messages=logged)
+        report = follow_export(spark, export, store)
+    report.explain()
+    plan = capsys.readouterr().out
+    # Only the two tables of patches are grouped by sorting.
+    assert set(re.findall(r"SortAggregate\(key=\[(\w+)", plan)) == {"lpn_id", "doc_id"}
+    assert "Window" not in plan
+    assert values(report) == [("S1", 1, 1, 0, 0, 2, 6, 0)]
+
+
 def test_a_lasting_store_equals_a_fresh_one_also_after_a_stop(spark, next_export, awkward, store):
     # An earlier export with half of every table, whose notices are not yet processed.
     halves = {name: rows[::2] for name, rows in awkward_tables(seed=7).items()}
