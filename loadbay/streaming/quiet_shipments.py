@@ -166,6 +166,8 @@ def _run_timers(warehouse: Warehouse, as_of: datetime) -> None:
 def _with_state_store(spark: SparkSession) -> SparkSession:
     """A copy of the session with the state store that timers need; the caller's stays as it is."""
     session = spark.newSession()
+    # A builder can give a running session core settings too, such as the checkpoint folder.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in (spark.conf.getAll | _STATE_STORE).items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session

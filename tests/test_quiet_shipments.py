@@ -7,10 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loadbay.functions.times import DEFAULT_AS_OF as START
+from loadbay.sources.scratch import CHECKPOINT_DIR
 from loadbay.streaming.quiet_shipments import (
     DUE_REFRESHES,
     REFRESH_EVENTS,
     SIGNALS,
+    _with_state_store,
     quiet_shipment_stream,
 )
 from loadbay.streaming.quiet_spells import busy_stretches
@@ -91,3 +93,10 @@ def test_the_watch_follows_later_exports(export, spells, tmp_path):
 def test_stretches_do_not_depend_on_how_scans_are_batched(times, cut):
     spans = [(time, time) for time in times]
     assert busy_stretches([*busy_stretches(spans[:cut], 4), *spans], 4) == busy_stretches(spans, 4)
+
+
+def test_timers_keep_a_checkpoint_folder_given_to_a_running_session(spark, tmp_path):
+    session = spark.newSession()
+    # This is what a builder does with its options when it finds a session running.
+    session._jconf.setConfString(CHECKPOINT_DIR, str(tmp_path))
+    assert _with_state_store(session).conf.get(CHECKPOINT_DIR) == str(tmp_path)
